@@ -1,0 +1,86 @@
+"""The folder that all executors share, and the few file operations that jobs need.
+
+Paths go through Hadoop, so they may name any file system that Spark can write to.
+"""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+COMPLETION_MARKER = "_SUCCESS"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, ready for checkpoints.
+
+    Only a local session may leave it unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="geopanel-")
+    if in_use is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def fresh_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return child_path(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where losing an executor cannot hurt them."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def as_written_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that later joins know the rows' true size."""
+    return write_table(rows, fresh_folder(rows.sparkSession, "table"))
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` as Parquet in place of any earlier content, and return them as stored."""
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def child_path(folder: str, *names: str) -> str:
+    """The path of an entry below ``folder``."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the entries of ``folder``; none if it is not there."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` ran to its end."""
+    return exists(spark, child_path(folder, COMPLETION_MARKER))
+
+
+def put_marker(spark: SparkSession, folder: str, name: str = COMPLETION_MARKER) -> None:
+    """Leave an empty marker file in ``folder``. Not every cluster has Spark write its own."""
+    file_system, location = _resolve(spark, child_path(folder, name))
+    file_system.createNewFile(location)
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
