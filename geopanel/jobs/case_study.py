@@ -1,6 +1,6 @@
 """The study of deaths, recoveries and neighbouring countries, run on the stored panel."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geopanel.jobs.stages import EDGES, PANEL
 from geopanel.plans.cases import outcomes
 from geopanel.plans.proximity import network
+from geopanel.session import side_by_side
 from geopanel.sources.csv_store import CsvStore
 from geopanel.sources.storage import checkpoint
 
@@ -16,30 +17,44 @@ def run_case_study(store: CsvStore, focus: str) -> DataFrame:
     """Store every report beside the panel, and return one row per country that sums them up."""
     panel = PANEL.read(store)
     latest = checkpoint(outcomes.latest_rows(panel))
-    reports = store.write_all(
+    found = side_by_side(
+        store.spark,
+        {
+            "outcomes": partial(_outcome_reports, store, panel, latest),
+            "graph": partial(_graph_reports, store, latest, focus),
+        },
+    )
+    return _overview(latest, found["outcomes"] | found["graph"])
+
+
+def _outcome_reports(store: CsvStore, panel: DataFrame, latest: DataFrame) -> dict[str, DataFrame]:
+    return store.write_all(
         {
-            EDGES.name: network.neighbour_edges(latest),
             "daily_rates": outcomes.country_rates(panel),
             "global_daily_rates": outcomes.world_rates(panel),
             "first_death_order": outcomes.country_onsets(panel),
-            "nearest_countries": network.nearest_to(latest, focus),
             **{f"{rate}_ranking": outcomes.rate_ranking(latest, rate) for rate in outcomes.RATES},
         }
     )
 
+
+def _graph_reports(store: CsvStore, latest: DataFrame, focus: str) -> dict[str, DataFrame]:
+    store.write(EDGES.name, network.neighbour_edges(latest))
     edges = EDGES.read(store)
-    ranks = network.centrality(edges)
-    reports |= store.write_all(
+    reports = side_by_side(
+        store.spark,
         {
-            "neighbourhood_exposure": network.neighbourhood_incidence(latest, edges, focus),
-            "transition_weights": network.edge_weights(edges),
-            **network.centrality_listings(ranks),
-        }
+            "centrality": partial(network.centrality, edges),
+            "neighbourhood_exposure": partial(network.neighbourhood_incidence, latest, edges, focus),
+            "nearest_countries": partial(network.nearest_to, latest, focus),
+            "transition_weights": partial(network.edge_weights, edges),
+        },
     )
-    return _overview(latest, reports, ranks)
+    listings = network.centrality_listings(reports["centrality"])
+    return {EDGES.name: edges, **store.write_all(reports | listings)}
 
 
-def _overview(latest: DataFrame, reports: dict[str, DataFrame], ranks: DataFrame) -> DataFrame:
+def _overview(latest: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
     findings = [
         reports["first_death_order"].select("country", "first_death_date", "dsfd"),
         *(
@@ -50,7 +65,7 @@ def _overview(latest: DataFrame, reports: dict[str, DataFrame], ranks: DataFrame
         .groupBy(F.expr("country1 AS country"))
         .agg(F.count("*").alias("neighbours")),
         reports["neighbourhood_exposure"].drop("pos"),
-        ranks,
+        reports["centrality"],
     ]
     joined = reduce(lambda a, b: a.join(b, "country", "left"), findings, latest.select("country"))
     return joined.fillna(0, "neighbours")

@@ -16,7 +16,7 @@ from geopanel.jobs.incremental import PanelTable, PlaceFeatureTable
 from geopanel.jobs.mobility_study import run_mobility_study
 from geopanel.plans.defaults import FOCUS_COUNTRY, SEED
 from geopanel.sources.csv_store import CsvStore
-from geopanel.sources.storage import fresh_folder
+from geopanel.sources.storage import output_folder
 from geopanel.sources.tables import Inputs, RawTables
 
 # The first and last day of each load: the history, then an update that overlaps it by a week and
@@ -101,7 +101,7 @@ def panel_incremental_upsert(
     """Merge spans of published days into the stored panel, one load after another."""
     tables = RawTables(spark, inputs)
     series, lookup = tables.series(), tables.lookup()
-    panel = PanelTable(spark, output or fresh_folder(spark, "results"))
+    panel = PanelTable(spark, output_folder(spark, output))
     for first, last in loads:
         panel.load(series, lookup, first, last)
     return panel.table.read()
@@ -115,7 +115,7 @@ def place_features_refresh(
 ) -> DataFrame:
     """Keep the stored place features correct over batches of reports, cut by time of issue."""
     reports = RawTables(spark, inputs).reports()
-    features = PlaceFeatureTable(spark, output or fresh_folder(spark, "results"))
+    features = PlaceFeatureTable(spark, output_folder(spark, output))
     for start, end in pairwise([None, *cutoffs, None]):
         batch = reports if start is None else reports.where(F.col("updated_at") >= start)
         features.load(batch if end is None else batch.where(F.col("updated_at") < end))

@@ -12,6 +12,8 @@ from geopanel.sources.storage import checkpoint
 
 # Up to this many edges are broadcast. Beyond it they stay partitioned and only vertices move.
 BROADCAST_EDGES = 100_000
+# A vertex with more outgoing edges has them split over several tasks.
+HUB_EDGES = 50_000
 
 
 class ConvergenceError(RuntimeError):
@@ -57,7 +59,7 @@ def open_channels(edges: DataFrame, amount: str = "1", merge: str = "sum") -> It
         yield Channels(merged, n_edges)
         return
 
-    hubs = HotKeys.of(merged, ["src"]).pinned()
+    hubs = HotKeys.of(merged, ["src"], HUB_EDGES).pinned()
     if hubs.table.isEmpty():
         hubs, keys = None, ["src"]
     else:

@@ -37,11 +37,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str])
     return first_per_key(rows, keys, [F.desc(name) for name in recency])
 
 
-def with_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    """Cut the order into ranges of about equal size, and add their rising number as ``range``."""
-    return rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
-
-
 def running_total(rows: DataFrame, order: Order, amount: Column, name: str) -> DataFrame:
     """Add the sum of the whole number ``amount`` over each row and all rows before it.
 
@@ -49,7 +44,7 @@ def running_total(rows: DataFrame, order: Order, amount: Column, name: str) -> D
     total of the earlier ones: one number per partition. The ranges come from sampling, so they
     are pinned by a checkpoint before both steps read them.
     """
-    ranged = checkpoint(with_ranges(rows, order))
+    ranged = checkpoint(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
     totals = dict(ranged.groupBy("range").agg(F.sum(amount)).collect())
     starts = accumulate((totals.get(i) or 0 for i in range(max(totals, default=0))), initial=0)
     start = F.get(F.expr(f"array({', '.join(f'{total}L' for total in starts)})"), "range")

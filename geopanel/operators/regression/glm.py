@@ -36,9 +36,9 @@ _MODEL_ROWS = (
 class GlmSettings:
     """How to fit one model. Rows whose ``fold`` is ``held_out`` are left out of the fit.
 
-    ``reg_param`` is an L2 penalty on the coefficients in the features' own units, as in MLlib's
-    ``GeneralizedLinearRegression``. With a ``max_iter`` the model is taken as it stands after that
-    many iterations; without one it has to converge.
+    ``reg_param`` is an L2 penalty on the coefficients in the features' own units; under the log
+    link it is that of MLlib's ``GeneralizedLinearRegression``. With a ``max_iter`` the model is
+    taken as it stands after that many iterations; without one it has to converge.
     """
 
     link: str = "log"
@@ -69,10 +69,10 @@ def fit_glms(
     design = rows.selectExpr(*features, "label", fold).persist()
     try:
         moments = design.agg(moments_of([*features, "label"])).first()[0]
+        if moments.n and moments.low[-1] < 0:
+            raise ValueError("Poisson and Tweedie labels must not be negative")
         if not moments.n or moments.high[-1] == 0:
             return dict.fromkeys(settings)
-        if moments.low[-1] < 0:
-            raise ValueError("Poisson and Tweedie labels must not be negative")
         return _search(_ScaledProblem(design, features, moments, variance_power), settings)
     finally:
         design.unpersist()
@@ -117,35 +117,37 @@ class _ScaledProblem:
         scaled = zip(features, self.means.tolist(), self.scales.tolist())
         inputs = ["1D", *(f"({name} - {mean!r}D) * {scale!r}D" for name, mean, scale in scaled)]
         self._per_row = [
+            label.alias("label"),
             *(term.alias(name) for term, name in zip(terms, ("loss", "slope", "curvature"))),
             *(F.expr(f"{value} AS z{i}") for i, value in enumerate(inputs)),
         ]
         indices = range(len(inputs))
         gradient = [f"sum(slope * z{i})" for i in indices]
         hessian = [f"sum(curvature * z{min(i, j)} * z{max(i, j)})" for i in indices for j in indices]
-        self._sums = F.expr(f"array(double(count(*)), sum(loss), {', '.join(gradient + hessian)})")
+        self._sums = F.expr(f"array(sum(label), sum(loss), {', '.join(gradient + hessian)})")
 
-    def model(self, parameters: np.ndarray, link: str) -> Model:
-        """The model that ``parameters`` stand for, in the data's own units."""
+    def model(self, parameters: np.ndarray, link: str, unit: float = 1) -> Model:
+        """The model of the raw features that predicts the scaled label times ``unit``."""
         coefficients = parameters[1:] * self.scales
         intercept = parameters[0] - coefficients @ self.means
         if link == "log":
-            intercept += math.log(self.mean_label)
+            intercept += math.log(unit)
         else:
-            intercept, coefficients = intercept * self.mean_label, coefficients * self.mean_label
+            intercept, coefficients = intercept * unit, coefficients * unit
         return Model(float(intercept), tuple(coefficients.tolist()), link)
 
     def evaluate(
         self, settings: Sequence[GlmSettings], parameters: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The mean loss, gradient and Hessian of each model; NaN for one without rows."""
+        """Each model's loss, gradient and Hessian per unit of label; NaN if its rows have none."""
         trials = [(self.model(p, each.link), each.held_out) for each, p in zip(settings, parameters)]
         rows = _with_each_model(self._design, trials).where("NOT fold <=> held_out")
         width = parameters.shape[1]
         means = np.full((len(trials), 1 + width + width**2), np.nan)
         summed = rows.select("model", *self._per_row).groupBy("model").agg(self._sums)
-        for index, (n, *sums) in summed.collect():
-            means[index] = np.array(sums) / n
+        for index, (total_label, *sums) in summed.collect():
+            if total_label:
+                means[index] = np.array(sums) / total_label
         return means[:, 0], means[:, 1 : 1 + width], means[:, 1 + width :].reshape(-1, width, width)
 
 
@@ -163,7 +165,8 @@ def _search(
     search = NewtonSearch(start, penalty)
 
     models = {}
-    iteration = 0
+    # The first pass only evaluates the start.
+    iteration = -1
     while waiting := [each for each in settings if each not in models]:
         search.advance(*problem.evaluate([paths[i] for i in search.running], search.trials()))
         iteration += 1
@@ -172,7 +175,7 @@ def _search(
             if search.failed[i]:
                 models[each] = None
             elif search.converged[i] or iteration == each.max_iter:
-                models[each] = problem.model(search.estimates[i], each.link)
+                models[each] = problem.model(search.estimates[i], each.link, problem.mean_label)
             elif iteration >= (each.max_iter or MAX_ITERATIONS):
                 models[each] = None
     return models

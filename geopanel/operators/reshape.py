@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.functions.numbers import whole_number
+from geopanel.operators.skew import is_small_scan, spread
 
 _DAY_COLUMN = re.compile(r"d_([0-9]{1,2})_([0-9]{1,2})_([0-9]{2})", re.IGNORECASE)
+# When small feeds are spread for melting, rows with equal ids go to at most this many tasks.
+_ID_SALTS = 4
 
 
 def day_columns(wide: DataFrame) -> dict[str, date]:
@@ -46,14 +49,21 @@ def melt_days(feeds: Mapping[str, DataFrame], ids: Sequence[str]) -> DataFrame:
     Null cells are kept, and the feeds may cover different days. Exploding an array keeps the plan
     small however many days there are, where ``unpivot`` would add a projection for each.
     """
-    return stack([_melt(wide, feed, ids) for feed, wide in feeds.items()])
-
-
-def _melt(wide: DataFrame, feed: str, ids: Sequence[str]) -> DataFrame:
-    days = ", ".join(f"DATE'{day}'" for day in day_columns(wide).values())
-    day = F.expr(f"CAST(array({days}) AS ARRAY<DATE>)[day_index] AS report_date")
-    cells = wide.select(*ids, F.posexplode(day_cells(wide)).alias("day_index", "cell"))
-    return cells.select(*ids, F.lit(feed).alias("feed"), day, "cell")
+    packed = stack([_pack(wide, feed, ids) for feed, wide in feeds.items()])
+    if all(map(is_small_scan, feeds.values())):
+        packed = spread(packed, *ids, F.expr(f"pmod(hash(try_element_at(cells, -1)), {_ID_SALTS})"))
+    cells = packed.selectExpr(*ids, "feed", "days", "posexplode(cells) AS (day_index, cell)")
+    return cells.selectExpr(*ids, "feed", "days[day_index] AS report_date", "cell")
+
+
+def _pack(wide: DataFrame, feed: str, ids: Sequence[str]) -> DataFrame:
+    days = ",".join(map(str, day_columns(wide).values()))
+    return wide.select(
+        *ids,
+        F.lit(feed).alias("feed"),
+        F.expr(f"try_cast(split('{days}', ',') AS ARRAY<DATE>) AS days"),
+        day_cells(wide).alias("cells"),
+    )
 
 
 def sum_cells(cells: DataFrame, feeds: Sequence[str], keys: Sequence[str]) -> DataFrame:

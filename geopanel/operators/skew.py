@@ -5,6 +5,7 @@ and it judges by input bytes. These helpers cover the rest: joins to an aggregat
 multiply rows, and groups that are gathered into arrays.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -18,6 +19,8 @@ from geopanel.sources.storage import checkpoint
 ROWS_PER_SALT = 10_000
 # Bounds the broadcast list. A key that misses it holds less than one row in this many.
 MAX_HOT_KEYS = 100_000
+# A Parquet file up to this size may well be a single row group, which only one task can read.
+_UNSPLIT_SCAN_BYTES = 128 << 20
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -28,6 +31,11 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def is_small_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from so few bytes that costly work on them needs a ``spread`` first."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _UNSPLIT_SCAN_BYTES
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that hold many rows of a table, each with the number of salts it needs."""
@@ -78,12 +86,18 @@ def tiled_join(
     key: str,
     left_by: Sequence[str],
     right_by: Sequence[str],
-    tile_rows: int = 2_000,
+    tile_rows: int,
+    max_key_rows: float = math.inf,
 ) -> DataFrame:
-    """Many-to-many inner join whose keys are cut into tiles of about ``tile_rows`` rows a side."""
-    hot_left = HotKeys.of(left, [key], tile_rows)
-    hot_right = HotKeys.of(right, [key], tile_rows)
-    tile = [key, "left_salt", "right_salt"]
-    left = hot_right.copy(hot_left.split(left, left_by, "left_salt"), "right_salt")
-    right = hot_left.copy(hot_right.split(right, right_by, "right_salt"), "left_salt")
+    """Many-to-many inner join whose keys are cut into tiles of about ``tile_rows`` rows a side.
+
+    A known bound on the rows of any one key, ``max_key_rows``, can spare the search for hot keys.
+    """
+    tile = [key]
+    if max_key_rows > tile_rows:
+        hot_left = HotKeys.of(left, [key], tile_rows)
+        hot_right = HotKeys.of(right, [key], tile_rows)
+        left = hot_right.copy(hot_left.split(left, left_by, "left_salt"), "right_salt")
+        right = hot_left.copy(hot_right.split(right, right_by, "right_salt"), "left_salt")
+        tile += ["left_salt", "right_salt"]
     return spread(left, *tile).join(spread(right, *tile).hint("merge"), tile).drop(*tile[1:])

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geopanel.operators.ranking import top_k_per_key, with_ranges
-from geopanel.operators.skew import salted_join, spread
+from geopanel.operators.ranking import top_k_per_key
+from geopanel.operators.skew import salted_join
 from geopanel.operators.spatial.patches import (
     arc_sql,
     build_patches,
@@ -13,6 +13,7 @@ from geopanel.operators.spatial.patches import (
     patch_pairs,
     valid_points,
 )
+from geopanel.session import shuffle_partitions
 from geopanel.sources.storage import checkpoint
 
 _POSITION = ["lat", "lon"]
@@ -63,20 +64,21 @@ def _with_search_limits(patches: DataFrame, k: int, max_km: int, n_levels: int)
     that ties with the last neighbour has to be seen.
     """
     span = k + _TOO_CLOSE_PATCHES // 2
-    curve = Window.partitionBy("range").orderBy("cube")
+    curve = Window.partitionBy("stretch").orderBy("cube")
     sphere = F.expr("struct(x, y, z, radius, size(members) AS n)")
-    around = F.collect_list(sphere).over(curve.rowsBetween(-span, span))
+    n_stretches = shuffle_partitions(patches.sparkSession)
+    listed = (
+        patches.repartitionByRange(n_stretches, "cube")
+        .withColumn("stretch", F.spark_partition_id())
+        .repartitionById(n_stretches, "stretch")
+        .withColumn("around", F.collect_list(sphere).over(curve.rowsBetween(-span, span)))
+    )
 
-    gap = gap_sql("", "other.")
-    n_sure = f"if({gap} - radius - other.radius >= 1, least(other.n, {k}), 0)"
-    at_most = f"transform(around, other -> array_repeat({gap} + radius + other.radius, {n_sure}))"
+    gaps = f"struct({gap_sql('', 'other.')} AS gap, radius + other.radius AS slack, other.n)"
+    sure = f"array_repeat(it.gap + it.slack, if(it.gap - it.slack >= 1, least(it.n, {k}), 0))"
+    at_most = f"flatten(transform(transform(around, other -> {gaps}), it -> {sure}))"
     # With too few sure neighbours this is null, and the limit falls back to the full radius.
-    kth = f"get(sort_array(flatten({at_most})), {k - 1})"
+    kth = f"get(sort_array({at_most}), {k - 1})"
     limit = f"int(least(floor({arc_sql(kth)}) + 1, {max_km})) AS limit_km"
     level = f"int(least(log({_GRID_RATIO}, {2 * max_km} / limit_km), {n_levels - 1})) AS level"
-    return (
-        spread(with_ranges(patches, ["cube"]), "range")
-        .withColumn("around", around)
-        .selectExpr(*patches.columns, limit)
-        .selectExpr("*", level)
-    )
+    return listed.selectExpr(*patches.columns, limit).selectExpr("*", level)

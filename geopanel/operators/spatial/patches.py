@@ -18,6 +18,8 @@ from geopanel.sources.storage import checkpoint
 PATCH_SIDE_KM = 0.5
 # A cube with more points is split into several patches, which bounds the size of a row.
 POINTS_PER_PATCH = 500
+# A grid cell with more patches is split over several tasks.
+PATCHES_PER_TILE = 10_000
 # Widens every bounding sphere, so that floating-point error can never rule out a true pair.
 _MARGIN_KM = 1e-6
 _AXES = ("x", "y", "z")
@@ -107,6 +109,8 @@ def patch_pairs(probes: DataFrame, patches: DataFrame, cell_sides: Sequence[floa
         "cell",
         left_by=["a.cube", "a.part"],
         right_by=["b.cube", "b.part"],
+        tile_rows=PATCHES_PER_TILE,
+        max_key_rows=patches.count(),
     )
 
     nearest = f"{gap_sql('a.', 'b.')} - a.radius - b.radius"

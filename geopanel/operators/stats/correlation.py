@@ -74,7 +74,7 @@ def _matrices(
     summaries = (
         ranked.selectExpr(*keys, f"stack({len(matrices)}, {stacked}) AS (matrix, {', '.join(slots)})")
         .groupBy(*keys, "matrix")
-        .agg(moments_of(slots).alias("moments"))
+        .agg(moments_of(slots, with_means=False).alias("moments"))
     )
     labels = F.lit([[measure, method, *measures[measure]] for measure, method in matrices])
     names = f"slice(labels, 3, {len(slots)})"
@@ -109,7 +109,7 @@ def lagged_correlations(
         .selectExpr(entity, "day", later, f"inline_outer(if(isnull({later}), NULL, past)) AS (since, x)")
     )
     found = pairs.groupBy(entity, F.expr("coalesce(day - since, -1) AS lag_days")).agg(
-        moments_of(["x", later]).alias("moments")
+        moments_of(["x", later], with_means=False).alias("moments")
     )
     by_lag = found.groupBy(entity).agg(
         F.expr("map_from_entries(collect_list(struct(lag_days, moments))) AS by_lag")

@@ -14,20 +14,24 @@ from pyspark.sql import functions as F
 CONSTANT_SPREAD = 1e-13
 
 
-def moments_of(columns: Sequence[str]) -> Column:
-    """Aggregate: the moments of ``columns``, which must hold no nulls."""
+def moments_of(columns: Sequence[str], with_means: bool = True) -> Column:
+    """Aggregate: the moments of ``columns``, which must hold no nulls.
+
+    Spark compiles an aggregation only up to 100 running values. Six columns stay below that
+    without the means, which a correlation does not need.
+    """
 
     def each(function: str) -> str:
         return f"array({', '.join(f'{function}(double({name}))' for name in columns)})"
 
-    # Both orders of a pair are spelled alike, so that Spark computes the pair once.
-    matrix = ", ".join(
-        f"array({', '.join(f'covar_pop({min(a, b)}, {max(a, b)})' for b in columns)})"
-        for a in columns
-    )
+    def covariance(a: str, b: str) -> str:
+        # Both orders of a pair are spelled alike, so that Spark computes the pair once.
+        return f"var_pop({a})" if a == b else f"covar_pop({min(a, b)}, {max(a, b)})"
+
+    matrix = ", ".join(f"array({', '.join(covariance(a, b) for b in columns)})" for a in columns)
     return F.expr(
-        f"struct(count(*) AS n, {each('avg')} AS mean, {each('min')} AS low, "
-        f"{each('max')} AS high, array({matrix}) AS cov)"
+        f"struct(count(*) AS n, {each('avg') if with_means else 'array()'} AS mean, "
+        f"{each('min')} AS low, {each('max')} AS high, array({matrix}) AS cov)"
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geopanel.plans.deliveries import ingest, validation
 from geopanel.sources.csv_store import CsvStore
 from geopanel.sources.schemas import PLACE_LOOKUP
-from geopanel.sources.storage import write_table
+from geopanel.sources.storage import child_path, output_folder, write_table
 from geopanel.sources.tables import Inputs, RawTables
 
 
@@ -21,7 +21,7 @@ def csv_file_validation(
 def series_csv_ingest(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """The country totals of every issue of the case files, stored as a table under ``output``."""
     totals = ingest.issue_totals(RawTables(spark, inputs).deliveries())
-    return write_table(totals, CsvStore(spark, output).path("issue_totals"))
+    return write_table(totals, child_path(output_folder(spark, output), "issue_totals"))
 
 
 def mobility_csv_ingest(
@@ -29,7 +29,8 @@ def mobility_csv_ingest(
 ) -> DataFrame:
     """The typed rows of the current mobility files, stored as a table under ``output``."""
     files = ingest.current_files(RawTables(spark, inputs).deliveries(), "mobility")
-    return write_table(ingest.mobility_rows(files), CsvStore(spark, output).path("mobility_rows"))
+    path = child_path(output_folder(spark, output), "mobility_rows")
+    return write_table(ingest.mobility_rows(files), path)
 
 
 def lookup_csv_conform(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:

@@ -1,20 +1,33 @@
-"""Country features straight from the raw tables."""
+"""Country features straight from the raw tables, for all countries or for one."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from geopanel.plans.mobility.features import country_features
+from geopanel.plans.mobility.features import country_features, of_country
 from geopanel.plans.mobility.index import row_totals
-from geopanel.plans.panel import load as panel_load
-from geopanel.plans.panel.merge import with_attributes
+from geopanel.plans.panel import merge
 from geopanel.sources.tables import RawTables
 
 
-def features(tables: RawTables) -> DataFrame:
+def features(tables: RawTables, country: str | None = None) -> DataFrame:
     """The features of all four counters."""
-    return country_features(panel_load.panel(tables), row_totals(tables.mobility()))
+    series, lookup, report = tables.together(tables.series, tables.lookup, tables.mobility)
+    return _features(merge.build_panel(merge.series_cells(series), lookup), lookup, report, country)
 
 
-def case_features(tables: RawTables) -> DataFrame:
+def case_features(tables: RawTables, country: str | None = None) -> DataFrame:
     """The features of the three case feeds, for queries that have no use for the agency's."""
-    panel = with_attributes(panel_load.counts(tables), tables.lookup())
-    return country_features(panel, row_totals(tables.mobility()))
+    series, lookup, report = tables.together(tables.case_series, tables.lookup, tables.mobility)
+    counts = merge.country_counts(merge.series_cells(series))
+    return _features(merge.with_attributes(counts, lookup), lookup, report, country)
+
+
+def _features(
+    panel: DataFrame, lookup: DataFrame, report: DataFrame, country: str | None
+) -> DataFrame:
+    totals = row_totals(report)
+    if country is not None:
+        # The name reaches the feeds' scans by itself, but the report knows countries by code.
+        panel = of_country(panel, country)
+        totals = totals.where(F.col("cc") == merge.code_of(lookup, country))
+    return country_features(panel, totals)

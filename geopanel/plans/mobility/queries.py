@@ -31,7 +31,7 @@ def country_daily_series(
     spark: SparkSession, inputs: Inputs, focus: str = FOCUS_COUNTRY
 ) -> DataFrame:
     """One country's daily features, newest first, without days of negative corrections."""
-    return features.daily_series(load.features(RawTables(spark, inputs)), focus)
+    return features.daily_series(load.features(RawTables(spark, inputs), focus), focus)
 
 
 def mobility_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:

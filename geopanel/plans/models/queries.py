@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geopanel.plans.defaults import FOCUS_COUNTRY, SEED
 from geopanel.plans.mobility import load as mobility_load
-from geopanel.plans.mobility.features import of_country
-from geopanel.plans.models import counts, linear, samples, search
+from geopanel.plans.models import counts, export, linear, samples, search
 from geopanel.plans.panel.merge import with_attributes
 from geopanel.plans.places import load as places_load
-from geopanel.sources.storage import checkpoint
+from geopanel.sources.storage import checkpoint, output_folder
 from geopanel.sources.tables import Inputs, RawTables
 
 
@@ -21,8 +20,7 @@ def case_regression(
     spark: SparkSession, inputs: Inputs, focus: str = FOCUS_COUNTRY, seed: int = SEED
 ) -> DataFrame:
     """A tuned linear against a tuned generalised model of the focus country's new cases."""
-    rows = of_country(_country_samples(spark, inputs, seed), focus)
-    return search.compare_tuned_models(checkpoint(rows))
+    return search.compare_tuned_models(checkpoint(_country_samples(spark, inputs, seed, focus)))
 
 
 def case_regression_all_countries(
@@ -65,6 +63,15 @@ def holdout_metrics_by_country(spark: SparkSession, inputs: Inputs, seed: int =
     return search.scores_by_country(holdout_predictions(spark, inputs, seed))
 
 
+def saved_model_scores(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, seed: int = SEED
+) -> DataFrame:
+    """Save the tuned pooled models for MLlib under ``output``, and test them as they load back."""
+    rows = checkpoint(_country_samples(spark, inputs, seed))
+    paths = export.save_tuned_models(samples.training(rows), output_folder(spark, output))
+    return export.score_saved_models(samples.held_out(rows), paths)
+
+
 def ridge_per_country(spark: SparkSession, inputs: Inputs, seed: int = SEED) -> DataFrame:
     """A separately tuned, fitted and tested linear model for every country."""
     return linear.country_models(checkpoint(_country_samples(spark, inputs, seed)))
@@ -99,8 +106,11 @@ def poisson_per_place(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return counts.place_models(samples.labelled(features, "uid"))
 
 
-def _country_samples(spark: SparkSession, inputs: Inputs, seed: int) -> DataFrame:
-    return samples.country_samples(mobility_load.case_features(RawTables(spark, inputs)), seed)
+def _country_samples(
+    spark: SparkSession, inputs: Inputs, seed: int, country: str | None = None
+) -> DataFrame:
+    features = mobility_load.case_features(RawTables(spark, inputs), country)
+    return samples.country_samples(features, seed)
 
 
 def _training_rows(spark: SparkSession, inputs: Inputs, seed: int) -> DataFrame:

@@ -82,6 +82,11 @@ def generalised_candidates(
     makes them the ``linear`` candidates under another name, and they are not fitted again.
     """
     tweedie = [replace(each, family="tweedie", link=link) for each in linear for link in grid.links]
+    return tweedie + poisson_candidates(train, grid)
+
+
+def poisson_candidates(train: DataFrame, grid: Grid = DEFAULT_GRID) -> list[Candidate]:
+    """The Poisson candidates. All their folds and final fits share the same passes over the rows."""
     points = [
         GlmSettings(link, reg_param, max_iter)
         for reg_param, max_iter, link in product(grid.reg_params, grid.max_iters, grid.links)
@@ -97,7 +102,7 @@ def generalised_candidates(
         settings = point.link, point.max_iter, point.reg_param
         return Candidate("poisson", *settings, cv_rmse, models[point])
 
-    return tweedie + [scored(point) for point in points]
+    return [scored(point) for point in points]
 
 
 def winner(candidates: Sequence[Candidate]) -> Candidate | None:

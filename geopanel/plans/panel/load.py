@@ -22,5 +22,5 @@ def panel(tables: RawTables, feeds: Sequence[str] = CASE_FEEDS) -> DataFrame:
 
 def countries(tables: RawTables) -> DataFrame:
     """The panel's countries with their attributes, but without counts."""
-    reporting = merge.reporting_countries(tables.series(CASE_FEEDS))
-    return merge.with_attributes(reporting, tables.lookup())
+    series, lookup = tables.together(tables.case_series, tables.lookup)
+    return merge.with_attributes(merge.reporting_countries(series), lookup)

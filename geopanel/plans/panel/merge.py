@@ -44,6 +44,12 @@ def country_attributes(lookup: DataFrame) -> DataFrame:
     return first_per_key(named, ["country"], [F.asc_nulls_last("cc")])
 
 
+def code_of(lookup: DataFrame, country: str) -> Column:
+    """One country's ``cc`` in ``country_attributes``, as a scalar that scans can filter on."""
+    rows = lookup.where(F.isnull("province_state") & (F.col("country_region") == country))
+    return rows.agg(F.min("iso2")).scalar()
+
+
 def series_cells(series: Series, *ids: str) -> DataFrame:
     """Every day cell of the wide feeds, with its ``feed``, ``country`` and further ``ids``."""
     for feed, wide in series.items():

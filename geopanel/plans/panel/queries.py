@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from geopanel.plans.defaults import TOP_K
 from geopanel.plans.panel import load, merge, quality
 from geopanel.sources.csv_store import CsvStore
-from geopanel.sources.schemas import CASE_FEEDS
 from geopanel.sources.tables import Inputs, RawTables
 
 
@@ -28,7 +27,7 @@ def series_melt(spark: SparkSession, inputs: Inputs, feed: str = "confirmed") ->
 
 def province_panel(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The three case feeds side by side for every province and day."""
-    return merge.province_counts(RawTables(spark, inputs).series(CASE_FEEDS))
+    return merge.province_counts(RawTables(spark, inputs).case_series())
 
 
 def unmatched_country_names(spark: SparkSession, inputs: Inputs) -> DataFrame:

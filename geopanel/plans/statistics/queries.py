@@ -16,7 +16,8 @@ def mobility_correlation(
     spark: SparkSession, inputs: Inputs, focus: str = FOCUS_COUNTRY
 ) -> DataFrame:
     """Mobility against new cases and deaths in the focus country, as four full matrices."""
-    return correlations.focus_matrices(mobility_load.case_features(RawTables(spark, inputs)), focus)
+    features = mobility_load.case_features(RawTables(spark, inputs), focus)
+    return correlations.focus_matrices(features, focus)
 
 
 def correlation_by_country(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -1,8 +1,10 @@
-"""A Spark session for the command line and for tests. The library itself accepts any session."""
+"""Creating a Spark session, and working with any. The library never changes a session's settings."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -12,7 +14,16 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark removes a checkpoint once no DataFrame needs it, so iterative jobs leave none behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column operation doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A whole job has more stages than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets the equal steps of an iteration share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
+_CONCURRENT_JOBS = 6
+
+Result = TypeVar("Result")
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -28,3 +39,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle of this session starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(
+    spark: SparkSession, tasks: Mapping[str, Callable[[], Result]]
+) -> dict[str, Result]:
+    """Call independent functions at once, so that their small Spark jobs fill idle executors."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        pending = {
+            name: pool.submit(inheritable_thread_target(spark)(task)) for name, task in tasks.items()
+        }
+    return {name: future.result() for name, future in pending.items()}

@@ -2,12 +2,12 @@
 
 import logging
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from geopanel.session import side_by_side
 from geopanel.sources import storage
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,6 @@ _READ_OPTIONS = {
 }
 # Names may hold line breaks, so one task reads a whole file. This keeps the files short.
 _ROWS_PER_FILE = 1_000_000
-_CONCURRENT_WRITES = 4
 
 
 class IncompleteOutputError(RuntimeError):
@@ -41,7 +40,7 @@ class CsvStore:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder or storage.fresh_folder(spark, "results")
+        self.folder = storage.output_folder(spark, folder)
 
     def path(self, name: str) -> str:
         """The folder that holds the part files of one result."""
@@ -60,13 +59,9 @@ class CsvStore:
         return self.read(name, rows.schema)
 
     def write_all(self, results: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """``write`` independent results side by side, so that small ones fill idle executors."""
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            pending = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self.write), name, rows)
-                for name, rows in results.items()
-            }
-        return {name: stored.result() for name, stored in pending.items()}
+        """``write`` several independent results at once."""
+        writes = {name: partial(self.write, name, rows) for name, rows in results.items()}
+        return side_by_side(self.spark, writes)
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """A finished result. A header or a value that contradicts ``schema`` fails the read."""

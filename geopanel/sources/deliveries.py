@@ -1,8 +1,7 @@
 """Parsing delivered CSV files, each against its own header.
 
 A delivery is one row with a ``file_id``, ``feed``, ``file_name``, ``received_at`` and the whole
-``csv_text``. A data line is well-formed if it has as many fields as its header. Files are parsed
-where they are read, with no shuffle.
+``csv_text``. A data line is well-formed if it has as many fields as its header.
 """
 
 from collections.abc import Sequence
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from geopanel.functions.csv_text import content_lines, field_value, split_fields
 from geopanel.functions.dates import us_date
 from geopanel.operators.ranking import latest_per_key
+from geopanel.operators.skew import is_small_scan, spread
 
 FILE_KEY = ("feed", "file_name")
 ISSUE_ORDER = ("received_at", "file_id")
@@ -59,6 +59,8 @@ def day_cells(files: DataFrame) -> DataFrame:
     without a country give nothing. The files' other columns come along.
     """
     kept = [name for name in files.columns if name != "csv_text"]
+    if is_small_scan(files):
+        files = spread(files, "file_id")
     described = with_header(files).withColumns(
         {
             "days": F.transform("header", us_date),

@@ -34,6 +34,11 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return child_path(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """Where a job stores its results: the caller's folder, or else a fresh one."""
+    return output or fresh_folder(spark, "results")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where losing an executor cannot hurt them."""
     shared_folder(rows.sparkSession)

@@ -1,13 +1,16 @@
 """The raw tables, read from Parquet or from CSV files in the form their publishers use."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from geopanel.operators.schema import conform, require_columns
+from geopanel.session import side_by_side
 from geopanel.sources import schemas, storage
 
 TABLE_NAMES = (
@@ -55,7 +58,12 @@ class RawTables:
 
     def series(self, feeds: Iterable[str] = schemas.SERIES_FEEDS) -> dict[str, DataFrame]:
         """Wide feeds of cumulative counts by feed name, each with one text column per day."""
-        return {feed: self._read(f"{feed}_series", ["country_region"]) for feed in feeds}
+        reads = {feed: partial(self._read, f"{feed}_series", ["country_region"]) for feed in feeds}
+        return side_by_side(self.spark, reads)
+
+    def case_series(self) -> dict[str, DataFrame]:
+        """The ``series`` of confirmed cases, deaths and recoveries."""
+        return self.series(schemas.CASE_FEEDS)
 
     def lookup(self) -> DataFrame:
         """Countries, provinces and districts with their codes, positions and populations."""
@@ -85,6 +93,10 @@ class RawTables:
         """Unparsed CSV files, one row for each issue of a file."""
         return conform(self._read("feed_files", schemas.FEED_FILES.names), schemas.FEED_FILES)
 
+    def together(self, *readers: Callable[[], Any]) -> list:
+        """Call several of the readers above at once, since each runs a job to find its columns."""
+        return list(side_by_side(self.spark, {each.__name__: each for each in readers}).values())
+
     def path(self, table: str) -> str:
         """Where ``table`` is read from."""
         if isinstance(self.inputs, Mapping):

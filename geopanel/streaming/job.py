@@ -27,19 +27,21 @@ def file_stream(
 
 
 class StreamJob(ABC):
-    """A streaming query whose checkpoint and tables lie together in ``folder``.
+    """A streaming query whose checkpoint and tables lie together in a folder under ``output``.
 
     Each micro-batch is written as the table version with its number, so after a stop Spark replays
     the last batch and it takes effect exactly once.
     """
 
+    # The name of that folder.
+    NAME: ClassVar[str]
     # The raw tables that are read as streams, with their declared schemas.
     SOURCES: ClassVar[Mapping[str, StructType]]
 
-    def __init__(self, spark: SparkSession, inputs: Inputs, folder: str | None = None):
+    def __init__(self, spark: SparkSession, inputs: Inputs, output: str | None = None):
         self.spark = spark
         self.inputs = RawTables(spark, inputs)
-        self.folder = folder or storage.fresh_folder(spark, "stream")
+        self.folder = storage.child_path(storage.output_folder(spark, output), self.NAME)
 
     def plan(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, given one stream for each of ``SOURCES``."""

@@ -48,6 +48,8 @@ class MobilityAggregate(StreamJob):
 class MobilityIndex(MobilityAggregate):
     """The mobility index per country code, name and day."""
 
+    NAME = "mobility_index_stream"
+
     @cached_property
     def table(self) -> KeyedTable:
         schema = record(
@@ -70,6 +72,8 @@ class WeeklyMobility(MobilityAggregate):
     The windows are counted in dates, where ``window()`` would tie them to the session's time zone.
     """
 
+    NAME = "weekly_mobility_stream"
+
     @cached_property
     def table(self) -> KeyedTable:
         schema = record(cc=TEXT, week_end=DATE, n_rows=LONG, mobility=DOUBLE)
@@ -94,6 +98,7 @@ class CaseMobilityJoin(StreamJob):
     report and the mobility sums, and appears in the result once it has a report.
     """
 
+    NAME = "case_mobility_join_stream"
     SOURCES = {"daily_reports": DAILY_REPORTS, "mobility_report": MOBILITY_REPORT}
 
     @cached_property

@@ -1,7 +1,7 @@
 """Entry points of the streaming jobs.
 
 Each processes the files that have arrived, stops and returns its stored result. Called again with
-the same ``output``, it carries on from there. Every job needs an ``output`` of its own.
+the same ``output``, it carries on from there.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -32,6 +32,8 @@ class ReportStreamJob(StreamJob):
 class ReportUpsert(ReportStreamJob):
     """The current reports themselves, with a quarantine for those without a place or day."""
 
+    NAME = "report_upsert_stream"
+
     @cached_property
     def quarantine(self) -> KeyedTable:
         """The reports that could not be filed, each once."""
@@ -48,6 +50,8 @@ class ReportUpsert(ReportStreamJob):
 class DailyChanges(ReportStreamJob):
     """Each report's changes since the place's previous one. A late report corrects the next."""
 
+    NAME = "daily_changes_stream"
+
     @cached_property
     def changes(self) -> KeyedTable:
         """The changes by place and day."""
@@ -66,6 +70,8 @@ class DailyChanges(ReportStreamJob):
 class GlobalRates(ReportStreamJob):
     """World totals and rates per day. A batch adds its reports and takes away those it replaces."""
 
+    NAME = "global_rates_stream"
+
     @cached_property
     def totals(self) -> KeyedTable:
         """Each day's sums, and how many reports stand behind each, to tell 0 from unknown."""
@@ -95,6 +101,8 @@ class FirstDeaths(ReportStreamJob):
     The lookup must keep every place in its country for as long as the job runs.
     """
 
+    NAME = "first_deaths_stream"
+
     @cached_property
     def death_days(self) -> KeyedTable:
         """Per country and day, the places that report deaths and their sum."""

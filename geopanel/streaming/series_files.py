@@ -16,6 +16,7 @@ _TOTAL_KEY = ("feed", "country", "report_date")
 class SeriesFiles(StreamJob):
     """Totals by feed, country and day. A batch adds its files and takes away those it replaces."""
 
+    NAME = "series_files_stream"
     SOURCES = {"feed_files": FEED_FILES}
 
     @cached_property
