@@ -32,8 +32,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="geopanel", description=__doc__)
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
     for name, query in catalog().items():
-        description = inspect.getdoc(query)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        purpose = inspect.getdoc(query)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         _add_common_options(command)
         _add_query_options(command, query)
     return parser
@@ -60,11 +60,11 @@ def _add_query_options(command: argparse.ArgumentParser, query: Callable) -> Non
         if isinstance(default, bool):
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         elif isinstance(default, str | int | float):
-            command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
+            command.add_argument(flag, type=type(default), default=default, help=f"({default})")
 
 
 def _table_path(text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
     if name not in TABLE_NAMES or not path:
-        raise argparse.ArgumentTypeError(f"expected NAME=PATH, with one of {', '.join(TABLE_NAMES)}")
+        raise argparse.ArgumentTypeError(f"expected NAME=PATH for one of {', '.join(TABLE_NAMES)}")
     return name, path

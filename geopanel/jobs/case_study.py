@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from geopanel.jobs.stages import EDGES, PANEL
 from geopanel.plans.cases import outcomes
 from geopanel.plans.proximity import network
-from geopanel.session import side_by_side
 from geopanel.sources.csv_store import CsvStore
 from geopanel.sources.storage import checkpoint
 
@@ -17,54 +16,32 @@ def run_case_study(store: CsvStore, focus: str) -> DataFrame:
     """Store every report beside the panel, and return one row per country that sums them up."""
     panel = PANEL.read(store)
     latest = checkpoint(outcomes.latest_rows(panel))
-    found = side_by_side(
-        store.spark,
-        {
-            "outcomes": partial(_outcome_reports, store, panel, latest),
-            "graph": partial(_graph_reports, store, latest, focus),
-        },
-    )
-    return _overview(latest, found["outcomes"] | found["graph"])
-
-
-def _outcome_reports(store: CsvStore, panel: DataFrame, latest: DataFrame) -> dict[str, DataFrame]:
-    return store.write_all(
-        {
-            "daily_rates": outcomes.country_rates(panel),
-            "global_daily_rates": outcomes.world_rates(panel),
-            "first_death_order": outcomes.country_onsets(panel),
-            **{f"{rate}_ranking": outcomes.rate_ranking(latest, rate) for rate in outcomes.RATES},
-        }
-    )
-
-
-def _graph_reports(store: CsvStore, latest: DataFrame, focus: str) -> dict[str, DataFrame]:
     store.write(EDGES.name, network.neighbour_edges(latest))
     edges = EDGES.read(store)
-    reports = side_by_side(
-        store.spark,
+    reports = store.build_all(
         {
             "centrality": partial(network.centrality, edges),
-            "neighbourhood_exposure": partial(network.neighbourhood_incidence, latest, edges, focus),
+            "neighbourhood": partial(network.neighbourhood_incidence, latest, edges, focus),
             "nearest_countries": partial(network.nearest_to, latest, focus),
             "transition_weights": partial(network.edge_weights, edges),
-        },
+            "first_death_order": partial(outcomes.country_onsets, panel),
+            "daily_rates": partial(outcomes.country_rates, panel),
+            "global_daily_rates": partial(outcomes.world_rates, panel),
+            "death_rate_ranking": partial(outcomes.rate_ranking, latest, "death_rate"),
+            "recovery_rate_ranking": partial(outcomes.rate_ranking, latest, "recovery_rate"),
+        }
     )
-    listings = network.centrality_listings(reports["centrality"])
-    return {EDGES.name: edges, **store.write_all(reports | listings)}
+    store.write_all(network.centrality_listings(reports["centrality"]))
+    return _overview(latest, edges, reports)
 
 
-def _overview(latest: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
+def _overview(latest: DataFrame, edges: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
     findings = [
         reports["first_death_order"].select("country", "first_death_date", "dsfd"),
-        *(
-            reports[f"{rate}_ranking"].selectExpr("country", f"pos AS {rate}_pos")
-            for rate in outcomes.RATES
-        ),
-        reports[EDGES.name]
-        .groupBy(F.expr("country1 AS country"))
-        .agg(F.count("*").alias("neighbours")),
-        reports["neighbourhood_exposure"].drop("pos"),
+        reports["death_rate_ranking"].selectExpr("country", "pos AS death_rate_pos"),
+        reports["recovery_rate_ranking"].selectExpr("country", "pos AS recovery_rate_pos"),
+        edges.groupBy(F.expr("country1 AS country")).agg(F.count("*").alias("neighbours")),
+        reports["neighbourhood"].drop("pos"),
         reports["centrality"],
     ]
     joined = reduce(lambda a, b: a.join(b, "country", "left"), findings, latest.select("country"))

@@ -1,5 +1,7 @@
 """The study of mobility against cases, run on the stored panel."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from geopanel.jobs.stages import FEATURES
@@ -20,12 +22,12 @@ def run_mobility_study(tables: RawTables, store: CsvStore, focus: str, seed: int
     """
     features = FEATURES.write(tables, store)
     focus_days = checkpoint(mobility.of_country(features, focus))
-    reports = store.write_all(
+    reports = store.build_all(
         {
-            "mobility_ranking": mobility.least_mobile_countries(features),
-            "daily_series": mobility.daily_series(focus_days, focus),
-            "correlation": focus_matrices(focus_days, focus),
-            "regression": compare_tuned_models(country_samples(focus_days, seed)),
+            "mobility_ranking": partial(mobility.least_mobile_countries, features),
+            "daily_series": partial(mobility.daily_series, focus_days, focus),
+            "correlation": partial(focus_matrices, focus_days, focus),
+            "regression": partial(compare_tuned_models, country_samples(focus_days, seed)),
         }
     )
     return _key_figures(reports)

@@ -1,6 +1,6 @@
 """What lies within two hops of every vertex at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.operators.skew import salted_join, tiled_join
@@ -8,20 +8,36 @@ from geopanel.sources.storage import checkpoint
 
 # 4,096 registers a sketch give a standard error of 1.6 percent; small sets are all but exact.
 _SKETCH_BITS = 12
+_TILE_ROWS = 5_000
 
 
-def two_hop_members(edges: DataFrame) -> DataFrame:
-    """Each ``id`` with every ``member`` at most two edges ahead of it, itself included, once."""
+def two_hop_totals(vertices: DataFrame, edges: DataFrame, *totals: Column) -> DataFrame:
+    """For each edge end as ``centre``, aggregate the ``vertices`` at most two edges ahead of it.
+
+    The vertex itself is among them, and each counts once however many routes lead there. Routes
+    are never listed: sets of vertices travel as 64-bit masks over their whole-number ids, and are
+    united by OR. The closer the ids of neighbours, the fewer the masks.
+    """
     steps = _steps(edges)
-    routes = tiled_join(
-        steps.selectExpr("src AS id", "dst AS via"),
-        steps.selectExpr("src AS via", "dst AS member"),
-        "via",
-        left_by=["id"],
-        right_by=["member"],
-        tile_rows=500,
+    one_hop = steps.groupBy(F.expr("src AS via"), F.expr("shiftright(dst, 6) AS word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(dst & 63))) AS mask")
+    )
+    first_steps = steps.selectExpr("src AS centre", "dst AS via")
+    two_hops = (
+        tiled_join(first_steps, one_hop, "via", ["centre"], ["word"], _TILE_ROWS, steps.count())
+        .groupBy("centre", "word")
+        .agg(F.bit_or("mask").alias("mask"))
+    )
+    words = vertices.groupBy(F.expr("shiftright(id, 6) AS word")).agg(
+        F.collect_list(F.struct(*vertices.columns)).alias("members")
+    )
+    return (
+        two_hops.join(words.hint("merge"), "word")
+        .selectExpr("centre", "mask", "inline(members)")
+        .where("bit_get(mask, int(id & 63)) = 1")
+        .groupBy("centre")
+        .agg(*totals)
     )
-    return routes.select("id", "member").distinct()
 
 
 def two_hop_reach(edges: DataFrame) -> DataFrame:

@@ -34,9 +34,9 @@ def fit_poisson_per_entity(rows: DataFrame, entity: str, features: Sequence[str]
     def fit(samples: pa.Array) -> pa.Array:
         return _fit_batch(samples, width)
 
+    values = F.array(*features, "label").cast("array<double>")
     gathered = rows.groupBy(entity).agg(
-        F.count("*").alias("n"),
-        F.flatten(F.collect_list(F.array(*features, "label").cast("array<double>"))).alias("sample"),
+        F.count("*").alias("n"), F.flatten(F.collect_list(values)).alias("sample")
     )
     return gathered.withColumn("fitted", fit("sample")).selectExpr(
         entity, "n", "fitted[0] AS intercept", f"slice(fitted, 2, {width - 1}) AS coefficients"

@@ -26,6 +26,9 @@ from geopanel.operators.stats.moments import moments_of
 # Under the identity link a prediction can fall to zero, where the Poisson loss is undefined. Below
 # this share of the mean label, the loss continues as a steep parabola that pushes it back up.
 _IDENTITY_FLOOR = 0.01
+_TERMS = ("loss", "slope", "curvature")
+# A task with fewer evaluations of a model on a row costs more to start than to run.
+_MIN_TERMS_PER_TASK = 200_000
 _MODEL_ROWS = (
     "array<struct<model int, held_out int, is_log boolean, intercept double, "
     "coefficients array<double>>>"
@@ -108,22 +111,25 @@ class _ScaledProblem:
         self.means = np.array(moments.mean[:-1])
         low, high = np.array(moments.low), np.array(moments.high)
         self.scales = inverse_scales(low, high, np.diag(moments.cov))[:-1]
-        self._design = design
+        self._design, self._n_rows = design, moments.n
 
         # These expressions are the same in every iteration, so Spark compiles them once.
-        eta, label = linear_predictor(features), F.col("label") / self.mean_label
-        by_link = zip(log_link_terms(eta, label, variance_power, F.exp), _identity_terms(eta, label))
-        terms = [F.when(F.col("is_log"), log).otherwise(identity) for log, identity in by_link]
         scaled = zip(features, self.means.tolist(), self.scales.tolist())
         inputs = ["1D", *(f"({name} - {mean!r}D) * {scale!r}D" for name, mean, scale in scaled)]
-        self._per_row = [
-            label.alias("label"),
-            *(term.alias(name) for term, name in zip(terms, ("loss", "slope", "curvature"))),
-            *(F.expr(f"{value} AS z{i}") for i, value in enumerate(inputs)),
-        ]
-        indices = range(len(inputs))
-        gradient = [f"sum(slope * z{i})" for i in indices]
-        hessian = [f"sum(curvature * z{min(i, j)} * z{max(i, j)})" for i in indices for j in indices]
+        self._inputs = {
+            "eta": linear_predictor(features),
+            "label": F.col("label") / self.mean_label,
+            **{f"z{i}": F.expr(value) for i, value in enumerate(inputs)},
+        }
+        eta, label = F.col("eta"), F.col("label")
+        log_terms = log_link_terms(eta, label, variance_power, F.exp)
+        self._terms = {
+            name: F.when(F.col("is_log"), log).otherwise(identity)
+            for name, log, identity in zip(_TERMS, log_terms, _identity_terms(eta, label))
+        }
+        names = [f"z{i}" for i in range(len(inputs))]
+        gradient = [f"sum(slope * {z})" for z in names]
+        hessian = [f"sum(curvature * {min(a, b)} * {max(a, b)})" for a in names for b in names]
         self._sums = F.expr(f"array(sum(label), sum(loss), {', '.join(gradient + hessian)})")
 
     def model(self, parameters: np.ndarray, link: str, unit: float = 1) -> Model:
@@ -140,11 +146,18 @@ class _ScaledProblem:
         self, settings: Sequence[GlmSettings], parameters: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each model's loss, gradient and Hessian per unit of label; NaN if its rows have none."""
-        trials = [(self.model(p, each.link), each.held_out) for each, p in zip(settings, parameters)]
-        rows = _with_each_model(self._design, trials).where("NOT fold <=> held_out")
+        trials = [(self.model(at, s.link), s.held_out) for s, at in zip(settings, parameters)]
+        n_tasks = math.ceil(self._n_rows * len(trials) / _MIN_TERMS_PER_TASK)
+        summed = (
+            _with_each_model(self._design.coalesce(n_tasks), trials)
+            .where("NOT fold <=> held_out")
+            .withColumns(self._inputs)
+            .withColumns(self._terms)
+            .groupBy("model")
+            .agg(self._sums)
+        )
         width = parameters.shape[1]
         means = np.full((len(trials), 1 + width + width**2), np.nan)
-        summed = rows.select("model", *self._per_row).groupBy("model").agg(self._sums)
         for index, (total_label, *sums) in summed.collect():
             if total_label:
                 means[index] = np.array(sums) / total_label

@@ -120,4 +120,4 @@ def _rmse_from_moments(moments: str) -> Column:
 
 
 def _dot(one: str, other: str) -> str:
-    return f"aggregate(zip_with({one}, {other}, (u, v) -> u * v), 0D, (total, term) -> total + term)"
+    return f"aggregate(zip_with({one}, {other}, (u, v) -> u * v), 0D, (sum, term) -> sum + term)"

@@ -67,12 +67,12 @@ def _matrices(
     """Stack the columns of all matrices into the same slots, so that one aggregation serves all."""
     matrices = [(measure, method) for measure in measures for method in _METHODS]
     slots = [f"slot_{i}" for i in range(len(next(iter(measures.values()))))]
-    stacked = ", ".join(
-        ", ".join([str(index), *(f"double({name}{_METHODS[method]})" for name in measures[measure])])
-        for index, (measure, method) in enumerate(matrices)
-    )
+    values = []
+    for index, (measure, method) in enumerate(matrices):
+        values += [str(index), *(f"double({name}{_METHODS[method]})" for name in measures[measure])]
+    stacked = f"stack({len(matrices)}, {', '.join(values)}) AS (matrix, {', '.join(slots)})"
     summaries = (
-        ranked.selectExpr(*keys, f"stack({len(matrices)}, {stacked}) AS (matrix, {', '.join(slots)})")
+        ranked.selectExpr(*keys, stacked)
         .groupBy(*keys, "matrix")
         .agg(moments_of(slots, with_means=False).alias("moments"))
     )
@@ -103,13 +103,14 @@ def lagged_correlations(
     the later one of a pair. Every entity gets every ``lag_days``, with its ``n_pairs``.
     """
     recent = Window.partitionBy(entity).orderBy("day").rangeBetween(-max_lag, 0)
-    pairs = (
+    past = F.collect_list(F.struct("day", earlier)).over(recent)
+    # A day that is left out stays as a pair at lag -1, so that its entity is not lost.
+    found = (
         rows.withColumn("day", F.unix_date("report_date"))
-        .withColumn("past", F.collect_list(F.struct("day", earlier)).over(recent))
-        .selectExpr(entity, "day", later, f"inline_outer(if(isnull({later}), NULL, past)) AS (since, x)")
-    )
-    found = pairs.groupBy(entity, F.expr("coalesce(day - since, -1) AS lag_days")).agg(
-        moments_of(["x", later], with_means=False).alias("moments")
+        .withColumn("past", F.when(F.isnotnull(later), past))
+        .selectExpr(entity, "day", later, "inline_outer(past) AS (past_day, past_value)")
+        .groupBy(entity, F.expr("coalesce(day - past_day, -1) AS lag_days"))
+        .agg(moments_of(["past_value", later], with_means=False).alias("moments"))
     )
     by_lag = found.groupBy(entity).agg(
         F.expr("map_from_entries(collect_list(struct(lag_days, moments))) AS by_lag")

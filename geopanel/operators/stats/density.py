@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.operators.skew import spread
-from geopanel.sources.storage import checkpoint
+from geopanel.sources.storage import as_written_table, checkpoint
 
 # Silverman's rule of thumb: the bandwidth is 1.06 * standard deviation * n^-0.2.
 BANDWIDTH_FACTOR = 1.06
@@ -32,7 +32,7 @@ def kernel_density(
     counted first, so the kernels are evaluated once per distinct value and not once per row, and a
     sample with many distinct values is split over tasks.
     """
-    histogram = checkpoint(
+    histogram = as_written_table(
         rows.where(F.isnotnull(value))
         .groupBy(sample, F.expr(f"double({value}) AS value"))
         .agg(F.count("*").alias("weight"))

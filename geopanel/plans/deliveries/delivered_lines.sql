@@ -1,9 +1,9 @@
 -- The fields of every line with content. Line 1 is the header.
 WITH files AS (
     SELECT *,
-           row_number() OVER (
-               PARTITION BY feed, file_name ORDER BY received_at DESC, file_id DESC) = 1 AS is_newest,
-           list_filter(regexp_split_to_array(csv_text, '\r?\n'), lambda l: trim(l, ' ') <> '') AS lines
+           1 = row_number() OVER (
+               PARTITION BY feed, file_name ORDER BY received_at DESC, file_id DESC) AS is_newest,
+           [l FOR l IN regexp_split_to_array(csv_text, '\r?\n') IF trim(l, ' ') <> ''] AS lines
     FROM feed_files
 ), numbered AS (
     SELECT file_id, feed, file_name, is_newest, unnest(lines) AS line,

@@ -76,9 +76,9 @@ def reissue_changes(files: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(F.collect_list("pair").alias("pairs"))
     )
-    compared = series_files.select("file_id", "feed", "csv_text").join(roles.hint("merge"), "file_id")
+    texts = series_files.select("file_id", "feed", "csv_text")
     return (
-        day_cells(compared)
+        day_cells(texts.join(roles.hint("merge"), "file_id"))
         .withColumn("amount", whole_number(F.col("cell")))
         .selectExpr("*", "inline(pairs)")
         .groupBy("newer", "older", "feed", "country", "report_date")

@@ -86,7 +86,7 @@ def generalised_candidates(
 
 
 def poisson_candidates(train: DataFrame, grid: Grid = DEFAULT_GRID) -> list[Candidate]:
-    """The Poisson candidates. All their folds and final fits share the same passes over the rows."""
+    """The Poisson candidates. Their folds and final fits share the same passes over the rows."""
     points = [
         GlmSettings(link, reg_param, max_iter)
         for reg_param, max_iter, link in product(grid.reg_params, grid.max_iters, grid.links)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from geopanel.functions.numbers import whole_number
 from geopanel.operators.reshape import day_cells, day_columns, stack
-from geopanel.plans.panel.merge import Series
+from geopanel.plans.panel.merge import Series, countries
 
 
 def unmatched_names(series: Series, lookup: DataFrame) -> DataFrame:
@@ -13,7 +13,7 @@ def unmatched_names(series: Series, lookup: DataFrame) -> DataFrame:
 
     ``near_match`` is the first known name that differs only by case or outer spaces.
     """
-    known = lookup.where("province_state IS NULL").selectExpr("country_region AS country").distinct()
+    known = countries(lookup).select("country").distinct()
     listed = stack(
         [
             wide.select(F.lit(feed).alias("feed"), F.expr("country_region AS country"))

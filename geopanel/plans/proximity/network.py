@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.functions.geo import haversine_km
-from geopanel.operators.graph.neighbourhoods import two_hop_members
+from geopanel.operators.graph.neighbourhoods import two_hop_totals
 from geopanel.operators.graph.pagerank import pagerank
 from geopanel.operators.graph.paths import hop_counts, shortest_routes
 from geopanel.operators.graph.structure import with_transition_weights
@@ -90,32 +90,33 @@ def neighbourhood_incidence(
     return number_rows(nearby, [F.desc("infections_per_1000"), "country"], "int")
 
 
-def every_neighbourhood(latest: DataFrame, edges: DataFrame) -> DataFrame:
+def every_neighbourhood(latest: DataFrame, max_km: int = NEIGHBOUR_KM) -> DataFrame:
     """For every country, the size, pooled incidence and worst member of its two-hop surroundings.
 
     Only members with a case count and a positive population enter the incidence.
     """
-    measured = latest.where("confirmed IS NOT NULL AND population > 0").select(
-        F.expr("country AS member"), "confirmed", "population", infections_per_1000()
+    located = valid_points(latest).select(
+        "country", "lat", "lon", "confirmed", "population", infections_per_1000()
     )
-    worst = "min(struct(-infections_per_1000, member)) FILTER (WHERE confirmed IS NOT NULL)"
-    pooled = (
-        two_hop_members(_directed(edges))
-        .join(measured, "member", "left")
-        .groupBy(F.expr("id AS country"))
-        .agg(
-            F.expr("count(*) AS n_countries"),
-            F.expr("sum(confirmed) AS confirmed"),
-            F.expr("sum(population) AS population"),
-            F.expr(f"{worst} AS worst"),
-            F.expr("max(infections_per_1000) AS worst_per_1000"),
-        )
+    # Counting west to east along bands of latitude gives neighbours close numbers.
+    numbered = number_rows(located, [F.expr("floor(lat / 10)"), "lon", "country"])
+    numbered = checkpoint(numbered.withColumnRenamed("pos", "id"))
+    measured = "FILTER (WHERE confirmed IS NOT NULL AND population > 0)"
+    pooled = two_hop_totals(
+        numbered,
+        radius_pairs(numbered, max_km).selectExpr("id1 AS src", "id2 AS dst"),
+        F.expr("max(if(id = centre, country, NULL)) AS country"),
+        F.expr("count(*) AS n_countries"),
+        F.expr(f"sum(confirmed) {measured} AS confirmed"),
+        F.expr(f"sum(population) {measured} AS population"),
+        F.expr(f"min(struct(-infections_per_1000, country)) {measured} AS worst"),
+        F.expr(f"max(infections_per_1000) {measured} AS worst_per_1000"),
     )
     return pooled.select(
         "country",
         "n_countries",
         infections_per_1000(),
-        F.expr("worst.member AS worst_country"),
+        F.expr("worst.country AS worst_country"),
         "worst_per_1000",
     )
 

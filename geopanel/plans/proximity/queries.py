@@ -73,7 +73,7 @@ def neighbourhood_exposure(
     max_km: int = NEIGHBOUR_KM,
 ) -> DataFrame:
     """How infected the countries within a few hops of the focus country are."""
-    latest = _latest(spark, inputs)
+    latest = checkpoint(_latest(spark, inputs))
     edges = network.neighbour_edges(latest, max_km)
     return network.neighbourhood_incidence(latest, edges, focus, max_hops)
 
@@ -82,8 +82,7 @@ def all_neighbourhood_exposure(
     spark: SparkSession, inputs: Inputs, max_km: int = NEIGHBOUR_KM
 ) -> DataFrame:
     """The infections within two hops, for every country at once."""
-    latest = _latest(spark, inputs)
-    return network.every_neighbourhood(latest, network.neighbour_edges(latest, max_km))
+    return network.every_neighbourhood(_latest(spark, inputs), max_km)
 
 
 def _edges(spark: SparkSession, inputs: Inputs, max_km: int) -> DataFrame:
@@ -92,4 +91,4 @@ def _edges(spark: SparkSession, inputs: Inputs, max_km: int) -> DataFrame:
 
 def _latest(spark: SparkSession, inputs: Inputs) -> DataFrame:
     tables = RawTables(spark, inputs)
-    return checkpoint(with_attributes(latest_rows(load.counts(tables)), tables.lookup()))
+    return with_attributes(latest_rows(load.counts(tables)), tables.lookup())

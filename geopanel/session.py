@@ -1,4 +1,4 @@
-"""Creating a Spark session, and working with any. The library never changes a session's settings."""
+"""Creating a Spark session, and helpers that work with any session."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -46,7 +46,9 @@ def side_by_side(
 ) -> dict[str, Result]:
     """Call independent functions at once, so that their small Spark jobs fill idle executors."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        # Wrapping each task anew gives every thread its own copy of the caller's job properties.
         pending = {
-            name: pool.submit(inheritable_thread_target(spark)(task)) for name, task in tasks.items()
+            name: pool.submit(inheritable_thread_target(spark)(task))
+            for name, task in tasks.items()
         }
     return {name: future.result() for name, future in pending.items()}

@@ -1,7 +1,7 @@
 """Results kept as folders of header CSV files, which read back without changing any value."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +63,14 @@ class CsvStore:
         writes = {name: partial(self.write, name, rows) for name, rows in results.items()}
         return side_by_side(self.spark, writes)
 
+    def build_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Like ``write_all``, for results that run Spark jobs of their own while being built."""
+
+        def build(name: str) -> DataFrame:
+            return self.write(name, builders[name]())
+
+        return side_by_side(self.spark, {name: partial(build, name) for name in builders})
+
     def read(self, name: str, schema: StructType) -> DataFrame:
         """A finished result. A header or a value that contradicts ``schema`` fails the read."""
         if not self.has(name):

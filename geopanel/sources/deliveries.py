@@ -71,8 +71,8 @@ def day_cells(files: DataFrame) -> DataFrame:
         _well_formed(described)
         .withColumn("country", field_value(F.get("fields", "country_position")))
         .selectExpr(*kept, "country", "days", "posexplode(fields) AS (position, field)")
-        .withColumns({"report_date": F.get("days", "position"), "cell": field_value(F.col("field"))})
-        .select(*kept, "country", "report_date", "cell")
+        .withColumn("cell", field_value(F.col("field")))
+        .selectExpr(*kept, "country", "get(days, position) AS report_date", "cell")
         .where("country IS NOT NULL AND report_date IS NOT NULL AND cell IS NOT NULL")
     )
 

@@ -1,9 +1,11 @@
 """Upserts on plain Parquet that survive a stop at any moment."""
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +14,27 @@ from pyspark.sql.types import LongType, StructField, StructType
 from geopanel.operators.ranking import latest_per_key
 from geopanel.sources import storage
 
-_FOLDER = re.compile(r"(?P<kind>changes|snapshot)-(?P<version>[0-9]+)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"versions-([0-9]+)-([0-9]+)-[0-9a-f]+")
 _DAY = "report_date"
 
 
+class _Folder(NamedTuple):
+    """The rows that the versions from ``first`` to ``last`` changed."""
+
+    first: int
+    last: int
+    path: str
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, stored as a folder of rows for each numbered version.
 
-    A version holds only the rows it changed, and a read takes the newest row of every key. Nothing
-    is overwritten or deleted: a version counts once its folder is complete, and writing it again
-    does nothing. Rows that fail the SQL predicate ``exists_when`` count as deleted. After
-    ``max_changes`` versions a snapshot takes their place, so reads stay short. One writer at a time.
+    A version holds only the rows it changed, and a read takes the newest row of every key. Rows
+    that fail the SQL predicate ``exists_when`` count as deleted. No file is ever overwritten or
+    removed: a version counts once its folder is complete, and writing it again does nothing. Every
+    ``fan_in`` folders of equal span are also written as one, so the folders to read and the
+    rewrites of a row both grow only with the logarithm of the versions. One writer at a time.
     """
 
     spark: SparkSession
@@ -31,38 +42,32 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     exists_when: str = "true"
-    max_changes: int = 32
+    fan_in: int = 16
 
-    def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, before: float = math.inf) -> DataFrame:
         """The current rows, or the rows as they stood ``before`` a version.
 
         ``matching`` holds some of the key columns and narrows the read to their values. If the day
-        is among them, Parquet statistics skip all that is stored for earlier days.
+        is among them, Parquet statistics skip what is stored for earlier days.
         """
-        folders = self._live_folders(before)
-        rows = self._scan(folders)
-        if folders and matching is not None:
-            rows = _narrow(rows, matching)
-        if len(folders) > 1:
-            rows = latest_per_key(rows, self.keys, ["version"])
-        return rows.where(self.exists_when).drop("version")
+        newest = self._newest_rows(self._covering(0, before - 1), matching)
+        return newest.where(self.exists_when).drop("version")
 
     def next_version(self) -> int:
         """The number after the last complete version."""
-        complete = (version for version, _, path in self._folders() if self._is_complete(path))
-        return next(complete, -1) + 1
+        return max((folder.last + 1 for folder in self._covering(0, math.inf)), default=0)
 
     def has(self, version: int) -> bool:
         """Whether this version is completely written."""
-        return bool(self._change_folders(version))
+        return bool(self._covering(version, version))
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Write ``rows``, one per key, as ``version``. They replace stored rows with their keys."""
         if self.has(version):
             return
-        self._write("changes", version, rows)
-        if len(self._live_folders()) > self.max_changes:
-            self._write("snapshot", version, self.read())
+        typed = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
+        self._write(version, version, rows.selectExpr(*typed, f"{version}L AS version"))
+        self._compact_up_to(version)
 
     def merge(
         self, version: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -70,12 +75,13 @@ class KeyedTable:
         """Upsert what ``combine`` leaves, one row per key, of ``rows`` and the rows they meet."""
         if self.has(version):
             return
-        merged = combine(rows.select(self.schema.names))
-        if self._live_folders(version):
-            merged = storage.checkpoint(merged)
-            met = self.read(matching=merged.select(*self.keys), before=version)
-            merged = combine(met.unionByName(merged))
-        self.upsert(version, merged)
+        arrived = combine(rows.select(self.schema.names))
+        if not self._covering(0, version - 1):
+            self.upsert(version, arrived)
+            return
+        with storage.scratch_table(arrived) as staged:
+            met = self.read(matching=staged.select(*self.keys), before=version)
+            self.upsert(version, combine(met.unionByName(staged)))
 
     def accumulate(self, version: int, rows: DataFrame) -> None:
         """Add the amounts in ``rows`` to those stored under their keys."""
@@ -84,7 +90,7 @@ class KeyedTable:
 
     def written(self, version: int) -> DataFrame:
         """The rows that one version wrote."""
-        return self._scan(self._change_folders(version)[:1]).drop("version")
+        return self._newest_rows(self._covering(version, version)).drop("version")
 
     def signed_changes(self, version: int) -> DataFrame:
         """The rows that a version wrote with ``sign`` 1, and those they replaced with -1."""
@@ -96,46 +102,48 @@ class KeyedTable:
             .unionByName(replaced.withColumn("sign", F.lit(-1)))
         )
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        path = storage.child_path(self.path, f"{kind}-{version:09d}-{uuid.uuid4().hex}")
-        typed = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
-        stored = rows.selectExpr(*typed, f"{version}L AS version")
-        if kind == "snapshot" and _DAY in self.keys:
-            stored = stored.repartitionByRange(_DAY, *self.keys)
-        stored.write.parquet(path)
+    def _compact_up_to(self, version: int) -> None:
+        span = 1
+        while (version + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        if span > 1:
+            first = version + 1 - span
+            day_first = sorted(self.keys, key=lambda key: key != _DAY)
+            rows = self._newest_rows(self._covering(first, version))
+            self._write(first, version, rows.orderBy(*day_first))
+
+    def _write(self, first: int, last: int, rows: DataFrame) -> None:
+        path = storage.child_path(self.path, f"versions-{first:09d}-{last:09d}-{uuid.uuid4().hex}")
+        rows.write.parquet(path)
         storage.put_marker(self.spark, path)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _newest_rows(
+        self, folders: Sequence[_Folder], matching: DataFrame | None = None
+    ) -> DataFrame:
         stored = StructType([*self.schema, StructField("version", LongType())])
-        rows = self.spark.read.schema(stored).parquet(*folders)
-        # A limit of 0 tells the optimiser that joins to an empty table can be dropped.
-        return rows if folders else rows.limit(0)
-
-    def _folders(self) -> list[tuple[int, str, str]]:
-        """Version, kind and path of every folder: newest first, a snapshot before its changes."""
-        matches = map(_FOLDER.fullmatch, storage.list_names(self.spark, self.path))
-        found = [
-            (int(match["version"]), match["kind"], storage.child_path(self.path, match.string))
+        rows = self.spark.read.schema(stored).parquet(*(folder.path for folder in folders))
+        if not folders:
+            # A limit of 0 tells the optimiser that joins to an empty table can be dropped.
+            return rows.limit(0)
+        if matching is not None:
+            rows = _narrow(rows, matching)
+        return latest_per_key(rows, self.keys, ["version"]) if len(folders) > 1 else rows
+
+    def _covering(self, first: int, last: float) -> list[_Folder]:
+        """The fewest complete folders that hold the versions from ``first`` to ``last``."""
+        matches = map(_FOLDER_NAME.fullmatch, storage.list_names(self.spark, self.path))
+        folders = [
+            _Folder(int(match[1]), int(match[2]), storage.child_path(self.path, match[0]))
             for match in matches
             if match
         ]
-        return sorted(found, reverse=True)
-
-    def _change_folders(self, version: int) -> list[str]:
-        wanted = (path for *label, path in self._folders() if label == [version, "changes"])
-        return [path for path in wanted if self._is_complete(path)]
-
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        live = []
-        for version, kind, path in self._folders():
-            if (before is None or version < before) and self._is_complete(path):
-                live.append(path)
-                if kind == "snapshot":
-                    break
-        return live
-
-    def _is_complete(self, path: str) -> bool:
-        return storage.is_complete(self.spark, path)
+        chosen = []
+        for folder in sorted(folders, key=lambda folder: (-folder.last, folder.first)):
+            is_needed = first <= folder.first and folder.last <= last
+            if is_needed and storage.is_complete(self.spark, folder.path):
+                chosen.append(folder)
+                last = folder.first - 1
+        return chosen
 
 
 def _narrow(rows: DataFrame, matching: DataFrame) -> DataFrame:

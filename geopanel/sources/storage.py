@@ -5,6 +5,8 @@ Paths go through Hadoop, so they may name any file system that Spark can write t
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +26,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="geopanel-")
-    if in_use is None:
+    file_system, location = _resolve(spark, folder)
+    if not f"{in_use}/".startswith(f"{file_system.makeQualified(location).toString()}/"):
         context.setCheckpointDir(folder)
     return folder
 
@@ -50,6 +53,17 @@ def as_written_table(rows: DataFrame) -> DataFrame:
     return write_table(rows, fresh_folder(rows.sparkSession, "table"))
 
 
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``as_written_table``, but the fresh folder is removed when the ``with`` block ends."""
+    path = fresh_folder(rows.sparkSession, "scratch")
+    try:
+        yield write_table(rows, path)
+    finally:
+        file_system, location = _resolve(rows.sparkSession, path)
+        file_system.delete(location, True)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as Parquet in place of any earlier content, and return them as stored."""
     rows.write.parquet(path, mode="overwrite")
@@ -67,6 +81,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of ``folder``; none if it is not there."""
     file_system, location = _resolve(spark, folder)

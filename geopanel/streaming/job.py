@@ -13,17 +13,20 @@ from geopanel.sources import storage
 from geopanel.sources.keyed_table import KeyedTable
 from geopanel.sources.tables import Inputs, RawTables
 
+# A backlog is worked off in batches of this many files, so a stop loses only so much work.
+FILES_PER_BATCH = 10_000
+
 
 def file_stream(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that appear in a folder, or one file, as a stream of a declared schema."""
+    if storage.is_file(spark, path):
+        # The source takes a plain path for a folder, but a pattern with one match reaches a file.
+        path = re.sub(r"[^/]+$", r"{\g<0>}", path)
     # Spark would otherwise pass over files dated a week before the newest that it has seen.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The source takes a plain path for a folder. A pattern with one match also reaches a file.
-    return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", path))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 class StreamJob(ABC):
@@ -57,7 +60,7 @@ class StreamJob(ABC):
         """The result as stored so far."""
 
     def start(
-        self, interval: str | None = None, files_per_batch: int | None = None
+        self, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH
     ) -> StreamingQuery:
         """Look for new files at every ``interval``; without one, stop after those already there."""
         streams = [
@@ -74,7 +77,7 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
+    def catch_up(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Process all files that have arrived since the last run, and return the result."""
         self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.result()

@@ -92,7 +92,7 @@ def errors(y: np.ndarray, predicted: np.ndarray) -> dict:
 
 
 def score_imbalance(model: np.ndarray, x: np.ndarray, y: np.ndarray, power: float = 1) -> float:
-    """How far a log-link model is from solving its likelihood equations, relative to their terms."""
+    """How far a log-link model is from solving its likelihood equations, as a share."""
     mean = np.exp(predict(model, x))
     inputs = np.column_stack([np.ones(len(y)), x]) * mean[:, None] ** (1 - power)
     return np.max(np.abs((y - mean) @ inputs) / ((y + mean) @ np.abs(inputs)))

@@ -105,7 +105,7 @@ def test_a_panel_load_writes_only_its_own_days(spark, data, tmp_path):
     history = file_stamps(tmp_path)
     panel.load(series, lookup, day(3), day(4))
     assert history.items() < file_stamps(tmp_path).items()
-    assert rows_of(panel.table.written(1).select("report_date").distinct()) == [(day(3),), (day(4),)]
+    assert {row.report_date for row in panel.table.written(1).collect()} == {day(3), day(4)}
 
 
 def reports_on(spark, counts: dict[date, int], hour: int):

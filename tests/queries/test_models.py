@@ -78,7 +78,8 @@ def test_grid_search(spark, data, samples, query, size):
 
 @pytest.mark.parametrize("query", [queries.case_regression, queries.case_regression_all_countries])
 def test_tuned_models_on_held_out_rows(spark, data, samples, query):
-    rows = samples[samples.country == FOCUS_COUNTRY] if query is queries.case_regression else samples
+    is_pooled = query is queries.case_regression_all_countries
+    rows = samples if is_pooled else samples[samples.country == FOCUS_COUNTRY]
     train, test, scores = rows[~rows.is_test], rows[rows.is_test], ridge_scores(rows)
     reg_param = min(scores, key=scores.get)
     errors = ridge_errors(train, test, reg_param)
@@ -95,8 +96,8 @@ def test_tuned_models_on_held_out_rows(spark, data, samples, query):
 )
 def test_nothing_is_reported_without_every_fold_and_test_rows(spark, folds, counts):
     rows = [(5.0, 0.0, 0.0, 0.0, fold is None, fold) for fold in folds]
-    compared = search.compare_tuned_models(table(spark, f"{SAMPLE}, is_test boolean, fold int", rows))
-    assert rows_of(compared) == [(*counts, *[None] * 11)]
+    few = table(spark, f"{SAMPLE}, is_test boolean, fold int", rows)
+    assert rows_of(search.compare_tuned_models(few)) == [(*counts, *[None] * 11)]
 
 
 def test_holdout_predictions_and_their_errors_by_country(spark, data, samples):

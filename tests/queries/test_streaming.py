@@ -62,7 +62,7 @@ def test_shuffled_arrival_with_a_replayed_batch(spark, data, duck, tmp_path, nam
 def test_a_single_file_is_a_stream_and_reports_without_a_key_are_kept_apart(spark, data, duck):
     job = reports.ReportUpsert(spark, data)
     assert job.catch_up().count() == sql_result(duck, "stream_report_upsert").num_rows
-    unfiled = duck.sql("SELECT DISTINCT * FROM daily_reports WHERE uid IS NULL OR report_date IS NULL")
+    unfiled = duck.sql("FROM daily_reports WHERE uid IS NULL OR report_date IS NULL").distinct()
     assert_same_table(job.quarantine.read().toArrow(), unfiled.to_arrow_table())
 
 
@@ -85,7 +85,8 @@ def test_an_empty_reissue_removes_a_file_even_if_the_older_issue_comes_last(spar
     job = series_files.SeriesFiles(spark, str(tmp_path))
 
     def after(hour, text):
-        deliver(tmp_path, "feed_files", arrow_table(FEED_FILES, [(hour, "f", "deaths", at(hour), text)]))
+        issue = (hour, "deaths.csv", "deaths", at(hour), text)
+        deliver(tmp_path, "feed_files", arrow_table(FEED_FILES, [issue]))
         return rows_of(job.catch_up())
 
     assert after(1, "Country/Region,3/1/20\nAlpha,?") == [("deaths", "Alpha", day(1), 1, None)]

@@ -48,7 +48,8 @@ def test_text_that_is_no_number_gives_null(spark):
     junk = [None, "", " ", "-", ".", "e5", "NaN", "Infinity", "1,204", "12*", "1 2", "0x1F"]
     junk += ["1d", "12\n", "\t12", "١٢", "1e999", "1e99999999999"]
     assert set(apply(spark, decimal_number, junk).values()) == {None}
-    assert set(apply(spark, whole_number, [*junk, "9223372036854775808", "1e19"]).values()) == {None}
+    too_large = ["9223372036854775808", "1e19"]
+    assert set(apply(spark, whole_number, junk + too_large).values()) == {None}
 
 
 def test_decimal_number_keeps_the_fraction(spark):

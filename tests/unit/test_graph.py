@@ -3,10 +3,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from geopanel.operators.graph import messaging
 from geopanel.operators.graph.components import connected_components
-from geopanel.operators.graph.neighbourhoods import two_hop_members, two_hop_reach
+from geopanel.operators.graph.neighbourhoods import two_hop_reach, two_hop_totals
 from geopanel.operators.graph.pagerank import pagerank
 from geopanel.operators.graph.paths import as_distance_maps, hop_counts, shortest_routes
 from geopanel.operators.graph.structure import Graph, with_transition_weights
@@ -115,10 +116,12 @@ def test_components_of_a_long_chain_and_of_everything_else(spark):
     assert rows_of(found) == brute_force.components(vertices, edges)
 
 
-def test_two_hop_members(spark):
-    reached = brute_force.within_hops(EDGES, 2)
-    expected = sorted((vertex, member) for vertex in reached for member in reached[vertex])
-    assert rows_of(two_hop_members(table(spark, EDGE, EDGES))) == expected
+def test_two_hop_totals_see_every_member_once(spark):
+    edges = [*EDGES, (-1, 63), (63, 64), (64, -65)]
+    graph = Graph.from_edges(table(spark, EDGE, edges))
+    members = two_hop_totals(graph.vertices, graph.edges, F.sort_array(F.collect_list("id")))
+    expected = {centre: sorted(seen) for centre, seen in brute_force.within_hops(edges, 2).items()}
+    assert dict(members.collect()) == expected
 
 
 def test_reach_through_a_large_hub_is_estimated_without_listing_it(spark):

@@ -131,8 +131,9 @@ def test_impossible_requests_are_refused(spark, rows):
 
 def test_held_out_errors_are_none_where_they_cannot_be_had(rows):
     constant, exploding = Model(3.0, (0.0, 0.0)), Model(0.0, (100.0, 0.0), "log")
-    models = {0: constant, 1: exploding, 2: None, 9: constant}
-    errors = held_out_errors(rows, FEATURES, {GlmSettings(held_out=k): v for k, v in models.items()})
+    by_fold = {0: constant, 1: exploding, 2: None, 9: constant}
+    models = {GlmSettings(held_out=fold): model for fold, model in by_fold.items()}
+    errors = held_out_errors(rows, FEATURES, models)
     rmse = brute_force.errors(Y[FOLDS == 0], 3.0)["rmse"]
     assert list(errors.values()) == [pytest.approx(rmse), None, None, None]
 

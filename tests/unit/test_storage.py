@@ -52,6 +52,14 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     assert Path(storage.output_folder(spark, None)).parent == shared
 
 
+def test_a_scratch_table_is_gone_after_use(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    with storage.scratch_table(spark.range(3)) as staged:
+        assert staged.count() == 3
+        assert list(shared.glob("scratch-*"))
+    assert not list(shared.glob("scratch-*"))
+
+
 def test_a_cluster_never_gets_a_local_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
@@ -62,7 +70,7 @@ def test_a_cluster_never_gets_a_local_folder():
 
 @pytest.fixture
 def counts(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), COUNTS, ["k", "report_date"], "n > 0", max_changes=2)
+    return KeyedTable(spark, str(tmp_path), COUNTS, ["k", "report_date"], "n > 0", fan_in=2)
 
 
 def test_versions_replace_delete_and_take_effect_once(spark, counts):
@@ -79,7 +87,7 @@ def test_versions_replace_delete_and_take_effect_once(spark, counts):
 
 
 def test_a_half_written_version_is_ignored_and_redone(spark, counts, tmp_path):
-    abandoned = tmp_path / "changes-000000000-abc"
+    abandoned = tmp_path / "versions-0-0-abc"
     abandoned.mkdir()
     (abandoned / "part-0.parquet").write_text("cut short, made up for the test")
     assert (counts.read().collect(), counts.next_version()) == ([], 0)
@@ -87,9 +95,11 @@ def test_a_half_written_version_is_ignored_and_redone(spark, counts, tmp_path):
     assert rows_of(counts.read()) == [("a", day(1), 1)]
 
 
-def test_a_snapshot_shortens_reads_and_keeps_history_readable(spark, counts):
-    for version in range(3):
-        counts.upsert(version, table(spark, COUNTS, [("a", day(version % 2), version + 1)]))
-    assert all("snapshot" in path for path in counts.read().inputFiles())
-    assert rows_of(counts.read()) == [("a", day(0), 3), ("a", day(1), 2)]
-    assert rows_of(counts.read(before=2)) == [("a", day(0), 1), ("a", day(1), 2)]
+def test_compaction_shortens_reads_and_keeps_history_and_deletions(spark, counts):
+    changes = [("a", 1), ("b", 2), ("a", 3), ("c", 4), ("b", 0), ("d", 6), ("a", 7)]
+    for version, (key, n) in enumerate(changes):
+        counts.upsert(version, table(spark, COUNTS, [(key, day(1), n)]))
+    assert len({Path(path).parent for path in counts.read().inputFiles()}) == 3
+    assert rows_of(counts.read().select("k", "n")) == [("a", 7), ("c", 4), ("d", 6)]
+    assert rows_of(counts.read(before=3).select("k", "n")) == [("a", 3), ("b", 2)]
+    assert counts.next_version() == len(changes)

@@ -76,7 +76,8 @@ def test_numbering_nothing_gives_nothing(spark):
 
 
 def test_top_rows_of_a_key_are_cut_before_the_shuffle(spark):
-    leaders = ranking.top_k_per_key(spark.range(99).selectExpr("id % 2 AS k", "id"), ["k"], ["id"], 2)
+    rows = spark.range(99).selectExpr("id % 2 AS k", "id")
+    leaders = ranking.top_k_per_key(rows, ["k"], ["id"], 2)
     assert rows_of(leaders) == [(0, 0, 1), (0, 2, 2), (1, 1, 1), (1, 3, 2)]
     assert "row_number(), 2, Partial" in plan_of(leaders)
 
