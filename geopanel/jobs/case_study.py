@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geopanel.jobs.stages import EDGES, PANEL
 from geopanel.plans.cases import outcomes
+from geopanel.plans.panel.merge import latest_rows
 from geopanel.plans.proximity import network
 from geopanel.sources.csv_store import CsvStore
 from geopanel.sources.storage import checkpoint
@@ -15,7 +16,7 @@ from geopanel.sources.storage import checkpoint
 def run_case_study(store: CsvStore, focus: str) -> DataFrame:
     """Store every report beside the panel, and return one row per country that sums them up."""
     panel = PANEL.read(store)
-    latest = checkpoint(outcomes.latest_rows(panel))
+    latest = checkpoint(latest_rows(panel))
     store.write(EDGES.name, network.neighbour_edges(latest))
     edges = EDGES.read(store)
     reports = store.build_all(

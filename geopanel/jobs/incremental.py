@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from geopanel.operators.reshape import keep_days
+from geopanel.operators.reshape import Feeds, keep_days
 from geopanel.operators.timeseries import FRAME_ROWS, timeline, with_rolling_features
-from geopanel.plans.panel.merge import Series, build_panel, series_cells
+from geopanel.plans.panel.merge import build_panel, series_cells
 from geopanel.plans.places.reports import REPORT_KEY, current_reports
 from geopanel.sources import schemas
 from geopanel.sources.keyed_table import KeyedTable
@@ -24,7 +24,7 @@ class PanelTable:
         self.table = KeyedTable(spark, path, schemas.PANEL, ["country", "report_date"])
 
     def load(
-        self, series: Series, lookup: DataFrame, first: date = date.min, last: date = date.max
+        self, series: Feeds, lookup: DataFrame, first: date = date.min, last: date = date.max
     ) -> None:
         """Upsert the days from ``first`` to ``last``. No other day is read or written."""
         published = {feed: keep_days(wide, first, last) for feed, wide in series.items()}

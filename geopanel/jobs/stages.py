@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from geopanel.operators.reshape import stack
-from geopanel.plans.cases.outcomes import latest_rows
 from geopanel.plans.mobility.features import country_features
 from geopanel.plans.mobility.index import row_totals
-from geopanel.plans.panel import load
+from geopanel.plans.panel.merge import build_panel, latest_rows, series_cells
 from geopanel.plans.proximity.network import neighbour_edges
 from geopanel.sources import schemas, storage
 from geopanel.sources.csv_store import CsvStore
@@ -45,7 +44,7 @@ class Stage:
 
 
 def _panel(tables: RawTables, _: CsvStore) -> DataFrame:
-    return load.panel(tables)
+    return build_panel(series_cells(tables.series()), tables.lookup())
 
 
 def _edges(_: RawTables, store: CsvStore) -> DataFrame:

@@ -15,6 +15,9 @@ _DAY_COLUMN = re.compile(r"d_([0-9]{1,2})_([0-9]{1,2})_([0-9]{2})", re.IGNORECAS
 # When small feeds are spread for melting, rows with equal ids go to at most this many tasks.
 _ID_SALTS = 4
 
+# Wide tables by the name of their feed.
+Feeds = Mapping[str, DataFrame]
+
 
 def day_columns(wide: DataFrame) -> dict[str, date]:
     """The columns named ``d_M_D_YY`` after a real day of 20YY, in calendar order."""
@@ -38,47 +41,71 @@ def keep_days(wide: DataFrame, first: date = date.min, last: date = date.max) ->
     return wide.drop(*(name for name, day in day_columns(wide).items() if not first <= day <= last))
 
 
-def day_cells(wide: DataFrame) -> Column:
-    """A row's day cells as one array of text, in calendar order."""
-    return F.expr(f"CAST(array({', '.join(day_columns(wide))}) AS ARRAY<STRING>)")
+def day_cells(wide: DataFrame, template: str = "{}") -> Column:
+    """A row's day cells as one array of text in calendar order, each put into a SQL template."""
+    cells = ", ".join(template.format(name) for name in day_columns(wide))
+    return F.expr(f"CAST(array({cells}) AS ARRAY<STRING>)")
 
 
-def melt_days(feeds: Mapping[str, DataFrame], ids: Sequence[str]) -> DataFrame:
+def melt_days(feeds: Feeds, ids: Sequence[str]) -> DataFrame:
     """One row of ``ids``, ``feed``, ``report_date`` and ``cell`` per wide row and day column.
 
     Null cells are kept, and the feeds may cover different days. Exploding an array keeps the plan
     small however many days there are, where ``unpivot`` would add a projection for each.
     """
-    packed = stack([_pack(wide, feed, ids) for feed, wide in feeds.items()])
+    packed = _pack(feeds, ids)
     if all(map(is_small_scan, feeds.values())):
         packed = spread(packed, *ids, F.expr(f"pmod(hash(try_element_at(cells, -1)), {_ID_SALTS})"))
-    cells = packed.selectExpr(*ids, "feed", "days", "posexplode(cells) AS (day_index, cell)")
-    return cells.selectExpr(*ids, "feed", "days[day_index] AS report_date", "cell")
+    return _unpack(packed, ids)
 
 
-def _pack(wide: DataFrame, feed: str, ids: Sequence[str]) -> DataFrame:
-    days = ",".join(map(str, day_columns(wide).values()))
-    return wide.select(
-        *ids,
-        F.lit(feed).alias("feed"),
-        F.expr(f"try_cast(split('{days}', ',') AS ARRAY<DATE>) AS days"),
-        day_cells(wide).alias("cells"),
-    )
+def melt_blanked_days(feeds: Feeds, ids: Sequence[str]) -> DataFrame:
+    """Like ``melt_days``, where it only matters which days are filled: their cells are empty text.
+
+    Rows that then look alike are melted once, which spares most of the work.
+    """
+    return _unpack(_pack(feeds, ids, "if({} IS NULL, NULL, '')").distinct(), ids)
+
+
+def melt_last_days(feeds: Feeds, ids: Sequence[str]) -> DataFrame:
+    """Like ``melt_days``, but only the last non-null cell of each wide row."""
+    last = "array_max(transform(cells, (cell, i) -> if(cell IS NULL, NULL, i)))"
+    found = _pack(feeds, ids).selectExpr("*", f"explode(array_compact(array({last}))) AS i")
+    return found.selectExpr(*ids, "feed", "days[i] AS report_date", "cells[i] AS cell")
+
+
+def _pack(feeds: Feeds, ids: Sequence[str], template: str = "{}") -> DataFrame:
+    def packed(feed: str, wide: DataFrame) -> DataFrame:
+        days = ",".join(map(str, day_columns(wide).values()))
+        return wide.select(
+            *ids,
+            F.lit(feed).alias("feed"),
+            F.expr(f"try_cast(split('{days}', ',') AS ARRAY<DATE>) AS days"),
+            day_cells(wide, template).alias("cells"),
+        )
+
+    return stack([packed(feed, wide) for feed, wide in feeds.items()])
+
+
+def _unpack(packed: DataFrame, ids: Sequence[str]) -> DataFrame:
+    cells = packed.selectExpr(*ids, "feed", "days", "posexplode(cells) AS (i, cell)")
+    return cells.selectExpr(*ids, "feed", "days[i] AS report_date", "cell")
 
 
 def sum_cells(cells: DataFrame, feeds: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Sum melted cells by ``keys`` and ``report_date``, into one column for each of ``feeds``.
 
-    There is a row wherever one of the feeds has a non-null cell, as after a full outer join in
-    which null keys match. A sum is null if none of its cells is a number. All feeds share one
-    aggregation, so the cells are added up before the only shuffle.
+    There is a row wherever any feed has a non-null cell, as after a full outer join in which null
+    keys match. A sum is null if none of its cells is a number. All feeds share one aggregation, so
+    the cells are added up before they are shuffled.
     """
-    used = cells.where(F.col("feed").isin(*feeds) & F.isnotnull("cell"))
     sums = [F.sum(F.when(F.col("feed") == feed, F.col("amount"))).alias(feed) for feed in feeds]
     return (
-        used.withColumn("amount", whole_number(F.col("cell")))
+        cells.where("cell IS NOT NULL")
+        .withColumn("amount", whole_number(F.col("cell")))
         .groupBy(*keys, "report_date")
-        .agg(*sums)
+        .agg(F.count("*"), *sums)
+        .select(*keys, "report_date", *feeds)
     )
 
 

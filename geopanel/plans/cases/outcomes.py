@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.functions.numbers import per_capita, safe_ratio
-from geopanel.operators.ranking import latest_per_key, number_rows, top_k
+from geopanel.operators.ranking import number_rows, top_k
 from geopanel.plans.defaults import MIN_CASES_FOR_RATES, TOP_K
 
 # The count behind each rate. A rate is that count's share of the confirmed cases.
@@ -22,11 +22,6 @@ def infections_per_1000() -> Column:
     return per_capita(F.col("confirmed"), F.col("population")).alias("infections_per_1000")
 
 
-def latest_rows(panel: DataFrame) -> DataFrame:
-    """Each country's row for its own last day, even if that row's counts are null."""
-    return latest_per_key(panel, ["country"], ["report_date"])
-
-
 def first_deaths(daily: DataFrame, entity: str) -> DataFrame:
     """Each entity's ``first_death_date``, with its ``deaths`` on that day."""
     return (
@@ -67,7 +62,7 @@ def world_rates(panel: DataFrame) -> DataFrame:
 def rate_ranking(
     latest: DataFrame, name: str, min_cases: int = MIN_CASES_FOR_RATES, k: int = TOP_K
 ) -> DataFrame:
-    """The ``k`` of ``latest_rows`` with the highest rate, among those above ``min_cases``."""
+    """The ``k`` countries whose ``latest`` row has over ``min_cases`` and the highest rate."""
     large = latest.where(F.col("confirmed") > min_cases)
     rated = large.select("country", "confirmed", RATES[name], rate(name))
     return top_k(rated, [F.desc(name), "country"], k)

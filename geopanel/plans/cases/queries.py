@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geopanel.plans.cases import outcomes
 from geopanel.plans.defaults import MIN_CASES_FOR_RATES, TOP_K
-from geopanel.plans.panel import load
+from geopanel.plans.panel import load, merge
 from geopanel.sources.tables import Inputs, RawTables
 
 
 def first_death_order(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Countries by the day of their first recorded death."""
-    return outcomes.country_onsets(load.counts(RawTables(spark, inputs), ["deaths"]))
+    deaths = RawTables(spark, inputs).series(["deaths"])
+    return outcomes.country_onsets(merge.panel_counts(deaths, ["deaths"]))
 
 
 def daily_rates(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -20,14 +21,14 @@ def daily_rates(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def global_daily_rates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """World totals with death and recovery rates for every day."""
-    return outcomes.world_rates(load.counts(RawTables(spark, inputs)))
+    return outcomes.world_rates(merge.world_counts(RawTables(spark, inputs).case_series()))
 
 
 def death_rate_ranking(
     spark: SparkSession, inputs: Inputs, min_cases: int = MIN_CASES_FOR_RATES, k: int = TOP_K
 ) -> DataFrame:
     """The hard-hit countries with the highest current death rate."""
-    latest = outcomes.latest_rows(load.counts(RawTables(spark, inputs)))
+    latest = merge.latest_counts(RawTables(spark, inputs).case_series())
     return outcomes.rate_ranking(latest, "death_rate", min_cases, k)
 
 
@@ -35,5 +36,5 @@ def recovery_rate_ranking(
     spark: SparkSession, inputs: Inputs, min_cases: int = MIN_CASES_FOR_RATES, k: int = TOP_K
 ) -> DataFrame:
     """The hard-hit countries with the highest current recovery rate."""
-    latest = outcomes.latest_rows(load.counts(RawTables(spark, inputs)))
+    latest = merge.latest_counts(RawTables(spark, inputs).case_series())
     return outcomes.rate_ranking(latest, "recovery_rate", min_cases, k)

@@ -1,5 +1,7 @@
 """Country features straight from the raw tables, for all countries or for one."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +17,13 @@ def features(tables: RawTables, country: str | None = None) -> DataFrame:
     return _features(merge.build_panel(merge.series_cells(series), lookup), lookup, report, country)
 
 
-def case_features(tables: RawTables, country: str | None = None) -> DataFrame:
-    """The features of the three case feeds, for queries that have no use for the agency's."""
+def case_features(
+    tables: RawTables, counters: Sequence[str], country: str | None = None
+) -> DataFrame:
+    """The same rows with the features of only some of the case feeds."""
     series, lookup, report = tables.together(tables.case_series, tables.lookup, tables.mobility)
-    counts = merge.country_counts(merge.series_cells(series))
-    return _features(merge.with_attributes(counts, lookup), lookup, report, country)
+    panel = merge.with_codes(merge.panel_counts(series, counters), lookup)
+    return _features(panel, lookup, report, country)
 
 
 def _features(
@@ -29,5 +33,6 @@ def _features(
     if country is not None:
         # The name reaches the feeds' scans by itself, but the report knows countries by code.
         panel = of_country(panel, country)
-        totals = totals.where(F.col("cc") == merge.code_of(lookup, country))
+        code = of_country(merge.country_codes(lookup), country).select("cc").scalar()
+        totals = totals.where(F.col("cc") == code)
     return country_features(panel, totals)

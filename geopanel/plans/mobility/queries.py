@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geopanel.plans.defaults import FOCUS_COUNTRY, MIN_CASES_FOR_MOBILITY, TOP_K
 from geopanel.plans.mobility import features, index, load
 from geopanel.plans.panel import load as panel_load
-from geopanel.plans.panel.merge import with_attributes
+from geopanel.plans.panel.merge import with_codes
 from geopanel.sources.csv_store import CsvStore
 from geopanel.sources.tables import Inputs, RawTables
 
@@ -37,7 +37,7 @@ def country_daily_series(
 def mobility_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many of each country's days have real mobility, are filled with 0 or are lost."""
     tables = RawTables(spark, inputs)
-    panel = with_attributes(panel_load.counts(tables), tables.lookup())
+    panel = with_codes(panel_load.counts(tables, measures=()), tables.lookup())
     return index.coverage(panel, index.row_totals(tables.mobility()))
 
 

@@ -86,8 +86,9 @@ def population_aware_regression(spark: SparkSession, inputs: Inputs, seed: int =
 
 def forward_backtest(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The pooled linear model tested month by month on later days only."""
-    rows = samples.labelled(mobility_load.case_features(RawTables(spark, inputs)), "country")
-    return linear.monthly_backtest(checkpoint(rows.drop("country")))
+    features = mobility_load.case_features(RawTables(spark, inputs), ["confirmed"])
+    rows = samples.labelled(features, "country").drop("country")
+    return linear.monthly_backtest(checkpoint(rows))
 
 
 def tweedie_fit(
@@ -109,7 +110,7 @@ def poisson_per_place(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def _country_samples(
     spark: SparkSession, inputs: Inputs, seed: int, country: str | None = None
 ) -> DataFrame:
-    features = mobility_load.case_features(RawTables(spark, inputs), country)
+    features = mobility_load.case_features(RawTables(spark, inputs), ["confirmed"], country)
     return samples.country_samples(features, seed)
 
 

@@ -1,4 +1,4 @@
-"""The panel straight from the raw tables, cut down to the feeds that a query needs."""
+"""The panel straight from the raw tables, cut down to what a query needs."""
 
 from collections.abc import Sequence
 
@@ -9,15 +9,15 @@ from geopanel.sources.schemas import CASE_FEEDS
 from geopanel.sources.tables import RawTables
 
 
-def counts(tables: RawTables, feeds: Sequence[str] = CASE_FEEDS) -> DataFrame:
-    """``country``, ``report_date`` and the counts of ``feeds``."""
-    return merge.country_counts(merge.series_cells(tables.series(feeds)), feeds)
+def counts(tables: RawTables, measures: Sequence[str] = CASE_FEEDS) -> DataFrame:
+    """Every panel row's ``country`` and ``report_date``, with the counts of ``measures``."""
+    return merge.panel_counts(tables.case_series(), measures)
 
 
-def panel(tables: RawTables, feeds: Sequence[str] = CASE_FEEDS) -> DataFrame:
-    """``counts`` with country attributes and the agency's cases."""
-    cells = merge.series_cells(tables.series([*feeds, "agency"]))
-    return merge.build_panel(cells, tables.lookup(), feeds)
+def latest(tables: RawTables) -> DataFrame:
+    """Each country's last panel row, without the agency's count."""
+    series, lookup = tables.together(tables.case_series, tables.lookup)
+    return merge.with_attributes(merge.latest_counts(series), lookup)
 
 
 def countries(tables: RawTables) -> DataFrame:

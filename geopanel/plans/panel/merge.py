@@ -4,21 +4,27 @@ Names compare exactly, including case and spaces. Countries that the lookup lack
 without attributes; ``quality.unmatched_names`` lists them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.functions.dates import us_date_label
 from geopanel.functions.numbers import whole_number
-from geopanel.operators.ranking import first_per_key, top_k
-from geopanel.operators.reshape import day_columns, melt_days, stack, sum_cells
+from geopanel.operators.ranking import first_per_key, latest_per_key, top_k
+from geopanel.operators.reshape import (
+    Feeds,
+    day_columns,
+    melt_blanked_days,
+    melt_days,
+    melt_last_days,
+    stack,
+    sum_cells,
+)
 from geopanel.operators.schema import require_columns
 from geopanel.plans.defaults import TOP_K
 from geopanel.sources.schemas import CASE_FEEDS, PANEL
 
-Series = Mapping[str, DataFrame]
-
 
 def countries(lookup: DataFrame) -> DataFrame:
     """The lookup's country-level rows by code and name, with summed people and mean position."""
@@ -44,18 +50,17 @@ def country_attributes(lookup: DataFrame) -> DataFrame:
     return first_per_key(named, ["country"], [F.asc_nulls_last("cc")])
 
 
-def code_of(lookup: DataFrame, country: str) -> Column:
-    """One country's ``cc`` in ``country_attributes``, as a scalar that scans can filter on."""
-    rows = lookup.where(F.isnull("province_state") & (F.col("country_region") == country))
-    return rows.agg(F.min("iso2")).scalar()
+def country_codes(lookup: DataFrame) -> DataFrame:
+    """Only ``country`` and ``cc`` of ``country_attributes``, for one shuffle less."""
+    rows = lookup.where("province_state IS NULL")
+    return rows.groupBy(F.expr("country_region AS country")).agg(F.min("iso2").alias("cc"))
 
 
-def series_cells(series: Series, *ids: str) -> DataFrame:
-    """Every day cell of the wide feeds, with its ``feed``, ``country`` and further ``ids``."""
+def series_cells(series: Feeds, *ids: str, melt: Callable[..., DataFrame] = melt_days) -> DataFrame:
+    """The day cells of the wide feeds, with their ``feed``, ``country`` and further ``ids``."""
     for feed, wide in series.items():
         require_columns(wide, ["country_region", *ids], f"The {feed} series")
-    cells = melt_days(series, ["country_region", *ids])
-    return cells.withColumnRenamed("country_region", "country")
+    return melt(series, ["country_region", *ids]).withColumnRenamed("country_region", "country")
 
 
 def typed_cells(wide: DataFrame, feed: str) -> DataFrame:
@@ -70,18 +75,42 @@ def typed_cells(wide: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def country_counts(cells: DataFrame, feeds: Sequence[str] = CASE_FEEDS) -> DataFrame:
-    """The cumulative count of each feed for every named country and day that any of them has."""
-    return sum_cells(cells.where("country IS NOT NULL"), feeds, ["country"])
+def country_counts(cells: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The counts of the feeds in ``measures``, for every named country and day with a cell."""
+    return sum_cells(cells.where("country IS NOT NULL"), measures, ["country"])
+
+
+def panel_counts(series: Feeds, measures: Sequence[str]) -> DataFrame:
+    """``country_counts`` of wide feeds. Those outside ``measures`` add rows, but are not parsed."""
+    counted = {feed: series[feed] for feed in measures}
+    others = {feed: wide for feed, wide in series.items() if feed not in measures}
+    parts = ((others, melt_blanked_days), (counted, melt_days))
+    cells = stack([series_cells(feeds, melt=melt) for feeds, melt in parts if feeds])
+    return country_counts(cells, measures)
+
+
+def latest_rows(panel: DataFrame) -> DataFrame:
+    """Each country's row for its own last day, even if that row's counts are null."""
+    return latest_per_key(panel, ["country"], ["report_date"])
+
 
+def latest_counts(series: Feeds) -> DataFrame:
+    """The ``latest_rows`` of wide feeds. A cell of a country's last day is the last in its row."""
+    return latest_rows(country_counts(series_cells(series, melt=melt_last_days), list(series)))
 
-def province_counts(series: Series) -> DataFrame:
-    """Like ``country_counts``, but by province. A null province is a province of its own."""
+
+def province_counts(series: Feeds) -> DataFrame:
+    """Like ``panel_counts``, but by province. A null province is a province of its own."""
     cells = series_cells(series, "province_state").where("country IS NOT NULL")
     return sum_cells(cells, list(series), ["country", "province_state"])
 
 
-def reporting_countries(series: Series) -> DataFrame:
+def world_counts(series: Feeds) -> DataFrame:
+    """Like ``panel_counts``, but for all named countries together."""
+    return sum_cells(series_cells(series).where("country IS NOT NULL"), list(series), [])
+
+
+def reporting_countries(series: Feeds) -> DataFrame:
     """The names of the panel's countries, found without melting or parsing a single cell."""
     named = [
         wide.where(f"coalesce({', '.join([*day_columns(wide), 'NULL'])}) IS NOT NULL")
@@ -97,6 +126,11 @@ def with_attributes(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     return rows.join(country_attributes(lookup), "country", "left")
 
 
+def with_codes(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add only each ``country``'s ``cc``."""
+    return rows.join(country_codes(lookup), "country", "left")
+
+
 def has_code(code: str) -> Column:
     """Join condition: a country's ``cc`` equals the column ``code``. A null code never matches.
 
@@ -121,9 +155,10 @@ def build_panel(
     stands, since adding them would count people twice. It adds no countries or days of its own.
     """
     agency = (
-        with_attributes(country_counts(cells, ["agency"]), lookup)
+        with_codes(country_counts(cells.where("feed = 'agency'"), ["agency"]), lookup)
         .groupBy("cc", "report_date")
         .agg(F.max("agency").alias("agency_cases"))
     )
-    panel = join_by_code(with_attributes(country_counts(cells, feeds), lookup), agency)
+    counts = country_counts(cells.where("feed <> 'agency'"), feeds)
+    panel = join_by_code(with_attributes(counts, lookup), agency)
     return panel.select(*(name for name in PANEL.names if name in panel.columns))

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.functions.numbers import whole_number
-from geopanel.operators.reshape import day_cells, day_columns, stack
-from geopanel.plans.panel.merge import Series, countries
+from geopanel.operators.reshape import Feeds, day_cells, day_columns, stack
+from geopanel.plans.panel.merge import countries
 
 
-def unmatched_names(series: Series, lookup: DataFrame) -> DataFrame:
+def unmatched_names(series: Feeds, lookup: DataFrame) -> DataFrame:
     """Each feed's country names that the lookup lacks.
 
     ``near_match`` is the first known name that differs only by case or outer spaces.
@@ -35,7 +35,7 @@ def unmatched_names(series: Series, lookup: DataFrame) -> DataFrame:
     )
 
 
-def audit_series(series: Series) -> DataFrame:
+def audit_series(series: Feeds) -> DataFrame:
     """Count repeated rows, null cells, unreadable cells and falling totals by feed and country.
 
     A total falls when it is below the nearest earlier number in its row. Each wide row is judged

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from geopanel.plans.defaults import TOP_K
-from geopanel.plans.panel import load, merge, quality
+from geopanel.plans.panel import merge, quality
 from geopanel.sources.csv_store import CsvStore
 from geopanel.sources.tables import Inputs, RawTables
 
@@ -43,4 +43,6 @@ def series_quality_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def agency_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each country's confirmed cases against the health agency's own count."""
-    return quality.reconcile_with_agency(load.panel(RawTables(spark, inputs), ["confirmed"]))
+    tables = RawTables(spark, inputs)
+    cells = merge.series_cells(tables.series(["confirmed", "agency"]))
+    return quality.reconcile_with_agency(merge.build_panel(cells, tables.lookup(), ["confirmed"]))

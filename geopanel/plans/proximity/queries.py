@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geopanel.plans.cases.outcomes import latest_rows
 from geopanel.plans.defaults import FOCUS_COUNTRY, NEIGHBOUR_KM, NEIGHBOURHOOD_HOPS, TOP_K
 from geopanel.plans.panel import load
-from geopanel.plans.panel.merge import with_attributes
 from geopanel.plans.proximity import network
 from geopanel.sources.csv_store import CsvStore
 from geopanel.sources.storage import checkpoint
@@ -73,7 +71,7 @@ def neighbourhood_exposure(
     max_km: int = NEIGHBOUR_KM,
 ) -> DataFrame:
     """How infected the countries within a few hops of the focus country are."""
-    latest = checkpoint(_latest(spark, inputs))
+    latest = checkpoint(load.latest(RawTables(spark, inputs)))
     edges = network.neighbour_edges(latest, max_km)
     return network.neighbourhood_incidence(latest, edges, focus, max_hops)
 
@@ -82,13 +80,8 @@ def all_neighbourhood_exposure(
     spark: SparkSession, inputs: Inputs, max_km: int = NEIGHBOUR_KM
 ) -> DataFrame:
     """The infections within two hops, for every country at once."""
-    return network.every_neighbourhood(_latest(spark, inputs), max_km)
+    return network.every_neighbourhood(load.latest(RawTables(spark, inputs)), max_km)
 
 
 def _edges(spark: SparkSession, inputs: Inputs, max_km: int) -> DataFrame:
     return network.neighbour_edges(load.countries(RawTables(spark, inputs)), max_km)
-
-
-def _latest(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    tables = RawTables(spark, inputs)
-    return with_attributes(latest_rows(load.counts(tables)), tables.lookup())

@@ -14,10 +14,11 @@ from geopanel.sources.schemas import MOBILITY_CATEGORIES, PERCENT_COLUMNS
 from geopanel.sources.storage import checkpoint
 
 MAX_LAG_DAYS = 30
+COUNTERS = ("confirmed", "deaths")
 # The columns of each measure's matrix.
 _MEASURES = {
     name: (f"{name}_month", f"{name}_week", f"{name}_change", *MOBILITY_FEATURES)
-    for name in ("confirmed", "deaths")
+    for name in COUNTERS
 }
 
 

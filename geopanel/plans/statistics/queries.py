@@ -16,20 +16,22 @@ def mobility_correlation(
     spark: SparkSession, inputs: Inputs, focus: str = FOCUS_COUNTRY
 ) -> DataFrame:
     """Mobility against new cases and deaths in the focus country, as four full matrices."""
-    features = mobility_load.case_features(RawTables(spark, inputs), focus)
+    features = mobility_load.case_features(RawTables(spark, inputs), correlations.COUNTERS, focus)
     return correlations.focus_matrices(features, focus)
 
 
 def correlation_by_country(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The four mobility correlation matrices of every country."""
-    return correlations.country_matrices(mobility_load.case_features(RawTables(spark, inputs)))
+    features = mobility_load.case_features(RawTables(spark, inputs), correlations.COUNTERS)
+    return correlations.country_matrices(features)
 
 
 def lagged_mobility_correlation(
     spark: SparkSession, inputs: Inputs, max_lag: int = correlations.MAX_LAG_DAYS
 ) -> DataFrame:
     """How strongly each country's mobility correlates with its new cases some days later."""
-    return correlations.case_lags(mobility_load.case_features(RawTables(spark, inputs)), max_lag)
+    features = mobility_load.case_features(RawTables(spark, inputs), ["confirmed"])
+    return correlations.case_lags(features, max_lag)
 
 
 def place_pooled_correlation(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -45,12 +47,14 @@ def category_correlation(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def new_case_samples(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each country's daily new cases with their summary statistics and kernel bandwidth."""
-    return distributions.new_case_summaries(panel_load.counts(RawTables(spark, inputs)))
+    panel = panel_load.counts(RawTables(spark, inputs), ["confirmed"])
+    return distributions.new_case_summaries(panel)
 
 
 def new_case_density(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The distribution of daily new cases in every country."""
-    return distributions.new_case_densities(panel_load.counts(RawTables(spark, inputs)))
+    panel = panel_load.counts(RawTables(spark, inputs), ["confirmed"])
+    return distributions.new_case_densities(panel)
 
 
 def mobility_density_estimate(spark: SparkSession, inputs: Inputs) -> DataFrame:
