@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 
 from geopanel.catalog import catalog
 from geopanel.session import build_session
-from geopanel.sources.storage import child_path, write_table
 from geopanel.sources.tables import TABLE_NAMES
+from geopanel.storage import child_path, write_table
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -22,7 +22,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     query = catalog()[arguments.query]
     accepted = inspect.signature(query).parameters
     options = {name: value for name, value in vars(arguments).items() if name in accepted}
-    result = query(spark or build_session(), arguments.input or dict(arguments.table), **options)
+    spark = spark or build_session(dict(arguments.conf))
+    result = query(spark, arguments.input or dict(arguments.table), **options)
     if arguments.output:
         result = write_table(result, child_path(arguments.output, f"{arguments.query}.parquet"))
     result.show(arguments.show)
@@ -51,6 +52,14 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
     )
     command.add_argument("--output", help="folder for the result and all else that is stored")
     command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
+    command.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_assignment,
+        metavar="KEY=VALUE",
+        help="a Spark setting; may be repeated",
+    )
 
 
 def _add_query_options(command: argparse.ArgumentParser, query: Callable) -> None:
@@ -63,8 +72,15 @@ def _add_query_options(command: argparse.ArgumentParser, query: Callable) -> Non
             command.add_argument(flag, type=type(default), default=default, help=f"({default})")
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not value:
+        raise argparse.ArgumentTypeError(f"{text} gives no value after an equals sign")
+    return name, value
+
+
 def _table_path(text: str) -> tuple[str, str]:
-    name, _, path = text.partition("=")
-    if name not in TABLE_NAMES or not path:
-        raise argparse.ArgumentTypeError(f"expected NAME=PATH for one of {', '.join(TABLE_NAMES)}")
+    name, path = _assignment(text)
+    if name not in TABLE_NAMES:
+        raise argparse.ArgumentTypeError(f"{name} is none of {', '.join(TABLE_NAMES)}")
     return name, path

@@ -10,7 +10,7 @@ from geopanel.plans.cases import outcomes
 from geopanel.plans.panel.merge import latest_rows
 from geopanel.plans.proximity import network
 from geopanel.sources.csv_store import CsvStore
-from geopanel.sources.storage import checkpoint
+from geopanel.storage import checkpoint
 
 
 def run_case_study(store: CsvStore, focus: str) -> DataFrame:

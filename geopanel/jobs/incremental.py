@@ -13,7 +13,7 @@ from geopanel.plans.panel.merge import build_panel, series_cells
 from geopanel.plans.places.reports import REPORT_KEY, current_reports
 from geopanel.sources import schemas
 from geopanel.sources.keyed_table import KeyedTable
-from geopanel.sources.storage import child_path
+from geopanel.storage import child_path
 
 
 class PanelTable:

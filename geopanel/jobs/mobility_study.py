@@ -10,8 +10,8 @@ from geopanel.plans.models.samples import country_samples
 from geopanel.plans.models.search import compare_tuned_models
 from geopanel.plans.statistics.correlations import focus_matrices
 from geopanel.sources.csv_store import CsvStore
-from geopanel.sources.storage import checkpoint
 from geopanel.sources.tables import RawTables
+from geopanel.storage import checkpoint
 
 
 def run_mobility_study(tables: RawTables, store: CsvStore, focus: str, seed: int) -> DataFrame:

@@ -8,8 +8,8 @@ from geopanel.plans.panel import merge
 from geopanel.sources.csv_store import CsvStore
 from geopanel.sources.deliveries import day_cells
 from geopanel.sources.schemas import SERIES_FEEDS
-from geopanel.sources.storage import checkpoint
 from geopanel.sources.tables import RawTables
+from geopanel.storage import checkpoint
 
 
 def merge_tables(tables: RawTables, store: CsvStore) -> DataFrame:

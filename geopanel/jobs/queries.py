@@ -16,8 +16,8 @@ from geopanel.jobs.incremental import PanelTable, PlaceFeatureTable
 from geopanel.jobs.mobility_study import run_mobility_study
 from geopanel.plans.defaults import FOCUS_COUNTRY, SEED
 from geopanel.sources.csv_store import CsvStore
-from geopanel.sources.storage import output_folder
 from geopanel.sources.tables import Inputs, RawTables
+from geopanel.storage import output_folder
 
 # The first and last day of each load: the history, then an update that overlaps it by a week and
 # is delivered twice.

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from geopanel import storage
 from geopanel.operators.reshape import stack
 from geopanel.plans.mobility.features import country_features
 from geopanel.plans.mobility.index import row_totals
 from geopanel.plans.panel.merge import build_panel, latest_rows, series_cells
 from geopanel.plans.proximity.network import neighbour_edges
-from geopanel.sources import schemas, storage
+from geopanel.sources import schemas
 from geopanel.sources.csv_store import CsvStore
 from geopanel.sources.tables import RawTables
 

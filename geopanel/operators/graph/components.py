@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from geopanel.operators.graph.messaging import Channels, open_channels
 from geopanel.operators.skew import salted_join
-from geopanel.sources.storage import checkpoint
+from geopanel.storage import checkpoint
 
 _STEPS_PER_LEVEL = 5
 

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopanel.operators.skew import HotKeys, spread
-from geopanel.sources.storage import checkpoint
+from geopanel.operators.skew import HotKeys
+from geopanel.session import shuffle_partitions
+from geopanel.storage import checkpoint
 
 # Up to this many edges are broadcast. Beyond it they stay partitioned and only vertices move.
 BROADCAST_EDGES = 100_000
@@ -64,7 +65,9 @@ def open_channels(edges: DataFrame, amount: str = "1", merge: str = "sum") -> It
         hubs, keys = None, ["src"]
     else:
         merged, keys = hubs.split(merged, ["dst"]), ["src", "salt"]
-    laid_out = spread(merged, *keys).sortWithinPartitions(*keys).persist()
+    # Partitioned like the aggregation that ends each step, the edges meet its output in place.
+    partitioned = merged.repartition(shuffle_partitions(edges.sparkSession), *keys)
+    laid_out = partitioned.sortWithinPartitions(*keys).persist()
     try:
         # Later plans only rely on the partitioning of a cache that is already filled.
         yield Channels(laid_out, laid_out.count(), hubs)

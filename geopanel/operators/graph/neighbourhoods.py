@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.operators.skew import salted_join, tiled_join
-from geopanel.sources.storage import checkpoint
+from geopanel.storage import checkpoint
 
 # 4,096 registers a sketch give a standard error of 1.6 percent; small sets are all but exact.
 _SKETCH_BITS = 12

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.operators.graph.messaging import Channels, ConvergenceError, open_channels
-from geopanel.sources.storage import checkpoint
+from geopanel.storage import checkpoint
 
 # The chance that a walker restarts, and the change in a rank that is small enough to neglect.
 RESET_PROBABILITY = 0.15

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.operators.graph.messaging import Channels, open_channels
-from geopanel.sources.storage import checkpoint
+from geopanel.storage import checkpoint
 
 _STEPS_PER_CHECKPOINT = 6
 # A route's cost holds its length above these bits and its number of legs within them.

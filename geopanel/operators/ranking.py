@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geopanel.sources.storage import checkpoint
+from geopanel.storage import checkpoint
 
 Order = Sequence[Column | str]
 

@@ -12,8 +12,6 @@ from geopanel.functions.numbers import whole_number
 from geopanel.operators.skew import is_small_scan, spread
 
 _DAY_COLUMN = re.compile(r"d_([0-9]{1,2})_([0-9]{1,2})_([0-9]{2})", re.IGNORECASE)
-# When small feeds are spread for melting, rows with equal ids go to at most this many tasks.
-_ID_SALTS = 4
 
 # Wide tables by the name of their feed.
 Feeds = Mapping[str, DataFrame]
@@ -47,15 +45,17 @@ def day_cells(wide: DataFrame, template: str = "{}") -> Column:
     return F.expr(f"CAST(array({cells}) AS ARRAY<STRING>)")
 
 
-def melt_days(feeds: Feeds, ids: Sequence[str]) -> DataFrame:
+def melt_days(feeds: Feeds, ids: Sequence[str], salts: int = 4) -> DataFrame:
     """One row of ``ids``, ``feed``, ``report_date`` and ``cell`` per wide row and day column.
 
     Null cells are kept, and the feeds may cover different days. Exploding an array keeps the plan
-    small however many days there are, where ``unpivot`` would add a projection for each.
+    small however many days there are, where ``unpivot`` would add a projection for each. Feeds too
+    small to be read in parallel are spread first, equal ``ids`` over at most ``salts`` tasks.
     """
     packed = _pack(feeds, ids)
     if all(map(is_small_scan, feeds.values())):
-        packed = spread(packed, *ids, F.expr(f"pmod(hash(try_element_at(cells, -1)), {_ID_SALTS})"))
+        salt = [F.expr(f"pmod(hash(try_element_at(cells, -1)), {salts})")] if salts > 1 else []
+        packed = spread(packed, *ids, *salt)
     return _unpack(packed, ids)
 
 

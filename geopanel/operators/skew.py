@@ -13,8 +13,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geopanel.session import shuffle_partitions
-from geopanel.sources.storage import checkpoint
+from geopanel.session import task_count
+from geopanel.storage import checkpoint
 
 ROWS_PER_SALT = 10_000
 # Bounds the broadcast list. A key that misses it holds less than one row in this many.
@@ -28,7 +28,7 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     Stating the number of partitions keeps adaptive execution from merging them.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def is_small_scan(rows: DataFrame) -> bool:

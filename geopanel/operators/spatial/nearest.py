@@ -13,8 +13,8 @@ from geopanel.operators.spatial.patches import (
     patch_pairs,
     valid_points,
 )
-from geopanel.session import shuffle_partitions
-from geopanel.sources.storage import checkpoint
+from geopanel.session import task_count
+from geopanel.storage import checkpoint
 
 _POSITION = ["lat", "lon"]
 # Each grid has cells this many times finer than the one before, down to a few kilometres.
@@ -66,7 +66,7 @@ def _with_search_limits(patches: DataFrame, k: int, max_km: int, n_levels: int)
     span = k + _TOO_CLOSE_PATCHES // 2
     curve = Window.partitionBy("stretch").orderBy("cube")
     sphere = F.expr("struct(x, y, z, radius, size(members) AS n)")
-    n_stretches = shuffle_partitions(patches.sparkSession)
+    n_stretches = task_count(patches.sparkSession)
     listed = (
         patches.repartitionByRange(n_stretches, "cube")
         .withColumn("stretch", F.spark_partition_id())

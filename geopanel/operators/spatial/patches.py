@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from geopanel.functions.geo import EARTH_RADIUS_KM, cartesian_km, haversine_km, is_valid_position
 from geopanel.operators.skew import HotKeys, tiled_join
-from geopanel.sources.storage import checkpoint
+from geopanel.storage import checkpoint
 
 PATCH_SIDE_KM = 0.5
 # A cube with more points is split into several patches, which bounds the size of a row.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from geopanel.functions.geo import EARTH_RADIUS_KM
 from geopanel.operators.skew import spread
 from geopanel.operators.spatial.patches import valid_points
-from geopanel.sources.storage import checkpoint
+from geopanel.storage import checkpoint
 
 # Tasks receive this module's code with their data, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from geopanel.operators.ranking import running_total
 from geopanel.operators.stats.moments import moments_of, pearson
-from geopanel.sources.storage import as_written_table
+from geopanel.storage import as_written_table
 
 # Each method, with the suffix of the columns whose Pearson correlation it is.
 _METHODS = {"pearson": "", "spearman": "_rank"}

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.operators.skew import spread
-from geopanel.sources.storage import as_written_table, checkpoint
+from geopanel.storage import as_written_table, checkpoint
 
 # Silverman's rule of thumb: the bandwidth is 1.06 * standard deviation * n^-0.2.
 BANDWIDTH_FACTOR = 1.06

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from geopanel.plans.deliveries import ingest, validation
 from geopanel.sources.csv_store import CsvStore
 from geopanel.sources.schemas import PLACE_LOOKUP
-from geopanel.sources.storage import child_path, output_folder, write_table
 from geopanel.sources.tables import Inputs, RawTables
+from geopanel.storage import child_path, output_folder, write_table
 
 
 def csv_file_validation(

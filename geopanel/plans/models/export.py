@@ -18,7 +18,7 @@ from geopanel.plans.models.search import (
     poisson_candidates,
     winner,
 )
-from geopanel.sources.storage import child_path
+from geopanel.storage import child_path
 
 # Only under the log link does MLlib arrive at the Poisson model that the search has scored.
 _PORTABLE_GRID = Grid(links=("log",))

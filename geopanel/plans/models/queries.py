@@ -7,8 +7,8 @@ from geopanel.plans.mobility import load as mobility_load
 from geopanel.plans.models import counts, export, linear, samples, search
 from geopanel.plans.panel.merge import with_attributes
 from geopanel.plans.places import load as places_load
-from geopanel.sources.storage import checkpoint, output_folder
 from geopanel.sources.tables import Inputs, RawTables
+from geopanel.storage import checkpoint, output_folder
 
 
 def train_test_split(spark: SparkSession, inputs: Inputs, seed: int = SEED) -> DataFrame:

@@ -5,6 +5,7 @@ without attributes; ``quality.unmatched_names`` lists them.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,8 +102,9 @@ def latest_counts(series: Feeds) -> DataFrame:
 
 def province_counts(series: Feeds) -> DataFrame:
     """Like ``panel_counts``, but by province. A null province is a province of its own."""
-    cells = series_cells(series, "province_state").where("country IS NOT NULL")
-    return sum_cells(cells, list(series), ["country", "province_state"])
+    cells = series_cells(series, "province_state", melt=partial(melt_days, salts=1))
+    named = cells.where("country IS NOT NULL")
+    return sum_cells(named, list(series), ["country", "province_state"])
 
 
 def world_counts(series: Feeds) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from geopanel.functions.numbers import whole_number
 from geopanel.operators.reshape import Feeds, day_cells, day_columns, stack
+from geopanel.operators.skew import is_small_scan, spread
 from geopanel.plans.panel.merge import countries
 
 
@@ -39,9 +40,11 @@ def audit_series(series: Feeds) -> DataFrame:
     """Count repeated rows, null cells, unreadable cells and falling totals by feed and country.
 
     A total falls when it is below the nearest earlier number in its row. Each wide row is judged
-    where it is read, so only its counts and a SHA-256 fingerprint are shuffled.
+    on its own, and only its counts and a SHA-256 fingerprint go on to the aggregation.
     """
     packed = stack([_pack(wide, feed) for feed, wide in series.items()])
+    if all(map(is_small_scan, series.values())):
+        packed = spread(packed, "labels")
     numbers = F.array_compact(F.transform("cells", whole_number))
     falls = "zip_with(numbers, slice(numbers, 2, size(numbers)), (one, next) -> next < one)"
     judged = packed.withColumn("numbers", numbers).selectExpr(

@@ -6,8 +6,8 @@ from geopanel.plans.defaults import FOCUS_COUNTRY, NEIGHBOUR_KM, NEIGHBOURHOOD_H
 from geopanel.plans.panel import load
 from geopanel.plans.proximity import network
 from geopanel.sources.csv_store import CsvStore
-from geopanel.sources.storage import checkpoint
 from geopanel.sources.tables import Inputs, RawTables
+from geopanel.storage import checkpoint
 
 
 def proximity_edges(

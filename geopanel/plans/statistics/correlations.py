@@ -11,7 +11,7 @@ from geopanel.operators.stats.correlation import (
 from geopanel.plans.defaults import DECIMALS
 from geopanel.plans.mobility.features import MOBILITY_FEATURES, of_country, without_corrections
 from geopanel.sources.schemas import MOBILITY_CATEGORIES, PERCENT_COLUMNS
-from geopanel.sources.storage import checkpoint
+from geopanel.storage import checkpoint
 
 MAX_LAG_DAYS = 30
 COUNTERS = ("confirmed", "deaths")

@@ -35,12 +35,24 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle of this session starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a costly step should have: a shuffle's, or one a core if nobody has said."""
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        return spark.sparkContext.defaultParallelism
+    return shuffle_partitions(spark)
+
+
 def side_by_side(
     spark: SparkSession, tasks: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from geopanel import storage
 from geopanel.session import side_by_side
-from geopanel.sources import storage
 
 log = logging.getLogger(__name__)
 

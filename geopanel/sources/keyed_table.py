@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from geopanel import storage
 from geopanel.operators.ranking import latest_per_key
-from geopanel.sources import storage
 
 _FOLDER_NAME = re.compile(r"versions-([0-9]+)-([0-9]+)-[0-9a-f]+")
 _DAY = "report_date"

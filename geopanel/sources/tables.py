@@ -9,9 +9,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from geopanel import storage
 from geopanel.operators.schema import conform, require_columns
 from geopanel.session import side_by_side
-from geopanel.sources import schemas, storage
+from geopanel.sources import schemas
 
 TABLE_NAMES = (
     *(f"{feed}_series" for feed in schemas.SERIES_FEEDS),

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geopanel.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMPLETION_MARKER = "_SUCCESS"
 
@@ -23,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="geopanel-")
     file_system, location = _resolve(spark, folder)

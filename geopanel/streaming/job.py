@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from geopanel.sources import storage
+from geopanel import storage
 from geopanel.sources.keyed_table import KeyedTable
 from geopanel.sources.tables import Inputs, RawTables
 

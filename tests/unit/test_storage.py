@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from geopanel.sources import storage
+from geopanel import storage
 from geopanel.sources.csv_store import CsvStore, IncompleteOutputError
 from geopanel.sources.keyed_table import KeyedTable
 from geopanel.sources.schemas import DATE, DOUBLE, LONG, TEXT, record
