@@ -3,7 +3,7 @@
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from geopanel.operators.graph.messaging import Channels, ConvergenceError, open_channels
@@ -35,7 +35,7 @@ def pagerank(
     """
     damping = 1 - reset_probability
     with open_channels(edges) as channels:
-        state = (
+        state = checkpoint(
             channels.edges.groupBy(F.expr("src AS id"))
             .agg(F.expr("sum(amount) AS degree"))
             .selectExpr("*", "1D AS rank", "1D AS change")
@@ -80,7 +80,7 @@ def _pass_on(
     )
 
 
-def _measure(state: DataFrame):
+def _measure(state: DataFrame) -> Row:
     """One row on the size of the last change, and the inner products of the cycle's changes."""
     products = [f"sum({min(a, b)} * {max(a, b)})" for a in _CHANGES for b in _CHANGES]
     return state.selectExpr(

@@ -20,8 +20,8 @@ _POSITION = ["lat", "lon"]
 # Each grid has cells this many times finer than the one before, down to a few kilometres.
 _GRID_RATIO = 4
 _FINEST_SIDE_KM = 4
-# About as many patches as can lie too close to a patch to count as its neighbours.
-_TOO_CLOSE_PATCHES = 24
+# About as many cubes as can lie too close to a patch to hold its neighbours.
+_TOO_CLOSE_CUBES = 24
 
 
 def nearest_neighbours(points: DataFrame, k: int, max_km: int) -> DataFrame:
@@ -63,15 +63,18 @@ def _with_search_limits(patches: DataFrame, k: int, max_km: int, n_levels: int)
     are cheap to get and mostly close. The limit extends to the next whole kilometre, since all
     that ties with the last neighbour has to be seen.
     """
-    span = k + _TOO_CLOSE_PATCHES // 2
-    curve = Window.partitionBy("stretch").orderBy("cube")
-    sphere = F.expr("struct(x, y, z, radius, size(members) AS n)")
+    span = k + _TOO_CLOSE_CUBES // 2
+    stretch = Window.partitionBy("stretch")
+    # One part speaks for a crowded cube, so that the cube cannot fill its own surroundings.
+    sphere = F.expr("if(part = 0, struct(x, y, z, radius, size(members) AS n), NULL)")
+    around = F.collect_list(sphere).over(stretch.orderBy("cube_number").rangeBetween(-span, span))
     n_stretches = task_count(patches.sparkSession)
     listed = (
         patches.repartitionByRange(n_stretches, "cube")
         .withColumn("stretch", F.spark_partition_id())
         .repartitionById(n_stretches, "stretch")
-        .withColumn("around", F.collect_list(sphere).over(curve.rowsBetween(-span, span)))
+        .withColumn("cube_number", F.dense_rank().over(stretch.orderBy("cube")))
+        .withColumn("around", around)
     )
 
     gaps = f"struct({gap_sql('', 'other.')} AS gap, radius + other.radius AS slack, other.n)"

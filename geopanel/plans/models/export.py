@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopanel.operators.regression.scoring import error_metrics
+from geopanel.operators.regression.scoring import error_metrics, prediction
 from geopanel.operators.reshape import stack
 from geopanel.plans.models.samples import FEATURES
 from geopanel.plans.models.search import (
@@ -20,30 +20,37 @@ from geopanel.plans.models.search import (
 )
 from geopanel.storage import child_path
 
-# Only under the log link does MLlib arrive at the Poisson model that the search has scored.
+# Under the identity link predictions can be negative, which MLlib's Poisson family cannot hold.
 _PORTABLE_GRID = Grid(links=("log",))
 
 
-def mllib_estimator(candidate: Candidate) -> Pipeline:
-    """The stages that assemble the feature vector and fit a candidate's settings to ``label``."""
-    settings = {"maxIter": candidate.max_iter, "regParam": candidate.reg_param}
+def as_mllib_model(candidate: Candidate, train: DataFrame) -> PipelineModel:
+    """A candidate's model as MLlib stages that assemble the feature vector and predict from it.
+
+    MLlib's generalised solver takes full steps, and can run away on counts with a heavy tail. So it
+    is given the candidate's own predictions as labels, which lead it straight to the same model.
+    """
     if candidate.family == "poisson":
-        regression = GeneralizedLinearRegression(family="poisson", link=candidate.link, **settings)
+        train = train.withColumn("label", prediction(candidate.model, FEATURES))
+        regression = GeneralizedLinearRegression(family="poisson", link=candidate.link)
     else:
-        regression = LinearRegression(**settings)
+        regression = LinearRegression(maxIter=candidate.max_iter, regParam=candidate.reg_param)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return Pipeline(stages=[assembler, regression])
+    return Pipeline(stages=[assembler, regression]).fit(train)
 
 
 def save_tuned_models(train: DataFrame, folder: str) -> dict[str, str]:
-    """Save the best linear and the best Poisson model under ``folder``; return their paths."""
+    """Save the best linear and the best Poisson model under ``folder``, and return their paths.
+
+    A model that is already there is never replaced, since other applications may be using it.
+    """
     searches = linear_candidates(train, _PORTABLE_GRID), poisson_candidates(train, _PORTABLE_GRID)
     winners = [best for best in map(winner, searches) if best]
     if not winners:
         raise ValueError("No model can be tuned, since a training fold is empty")
     paths = {best.family: child_path(folder, f"{best.family}_model") for best in winners}
     for best in winners:
-        mllib_estimator(best).fit(train).write().overwrite().save(paths[best.family])
+        as_mllib_model(best, train).save(paths[best.family])
     return paths
 
 

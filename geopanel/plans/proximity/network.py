@@ -22,27 +22,34 @@ from geopanel.plans.defaults import NEIGHBOUR_KM, NEIGHBOURHOOD_HOPS, TOP_CENTRA
 from geopanel.sources.schemas import EDGES
 from geopanel.storage import checkpoint
 
+_LOCATED = ("country", "lat", "lon")
+
 
 def neighbour_edges(countries: DataFrame, max_km: int = NEIGHBOUR_KM) -> DataFrame:
     """An edge each way between countries at least 1 km and under ``max_km`` apart."""
     return radius_pairs(_points(countries), max_km).toDF(*EDGES.names)
 
 
+def around(countries: DataFrame, focus: str, max_km: int) -> DataFrame:
+    """The countries under ``max_km`` from the focus, with it as ``origin`` and ``distance_km``."""
+    located = valid_points(countries)
+    origin = located.where(F.col("country") == focus).select(F.struct(*_LOCATED)).scalar()
+    distance = haversine_km(*map(F.col, ("origin.lat", "origin.lon", "lat", "lon")))
+    measured = located.withColumn("origin", origin).withColumn("distance_km", distance)
+    return measured.where(f"distance_km < {max_km}")
+
+
 def nearest_to(
     countries: DataFrame, focus: str, k: int = TOP_K, max_km: int = NEIGHBOUR_KM
 ) -> DataFrame:
     """The focus country's ``k`` nearest neighbours with both positions. Needs no edge list."""
-    located = checkpoint(valid_points(countries.select("country", "lat", "lon")))
-    origin = located.where(F.col("country") == focus).select(F.struct("*")).scalar()
-    pairs = located.withColumn("origin", origin).selectExpr(
-        *(f"origin.{name} AS {name}1" for name in located.columns),
-        *(f"{name} AS {name}2" for name in located.columns),
+    neighbours = around(countries, focus, max_km).where("distance_km > 0")
+    pairs = neighbours.selectExpr(
+        *(f"origin.{name} AS {name}1" for name in _LOCATED),
+        *(f"{name} AS {name}2" for name in _LOCATED),
+        "distance_km",
     )
-    distance = haversine_km(*map(F.col, ("lat1", "lon1", "lat2", "lon2")))
-    neighbours = pairs.withColumn("distance_km", distance).where(
-        f"distance_km > 0 AND distance_km < {max_km}"
-    )
-    return top_k(neighbours, ["distance_km", "country2"], k)
+    return top_k(pairs, ["distance_km", "country2"], k)
 
 
 def remoteness(countries: DataFrame) -> DataFrame:
@@ -95,9 +102,8 @@ def every_neighbourhood(latest: DataFrame, max_km: int = NEIGHBOUR_KM) -> DataFr
 
     Only members with a case count and a positive population enter the incidence.
     """
-    located = valid_points(latest).select(
-        "country", "lat", "lon", "confirmed", "population", infections_per_1000()
-    )
+    measures = ["confirmed", "population", infections_per_1000()]
+    located = valid_points(latest).select(*_LOCATED, *measures)
     # Counting west to east along bands of latitude gives neighbours close numbers.
     numbered = number_rows(located, [F.expr("floor(lat / 10)"), "lon", "country"])
     numbered = checkpoint(numbered.withColumnRenamed("pos", "id"))

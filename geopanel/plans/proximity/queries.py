@@ -25,7 +25,7 @@ def nearest_countries(
     max_km: int = NEIGHBOUR_KM,
 ) -> DataFrame:
     """The focus country's nearest direct neighbours."""
-    return network.nearest_to(load.countries(RawTables(spark, inputs)), focus, k, max_km)
+    return network.nearest_to(_countries(spark, inputs), focus, k, max_km)
 
 
 def country_distance_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -72,8 +72,9 @@ def neighbourhood_exposure(
 ) -> DataFrame:
     """How infected the countries within a few hops of the focus country are."""
     latest = checkpoint(load.latest(RawTables(spark, inputs)))
-    edges = network.neighbour_edges(latest, max_km)
-    return network.neighbourhood_incidence(latest, edges, focus, max_hops)
+    within_reach = checkpoint(network.around(latest, focus, max_hops * max_km))
+    edges = network.neighbour_edges(within_reach, max_km)
+    return network.neighbourhood_incidence(within_reach, edges, focus, max_hops)
 
 
 def all_neighbourhood_exposure(
@@ -83,5 +84,9 @@ def all_neighbourhood_exposure(
     return network.every_neighbourhood(load.latest(RawTables(spark, inputs)), max_km)
 
 
+def _countries(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return checkpoint(load.countries(RawTables(spark, inputs)))
+
+
 def _edges(spark: SparkSession, inputs: Inputs, max_km: int) -> DataFrame:
-    return network.neighbour_edges(load.countries(RawTables(spark, inputs)), max_km)
+    return network.neighbour_edges(_countries(spark, inputs), max_km)

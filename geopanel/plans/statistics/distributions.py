@@ -15,7 +15,7 @@ from geopanel.sources.schemas import PERCENT_COLUMNS
 PERCENT_POINTS = (25, 50, 75, 95)
 # A quantile's rank is off by at most one row in this many.
 _QUANTILE_ACCURACY = 1_000
-# 4,096 registers a sketch give a standard error of 1.6 percent; small sets are all but exact.
+# A sketch is exact up to 4,096 places, and has a standard error of 1.6 percent beyond.
 _SKETCH_BITS = 12
 
 
@@ -78,18 +78,20 @@ def daily_incidence_quantiles(
 def monthly_place_counts(totals: DataFrame) -> DataFrame:
     """About how many places have complete mobility rows, by code and month.
 
-    A null ``cc`` stands for the world, whose count merges the countries' HyperLogLog sketches.
+    A null ``cc`` stands for the world, whose count merges the countries' sketches. Theta sketches
+    keep the lowest hashes, so neither the order of the rows nor repeats change an estimate.
     """
     sketched = (
         totals.dropna(subset=["cc", "uid", "report_date", "total"])
         .groupBy("cc", F.trunc("report_date", "month").alias("month_start"))
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("uid", _SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("n_rows"), F.theta_sketch_agg("uid", _SKETCH_BITS).alias("sketch"))
     )
+    merged = F.theta_union_agg("sketch", _SKETCH_BITS)
     return (
         sketched.withColumn("cc", F.expr("explode(array(cc, NULL))"))
         .groupBy("cc", "month_start")
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("places_estimate"),
+            F.theta_sketch_estimate(merged).alias("places_estimate"),
         )
     )

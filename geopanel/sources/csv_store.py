@@ -52,6 +52,7 @@ class CsvStore:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of any earlier content, and return them as they read back."""
+        storage.require_replaceable(self.spark, self.path(name))
         writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
         writer.csv(self.path(name), mode="overwrite")
         storage.put_marker(self.spark, self.path(name))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from geopanel import storage
-from geopanel.operators.schema import conform, require_columns
+from geopanel.operators.reshape import day_columns
+from geopanel.operators.schema import SchemaError, conform, require_columns
 from geopanel.session import side_by_side
 from geopanel.sources import schemas
 
@@ -59,8 +60,7 @@ class RawTables:
 
     def series(self, feeds: Iterable[str] = schemas.SERIES_FEEDS) -> dict[str, DataFrame]:
         """Wide feeds of cumulative counts by feed name, each with one text column per day."""
-        reads = {feed: partial(self._read, f"{feed}_series", ["country_region"]) for feed in feeds}
-        return side_by_side(self.spark, reads)
+        return side_by_side(self.spark, {feed: partial(self._wide, feed) for feed in feeds})
 
     def case_series(self) -> dict[str, DataFrame]:
         """The ``series`` of confirmed cases, deaths and recoveries."""
@@ -110,6 +110,12 @@ class RawTables:
                 return path
         raise FileNotFoundError(f"{self.inputs} holds neither {table}.parquet nor {table}.csv")
 
+    def _wide(self, feed: str) -> DataFrame:
+        wide = self._read(f"{feed}_series", ["country_region"])
+        if not day_columns(wide):
+            raise SchemaError(f"{feed}_series has no day column such as d_3_9_20 or 3/9/20")
+        return wide
+
     def _read(self, table: str, required: Iterable[str]) -> DataFrame:
         path = self.path(table)
         is_csv = path.rstrip("/").lower().endswith((".csv", ".csv.gz"))

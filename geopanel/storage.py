@@ -14,6 +14,8 @@ from geopanel.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMPLETION_MARKER = "_SUCCESS"
+# How the names of part files, of markers and of the checksums of both begin.
+_RESULT_FILES = ("part-", "_", ".part-", "._")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,10 +70,18 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as Parquet in place of any earlier content, and return them as stored."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but Spark's part files and markers."""
+    foreign = [name for name in list_names(spark, path) if not name.startswith(_RESULT_FILES)]
+    if foreign:
+        raise FileExistsError(f"{path} is not replaced, since {foreign[0]} is no stored result")
+
+
 def child_path(folder: str, *names: str) -> str:
     """The path of an entry below ``folder``."""
     return "/".join([str(folder).rstrip("/"), *names])

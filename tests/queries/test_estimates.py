@@ -6,9 +6,10 @@ import pytest
 from geopanel.plain_sql import statement
 from geopanel.plans.links.queries import link_pagerank, link_two_hop_reach
 from geopanel.plans.proximity.queries import country_centrality
+from geopanel.plans.statistics.distributions import monthly_place_counts
 from geopanel.plans.statistics.queries import incidence_quantiles, reporting_places_estimate
 from tests import brute_force
-from tests.support import stored_csv
+from tests.support import rows_of, stored_csv
 
 
 def test_country_centrality_and_its_listings(spark, data, duck, tmp_path):
@@ -28,7 +29,7 @@ def test_link_pagerank(spark, data, duck):
 def test_link_two_hop_reach(spark, data, duck):
     edges = duck.sql(statement("link_edges")).fetchall()
     near, far = (brute_force.within_hops(edges, hops) for hops in (1, 2))
-    assert sorted(map(tuple, link_two_hop_reach(spark, data).collect())) == [
+    assert rows_of(link_two_hop_reach(spark, data)) == [
         (uid, len(near[uid]), pytest.approx(len(far[uid]), rel=0.1)) for uid in sorted(near)
     ]
 
@@ -57,3 +58,15 @@ def test_reporting_places_estimate(spark, data, duck):
         GROUP BY month_start, ROLLUP (cc)""").fetchall()
     estimates = {row[:2]: row[2:] for row in reporting_places_estimate(spark, data).collect()}
     assert estimates == {row[:2]: (row[2], pytest.approx(row[3], rel=0.1)) for row in exact}
+
+
+def test_repeats_and_partitioning_do_not_move_a_large_place_count(spark):
+    n = 50_000
+
+    def estimates(copies, partitions):
+        totals = spark.range(0, copies * n, numPartitions=partitions).selectExpr(
+            "'AA' AS cc", f"id % {n} AS uid", "DATE'2020-03-05' AS report_date", "0D AS total"
+        )
+        return rows_of(monthly_place_counts(totals).select("places_estimate"))
+
+    assert estimates(1, 1) == estimates(3, 7) == [(pytest.approx(n, rel=0.05),)] * 2

@@ -105,6 +105,17 @@ def test_two_large_crowds_are_not_compared_pair_by_pair(spark):
     assert rows_of(totals.groupBy("people").count()) == [(n // 2, n)]
 
 
+def test_a_crowd_at_one_address_finds_its_neighbours_without_searching_the_whole_radius(spark):
+    n = 30_000
+    crowd = spark.range(n).selectExpr("id", "id / 1e9 + 1e-3 AS lat", "1e-3 AS lon")
+    street = spark.range(n).selectExpr(f"id + {n}", "1e-3", "0.021D + id / 5e3")
+    nearest = nearest_neighbours(crowd.union(street), 2, 700).where(f"id < {n}")
+    assert rows_of(nearest.groupBy("neighbour_id", "distance_km").count()) == [
+        (n, 2, n),
+        (n + 1, 2, n),
+    ]
+
+
 def test_distance_summary(points, distances):
     expected = [
         (a, others[0][1], others[0][0], others[-1][0], pytest.approx(fmean(km for km, _ in others)))

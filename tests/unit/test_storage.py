@@ -32,6 +32,17 @@ def test_a_write_replaces_earlier_content_even_with_nothing(spark, tmp_path):
     assert store.write("result", table(spark, COUNTS, [])).collect() == []
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    notes = tmp_path / "result" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        CsvStore(spark, str(tmp_path)).write("result", spark.range(1))
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        storage.write_table(spark.range(1), str(notes))
+    assert notes.read_text() == "keep me"
+
+
 def test_unfinished_or_foreign_results_are_not_read(spark, tmp_path):
     store = CsvStore(spark, str(tmp_path))
     store.write("result", table(spark, COUNTS, [("a", day(1), 1)]))

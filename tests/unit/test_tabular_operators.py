@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from geopanel.operators import ranking
+from geopanel.operators import ranking, reshape
 from geopanel.operators.reshape import day_columns, keep_days, melt_days, sum_cells
 from geopanel.operators.schema import SchemaError, conform, require_columns
 from geopanel.operators.timeseries import with_rolling_features
@@ -42,6 +42,21 @@ def test_feeds_align_on_any_cell_that_is_not_null(spark):
     ]
 
 
+def test_the_cheaper_melts_keep_filled_days_and_last_cells(spark):
+    rows = [("x", "1", None), ("x", "2", None), ("y", "3", "n/a"), ("z", None, None)]
+    feeds = {"a": table(spark, "k string, d_3_1_20 string, d_3_2_20 string", rows)}
+    assert rows_of(reshape.melt_blanked_days(feeds, ["k"]).dropna()) == [
+        ("x", "a", day(1), ""),
+        ("y", "a", day(1), ""),
+        ("y", "a", day(2), ""),
+    ]
+    assert rows_of(reshape.melt_last_days(feeds, ["k"])) == [
+        ("x", "a", day(1), "1"),
+        ("x", "a", day(1), "2"),
+        ("y", "a", day(2), "n/a"),
+    ]
+
+
 def test_conform_casts_fills_and_keeps(spark):
     raw = table(
         spark,
