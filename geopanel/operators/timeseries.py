@@ -40,18 +40,34 @@ def with_rolling_features(
     Frames include the current row and are shorter at the start. Null counts become 0 only at the
     end: growth across a null is lost rather than booked as one huge day. Each measure is followed
     by its derived columns, after the columns that are no measure.
+
+    Spark adds up a sliding frame anew for every row, so a frame's sum is taken as the difference of
+    two running totals instead. Levels are totalled as whole numbers, which is exact, and as small
+    remainders, so that no digits are lost in that difference.
     """
-    days = timeline(entity)
-    frames = {suffix: days.rowsBetween(1 - size, 0) for suffix, size in frame_rows.items()}
-    zero = F.lit(0)
-    columns = [name for name in rows.columns if name not in (*counters, *levels)]
+    days = f"OVER (PARTITION BY {entity} ORDER BY report_date)"
+
+    def trailing(total: str, size: int) -> str:
+        return f"({total} - coalesce(lag({total}, {size}) {days}, 0))"
+
+    totals, columns = [], [name for name in rows.columns if name not in (*counters, *levels)]
     for name in levels:
+        whole, rest, count = f"{name}_whole", f"{name}_rest", f"{name}_count"
+        totals += [
+            f"sum(rint({name})) {days} AS {whole}",
+            f"sum({name} - rint({name})) {days} AS {rest}",
+            f"count({name}) {days} AS {count}",
+        ]
         columns.append(name)
-        for suffix, frame in frames.items():
-            columns.append(F.avg(name).over(frame).alias(f"{name}_{suffix}"))
+        for suffix, size in frame_rows.items():
+            summed = f"{trailing(whole, size)} + {trailing(rest, size)}"
+            columns.append(f"try_divide({summed}, {trailing(count, size)}) AS {name}_{suffix}")
     for name in counters:
-        change = f"{name}_change"
-        columns += [F.coalesce(name, zero).alias(name), F.coalesce(change, zero).alias(change)]
-        for suffix, frame in frames.items():
-            columns.append(F.coalesce(F.sum(change).over(frame), zero).alias(f"{name}_{suffix}"))
-    return with_changes(spread(rows, entity), entity, counters).select(*columns)
+        change, growth = f"{name}_change", f"{name}_growth"
+        totals.append(f"sum(coalesce({change}, 0)) {days} AS {growth}")
+        columns += [f"coalesce({name}, 0) AS {name}", f"coalesce({change}, 0) AS {change}"]
+        for suffix, size in frame_rows.items():
+            columns.append(f"{trailing(growth, size)} AS {name}_{suffix}")
+
+    changes = with_changes(spread(rows, entity), entity, counters)
+    return changes.selectExpr("*", *totals).selectExpr(*columns)

@@ -1,7 +1,7 @@
 """Results kept current on streams of files.
 
 Reports and mobility rows come weeks late and are revised, so there are no watermarks and no row is
-dropped. State that is small, by country and day, lives in Spark's state store. State that grows
-with the places lives in keyed Parquet tables. No result depends on arrival order, batch sizes or
+dropped. State can thus never expire, so all that grows with the places lives in keyed Parquet
+tables rather than in Spark's state store. No result depends on arrival order, batch sizes or
 restarts.
 """

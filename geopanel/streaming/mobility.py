@@ -1,6 +1,5 @@
 """Jobs on the stream of mobility rows, in which every row counts, however late or repeated."""
 
-from abc import abstractmethod
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -24,34 +23,15 @@ from geopanel.streaming.job import StreamJob
 WINDOW_DAYS = 7
 
 
-class MobilityAggregate(StreamJob):
-    """A stateful aggregation whose changed groups are upserted into ``table``."""
-
-    SOURCES = {"mobility_report": MOBILITY_REPORT}
-
-    @property
-    @abstractmethod
-    def table(self) -> KeyedTable:
-        """The stored result."""
-
-    def apply(self, batch: DataFrame, version: int) -> None:
-        if self.table.has(version):
-            # A replayed batch has to run to its end all the same, for its state to be saved.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.table.upsert(version, batch)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
-
-
-class MobilityIndex(MobilityAggregate):
-    """The mobility index per country code, name and day."""
+class MobilityIndex(StreamJob):
+    """The mobility index per country code, name and day, as a stateful aggregation."""
 
     NAME = "mobility_index_stream"
+    SOURCES = {"mobility_report": MOBILITY_REPORT}
 
     @cached_property
     def table(self) -> KeyedTable:
+        """The index. Each batch upserts the groups that it changed."""
         schema = record(
             cc=TEXT, country=TEXT, report_date=DATE, n_rows=LONG, n_complete=LONG, mobility=DOUBLE
         )
@@ -65,29 +45,46 @@ class MobilityIndex(MobilityAggregate):
             F.avg("total").alias("mobility"),
         )
 
+    def apply(self, batch: DataFrame, version: int) -> None:
+        if self.table.has(version):
+            # A replayed batch has to run to its end all the same, for its state to be saved.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.table.upsert(version, batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
 
-class WeeklyMobility(MobilityAggregate):
+
+class WeeklyMobility(StreamJob):
     """The mean mobility per country code over the seven days that end on each day.
 
-    The windows are counted in dates, where ``window()`` would tie them to the session's time zone.
+    A batch is summed by day before it is added to its windows. They are counted in dates, where
+    ``window()`` would copy every row seven times and tie it to the session's time zone.
     """
 
     NAME = "weekly_mobility_stream"
+    SOURCES = {"mobility_report": MOBILITY_REPORT}
 
     @cached_property
     def table(self) -> KeyedTable:
-        schema = record(cc=TEXT, week_end=DATE, n_rows=LONG, mobility=DOUBLE)
+        """The rows and the sum of every window."""
+        schema = record(cc=TEXT, week_end=DATE, n_rows=LONG, total=DOUBLE)
         return self.keyed_table("weekly_mobility", schema, ["cc", "week_end"])
 
     def plan(self, report: DataFrame) -> DataFrame:
-        week_ends = F.array(*(F.date_add("report_date", days) for days in range(WINDOW_DAYS)))
-        return (
-            row_totals(report)
-            .dropna(subset=["cc", "report_date", "total"])
-            .withColumn("week_end", F.explode(week_ends))
-            .groupBy(*self.table.keys)
-            .agg(F.count("*").alias("n_rows"), F.avg("total").alias("mobility"))
+        return row_totals(report).select("cc", "report_date", "total").dropna()
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        days = batch.groupBy("cc", "report_date").agg(
+            F.count("*").alias("n_rows"), F.sum("total").alias("total")
         )
+        week_ends = F.array(*(F.date_add("report_date", ahead) for ahead in range(WINDOW_DAYS)))
+        self.table.accumulate(version, days.withColumn("week_end", F.explode(week_ends)))
+
+    def result(self) -> DataFrame:
+        windows = self.table.read()
+        return windows.selectExpr("cc", "week_end", "n_rows", "total / n_rows AS mobility")
 
 
 class CaseMobilityJoin(StreamJob):

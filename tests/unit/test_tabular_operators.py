@@ -119,3 +119,12 @@ def test_frames_count_rows_and_growth_across_a_null_is_lost(spark):
         (1.0, 1.0, 99, 0, 0),
     ]
     assert plan_of(features).count("Exchange") == plan_of(features).count("Sort") == 1
+
+
+def test_trailing_means_lose_no_digits_after_a_huge_value(spark):
+    levels = [1e15, 1 / 3, None, 1 / 7, 0.0, 0.0, None, None]
+    rows = [("a", day(number), level) for number, level in enumerate(levels)]
+    daily = table(spark, "k string, report_date date, level double", rows)
+    means = [row[-1] for row in rows_of(with_rolling_features(daily, "k", [], ["level"], {"m": 2}))]
+    assert means[2:5] == pytest.approx([1 / 3, 1 / 7, 1 / 14], abs=1e-15)
+    assert means[5:] == [0.0, 0.0, None]
