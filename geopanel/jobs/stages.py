@@ -83,8 +83,7 @@ def run_stages(tables: RawTables, store: CsvStore, stages: Sequence[Stage] = STA
 def _build_of(stage: Stage, store: CsvStore) -> str | None:
     if not store.has(stage.name):
         return None
-    entries = storage.list_names(store.spark, store.path(stage.name))
-    return next((name for name in entries if name.startswith(_BUILD_MARKER)), None)
+    return storage.find_name(store.spark, store.path(stage.name), _BUILD_MARKER)
 
 
 def control_totals(store: CsvStore) -> DataFrame:

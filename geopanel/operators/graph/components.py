@@ -43,9 +43,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _lowest_labels(channels: Channels) -> DataFrame:
     # On a single 64-bit number xxhash64 is a permutation, so labels never collide.
-    state = channels.edges.where("src = dst").selectExpr(
-        "src AS id", "xxhash64(bigint(src)) AS label"
-    )
+    state = channels.vertices.selectExpr("id", "xxhash64(bigint(id)) AS label")
     for _ in range(_STEPS_PER_LEVEL):
         state = (
             channels.send(state)

@@ -13,8 +13,9 @@ from geopanel.storage import checkpoint
 
 # Up to this many edges are broadcast. Beyond it they stay partitioned and only vertices move.
 BROADCAST_EDGES = 100_000
-# A vertex with more outgoing edges has them split over several tasks.
+# A vertex is split once its edges exceed both this number and this many average partitions.
 HUB_EDGES = 50_000
+HUB_PARTITIONS = 1
 
 
 class ConvergenceError(RuntimeError):
@@ -33,6 +34,11 @@ class Channels:
     n_edges: int
     hubs: HotKeys | None = None
 
+    @property
+    def vertices(self) -> DataFrame:
+        """The ``id`` of every edge end."""
+        return self.edges.where("src = dst").selectExpr("src AS id")
+
     def send(self, state: DataFrame) -> DataFrame:
         """Join each row of ``state`` to the edges that leave its ``id``, which becomes ``src``."""
         state = state.withColumnRenamed("id", "src")
@@ -60,14 +66,15 @@ def open_channels(edges: DataFrame, amount: str = "1", merge: str = "sum") -> It
         yield Channels(merged, n_edges)
         return
 
-    hubs = HotKeys.of(merged, ["src"], HUB_EDGES).pinned()
+    n_partitions = shuffle_partitions(edges.sparkSession)
+    edges_per_salt = max(HUB_EDGES, HUB_PARTITIONS * n_edges // n_partitions)
+    hubs = HotKeys.of(merged, ["src"], edges_per_salt).pinned()
     if hubs.table.isEmpty():
         hubs, keys = None, ["src"]
     else:
         merged, keys = hubs.split(merged, ["dst"]), ["src", "salt"]
     # Partitioned like the aggregation that ends each step, the edges meet its output in place.
-    partitioned = merged.repartition(shuffle_partitions(edges.sparkSession), *keys)
-    laid_out = partitioned.sortWithinPartitions(*keys).persist()
+    laid_out = merged.repartition(n_partitions, *keys).sortWithinPartitions(*keys).persist()
     try:
         # Later plans only rely on the partitioning of a cache that is already filled.
         yield Channels(laid_out, laid_out.count(), hubs)

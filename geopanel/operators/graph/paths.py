@@ -48,28 +48,44 @@ def as_distance_maps(hops: DataFrame, vertices: DataFrame) -> DataFrame:
 def _cheapest_paths(
     edges: DataFrame, landmarks: Sequence, edge_cost: str, max_steps: float
 ) -> DataFrame:
-    """Spread costs backwards from the landmarks until none falls. Only news is passed on."""
+    """Spread costs backwards from the landmarks until none falls. Only news is passed on.
+
+    A vertex holds its costs to all landmarks in one row, so a step crosses each edge just once.
+    """
+    # Without landmarks, a null stands in for one and matches no vertex.
+    targets = {f"cost_{i}": each for i, each in enumerate(dict.fromkeys(landmarks) or [None])}
     backwards = edges.selectExpr("dst AS src", "src AS dst", f"{edge_cost} AS edge_cost")
     with open_channels(backwards, "edge_cost", merge="min") as channels:
-        loops = channels.edges.where("src = dst").where(F.col("src").isin(*landmarks))
-        state = loops.selectExpr("src AS id", "src AS landmark", "0L AS cost", "true AS is_news")
+        state = channels.vertices.where(F.col("id").isin(*targets.values())).select(
+            "id",
+            *(F.when(F.col("id") == each, F.expr("0L")).alias(c) for c, each in targets.items()),
+            F.expr("true AS is_news"),
+        )
         steps_left = max_steps
         while True:
             for _ in range(min(_STEPS_PER_CHECKPOINT, steps_left)):
-                state = _relax(channels, state)
+                state = _relax(channels, state, list(targets))
                 steps_left -= 1
             state = checkpoint(state)
             if steps_left == 0 or state.where("is_news").isEmpty():
-                return state
+                break
+
+    id_type = state.schema["id"].dataType
+    costs = [
+        F.struct(F.lit(each).cast(id_type).alias("landmark"), F.col(cost).alias("cost"))
+        for cost, each in targets.items()
+    ]
+    return state.select("id", F.inline(F.array(*costs))).where("cost IS NOT NULL")
 
 
-def _relax(channels: Channels, state: DataFrame) -> DataFrame:
+def _relax(channels: Channels, state: DataFrame, costs: Sequence[str]) -> DataFrame:
+    unchanged = [f"min({cost} + amount) <=> min(if(src = dst, {cost}, NULL))" for cost in costs]
     return (
         channels.send(state)
         .where("is_news OR src = dst")
-        .groupBy(F.expr("dst AS id"), "landmark")
+        .groupBy(F.expr("dst AS id"))
         .agg(
-            F.expr("min(cost + amount) AS cost"),
-            F.expr("NOT min(cost + amount) <=> min(if(src = dst, cost, NULL)) AS is_news"),
+            *(F.expr(f"min({cost} + amount) AS {cost}") for cost in costs),
+            F.expr(f"NOT ({' AND '.join(unchanged)}) AS is_news"),
         )
     )

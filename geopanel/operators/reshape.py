@@ -39,7 +39,7 @@ def keep_days(wide: DataFrame, first: date = date.min, last: date = date.max) ->
     return wide.drop(*(name for name, day in day_columns(wide).items() if not first <= day <= last))
 
 
-def day_cells(wide: DataFrame, template: str = "{}") -> Column:
+def cell_array(wide: DataFrame, template: str = "{}") -> Column:
     """A row's day cells as one array of text in calendar order, each put into a SQL template."""
     cells = ", ".join(template.format(name) for name in day_columns(wide))
     return F.expr(f"CAST(array({cells}) AS ARRAY<STRING>)")
@@ -68,9 +68,10 @@ def melt_blanked_days(feeds: Feeds, ids: Sequence[str]) -> DataFrame:
 
 
 def melt_last_days(feeds: Feeds, ids: Sequence[str]) -> DataFrame:
-    """Like ``melt_days``, but only the last non-null cell of each wide row."""
-    last = "array_max(transform(cells, (cell, i) -> if(cell IS NULL, NULL, i)))"
-    found = _pack(feeds, ids).selectExpr("*", f"explode(array_compact(array({last}))) AS i")
+    """Like ``melt_days``, but only for each wide row's last day with a non-null cell."""
+    last = "array_max(transform(cells, (cell, i) -> if(cell IS NULL, NULL, i))) AS last"
+    of_last_day = "explode(filter(sequence(0, last), i -> days[i] = days[last])) AS i"
+    found = _pack(feeds, ids).selectExpr("*", last).selectExpr("*", of_last_day)
     return found.selectExpr(*ids, "feed", "days[i] AS report_date", "cells[i] AS cell")
 
 
@@ -81,7 +82,7 @@ def _pack(feeds: Feeds, ids: Sequence[str], template: str = "{}") -> DataFrame:
             *ids,
             F.lit(feed).alias("feed"),
             F.expr(f"try_cast(split('{days}', ',') AS ARRAY<DATE>) AS days"),
-            day_cells(wide, template).alias("cells"),
+            cell_array(wide, template).alias("cells"),
         )
 
     return stack([packed(feed, wide) for feed, wide in feeds.items()])
@@ -100,13 +101,11 @@ def sum_cells(cells: DataFrame, feeds: Sequence[str], keys: Sequence[str]) -> Da
     the cells are added up before they are shuffled.
     """
     sums = [F.sum(F.when(F.col("feed") == feed, F.col("amount"))).alias(feed) for feed in feeds]
-    return (
-        cells.where("cell IS NOT NULL")
-        .withColumn("amount", whole_number(F.col("cell")))
-        .groupBy(*keys, "report_date")
-        .agg(F.count("*"), *sums)
-        .select(*keys, "report_date", *feeds)
-    )
+    filled = cells.where("cell IS NOT NULL")
+    if not sums:
+        return filled.select(*keys, "report_date").distinct()
+    amounts = filled.withColumn("amount", whole_number(F.col("cell")))
+    return amounts.groupBy(*keys, "report_date").agg(*sums)
 
 
 def stack(tables: Sequence[DataFrame]) -> DataFrame:

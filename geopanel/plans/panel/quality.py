@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.functions.numbers import whole_number
-from geopanel.operators.reshape import Feeds, day_cells, day_columns, stack
+from geopanel.operators.reshape import Feeds, cell_array, day_columns, stack
 from geopanel.operators.skew import is_small_scan, spread
 from geopanel.plans.panel.merge import countries
 
@@ -72,7 +72,7 @@ def _pack(wide: DataFrame, feed: str) -> DataFrame:
         F.lit(feed).alias("feed"),
         F.expr("country_region AS country"),
         F.array(*labels).alias("labels"),
-        day_cells(wide).alias("cells"),
+        cell_array(wide).alias("cells"),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from geopanel import storage
+from geopanel.operators.schema import SchemaError
 from geopanel.session import side_by_side
 
 log = logging.getLogger(__name__)
@@ -54,7 +55,7 @@ class CsvStore:
         """Store ``rows`` in place of any earlier content, and return them as they read back."""
         storage.require_replaceable(self.spark, self.path(name))
         writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-        writer.csv(self.path(name), mode="overwrite")
+        writer.csv(self.path(name), mode="overwrite", compression="none")
         storage.put_marker(self.spark, self.path(name))
         log.info("Stored %s", self.path(name))
         return self.read(name, rows.schema)
@@ -76,5 +77,9 @@ class CsvStore:
         """A finished result. A header or a value that contradicts ``schema`` fails the read."""
         if not self.has(name):
             raise IncompleteOutputError(f"{self.path(name)} is missing or was only partly written")
+        part = storage.find_name(self.spark, self.path(name), "part-")
+        header = part and storage.first_line(self.spark, storage.child_path(self.path(name), part))
+        if header != ",".join(schema.names):
+            raise SchemaError(f"{self.path(name)} has the columns {header}, not {schema.names}")
         reader = self.spark.read.schema(schema).options(**_DIALECT, **_READ_OPTIONS)
         return reader.csv(self.path(name))

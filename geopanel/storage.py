@@ -6,7 +6,7 @@ Paths go through Hadoop, so they may name any file system that Spark can write t
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -99,12 +99,23 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
+def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names of the entries of ``folder``; none if it is not there."""
     file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    if file_system.exists(location):
+        yield from (entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def find_name(spark: SparkSession, folder: str, prefix: str) -> str | None:
+    """The name of some entry of ``folder`` that begins with ``prefix``."""
+    return next((name for name in list_names(spark, folder) if name.startswith(prefix)), None)
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of an ASCII file, read without starting a Spark job."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readLine()
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -13,7 +13,7 @@ from geopanel.operators.graph.paths import as_distance_maps, hop_counts, shortes
 from geopanel.operators.graph.structure import Graph, with_transition_weights
 from geopanel.operators.schema import SchemaError
 from tests import brute_force
-from tests.support import plan_of, rows_of, table
+from tests.support import plan_of, rows_of, settings, table
 
 EDGE = "src long, dst long"
 
@@ -37,6 +37,7 @@ def layout(request, monkeypatch):
         monkeypatch.setattr(messaging, "BROADCAST_EDGES", 0)
     if request.param == "split hubs":
         monkeypatch.setattr(messaging, "HUB_EDGES", 8)
+        monkeypatch.setattr(messaging, "HUB_PARTITIONS", 0)
 
 
 def test_degrees_keep_isolated_vertices_and_unknown_ends(spark):
@@ -107,6 +108,18 @@ def test_partitioned_edges_are_not_shuffled_again(spark, monkeypatch):
     assert not channels.edges.is_cached
 
 
+def test_a_hub_with_a_third_of_the_edges_is_split(spark, monkeypatch):
+    monkeypatch.setattr(messaging, "BROADCAST_EDGES", 0)
+    monkeypatch.setattr(messaging, "HUB_EDGES", 100)
+    edges = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id % 2999) AS src", "id DIV 3 AS dst")
+    with (
+        settings(spark, {"spark.sql.shuffle.partitions": 24}),
+        messaging.open_channels(edges) as channels,
+    ):
+        shares = channels.edges.groupBy("src", "salt").count()
+        assert shares.agg(F.max("count")).first()[0] < 1.2 * channels.n_edges / 24
+
+
 def test_components_of_a_long_chain_and_of_everything_else(spark):
     edges = EDGES + [(i, i + 1) for i in range(1000, 1400)]
     vertices = {end for edge in edges for end in edge} | {-7}

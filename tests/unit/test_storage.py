@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geopanel import storage
+from geopanel.operators.schema import SchemaError
 from geopanel.sources.csv_store import CsvStore, IncompleteOutputError
 from geopanel.sources.keyed_table import KeyedTable
 from geopanel.sources.schemas import DATE, DOUBLE, LONG, TEXT, record
@@ -46,8 +47,10 @@ def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
 def test_unfinished_or_foreign_results_are_not_read(spark, tmp_path):
     store = CsvStore(spark, str(tmp_path))
     store.write("result", table(spark, COUNTS, [("a", day(1), 1)]))
-    with pytest.raises(Exception, match="header does not conform|FAILED_READ_FILE"):
-        store.read("result", record(other=TEXT, report_date=DATE, n=LONG)).collect()
+    with pytest.raises(SchemaError, match="k,report_date,n"):
+        store.read("result", record(other=TEXT, report_date=DATE, n=LONG))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        store.read("result", record(k=LONG, report_date=DATE, n=LONG)).collect()
     (tmp_path / "partial").mkdir()
     (tmp_path / "partial" / "part-0.csv").write_text("k,report_date,n\n")
     with pytest.raises(IncompleteOutputError):
