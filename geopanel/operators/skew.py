@@ -46,11 +46,18 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> Self:
         """Count ``rows`` by key, and give a key one salt for every ``rows_per_salt`` rows."""
-        counted = rows.groupBy(*(F.expr(f"{key} AS hot_{key}") for key in keys)).agg(
-            F.expr(f"int(ceil(count(*) / {rows_per_salt})) AS salts")
-        )
+        return cls.of_counts(rows.groupBy(*keys).count(), keys, rows_per_salt)
+
+    @classmethod
+    def of_counts(
+        cls, counts: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+    ) -> Self:
+        """Like ``of``, from a table that already has each key's ``count``."""
+        names = [f"hot_{key}" for key in keys]
+        needed = f"int(ceil(count / {rows_per_salt}))"
+        salts = counts.selectExpr(*keys, needed).toDF(*names, "salts")
         # The order is total, so both sides of a join see the same list.
-        hottest = counted.where("salts > 1").orderBy(F.desc("salts"), *counted.columns[:-1])
+        hottest = salts.where("salts > 1").orderBy(F.desc("salts"), *names)
         return cls(keys, hottest.limit(MAX_HOT_KEYS))
 
     def pinned(self) -> Self:

@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopanel.operators.ranking import running_total
+from geopanel.operators.skew import HotKeys
 from geopanel.operators.stats.moments import moments_of, pearson
 from geopanel.storage import as_written_table
 
 # Each method, with the suffix of the columns whose Pearson correlation it is.
 _METHODS = {"pearson": "", "spearman": "_rank"}
+# The ranks of a column with up to this many distinct values are broadcast.
+BROADCAST_VALUES = 500_000
 
 
 def entity_correlations(
@@ -23,27 +26,44 @@ def entity_correlations(
 ) -> DataFrame:
     """Both matrices for every entity and ``measure``, a named set of equally many columns.
 
-    Ranks come from windows, so an entity's rows must fit a task, as one row per day does.
+    An entity's rows are gathered into one array, so they must be few, as one row per day is. A
+    value's rank is then the middle of its first and last place among the sorted values, which is
+    much cheaper than sorting the table once for every column.
     """
-    ranks = {}
-    for name in dict.fromkeys(name for columns in measures.values() for name in columns):
-        ascending = Window.partitionBy(entity).orderBy(name)
-        ranks[f"{name}_rank"] = (F.rank().over(ascending) + F.count("*").over(ascending)) / 2
-    return _matrices(rows.withColumns(ranks), [entity], measures)
+    names = list(dict.fromkeys(name for columns in measures.values() for name in columns))
+    gathered = rows.groupBy(entity).agg(F.collect_list(F.struct(*names)).alias("sample"))
+    ordered = gathered.selectExpr(
+        "*",
+        *(f"sort_array(sample.{name}) AS {name}_rising" for name in names),
+        *(f"sort_array(sample.{name}, false) AS {name}_falling" for name in names),
+    )
+    rank = "(array_position({0}_rising, {0}) + size(sample) + 1 - array_position({0}_falling, {0}))"
+    ranked = ordered.selectExpr("*", "inline(sample)").selectExpr(
+        entity, *names, *(f"{rank.format(name)} / 2 AS {name}_rank" for name in names)
+    )
+    return _matrices(ranked, [entity], measures)
 
 
-def pooled_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def pooled_correlations(
+    rows: DataFrame, columns: Sequence[str], row_keys: Sequence[str]
+) -> DataFrame:
     """Both matrices over all rows of a table of any size, with exact ranks. Reads ``rows`` twice.
 
-    Only the distinct values are sorted. The rows then look up their ranks: by broadcast while the
-    stored rank table is small, else by a shuffle in which Spark splits the most common values.
+    Only the distinct values are sorted, and the rows then look up their ranks. A column with few
+    values is broadcast. Any other is joined, its common values split by ``row_keys``: columns that
+    tell most rows apart.
     """
     ranks = as_written_table(_ranks_of_values(rows, columns))
+    n_values = dict(ranks.groupBy("column_index").count().collect())
     for index, name in enumerate(columns):
-        lookup = ranks.where(f"column_index = {index}").selectExpr(
-            f"value AS {name}", f"rank AS {name}_rank"
-        )
-        rows = rows.join(lookup, name)
+        counted = ranks.where(f"column_index = {index}").withColumnRenamed("value", name)
+        lookup = counted.selectExpr(name, f"rank AS {name}_rank")
+        if n_values.get(index, 0) <= BROADCAST_VALUES:
+            rows = rows.join(F.broadcast(lookup), name)
+        else:
+            common = HotKeys.of_counts(counted, [name])
+            salted = common.split(rows, row_keys)
+            rows = salted.join(common.copy(lookup), [name, "salt"]).drop("salt")
     return _matrices(rows, [], {"all": columns}).drop("measure")
 
 
@@ -55,10 +75,9 @@ def _ranks_of_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     values = ", ".join(f"double({name})" for name in columns)
     order = ["column_index", "value"]
-    counts = rows.selectExpr(f"posexplode(array({values})) AS (column_index, value)")
-    counts = counts.groupBy(*order).agg(F.count("*").alias("ties"))
-    counted_off = running_total(counts, order, F.col("ties"), "last_rank")
-    return counted_off.selectExpr(*order, "last_rank - (ties - 1) / 2 AS rank")
+    melted = rows.selectExpr(f"posexplode(array({values})) AS (column_index, value)")
+    counted_off = running_total(melted.groupBy(*order).count(), order, F.col("count"), "last_rank")
+    return counted_off.selectExpr(*order, "count", "last_rank - (count - 1) / 2 AS rank")
 
 
 def _matrices(

@@ -44,17 +44,19 @@ def case_lags(features: DataFrame, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
     return lagged_correlations(days, "country", "mobility", "new_cases", max_lag)
 
 
-def pooled_case_matrices(features: DataFrame) -> DataFrame:
-    """Both matrices of mobility against cases over all entities and days together."""
-    columns = _MEASURES["confirmed"]
-    days = _with_settled_ties(without_corrections(features)).select(*columns)
-    return pooled_correlations(checkpoint(days), columns)
+def pooled_case_matrices(place_features: DataFrame) -> DataFrame:
+    """Both matrices of mobility against cases over all places and days together."""
+    keys, columns = ["uid", "report_date"], _MEASURES["confirmed"]
+    days = _with_settled_ties(without_corrections(place_features)).select(*keys, *columns)
+    return pooled_correlations(checkpoint(days), columns, keys)
 
 
 def category_matrices(report: DataFrame) -> DataFrame:
     """Both matrices of the six mobility categories, over the rows that have them all."""
-    values = report.selectExpr(*(f"{column} AS {name}" for name, column in PERCENT_COLUMNS.items()))
-    return pooled_correlations(values.dropna(), MOBILITY_CATEGORIES)
+    keys = ["place_id", "report_date"]
+    named = [f"{column} AS {name}" for name, column in PERCENT_COLUMNS.items()]
+    complete = report.selectExpr(*keys, *named).dropna(subset=MOBILITY_CATEGORIES)
+    return pooled_correlations(complete, MOBILITY_CATEGORIES, keys)
 
 
 def _with_settled_ties(features: DataFrame) -> DataFrame:

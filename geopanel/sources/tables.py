@@ -28,6 +28,11 @@ TABLE_NAMES = (
 Inputs = str | Mapping[str, str]
 
 
+def is_csv(path: str) -> bool:
+    """Whether a table's path names CSV. Any other is taken for Parquet."""
+    return path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
+
+
 def read_published_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read header CSV as text, dropping lines with too few or too many fields.
 
@@ -118,7 +123,7 @@ class RawTables:
 
     def _read(self, table: str, required: Iterable[str]) -> DataFrame:
         path = self.path(table)
-        is_csv = path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
-        rows = read_published_csv(self.spark, path) if is_csv else self.spark.read.parquet(path)
+        read = partial(read_published_csv, self.spark) if is_csv(path) else self.spark.read.parquet
+        rows = read(path)
         require_columns(rows, required, table)
         return rows

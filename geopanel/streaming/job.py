@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from geopanel import storage
 from geopanel.sources.keyed_table import KeyedTable
-from geopanel.sources.tables import Inputs, RawTables
+from geopanel.sources.tables import Inputs, RawTables, is_csv
 
 # A backlog is worked off in batches of this many files, so a stop loses only so much work.
 FILES_PER_BATCH = 10_000
@@ -21,6 +21,8 @@ def file_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that appear in a folder, or one file, as a stream of a declared schema."""
+    if is_csv(path):
+        raise ValueError(f"Streams read Parquet, not {path}")
     if storage.is_file(spark, path):
         # The source takes a plain path for a folder, but a pattern with one match reaches a file.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation
 
+from geopanel.operators.stats import correlation
 from geopanel.operators.stats.correlation import (
     entity_correlations,
     lagged_correlations,
@@ -51,21 +52,24 @@ def test_matrices_per_entity(spark, sample):
         assert_matrices([row for row in rows if row.k == key], group)
 
 
-def test_pooled_matrices_without_any_broadcast(spark, sample):
+def test_pooled_matrices_without_broadcast_ranks(spark, sample, monkeypatch):
+    monkeypatch.setattr(correlation, "BROADCAST_VALUES", 0)
+    repeated = pd.concat([sample] * 100, ignore_index=True).reset_index()
     distributed = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }
     with settings(spark, distributed):
-        rows = pooled_correlations(spark.createDataFrame(sample), COLUMNS).collect()
-    assert_matrices(rows, sample)
+        rows = pooled_correlations(spark.createDataFrame(repeated), COLUMNS, ["index"]).collect()
+    assert_matrices(rows, repeated)
 
 
 def test_spearman_agrees_with_mllib(spark):
     pairs = table(spark, "x long, y long", zip(range(6), [2, 3, 3, 8, 9, 17]))
     vectors = VectorAssembler(inputCols=["x", "y"], outputCol="v").transform(pairs)
     expected = Correlation.corr(vectors, "v", "spearman").first()[0][0, 1]
-    found = pooled_correlations(pairs, ["x", "y"]).where("method = 'spearman' AND col_a < col_b")
+    matrices = pooled_correlations(pairs, ["x", "y"], row_keys=["x"])
+    found = matrices.where("method = 'spearman' AND col_a < col_b")
     assert found.first().coefficient == pytest.approx(expected)
 
 
