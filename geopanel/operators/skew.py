@@ -19,6 +19,8 @@ from geopanel.storage import checkpoint
 ROWS_PER_SALT = 10_000
 # Bounds the broadcast list. A key that misses it holds less than one row in this many.
 MAX_HOT_KEYS = 100_000
+# A key no longer than this many tile sides is done sooner than it is found and split.
+_UNTILED_SIDES = 5
 # A Parquet file up to this size may well be a single row group, which only one task can read.
 _UNSPLIT_SCAN_BYTES = 128 << 20
 
@@ -101,7 +103,7 @@ def tiled_join(
     A known bound on the rows of any one key, ``max_key_rows``, can spare the search for hot keys.
     """
     tile = [key]
-    if max_key_rows > tile_rows:
+    if max_key_rows > _UNTILED_SIDES * tile_rows:
         hot_left = HotKeys.of(left, [key], tile_rows)
         hot_right = HotKeys.of(right, [key], tile_rows)
         left = hot_right.copy(hot_left.split(left, left_by, "left_salt"), "right_salt")

@@ -19,7 +19,7 @@ PATCH_SIDE_KM = 0.5
 # A cube with more points is split into several patches, which bounds the size of a row.
 POINTS_PER_PATCH = 500
 # A grid cell with more patches is split over several tasks.
-PATCHES_PER_TILE = 10_000
+PATCHES_PER_TILE = 2_000
 # Widens every bounding sphere, so that floating-point error can never rule out a true pair.
 _MARGIN_KM = 1e-6
 _AXES = ("x", "y", "z")

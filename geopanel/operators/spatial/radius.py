@@ -16,6 +16,7 @@ from geopanel.operators.spatial.patches import (
     patch_pairs,
     valid_points,
 )
+from geopanel.storage import checkpoint
 
 # Aggregates that give the same result when applied again to partial results, by column name.
 Mergeable = Mapping[str, Callable[[str], Column]]
@@ -39,7 +40,7 @@ def radius_totals(points: DataFrame, max_km: int, totals: Mergeable) -> DataFram
     cost far less than their number of pairs, and no pair is ever shuffled.
     """
     partners = _partners(_positions(points, *totals), max_km, totals)
-    return partners.groupBy("id").agg(
+    return partners.groupBy("one.id").agg(
         *(total(f"other.{name}").alias(name) for name, total in totals.items())
     )
 
@@ -47,10 +48,21 @@ def radius_totals(points: DataFrame, max_km: int, totals: Mergeable) -> DataFram
 def radius_clusters(points: DataFrame, max_km: int) -> DataFrame:
     """Each valid point's ``component``, the lowest ``id`` that a chain of partners leads to.
 
-    ``component_size`` counts the points that share it. The ids must be whole numbers.
+    ``component_size`` counts the points that share it. The ids must be whole numbers. Each point
+    first joins its lowest partner, its anchor, and only the links between different anchors are
+    kept. So the graph grows with the points rather than with their pairs.
     """
     positions = _positions(points)
-    links = _partners(positions, max_km, {}).selectExpr("id AS src", "other.id AS dst")
+    lowest = radius_totals(positions.selectExpr("*", "id AS anchor"), max_km, {"anchor": F.min})
+    anchors = lowest.withColumn("anchor", F.least("id", "anchor"))
+    anchored = checkpoint(positions.join(anchors, "id"))
+    between_anchors = (
+        _partners(anchored, max_km, {"anchor": F.min})
+        .select("one.anchor", "other.anchor")
+        .toDF("src", "dst")
+        .where("src <> dst")
+    )
+    links = between_anchors.distinct().union(anchored.select("id", "anchor"))
     return connected_components(positions.select("id"), links)
 
 
@@ -64,10 +76,10 @@ def _pairs_within(patches: DataFrame, max_km: int) -> DataFrame:
 
 
 def _partners(positions: DataFrame, max_km: int, totals: Mergeable) -> DataFrame:
-    """Each ``id`` with every ``other``: one partner, or the delegate of a patch of partners.
+    """Each point ``one`` with every ``other``: a partner, or the delegate of a patch of partners.
 
-    A delegate has its patch's lowest id and its totals. Since the two patches then see each
-    other's delegates, linking points to delegates connects the same points as linking all pairs.
+    A delegate carries its patch's totals. Since the two patches then see each other's delegates,
+    linking points to delegates connects the same points as linking all pairs.
     """
     own = {"id": F.min, "lat": F.min, "lon": F.min, **totals}
     delegate = F.struct(*(total(name).alias(name) for name, total in own.items()))
@@ -79,5 +91,5 @@ def _partners(positions: DataFrame, max_km: int, totals: Mergeable) -> DataFrame
             "explode(if(all_pair, array(b.delegate), b.members)) AS other",
         )
         .where(F.col("all_pair") | member_distance().between(1, max_km - 1))
-        .select("one.id", "other")
+        .select("one", "other")
     )
