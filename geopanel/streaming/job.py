@@ -1,6 +1,7 @@
 """What all streaming jobs share: file sources, a checkpoint and an idempotent sink."""
 
 import re
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from typing import ClassVar
@@ -15,6 +16,8 @@ from geopanel.sources.tables import Inputs, RawTables, is_csv
 
 # A backlog is worked off in batches of this many files, so a stop loses only so much work.
 FILES_PER_BATCH = 10_000
+# PySpark sets up its callbacks at the first foreachBatch, which two threads must not do at once.
+_START_LOCK = threading.Lock()
 
 
 def file_stream(
@@ -70,14 +73,14 @@ class StreamJob(ABC):
             for name, schema in self.SOURCES.items()
         ]
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.plan(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", storage.child_path(self.folder, "checkpoint"))
-            .foreachBatch(self.apply)
             .trigger(**trigger)
-            .start()
         )
+        with _START_LOCK:
+            return writer.foreachBatch(self.apply).start()
 
     def catch_up(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Process all files that have arrived since the last run, and return the result."""

@@ -1,13 +1,15 @@
-"""A roughened copy of the test tables, and DuckDB views on it."""
+"""A roughened copy of the test tables, DuckDB views on it, and the queries' results."""
 
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from geopanel.catalog import catalog
 from geopanel.sources.tables import TABLE_NAMES
 from tests.support import duckdb_over
 
@@ -47,3 +49,37 @@ def data(tmp_path_factory) -> str:
 def duck(data):
     with duckdb_over(data) as connection:
         yield connection
+
+
+@pytest.fixture(scope="module")
+def start_all(request):
+    """Start ``work(name)`` for each of the module's selected tests with a ``name`` parameter.
+
+    On small tables a query mostly waits for its own planning, so several at once take little longer
+    than one. Each test then waits for its own future.
+    """
+    names = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and "name" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield lambda work: {name: pool.submit(work, name) for name in dict.fromkeys(names)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def pending_results(spark, data, start_all):
+    def run(name):
+        result = catalog()[name](spark, data)
+        # Reading it again later repeats only the last stage.
+        result.toArrow()
+        return result
+
+    return start_all(run)
+
+
+@pytest.fixture
+def result(pending_results, name):
+    """The result of the query that the test's ``name`` parameter names."""
+    return pending_results[name].result()

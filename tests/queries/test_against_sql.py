@@ -1,10 +1,8 @@
 """Every query that plain SQL can state returns what that SQL returns."""
 
-import pytest
-
 from geopanel import plain_sql
 from geopanel.catalog import catalog
-from tests.support import assert_same_table, plan_of, sql_result
+from tests.support import assert_same_table, for_queries, plan_of, sql_result
 
 # Streams are compared with their SQL in test_streaming, under harder conditions.
 BATCH_QUERIES = [
@@ -13,9 +11,9 @@ BATCH_QUERIES = [
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", BATCH_QUERIES)
-def test_query_equals_its_sql(spark, data, duck, name):
-    result, expected = catalog()[name](spark, data), sql_result(duck, name)
+@for_queries(*BATCH_QUERIES)
+def test_query_equals_its_sql(result, duck, name):
+    expected = sql_result(duck, name)
     assert expected.num_rows > 0
     assert_same_table(result.toArrow(), expected)
     plan = plan_of(result)

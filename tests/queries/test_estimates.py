@@ -4,12 +4,10 @@ import numpy as np
 import pytest
 
 from geopanel.plain_sql import statement
-from geopanel.plans.links.queries import link_pagerank, link_two_hop_reach
 from geopanel.plans.proximity.queries import country_centrality
 from geopanel.plans.statistics.distributions import monthly_place_counts
-from geopanel.plans.statistics.queries import incidence_quantiles, reporting_places_estimate
 from tests import brute_force
-from tests.support import rows_of, stored_csv
+from tests.support import for_queries, rows_of, stored_csv
 
 
 def test_country_centrality_and_its_listings(spark, data, duck, tmp_path):
@@ -21,27 +19,30 @@ def test_country_centrality_and_its_listings(spark, data, duck, tmp_path):
     assert list(stored_csv(tmp_path / "centrality_by_name").country) == sorted(ranks)[:10]
 
 
-def test_link_pagerank(spark, data, duck):
+@for_queries("link_pagerank")
+def test_link_pagerank(result, duck):
     expected = brute_force.pagerank(duck.sql(statement("link_edges")).fetchall())
-    assert dict(link_pagerank(spark, data).collect()) == pytest.approx(expected, rel=0.0014)
+    assert dict(result.collect()) == pytest.approx(expected, rel=0.0014)
 
 
-def test_link_two_hop_reach(spark, data, duck):
+@for_queries("link_two_hop_reach")
+def test_link_two_hop_reach(result, duck):
     edges = duck.sql(statement("link_edges")).fetchall()
     near, far = (brute_force.within_hops(edges, hops) for hops in (1, 2))
-    assert rows_of(link_two_hop_reach(spark, data)) == [
+    assert rows_of(result) == [
         (uid, len(near[uid]), pytest.approx(len(far[uid]), rel=0.1)) for uid in sorted(near)
     ]
 
 
-def test_incidence_quantiles(spark, data, duck):
+@for_queries("incidence_quantiles")
+def test_incidence_quantiles(result, duck):
     values = duck.sql(f"""
         SELECT report_date, list(confirmed::DOUBLE * 1000 / population)
         FROM ({statement("current_reports")}) JOIN place_lookup USING (uid)
         WHERE confirmed IS NOT NULL AND population > 0
         GROUP BY report_date""").fetchall()
     by_day = {day: np.sort(incidences) for day, incidences in values}
-    quantiles = incidence_quantiles(spark, data).collect()
+    quantiles = result.collect()
     assert len(quantiles) == 4 * len(by_day)
     for day, percent_point, n, value in quantiles:
         positions = 1 + np.flatnonzero(by_day[day] == value)
@@ -49,14 +50,15 @@ def test_incidence_quantiles(spark, data, duck):
         assert np.abs(positions - n * percent_point / 100).min() <= n / 1000 + 1
 
 
-def test_reporting_places_estimate(spark, data, duck):
+@for_queries("reporting_places_estimate")
+def test_reporting_places_estimate(result, duck):
     exact = duck.sql(f"""
         SELECT cc, date_trunc('month', report_date)::DATE AS month_start, count(*),
                count(DISTINCT place_id)
         FROM ({statement("mobility_totals")})
         WHERE COLUMNS(['cc', 'place_id', 'report_date', 'total']) IS NOT NULL
         GROUP BY month_start, ROLLUP (cc)""").fetchall()
-    estimates = {row[:2]: row[2:] for row in reporting_places_estimate(spark, data).collect()}
+    estimates = {row[:2]: row[2:] for row in result.collect()}
     assert estimates == {row[:2]: (row[2], pytest.approx(row[3], rel=0.1)) for row in exact}
 
 

@@ -8,7 +8,7 @@ from geopanel.plans.defaults import FOCUS_COUNTRY, REG_PARAMS
 from geopanel.plans.models import linear, queries, search
 from geopanel.plans.models.samples import FEATURES
 from tests import brute_force
-from tests.support import rows_of, sql_result, table
+from tests.support import for_queries, rows_of, sql_result, table
 
 SAMPLE = "label double, mobility double, mobility_week double, mobility_month double"
 
@@ -45,17 +45,19 @@ def ridge_errors(train: pd.DataFrame, test: pd.DataFrame, reg_param: float) -> d
     return brute_force.errors(y, brute_force.predict(brute_force.ridge(*xy(train), reg_param), x))
 
 
-def test_ridge_fit(spark, data, samples):
+@for_queries("ridge_fit")
+def test_ridge_fit(result, samples):
     x, y = xy(samples[~samples.is_test])
-    fits = queries.ridge_fit(spark, data).collect()
+    fits = result.collect()
     assert sorted(fit[:2] for fit in fits) == [(reg, len(y)) for reg in REG_PARAMS]
     for fit in fits:
         assert weights(fit) == pytest.approx(brute_force.ridge(x, y, fit.reg_param), rel=1e-9)
 
 
-def test_poisson_fit(spark, data, samples):
+@for_queries("poisson_fit")
+def test_poisson_fit(result, samples):
     x, y = xy(samples[~samples.is_test])
-    (fit,) = queries.poisson_fit(spark, data).collect()
+    (fit,) = result.collect()
     mean = np.exp(brute_force.predict(weights(fit), x))
     assert fit.n_train == len(y)
     assert brute_force.score_imbalance(weights(fit), x, y) < 1e-10
@@ -63,11 +65,10 @@ def test_poisson_fit(spark, data, samples):
     assert fit.deviance == pytest.approx(deviance)
 
 
-@pytest.mark.parametrize(
-    ("query", "size"), [(queries.linear_grid_search, 9), (queries.glm_grid_search, 36)]
-)
-def test_grid_search(spark, data, samples, query, size):
-    candidates, expected = query(spark, data).collect(), ridge_scores(samples)
+@for_queries("linear_grid_search", "glm_grid_search")
+def test_grid_search(result, name, samples):
+    candidates, expected = result.collect(), ridge_scores(samples)
+    size = 9 if name == "linear_grid_search" else 36
     assert len({candidate[:-2] for candidate in candidates}) == len(candidates) == size
     (best,) = (candidate for candidate in candidates if candidate.is_best)
     assert best.cv_rmse == min(candidate.cv_rmse for candidate in candidates)
@@ -76,14 +77,14 @@ def test_grid_search(spark, data, samples, query, size):
         assert candidate.cv_rmse == pytest.approx(expected[candidate.reg_param], rel=closeness)
 
 
-@pytest.mark.parametrize("query", [queries.case_regression, queries.case_regression_all_countries])
-def test_tuned_models_on_held_out_rows(spark, data, samples, query):
-    is_pooled = query is queries.case_regression_all_countries
+@for_queries("case_regression", "case_regression_all_countries")
+def test_tuned_models_on_held_out_rows(result, name, samples):
+    is_pooled = name == "case_regression_all_countries"
     rows = samples if is_pooled else samples[samples.country == FOCUS_COUNTRY]
     train, test, scores = rows[~rows.is_test], rows[rows.is_test], ridge_scores(rows)
     reg_param = min(scores, key=scores.get)
     errors = ridge_errors(train, test, reg_param)
-    (found,) = query(spark, data).collect()
+    (found,) = result.collect()
     assert found[:6] == pytest.approx(
         (len(train), len(test), reg_param, scores[reg_param], errors["mae"], errors["r2"]), rel=1e-9
     )
@@ -100,7 +101,8 @@ def test_nothing_is_reported_without_every_fold_and_test_rows(spark, folds, coun
     assert rows_of(search.compare_tuned_models(few)) == [(*counts, *[None] * 11)]
 
 
-def test_holdout_predictions_and_their_errors_by_country(spark, data, samples):
+@for_queries("holdout_metrics_by_country")
+def test_holdout_predictions_and_their_errors_by_country(result, spark, data, samples):
     scores, test = ridge_scores(samples), samples[samples.is_test]
     model = brute_force.ridge(*xy(samples[~samples.is_test]), min(scores, key=scores.get))
     predictions = queries.holdout_predictions(spark, data)
@@ -111,7 +113,7 @@ def test_holdout_predictions_and_their_errors_by_country(spark, data, samples):
     assert scored.poisson_prediction.mean() == pytest.approx(scored.label.mean(), rel=0.25)
 
     by_country = dict(list(scored.groupby("country")))
-    metrics = queries.holdout_metrics_by_country(spark, data).collect()
+    metrics = result.collect()
     assert len(metrics) == 2 * len(by_country)
     for country, name, n_test, *errors in metrics:
         rows = by_country[country]
@@ -129,9 +131,10 @@ def test_saved_models_score_like_the_tuned_ones(spark, data, samples, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == ["linear_model", "poisson_model"]
 
 
-def test_ridge_per_country(spark, data, samples):
+@for_queries("ridge_per_country")
+def test_ridge_per_country(result, samples):
     groups = {name: rows for name, rows in samples.groupby("country") if rows.fold.nunique() == 3}
-    fits = queries.ridge_per_country(spark, data).collect()
+    fits = result.collect()
     assert sorted(fit.country for fit in fits) == sorted(groups)
     for fit in fits:
         rows = groups[fit.country]
@@ -143,14 +146,15 @@ def test_ridge_per_country(spark, data, samples):
         assert fit[1:] == pytest.approx((*expected, errors["mae"], errors["r2"]))
 
 
-def test_population_aware_regression(spark, data, duck, samples):
+@for_queries("population_aware_regression")
+def test_population_aware_regression(result, duck, samples):
     people = sql_result(duck, "latest_country_rows").select(["country", "population"]).to_pandas()
     rows = samples.merge(people[people.population > 0])
     train, test = rows[~rows.is_test], rows[rows.is_test]
     model = brute_force.ridge(*xy(train.assign(label=train.label * 1e6 / train.population)), 0.1)
     x, y = xy(test)
     scaled = brute_force.errors(y, brute_force.predict(model, x) * test.population.to_numpy() / 1e6)
-    assert rows_of(queries.population_aware_regression(spark, data)) == [
+    assert rows_of(result) == [
         pytest.approx((name, len(train), len(test), errors["mae"], errors["r2"]))
         for name, errors in (("per_million", scaled), ("plain", ridge_errors(train, test, 0.1)))
     ]
@@ -163,31 +167,34 @@ def test_both_population_models_are_listed_even_without_rows(spark):
     ]
 
 
-def test_forward_backtest(spark, data, samples):
+@for_queries("forward_backtest")
+def test_forward_backtest(result, samples):
     months = samples.report_date.map(lambda day: day.replace(day=1))
     expected = []
     for month in sorted(set(months))[1:]:
         train, test = samples[months < month], samples[months == month]
         errors = map(pytest.approx, ridge_errors(train, test, 0.1).values())
         expected.append((month, len(train), len(test), *errors))
-    assert rows_of(queries.forward_backtest(spark, data)) == expected
+    assert rows_of(result) == expected
 
 
-def test_tweedie_fit(spark, data, duck, place_days):
+@for_queries("tweedie_fit")
+def test_tweedie_fit(result, duck, place_days):
     people = duck.sql("SELECT uid, population FROM place_lookup WHERE population > 0").df()
     rows = place_days.merge(people)
     x, y = xy(rows.assign(label=rows.label * 1000 / rows.population))
-    (fit,) = queries.tweedie_fit(spark, data).collect()
+    (fit,) = result.collect()
     assert fit.n == len(y)
     assert brute_force.score_imbalance(weights(fit), x, y, power=1.5) < 1e-10
 
 
-def test_poisson_per_place(spark, data, place_days):
+@for_queries("poisson_per_place")
+def test_poisson_per_place(result, place_days):
     groups = {
         uid: xy(rows)
         for uid, rows in place_days.groupby("uid")
         if ((rows.label > 0) & (rows.mobility != 0)).sum() >= 30
     }
-    fits = queries.poisson_per_place(spark, data).collect()
+    fits = result.collect()
     assert sorted(fit[:2] for fit in fits) == [(uid, len(y)) for uid, (_, y) in groups.items()]
     assert max(brute_force.score_imbalance(weights(fit), *groups[fit.uid]) for fit in fits) < 1e-9

@@ -1,6 +1,7 @@
 """Streams give their SQL's result whatever the arrival order, batch sizes and restarts."""
 
 from datetime import UTC, datetime
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -38,9 +39,9 @@ def at(hour: int) -> datetime:
     return datetime(2020, 8, 1, hour, tzinfo=UTC)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_shuffled_arrival_with_a_replayed_batch(spark, data, duck, tmp_path, name):
-    job, inbox, output = JOBS[name], tmp_path / "inbox", str(tmp_path / "output")
+def run_shuffled_with_a_stop(spark, data: str, folder: Path, name: str) -> pa.Table:
+    """Deliver the tables in three random parts, and stop once after writing the second."""
+    job, inbox, output = JOBS[name], folder / name, str(folder / "output")
     deliver(inbox, "place_lookup", pq.read_table(f"{data}/place_lookup.parquet"))
     for source in job.SOURCES:
         rows = pq.read_table(f"{data}/{source}.parquet")
@@ -55,8 +56,18 @@ def test_shuffled_arrival_with_a_replayed_batch(spark, data, duck, tmp_path, nam
 
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         StopsBeforeItsCommit(spark, str(inbox), output).catch_up(files_per_batch=1)
-    result = catalog()[name](spark, str(inbox), output)
-    assert_same_table(result.toArrow(), sql_result(duck, name))
+    return catalog()[name](spark, str(inbox), output).toArrow()
+
+
+@pytest.fixture(scope="module")
+def troubled_runs(spark, data, start_all, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streams")
+    return start_all(partial(run_shuffled_with_a_stop, spark, data, folder))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_shuffled_arrival_with_a_replayed_batch(troubled_runs, duck, name):
+    assert_same_table(troubled_runs[name].result(), sql_result(duck, name))
 
 
 def test_a_single_file_is_a_stream_and_reports_without_a_key_are_kept_apart(spark, data, duck):

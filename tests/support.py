@@ -9,6 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +17,11 @@ from pyspark.sql.types import StructType
 from geopanel.plain_sql import statement
 
 
+def for_queries(*names: str) -> pytest.MarkDecorator:
+    """Run a test once for each query, which it gets through the ``result`` fixture."""
+    return pytest.mark.parametrize("name", names)
+
+
 def day(number: int) -> date:
     """A day of 2020, counted from 1 March."""
     return date(2020, 3, 1) + timedelta(days=number - 1)
