@@ -69,8 +69,10 @@ def melt_blanked_days(feeds: Feeds, ids: Sequence[str]) -> DataFrame:
 
 def melt_last_days(feeds: Feeds, ids: Sequence[str]) -> DataFrame:
     """Like ``melt_days``, but only for each wide row's last day with a non-null cell."""
-    last = "array_max(transform(cells, (cell, i) -> if(cell IS NULL, NULL, i))) AS last"
-    of_last_day = "explode(filter(sequence(0, last), i -> days[i] = days[last])) AS i"
+    search = "array_max(transform(cells, (cell, i) -> if(cell IS NULL, NULL, i)))"
+    last = f"if(try_element_at(cells, -1) IS NULL, {search}, size(cells) - 1) AS last"
+    # Two headers can spell the same day.
+    of_last_day = "explode(sequence(int(array_position(days, days[last])) - 1, last)) AS i"
     found = _pack(feeds, ids).selectExpr("*", last).selectExpr("*", of_last_day)
     return found.selectExpr(*ids, "feed", "days[i] AS report_date", "cells[i] AS cell")
 
