@@ -5,6 +5,8 @@ import pytest
 from geopanel.catalog import catalog
 from geopanel.cli import main
 from geopanel.operators.schema import SchemaError
+from geopanel.plans.mobility.queries import country_daily_series
+from geopanel.sources.schemas import PERCENT_COLUMNS
 from geopanel.sources.tables import read_published_csv
 from tests.support import day, rows_of, stored_csv
 
@@ -56,6 +58,21 @@ def test_the_panel_from_five_published_files(spark, published, capsys):
     assert list(stored_csv(output / "most_populous").cc) == ["AA", "NA"]
 
 
+def test_features_from_a_published_mobility_report(spark, published):
+    header = ",".join(["country_region_code", "country_region", "date", *PERCENT_COLUMNS.values()])
+    lines = [
+        "AA,Alpha,2020-03-02,-1,-2,-3,-4,-5,6",
+        "AA,Republic of Alpha,2020-03-02,-0.5,0,0,0,0,0",
+        "AA,Alpha,2020-03-01,-9,,-9,-9,-9,9",
+    ]
+    (published / "mobility_report.csv").write_text("\n".join([header, *lines]))
+    series = country_daily_series(spark, str(published), focus="Alpha")
+    assert rows_of(series.select("pos", "mobility", "mobility_week", "confirmed_change")) == [
+        (1, -4.75, -2.375, 5),
+        (2, 0.0, 0.0, 0),
+    ]
+
+
 def test_tables_can_lie_anywhere_and_parameters_become_options(spark, published, capsys):
     lookup = f"place_lookup={published / 'place_lookup.csv'}"
     main(["most_populous_countries", "--table", lookup, "--k", "1"], spark)
@@ -70,6 +87,9 @@ def test_missing_tables_and_columns_fail_clearly(spark, published):
     (published / "deaths_series.csv").write_text("Nation,3/1/20\nAlpha,1\n")
     with pytest.raises(SchemaError, match="deaths_series lacks .* country_region"):
         main(["case_panel_merge", "--input", str(published)], spark)
+    (published / "deaths_series.csv").write_text("Country/Region,1 March\nAlpha,1\n")
+    with pytest.raises(SchemaError, match="deaths_series has no day column"):
+        main(["case_panel_merge", "--input", str(published)], spark)
 
 
 def test_malformed_lines_are_dropped_whichever_columns_are_read(spark, tmp_path):

@@ -32,7 +32,8 @@ FILE_NUMBERS = count()
 def deliver(inbox: Path, name: str, rows: pa.Table) -> None:
     folder = inbox / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{next(FILE_NUMBERS)}.parquet")
+    pq.write_table(rows, folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{next(FILE_NUMBERS)}.parquet")
 
 
 def at(hour: int) -> datetime:
@@ -92,6 +93,26 @@ def test_withdrawals_move_the_first_death_and_then_remove_it(spark, tmp_path):
     assert after(3, {3: None}) == []
 
 
+def test_a_running_stream_takes_in_a_revision_to_unknown_counts(spark, tmp_path):
+    def report(hour, deaths):
+        filed = (hour, 7, day(1), at(hour), 10, deaths, 0)
+        deliver(tmp_path, "daily_reports", arrow_table(DAILY_REPORTS, [filed]))
+
+    report(1, deaths=2)
+    job = reports.GlobalRates(spark, str(tmp_path))
+    query = job.start(interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert rows_of(job.result()) == [(day(1), 1, 10, 2, 0, 0.2, 0.0)]
+        report(2, deaths=None)
+        # The first wait can end on a look at the folder that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert rows_of(job.result()) == [(day(1), 1, 10, None, 0, None, 0.0)]
+    finally:
+        query.stop()
+
+
 def test_an_empty_reissue_removes_a_file_even_if_the_older_issue_comes_last(spark, tmp_path):
     job = series_files.SeriesFiles(spark, str(tmp_path))
 
