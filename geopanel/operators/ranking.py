@@ -10,6 +10,9 @@ from geopanel.storage import checkpoint
 
 Order = Sequence[Column | str]
 
+# monotonically_increasing_id counts a partition's rows in this many low bits, below its number.
+_ROW_NUMBER_BITS = 33
+
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows, numbered from 1 in ``pos``. Only those ``k`` meet in one task."""
@@ -45,14 +48,22 @@ def running_total(rows: DataFrame, order: Order, amount: Column, name: str) -> D
     are pinned by a checkpoint before both steps read them.
     """
     ranged = checkpoint(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
-    totals = dict(ranged.groupBy("range").agg(F.sum(amount)).collect())
-    starts = accumulate((totals.get(i) or 0 for i in range(max(totals, default=0))), initial=0)
-    start = F.get(F.expr(f"array({', '.join(f'{total}L' for total in starts)})"), "range")
+    start = _total_of_earlier_ranges(ranged, F.col("range"), amount)
     so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return ranged.withColumn(name, start + F.sum(amount).over(so_far)).drop("range")
 
 
 def number_rows(rows: DataFrame, order: Order, position_type: str = "bigint") -> DataFrame:
-    """All rows, numbered from 1 in a leading column ``pos``."""
-    numbered = running_total(rows, order, F.lit(1), "pos")
-    return numbered.select(F.col("pos").cast(position_type), *rows.columns)
+    """All rows, numbered from 1 in a leading column ``pos``, at the cost of one parallel sort."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = checkpoint(ordered.withColumn("pos", F.monotonically_increasing_id()))
+    range_number = F.shiftright("pos", _ROW_NUMBER_BITS).cast("int")
+    start = _total_of_earlier_ranges(ranged, range_number, F.lit(1))
+    position = start + F.col("pos") % (1 << _ROW_NUMBER_BITS) + 1
+    return ranged.select(position.cast(position_type).alias("pos"), *rows.columns)
+
+
+def _total_of_earlier_ranges(ranged: DataFrame, range_number: Column, amount: Column) -> Column:
+    totals = dict(ranged.groupBy(range_number).agg(F.sum(amount)).collect())
+    starts = accumulate((totals.get(i) or 0 for i in range(max(totals, default=0))), initial=0)
+    return F.get(F.expr(f"array({', '.join(f'{total}L' for total in starts)})"), range_number)

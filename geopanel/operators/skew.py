@@ -17,6 +17,8 @@ from geopanel.session import task_count
 from geopanel.storage import checkpoint
 
 ROWS_PER_SALT = 10_000
+# The most rows of a table with a few columns of bounded width that are sent to every executor.
+BROADCAST_ROWS = 250_000
 # Bounds the broadcast list. A key that misses it holds less than one row in this many.
 MAX_HOT_KEYS = 100_000
 # A key no longer than this many tile sides is done sooner than it is found and split.
@@ -89,6 +91,22 @@ def salted_join(
     return hot.split(skewed, by).join(hot.copy(other), [*keys, "salt"], how).drop("salt")
 
 
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``salted_join``, but ``rows`` stay in place if a count shows ``table`` to be small."""
+    pinned = checkpoint(table)
+    if pinned.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(pinned), list(keys), how)
+    return salted_join(rows, pinned, keys, by, how)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A narrow ``table``, computed once and marked for broadcast if its count allows that."""
+    pinned = checkpoint(table)
+    return F.broadcast(pinned) if pinned.count() <= BROADCAST_ROWS else pinned
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,

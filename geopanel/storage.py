@@ -31,8 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="geopanel-")
-    file_system, location = _resolve(spark, folder)
-    if not f"{in_use}/".startswith(f"{file_system.makeQualified(location).toString()}/"):
+    if not f"{in_use}/".startswith(f"{qualified(spark, folder)}/"):
         context.setCheckpointDir(folder)
     return folder
 
@@ -88,6 +87,12 @@ def child_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, so that it means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _resolve(spark, path)
