@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from geopanel.llm.batches import as_objects, map_texts, whole_text
 from geopanel.llm.html.tokens import (
+    ARTICLE,
     CHROME,
     CHROME_WORD,
     LINK_WORD,
+    MAIN,
     OUTSIDE_WORD,
     UNMARKED,
     WORD,
@@ -40,6 +42,8 @@ MAX_FEATURES = 2_000
 _PRIOR_OF_WORDS = {WORD: 0.9, LINK_WORD: 0.15, OUTSIDE_WORD: 0.001, CHROME_WORD: 0.001}
 _PRIOR_OF_PROSE_TAGS, _PRIOR_OF_OTHER_TAGS = 0.9, 0.1
 _PRIOR_TOKENS = 20
+# Where a page itself marks its content, a tag is weaker evidence that the content ends.
+_TAG_COST_BY_ZONE = {UNMARKED: 1.0, MAIN: 0.2, ARTICLE: 0.02}
 _PROSE_TAGS = frozenset(
     "a abbr b blockquote br cite code dd del dl dt em figcaption figure h1 h2 h3 h4 h5 h6 i img "
     "ins li mark ol p pre q s small span strong sub sup table tbody td th thead tr u ul wbr".split()
@@ -59,7 +63,11 @@ class TokenWeights:
     def extract(self, html: str) -> str:
         """The text of the best-scoring region of one page."""
         tokens = tokenize(html)
-        return as_text(tokens[best_region(self.of(each.feature) * each.count for each in tokens)])
+        return as_text(tokens[best_region(map(self._score, tokens))])
+
+    def _score(self, token: Token) -> float:
+        times = _TAG_COST_BY_ZONE[token.zone] if is_tag(token.feature) else token.count
+        return times * self.of(token.feature)
 
 
 def best_region(scores: Iterable[float]) -> slice:

@@ -70,12 +70,7 @@ def tokenize(html: str) -> list[Token]:
     page.add_text(html[position:])
 
     trusted = content_zone(page.tokens)
-    return [
-        token._replace(feature=OUTSIDE_WORD)
-        if token.zone < trusted and token.feature in (WORD, LINK_WORD)
-        else token
-        for token in page.tokens
-    ]
+    return [_seen_from(trusted, token) for token in page.tokens]
 
 
 def content_zone(tokens: list[Token]) -> int:
@@ -109,6 +104,13 @@ def as_text(tokens: list[Token]) -> str:
     return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
 
 
+def _seen_from(trusted: int, token: Token) -> Token:
+    """Words beyond the trusted zone are marked as outside, and zones within it mean no more."""
+    if token.zone < trusted and token.feature in (WORD, LINK_WORD):
+        return token._replace(feature=OUTSIDE_WORD)
+    return token._replace(zone=trusted) if token.zone > trusted else token
+
+
 class _Page:
     """The tokens so far, and the elements that are open after them, each with its zone."""
 
@@ -150,8 +152,8 @@ class _Page:
         text = None if name in _BLOCKS else ""
         if zone != CHROME:
             self.tokens.append(Token(feature, 1, text, zone))
-        elif self._stack[-1][1] != CHROME:
-            self.tokens.append(Token(CHROME_TAG, 1, text, zone))
+        elif (around := self._stack[-1][1]) != CHROME:
+            self.tokens.append(Token(CHROME_TAG, 1, text, around))
 
 
 def _zone(name: str, attributes: str, around: int) -> int:

@@ -121,7 +121,8 @@ LEARNED_KINDS = (
         matches_of(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
         {
             "regex": by_regex(".*", r"(?:000|666|9..)-.*|.*-00-.*|.*-0000"),
-            "context": by_context("security social ssn taxpayer", _NUMBER_CUES),
+            "abbreviation": by_context("itin ssn"),
+            "context": by_context("security social taxpayer", _NUMBER_CUES),
         },
     ),
     Kind(
