@@ -19,11 +19,11 @@ from geopanel.llm.batches import map_texts
 from geopanel.llm.logistic import SparseRows, fit_logistic, sigmoid
 from geopanel.llm.pii.candidates import find_candidates
 from geopanel.llm.pii.kinds import KINDS, Kind
-from geopanel.llm.pii.label_model import estimate_reliabilities, soft_labels
+from geopanel.llm.pii.label_model import aggregate_votes
 from geopanel.operators.ranking import top_k_per_key
 from geopanel.storage import checkpoint
 
-# Above the prior reliability: one vote is enough only from a labeler that others have borne out.
+# So high that one vote is enough only from a labeler that others have borne out.
 THRESHOLD = 0.8
 EXAMPLES_PER_PATTERN = 500
 
@@ -78,10 +78,17 @@ def fit_span_model(
     """
     candidates = checkpoint(_voted_candidates(documents, kinds))
     patterns = sorted(candidates.groupBy("kind", "votes").count().collect())
-    reliabilities = {kind.name: _reliabilities(kind, patterns) for kind in kinds}
+    reliabilities, soft_labels = {}, {}
+    for kind in kinds:
+        own = [row for row in patterns if row.kind == kind.name]
+        votes = np.array([row.votes for row in own]).reshape(len(own), len(kind.labelers))
+        consensus = aggregate_votes(votes, np.array([row["count"] for row in own]))
+        reliabilities[kind.name] = dict(zip(kind.labelers, consensus.reliabilities.tolist()))
+        soft_labels.update(zip(((kind.name, *row.votes) for row in own), consensus.soft_labels))
+
     order = [F.xxhash64("features")]
     drawn = top_k_per_key(candidates, ["kind", "votes"], order, examples_per_pattern)
-    weights = _train(sorted(drawn.collect()), reliabilities)
+    weights = _train(sorted(drawn.collect()), soft_labels)
     return SpanModel(kinds, reliabilities, weights, threshold)
 
 
@@ -145,21 +152,12 @@ def _voted_candidates(documents: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
         ]
         return pa.array(rows, voted)
 
-    return documents.select(map_texts("text", vote, _VOTED).alias("voted")).select(F.inline("voted"))
-
-
-def _reliabilities(kind: Kind, patterns: Sequence[Row]) -> dict[str, float]:
-    own = [row for row in patterns if row.kind == kind.name]
-    votes = np.array([row.votes for row in own]).reshape(len(own), len(kind.labelers))
-    estimates = estimate_reliabilities(votes, np.array([row["count"] for row in own]))
-    return dict(zip(kind.labelers, estimates.tolist()))
+    by_document = documents.select(map_texts("text", vote, _VOTED).alias("voted"))
+    return by_document.select(F.inline("voted"))
 
 
-def _train(
-    examples: Sequence[Row], reliabilities: Mapping[str, Mapping[str, float]]
-) -> dict[int, float]:
-    trust = {kind: np.array(list(values.values())) for kind, values in reliabilities.items()}
-    targets = np.array([soft_labels(np.array([row.votes]), trust[row.kind])[0] for row in examples])
+def _train(examples: Sequence[Row], soft_labels: Mapping[tuple, float]) -> dict[int, float]:
+    targets = np.array([soft_labels[row.kind, *row.votes] for row in examples])
     hashed = np.fromiter(chain.from_iterable(row.features for row in examples), np.int64)
     used, columns = np.unique(hashed, return_inverse=True)
     rows = np.arange(len(examples)).repeat([len(row.features) for row in examples])

@@ -31,17 +31,17 @@ def matches_of(pattern: str) -> Callable[[str], Spans]:
 
 # Gazetteers: common English, French, German and Spanish names, and words that mark other things.
 _GIVEN_NAMES = (
-    "alice andreas anna antonio barbara camille carlos carmen charles claire daniel david elizabeth "
-    "emily emma francisco george hans isabel jacques james jane javier jean jennifer john josé juan "
-    "julia jürgen karen klaus laura linda lucía luis maria marie maría mary michael michel nathalie "
-    "olivia patricia paul peter petra pierre richard robert sabine sarah sophie stefan susan thomas "
-    "ursula william wolfgang"
+    "alice andreas anna antonio barbara camille carlos carmen charles claire daniel david "
+    "elizabeth emily emma francisco george hans isabel jacques james jane javier jean jennifer "
+    "john josé juan julia jürgen karen klaus laura linda lucía luis maria marie maría mary "
+    "michael michel nathalie olivia patricia paul peter petra pierre richard robert sabine sarah "
+    "sophie stefan susan thomas ursula william wolfgang"
 )
 _FAMILY_NAMES = (
     "anderson becker bernard brown clark davis doe dubois dupont durand fernández fischer garcia "
     "garcía gonzález harris hoffmann jackson johnson jones lefebvre leroy lópez martin martínez "
-    "meyer miller moore moreau müller pérez rodríguez schmidt schneider schulz smith sánchez taylor "
-    "thompson wagner walker weber williams wilson"
+    "meyer miller moore moreau müller pérez rodríguez schmidt schneider schulz smith sánchez "
+    "taylor thompson wagner walker weber williams wilson"
 )
 _NOT_PEOPLE = (
     "agency airport avenue bank city college company county foundation hospital inc institute "
@@ -52,11 +52,11 @@ _MAIL_PROVIDERS = "aol gmail gmx hotmail icloud mail outlook proton yahoo"
 _ROLE_ACCOUNTS = "admin info noreply postmaster sales support webmaster"
 
 # Words that tend to stand near a number which is no personal data.
-_NUMBER_CUES = "build invoice isbn item order part release serial sku ticket version"
+_IMPERSONAL = "build invoice isbn item order part release serial sku ticket version"
 
 _MAIL_CONTEXT = by_context("contact correo courriel email mail reach write")
-_CARD_CONTEXT = by_context("amex card carte credit debit karte mastercard tarjeta visa", _NUMBER_CUES)
-_PHONE_CONTEXT = by_context("call cell fax mobile phone tel telefon teléfono téléphone", _NUMBER_CUES)
+_CARD_CONTEXT = by_context("amex card carte credit debit karte mastercard tarjeta visa", _IMPERSONAL)
+_PHONE_CONTEXT = by_context("call cell fax mobile phone tel telefon teléfono téléphone", _IMPERSONAL)
 _CARD_ISSUER = by_regex(r"(?:4|5[1-5]|2[2-7]|3[47]|6011|65).*", r"(\d)(?:[ -]?\1)*")
 _DIGIT = "[0-9]"
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,24}"
@@ -81,7 +81,7 @@ BASE_KINDS = (
         ip_addresses,
         {
             "regex": by_regex(r".*\d\d.*", r"(?:0|127|255)\..*"),
-            "context": by_context("address client host ip login server", _NUMBER_CUES),
+            "context": by_context("address client host ip login server", _IMPERSONAL),
         },
         is_base=True,
     ),
@@ -122,7 +122,7 @@ LEARNED_KINDS = (
         {
             "regex": by_regex(".*", r"(?:000|666|9..)-.*|.*-00-.*|.*-0000"),
             "abbreviation": by_context("itin ssn"),
-            "context": by_context("security social taxpayer", _NUMBER_CUES),
+            "context": by_context("security social taxpayer", _IMPERSONAL),
         },
     ),
     Kind(
@@ -130,7 +130,7 @@ LEARNED_KINDS = (
         _DIGIT,
         matches_of(r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])(?:[ .-]?[0-9]){6,10}\b"),
         {
-            "regex": by_regex(r"\(?[2-9]\d\d\)?[ .-]?\d{3}[ .-]\d{4}|\(?0[1-9].*", r"\d{4}-\d\d-.*"),
+            "regex": by_regex(r"\(?[2-9]\d\d\D{1,2}\d{3}\D\d{4}|\(?0[1-9].*", r"\d{4}-\d\d-.*"),
             "gazetteer": by_gazetteer(harmless="800 833 844 855 866 877 888", part=slice(1)),
             "context": _PHONE_CONTEXT,
         },

@@ -1,36 +1,57 @@
-"""How reliable labelers are, estimated from their agreement alone by expectation-maximisation.
+"""Soft labels from the votes alone, by expectation-maximisation (Dawid and Skene 1979).
 
-Whether a candidate is personal data is hidden, at even odds beforehand. A labeler that does not
-abstain is right with a probability of its own, independently of the others (Dawid and Skene 1979,
-Ratner et al. 2016). The likelihood depends only on how often each pattern of votes occurs.
+Whether a candidate is personal data is hidden. Given that, each labeler votes against, abstains or
+votes for it at rates of its own, independently of the others. So a labeler that says yes to
+everything carries no weight, and costs the others none. The likelihood depends only on how often
+each pattern of votes occurs, which is all that a corpus has to be reduced to.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
-from geopanel.llm.logistic import sigmoid
-
-# What a labeler is trusted with before any votes are seen, and how many votes that counts for.
-PRIOR_RELIABILITY, _PRIOR_VOTES = 0.7, 4
-# No labeler is taken to be worse than chance, or infallible.
-_LIMITS = 0.5, 0.99
-_TOLERANCE = 1e-7
-
-
-def estimate_reliabilities(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Each labeler's chance of being right, from rows of votes and how often each row occurs."""
-    # A lone vote is equally likely at any reliability, and would only slow the iteration.
-    informative = np.count_nonzero(patterns, axis=1) > 1
-    patterns, counts = patterns[informative], counts[informative]
-    n_votes = counts @ (patterns != 0) + _PRIOR_VOTES
-    reliabilities, change = np.full(patterns.shape[1], PRIOR_RELIABILITY), np.inf
-    while change > _TOLERANCE:
-        truth = soft_labels(patterns, reliabilities)[:, None]
-        n_right = counts @ (truth * (patterns > 0) + (1 - truth) * (patterns < 0))
-        updated = np.clip((n_right + PRIOR_RELIABILITY * _PRIOR_VOTES) / n_votes, *_LIMITS)
-        reliabilities, change = updated, np.abs(updated - reliabilities).max(initial=0)
-    return reliabilities
-
-
-def soft_labels(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
-    """The probability of personal data for each row of votes; 0 where every labeler abstains."""
-    return sigmoid(votes @ np.log(reliabilities / (1 - reliabilities))) * votes.any(axis=1)
+_VOTES = (-1, 0, 1)
+# What is expected before any vote is seen, first of harmless candidates and then of personal data:
+# their shares, and the rates of the three votes. One vote in favour then leaves a candidate in
+# doubt, two carry it, and one against outweighs one in favour.
+_PRIOR_SHARES = np.array([0.8, 0.2])
+_PRIOR_RATES = np.array([[0.20, 0.72, 0.08], [0.01, 0.59, 0.40]])
+# A pattern is held to that first estimate as if this many of its candidates had been checked. So
+# the estimate stands where votes are too few, or too little corroborated, to say otherwise.
+_PRIOR_WEIGHT = 20
+_SMOOTHING = 0.1
+_STEPS = 300
+
+
+class Consensus(NamedTuple):
+    """The probability of personal data by pattern, and each labeler's share of right votes."""
+
+    soft_labels: np.ndarray
+    reliabilities: np.ndarray
+
+
+def aggregate_votes(patterns: np.ndarray, counts: np.ndarray) -> Consensus:
+    """Fit the model to rows of votes and how often each row occurs.
+
+    A candidate that no labeler speaks for is harmless, which keeps the two classes from trading
+    places. A labeler that never votes gets the reliability NaN.
+    """
+    cast = (patterns[:, :, None] == _VOTES).astype(float)
+    possible = np.c_[np.ones(len(patterns)), (patterns > 0).any(axis=1)]
+
+    def posterior(shares: np.ndarray, rates: np.ndarray) -> np.ndarray:
+        joint = possible * shares * np.exp(np.einsum("plv,clv->pc", cast, np.log(rates)))
+        return joint / joint.sum(axis=1, keepdims=True)
+
+    first_estimate = posterior(_PRIOR_SHARES, _PRIOR_RATES[:, None])
+    held = _PRIOR_WEIGHT / (_PRIOR_WEIGHT + counts[:, None])
+    expected = counts[:, None] * first_estimate
+    for _ in range(_STEPS):
+        shares = expected.sum(axis=0) + _SMOOTHING * _PRIOR_SHARES
+        rates = np.einsum("pc,plv->clv", expected, cast) + _SMOOTHING * _PRIOR_RATES[:, None]
+        estimate = posterior(shares, rates / rates.sum(axis=2, keepdims=True))
+        expected = counts[:, None] * (held * first_estimate + (1 - held) * estimate)
+
+    n_right = expected[:, 0] @ (patterns < 0) + expected[:, 1] @ (patterns > 0)
+    with np.errstate(invalid="ignore"):
+        return Consensus(expected[:, 1] / counts, n_right / (counts @ (patterns != 0)))
