@@ -1,7 +1,7 @@
 """All queries and jobs by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -21,9 +21,9 @@ _PACKAGES = (
 )
 
 
-def catalog() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every ``queries`` module. Each takes a session and the inputs."""
-    modules = [import_module(f"geopanel.{package}.queries") for package in _PACKAGES]
+def catalog(packages: Iterable[str] = _PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the packages' ``queries``. Each takes a session and the inputs."""
+    modules = [import_module(f"geopanel.{package}.queries") for package in packages]
     return {
         name: member
         for module in modules

@@ -3,53 +3,91 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, date, datetime
+from functools import partial
+from typing import get_args, get_origin
 
 from pyspark.sql import SparkSession
 
 from geopanel.catalog import catalog
 from geopanel.session import build_session
-from geopanel.sources.tables import TABLE_NAMES
+from geopanel.sources.day_headers import DayHeaders
+from geopanel.sources.schemas import SERIES_FEEDS
+from geopanel.sources.tables import TABLE_NAMES, Inputs, Sources
 from geopanel.storage import child_path, write_table
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Entry point of ``python -m geopanel`` and of ``spark-submit``."""
-    arguments = _parser().parse_args(argv)
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    queries: Mapping[str, Callable] | None = None,
+) -> None:
+    """Entry point of ``python -m geopanel`` and of ``spark-submit``, by default for the catalog."""
+    queries = queries or catalog()
+    arguments = _parser(queries).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("geopanel").setLevel(logging.INFO)
 
-    query = catalog()[arguments.query]
+    query = queries[arguments.query]
     accepted = inspect.signature(query).parameters
     options = {name: value for name, value in vars(arguments).items() if name in accepted}
     spark = spark or build_session(dict(arguments.conf))
-    result = query(spark, arguments.input or dict(arguments.table), **options)
+    result = query(spark, _inputs(arguments), **options)
     if arguments.output:
         result = write_table(result, child_path(arguments.output, f"{arguments.query}.parquet"))
     result.show(arguments.show)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _inputs(arguments: argparse.Namespace) -> Inputs:
+    if "table" not in arguments:
+        return arguments.input
+    return Sources(
+        arguments.input or dict(arguments.table),
+        dict(arguments.day_headers),
+        arguments.multi_line,
+        arguments.keep_empty_text,
+    )
+
+
+def _parser(queries: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="geopanel", description=__doc__)
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
-    for name, query in catalog().items():
+    for name, query in queries.items():
         purpose = inspect.getdoc(query)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        _add_input_options(command, query)
         _add_common_options(command)
         _add_query_options(command, query)
     return parser
 
 
-def _add_common_options(command: argparse.ArgumentParser) -> None:
-    inputs = command.add_mutually_exclusive_group(required=True)
-    inputs.add_argument("--input", help="folder that holds <table>.parquet or <table>.csv")
-    inputs.add_argument(
+def _add_input_options(command: argparse.ArgumentParser, query: Callable) -> None:
+    """A query with a parameter ``inputs`` takes any ``Sources``, and others only a folder."""
+    locations = command.add_mutually_exclusive_group(required=True)
+    locations.add_argument("--input", help="folder that holds the tables, each under its name")
+    if "inputs" not in inspect.signature(query).parameters:
+        return
+    locations.add_argument(
         "--table",
         action="append",
-        type=_table_path,
+        type=partial(_assignment, names=TABLE_NAMES),
         metavar="NAME=PATH",
         help="where one table lies; repeat it for each table that the query reads",
     )
+    command.add_argument(
+        "--day-headers",
+        action="append",
+        default=[],
+        type=_day_headers,
+        metavar="FEED=MARKER:FORMAT",
+        help="how one feed spells its days, as in deaths=20:%%Y-%%m-%%d; may be repeated",
+    )
+    command.add_argument("--multi-line", action="store_true", help="CSV fields hold line breaks")
+    command.add_argument("--keep-empty-text", action="store_true", help='in CSV, "" is not null')
+
+
+def _add_common_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--output", help="folder for the result and all else that is stored")
     command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
     command.add_argument(
@@ -63,24 +101,42 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
 
 
 def _add_query_options(command: argparse.ArgumentParser, query: Callable) -> None:
-    """Offer each of the query's parameters that has a simple default."""
+    """Offer each of the query's optional parameters, read by its declared type."""
     for name, parameter in inspect.signature(query).parameters.items():
         flag, default = "--" + name.replace("_", "-"), parameter.default
+        if default is parameter.empty or name == "output":
+            continue
         if isinstance(default, bool):
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
-        elif isinstance(default, str | int | float):
-            command.add_argument(flag, type=type(default), default=default, help=f"({default})")
+            continue
+        value_type, *_ = get_args(parameter.annotation) or [parameter.annotation]
+        command.add_argument(
+            flag,
+            type={date: date.fromisoformat, datetime: _moment}.get(value_type, value_type),
+            nargs="+" if get_origin(parameter.annotation) is Sequence else None,
+            default=default,
+            help="(%(default)s)",
+        )
+
+
+def _moment(text: str) -> datetime:
+    """An ISO date and time, in UTC unless it names its offset."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def _assignment(text: str) -> tuple[str, str]:
+def _assignment(text: str, names: Sequence[str] = ()) -> tuple[str, str]:
     name, _, value = text.partition("=")
     if not value:
         raise argparse.ArgumentTypeError(f"{text} gives no value after an equals sign")
+    if names and name not in names:
+        raise argparse.ArgumentTypeError(f"{name} is none of {', '.join(names)}")
     return name, value
 
 
-def _table_path(text: str) -> tuple[str, str]:
-    name, path = _assignment(text)
-    if name not in TABLE_NAMES:
-        raise argparse.ArgumentTypeError(f"{name} is none of {', '.join(TABLE_NAMES)}")
-    return name, path
+def _day_headers(text: str) -> tuple[str, DayHeaders]:
+    feed, spelling = _assignment(text, SERIES_FEEDS)
+    marker, _, date_format = spelling.partition(":")
+    if not date_format:
+        raise argparse.ArgumentTypeError(f"{text} gives no date format after a colon")
+    return feed, DayHeaders(marker, date_format)

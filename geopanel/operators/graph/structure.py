@@ -21,10 +21,10 @@ class Graph:
     edges: DataFrame
 
     @classmethod
-    def from_tables(cls, vertices: DataFrame, edges: DataFrame) -> Self:
+    def from_tables(cls, vertices: DataFrame, edges: DataFrame, id_column: str = "id") -> Self:
         """Check both tables for their columns, and leave out edges with a null end."""
-        require_columns(vertices, ["id"], "The vertex table")
-        return cls(vertices, complete_edges(edges))
+        require_columns(vertices, [id_column], "The vertex table")
+        return cls(vertices.withColumn("id", F.col(id_column)), complete_edges(edges))
 
     @classmethod
     def from_edges(cls, edges: DataFrame) -> Self:

@@ -11,25 +11,30 @@ from pyspark.sql import functions as F
 from geopanel.functions.numbers import whole_number
 from geopanel.operators.skew import is_small_scan, spread
 
-_DAY_COLUMN = re.compile(r"d_([0-9]{1,2})_([0-9]{1,2})_([0-9]{2})", re.IGNORECASE)
+_DAY_COLUMN = re.compile(r"d_([0-9]{1,2})_([0-9]{1,2})_([0-9]{2}|[0-9]{4})", re.IGNORECASE)
 
 # Wide tables by the name of their feed.
 Feeds = Mapping[str, DataFrame]
 
 
 def day_columns(wide: DataFrame) -> dict[str, date]:
-    """The columns named ``d_M_D_YY`` after a real day of 20YY, in calendar order."""
+    """The columns named ``d_M_D_YYYY`` after a real day, or ``d_M_D_YY`` for 20YY, in order."""
     days = {name: day for name in wide.columns if (day := _day_of(name))}
     return dict(sorted(days.items(), key=lambda item: item[1]))
 
 
+def day_column_name(day: date) -> str:
+    """A name that ``day_columns`` takes for this day."""
+    return f"d_{day.month}_{day.day}_{day.year:04d}"
+
+
 def _day_of(column: str) -> date | None:
     match = _DAY_COLUMN.fullmatch(column)
     if match is None:
         return None
     month, day, year = map(int, match.groups())
     try:
-        return date(2000 + year, month, day)
+        return date(year if len(match[3]) == 4 else 2000 + year, month, day)
     except ValueError:
         return None
 

@@ -34,19 +34,18 @@ def parse_text(text: Column, data_type: DataType) -> Column:
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Give ``rows`` every column of ``schema`` with its type, and keep any others.
+    """Give every column of ``schema`` its type, and keep any others.
 
-    A value that does not fit becomes null and never costs its row. Absent columns are null.
+    A value that does not fit becomes null and never costs its row. An absent column is an error.
     """
+    require_columns(rows, schema.names, "The table")
     found = {field.name.lower(): field.dataType for field in rows.schema}
     casts = {}
     for field in schema:
-        current = found.get(field.name.lower())
+        current = found[field.name.lower()]
         if current == field.dataType:
             continue
-        if current is None:
-            casts[field.name] = F.lit(None).cast(field.dataType)
-        elif isinstance(current, StringType):
+        if isinstance(current, StringType):
             casts[field.name] = parse_text(F.col(field.name), field.dataType)
         else:
             casts[field.name] = F.col(field.name).try_cast(field.dataType)

@@ -17,13 +17,13 @@ from geopanel.sources.tables import Inputs, RawTables
 def link_distances(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The great-circle distance of every linked pair of places."""
     tables = RawTables(spark, inputs)
-    return travel.with_distances(tables.links(), tables.lookup())
+    return travel.with_distances(tables.links(), tables.lookup("uid"))
 
 
 def link_graph_degrees(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Links out of and into every place, exposing isolated places and unknown ends."""
     tables = RawTables(spark, inputs)
-    return travel.place_degrees(tables.links(), tables.lookup())
+    return travel.place_degrees(tables.links(), tables.lookup("combined_key"))
 
 
 def link_landmark_hops(spark: SparkSession, inputs: Inputs, k: int = travel.N_HUBS) -> DataFrame:

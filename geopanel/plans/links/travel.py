@@ -27,7 +27,7 @@ def with_distances(links: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def place_degrees(links: DataFrame, lookup: DataFrame) -> DataFrame:
     """Links out of and into every place, including isolated places and ends that are unknown."""
-    graph = Graph.from_tables(lookup.selectExpr("uid AS id", "combined_key"), links)
+    graph = Graph.from_tables(lookup, links, id_column="uid")
     return graph.degrees().selectExpr(
         "id AS uid", "is_vertex AS in_lookup", "combined_key", "out_degree", "in_degree"
     )

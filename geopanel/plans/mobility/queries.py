@@ -43,4 +43,5 @@ def mobility_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def area_mobility_ranking(spark: SparkSession, inputs: Inputs, k: int = TOP_K) -> DataFrame:
     """The least mobile provinces and districts of every country."""
-    return index.least_mobile_areas(index.row_totals(RawTables(spark, inputs).mobility()), k)
+    report = RawTables(spark, inputs).mobility("sub_region_1", "sub_region_2")
+    return index.least_mobile_areas(index.row_totals(report), k)

@@ -4,7 +4,7 @@ Names compare exactly, including case and spaces. Countries that the lookup lack
 without attributes; ``quality.unmatched_names`` lists them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +24,10 @@ from geopanel.operators.reshape import (
 )
 from geopanel.operators.schema import require_columns
 from geopanel.plans.defaults import TOP_K
-from geopanel.sources.schemas import CASE_FEEDS, PANEL
+from geopanel.sources.day_headers import DayHeaders
+from geopanel.sources.inline import inline_table
+from geopanel.sources.schemas import CASE_FEEDS, DATE, PANEL, TEXT, record
+from geopanel.storage import checkpoint
 
 
 def countries(lookup: DataFrame) -> DataFrame:
@@ -76,6 +79,35 @@ def typed_cells(wide: DataFrame, feed: str) -> DataFrame:
     )
 
 
+def place_totals(series: Feeds, day_headers: Mapping[str, DayHeaders]) -> DataFrame:
+    """Feeds that each spell their days in their own way, as one long table.
+
+    A place is a country and a position as text, which is null in a feed without positions. Each
+    place and day with a cell gets the ``total`` of its numbers and the day's ``day_header``.
+    """
+    position = ("lat", "long_")
+    standard, headers = {}, {}
+    for feed, wide in series.items():
+        spelling, table = day_headers[feed], f"The {feed} series"
+        days = spelling.days(wide.columns, table)
+        headers |= {(feed, day): header for header, day in days.items()}
+        absent = {name: F.lit(None).cast("string") for name in position if name not in wide.columns}
+        standard[feed] = spelling.standardize(wide, table).withColumns(absent)
+    totals = (
+        series_cells(standard, *position)
+        .where("cell IS NOT NULL")
+        .groupBy("feed", "country", *position, "report_date")
+        .agg(F.sum(whole_number(F.col("cell"))).alias("total"))
+    )
+    schema = record(feed=TEXT, report_date=DATE, day_header=TEXT)
+    rows = [dict(zip(schema.names, (*key, header))) for key, header in headers.items()]
+    # One row for each day column.
+    spelled = F.broadcast(inline_table(totals.sparkSession, rows, schema))
+    return totals.join(spelled, ["feed", "report_date"]).select(
+        "feed", "country", *position, "day_header", "report_date", "total"
+    )
+
+
 def country_counts(cells: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The counts of the feeds in ``measures``, for every named country and day with a cell."""
     return sum_cells(cells.where("country IS NOT NULL"), measures, ["country"])
@@ -156,11 +188,13 @@ def build_panel(
     The agency is matched by code. Where it lists one code under several names, the largest count
     stands, since adding them would count people twice. It adds no countries or days of its own.
     """
+    attributes = checkpoint(country_attributes(lookup))
     agency = (
-        with_codes(country_counts(cells.where("feed = 'agency'"), ["agency"]), lookup)
+        country_counts(cells.where("feed = 'agency'"), ["agency"])
+        .join(attributes.select("country", "cc"), "country")
         .groupBy("cc", "report_date")
         .agg(F.max("agency").alias("agency_cases"))
     )
     counts = country_counts(cells.where("feed <> 'agency'"), feeds)
-    panel = join_by_code(with_attributes(counts, lookup), agency)
+    panel = join_by_code(counts.join(attributes, "country", "left"), agency)
     return panel.select(*(name for name in PANEL.names if name in panel.columns))

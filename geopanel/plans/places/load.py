@@ -13,4 +13,4 @@ from geopanel.sources.tables import RawTables
 def features(tables: RawTables, counters: Sequence[str] = CASE_FEEDS) -> DataFrame:
     """The mobility features and those of ``counters`` for every place and reported day."""
     current = current_reports(tables.reports())
-    return place_features(current, row_totals(tables.mobility()), counters)
+    return place_features(current, row_totals(tables.mobility("place_id")), counters)

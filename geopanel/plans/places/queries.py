@@ -10,7 +10,7 @@ from geopanel.sources.tables import Inputs, RawTables
 def place_latest_status(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every reporting place's latest counts, rates and cases per 1,000 people."""
     tables = RawTables(spark, inputs)
-    return reports.latest_status(tables.reports(), tables.lookup())
+    return reports.latest_status(tables.reports(), tables.lookup("uid"))
 
 
 def place_death_rate_leaders(
@@ -23,7 +23,7 @@ def place_death_rate_leaders(
 def place_first_death_order(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How first deaths spread across places, worldwide and within each country."""
     tables = RawTables(spark, inputs)
-    return reports.place_onsets(reports.current_reports(tables.reports()), tables.lookup())
+    return reports.place_onsets(reports.current_reports(tables.reports()), tables.lookup("uid"))
 
 
 def reporting_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -38,14 +38,14 @@ def place_mobility_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def place_radius_pairs(spark: SparkSession, inputs: Inputs, max_km: int = NEARBY_KM) -> DataFrame:
     """All pairs of places within a short distance of each other."""
-    return surroundings.nearby_pairs(RawTables(spark, inputs).lookup(), max_km)
+    return surroundings.nearby_pairs(RawTables(spark, inputs).lookup("uid"), max_km)
 
 
 def place_nearest_neighbours(
     spark: SparkSession, inputs: Inputs, k: int = TOP_K, max_km: int = NEIGHBOUR_KM
 ) -> DataFrame:
     """The nearest places of every place."""
-    return surroundings.nearest_places(RawTables(spark, inputs).lookup(), k, max_km)
+    return surroundings.nearest_places(RawTables(spark, inputs).lookup("uid"), k, max_km)
 
 
 def place_nearby_exposure(
@@ -53,7 +53,7 @@ def place_nearby_exposure(
 ) -> DataFrame:
     """How infected the places around every place are."""
     tables = RawTables(spark, inputs)
-    lookup = tables.lookup()
+    lookup = tables.lookup("uid")
     status = reports.latest_status(tables.reports(), lookup)
     return surroundings.nearby_exposure(status, lookup, max_km)
 
@@ -62,4 +62,4 @@ def place_proximity_clusters(
     spark: SparkSession, inputs: Inputs, max_km: int = NEARBY_KM
 ) -> DataFrame:
     """Clusters within which every place reaches every other by short hops."""
-    return surroundings.clusters(RawTables(spark, inputs).lookup(), max_km)
+    return surroundings.clusters(RawTables(spark, inputs).lookup("uid"), max_km)

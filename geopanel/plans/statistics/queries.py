@@ -66,9 +66,10 @@ def incidence_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How cases per 1,000 people are spread across places on each day."""
     tables = RawTables(spark, inputs)
     current = current_reports(tables.reports())
-    return distributions.daily_incidence_quantiles(current, tables.lookup())
+    return distributions.daily_incidence_quantiles(current, tables.lookup("uid"))
 
 
 def reporting_places_estimate(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many places stand behind the mobility index each month, by country and worldwide."""
-    return distributions.monthly_place_counts(row_totals(RawTables(spark, inputs).mobility()))
+    report = RawTables(spark, inputs).mobility("place_id")
+    return distributions.monthly_place_counts(row_totals(report))

@@ -20,13 +20,14 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Null is written as nothing and empty text as "". Spark only tells them apart on reading if its
+# text for null is something else, here a code point that Unicode bars from interchange.
+NULL_STAND_IN = "\uffff"
 _READ_OPTIONS = {
     "multiLine": True,
     "enforceSchema": False,
     "mode": "FAILFAST",
-    # Null is written as nothing and empty text as "". Spark only tells them apart on reading if
-    # its text for null is something else, here a code point that Unicode bars from interchange.
-    "nullValue": "\uffff",
+    "nullValue": NULL_STAND_IN,
 }
 # Names may hold line breaks, so one task reads a whole file. This keeps the files short.
 _ROWS_PER_FILE = 1_000_000

@@ -43,6 +43,11 @@ def record(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def subset(schema: StructType, *names: str) -> StructType:
+    """Some columns of a schema, in the order given."""
+    return StructType([schema[name] for name in names])
+
+
 def counter_features(counters: Iterable[str]) -> dict[str, DataType]:
     """The columns of each cumulative count, its daily change and its two rolling sums."""
     suffixes = ("", "_change", "_week", "_month")
@@ -74,6 +79,11 @@ MOBILITY_REPORT = record(
     **dict.fromkeys(PERCENT_COLUMNS.values(), INT),
 )
 
+# The parts of the report that analyses by country and by place rely on.
+_OBSERVATION = ("report_date", *PERCENT_COLUMNS.values())
+COUNTRY_MOBILITY = subset(MOBILITY_REPORT, "country_region_code", "country_region", *_OBSERVATION)
+PLACE_MOBILITY = subset(MOBILITY_REPORT, "place_id", *_OBSERVATION)
+
 DAILY_REPORTS = record(
     report_id=LONG,
     uid=LONG,

@@ -2,11 +2,12 @@
 
 import re
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from geopanel import storage
@@ -14,6 +15,8 @@ from geopanel.operators.reshape import day_columns
 from geopanel.operators.schema import SchemaError, conform, require_columns
 from geopanel.session import side_by_side
 from geopanel.sources import schemas
+from geopanel.sources.csv_store import NULL_STAND_IN
+from geopanel.sources.day_headers import DayHeaders
 
 TABLE_NAMES = (
     *(f"{feed}_series" for feed in schemas.SERIES_FEEDS),
@@ -24,8 +27,28 @@ TABLE_NAMES = (
     "feed_files",
 )
 
+_LOOKS_LIKE_A_DAY = re.compile(r"[0-9]+[\W_][^\W_]+[\W_][0-9]+")
+
 # A folder that holds ``<table>.parquet`` or ``<table>.csv``, or a path for each table by name.
-Inputs = str | Mapping[str, str]
+Locations = str | Mapping[str, str]
+
+
+@dataclass(frozen=True)
+class Sources:
+    """Where the tables lie, and how to read those that depart from the usual form.
+
+    ``day_headers`` says by feed how it spells its days. With ``multi_line``, quoted CSV fields may
+    hold line breaks, at the price that each file is read by one task. With ``keep_empty_text``, a
+    quoted empty field is empty text rather than null.
+    """
+
+    locations: Locations
+    day_headers: Mapping[str, DayHeaders] = field(default_factory=dict)
+    multi_line: bool = False
+    keep_empty_text: bool = False
+
+
+Inputs = Locations | Sources
 
 
 def is_csv(path: str) -> bool:
@@ -33,17 +56,32 @@ def is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
 
 
-def read_published_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_published_csv(
+    spark: SparkSession,
+    path: str,
+    day_headers: DayHeaders | None = None,
+    multi_line: bool = False,
+    keep_empty_text: bool = False,
+) -> DataFrame:
     """Read header CSV as text, dropping lines with too few or too many fields.
 
     Headers become the raw tables' column names: ``Country/Region`` turns into ``country_region``
-    and ``3/9/20`` into ``d_3_9_20``. All files under ``path`` must share one header.
+    and ``3/9/20`` into ``d_3_9_20``. All files under ``path`` must share one header. The options
+    are those of ``Sources``.
     """
     # With column pruning, a malformed line would survive any query that skips its faulty part.
     rows = spark.read.option("columnPruning", False).csv(
-        path, header=True, mode="DROPMALFORMED", escape='"', enforceSchema=False
+        path,
+        header=True,
+        mode="DROPMALFORMED",
+        escape='"',
+        enforceSchema=False,
+        multiLine=multi_line,
+        nullValue=NULL_STAND_IN if keep_empty_text else None,
     )
-    return rows.toDF(*map(_column_name, rows.columns))
+    rows = day_headers.standardize(rows, path) if day_headers else rows
+    rows = rows.toDF(*map(_column_name, rows.columns))
+    return rows if multi_line else _refuse_torn_records(rows, path)
 
 
 def _column_name(header: str) -> str:
@@ -53,11 +91,19 @@ def _column_name(header: str) -> str:
     return "report_date" if name == "date" else name
 
 
+def _refuse_torn_records(rows: DataFrame, path: str) -> DataFrame:
+    """What follows a line break in a quoted first field has enough fields to pass for a record."""
+    is_torn = F.col(rows.columns[0]).rlike(r'^[^"]*"\z')
+    complaint = F.raise_error(f"{path} has a line break inside quotes; read it with multi_line")
+    return rows.where(F.when(is_torn, complaint).otherwise(True))
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The inputs of a run. Each table is a file or a folder of files.
 
-    Every reader fails with a ``SchemaError`` if a column that the analyses rely on is missing.
+    Every reader fails with a ``SchemaError`` if a column is missing that all analyses of its table
+    rely on, or that the caller names as ``needed``. Other absent columns stay absent.
     """
 
     spark: SparkSession
@@ -71,33 +117,32 @@ class RawTables:
         """The ``series`` of confirmed cases, deaths and recoveries."""
         return self.series(schemas.CASE_FEEDS)
 
-    def lookup(self) -> DataFrame:
+    def lookup(self, *needed: str) -> DataFrame:
         """Countries, provinces and districts with their codes, positions and populations."""
         required = ["iso2", "province_state", "country_region", "lat", "long_", "population"]
-        return conform(self._read("place_lookup", required), schemas.PLACE_LOOKUP)
+        return self._typed("place_lookup", schemas.PLACE_LOOKUP, [*required, *needed])
 
-    def mobility(self) -> DataFrame:
+    def mobility(self, *needed: str) -> DataFrame:
         """Percent changes in visits per area and day, as doubles since some sources give tenths."""
         percents = schemas.PERCENT_COLUMNS.values()
-        required = ["country_region_code", "country_region", "report_date", *percents]
         widened = [
             StructField(column.name, schemas.DOUBLE) if column.name in percents else column
             for column in schemas.MOBILITY_REPORT
         ]
-        return conform(self._read("mobility_report", required), StructType(widened))
+        required = [*schemas.COUNTRY_MOBILITY.names, *needed]
+        return self._typed("mobility_report", StructType(widened), required)
 
     def reports(self) -> DataFrame:
         """Cumulative counts as places file them, with revisions and redeliveries."""
-        schema = schemas.DAILY_REPORTS
-        return conform(self._read("daily_reports", schema.names), schema)
+        return self._typed("daily_reports", schemas.DAILY_REPORTS, schemas.DAILY_REPORTS.names)
 
     def links(self) -> DataFrame:
         """Directed travel connections between places."""
-        return conform(self._read("place_links", ["src", "dst"]), schemas.PLACE_LINKS)
+        return self._typed("place_links", schemas.PLACE_LINKS, ["src", "dst"])
 
     def deliveries(self) -> DataFrame:
         """Unparsed CSV files, one row for each issue of a file."""
-        return conform(self._read("feed_files", schemas.FEED_FILES.names), schemas.FEED_FILES)
+        return self._typed("feed_files", schemas.FEED_FILES, schemas.FEED_FILES.names)
 
     def together(self, *readers: Callable[[], Any]) -> list:
         """Call several of the readers above at once, since each runs a job to find its columns."""
@@ -105,25 +150,43 @@ class RawTables:
 
     def path(self, table: str) -> str:
         """Where ``table`` is read from."""
-        if isinstance(self.inputs, Mapping):
-            if table not in self.inputs:
+        locations = self._sources.locations
+        if isinstance(locations, Mapping):
+            if table not in locations:
                 raise FileNotFoundError(f"No path was given for {table}")
-            return self.inputs[table]
+            return locations[table]
         for suffix in (".parquet", ".csv"):
-            path = storage.child_path(self.inputs, table + suffix)
+            path = storage.child_path(locations, table + suffix)
             if storage.exists(self.spark, path):
                 return path
-        raise FileNotFoundError(f"{self.inputs} holds neither {table}.parquet nor {table}.csv")
+        raise FileNotFoundError(f"{locations} holds neither {table}.parquet nor {table}.csv")
+
+    @property
+    def _sources(self) -> Sources:
+        return self.inputs if isinstance(self.inputs, Sources) else Sources(self.inputs)
 
     def _wide(self, feed: str) -> DataFrame:
-        wide = self._read(f"{feed}_series", ["country_region"])
-        if not day_columns(wide):
-            raise SchemaError(f"{feed}_series has no day column such as d_3_9_20 or 3/9/20")
+        table = f"{feed}_series"
+        wide = self._read(table, self._sources.day_headers.get(feed))
+        require_columns(wide, ["country_region"], table)
+        days = day_columns(wide)
+        lost = [name for name in filter(_LOOKS_LIKE_A_DAY.search, wide.columns) if name not in days]
+        if lost:
+            raise SchemaError(f"{table} has days in an unknown format: {', '.join(lost)}")
+        if not days:
+            raise SchemaError(f"{table} has no day column such as d_3_9_20 or 3/9/20")
         return wide
 
-    def _read(self, table: str, required: Iterable[str]) -> DataFrame:
-        path = self.path(table)
-        read = partial(read_published_csv, self.spark) if is_csv(path) else self.spark.read.parquet
-        rows = read(path)
+    def _typed(self, table: str, schema: StructType, required: Iterable[str]) -> DataFrame:
+        rows = self._read(table)
         require_columns(rows, required, table)
-        return rows
+        present = {name.lower() for name in rows.columns}
+        return conform(rows, StructType([column for column in schema if column.name in present]))
+
+    def _read(self, table: str, day_headers: DayHeaders | None = None) -> DataFrame:
+        path, sources = self.path(table), self._sources
+        if is_csv(path):
+            dialect = sources.multi_line, sources.keep_empty_text
+            return read_published_csv(self.spark, path, day_headers, *dialect)
+        rows = self.spark.read.parquet(path)
+        return day_headers.standardize(rows, table) if day_headers else rows

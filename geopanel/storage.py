@@ -3,6 +3,8 @@
 Paths go through Hadoop, so they may name any file system that Spark can write to.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -22,7 +24,7 @@ _RESULT_FILES = ("part-", "_", ".part-", "._")
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, ready for checkpoints.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a temporary folder for its lifetime.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -31,6 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="geopanel-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not f"{in_use}/".startswith(f"{qualified(spark, folder)}/"):
         context.setCheckpointDir(folder)
     return folder

@@ -6,11 +6,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from geopanel import storage
+from geopanel.operators.schema import SchemaError
 from geopanel.sources.keyed_table import KeyedTable
 from geopanel.sources.tables import Inputs, RawTables, is_csv
 
@@ -19,19 +21,43 @@ FILES_PER_BATCH = 10_000
 # PySpark sets up its callbacks at the first foreachBatch, which two threads must not do at once.
 _START_LOCK = threading.Lock()
 
+# For each type, a value that no file holds. It is read in place of a column that a file lacks.
+_ABSENT = {
+    "bigint": "-9223372036854775807L",
+    "int": "-2147483647",
+    "string": "'\uffff'",
+    "date": "DATE '9999-01-23'",
+    "timestamp": "TIMESTAMP '9999-01-23 04:56:00Z'",
+}
+_LACKS = " lacks the required column: "
+
 
 def file_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that appear in a folder, or one file, as a stream of a declared schema."""
+    """The Parquet files that appear in a folder, or one file, as a stream of a declared schema.
+
+    A file that lacks one of its columns fails the batch, where Spark would fill in nulls.
+    """
     if is_csv(path):
         raise ValueError(f"Streams read Parquet, not {path}")
     if storage.is_file(spark, path):
         # The source takes a plain path for a folder, but a pattern with one match reaches a file.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
+    stand_ins = {column.name: _ABSENT[column.dataType.simpleString()] for column in schema}
+    with_defaults = [
+        StructField(column.name, column.dataType, True, {"EXISTS_DEFAULT": stand_ins[column.name]})
+        for column in schema
+    ]
+    complaints = " ".join(
+        f"WHEN {name} = {value} THEN raise_error(concat(_metadata.file_path, '{_LACKS}', '{name}'))"
+        for name, value in stand_ins.items()
+    )
     # Spark would otherwise pass over files dated a week before the newest that it has seen.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(StructType(with_defaults)).option("maxFileAge", "36500d")
+    rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    checked = rows.where(f"CASE {complaints} ELSE true END")
+    return checked.select(*(checked[name].alias(name, metadata={}) for name in schema.names))
 
 
 class StreamJob(ABC):
@@ -83,8 +109,16 @@ class StreamJob(ABC):
             return writer.foreachBatch(self.apply).start()
 
     def catch_up(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """Process all files that have arrived since the last run, and return the result."""
-        self.start(files_per_batch=files_per_batch).awaitTermination()
+        """Process all files that have arrived since the last run, and return the result.
+
+        A file without a needed column raises a ``SchemaError``. Mend it in place and run again.
+        """
+        try:
+            self.start(files_per_batch=files_per_batch).awaitTermination()
+        except StreamingQueryException as failure:
+            if complaint := re.search(rf"\S+{_LACKS}\w+", str(failure)):
+                raise SchemaError(complaint[0]) from failure
+            raise
         return self.result()
 
     def keyed_table(

@@ -9,11 +9,12 @@ from geopanel.plans.mobility.index import row_totals
 from geopanel.plans.places.reports import HAS_REPORT_KEY, REPORT_KEY
 from geopanel.sources.keyed_table import KeyedTable
 from geopanel.sources.schemas import (
+    COUNTRY_MOBILITY,
     DAILY_REPORTS,
     DATE,
     DOUBLE,
     LONG,
-    MOBILITY_REPORT,
+    PLACE_MOBILITY,
     TEXT,
     TIMESTAMP,
     record,
@@ -27,7 +28,7 @@ class MobilityIndex(StreamJob):
     """The mobility index per country code, name and day, as a stateful aggregation."""
 
     NAME = "mobility_index_stream"
-    SOURCES = {"mobility_report": MOBILITY_REPORT}
+    SOURCES = {"mobility_report": COUNTRY_MOBILITY}
 
     @cached_property
     def table(self) -> KeyedTable:
@@ -64,7 +65,7 @@ class WeeklyMobility(StreamJob):
     """
 
     NAME = "weekly_mobility_stream"
-    SOURCES = {"mobility_report": MOBILITY_REPORT}
+    SOURCES = {"mobility_report": COUNTRY_MOBILITY}
 
     @cached_property
     def table(self) -> KeyedTable:
@@ -96,7 +97,7 @@ class CaseMobilityJoin(StreamJob):
     """
 
     NAME = "case_mobility_join_stream"
-    SOURCES = {"daily_reports": DAILY_REPORTS, "mobility_report": MOBILITY_REPORT}
+    SOURCES = {"daily_reports": DAILY_REPORTS, "mobility_report": PLACE_MOBILITY}
 
     @cached_property
     def table(self) -> KeyedTable:

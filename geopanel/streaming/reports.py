@@ -115,10 +115,15 @@ class FirstDeaths(ReportStreamJob):
         schema = record(country=TEXT, first_death_date=DATE, n_places=LONG, deaths=LONG)
         return self.keyed_table("first_deaths", schema, ["country"], "n_places > 0")
 
+    def plan(self, reports: DataFrame) -> DataFrame:
+        # A lookup without ids is refused before any batch is stored.
+        self.inputs.lookup("uid")
+        return reports
+
     def apply(self, batch: DataFrame, version: int) -> None:
         self.reports.merge(version, batch)
         fatal = self.reports.table.signed_changes(version).where("deaths > 0")
-        placed = with_place_attributes(fatal, self.inputs.lookup()).where("country IS NOT NULL")
+        placed = with_place_attributes(fatal, self.inputs.lookup("uid")).dropna(subset="country")
         contributions = placed.selectExpr(
             "country", "report_date", "sign AS n_places", "sign * deaths AS deaths"
         )

@@ -16,11 +16,11 @@ from tests.support import day, plan_of, rows_of, settings, table
 
 
 def test_day_columns_are_real_days_in_calendar_order(spark):
-    names = ["d_10_1_20", "zone_20", "d_2_30_20", "d_03_09_20", "d_1_1_21", "d_1_1_2020"]
+    names = ["d_10_1_20", "zone_20", "d_2_30_20", "d_03_09_20", "d_1_1_21", "d_1_1_1999"]
     wide = table(spark, ", ".join(f"{name} string" for name in names), [])
-    assert list(day_columns(wide)) == ["d_03_09_20", "d_10_1_20", "d_1_1_21"]
+    assert list(day_columns(wide)) == ["d_1_1_1999", "d_03_09_20", "d_10_1_20", "d_1_1_21"]
     autumn = keep_days(wide, date(2020, 10, 1), date(2020, 12, 31))
-    assert autumn.columns == ["d_10_1_20", "zone_20", "d_2_30_20", "d_1_1_2020"]
+    assert autumn.columns == ["d_10_1_20", "zone_20", "d_2_30_20"]
 
 
 def test_feeds_align_on_any_cell_that_is_not_null(spark):
@@ -57,15 +57,17 @@ def test_the_cheaper_melts_keep_filled_days_and_last_cells(spark):
     ]
 
 
-def test_conform_casts_fills_and_keeps(spark):
+def test_conform_casts_and_keeps_but_invents_nothing(spark):
     raw = table(
         spark,
         "N string, small string, on string, extra string",
         [("1.0E7", "3000000000", "2020-03-01", "kept"), ("1,204", "12.9", "March", None)],
     )
-    typed = conform(raw, record(n=LONG, small=INT, on=DATE, absent=DOUBLE))
-    assert typed.columns == ["n", "small", "on", "extra", "absent"]
-    assert rows_of(typed) == [(None, 12, None, None, None), (10**7, None, day(1), "kept", None)]
+    typed = conform(raw, record(n=LONG, small=INT, on=DATE))
+    assert typed.columns == ["n", "small", "on", "extra"]
+    assert rows_of(typed) == [(None, 12, None, None), (10**7, None, day(1), "kept")]
+    with pytest.raises(SchemaError, match="absent"):
+        conform(raw, record(n=LONG, absent=DOUBLE))
 
 
 def test_missing_columns_are_all_named(spark):
