@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType
 
 from geopanel.operators.reshape import Feeds, keep_days
 from geopanel.operators.timeseries import FRAME_ROWS, timeline, with_rolling_features
@@ -13,7 +13,7 @@ from geopanel.plans.panel.merge import build_panel, series_cells
 from geopanel.plans.places.reports import REPORT_KEY, current_reports
 from geopanel.sources import schemas
 from geopanel.sources.keyed_table import KeyedTable
-from geopanel.storage import child_path
+from geopanel.storage import checkpoint, child_path
 
 
 class PanelTable:
@@ -34,16 +34,16 @@ class PanelTable:
 class CurrentReports:
     """The current report of every place and day, from which other tables are kept up to date."""
 
-    SCHEMA = StructType(
-        [
-            schemas.DAILY_REPORTS[name]
-            for name in (*REPORT_KEY, "report_id", "updated_at", *schemas.CASE_FEEDS)
-        ]
+    SCHEMA = schemas.subset(
+        schemas.DAILY_REPORTS, *REPORT_KEY, "report_id", "updated_at", *schemas.CASE_FEEDS
     )
 
     def __init__(self, spark: SparkSession, folder: str):
         path = child_path(folder, "current_reports")
         self.table = KeyedTable(spark, path, self.SCHEMA, REPORT_KEY)
+        # Frames count rows, so only a place's own days tell how far back its frames reach.
+        calendar = schemas.record(uid=schemas.LONG, days=ArrayType(schemas.DATE))
+        self._calendars = KeyedTable(spark, child_path(folder, "reported_days"), calendar, ["uid"])
 
     def merge(self, version: int, reports: DataFrame) -> None:
         """Take in reports in any order. An older report never replaces a newer one."""
@@ -54,15 +54,33 @@ class CurrentReports:
     ) -> DataFrame:
         """The rows of ``derive`` that a version affects: its own and the next ``reach`` of each.
 
-        ``derive`` sees the whole history of the places in question, and must keep its columns.
+        ``derive`` sees only the rows up to ``reach`` before and after an arrived one, however long
+        the history or the gaps in it, and must keep their columns. Call this for every version.
         """
         arrived = self.table.written(version).selectExpr(*REPORT_KEY, "true AS arrived")
-        history = self.table.read(matching=arrived.select("uid"), before=version + 1)
+        new_days = arrived.groupBy("uid").agg(F.collect_list("report_date").alias("new_days"))
+        self._calendars.merge(version, new_days.toDF("uid", "days"), _united_days)
+        calendars = self._calendars.written(version).join(new_days, "uid")
+        nearby = checkpoint(_days_within_reach(calendars, reach)) if version else None
+        history = self.table.read(matching=nearby, before=version + 1)
         derived = derive(history.join(arrived, list(REPORT_KEY), "left"))
         affected = F.max("arrived").over(timeline("uid").rowsBetween(-reach, 0))
         return derived.withColumn("affected", affected).where("affected")
 
 
+def _united_days(calendars: DataFrame) -> DataFrame:
+    days = F.sort_array(F.array_distinct(F.flatten(F.collect_list("days"))))
+    return calendars.groupBy("uid").agg(days.alias("days"))
+
+
+def _days_within_reach(calendars: DataFrame, reach: int) -> DataFrame:
+    """Each ``uid`` with its ``days`` that lie up to ``reach`` places from one of its new days."""
+    first = f"greatest(1, place - {reach})"
+    places = "transform(new_days, day -> int(array_position(days, day)))"
+    frames = f"transform({places}, place -> slice(days, {first}, place + {reach} + 1 - {first}))"
+    return calendars.selectExpr("uid", f"explode(array_distinct(flatten({frames}))) AS report_date")
+
+
 class PlaceFeatureTable:
     """Daily changes and rolling sums per place, corrected as late and revised reports come in."""
 

@@ -3,7 +3,6 @@
 Without an ``output`` they go to a fresh path in the shared folder.
 """
 
-from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from itertools import pairwise
 
@@ -96,13 +95,18 @@ def panel_incremental_upsert(
     spark: SparkSession,
     inputs: Inputs,
     output: str | None = None,
-    loads: Sequence[tuple[date, date]] = PANEL_LOADS,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
-    """Merge spans of published days into the stored panel, one load after another."""
+    """Merge the published days from ``first_day`` to ``last_day`` into the stored panel.
+
+    With neither given, the whole history is taken in, as the loads of ``PANEL_LOADS``.
+    """
     tables = RawTables(spark, inputs)
     series, lookup = tables.series(), tables.lookup()
     panel = PanelTable(spark, output_folder(spark, output))
-    for first, last in loads:
+    span = first_day or date.min, last_day or date.max
+    for first, last in [span] if first_day or last_day else PANEL_LOADS:
         panel.load(series, lookup, first, last)
     return panel.table.read()
 
@@ -111,12 +115,17 @@ def place_features_refresh(
     spark: SparkSession,
     inputs: Inputs,
     output: str | None = None,
-    cutoffs: Sequence[datetime] = REPORT_CUTOFFS,
+    issued_from: datetime | None = None,
+    issued_before: datetime | None = None,
 ) -> DataFrame:
-    """Keep the stored place features correct over batches of reports, cut by time of issue."""
+    """Correct the stored place features by the reports that were issued in a span of time.
+
+    With neither end given, all reports are taken in, as batches cut at ``REPORT_CUTOFFS``.
+    """
     reports = RawTables(spark, inputs).reports()
     features = PlaceFeatureTable(spark, output_folder(spark, output))
-    for start, end in pairwise([None, *cutoffs, None]):
+    cutoffs = () if issued_from or issued_before else REPORT_CUTOFFS
+    for start, end in pairwise([issued_from, *cutoffs, issued_before]):
         batch = reports if start is None else reports.where(F.col("updated_at") >= start)
         features.load(batch if end is None else batch.where(F.col("updated_at") < end))
     return features.table.read()

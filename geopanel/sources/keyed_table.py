@@ -1,40 +1,36 @@
 """Upserts on plain Parquet that survive a stop at any moment."""
 
-import math
-import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from geopanel import storage
 from geopanel.operators.ranking import latest_per_key
+from geopanel.sources.schemas import DATE, INT, LONG, TEXT, record
 
-_FOLDER_NAME = re.compile(r"versions-([0-9]+)-([0-9]+)-[0-9a-f]+")
-_DAY = "report_date"
-
-
-class _Folder(NamedTuple):
-    """The rows that the versions from ``first`` to ``last`` changed."""
-
-    first: int
-    last: int
-    path: str
+# A month's rows are clustered into this many slots by the hash of their other keys.
+SLOTS_PER_MONTH = 1_024
+# What is stored beside a row's own columns. The last three are the names of its folders.
+_BOOKKEEPING = record(version=LONG, slot=LONG, versions=TEXT, attempt=TEXT, month=INT)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, stored as a folder of rows for each numbered version.
+    """A table with one row per key, stored as a folder of rows for each version, counted from 0.
 
     A version holds only the rows it changed, and a read takes the newest row of every key. Rows
     that fail the SQL predicate ``exists_when`` count as deleted. No file is ever overwritten or
     removed: a version counts once its folder is complete, and writing it again does nothing. Every
-    ``fan_in`` folders of equal span are also written as one, so the folders to read and the
+    ``fan_in`` folders of equal span are also written as one, so the folders to look at and the
     rewrites of a row both grow only with the logarithm of the versions. One writer at a time.
+
+    Folders are partitioned by the month of the first date among the keys, and sorted by a hash of
+    the others. So a read of some keys skips other months, and most row groups if the keys are few.
     """
 
     spark: SparkSession
@@ -44,30 +40,37 @@ class KeyedTable:
     exists_when: str = "true"
     fan_in: int = 16
 
-    def read(self, matching: DataFrame | None = None, before: float = math.inf) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood ``before`` a version.
 
-        ``matching`` holds some of the key columns and narrows the read to their values. If the day
-        is among them, Parquet statistics skip what is stored for earlier days.
+        ``matching`` holds some of the key columns and narrows the read to their values.
         """
-        newest = self._newest_rows(self._covering(0, before - 1), matching)
+        last = (self.next_version() if before is None else before) - 1
+        newest = self._newest_rows(self._covering(0, last), matching)
         return newest.where(self.exists_when).drop("version")
 
     def next_version(self) -> int:
-        """The number after the last complete version."""
-        return max((folder.last + 1 for folder in self._covering(0, math.inf)), default=0)
+        """The number after the last complete version, found by doubling and bisection."""
+        beyond = 1
+        while self.has(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=lambda each: not self.has(each))
 
     def has(self, version: int) -> bool:
         """Whether this version is completely written."""
-        return bool(self._covering(version, version))
+        return self._folder(version, version) is not None
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Write ``rows``, one per key, as ``version``. They replace stored rows with their keys."""
         if self.has(version):
             return
+        if version and not self.has(version - 1):
+            raise ValueError(f"{self.path} lacks the version before {version}")
         typed = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
         self._write(version, version, rows.selectExpr(*typed, f"{version}L AS version"))
-        self._compact_up_to(version)
+        if (span := self._spans_ending_at(version)[0]) > 1:
+            first = version + 1 - span
+            self._write(first, version, self._newest_rows(self._covering(first, version)))
 
     def merge(
         self, version: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -76,7 +79,7 @@ class KeyedTable:
         if self.has(version):
             return
         arrived = combine(rows.select(self.schema.names))
-        if not self._covering(0, version - 1):
+        if version == 0:
             self.upsert(version, arrived)
             return
         with storage.scratch_table(arrived) as staged:
@@ -102,54 +105,87 @@ class KeyedTable:
             .unionByName(replaced.withColumn("sign", F.lit(-1)))
         )
 
-    def _compact_up_to(self, version: int) -> None:
-        span = 1
-        while (version + 1) % (span * self.fan_in) == 0:
-            span *= self.fan_in
-        if span > 1:
-            first = version + 1 - span
-            day_first = sorted(self.keys, key=lambda key: key != _DAY)
-            rows = self._newest_rows(self._covering(first, version))
-            self._write(first, version, rows.orderBy(*day_first))
+    @property
+    def _day_key(self) -> str | None:
+        return next((key for key in self.keys if self.schema[key].dataType == DATE), None)
+
+    @property
+    def _month(self) -> Column:
+        """Written as in 202003, or 0 without a day."""
+        day = self._day_key or "date(NULL)"
+        return F.expr(f"coalesce(year({day}) * 100 + month({day}), 0)")
+
+    @property
+    def _slot(self) -> Column:
+        others = [key for key in self.keys if key != self._day_key]
+        typed = (F.col(key).cast(self.schema[key].dataType) for key in others)
+        bucket = F.pmod(F.xxhash64(self._month, *typed), F.lit(SLOTS_PER_MONTH))
+        return self._month.cast("bigint") * SLOTS_PER_MONTH + bucket
 
     def _write(self, first: int, last: int, rows: DataFrame) -> None:
-        path = storage.child_path(self.path, f"versions-{first:09d}-{last:09d}-{uuid.uuid4().hex}")
-        rows.write.parquet(path)
+        path = storage.child_path(self._attempts(first, last), f"attempt={uuid.uuid4().hex}")
+        placed = rows.withColumns({"slot": self._slot, "month": self._month})
+        clustered = placed.hint("rebalance", "slot").sortWithinPartitions("month", "slot")
+        clustered.write.partitionBy("month").parquet(path)
         storage.put_marker(self.spark, path)
 
-    def _newest_rows(
-        self, folders: Sequence[_Folder], matching: DataFrame | None = None
-    ) -> DataFrame:
-        stored = StructType([*self.schema, StructField("version", LongType())])
-        rows = self.spark.read.schema(stored).parquet(*(folder.path for folder in folders))
+    def _newest_rows(self, folders: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING]))
         if not folders:
             # A limit of 0 tells the optimiser that joins to an empty table can be dropped.
-            return rows.limit(0)
-        if matching is not None:
-            rows = _narrow(rows, matching)
+            rows = reader.parquet().limit(0)
+        else:
+            rows = reader.option("basePath", self.path).parquet(*folders)
+            rows = rows if matching is None else self._narrow(rows, matching)
+        rows = rows.select(*self.schema.names, "version")
         return latest_per_key(rows, self.keys, ["version"]) if len(folders) > 1 else rows
 
-    def _covering(self, first: int, last: float) -> list[_Folder]:
+    def _narrow(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        if set(self.keys) <= set(matching.columns):
+            # The calendar bounds these lists.
+            slots = dict(matching.groupBy(self._month).agg(F.collect_set(self._slot)).collect())
+            rows = rows.where(F.col("month").isin(list(slots))).where(_in_slots(slots))
+        wanted = matching.toDF(*(f"wanted_{name}" for name in matching.columns))
+        same = " AND ".join(f"{name} <=> wanted_{name}" for name in matching.columns)
+        return rows.join(wanted, F.expr(same), "left_semi")
+
+    def _covering(self, first: int, last: int) -> list[str]:
         """The fewest complete folders that hold the versions from ``first`` to ``last``."""
-        matches = map(_FOLDER_NAME.fullmatch, storage.list_names(self.spark, self.path))
-        folders = [
-            _Folder(int(match[1]), int(match[2]), storage.child_path(self.path, match[0]))
-            for match in matches
-            if match
-        ]
         chosen = []
-        for folder in sorted(folders, key=lambda folder: (-folder.last, folder.first)):
-            is_needed = first <= folder.first and folder.last <= last
-            if is_needed and storage.is_complete(self.spark, folder.path):
-                chosen.append(folder)
-                last = folder.first - 1
+        while last >= first:
+            for span in self._spans_ending_at(last):
+                if last - span + 1 >= first and (folder := self._folder(last - span + 1, last)):
+                    break
+            else:
+                raise FileNotFoundError(f"{self.path} lacks version {last}")
+            chosen.append(folder)
+            last -= span
         return chosen
 
-
-def _narrow(rows: DataFrame, matching: DataFrame) -> DataFrame:
-    if _DAY in matching.columns:
-        first_day = matching.agg(F.min(_DAY)).first()[0]
-        rows = rows.where(F.isnull(_DAY) | (F.col(_DAY) >= first_day))
-    wanted = matching.toDF(*(f"wanted_{name}" for name in matching.columns))
-    same = " AND ".join(f"{name} <=> wanted_{name}" for name in matching.columns)
-    return rows.join(wanted, F.expr(same), "left_semi")
+    def _spans_ending_at(self, version: int) -> list[int]:
+        """How many versions a folder that ends with this one can hold, the most first."""
+        spans = [1]
+        while (version + 1) % (spans[0] * self.fan_in) == 0:
+            spans.insert(0, spans[0] * self.fan_in)
+        return spans
+
+    def _folder(self, first: int, last: int) -> str | None:
+        """The attempt to write these versions that ran to its end, if any did."""
+        parent = self._attempts(first, last)
+        names = storage.list_names(self.spark, parent)
+        paths = (storage.child_path(parent, name) for name in names)
+        return next((path for path in paths if storage.is_complete(self.spark, path)), None)
+
+    def _attempts(self, first: int, last: int) -> str:
+        return storage.child_path(self.path, f"versions={first:09d}-{last:09d}")
+
+
+def _in_slots(slots_by_month: dict[int, list[int]]) -> str:
+    """SQL that Parquet can test against its statistics. A month with many slots counts whole."""
+    tests = [
+        f"slot IN ({', '.join(f'{slot}L' for slot in slots)})"
+        if len(slots) <= SLOTS_PER_MONTH // 4
+        else f"slot BETWEEN {min(slots)}L AND {max(slots)}L"
+        for slots in slots_by_month.values()
+    ]
+    return " OR ".join(tests or ["false"])

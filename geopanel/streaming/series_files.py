@@ -3,14 +3,17 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from geopanel.plans.deliveries.ingest import issue_totals, of_feeds
-from geopanel.sources.deliveries import FILE_KEY, newest_issues
+from geopanel.sources.deliveries import FILE_KEY, ISSUE_ORDER, newest_issues
 from geopanel.sources.keyed_table import KeyedTable
-from geopanel.sources.schemas import DATE, FEED_FILES, LONG, SERIES_FEEDS, TEXT, record
+from geopanel.sources.schemas import DATE, FEED_FILES, LONG, SERIES_FEEDS, TEXT, record, subset
+from geopanel.storage import checkpoint
 from geopanel.streaming.job import StreamJob
 
 _TOTAL_KEY = ("feed", "country", "report_date")
+_TEXT_KEY = ("received_on", "file_id")
 
 
 class SeriesFiles(StreamJob):
@@ -21,8 +24,15 @@ class SeriesFiles(StreamJob):
 
     @cached_property
     def issues(self) -> KeyedTable:
-        """The newest issue of every file, as text, which is smaller than its parsed rows."""
-        return self.keyed_table("newest_issues", FEED_FILES, FILE_KEY)
+        """Which issue of every file is the newest."""
+        schema = subset(FEED_FILES, *FILE_KEY, *ISSUE_ORDER)
+        return self.keyed_table("newest_issues", schema, FILE_KEY)
+
+    @cached_property
+    def texts(self) -> KeyedTable:
+        """The text of every issue that ever counted. Only its replacement reads it again."""
+        schema = record(received_on=DATE, file_id=LONG, csv_text=TEXT)
+        return self.keyed_table("issue_texts", schema, _TEXT_KEY)
 
     @cached_property
     def totals(self) -> KeyedTable:
@@ -37,7 +47,11 @@ class SeriesFiles(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.issues.merge(version, batch, newest_issues)
-        contributions = issue_totals(self.issues.signed_changes(version), "sign").selectExpr(
+        changes = checkpoint(self._changed_issues(version))
+        arrived = batch.join(changes.where("sign > 0").select(*_TEXT_KEY), "file_id")
+        self.texts.upsert(version, arrived.dropDuplicates(["file_id"]))
+        texts = self.texts.read(matching=changes.select(*_TEXT_KEY), before=version + 1)
+        contributions = issue_totals(changes.join(texts, list(_TEXT_KEY)), "sign").selectExpr(
             *_TOTAL_KEY,
             "sign AS n_files",
             "if(total IS NULL, 0, sign) AS n_totals",
@@ -48,3 +62,11 @@ class SeriesFiles(StreamJob):
     def result(self) -> DataFrame:
         total = "if(n_totals > 0, total, NULL) AS total"
         return self.totals.read().selectExpr(*_TOTAL_KEY, "n_files", total)
+
+    def _changed_issues(self, version: int) -> DataFrame:
+        """The issues that a batch made the newest with ``sign`` 1, and those replaced with -1."""
+        signed = self.issues.signed_changes(version).groupBy(*FILE_KEY, *ISSUE_ORDER)
+        changed = signed.agg(F.sum("sign").alias("sign")).where("sign <> 0")
+        # In UTC, so that a restart in another time zone finds the same texts.
+        day = F.expr("date_from_unix_date(int(unix_seconds(received_at) div 86400))")
+        return changed.withColumn("received_on", day)

@@ -4,11 +4,17 @@ import pytest
 
 from geopanel.catalog import catalog
 from geopanel.cli import main
+from geopanel.jobs.incremental import PanelTable
+from geopanel.jobs.queries import case_panel_merge
 from geopanel.operators.schema import SchemaError
 from geopanel.plans.mobility.queries import country_daily_series
+from geopanel.plans.panel.merge import place_totals
+from geopanel.plans.panel.queries import series_melt
+from geopanel.sources.csv_store import CsvStore
+from geopanel.sources.day_headers import DayHeaders
 from geopanel.sources.schemas import PERCENT_COLUMNS
-from geopanel.sources.tables import read_published_csv
-from tests.support import day, rows_of, stored_csv
+from geopanel.sources.tables import RawTables, Sources, read_published_csv
+from tests.support import assert_same_table, day, rows_of, sql_result, stored_csv, table
 
 PUBLISHED = {
     "confirmed_series": """\
@@ -99,6 +105,75 @@ def test_malformed_lines_are_dropped_whichever_columns_are_read(spark, tmp_path)
     assert rows.count() == 2
 
 
+def test_only_new_days_are_loaded_into_an_existing_panel(spark, published):
+    command = ["panel_incremental_upsert", f"--input={published}", f"--output={published}"]
+    main([*command, "--last-day", "2020-03-01"], spark)
+    main([*command, "--first-day", "2020-03-02"], spark)
+    panel = PanelTable(spark, str(published)).table
+    assert (panel.next_version(), panel.read().count()) == (2, 6)
+    assert rows_of(panel.written(1).select("report_date")) == [(day(2),)] * 3
+
+
+def test_days_in_an_unknown_format_are_refused_until_it_is_given(spark, published):
+    feed = published / "deaths_series.csv"
+    feed.write_text("Province/State,Country/Region,3/1/20,3/2/2020\n,Alpha,0,1\n")
+    assert series_melt(spark, str(published), "deaths").count() == 2
+    feed.write_text("Province/State,Country/Region,2020-03-01,2020-03-02\n,Alpha,0,1\n")
+    command = ["series_melt", f"--input={published}", f"--output={published}", "--feed=deaths"]
+    with pytest.raises(SchemaError, match="unknown format: 2020_03_01, 2020_03_02"):
+        main(command, spark)
+    main([*command, "--day-headers", "deaths=20:%Y-%m-%d"], spark)
+    melted = spark.read.parquet(str(published / "series_melt.parquet"))
+    assert rows_of(melted.select("report_date", "deaths")) == [(day(1), 0), (day(2), 1)]
+
+
+def test_feeds_with_different_day_headers_become_one_table(spark):
+    position = "country_region string, lat string, long_ string"
+    rows = [("A", "1.0", None, "2.9", "n/a"), ("A", "1.0", None, "2", None), (None,) * 5]
+    series = {
+        "deaths": table(spark, f"{position}, `1.3.2020` string, `2.3.2020` string", rows),
+        "agency": table(spark, "country_region string, `3/1/75` string", [(None, "7")]),
+    }
+    headers = {"deaths": DayHeaders("20", "%d.%m.%Y"), "agency": DayHeaders("/", "%m/%d/%y")}
+    assert rows_of(place_totals(series, headers)) == [
+        ("agency", None, None, None, "3/1/75", day(1).replace(year=2075), 7),
+        ("deaths", "A", "1.0", None, "1.3.2020", day(1), 4),
+        ("deaths", "A", "1.0", None, "2.3.2020", day(2), None),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("headers", "complaint"),
+    [
+        (["3/1/20", "2/30/20", "Total/20"], "no date in the format %m/%d/%y: 2/30/20, Total/20"),
+        (["3/1/20", "03/01/20"], "several headers for one day: 3/1/20, 03/01/20"),
+        (["Country"], "no header with '/20'"),
+    ],
+)
+def test_marked_headers_that_do_not_fit_are_reported(headers, complaint):
+    with pytest.raises(SchemaError, match=complaint):
+        DayHeaders("/20", "%m/%d/%y").days(headers, "agency_series")
+
+
+def test_empty_text_and_quoted_line_breaks_are_read_on_request(spark, tmp_path):
+    path = tmp_path / "lines.csv"
+    path.write_text('k,n\n"",1\n,2\n"North\nEast",3\n')
+    with pytest.raises(Exception, match="line break inside quotes"):
+        read_published_csv(spark, str(path)).collect()
+    whole = read_published_csv(spark, str(path), multi_line=True)
+    assert rows_of(whole) == [(None, "1"), (None, "2"), ("North\nEast", "3")]
+    exact = read_published_csv(spark, str(path), multi_line=True, keep_empty_text=True)
+    assert rows_of(exact) == [(None, "2"), ("", "1"), ("North\nEast", "3")]
+
+
+def test_csv_files_give_the_same_panel_as_the_tables(spark, data, duck, tmp_path):
+    tables = RawTables(spark, data)
+    files = {f"{feed}_series.csv": wide for feed, wide in tables.series().items()}
+    CsvStore(spark, str(tmp_path)).write_all({**files, "place_lookup.csv": tables.lookup()})
+    panel = case_panel_merge(spark, Sources(str(tmp_path), keep_empty_text=True))
+    assert_same_table(panel.toArrow(), sql_result(duck, "case_panel_merge"))
+
+
 def test_the_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -6,14 +6,25 @@ from pathlib import Path
 
 import pytest
 
+from geopanel.cli import main
 from geopanel.jobs import queries, stages
 from geopanel.jobs.incremental import PanelTable, PlaceFeatureTable
+from geopanel.operators.reshape import stack
+from geopanel.operators.timeseries import with_rolling_features
 from geopanel.plain_sql import statement
 from geopanel.sources.csv_store import CsvStore, IncompleteOutputError
 from geopanel.sources.schemas import DAILY_REPORTS
 from geopanel.sources.tables import RawTables
 from tests import brute_force
-from tests.support import assert_same_table, day, rows_of, sql_result, stored_csv, table
+from tests.support import (
+    assert_same_table,
+    day,
+    rows_of,
+    rows_scanned,
+    sql_result,
+    stored_csv,
+    table,
+)
 
 
 def file_stamps(folder: Path) -> dict:
@@ -125,3 +136,36 @@ def test_a_revision_rewrites_only_the_feature_rows_within_its_reach(spark, tmp_p
     assert corrected == [(day(n),) for n in range(10, 42)]
     months = dict(features.table.read().select("report_date", "confirmed_month").collect())
     assert months == {day(n): 10 * min(n, 31) for n in range(60)} | {day(10): 95, day(41): 315}
+
+
+def test_frames_reach_across_long_gaps_and_a_repeated_batch_changes_nothing(spark, tmp_path):
+    features = PlaceFeatureTable(spark, str(tmp_path))
+    features.load(reports_on(spark, {day(n): n * n for n in range(0, 500, 5)}, hour=1))
+    late = reports_on(spark, {day(-400): 1, day(12): 7, day(15): None, day(900): 10**6}, hour=2)
+    features.load(late)
+    counts = features.reports.table.read().select("uid", "report_date", *features.COUNTERS)
+    from_scratch = rows_of(with_rolling_features(counts, "uid", features.COUNTERS))
+    assert rows_of(features.table.read()) == from_scratch
+    features.load(late)
+    assert rows_of(features.table.read()) == from_scratch
+
+
+def test_a_new_day_reads_no_more_rows_after_twice_the_history(spark, tmp_path):
+    def rows_read(n_days: int) -> int:
+        features = PlaceFeatureTable(spark, str(tmp_path / str(n_days)))
+        features.load(reports_on(spark, {day(-n): 0 for n in range(n_days)}, hour=1))
+        features.reports.merge(1, reports_on(spark, {day(1): 5}, hour=2))
+        affected = features.reports.rederive(1, lambda history: history, reach=31)
+        assert len(affected.collect()) == 1
+        return rows_scanned(affected)
+
+    assert 31 < rows_read(200) == rows_read(400) < 70
+
+
+def test_the_command_line_loads_only_the_reports_of_a_span_of_time(spark, tmp_path):
+    issued = [reports_on(spark, {day(hour): hour}, hour) for hour in (1, 2, 3)]
+    stack(issued).write.parquet(str(tmp_path / "daily_reports.parquet"))
+    span = ["--issued-from", "2020-08-01T02:00", "--issued-before", "2020-08-01T05:00+02:00"]
+    main(["place_features_refresh", f"--input={tmp_path}", f"--output={tmp_path}", *span], spark)
+    stored = PlaceFeatureTable(spark, str(tmp_path)).table
+    assert (rows_of(stored.read().select("report_date")), stored.next_version()) == ([(day(2),)], 1)

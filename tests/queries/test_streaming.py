@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from geopanel.catalog import catalog
+from geopanel.operators.schema import SchemaError
 from geopanel.sources.schemas import DAILY_REPORTS, FEED_FILES, PLACE_LOOKUP
 from geopanel.streaming import mobility, reports, series_files
 from tests.support import arrow_table, assert_same_table, day, rows_of, sql_result
@@ -124,3 +125,31 @@ def test_an_empty_reissue_removes_a_file_even_if_the_older_issue_comes_last(spar
     assert after(1, "Country/Region,3/1/20\nAlpha,?") == [("deaths", "Alpha", day(1), 1, None)]
     assert after(3, "") == []
     assert after(2, "Country/Region,3/1/20\nAlpha,5") == []
+
+
+def test_a_reissue_reads_only_the_text_that_it_replaces(spark, tmp_path):
+    job = series_files.SeriesFiles(spark, str(tmp_path), str(tmp_path))
+
+    def issue(file_id, name, month):
+        received = datetime(2020, month, 1, tzinfo=UTC)
+        return file_id, name, "deaths", received, f"Country/Region,3/1/20\nAlpha,{file_id}"
+
+    deliver(tmp_path, "feed_files", arrow_table(FEED_FILES, [issue(1, "a", 3), issue(20, "b", 7)]))
+    job.catch_up()
+    (march,) = tmp_path.glob("*/issue_texts/*/*/month=202003/*.parquet")
+    march.write_text("unreadable on purpose, made up for the test")
+    deliver(tmp_path, "feed_files", arrow_table(FEED_FILES, [issue(300, "b", 8)] * 2))
+    assert rows_of(job.catch_up()) == [("deaths", "Alpha", day(1), 2, 301)]
+
+
+def test_a_later_file_without_a_key_column_stops_the_stream_until_it_is_mended(spark, tmp_path):
+    filed = arrow_table(DAILY_REPORTS, [(n, 7, day(n), at(n), 1, 0, 0) for n in (1, 2)])
+    job = reports.ReportUpsert(spark, str(tmp_path))
+    deliver(tmp_path, "daily_reports", filed[:1])
+    assert job.catch_up().count() == 1
+    faulty = tmp_path / "daily_reports.parquet" / "faulty.parquet"
+    pq.write_table(filed[1:].drop_columns("uid"), faulty)
+    with pytest.raises(SchemaError, match="faulty.parquet lacks the required column: uid"):
+        job.catch_up()
+    pq.write_table(filed[1:], faulty)
+    assert job.catch_up().count() == 2

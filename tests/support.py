@@ -1,6 +1,6 @@
 """Building small tables and comparing results."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
@@ -11,11 +11,14 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from geopanel.plain_sql import statement
 
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 def for_queries(*names: str) -> pytest.MarkDecorator:
     """Run a test once for each query, which it gets through the ``result`` fixture."""
@@ -51,6 +54,40 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the file scans of a collected ``result`` have read."""
+    total, waiting = 0, [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            waiting.append(step.plan())
+        elif step.nodeName().startswith("Scan parquet"):
+            total += step.metrics().apply("numOutputRows").value()
+        waiting += [step.children().apply(i) for i in range(step.children().size())]
+    return total
+
+
+@contextmanager
+def scalable_plans_only() -> Iterator[None]:
+    """Fail on a cross join or row-by-row Python in any plan that is stored or collected."""
+
+    def guarded(action: Callable) -> Callable:
+        def check_and_act(rows: DataFrame, *args):
+            plan = rows._jdf.queryExecution().sparkPlan().toString()
+            assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+            return action(rows, *args)
+
+        return check_and_act
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "toArrow"):
+            patch.setattr(ClassicDataFrame, name, guarded(getattr(ClassicDataFrame, name)))
+        patch.setattr(ClassicDataFrame, "write", property(guarded(ClassicDataFrame.write.fget)))
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     earlier = {name: spark.conf.get(name) for name in values}

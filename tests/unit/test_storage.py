@@ -11,7 +11,7 @@ from geopanel.operators.schema import SchemaError
 from geopanel.sources.csv_store import CsvStore, IncompleteOutputError
 from geopanel.sources.keyed_table import KeyedTable
 from geopanel.sources.schemas import DATE, DOUBLE, LONG, TEXT, record
-from tests.support import day, in_order, rows_of, table
+from tests.support import day, in_order, plan_of, rows_of, rows_scanned, table
 
 # Names made up to trouble a CSV writer.
 ODD_NAMES = [None, "", " ", "NA", "null", " padded ", "a,b", 'say "hi"', '"', '""', "back\\slash\\"]
@@ -101,8 +101,8 @@ def test_versions_replace_delete_and_take_effect_once(spark, counts):
 
 
 def test_a_half_written_version_is_ignored_and_redone(spark, counts, tmp_path):
-    abandoned = tmp_path / "versions-0-0-abc"
-    abandoned.mkdir()
+    abandoned = tmp_path / "versions=000000000-000000000" / "attempt=abc"
+    abandoned.mkdir(parents=True)
     (abandoned / "part-0.parquet").write_text("cut short, made up for the test")
     assert (counts.read().collect(), counts.next_version()) == ([], 0)
     counts.upsert(0, table(spark, COUNTS, [("a", day(1), 1)]))
@@ -117,3 +117,32 @@ def test_compaction_shortens_reads_and_keeps_history_and_deletions(spark, counts
     assert rows_of(counts.read().select("k", "n")) == [("a", 7), ("c", 4), ("d", 6)]
     assert rows_of(counts.read(before=3).select("k", "n")) == [("a", 3), ("b", 2)]
     assert counts.next_version() == len(changes)
+
+
+def test_a_version_cannot_be_skipped(spark, counts):
+    with pytest.raises(ValueError, match="lacks the version before 1"):
+        counts.upsert(1, table(spark, COUNTS, []))
+
+
+def test_a_read_looks_at_few_of_many_past_versions(spark, tmp_path, monkeypatch):
+    n_versions = 3_000
+    for span in (1, 16, 256):
+        for first in range(0, n_versions - span + 1, span):
+            folder = tmp_path / f"versions={first:09d}-{first + span - 1:09d}" / "attempt=a"
+            folder.mkdir(parents=True)
+            (folder / "_SUCCESS").touch()
+    looks = Mock(wraps=storage.is_complete)
+    monkeypatch.setattr(storage, "is_complete", looks)
+    long_lived = KeyedTable(spark, str(tmp_path), COUNTS, ["k"])
+    assert long_lived.next_version() == n_versions
+    assert long_lived.read().collect() == []
+    assert looks.call_count < 100
+
+
+def test_a_read_of_some_keys_skips_other_months_and_tells_parquet_their_slots(spark, counts):
+    rows = [(key, day(n), 1) for key in "abc" for n in range(1, 100)]
+    counts.upsert(0, table(spark, COUNTS, rows))
+    found = counts.read(matching=table(spark, "k string, report_date date", [("b", day(40))]))
+    assert rows_of(found) == [("b", day(40), 1)]
+    assert rows_scanned(found) == 3 * 30
+    assert "EqualTo(slot," in plan_of(found)
