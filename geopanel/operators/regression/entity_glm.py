@@ -24,8 +24,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def fit_poisson_per_entity(rows: DataFrame, entity: str, features: Sequence[str]) -> DataFrame:
     """``n``, ``intercept`` and ``coefficients`` of each entity's unpenalised log-link model.
 
-    The last two are null without a unique finite solution, and a constant feature gets 0. An
-    entity's rows are gathered into one array, so they must be few, as one row per day is. Each
+    The last two are null without a unique finite solution, and a constant feature gets 0. A fit
+    that runs out of iterations undecided fails the job and names its entity.
+
+    An entity's rows are gathered into one array, so they must be few, as one row per day is. Each
     task then iterates a whole batch of entities at once, with no further shuffle.
     """
     width = len(features) + 1
@@ -38,13 +40,19 @@ def fit_poisson_per_entity(rows: DataFrame, entity: str, features: Sequence[str]
     gathered = rows.groupBy(entity).agg(
         F.count("*").alias("n"), F.flatten(F.collect_list(values)).alias("sample")
     )
-    return gathered.withColumn("fitted", fit("sample")).selectExpr(
+    complaint = f"concat('The model of {entity} ', {entity}, ' did not settle')"
+    settled = F.expr(f"if(size(fitted) = 0, raise_error({complaint}), fitted)")
+    fitted = gathered.withColumn("fitted", fit("sample")).withColumn("fitted", settled)
+    return fitted.selectExpr(
         entity, "n", "fitted[0] AS intercept", f"slice(fitted, 2, {width - 1}) AS coefficients"
     )
 
 
 def _fit_batch(samples: pa.Array, width: int) -> pa.Array:
-    """Fit each sample, a flat list of rows of features and label; intercept first in the result."""
+    """Fit each sample, a flat list of rows of features and label.
+
+    A model lists its intercept first. It is null if there is none, and empty if that is undecided.
+    """
     sizes = samples.value_lengths().to_numpy() // width
     table = samples.flatten().to_numpy().reshape(-1, width)
     starts = np.cumsum(sizes) - sizes
@@ -70,7 +78,8 @@ def _fit_batch(samples: pa.Array, width: int) -> pa.Array:
         coefficients = search.estimates[:, 1:] * scales
         offsets = np.log(means[:, -1]) - (coefficients * means[:, :-1]).sum(axis=1)
     fitted = np.column_stack([search.estimates[:, 0] + offsets, coefficients])
-    return pa.array(list(fitted), pa.list_(pa.float64()), mask=~search.converged)
+    models = [model if is_done else model[:0] for model, is_done in zip(fitted, search.converged)]
+    return pa.array(models, pa.list_(pa.float64()), mask=search.failed)
 
 
 def _evaluate(

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from geopanel.operators.convergence import ConvergenceError
 from geopanel.operators.regression.newton import (
     MAX_ITERATIONS,
     NewtonSearch,
@@ -59,7 +60,8 @@ def fit_glms(
     """Fit a model for each of ``settings``; None where there is no unique finite solution.
 
     ``variance_power`` is 1 for the Poisson family, which also allows the identity link, and
-    between 1 and 2 for the Tweedie family. A constant feature gets the coefficient 0.
+    between 1 and 2 for the Tweedie family. A constant feature gets the coefficient 0. A fit that
+    runs out of iterations undecided raises a ``ConvergenceError``.
     """
     settings = list(settings)
     links = {each.link for each in settings}
@@ -189,8 +191,8 @@ def _search(
                 models[each] = None
             elif search.converged[i] or iteration == each.max_iter:
                 models[each] = problem.model(search.estimates[i], each.link, problem.mean_label)
-            elif iteration >= (each.max_iter or MAX_ITERATIONS):
-                models[each] = None
+            elif each.max_iter is None and iteration >= MAX_ITERATIONS:
+                raise ConvergenceError(f"{each} did not settle within {MAX_ITERATIONS} iterations")
     return models
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geopanel.plans.mobility.features import country_features, of_country
 from geopanel.plans.mobility.index import row_totals
 from geopanel.plans.panel import merge
+from geopanel.sources.schemas import CASE_FEEDS, PANEL_COUNTERS
 from geopanel.sources.tables import RawTables
 
 
@@ -26,6 +27,12 @@ def case_features(
     return _features(panel, lookup, report, country)
 
 
+def features_with(tables: RawTables, measures: Sequence[str]) -> DataFrame:
+    """Features that include ``measures``. Feeds that none of them comes from are not parsed."""
+    counters = [name for name in PANEL_COUNTERS if any(m.startswith(name) for m in measures)]
+    return case_features(tables, counters) if set(counters) <= set(CASE_FEEDS) else features(tables)
+
+
 def _features(
     panel: DataFrame, lookup: DataFrame, report: DataFrame, country: str | None
 ) -> DataFrame:

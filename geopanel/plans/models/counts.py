@@ -19,7 +19,7 @@ from geopanel.plans.models.samples import FEATURES
 
 # Between the Poisson and gamma families: positive amounts with many exact zeros.
 TWEEDIE_POWER = 1.5
-# A place gets its own model from this many days with both new cases and measured mobility.
+# An entity gets its own model from this many days with both new cases and measured mobility.
 MIN_INFORMATIVE_DAYS = 30
 
 
@@ -46,9 +46,14 @@ def tweedie_summary(rows: DataFrame, variance_power: float = TWEEDIE_POWER) -> D
     return summary.select("n", "intercept", *named_coefficients(FEATURES))
 
 
+def entity_models(days: DataFrame, entity: str, min_days: int = MIN_INFORMATIVE_DAYS) -> DataFrame:
+    """A Poisson model over all days of every entity that has ``min_days`` informative ones."""
+    informative = F.expr("count_if(label > 0 AND mobility <> 0)").over(Window.partitionBy(entity))
+    eligible = days.withColumn("evidence", informative).where(F.col("evidence") >= min_days)
+    return fit_poisson_per_entity(eligible, entity, FEATURES)
+
+
 def place_models(place_days: DataFrame, min_days: int = MIN_INFORMATIVE_DAYS) -> DataFrame:
-    """A Poisson model over all days of every place that has ``min_days`` informative ones."""
-    informative = F.expr("count_if(label > 0 AND mobility <> 0)").over(Window.partitionBy("uid"))
-    eligible = place_days.withColumn("evidence", informative).where(F.col("evidence") >= min_days)
-    models = fit_poisson_per_entity(eligible, "uid", FEATURES)
+    """The ``entity_models`` of places, with a column for each coefficient."""
+    models = entity_models(place_days, "uid", min_days)
     return models.select("uid", "n", "intercept", *named_coefficients(FEATURES))

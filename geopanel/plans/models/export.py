@@ -1,57 +1,69 @@
 """The winners of a search as saved MLlib models, which any Spark application can load."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopanel.operators.regression.scoring import error_metrics, prediction
+from geopanel import storage
+from geopanel.operators.regression.scoring import Model, error_metrics, prediction
 from geopanel.operators.reshape import stack
 from geopanel.plans.models.samples import FEATURES
-from geopanel.plans.models.search import (
-    Candidate,
-    Grid,
-    linear_candidates,
-    poisson_candidates,
-    winner,
-)
-from geopanel.storage import child_path
+from geopanel.plans.models.search import linear_candidates, poisson_candidates, winner
 
-# Under the identity link predictions can be negative, which MLlib's Poisson family cannot hold.
-_PORTABLE_GRID = Grid(links=("log",))
+_VERSION = re.compile("version-([0-9]+)")
 
 
-def as_mllib_model(candidate: Candidate, train: DataFrame) -> PipelineModel:
-    """A candidate's model as MLlib stages that assemble the feature vector and predict from it.
+def as_mllib_model(model: Model, train: DataFrame) -> PipelineModel:
+    """A model as MLlib stages that assemble the feature vector and predict from it.
 
-    MLlib's generalised solver takes full steps, and can run away on counts with a heavy tail. So it
-    is given the candidate's own predictions as labels, which lead it straight to the same model.
+    MLlib takes no ready coefficients, so it is fitted to the model's own predictions, which lead it
+    straight to them. Under the identity link a model is a linear one, whatever loss it came from.
     """
-    if candidate.family == "poisson":
-        train = train.withColumn("label", prediction(candidate.model, FEATURES))
-        regression = GeneralizedLinearRegression(family="poisson", link=candidate.link)
+    if model.link == "log":
+        regression = GeneralizedLinearRegression(family="poisson", link="log")
     else:
-        regression = LinearRegression(maxIter=candidate.max_iter, regParam=candidate.reg_param)
+        regression = LinearRegression(solver="normal")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return Pipeline(stages=[assembler, regression]).fit(train)
+    predicted = train.withColumn("label", prediction(model, FEATURES))
+    return Pipeline(stages=[assembler, regression]).fit(predicted)
 
 
 def save_tuned_models(train: DataFrame, folder: str) -> dict[str, str]:
-    """Save the best linear and the best Poisson model under ``folder``, and return their paths.
+    """Save the best linear and the best Poisson model as a new version, and return their paths.
 
-    A model that is already there is never replaced, since other applications may be using it.
+    Earlier versions stay, since other applications may be using them. A version counts once both
+    models are saved, so a run that stopped is simply repeated.
     """
-    searches = linear_candidates(train, _PORTABLE_GRID), poisson_candidates(train, _PORTABLE_GRID)
+    spark = train.sparkSession
+    searches = linear_candidates(train), poisson_candidates(train)
     winners = [best for best in map(winner, searches) if best]
     if not winners:
         raise ValueError("No model can be tuned, since a training fold is empty")
-    paths = {best.family: child_path(folder, f"{best.family}_model") for best in winners}
+    number = max(_versions(spark, folder), default=0) + 1
+    version = storage.child_path(folder, f"version-{number}")
     for best in winners:
-        as_mllib_model(best, train).save(paths[best.family])
-    return paths
+        as_mllib_model(best.model, train).save(storage.child_path(version, best.family))
+    storage.put_marker(spark, version)
+    return latest_models(spark, folder)
+
+
+def latest_models(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The path of each model of the newest complete version under ``folder``, by family."""
+    for _, version in sorted(_versions(spark, folder).items(), reverse=True):
+        if storage.is_complete(spark, version):
+            paths = {name: storage.child_path(version, name) for name in ("linear", "poisson")}
+            return {name: path for name, path in paths.items() if storage.exists(spark, path)}
+    raise FileNotFoundError(f"{folder} holds no complete version of the models")
+
+
+def _versions(spark: SparkSession, folder: str) -> dict[int, str]:
+    matches = filter(None, map(_VERSION.fullmatch, storage.list_names(spark, folder)))
+    return {int(match[1]): storage.child_path(folder, match[0]) for match in matches}
 
 
 def score_saved_models(rows: DataFrame, paths: Mapping[str, str]) -> DataFrame:

@@ -1,14 +1,18 @@
 """Queries that fit, tune and test models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from geopanel.plans.defaults import FOCUS_COUNTRY, SEED
 from geopanel.plans.mobility import load as mobility_load
-from geopanel.plans.models import counts, export, linear, samples, search
+from geopanel.plans.mobility.index import row_totals
+from geopanel.plans.models import counts, export, linear, nowcast, samples, search
 from geopanel.plans.panel.merge import with_attributes
 from geopanel.plans.places import load as places_load
+from geopanel.sources import schemas
 from geopanel.sources.tables import Inputs, RawTables
-from geopanel.storage import checkpoint, output_folder
+from geopanel.storage import checkpoint, child_path, output_folder
 
 
 def train_test_split(spark: SparkSession, inputs: Inputs, seed: int = SEED) -> DataFrame:
@@ -30,6 +34,29 @@ def case_regression_all_countries(
     return search.compare_tuned_models(checkpoint(_country_samples(spark, inputs, seed)))
 
 
+def chosen_label_regression(
+    spark: SparkSession,
+    inputs: Inputs,
+    label: str = "deaths_change",
+    features: Sequence[str] = ("confirmed_week", "confirmed_month", *samples.FEATURES),
+    seed: int = SEED,
+) -> DataFrame:
+    """Both tuned models over all countries, for any label and features among their measures."""
+    samples.require_measures(schemas.FEATURES, label, features)
+    days = mobility_load.features_with(RawTables(spark, inputs), ["confirmed", label, *features])
+    rows = checkpoint(samples.chosen_samples(days, label, features, seed))
+    return search.compare_tuned_models(rows, search.Grid(features=features), with_coefficients=True)
+
+
+def case_nowcast(
+    spark: SparkSession, inputs: Inputs, min_days: int = counts.MIN_INFORMATIVE_DAYS
+) -> DataFrame:
+    """Every country's expected new cases on the days that have mobility but no counts yet."""
+    tables = RawTables(spark, inputs)
+    features = checkpoint(mobility_load.case_features(tables, ["confirmed"]))
+    return nowcast.predict_open_days(features, row_totals(tables.mobility()), min_days)
+
+
 def ridge_fit(spark: SparkSession, inputs: Inputs, seed: int = SEED) -> DataFrame:
     """The coefficients of penalised linear models over all countries."""
     return linear.pooled_fits(_country_samples(spark, inputs, seed))
@@ -68,7 +95,8 @@ def saved_model_scores(
 ) -> DataFrame:
     """Save the tuned pooled models for MLlib under ``output``, and test them as they load back."""
     rows = checkpoint(_country_samples(spark, inputs, seed))
-    paths = export.save_tuned_models(samples.training(rows), output_folder(spark, output))
+    folder = child_path(output_folder(spark, output), "models")
+    paths = export.save_tuned_models(samples.training(rows), folder)
     return export.score_saved_models(samples.held_out(rows), paths)
 
 
@@ -96,7 +124,8 @@ def tweedie_fit(
 ) -> DataFrame:
     """A Tweedie model of new cases per 1,000 people over all places, where many days have none."""
     tables = RawTables(spark, inputs)
-    rows = samples.incidence_samples(places_load.features(tables, ["confirmed"]), tables.lookup())
+    features = places_load.features(tables, ["confirmed"])
+    rows = samples.incidence_samples(features, tables.lookup("uid"))
     design = checkpoint(rows.select("label", *samples.FEATURES))
     return counts.tweedie_summary(design, variance_power)
 

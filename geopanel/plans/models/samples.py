@@ -1,10 +1,14 @@
 """The rows that the models learn from: a day's new cases as ``label``, and its mobility."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
 from geopanel.functions.numbers import per_capita
 from geopanel.operators.regression.split import with_split
+from geopanel.operators.schema import SchemaError
 from geopanel.plans.defaults import SEED
 from geopanel.plans.mobility.features import MOBILITY_FEATURES, without_corrections
 from geopanel.plans.places.reports import with_place_attributes
@@ -24,6 +28,29 @@ def country_samples(features: DataFrame, seed: int = SEED) -> DataFrame:
     return with_split(labelled(features, "country"), ["country", "report_date"], seed)
 
 
+def require_measures(schema: StructType, label: str, features: Sequence[str]) -> None:
+    """Raise a ``SchemaError`` unless the label and some distinct features are all numbers."""
+    measures = [column.name for column in schema if isinstance(column.dataType, NumericType)]
+    faults = [
+        f"{name} is {'not numeric' if name in schema.names else 'missing'}"
+        for name in (label, *features)
+        if name not in measures
+    ]
+    if faults:
+        raise SchemaError(f"{', '.join(faults)}; choose among {', '.join(measures)}")
+    if not features or len(set(features)) < len(features):
+        raise SchemaError("A model needs at least one feature, and none twice")
+
+
+def chosen_samples(
+    country_days: DataFrame, label: str, features: Sequence[str], seed: int = SEED
+) -> DataFrame:
+    """Like ``country_samples`` for any measures. Days with a negative label are left out too."""
+    usable = without_corrections(country_days).where(F.col(label) >= 0)
+    rows = usable.selectExpr("country", "report_date", f"double({label}) AS label", *features)
+    return with_split(rows, ["country", "report_date"], seed)
+
+
 def training(samples: DataFrame) -> DataFrame:
     """The rows that models may see."""
     return samples.where("NOT is_test")

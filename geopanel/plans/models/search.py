@@ -14,6 +14,7 @@ from geopanel.operators.regression.scoring import (
     Model,
     error_metrics,
     mean_absolute_error,
+    model_columns,
     prediction,
     r_squared,
 )
@@ -36,11 +37,12 @@ _CANDIDATE = schemas.record(
 
 @dataclass(frozen=True)
 class Grid:
-    """The settings to try, each list in order of preference among equal scores."""
+    """The settings to try, each list in order of preference among equal scores, and the inputs."""
 
     links: Sequence[str] = LINKS
     max_iters: Sequence[int] = MAX_ITERS
     reg_params: Sequence[float] = REG_PARAMS
+    features: Sequence[str] = FEATURES
 
 
 DEFAULT_GRID = Grid()
@@ -63,7 +65,7 @@ class Candidate:
 
 def linear_candidates(train: DataFrame, grid: Grid = DEFAULT_GRID) -> list[Candidate]:
     """The ridge candidates. They are solved exactly, so ``max_iter`` changes nothing."""
-    fits = cross_validate_ridge(train, FEATURES, grid.reg_params).collect()
+    fits = cross_validate_ridge(train, grid.features, grid.reg_params).collect()
     by_penalty = {fit.reg_param: fit for fit in fits}
     candidates = []
     for reg_param, max_iter in product(grid.reg_params, grid.max_iters):
@@ -93,8 +95,8 @@ def poisson_candidates(train: DataFrame, grid: Grid = DEFAULT_GRID) -> list[Cand
     ]
     folds = {point: [replace(point, held_out=fold) for fold in range(N_FOLDS)] for point in points}
     trials = [trial for point in points for trial in folds[point]]
-    models = fit_glms(train, FEATURES, points + trials)
-    errors = held_out_errors(train, FEATURES, {trial: models[trial] for trial in trials})
+    models = fit_glms(train, grid.features, points + trials)
+    errors = held_out_errors(train, grid.features, {trial: models[trial] for trial in trials})
 
     def scored(point: GlmSettings) -> Candidate:
         scores = [errors[trial] for trial in folds[point]]
@@ -118,32 +120,45 @@ def candidate_table(spark: SparkSession, candidates: Sequence[Candidate]) -> Dat
     return inline_table(spark, rows, _CANDIDATE)
 
 
-def compare_tuned_models(samples: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """One row with both winners' settings and test scores.
+def compare_tuned_models(
+    samples: DataFrame, grid: Grid = DEFAULT_GRID, with_coefficients: bool = False
+) -> DataFrame:
+    """One row with both winners' settings and test scores, and optionally the linear model itself.
 
     Without test rows or with an empty fold, all but the row counts is null.
     """
     train = training(samples)
     linear = linear_candidates(train, grid)
-    best_glm = winner(generalised_candidates(train, linear, grid))
+    best_linear, best_glm = winner(linear), winner(generalised_candidates(train, linear, grid))
+    figures = _figures("linear", best_linear, ["reg_param", "cv_rmse"], grid.features)
+    if with_coefficients:
+        figures |= _coefficients(best_linear and best_linear.model, grid.features)
+    glm_settings = ["family", "link", "reg_param", "max_iter", "cv_rmse"]
+    figures |= _figures("glm", best_glm, glm_settings, grid.features)
     return samples.agg(
         F.expr("count_if(NOT is_test) AS n_train"),
         F.expr("count_if(is_test) AS n_test"),
-        *_report("linear", winner(linear), ["reg_param", "cv_rmse"]),
-        *_report("glm", best_glm, ["family", "link", "reg_param", "max_iter", "cv_rmse"]),
+        *(F.when(F.bool_or("is_test"), value).alias(name) for name, value in figures.items()),
     )
 
 
-def _report(prefix: str, best: Candidate | None, settings: Sequence[str]) -> list[Column]:
+def _figures(
+    prefix: str, best: Candidate | None, settings: Sequence[str], features: Sequence[str]
+) -> dict[str, Column]:
     label = F.expr("if(is_test, label, NULL)")
-    predicted = prediction(best and best.model, FEATURES)
+    predicted = prediction(best and best.model, features)
     figures = {
         name: F.lit(best and getattr(best, name)).cast(_CANDIDATE[name].dataType)
         for name in settings
     }
     figures |= {"mae": mean_absolute_error(label, predicted), "r2": r_squared(label, predicted)}
-    is_tested = F.bool_or("is_test")
-    return [F.when(is_tested, value).alias(f"{prefix}_{name}") for name, value in figures.items()]
+    return {f"{prefix}_{name}": value for name, value in figures.items()}
+
+
+def _coefficients(model: Model | None, features: Sequence[str]) -> dict[str, Column]:
+    columns = model_columns(model)
+    named = {f"coef_{name}": columns["coefficients"][i] for i, name in enumerate(features)}
+    return {"intercept": columns["intercept"], **named}
 
 
 def held_out_predictions(samples: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:

@@ -74,6 +74,30 @@ def ridge(x: np.ndarray, y: np.ndarray, reg_param: float) -> np.ndarray:
     return np.array([y.mean() - x.mean(axis=0) @ coefficients, *coefficients])
 
 
+def poisson(x: np.ndarray, y: np.ndarray, reg_param: float = 0, link: str = "log") -> np.ndarray:
+    """The intercept and the coefficients, by damped reweighted least squares.
+
+    Under the identity link, the solution must keep every prediction well above zero.
+    """
+    inputs, scaled = np.column_stack([np.ones(len(y)), x]), y / y.mean()
+    penalty = np.diag([0, *[reg_param * len(y)] * x.shape[1]])
+    model = np.eye(inputs.shape[1])[0] * (link == "identity")
+    for _ in range(300):
+        mean = np.exp(inputs @ model) if link == "log" else inputs @ model
+        slope = mean if link == "log" else 1
+        score = inputs.T @ ((scaled - mean) * slope / mean) - penalty @ model
+        model += np.linalg.solve((inputs.T * slope**2 / mean) @ inputs + penalty, score) / 4
+    return model + np.eye(len(model))[0] * np.log(y.mean()) if link == "log" else model * y.mean()
+
+
+def poisson_cv_rmse(x: np.ndarray, y: np.ndarray, folds: np.ndarray, reg_param: float) -> float:
+    def rmse(held: np.ndarray) -> float:
+        model = poisson(x[~held], y[~held], reg_param)
+        return errors(y[held], np.exp(predict(model, x[held])))["rmse"]
+
+    return np.mean([rmse(folds == fold) for fold in range(3)])
+
+
 def predict(model: np.ndarray, x: np.ndarray) -> np.ndarray:
     return model[0] + x @ model[1:]
 

@@ -3,10 +3,14 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 
+from geopanel.cli import main
+from geopanel.operators.regression.scoring import prediction
+from geopanel.operators.schema import SchemaError
 from geopanel.plans.defaults import FOCUS_COUNTRY, REG_PARAMS
-from geopanel.plans.models import linear, queries, search
-from geopanel.plans.models.samples import FEATURES
+from geopanel.plans.models import export, linear, queries, search
+from geopanel.plans.models.samples import FEATURES, training
 from tests import brute_force
 from tests.support import for_queries, rows_of, sql_result, table
 
@@ -40,6 +44,20 @@ def ridge_scores(rows: pd.DataFrame) -> dict:
     return {reg: brute_force.ridge_cv_rmse(*xy(train), folds, reg) for reg in REG_PARAMS}
 
 
+def poisson_score(rows: pd.DataFrame, reg_param: float) -> float:
+    train = rows[~rows.is_test]
+    return brute_force.poisson_cv_rmse(*xy(train), train.fold.to_numpy(), reg_param)
+
+
+def made_up_samples(link: str) -> pd.DataFrame:
+    """Counts whose mean follows mobility through a link."""
+    chance = np.random.default_rng(11)
+    rows = pd.DataFrame(chance.uniform(-60, 60, (600, 3)), columns=FEATURES)
+    effect = rows.mobility / 30 - rows.mobility_week / 60
+    labels = chance.poisson(np.exp(3 + effect) if link == "log" else 100 + 25 * effect)
+    return rows.assign(label=1.0 * labels, is_test=rows.index % 5 == 0, fold=rows.index % 3)
+
+
 def ridge_errors(train: pd.DataFrame, test: pd.DataFrame, reg_param: float) -> dict:
     x, y = xy(test)
     return brute_force.errors(y, brute_force.predict(brute_force.ridge(*xy(train), reg_param), x))
@@ -75,6 +93,9 @@ def test_grid_search(result, name, samples):
     for candidate in candidates:
         closeness = 0.1 if candidate[0] == "poisson" else 1e-11
         assert candidate.cv_rmse == pytest.approx(expected[candidate.reg_param], rel=closeness)
+        if candidate[:3] == ("poisson", "log", 100):
+            exact = poisson_score(samples, candidate.reg_param)
+            assert candidate.cv_rmse == pytest.approx(exact, rel=1e-8)
 
 
 @for_queries("case_regression", "case_regression_all_countries")
@@ -109,8 +130,8 @@ def test_holdout_predictions_and_their_errors_by_country(result, spark, data, sa
     scored = test.merge(predictions.toPandas(), on=["country", "report_date", "label"], how="outer")
     assert len(scored) == len(test)
     np.testing.assert_allclose(scored.linear_prediction, brute_force.predict(model, xy(scored)[0]))
-    assert scored.poisson_prediction.min() > 0
-    assert scored.poisson_prediction.mean() == pytest.approx(scored.label.mean(), rel=0.25)
+    logs = brute_force.predict(brute_force.poisson(*xy(samples[~samples.is_test])), xy(scored)[0])
+    np.testing.assert_allclose(scored.poisson_prediction, np.exp(logs))
 
     by_country = dict(list(scored.groupby("country")))
     metrics = result.collect()
@@ -126,9 +147,91 @@ def test_saved_models_score_like_the_tuned_ones(spark, data, samples, tmp_path):
     errors = ridge_errors(samples[~samples.is_test], test, min(scores, key=scores.get))
     ridge, poisson = rows_of(queries.saved_model_scores(spark, data, str(tmp_path)))
     assert ridge == pytest.approx(("linear", len(test), *errors.values()))
-    assert poisson[:2] == ("poisson", len(test))
-    assert poisson[2:4] == pytest.approx(ridge[2:4], rel=0.1)
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["linear_model", "poisson_model"]
+    train = spark.createDataFrame(samples[~samples.is_test][["label", "fold", *FEATURES]])
+    tuned = search.winner(search.poisson_candidates(train)).model
+    linear_part = brute_force.predict(np.array([tuned.intercept, *tuned.coefficients]), xy(test)[0])
+    predicted = np.exp(linear_part) if tuned.link == "log" else linear_part
+    expected = brute_force.errors(xy(test)[1], predicted).values()
+    assert poisson == pytest.approx(("poisson", len(test), *expected), rel=1e-6)
+
+
+def test_a_poisson_model_wins_where_cases_grow_exponentially(spark):
+    rows = made_up_samples("log")
+    (found,) = search.compare_tuned_models(spark.createDataFrame(rows)).collect()
+    assert (found.glm_family, found.glm_link) == ("poisson", "log")
+    assert found.glm_cv_rmse == pytest.approx(poisson_score(rows, found.glm_reg_param))
+    model = brute_force.poisson(*xy(rows[~rows.is_test]), found.glm_reg_param)
+    x, y = xy(rows[rows.is_test])
+    errors = brute_force.errors(y, np.exp(brute_force.predict(model, x)))
+    assert (found.glm_mae, found.glm_r2) == pytest.approx((errors["mae"], errors["r2"]))
+    assert found.glm_mae < found.linear_mae / 3
+
+
+@pytest.mark.parametrize("link", ["log", "identity"])
+def test_a_saved_poisson_model_is_the_tuned_one_even_after_a_stop(spark, tmp_path, link):
+    # What an earlier run and a run that stopped between its two models leave behind.
+    for folder in ("version-1/linear", "version-2/linear"):
+        (tmp_path / folder).mkdir(parents=True)
+    (tmp_path / "version-1" / "_SUCCESS").touch()
+    assert export.latest_models(spark, str(tmp_path)) == {"linear": f"{tmp_path}/version-1/linear"}
+
+    train = training(spark.createDataFrame(made_up_samples(link)))
+    paths = export.save_tuned_models(train, str(tmp_path))
+    assert paths == {name: f"{tmp_path}/version-3/{name}" for name in ("linear", "poisson")}
+    best = search.winner(search.poisson_candidates(train))
+    loaded = PipelineModel.load(paths["poisson"]).transform(train).drop("features")
+    scored = loaded.withColumn("tuned", prediction(best.model, FEATURES)).toPandas()
+    np.testing.assert_allclose(scored.prediction, scored.tuned, rtol=1e-6)
+    x, y = xy(scored)
+    exact = brute_force.predict(brute_force.poisson(x, y, best.reg_param, link), x)
+    np.testing.assert_allclose(scored.tuned, np.exp(exact) if link == "log" else exact, rtol=1e-6)
+
+
+@for_queries("chosen_label_regression")
+def test_chosen_label_regression(result, duck, samples):
+    days = sql_result(duck, "mobility_features").to_pandas()
+    split = samples[["country", "report_date", "is_test", "fold"]]
+    rows = days[days.deaths_change >= 0].merge(split)
+    x = rows[["confirmed_week", "confirmed_month", *FEATURES]].to_numpy(float)
+    y, is_test, folds = (rows[name].to_numpy() for name in ("deaths_change", "is_test", "fold"))
+    train = x[~is_test], y[~is_test]
+    scores = {reg: brute_force.ridge_cv_rmse(*train, folds[~is_test], reg) for reg in REG_PARAMS}
+    reg_param = min(scores, key=scores.get)
+    model = brute_force.ridge(*train, reg_param)
+    errors = brute_force.errors(y[is_test], brute_force.predict(model, x[is_test]))
+    (found,) = result.collect()
+    assert found[:2] == ((~is_test).sum(), is_test.sum())
+    expected = (reg_param, scores[reg_param], errors["mae"], errors["r2"], *model)
+    assert found[2:12] == pytest.approx(expected, rel=1e-8)
+    assert found.glm_cv_rmse <= found.linear_cv_rmse
+
+
+def test_the_label_and_features_are_options_and_must_be_measures(spark, data, capsys):
+    command = ["chosen_label_regression", "--input", data, "--label", "agency_cases_change"]
+    main([*command, "--features", "recovered_week"], spark)
+    assert "coef_recovered_week" in capsys.readouterr().out
+    with pytest.raises(SchemaError, match="country is not numeric, rainfall is missing"):
+        main([*command, "--features", "country", "rainfall"], spark)
+
+
+@for_queries("case_nowcast")
+def test_case_nowcast(result, duck):
+    totals = sql_result(duck, "mobility_totals").to_pandas().dropna(subset="total")
+    index = totals.groupby(["cc", "report_date"]).total.mean().reset_index()
+    expected = []
+    for country, rows in sql_result(duck, "mobility_features").to_pandas().groupby("country"):
+        rows = rows.sort_values("report_date").rename(columns={"confirmed_change": "label"})
+        last, usable = rows.iloc[-1], rows[rows.label >= 0]
+        if ((usable.label > 0) & (usable.mobility != 0)).sum() >= 30:
+            model, levels = brute_force.poisson(*xy(usable)), list(rows.mobility)
+            ahead = index[(index.cc == last.cc) & (index.report_date > last.report_date)]
+            for on, level in zip(ahead.report_date, ahead.total):
+                levels.append(level)
+                x = np.array([np.mean(levels[-size:]) for size in (1, 7, 31)])
+                figures = map(pytest.approx, (*x, np.exp(brute_force.predict(model, x))))
+                expected.append((country, on, (on - last.report_date).days, *figures))
+    assert expected
+    assert rows_of(result) == expected
 
 
 @for_queries("ridge_per_country")

@@ -9,6 +9,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import functions as F
 
+from geopanel.operators.convergence import ConvergenceError
+from geopanel.operators.regression import entity_glm, glm
 from geopanel.operators.regression.entity_glm import fit_poisson_per_entity
 from geopanel.operators.regression.glm import GlmSettings, fit_glms, held_out_errors
 from geopanel.operators.regression.ridge import cross_validate_ridge, fit_ridge
@@ -148,3 +150,12 @@ def test_each_entity_gets_its_own_poisson_model_or_none(spark):
         assert n == len(y)
         assert brute_force.score_imbalance(np.array([intercept, *coefficients]), x, y) < 1e-10
     assert fitted["flat"][2][0] == 0
+
+
+def test_running_out_of_iterations_is_not_passed_off_as_no_solution(rows, monkeypatch):
+    monkeypatch.setattr(glm, "MAX_ITERATIONS", 2)
+    monkeypatch.setattr(entity_glm, "MAX_ITERATIONS", 2)
+    with pytest.raises(ConvergenceError):
+        fit_glms(rows, FEATURES, [GlmSettings()])
+    with pytest.raises(Exception, match="The model of k all did not settle"):
+        fit_poisson_per_entity(rows, "k", FEATURES).collect()
