@@ -66,7 +66,8 @@ def _roots(levels: list[DataFrame]) -> DataFrame:
     """Follow each vertex of the first level to its last label: ``id``, ``level`` and ``root``."""
     roots = levels[-1].selectExpr("id", f"{len(levels) - 1} AS level", "label AS root")
     for level in reversed(range(len(levels) - 1)):
-        merged = levels[level].join(roots.withColumnRenamed("id", "label"), "label", "left")
+        above = roots.withColumnRenamed("id", "label")
+        merged = salted_join(levels[level], above, ["label"], by=["id"], how="left")
         roots = merged.selectExpr(
             "id", f"coalesce(level, {level}) AS level", "coalesce(root, label) AS root"
         )

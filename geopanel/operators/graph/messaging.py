@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,20 +18,20 @@ HUB_EDGES = 50_000
 HUB_PARTITIONS = 1
 
 
-class ConvergenceError(RuntimeError):
-    """An iterative algorithm ran out of steps. No partial result is returned."""
-
-
 @dataclass(frozen=True)
 class Channels:
     """Distinct ``src``, ``dst`` pairs with an ``amount``, and a loop on every vertex.
 
     The loop hands a vertex its own state among its messages. So a step is one join and one
     aggregation that reads the state once, and many steps chain into a plan of linear size.
+
+    On ``frontier_only`` channels the loops have a join key of their own, and only rows of the state
+    with ``is_news`` are given the key of the other edges.
     """
 
     edges: DataFrame
     n_edges: int
+    frontier_only: bool = False
     hubs: HotKeys | None = None
 
     @property
@@ -39,18 +39,27 @@ class Channels:
         """The ``id`` of every edge end."""
         return self.edges.where("src = dst").selectExpr("src AS id")
 
+    @property
+    def keys(self) -> list[str]:
+        """The columns on which the state meets the edges."""
+        return ["src", *["is_loop"] * self.frontier_only, *["salt"] * (self.hubs is not None)]
+
     def send(self, state: DataFrame) -> DataFrame:
         """Join each row of ``state`` to the edges that leave its ``id``, which becomes ``src``."""
         state = state.withColumnRenamed("id", "src")
+        if self.frontier_only:
+            kinds = "explode(if(is_news, array(true, false), array(true))) AS is_loop"
+            state = state.selectExpr("*", kinds)
         if self.n_edges <= BROADCAST_EDGES:
-            return state.join(F.broadcast(self.edges), "src")
-        if self.hubs is None:
-            return self.edges.hint("merge").join(state, "src")
-        return self.edges.hint("merge").join(self.hubs.copy(state), ["src", "salt"])
+            return state.join(F.broadcast(self.edges), self.keys)
+        senders = self.hubs.copy(state) if self.hubs else state
+        return self.edges.hint("merge").join(senders, self.keys)
 
 
 @contextmanager
-def open_channels(edges: DataFrame, amount: str = "1", merge: str = "sum") -> Iterator[Channels]:
+def open_channels(
+    edges: DataFrame, amount: str = "1", merge: str = "sum", frontier_only: bool = False
+) -> Iterator[Channels]:
     """Lay out ``edges`` for the length of a ``with`` block.
 
     ``amount`` is SQL for a whole number on each edge, and the aggregate ``merge`` combines those
@@ -61,22 +70,23 @@ def open_channels(edges: DataFrame, amount: str = "1", merge: str = "sum") -> It
         f"stack(3, src, dst, bigint({amount}), src, src, 0L, dst, dst, 0L) AS (src, dst, amount)"
     )
     merged = checkpoint(looped.groupBy("src", "dst").agg(F.expr(f"{merge}(amount) AS amount")))
-    n_edges = merged.count()
-    if n_edges <= BROADCAST_EDGES:
-        yield Channels(merged, n_edges)
+    if frontier_only:
+        merged = merged.selectExpr("*", "src <=> dst AS is_loop")
+    channels = Channels(merged, merged.count(), frontier_only)
+    if channels.n_edges <= BROADCAST_EDGES:
+        yield channels
         return
 
     n_partitions = shuffle_partitions(edges.sparkSession)
-    edges_per_salt = max(HUB_EDGES, HUB_PARTITIONS * n_edges // n_partitions)
+    edges_per_salt = max(HUB_EDGES, HUB_PARTITIONS * channels.n_edges // n_partitions)
     hubs = HotKeys.of(merged, ["src"], edges_per_salt).pinned()
-    if hubs.table.isEmpty():
-        hubs, keys = None, ["src"]
-    else:
-        merged, keys = hubs.split(merged, ["dst"]), ["src", "salt"]
-    # Partitioned like the aggregation that ends each step, the edges meet its output in place.
-    laid_out = merged.repartition(n_partitions, *keys).sortWithinPartitions(*keys).persist()
+    if not hubs.table.isEmpty():
+        channels = replace(channels, edges=hubs.split(merged, ["dst"]), hubs=hubs)
+    # The edges are shuffled and sorted once, and every step's state comes to meet them.
+    keys = channels.keys
+    laid_out = channels.edges.repartition(n_partitions, *keys).sortWithinPartitions(*keys).persist()
     try:
         # Later plans only rely on the partitioning of a cache that is already filled.
-        yield Channels(laid_out, laid_out.count(), hubs)
+        yield replace(channels, edges=laid_out, n_edges=laid_out.count())
     finally:
         laid_out.unpersist()

@@ -1,6 +1,8 @@
 """What lies within two hops of every vertex at once."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.operators.skew import salted_join, tiled_join
@@ -11,35 +13,74 @@ _SKETCH_BITS = 12
 _TILE_ROWS = 5_000
 
 
-def two_hop_totals(vertices: DataFrame, edges: DataFrame, *totals: Column) -> DataFrame:
-    """For each edge end as ``centre``, aggregate the ``vertices`` at most two edges ahead of it.
+def two_hop_totals(
+    vertices: DataFrame, edges: DataFrame, sums: Sequence[str], minima: Sequence[str] = ()
+) -> DataFrame:
+    """For each edge end as ``centre``, total the ``vertices`` at most two edges ahead of it.
+
+    ``sums`` name columns of whole numbers without nulls, and ``minima`` columns of any order. The
+    vertex itself counts, and each other once however many routes lead there.
 
-    The vertex itself is among them, and each counts once however many routes lead there. Routes
-    are never listed: sets of vertices travel as 64-bit masks over their whole-number ids, and are
-    united by OR. The closer the ids of neighbours, the fewer the masks.
+    Neither routes nor members are listed. Sets of vertices travel as 64-bit masks over a word of
+    consecutive ids and are united by OR. A full mask then counts through its word's own totals, and
+    any other is reduced inside its row. The closer the ids of neighbours, the fewer the masks.
     """
-    steps = _steps(edges)
-    one_hop = steps.groupBy(F.expr("src AS via"), F.expr("shiftright(dst, 6) AS word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(dst & 63))) AS mask")
-    )
-    first_steps = steps.selectExpr("src AS centre", "dst AS via")
-    two_hops = (
-        tiled_join(first_steps, one_hop, "via", ["centre"], ["word"], _TILE_ROWS, steps.count())
-        .groupBy("centre", "word")
-        .agg(F.bit_or("mask").alias("mask"))
-    )
-    words = vertices.groupBy(F.expr("shiftright(id, 6) AS word")).agg(
-        F.collect_list(F.struct(*vertices.columns)).alias("members")
+    totals = [F.sum(name).alias(name) for name in sums]
+    totals += [F.min(name).alias(name) for name in minima]
+    members = vertices.selectExpr("id", *(f"bigint({name}) AS {name}" for name in sums), *minima)
+    words = members.groupBy(F.expr("shiftright(id, 6) AS word")).agg(
+        F.collect_list(F.struct(*members.columns)).alias("members"),
+        F.struct(F.min("id").alias("id"), *totals).alias("whole"),
     )
+    some = "filter(members, member -> bit_get(mask, int(member.id & 63)) = 1)"
+    masks = checkpoint(_two_hop_masks(edges))
     return (
-        two_hops.join(words.hint("merge"), "word")
-        .selectExpr("centre", "mask", "inline(members)")
-        .where("bit_get(mask, int(id & 63)) = 1")
+        salted_join(masks, words.hint("merge"), ["word"], by=["centre"])
+        .selectExpr("centre", f"if(mask = -1, array(whole), {some}) AS picked")
+        .selectExpr(
+            "centre",
+            *(f"aggregate(picked.{name}, 0L, (sum, n) -> sum + n) AS {name}" for name in sums),
+            *(f"array_min(picked.{name}) AS {name}" for name in minima),
+        )
         .groupBy("centre")
         .agg(*totals)
     )
 
 
+def _two_hop_masks(edges: DataFrame) -> DataFrame:
+    """Each ``centre`` with the ``mask`` of what it reaches in every ``word``.
+
+    The second steps of each aligned block of 8 and of 64 ids are united once. A centre that reaches
+    a whole block takes that union, and single vertices only along the rim of its neighbourhood.
+    """
+    one_hop = checkpoint(
+        _looped(edges)
+        .groupBy("src", F.expr("shiftright(dst, 6) AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(dst & 63))) AS mask"))
+    )
+
+    def block(vertex: str, size: str | int) -> str:
+        return f"named_struct('first', {vertex} & -{size}, 'size', {size})"
+
+    blocks = ", ".join(block("src", size) for size in (1, 8, 64))
+    second_steps = (
+        one_hop.selectExpr(f"explode(array({blocks})) AS via", "word", "mask")
+        .groupBy("via", "word")
+        .agg(F.bit_or("mask").alias("mask"))
+    )
+    full_size = "if(mask = -1, 64, if((mask >>> (bit & -8)) & 255 = 255, 8, 1))"
+    first_steps = (
+        one_hop.selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .selectExpr("*", f"{full_size} AS size")
+        .where("bit_get(mask, bit) = 1 AND bit % size = 0")
+        .selectExpr("src AS centre", f"{block('(word * 64 + bit)', 'size')} AS via")
+    )
+    routes = tiled_join(
+        first_steps, second_steps, "via", ["centre"], ["word"], _TILE_ROWS, one_hop.count()
+    )
+    return routes.groupBy("centre", "word").agg(F.bit_or("mask").alias("mask"))
+
+
 def two_hop_reach(edges: DataFrame) -> DataFrame:
     """Each ``id`` with the exact ``one_hop`` and a ``two_hop_estimate`` of the vertices it reaches.
 
@@ -47,7 +88,7 @@ def two_hop_reach(edges: DataFrame) -> DataFrame:
     each vertex hands a HyperLogLog sketch of its neighbours back along its incoming edges, and the
     work stays linear in the number of edges.
     """
-    steps = _steps(edges)
+    steps = checkpoint(_looped(edges).distinct())
     sketches = steps.groupBy(F.expr("src AS via")).agg(
         F.hll_sketch_agg("dst", _SKETCH_BITS).alias("sketch")
     )
@@ -63,7 +104,6 @@ def two_hop_reach(edges: DataFrame) -> DataFrame:
     )
 
 
-def _steps(edges: DataFrame) -> DataFrame:
-    """The distinct edges and a loop on every vertex, so that a step may also stay in place."""
-    looped = edges.selectExpr("stack(3, src, dst, src, src, dst, dst) AS (src, dst)")
-    return checkpoint(looped.distinct())
+def _looped(edges: DataFrame) -> DataFrame:
+    """The edges and a loop on every vertex, so that a step may also stay in place."""
+    return edges.selectExpr("stack(3, src, dst, src, src, dst, dst) AS (src, dst)")

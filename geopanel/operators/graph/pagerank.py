@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from geopanel.operators.graph.messaging import Channels, ConvergenceError, open_channels
+from geopanel.operators.convergence import ConvergenceError
+from geopanel.operators.graph.messaging import Channels, open_channels
 from geopanel.storage import checkpoint
 
 # The chance that a walker restarts, and the change in a rank that is small enough to neglect.
@@ -35,7 +36,7 @@ def pagerank(
     """
     damping = 1 - reset_probability
     with open_channels(edges) as channels:
-        state = checkpoint(
+        state = (
             channels.edges.groupBy(F.expr("src AS id"))
             .agg(F.expr("sum(amount) AS degree"))
             .selectExpr("*", "1D AS rank", "1D AS change")

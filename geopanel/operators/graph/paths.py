@@ -55,7 +55,7 @@ def _cheapest_paths(
     # Without landmarks, a null stands in for one and matches no vertex.
     targets = {f"cost_{i}": each for i, each in enumerate(dict.fromkeys(landmarks) or [None])}
     backwards = edges.selectExpr("dst AS src", "src AS dst", f"{edge_cost} AS edge_cost")
-    with open_channels(backwards, "edge_cost", merge="min") as channels:
+    with open_channels(backwards, "edge_cost", merge="min", frontier_only=True) as channels:
         state = channels.vertices.where(F.col("id").isin(*targets.values())).select(
             "id",
             *(F.when(F.col("id") == each, F.expr("0L")).alias(c) for c, each in targets.items()),
@@ -82,7 +82,6 @@ def _relax(channels: Channels, state: DataFrame, costs: Sequence[str]) -> DataFr
     unchanged = [f"min({cost} + amount) <=> min(if(src = dst, {cost}, NULL))" for cost in costs]
     return (
         channels.send(state)
-        .where("is_news OR src = dst")
         .groupBy(F.expr("dst AS id"))
         .agg(
             *(F.expr(f"min({cost} + amount) AS {cost}") for cost in costs),

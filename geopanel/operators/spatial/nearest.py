@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geopanel.functions.geo import cartesian_km
 from geopanel.operators.ranking import top_k_per_key
 from geopanel.operators.skew import salted_join
 from geopanel.operators.spatial.patches import (
@@ -17,6 +18,10 @@ from geopanel.session import task_count
 from geopanel.storage import checkpoint
 
 _POSITION = ["lat", "lon"]
+_PATCH = ["cube", "part"]
+# With fewer points in a patch, finding its last place costs about as much as it saves.
+_MIN_CROWD = 3
+_WITNESSES_PER_NEIGHBOUR = 4
 # Each grid has cells this many times finer than the one before, down to a few kilometres.
 _GRID_RATIO = 4
 _FINEST_SIDE_KM = 4
@@ -32,13 +37,8 @@ def nearest_neighbours(points: DataFrame, k: int, max_km: int) -> DataFrame:
     the ``k`` lowest ids among them can be anyone's neighbour.
     """
     points = valid_points(points).select("id", *_POSITION)
-    patches = build_patches(top_k_per_key(points, _POSITION, ["id"], k))
-    sides = _cell_sides(max_km)
-    probes = checkpoint(_with_search_limits(patches, k, max_km, len(sides)))
     candidates = (
-        patch_pairs(probes, patches, sides)
-        .selectExpr("a.limit_km", "explode(a.members) AS one", "explode(b.members) AS other")
-        .where("one.pos = 1")
+        candidate_pairs(top_k_per_key(points, _POSITION, ["id"], k), k, max_km)
         .withColumn("distance_km", member_distance())
         .where("distance_km > 0 AND distance_km < limit_km")
         .selectExpr("one.lat", "one.lon", "other.id AS neighbour_id", "distance_km")
@@ -49,6 +49,59 @@ def nearest_neighbours(points: DataFrame, k: int, max_km: int) -> DataFrame:
     )
 
 
+def candidate_pairs(points: DataFrame, k: int, max_km: int) -> DataFrame:
+    """Each point with ``pos`` 1 as ``one``, with every ``other`` that may be among its nearest.
+
+    Points are ruled out for a whole patch at a time, by distance and, where that ties, by id. In a
+    town, where thousands tie at one kilometre, that leaves each point a few times ``k`` candidates.
+    """
+    located = points.withColumns(cartesian_km(F.col("lat"), F.col("lon")))
+    patches = build_patches(located, F.min("id").alias("lowest_id"))
+    sides = _cell_sides(max_km)
+    probes = checkpoint(_with_search_limits(patches, k, max_km, len(sides)))
+    probes = checkpoint(probes.join(_last_places(probes, patches, k, sides), _PATCH, "left"))
+
+    def may_place(least_gap: str, least_id: str) -> str:
+        km = f"greatest(1, floor({arc_sql(f'greatest({least_gap}, 0)')}))"
+        is_later = f"{km} > a.last_km OR {km} = a.last_km AND {least_id} > a.last_id"
+        return f"a.last_km IS NULL OR NOT ({is_later})"
+
+    member_gap = gap_sql("a.", "other.")
+    return (
+        patch_pairs(probes, patches, sides)
+        .where(may_place(f"{gap_sql('a.', 'b.')} - a.radius - b.radius", "b.lowest_id"))
+        .selectExpr("a", "explode(b.members) AS other")
+        .where(f"{member_gap} + a.radius >= 1")
+        .where(may_place(f"{member_gap} - a.radius", "other.id"))
+        .selectExpr("a.limit_km", "explode(a.members) AS one", "other")
+        .where("one.pos = 1")
+    )
+
+
+def _last_places(probes: DataFrame, patches: DataFrame, k: int, sides: list[float]) -> DataFrame:
+    """For a patch, a ``last_km`` and ``last_id`` that none of its points' ``k``-th comes after.
+
+    It is the ``k``-th of the points that are at least 1 km from the whole patch, each taken at its
+    greatest possible distance. Any such points prove it, so only each patch's lowest ids are tried.
+    """
+    lowest = F.slice(F.sort_array("members"), 1, _WITNESSES_PER_NEIGHBOUR * k)
+    crowds = probes.where(F.size("members") >= _MIN_CROWD).drop("members")
+    gap = gap_sql("a.", "other.")
+    witnesses = (
+        patch_pairs(crowds, patches.withColumn("members", lowest), sides)
+        .selectExpr("a", "explode(b.members) AS other")
+        .where(f"{gap} - a.radius >= 1")
+        .selectExpr(
+            "a.cube",
+            "a.part",
+            f"floor({arc_sql(f'({gap} + a.radius)')}) AS last_km",
+            "other.id AS last_id",
+        )
+    )
+    ranked = top_k_per_key(witnesses, _PATCH, ["last_km", "last_id"], k)
+    return ranked.where(F.col("pos") == k).drop("pos")
+
+
 def _cell_sides(max_km: int) -> list[float]:
     sides = [2.0 * max_km + 2]
     while sides[-1] / _GRID_RATIO >= _FINEST_SIDE_KM:

@@ -32,23 +32,32 @@ def valid_points(points: DataFrame) -> DataFrame:
     return points.where(is_valid_position(F.col("lat"), F.col("lon")))
 
 
+def with_cubes(points: DataFrame) -> DataFrame:
+    """Add each valid point's ``x``, ``y`` and ``z``, and its ``cube``."""
+    placed = points.withColumns(cartesian_km(F.col("lat"), F.col("lon")))
+    return placed.withColumn("cube", _cube_code())
+
+
 def build_patches(points: DataFrame, *aggregates: Column) -> DataFrame:
-    """Group valid points into patches.
+    """Group valid points into patches of at most ``POINTS_PER_PATCH``.
 
     A patch has its ``cube``, a ``part`` within it, its points as ``members``, the centre ``x``,
-    ``y``, ``z`` and ``radius`` of a sphere around them, and any further ``aggregates``.
+    ``y``, ``z`` and ``radius`` of a sphere around them, and any further ``aggregates``. A crowded
+    cube is cut into parts in the order of its ids, after a very crowded one was split over tasks.
     """
-    placed = points.withColumns(cartesian_km(F.col("lat"), F.col("lon")))
-    placed = placed.withColumn("cube", _cube_code())
-    parted = HotKeys.of(placed, ["cube"], POINTS_PER_PATCH).split(placed, ["id"], "part")
+    placed = with_cubes(points)
+    salted = HotKeys.of(placed, ["cube"]).split(placed, ["id"])
+    earlier = "row_number() OVER (PARTITION BY cube, salt ORDER BY id) - 1"
+    part = f"shiftleft(bigint(salt), 32) + ({earlier}) div {POINTS_PER_PATCH}"
+    parted = salted.selectExpr("*", f"{part} AS part")
     diagonal = " + ".join(f"pow(max({axis}) - min({axis}), 2)" for axis in _AXES)
-    patches = parted.groupBy("cube", "part").agg(
+    patches = parted.groupBy("cube", "salt", "part").agg(
         F.collect_list(F.struct(*points.columns)).alias("members"),
         *(F.expr(f"(min({axis}) + max({axis})) / 2 AS {axis}") for axis in _AXES),
         F.expr(f"sqrt({diagonal}) / 2 + {_MARGIN_KM} AS radius"),
         *aggregates,
     )
-    return checkpoint(patches)
+    return checkpoint(patches.drop("salt"))
 
 
 def _cube_code() -> Column:

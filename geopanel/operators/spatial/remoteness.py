@@ -5,12 +5,14 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.functions.geo import EARTH_RADIUS_KM
-from geopanel.operators.skew import spread
+from geopanel.operators.ranking import top_k_per_key
+from geopanel.operators.skew import salted_join, spread
 from geopanel.operators.spatial.patches import valid_points
 from geopanel.storage import checkpoint
 
@@ -18,73 +20,97 @@ from geopanel.storage import checkpoint
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 POINTS_PER_BLOCK = 2_000
-_TILE = ("own_block", "other_block")
+_POSITION = ["lat", "lon"]
+_TILE = ("low_block", "high_block")
+# Marks the pairs of a tile that are not measured.
+_SKIPPED = -1
 
 
 def distance_summary(points: DataFrame, points_per_block: int = POINTS_PER_BLOCK) -> DataFrame:
     """Each valid ``id`` with its ``nearest_id``, ``nearest_km``, ``farthest_km`` and ``mean_km``.
 
-    A mean of truncated distances depends on every one of them, so the arithmetic is quadratic. No
-    pair becomes a row, though: the points are hashed into blocks, and a task reduces one block
-    against another to one partial result per point. Meant for countries rather than addresses.
+    A mean of truncated distances depends on every one of them, so the arithmetic is quadratic in
+    the distinct positions. Each unordered pair of them is measured once, and none becomes a row:
+    the positions are hashed into blocks, and a task reduces two blocks to one partial result for
+    each of their positions. Meant for countries rather than addresses.
     """
-    points = checkpoint(valid_points(points).select("id", "lat", "lon"))
-    n_blocks = max(2, math.ceil(points.count() / points_per_block))
-    block = f"int(pmod(xxhash64(id), {n_blocks}))"
-    every_block = f"explode(sequence(0, {n_blocks - 1}))"
-    own = points.selectExpr("*", f"{block} AS own_block", f"{every_block} AS other_block")
-    others = points.selectExpr(
-        *(f"{name} AS other_{name}" for name in points.columns),
-        f"{every_block} AS own_block",
-        f"{block} AS other_block",
+    points = checkpoint(valid_points(points).select("id", *_POSITION))
+    positions = checkpoint(
+        points.groupBy(*_POSITION).agg(F.min("id").alias("id"), F.count("*").alias("weight"))
     )
-    id_type = points.schema["id"].dataType.simpleString()
-    partials = (
-        spread(own, *_TILE)
-        .groupBy(*_TILE)
-        .cogroup(spread(others, *_TILE).groupBy(*_TILE))
-        .applyInArrow(
-            _reduce_tile,
-            f"id {id_type}, nearest_id {id_type}, low int, high int, total bigint, n bigint",
+    elsewhere = (
+        _partial_summaries(positions, points_per_block)
+        .groupBy("id")
+        .agg(
+            F.expr("min(struct(low, nearest_id)) AS nearest"),
+            F.expr("max(high) AS high"),
+            F.expr("sum(total) AS total"),
         )
     )
-    merged = partials.groupBy("id").agg(
-        F.expr("min(struct(low, nearest_id)).nearest_id AS nearest_id"),
-        F.expr("min(low) AS nearest_km"),
-        F.expr("max(high) AS farthest_km"),
-        F.expr("sum(total) / sum(n) AS mean_km"),
+    seconds = top_k_per_key(points, _POSITION, ["id"], 2).where("pos = 2")
+    summaries = (
+        positions.join(elsewhere, "id", "left")
+        .withColumnRenamed("id", "first_id")
+        .join(seconds.selectExpr(*_POSITION, "id AS second_id"), _POSITION, "left")
     )
-    return points.select("id").join(merged, "id", "left")
-
-
-def _reduce_tile(tile: tuple[pa.Scalar, pa.Scalar], own: pa.Table, others: pa.Table) -> pa.Table:
-    """Summarise the distances from each of ``own`` to ``others``, for those that have any."""
-    own, others = own.sort_by("id"), others.sort_by("other_id")
-    same_block = tile[0] == tile[1]
-    n_others = others.num_rows - same_block
-    if n_others == 0:
-        own = own.slice(0, 0)
-    km = _distance_matrix(own, others)
-    total, high = km.sum(axis=1, dtype=np.int64), km.max(axis=1, initial=0)
-    if same_block:
-        np.fill_diagonal(km, np.iinfo(km.dtype).max)
-    nearest = km.argmin(axis=1) if km.size else np.empty(0, np.int64)
+    twin = F.expr("struct(0 AS low, if(id = first_id, second_id, first_id) AS nearest_id)")
+    return (
+        salted_join(points, summaries, _POSITION, by=["id"])
+        .withColumn("nearest", F.least("nearest", F.when(F.col("weight") > 1, twin)))
+        .selectExpr(
+            "id",
+            "nearest.nearest_id",
+            "nearest.low AS nearest_km",
+            "coalesce(high, nearest.low) AS farthest_km",
+            f"try_divide(coalesce(total, 0), {points.count() - 1}) AS mean_km",
+        )
+    )
+
+
+def _partial_summaries(positions: DataFrame, points_per_block: int) -> DataFrame:
+    n_blocks = max(2, math.ceil(positions.count() / points_per_block))
+    tiled = (
+        positions.selectExpr("*", f"int(pmod(xxhash64(id), {n_blocks})) AS block")
+        .selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS other")
+        .withColumns(dict(zip(_TILE, (F.least("block", "other"), F.greatest("block", "other")))))
+    )
+    id_type = positions.schema["id"].dataType.simpleString()
+    schema = f"id {id_type}, nearest_id {id_type}, low int, high int, total bigint"
+    return spread(tiled, *_TILE).groupBy(*_TILE).applyInArrow(_reduce_tile, schema)
+
+
+def _reduce_tile(tile: tuple[pa.Scalar, pa.Scalar], positions: pa.Table) -> pa.Table:
+    """Summarise the distances between two blocks, or within one, for both of their ends."""
+    low, high = (positions.filter(pc.field("block") == block).sort_by("id") for block in tile)
+    if tile[0] == tile[1]:
+        pairs = np.triu_indices(len(low), 1)
+    else:
+        pairs = np.ix_(range(len(low)), range(len(high)))
+    km = np.full((len(low), len(high)), _SKIPPED, np.int32)
+    ends = (side[name].to_numpy()[at] for side, at in zip((low, high), pairs) for name in _POSITION)
+    km[pairs] = _whole_km(*ends)
+    return pa.concat_tables([_summarise(low, high, km), _summarise(high, low, km.T)])
+
+
+def _summarise(own: pa.Table, others: pa.Table, km: np.ndarray) -> pa.Table:
+    """One row for each of ``own`` that was measured against any of ``others``."""
+    rows = np.flatnonzero((km != _SKIPPED).any(axis=1))
+    km = km[rows]
+    # Read as unsigned, a skipped pair is farther than any other.
+    nearest = km.view(np.uint32).argmin(axis=1) if km.size else rows
     return pa.table(
         {
-            "id": own["id"],
-            "nearest_id": others["other_id"].take(nearest),
-            "low": km[np.arange(own.num_rows), nearest],
-            "high": high,
-            "total": total,
-            "n": np.full(own.num_rows, n_others, np.int64),
+            "id": own["id"].take(rows),
+            "nearest_id": others["id"].take(nearest),
+            "low": km[np.arange(len(rows)), nearest],
+            "high": km.max(axis=1, initial=0),
+            "total": np.maximum(km, 0) @ others["weight"].to_numpy(),
         }
     )
 
 
-def _distance_matrix(own: pa.Table, others: pa.Table) -> np.ndarray:
-    """``haversine_km`` from every point of ``own`` to every point of ``others``."""
-    lat1, lon1 = (own[name].to_numpy()[:, None] for name in ("lat", "lon"))
-    lat2, lon2 = (others[name].to_numpy() for name in ("other_lat", "other_lon"))
+def _whole_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
+    """``haversine_km`` for arrays."""
     across = np.cos(np.radians(lat1)) * np.cos(np.radians(lat2))
     share = np.sin(np.radians(lat2 - lat1) / 2) ** 2
     share += across * np.sin(np.radians(lon2 - lon1) / 2) ** 2

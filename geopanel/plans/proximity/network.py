@@ -14,7 +14,7 @@ from geopanel.operators.graph.pagerank import pagerank
 from geopanel.operators.graph.paths import hop_counts, shortest_routes
 from geopanel.operators.graph.structure import with_transition_weights
 from geopanel.operators.ranking import number_rows, top_k
-from geopanel.operators.spatial.patches import valid_points
+from geopanel.operators.spatial.patches import valid_points, with_cubes
 from geopanel.operators.spatial.radius import radius_pairs
 from geopanel.operators.spatial.remoteness import distance_summary
 from geopanel.plans.cases.outcomes import infections_per_1000
@@ -102,28 +102,26 @@ def every_neighbourhood(latest: DataFrame, max_km: int = NEIGHBOUR_KM) -> DataFr
 
     Only members with a case count and a positive population enter the incidence.
     """
-    measures = ["confirmed", "population", infections_per_1000()]
-    located = valid_points(latest).select(*_LOCATED, *measures)
-    # Counting west to east along bands of latitude gives neighbours close numbers.
-    numbered = number_rows(located, [F.expr("floor(lat / 10)"), "lon", "country"])
-    numbered = checkpoint(numbered.withColumnRenamed("pos", "id"))
-    measured = "FILTER (WHERE confirmed IS NOT NULL AND population > 0)"
-    pooled = two_hop_totals(
-        numbered,
-        radius_pairs(numbered, max_km).selectExpr("id1 AS src", "id2 AS dst"),
-        F.expr("max(if(id = centre, country, NULL)) AS country"),
-        F.expr("count(*) AS n_countries"),
-        F.expr(f"sum(confirmed) {measured} AS confirmed"),
-        F.expr(f"sum(population) {measured} AS population"),
-        F.expr(f"min(struct(-infections_per_1000, country)) {measured} AS worst"),
-        F.expr(f"max(infections_per_1000) {measured} AS worst_per_1000"),
+    is_measured = "confirmed IS NOT NULL AND population > 0"
+    located = valid_points(latest).select("*", infections_per_1000())
+    members = located.selectExpr(
+        *_LOCATED,
+        "1 AS n_countries",
+        f"if({is_measured}, confirmed, 0) AS confirmed",
+        f"if({is_measured}, population, 0) AS population",
+        f"if({is_measured}, struct(-infections_per_1000 AS negated, country), NULL) AS worst",
     )
-    return pooled.select(
+    # Counting along a space-filling curve gives neighbours close numbers.
+    numbered = number_rows(with_cubes(members), ["cube", "country"])
+    numbered = numbered.selectExpr("pos AS id", *members.columns)
+    edges = radius_pairs(numbered, max_km).selectExpr("id1 AS src", "id2 AS dst")
+    pooled = two_hop_totals(numbered, edges, ["n_countries", "confirmed", "population"], ["worst"])
+    return pooled.join(numbered.selectExpr("id AS centre", "country"), "centre").select(
         "country",
         "n_countries",
         infections_per_1000(),
         F.expr("worst.country AS worst_country"),
-        "worst_per_1000",
+        F.expr("-worst.negated AS worst_per_1000"),
     )
 
 

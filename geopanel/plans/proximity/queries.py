@@ -72,7 +72,8 @@ def neighbourhood_exposure(
 ) -> DataFrame:
     """How infected the countries within a few hops of the focus country are."""
     latest = checkpoint(load.latest(RawTables(spark, inputs)))
-    within_reach = checkpoint(network.around(latest, focus, max_hops * max_km))
+    # Even without hops, it takes an edge to tell that the focus country is in the graph.
+    within_reach = checkpoint(network.around(latest, focus, max(1, max_hops) * max_km))
     edges = network.neighbour_edges(within_reach, max_km)
     return network.neighbourhood_incidence(within_reach, edges, focus, max_hops)
 

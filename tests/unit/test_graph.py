@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from geopanel.operators.convergence import ConvergenceError
 from geopanel.operators.graph import messaging
 from geopanel.operators.graph.components import connected_components
 from geopanel.operators.graph.neighbourhoods import two_hop_reach, two_hop_totals
@@ -76,7 +77,7 @@ def test_hop_counts_stop_at_their_limit_and_turn_into_maps(spark):
     assert dict(maps.collect()) == {1: {1: 0}, 2: {1: 1, 2: 0}, 3: {2: 1}, 4: {}}
 
 
-def test_shortest_routes_prefer_fewer_legs_among_equals(spark):
+def test_shortest_routes_prefer_fewer_legs_among_equals(spark, layout):
     chance = random.Random(5)
     legs = [(*edge, chance.randrange(4)) for edge in EDGES]
     routes = shortest_routes(table(spark, f"{EDGE}, km int", legs), [0], "km")
@@ -96,7 +97,7 @@ def test_pagerank_of_an_even_graph_and_of_none(spark):
 
 
 def test_pagerank_returns_no_unfinished_ranks(spark):
-    with pytest.raises(messaging.ConvergenceError):
+    with pytest.raises(ConvergenceError):
         pagerank(table(spark, EDGE, EDGES), max_steps=1)
 
 
@@ -120,7 +121,7 @@ def test_a_hub_with_a_third_of_the_edges_is_split(spark, monkeypatch):
         assert shares.agg(F.max("count")).first()[0] < 1.2 * channels.n_edges / 24
 
 
-def test_components_of_a_long_chain_and_of_everything_else(spark):
+def test_components_of_a_long_chain_and_of_everything_else(spark, layout):
     edges = EDGES + [(i, i + 1) for i in range(1000, 1400)]
     vertices = {end for edge in edges for end in edge} | {-7}
     found = connected_components(
@@ -129,12 +130,22 @@ def test_components_of_a_long_chain_and_of_everything_else(spark):
     assert rows_of(found) == brute_force.components(vertices, edges)
 
 
-def test_two_hop_totals_see_every_member_once(spark):
-    edges = [*EDGES, (-1, 63), (63, 64), (64, -65)]
+def test_only_the_frontier_meets_its_edges(spark, layout):
+    state = table(spark, "id long, is_news boolean", [(0, False), (200, True)])
+    with messaging.open_channels(table(spark, EDGE, EDGES), frontier_only=True) as channels:
+        assert rows_of(channels.send(state)["src", "dst"]) == [(0, 0), (200, 200), (200, 201)]
+
+
+def test_two_hop_totals_count_every_member_once(spark):
+    # The fan from 400 covers whole words and bytes of ids, and parts of others.
+    fan = [(400, i) for i in range(437, 601)] + [(i, 3 * i) for i in range(430, 610)]
+    edges = [*EDGES, *fan, (-1, 63), (63, 64), (64, -65), (399, 400)]
     graph = Graph.from_edges(table(spark, EDGE, edges))
-    members = two_hop_totals(graph.vertices, graph.edges, F.sort_array(F.collect_list("id")))
-    expected = {centre: sorted(seen) for centre, seen in brute_force.within_hops(edges, 2).items()}
-    assert dict(members.collect()) == expected
+    vertices = graph.vertices.selectExpr("id", "1 AS n", "id * id AS square", "-id AS negated")
+    assert rows_of(two_hop_totals(vertices, graph.edges, ["n", "square"], ["negated"])) == [
+        (centre, len(seen), sum(vertex**2 for vertex in seen), -max(seen))
+        for centre, seen in sorted(brute_force.within_hops(edges, 2).items())
+    ]
 
 
 def test_reach_through_a_large_hub_is_estimated_without_listing_it(spark):

@@ -7,8 +7,9 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from geopanel.operators import skew
 from geopanel.operators.spatial import patches
-from geopanel.operators.spatial.nearest import nearest_neighbours
+from geopanel.operators.spatial.nearest import candidate_pairs, nearest_neighbours
 from geopanel.operators.spatial.radius import radius_clusters, radius_pairs, radius_totals
 from geopanel.operators.spatial.remoteness import distance_summary
 from tests import brute_force
@@ -116,6 +117,42 @@ def test_a_crowd_at_one_address_finds_its_neighbours_without_searching_the_whole
     ]
 
 
+def town(n: int) -> list[tuple]:
+    """Points in a square with sides of 3 km."""
+    chance = random.Random(n)
+    return [(i, 48 + chance.random() * 0.027, 11 + chance.random() * 0.04) for i in range(n)]
+
+
+def test_nearest_neighbours_in_a_town(spark):
+    homes = town(3_000)
+    pairs = [(a, b, brute_force.distance_km(*p, *q)) for a, *p in homes[::25] for b, *q in homes]
+    expected = [
+        (a, pos, b, km)
+        for a, others in by_point(partners(pairs, 700)).items()
+        for pos, (km, b) in enumerate(others[:20], 1)
+    ]
+    nearest = nearest_neighbours(table(spark, POINT, homes), 20, 700)
+    assert rows_of(nearest.where("id % 25 = 0")) == expected
+
+
+def test_the_candidates_in_a_town_grow_with_its_points_and_not_with_their_pairs(spark):
+    def candidates(n: int) -> int:
+        homes = table(spark, POINT, town(n)).selectExpr("*", "1 AS pos")
+        return candidate_pairs(homes, 20, 700).count()
+
+    few, many = candidates(5_000), candidates(20_000)
+    assert many < 6 * few
+    assert many < 300 * 20_000
+
+
+def test_patches_stay_bounded_however_many_cubes_are_crowded(spark, crowded, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
+    n = 5 * (skew.ROWS_PER_SALT + 1)
+    crowds = spark.range(n).selectExpr("id", "double(id % 5) AS lat", "0D AS lon")
+    sizes = patches.build_patches(crowds).selectExpr("max(size(members))", "sum(size(members))")
+    assert rows_of(sizes) == [(patches.POINTS_PER_PATCH, n)]
+
+
 def test_distance_summary(points, distances):
     expected = [
         (a, others[0][1], others[0][0], others[-1][0], pytest.approx(fmean(km for km, _ in others)))
@@ -127,3 +164,12 @@ def test_distance_summary(points, distances):
 def test_a_lone_point_has_no_distances(spark):
     lone = table(spark, POINT, [(1, 0.0, 0.0)])
     assert rows_of(distance_summary(lone)) == [(1, None, None, None, None)]
+
+
+def test_points_at_one_position_are_each_others_nearest(spark):
+    together = table(spark, POINT, [(3, 5.0, 5.0), (1, 5.0, 5.0), (2, 5.0, 5.0)])
+    assert rows_of(distance_summary(together)) == [
+        (1, 2, 0, 0, 0),
+        (2, 1, 0, 0, 0),
+        (3, 1, 0, 0, 0),
+    ]
