@@ -11,7 +11,7 @@ import pytest
 
 from geopanel.catalog import catalog
 from geopanel.sources.tables import TABLE_NAMES
-from tests.support import duckdb_over
+from tests.support import duckdb_over, scalable_plans_only
 
 NEVER_NULL = {
     "place_lookup": {"uid"},
@@ -36,6 +36,12 @@ def roughen(name: str, rows: pa.Table) -> pa.Table:
     return pa.concat_tables([rows, rows.take(list(range(0, rows.num_rows, 25)))])
 
 
+@pytest.fixture(scope="module", autouse=True)
+def checked_plans():
+    with scalable_plans_only():
+        yield
+
+
 @pytest.fixture(scope="session")
 def data(tmp_path_factory) -> str:
     source, folder = Path(os.environ["TEST_DATA_DIR"]) / "sf0.01", tmp_path_factory.mktemp("tables")

@@ -1,14 +1,18 @@
 """Every query that plain SQL can state returns what that SQL returns."""
 
+import pytest
+
 from geopanel import plain_sql
 from geopanel.catalog import catalog
-from tests.support import assert_same_table, for_queries, plan_of, sql_result
+from geopanel.operators import skew
+from geopanel.plans.proximity.queries import neighbourhood_exposure
+from geopanel.storage import checkpoint
+from tests.support import assert_same_table, for_queries, rows_of, sql_result
 
 # Streams are compared with their SQL in test_streaming, under harder conditions.
 BATCH_QUERIES = [
     name for name in catalog() if name in plain_sql.names() and not name.startswith("stream_")
 ]
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @for_queries(*BATCH_QUERIES)
@@ -16,5 +20,20 @@ def test_query_equals_its_sql(result, duck, name):
     expected = sql_result(duck, name)
     assert expected.num_rows > 0
     assert_same_table(result.toArrow(), expected)
-    plan = plan_of(result)
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+
+
+@pytest.mark.parametrize("query", ["daily_rates", "series_quality_audit", "series_csv_ingest"])
+def test_the_plans_for_large_inputs_give_the_same(spark, data, duck, monkeypatch, query):
+    monkeypatch.setattr(skew, "_UNSPLIT_SCAN_BYTES", 0)
+    assert_same_table(catalog()[query](spark, data).toArrow(), sql_result(duck, query))
+
+
+def test_a_neighbourhood_without_hops_is_the_country_itself(spark, data, duck):
+    (country,) = sql_result(duck, "proximity_edges")["country1"][:1].to_pylist()
+    alone = neighbourhood_exposure(spark, data, focus=country, max_hops=0)
+    assert rows_of(alone.select("country", "hops")) == [(country, 0)]
+
+
+def test_a_cross_join_cannot_hide_behind_a_checkpoint(spark):
+    with pytest.raises(AssertionError):
+        checkpoint(spark.range(2).crossJoin(spark.range(2)))

@@ -4,9 +4,9 @@ from datetime import UTC, datetime
 
 import pytest
 
-from geopanel.plans.deliveries import ingest, validation
-from geopanel.sources.schemas import FEED_FILES
-from tests.support import day, rows_of, table
+from geopanel.plans.deliveries import ingest, queries, validation
+from geopanel.sources.schemas import FEED_FILES, PLACE_LOOKUP
+from tests.support import day, rows_of, stored_csv, table
 
 FIRST_ISSUE = "\r\n".join(
     [
@@ -77,3 +77,12 @@ def test_bad_values_and_absent_columns_become_null(files):
     assert rows_of(validation.missing_columns(lookups, ["iso2", "iso3"])) == [(6, "c.csv", "iso3")]
     moves = ingest.mobility_rows(ingest.current_files(files, "mobility"))
     assert rows_of(moves.select("report_date", "parks", "workplaces")) == [(None, -7.5, None)]
+
+
+def test_the_quarantine_and_the_report_of_absent_columns_are_stored(spark, files, tmp_path):
+    files.write.parquet(str(tmp_path / "feed_files.parquet"))
+    queries.csv_file_validation(spark, str(tmp_path), str(tmp_path))
+    queries.lookup_csv_conform(spark, str(tmp_path), str(tmp_path))
+    assert sorted(stored_csv(tmp_path / "malformed_lines").line) == ["long,1,2,3,4,5", "short,1"]
+    absent = set(PLACE_LOOKUP.names) - {"population", "iso2", "uid", "lat"}
+    assert set(stored_csv(tmp_path / "missing_columns").missing_column) == absent

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from geopanel.plain_sql import statement
+from geopanel.plans.links.queries import link_pagerank
 from geopanel.plans.proximity.queries import country_centrality
 from geopanel.plans.statistics.distributions import monthly_place_counts
 from tests import brute_force
@@ -19,10 +20,12 @@ def test_country_centrality_and_its_listings(spark, data, duck, tmp_path):
     assert list(stored_csv(tmp_path / "centrality_by_name").country) == sorted(ranks)[:10]
 
 
-@for_queries("link_pagerank")
-def test_link_pagerank(result, duck):
+def test_link_pagerank_and_its_listing(spark, data, duck, tmp_path):
+    ranks = dict(link_pagerank(spark, data, str(tmp_path)).collect())
     expected = brute_force.pagerank(duck.sql(statement("link_edges")).fetchall())
-    assert dict(result.collect()) == pytest.approx(expected, rel=0.0014)
+    assert ranks == pytest.approx(expected, rel=0.0014)
+    leaders = sorted(ranks, key=lambda uid: (-ranks[uid], uid))
+    assert list(stored_csv(tmp_path / "most_central_places").uid) == leaders[:10]
 
 
 @for_queries("link_two_hop_reach")
