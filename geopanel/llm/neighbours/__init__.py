@@ -1 +1 @@
-"""Approximate nearest neighbours by inner product: inverted lists and an adaptive dimension scan."""
+"""Approximate nearest neighbours by inner product: inverted lists, scanned a block at a time."""

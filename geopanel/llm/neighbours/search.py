@@ -34,10 +34,10 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``k`` rows found with the largest inner product for each ``vec_id`` and ``embedding``.
 
-    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``. Ties go to the smaller
-    id, and a row with the query's own id is no candidate. A query probes its ``n_probes`` nearest
-    lists, by default as many as ``probes_for_recall`` asks for, and more if these hold fewer than
-    ``k`` candidates. Its nearest cell is scanned first, which gives the others a score to beat.
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``. Ties go to the
+    smaller id, and a row with the query's own id is no candidate. A query probes its ``n_probes``
+    nearest lists, by default as many as ``probes_for_recall`` asks for, and more if these hold
+    fewer than ``k`` candidates. Its nearest cell is scanned first, and sets the others a bar.
 
     Queries that an index would not take give no rows, nor does an empty index. Of queries with one
     id, that with the greatest vector counts. Other columns are ignored.
@@ -74,7 +74,8 @@ def probes_for_recall(
     This is measured by brute force for up to ``max_queries`` queries, in one pass over the index.
     """
     sample = bounded_sample(_distinct(queries), "query_id", max_queries).toArrow()
-    ids, vectors = sample["query_id"].to_numpy(), as_matrix(sample["vector"], index.space.n_dimensions)
+    ids = sample["query_id"].to_numpy()
+    vectors = as_matrix(sample["vector"], index.space.n_dimensions)
     truth = F.broadcast(_ranked(_brute_force(index, ids, vectors, k), k))
     homes = index.rows.join(truth, "vec_id").select("query_id", "vec_id", "list").distinct()
     places = dict(zip(ids.tolist(), index.space.probe_order(vectors).argsort(axis=1)))

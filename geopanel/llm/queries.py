@@ -25,7 +25,7 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that hold a benchmark passage, even a reworded one, with the item it is from."""
+    """The documents that hold a benchmark passage, even with words replaced, and its item."""
     corpus = Corpus(spark, folder)
     return decontamination.find_overlaps(corpus.documents(), corpus.benchmark())
 
@@ -115,7 +115,7 @@ def simhash_groups(
 
 
 def packed_pieces(spark: SparkSession, folder: str, capacity: int = packing.CAPACITY) -> DataFrame:
-    """Where every piece of every document lies in the training sequences, with its ids' checksum."""
+    """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     pieces = packing.cut_into_pieces(Corpus(spark, folder).documents(), capacity=capacity)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 

@@ -57,7 +57,7 @@ def assign_shards(
     """Add each row's ``shard``, and its ``slot`` there, gapless from 0.
 
     No shard gets more than ``1 + slack`` times the mean number of rows, rounded up. Without slack
-    the counts are at most one apart. With more slack, fewer rows move when shards or rows are added.
+    the counts are at most one apart. With more, fewer rows move when shards or rows are added.
 
     A null key is a key like any other. Rows with equal keys start from one point, in no set order,
     and overflow like all others, so the bound holds for them too. An empty table stays empty.

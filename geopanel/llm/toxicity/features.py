@@ -22,7 +22,7 @@ def count_features(texts: pa.Array, known: pa.Array | None = None) -> tuple[Spar
     owners, codes = owners[codes >= 0], codes[codes >= 0]
 
     sizes = np.bincount(owners, minlength=len(coded.dictionary))
-    by_token = pa.ListArray.from_arrays(np.r_[0, sizes.cumsum()], codes[owners.argsort(stable=True)])
+    by_token = pa.ListArray.from_arrays(np.r_[0, sizes.cumsum()], codes[owners.argsort()])
     token_codes = coded.indices.to_numpy()
     telling = np.flatnonzero(sizes[token_codes])
     found = by_token.take(token_codes[telling])
