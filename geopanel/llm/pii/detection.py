@@ -24,7 +24,7 @@ from geopanel.operators.ranking import top_k_per_key
 from geopanel.storage import checkpoint
 
 # So high that one vote is enough only from a labeler that others have borne out.
-THRESHOLD = 0.8
+THRESHOLD = 0.7
 EXAMPLES_PER_PATTERN = 500
 
 _RIDGE = 0.05

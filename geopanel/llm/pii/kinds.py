@@ -5,7 +5,14 @@ from typing import NamedTuple
 
 import regex
 
-from geopanel.llm.pii.labelers import Labeler, by_check, by_context, by_gazetteer, by_regex
+from geopanel.llm.pii.labelers import (
+    Labeler,
+    by_check,
+    by_context,
+    by_gazetteer,
+    by_prefix,
+    by_regex,
+)
 from geopanel.llm.pii.rules import Spans, cards, emails, ip_addresses, passes_luhn, phones
 
 
@@ -29,7 +36,8 @@ def matches_of(pattern: str) -> Callable[[str], Spans]:
     return lambda text: (match.span() for match in compiled.finditer(text))
 
 
-# Gazetteers: common English, French, German and Spanish names, and words that mark other things.
+# Gazetteers: common English, French, German and Spanish names, words that mark other things, and
+# the publicly documented beginnings of international numbers and of access keys.
 _GIVEN_NAMES = (
     "alice andreas anna antonio barbara camille carlos carmen charles claire daniel david "
     "elizabeth emily emma francisco george hans isabel jacques james jane javier jean jennifer "
@@ -50,6 +58,8 @@ _NOT_PEOPLE = (
 _STREETS = "ave avenida avenue blvd boulevard calle court drive lane rd road rue square st street"
 _MAIL_PROVIDERS = "aol gmail gmx hotmail icloud mail outlook proton yahoo"
 _ROLE_ACCOUNTS = "admin info noreply postmaster sales support webmaster"
+_CALLING_CODES = "+1 +7 +31 +32 +33 +34 +39 +41 +43 +44 +49 +52 +55 +61 +81 +86 +91"
+_KEY_PREFIXES = "AIza AKIA gho_ ghp_ ghs_ glpat- sk- sk_ xoxb- xoxp-"
 
 # Words that tend to stand near a number which is no personal data.
 _IMPERSONAL = "build invoice isbn item order part release serial sku ticket version"
@@ -59,6 +69,7 @@ _CARD_CONTEXT = by_context("amex card carte credit debit karte mastercard tarjet
 _PHONE_CONTEXT = by_context("call cell fax mobile phone tel telefon teléfono téléphone", _IMPERSONAL)
 _CARD_ISSUER = by_regex(r"(?:4|5[1-5]|2[2-7]|3[47]|6011|65).*", r"(\d)(?:[ -]?\1)*")
 _DIGIT = "[0-9]"
+_AMERICAN_PHONE = r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,24}"
 _TITLES = "Dr|Mr|Mrs|Ms|Prof"
 _OPENERS = "Ask|Call|Contact|Dear|Hello|Hi|Patient|Thanks|The"
@@ -126,21 +137,25 @@ LEARNED_KINDS = (
         },
     ),
     Kind(
-        "local_phone",
+        "phone_number",
         _DIGIT,
-        matches_of(r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])(?:[ .-]?[0-9]){6,10}\b"),
+        matches_of(
+            rf"(?a)(?<![\w+.-])(?:\+\d{{1,3}} ?)?(?:{_AMERICAN_PHONE}"
+            r"|(?:\(\d{2,5}\) ?|\d{2,5}[ ./-])(?:[ .-]?\d){6,10})\b"
+        ),
         {
-            "regex": by_regex(r"\(?[2-9]\d\d\D{1,2}\d{3}\D\d{4}|\(?0[1-9].*", r"\d{4}-\d\d-.*"),
-            "gazetteer": by_gazetteer(harmless="800 833 844 855 866 877 888", part=slice(1)),
+            "regex": by_regex(rf"(?:\+1 ?)?{_AMERICAN_PHONE}|\(?0[1-9].*", r"\d{4}-\d\d-.*"),
+            "calling codes": by_prefix(_CALLING_CODES),
             "context": _PHONE_CONTEXT,
         },
     ),
     Kind(
         "secret",
-        _DIGIT,
-        matches_of(r"(?a)(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}"),
+        "[0-9]|AKIA",
+        matches_of(r"(?a)(?<![\w-])(?=[\w-]{20})(?=AKIA|[A-Za-z_-]*+\d)(?=[\d_-]*+[A-Za-z])[\w-]+"),
         {
-            "regex": by_regex(r"(?:AKIA|gh[pos]_|sk[_-]|xox[bp]-).*|[0-9A-Za-z]{32,}"),
+            "regex": by_regex(r"(?:[a-z]+[_-])*[0-9A-Za-z]{20,}"),
+            "key prefixes": by_prefix(_KEY_PREFIXES),
             "gazetteer": by_gazetteer(harmless="changeme dummy example placeholder your"),
             "context": by_context(
                 "apikey auth bearer key passwd password secret token",

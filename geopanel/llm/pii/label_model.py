@@ -16,9 +16,9 @@ _VOTES = (-1, 0, 1)
 # doubt, two carry it, and one against outweighs one in favour.
 _PRIOR_SHARES = np.array([0.8, 0.2])
 _PRIOR_RATES = np.array([[0.20, 0.72, 0.08], [0.01, 0.59, 0.40]])
-# A pattern is held to that first estimate as if this many of its candidates had been checked. So
-# the estimate stands where votes are too few, or too little corroborated, to say otherwise.
-_PRIOR_WEIGHT = 20
+# The patterns are held to that first estimate as if this many candidates in all had been checked.
+# So it stands where votes are too few, or too little corroborated, to say otherwise.
+_PRIOR_WEIGHT = 100
 _SMOOTHING = 0.1
 _STEPS = 300
 
@@ -44,14 +44,26 @@ def aggregate_votes(patterns: np.ndarray, counts: np.ndarray) -> Consensus:
         return joint / joint.sum(axis=1, keepdims=True)
 
     first_estimate = posterior(_PRIOR_SHARES, _PRIOR_RATES[:, None])
-    held = _PRIOR_WEIGHT / (_PRIOR_WEIGHT + counts[:, None])
+    held = _PRIOR_WEIGHT / (_PRIOR_WEIGHT + len(patterns) * counts[:, None])
     expected = counts[:, None] * first_estimate
     for _ in range(_STEPS):
         shares = expected.sum(axis=0) + _SMOOTHING * _PRIOR_SHARES
-        rates = np.einsum("pc,plv->clv", expected, cast) + _SMOOTHING * _PRIOR_RATES[:, None]
-        estimate = posterior(shares, rates / rates.sum(axis=2, keepdims=True))
+        tallies = np.einsum("pc,plv->clv", expected, cast) + _SMOOTHING * _PRIOR_RATES[:, None]
+        estimate = posterior(shares, _rates(tallies))
         expected = counts[:, None] * (held * first_estimate + (1 - held) * estimate)
 
     n_right = expected[:, 0] @ (patterns < 0) + expected[:, 1] @ (patterns > 0)
     with np.errstate(invalid="ignore"):
         return Consensus(expected[:, 1] / counts, n_right / (counts @ (patterns != 0)))
+
+
+def _rates(tallies: np.ndarray) -> np.ndarray:
+    """Each labeler's rates by class and vote, with none taken to be worse than chance.
+
+    Without that limit, two labelers that each know their own sort of personal data would be read
+    as opponents, and one sort would be explained away as harmless.
+    """
+    harmless, personal = tallies / tallies.sum(axis=2, keepdims=True)
+    is_backwards = (personal - harmless) @ _VOTES < 0
+    tallies = np.where(is_backwards[:, None], tallies.sum(axis=0), tallies)
+    return tallies / tallies.sum(axis=2, keepdims=True)

@@ -49,6 +49,12 @@ def by_gazetteer(listed: str = "", harmless: str = "", part: slice = slice(None)
     return _by_words(listed, harmless, lambda mention: mention.words[part])
 
 
+def by_prefix(listed: str) -> Labeler:
+    """Votes for a span that begins with an entry of a gazetteer."""
+    prefixes = tuple(listed.split())
+    return lambda mention: int(mention.text.startswith(prefixes))
+
+
 def by_context(cues: str, harmless: str = "") -> Labeler:
     """Votes on whether a word near the span is in one of two lists of words."""
     return _by_words(cues, harmless, lambda mention: mention.before + mention.after)

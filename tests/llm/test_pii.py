@@ -28,7 +28,9 @@ MASKED = {
     "It was signed by Dr. Müller": "It was signed by Dr. [NAME]",
     "She lives at 12 Example Street now": "She lives at [ADDRESS] now",
     "My SSN is 123-45-6789.": "My SSN is [NATIONAL_ID].",
-    "Please call (202) 555-0143 soon": "Please call [LOCAL_PHONE] soon",
+    "Please call (202) 555-0143 soon": "Please call [PHONE_NUMBER] soon",
+    "+1 (202) 555-0143 192.0.2.7": "[PHONE_NUMBER] [IP]",
+    f"With AKIA{'X' * 16} inside": "With [SECRET] inside",
     "Email ann [at] example [dot] org please": "Email [SPELLED_EMAIL] please",
     "Row 7 4111111111111111 ends": "Row 7 [CARD_NUMBER] ends",
     f'token = "{"0123456789abcdef" * 2}"': 'token = "[SECRET]"',
@@ -79,6 +81,12 @@ def test_a_labeler_that_always_says_yes_neither_decides_nor_drowns_the_others(sc
     assert confirmed > THRESHOLD > unconfirmed > denied
 
 
+@pytest.mark.parametrize("counts", [(120, 110), (10**6, 300), (40, 10**8)])
+def test_labelers_that_know_different_sorts_of_personal_data_are_both_believed(counts):
+    consensus = aggregate_votes(np.array([[1, 1, 0], [1, 0, 1]]), np.array(counts))
+    assert consensus.soft_labels.min() > THRESHOLD
+
+
 def test_a_labeler_that_is_outvoted_loses_trust(model):
     assert model.reliabilities["address"]["gazetteer"] > 0.9
     assert model.reliabilities["card_number"]["regex"] < model.reliabilities["card_number"]["check"]
