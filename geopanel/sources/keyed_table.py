@@ -1,6 +1,5 @@
 """Upserts on plain Parquet that survive a stop at any moment."""
 
-import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -123,7 +122,7 @@ class KeyedTable:
         return self._month.cast("bigint") * SLOTS_PER_MONTH + bucket
 
     def _write(self, first: int, last: int, rows: DataFrame) -> None:
-        path = storage.child_path(self._attempts(first, last), f"attempt={uuid.uuid4().hex}")
+        path = storage.new_attempt(self._attempts(first, last))
         placed = rows.withColumns({"slot": self._slot, "month": self._month})
         clustered = placed.hint("rebalance", "slot").sortWithinPartitions("month", "slot")
         clustered.write.partitionBy("month").parquet(path)
@@ -170,11 +169,7 @@ class KeyedTable:
         return spans
 
     def _folder(self, first: int, last: int) -> str | None:
-        """The attempt to write these versions that ran to its end, if any did."""
-        parent = self._attempts(first, last)
-        names = storage.list_names(self.spark, parent)
-        paths = (storage.child_path(parent, name) for name in names)
-        return next((path for path in paths if storage.is_complete(self.spark, path)), None)
+        return storage.finished_attempt(self.spark, self._attempts(first, last))
 
     def _attempts(self, first: int, last: int) -> str:
         return storage.child_path(self.path, f"versions={first:09d}-{last:09d}")

@@ -8,9 +8,10 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from geopanel.session import is_local
@@ -56,8 +57,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def as_written_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, so that later joins know the rows' true size."""
-    return write_table(rows, fresh_folder(rows.sparkSession, "table"))
+    """Like ``checkpoint``, but as Parquet, so that later joins know the rows' true size.
+
+    The fresh folder is removed when the program ends.
+    """
+    path = fresh_folder(rows.sparkSession, "table")
+    atexit.register(_remove_at_exit, *_resolve(rows.sparkSession, path))
+    return write_table(rows, path)
 
 
 @contextmanager
@@ -78,6 +84,17 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def new_attempt(folder: str) -> str:
+    """A fresh path under ``folder``. Writing a result in attempts never overwrites a file."""
+    return child_path(folder, f"attempt={uuid.uuid4().hex}")
+
+
+def finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The ``new_attempt`` under ``folder`` that ran to its end, if any did."""
+    attempts = (child_path(folder, name) for name in list_names(spark, folder))
+    return next((path for path in attempts if is_complete(spark, path)), None)
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but Spark's part files and markers."""
     foreign = [name for name in list_names(spark, path) if not name.startswith(_RESULT_FILES)]
@@ -138,6 +155,12 @@ def put_marker(spark: SparkSession, folder: str, name: str = COMPLETION_MARKER)
     file_system.createNewFile(location)
 
 
+def _remove_at_exit(file_system: JavaObject, location: JavaObject) -> None:
+    # If the JVM has gone first, the folder is left to the shared folder's expiry rule.
+    with suppress(Py4JError, ConnectionError):
+        file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

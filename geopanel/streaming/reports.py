@@ -130,10 +130,20 @@ class FirstDeaths(ReportStreamJob):
         self.death_days.accumulate(version, contributions)
 
         touched = self.death_days.written(version).select("country").distinct()
-        earliest = first_per_key(self.death_days.read(touched), ["country"], ["report_date"])
+        earliest = first_per_key(self._contenders(touched, version), ["country"], ["report_date"])
         # A country whose last death was withdrawn gets a row of nulls, which deletes it.
         firsts = touched.join(earliest, "country", "left")
         self.firsts.upsert(version, firsts.withColumnRenamed("report_date", "first_death_date"))
 
     def result(self) -> DataFrame:
         return self.firsts.read()
+
+    def _contenders(self, touched: DataFrame, version: int) -> DataFrame:
+        """The days that may now be first. Only a withdrawn first day takes a look at all others."""
+        key, written = list(self.death_days.keys), self.death_days.written(version)
+        so_far = self.firsts.read(touched, before=version).toDF(*written.columns)
+        contenders = written.where("n_places > 0").unionByName(so_far.join(written, key, "anti"))
+        withdrawn = written.where("n_places = 0").join(so_far, key, "semi").select("country")
+        if withdrawn.isEmpty():
+            return contenders
+        return contenders.unionByName(self.death_days.read(withdrawn))

@@ -1,8 +1,10 @@
-"""The Spark session that all tests share."""
+"""The Spark session that all tests share, and a way to trouble it."""
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from geopanel.session import build_session
+from tests.support import lose_executors
 
 
 @pytest.fixture(scope="session")
@@ -23,3 +25,17 @@ def spark(tmp_path_factory):
     )
     yield session
     session.stop()
+
+
+@pytest.fixture
+def losses(spark, monkeypatch):
+    """Lose the executors just before and just after every checkpoint."""
+    checkpoint = DataFrame.checkpoint
+
+    def checkpoint_amid_losses(rows):
+        lose_executors(spark)
+        pinned = checkpoint(rows)
+        lose_executors(spark)
+        return pinned
+
+    monkeypatch.setattr(DataFrame, "checkpoint", checkpoint_amid_losses)

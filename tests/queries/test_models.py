@@ -152,7 +152,8 @@ def test_saved_models_score_like_the_tuned_ones(spark, data, samples, tmp_path):
     linear_part = brute_force.predict(np.array([tuned.intercept, *tuned.coefficients]), xy(test)[0])
     predicted = np.exp(linear_part) if tuned.link == "log" else linear_part
     expected = brute_force.errors(xy(test)[1], predicted).values()
-    assert poisson == pytest.approx(("poisson", len(test), *expected), rel=1e-6)
+    assert poisson[:2] == ("poisson", len(test))
+    assert poisson[2:] == pytest.approx(tuple(expected), rel=1e-6)
 
 
 def test_a_poisson_model_wins_where_cases_grow_exponentially(spark):

@@ -100,6 +100,15 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
             spark.conf.set(name, value)
 
 
+def lose_executors(spark: SparkSession) -> None:
+    """Drop every cached block and forget every shuffle file, as losing all executors would."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    for rdd_id in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def stored_csv(folder: Path) -> pd.DataFrame:
     """A stored result as a tool other than Spark reads it."""
     parts = sorted(folder.glob("part-*.csv"))

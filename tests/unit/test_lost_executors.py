@@ -1,35 +1,9 @@
 """Results survive the loss of everything that executors hold."""
 
-import pytest
-from pyspark.sql.classic.dataframe import DataFrame
-
 from geopanel.operators.graph import messaging
 from geopanel.operators.graph.paths import hop_counts
 from geopanel.operators.ranking import number_rows
-from tests.support import rows_of, settings
-
-
-def lose_executors(spark) -> None:
-    """Drop every cached block and forget every shuffle file, as losing all executors would."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    for rdd_id in context.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(rdd_id, True)
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-
-@pytest.fixture
-def losses(spark, monkeypatch):
-    """Lose the executors just before and just after every checkpoint."""
-    checkpoint = DataFrame.checkpoint
-
-    def checkpoint_amid_losses(rows):
-        lose_executors(spark)
-        pinned = checkpoint(rows)
-        lose_executors(spark)
-        return pinned
-
-    monkeypatch.setattr(DataFrame, "checkpoint", checkpoint_amid_losses)
+from tests.support import lose_executors, rows_of, settings
 
 
 def test_a_path_search_rebuilds_its_cached_edges(spark, losses, monkeypatch):
