@@ -10,6 +10,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -141,13 +142,14 @@ def _marked_text(html: str) -> str:
 
 
 def _labelled_region(tokens: list[Token], text: str) -> slice:
-    """The run of tokens that agrees best with a known main text."""
-    wanted = "".join(text.split())
+    """The run of tokens that agrees best with a known main text, by pairs of adjacent words."""
+    wanted = {*text.split(), *pairwise(text.split())}
 
     def agreement(token: Token) -> int:
         if is_tag(token.feature) or token.zone == CHROME:
             return 0
-        return token.count if "".join(token.text.split()) in wanted else -token.count
+        words = token.text.split()
+        return sum(1 if each in wanted else -1 for each in (*words[:1], *pairwise(words)))
 
     return best_region(map(agreement, tokens))
 

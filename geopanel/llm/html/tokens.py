@@ -44,6 +44,7 @@ _MARKUP = re.compile(
     )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+_LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 
 
@@ -121,7 +122,7 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         if text:
-            text, zone = unescape(text), self._stack[-1][1]
+            text, zone = _decode(text), self._stack[-1][1]
             feature = CHROME_WORD if zone == CHROME else LINK_WORD if self._open["a"] else WORD
             self.tokens.append(Token(feature, len(text.split()), text, zone))
 
@@ -156,6 +157,11 @@ class _Page:
             self.tokens.append(Token(CHROME_TAG, 1, text, around))
 
 
+def _decode(text: str) -> str:
+    """Eight digits already lie beyond Unicode, and Python refuses to parse some thousands."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _zone(name: str, attributes: str, around: int) -> int:
     """The zone inside an element that starts in the zone ``around``."""
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}

@@ -32,6 +32,7 @@ def test_the_scan_finds_the_highest_sum(scores):
     [
         ("just  words\n", "just words"),
         ("<p>a &lt;b&gt; &amp;amp; &#x1F600; 1 < 2</p>", "a <b> &amp; 😀 1 < 2"),
+        (f"&#{'0' * 5_000}65; &#{'9' * 5_000};", "A \ufffd"),
         ("<P>un<B>bro</B>ken <i>line</i><BR>next<p>last", "unbroken line\nnext\nlast"),
         ('<p title="a > b">one</p><!-- <p>no</p> --><script>"</p>no"</script>', "one"),
         ("<title>no</title><style>p{}</style><p>kept</p><script>never closed", "kept"),
