@@ -13,7 +13,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from geopanel.llm.warc.files import ARCHIVE_SUFFIX, locate
 from geopanel.llm.warc.members import Archive
 
-SPLIT_BYTES = 64 << 20
+# Unless told otherwise, a read gives every core two ranges, of a length within these limits.
+MIN_SPLIT_BYTES, MAX_SPLIT_BYTES = 256 << 10, 64 << 20
 
 _BATCH_BYTES = 4 << 20
 _MAX_TASKS_PER_CORE = 32
@@ -27,7 +28,7 @@ _RECORDS = pa.schema(
 )
 
 
-def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
     """One row per record of the ``*.warc.gz`` files at ``path``, a file, folder or pattern.
 
     The columns are ``archive``, ``offset``, ``headers`` with names in lower case, and ``payload``,
@@ -36,12 +37,15 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
     with its name and the offset; nothing is skipped in silence.
     """
     files = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{ARCHIVE_SUFFIX}")
+    n_files, n_bytes = files.selectExpr("count(*)", "coalesce(sum(length), 0)").first()
+    n_cores = spark.sparkContext.defaultParallelism
+    split_bytes = split_bytes or min(max(n_bytes // n_cores // 2, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
     ranges = (
         files.where("length > 0")
         .selectExpr("path", f"explode(sequence(0L, length - 1, {split_bytes}L)) AS start")
         .selectExpr("*", f"start + {split_bytes}L AS stop")
     )
-    n_tasks = min(ranges.count(), _MAX_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    n_tasks = min(n_files + n_bytes // split_bytes, _MAX_TASKS_PER_CORE * n_cores)
     return ranges.repartition(max(1, n_tasks)).mapInArrow(_read_ranges, from_arrow_schema(_RECORDS))
 
 
