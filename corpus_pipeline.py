@@ -8,7 +8,7 @@ repeated rows and empty tables get the results that each stage's operator define
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopanel import storage
+from geopanel import cli, storage
 from geopanel.llm.decontamination import drop_contaminated
 from geopanel.llm.packing import cut_into_pieces, pack_pieces
 from geopanel.llm.pii.detection import fit_span_model, mask_personal_data
@@ -58,18 +58,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``, and return the packed pieces.
 
-    Each stage is stored as ``<name>.parquet`` in ``output``, by default a fresh shared folder, and
-    read back for the next. A run that stopped resumes after its last complete stage if it is given
-    the same ``output``; new input needs a new one.
+    Each stage is stored as Parquet under its name in ``output``, by default a fresh shared folder,
+    and read back for the next. A run that stopped resumes after its last complete stage if it is
+    given the same ``output``; new input needs a new one. Nothing is overwritten.
     """
     folder = storage.output_folder(spark, output)
-    docs, resuming = Corpus(spark, sf_dir).documents(), True
+    docs = Corpus(spark, sf_dir).documents()
     for name, stage in STAGES:
-        path = storage.child_path(folder, f"{name}.parquet")
-        resuming = resuming and storage.is_complete(spark, path)
-        if resuming:
-            docs = spark.read.parquet(path)
-        else:
-            docs = storage.write_table(stage(spark, docs, sf_dir), path)
+        attempts = storage.child_path(folder, name)
+        path = storage.finished_attempt(spark, attempts)
+        if path is None:
+            path = storage.new_attempt(attempts)
+            stage(spark, docs, sf_dir).write.parquet(path)
             storage.put_marker(spark, path)
+        docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(queries={"run": run})

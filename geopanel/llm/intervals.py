@@ -13,8 +13,8 @@ def join_intervals(
     """Add to each row the fields of the interval that holds its ``position``.
 
     ``intervals`` are tuples of whole numbers called ``names``. Among these, ``first`` and ``count``
-    say which positions an interval holds. The intervals come from driver memory, which bounds their
-    broadcast. They are filed under as many equal buckets as there are intervals, so evenly spread
+    say which positions an interval holds. They are broadcast, so their number must not grow with
+    the rows. They are filed under as many equal buckets as there are intervals, so evenly spread
     rows each meet about two.
     """
     columns = {

@@ -24,7 +24,7 @@ from geopanel.llm.sampling import labelled_texts
 
 MAX_EXAMPLES = 10_000
 DICTIONARY_BYTES = 64 << 10
-# A dictionary is trained on at most this many chunks, which bounds the text on the driver.
+# A dictionary is trained on at most this many chunks, which bounds the text that is collected.
 DICTIONARY_CHUNKS = 8_000
 CHUNK_BYTES = 512
 

@@ -57,7 +57,7 @@ def fit_toxicity(
 
     The objective is the mean log loss plus ``counterfactual_weight`` times the mean squared change
     in log odds when identity terms are swapped. Spark picks the ``max_features`` features that go
-    most with toxicity, and only their counts reach the driver. Unless both labels occur there is
+    most with toxicity, and only their counts are collected. Unless both labels occur there is
     nothing to learn, and every text scores 0.
     """
     examples = labelled_texts(documents, labels, max_examples)
@@ -138,7 +138,7 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _gather(rows: DataFrame, texts: Sequence[str], features: pa.Array) -> pa.Table:
-    """A sample on the driver in a repeatable order, with its ``texts`` as rows of the design."""
+    """Collect a sample in a repeatable order, with its ``texts`` as rows of the design."""
     encoded = {name: _design_rows(name, features) for name in texts}
     keyed = rows.withColumn("order", F.xxhash64(*rows.columns))
     return keyed.withColumns(encoded).toArrow().sort_by("order")

@@ -1,10 +1,18 @@
-"""The folder of the corpus tables."""
+"""The folder of the corpus tables, and a check on every plan."""
 
 import os
 from pathlib import Path
 
 import pytest
 
+from tests.support import scalable_plans_only
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_plans():
+    with scalable_plans_only():
+        yield
+
 
 @pytest.fixture(scope="session")
 def corpus() -> str:

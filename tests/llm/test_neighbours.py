@@ -46,7 +46,7 @@ def test_most_pairs_are_abandoned_early_and_hardly_any_wrongly():
     assert reaching[scan.surviving_pairs(left, right, bar, tests)].sum() > 0.97 * reaching.sum()
 
 
-def test_a_third_of_all_rows_at_one_point_is_split_and_ties_go_by_id(spark):
+def test_a_third_of_all_rows_at_one_point_is_split_and_ties_go_by_id(spark, losses):
     points = np.random.default_rng(3).normal(size=(600, 8))
     points[::3] = 9 * points[0]
     rows = embeddings(spark, dict(enumerate(points)))

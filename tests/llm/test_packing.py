@@ -61,7 +61,7 @@ def test_the_plan_does_not_grow_with_the_corpus():
     assert sum(placement.count for placement in plan) == sum(counts)
 
 
-def test_sequences_give_back_every_document(spark):
+def test_sequences_give_back_every_document(spark, losses):
     texts = [None, *ODD_TEXTS, "a " * 63, "a " * 64, *(prose(n, n) for n in (5, 9, 14, 20, 5_000))]
     pieces = cut_into_pieces(with_clashing_columns(documents(spark, texts)), capacity=64)
     packed = pack_pieces(with_clashing_columns(pieces), capacity=64)

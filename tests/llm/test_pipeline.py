@@ -54,7 +54,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(finished):
     }
     assert [name for name, _ in corpus_pipeline.STAGES] == [*survivors, "packing"]
     for name, expected in survivors.items():
-        stored = pd.read_parquet(output / f"{name}.parquet")
+        stored = pd.read_parquet(*(output / name).iterdir())
         assert sorted(stored.doc_id) == sorted([*expected, *[5] * (name == "toxicity")])
         assert list(stored.columns) == StructType.fromDDL(COLUMNS).names
         assert set(stored.score) == set(stored.row) == {"kept"}

@@ -44,7 +44,7 @@ def test_one_more_shard_moves_few_rows(spark, slack, most_moved):
         assert {after[key] for key in moved} == {10}
 
 
-def test_null_and_repeated_keys_cannot_overfill_a_shard(spark):
+def test_null_and_repeated_keys_cannot_overfill_a_shard(spark, losses):
     rows = [(None, None)] * 40 + [(7, "")] * 40 + [(i, "x" * 100_000 * (i == 9)) for i in range(21)]
     sharded = assign_shards(table(spark, DOCUMENT, rows), 4)
     assert sorted(row["count"] for row in sharded.groupBy("shard").count().collect()) == [

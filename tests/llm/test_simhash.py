@@ -58,7 +58,7 @@ def test_groups_of_whole_texts(spark, monkeypatch):
     assert found == [(doc_id, prints[doc_id], lowest[doc_id]) for doc_id in prints]
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, losses):
     kept = [(None, prose(1)), (None, prose(3)), (1, None), (3, prose(1)), (5, prose(2))]
     dropped = [(2, ""), (3, prose(1)), (4, prose(1)), (4, prose(1))]
     rows = with_clashing_columns(table(spark, DOCUMENT, dropped + kept))
