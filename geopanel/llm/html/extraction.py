@@ -24,6 +24,7 @@ from geopanel.llm.html.tokens import (
     LINK_WORD,
     MAIN,
     OUTSIDE_WORD,
+    REMOTE_WORD,
     UNMARKED,
     WORD,
     Token,
@@ -40,7 +41,13 @@ MAX_FEATURES = 2_000
 
 # The share of each feature that is expected inside the main text before any page is seen, and the
 # number of tokens that this expectation counts for.
-_PRIOR_OF_WORDS = {WORD: 0.9, LINK_WORD: 0.15, OUTSIDE_WORD: 0.001, CHROME_WORD: 0.001}
+_PRIOR_OF_WORDS = {
+    WORD: 0.9,
+    LINK_WORD: 0.15,
+    REMOTE_WORD: 0.05,
+    OUTSIDE_WORD: 0.001,
+    CHROME_WORD: 0.001,
+}
 _PRIOR_OF_PROSE_TAGS, _PRIOR_OF_OTHER_TAGS = 0.9, 0.1
 _PRIOR_TOKENS = 20
 # Where a page itself marks its content, a tag is weaker evidence that the content ends.
@@ -86,7 +93,7 @@ def best_region(scores: Iterable[float]) -> slice:
 def label_by_markup(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Labelled pages for free: ``html`` and ``text`` of those that mark their own main text.
 
-    The pages of up to ``max_pages`` ids are searched for an ``article`` or ``main`` element.
+    The pages of up to ``max_pages`` ids are searched for an ``article`` element.
     """
 
     def marked_texts(htmls: pa.Array) -> pa.Array:
@@ -137,8 +144,8 @@ def _weight(feature: str, inside: int, seen: int) -> float:
 
 def _marked_text(html: str) -> str:
     tokens = tokenize(html)
-    zone = content_zone(tokens)
-    return "" if zone == UNMARKED else as_text([token for token in tokens if token.zone >= zone])
+    article = [token for token in tokens if token.zone == ARTICLE]
+    return as_text(article) if content_zone(tokens) == ARTICLE else ""
 
 
 def _labelled_region(tokens: list[Token], text: str) -> slice:

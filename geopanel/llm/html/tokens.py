@@ -6,7 +6,9 @@ from html import unescape
 from typing import NamedTuple
 
 # The features of words. Those of tags are written as in the page: "<p>" and "</p>".
-WORD, LINK_WORD, OUTSIDE_WORD, CHROME_WORD = "word", "link word", "outside word", "chrome word"
+WORD, LINK_WORD, CHROME_WORD = "word", "link word", "chrome word"
+# A word beyond the element that the page marks as its content, or beyond the headline's section.
+OUTSIDE_WORD, REMOTE_WORD = "outside word", "remote word"
 # Stands for the outer tags of any element that declares itself a menu, an advert and so on.
 CHROME_TAG = "<chrome>"
 
@@ -71,7 +73,11 @@ def tokenize(html: str) -> list[Token]:
     page.add_text(html[position:])
 
     trusted = content_zone(page.tokens)
-    return [_seen_from(trusted, token) for token in page.tokens]
+    tokens = [_seen_from(trusted, token) for token in page.tokens]
+    if trusted == ARTICLE:
+        return tokens
+    section = _headline_section(tokens, page.elements)
+    return [token if i in section else _as_remote(token) for i, token in enumerate(tokens)]
 
 
 def content_zone(tokens: list[Token]) -> int:
@@ -112,12 +118,39 @@ def _seen_from(trusted: int, token: Token) -> Token:
     return token._replace(zone=trusted) if token.zone > trusted else token
 
 
+def _headline_section(tokens: list[Token], elements: list[range]) -> range:
+    """The smallest elements that hold a headline and a quarter of the prose; else the whole page.
+
+    ``elements`` are in the order of their ends, so each comes after all that lie inside it.
+    """
+    prose, headlines, in_headline = [0], [0], False
+    for feature, count, _, _ in tokens:
+        in_headline = feature == "<h1>" or (in_headline and feature != "</h1>")
+        prose.append(prose[-1] + count * (feature == WORD and not in_headline))
+        headlines.append(headlines[-1] + (feature == "<h1>"))
+    smallest = []
+    for element in elements:
+        has_headline = headlines[element.stop] > headlines[element.start]
+        has_prose = 4 * (prose[element.stop] - prose[element.start]) > prose[-1]
+        if has_headline and has_prose and not (smallest and smallest[-1].start in element):
+            smallest.append(element)
+    return range(smallest[0].start, smallest[-1].stop) if smallest else range(len(tokens))
+
+
+def _as_remote(token: Token) -> Token:
+    if token.zone == CHROME:
+        return token
+    feature = REMOTE_WORD if token.feature in (WORD, LINK_WORD) else token.feature
+    return token._replace(feature=feature, zone=UNMARKED)
+
+
 class _Page:
-    """The tokens so far, and the elements that are open after them, each with its zone."""
+    """The tokens so far, those of each closed element, and the name, zone and start of the open."""
 
     def __init__(self) -> None:
         self.tokens: list[Token] = []
-        self._stack = [("", UNMARKED)]
+        self.elements: list[range] = []
+        self._stack = [("", UNMARKED, 0)]
         self._open = Counter()
 
     def add_text(self, text: str) -> None:
@@ -134,7 +167,7 @@ class _Page:
         zone = _zone(name, attributes, self._stack[-1][1])
         self._add_tag(f"<{name}>", name, zone)
         if name not in _VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
-            self._stack.append((name, zone))
+            self._stack.append((name, zone, len(self.tokens)))
             self._open[name] += 1
 
     def end_tag(self, name: str) -> None:
@@ -143,7 +176,8 @@ class _Page:
 
     def _close(self, name: str) -> int:
         while True:
-            closed, zone = self._stack.pop()
+            closed, zone, start = self._stack.pop()
+            self.elements.append(range(start, len(self.tokens)))
             self._open[closed] -= 1
             if closed == name:
                 return zone

@@ -54,6 +54,23 @@ def test_prior_weights(html, text):
     assert TokenWeights().extract(html) == text
 
 
+@pytest.mark.parametrize("outer", ["div", "main", "td"])
+def test_a_page_that_declares_nothing_loses_its_notice_sidebar_and_comments(outer):
+    comments = "".join(f"<div><b>Name</b><p>{prose(n, 45)}</p></div>" for n in range(3))
+    page = (
+        f"<div><h1>Site</h1><ul>{MENU}</ul></div><div><p>{prose('notice', 30)}</p></div>"
+        f"<{outer}><div><h1>Title</h1><p>{ONE}</p><h2>Part</h2><p>{TWO}</p><p>End.</p></div>"
+        f"<div>{comments}</div></{outer}><div><p>{prose('sidebar', 50)}</p></div>"
+    )
+    assert TokenWeights().extract(page) == f"Title\n{ONE}\nPart\n{TWO}\nEnd."
+
+
+def test_a_long_body_apart_from_its_headline_and_lead_is_kept():
+    lead, body = prose(1, 80), prose(2, 200)
+    page = f"<div><h1>Title</h1><p>{lead}</p></div><div><p>{body}</p></div>"
+    assert TokenWeights().extract(page) == f"Title\n{lead}\n{body}"
+
+
 @pytest.mark.parametrize("unit", ["<", "<a ", '<a b="', "<!--", "<div>", "</b>", "<script"])
 def test_broken_markup_takes_linear_time(unit):
     assert TokenWeights().extract(f"<p>{ONE}</p>{unit * 50_000}").startswith(ONE)
