@@ -2,8 +2,8 @@
 
 One dictionary is built from good and one from bad labelled text. The difference of the two
 compressed sizes, per byte of text, becomes a probability by logistic calibration on examples that
-neither dictionary has seen. A text that mostly repeats itself leaves the dictionaries little to
-differ on, so the calibration also sees how far the text compresses at all.
+neither dictionary has seen. To use every label for both, each half of the examples builds a pair
+of dictionaries that is calibrated on the other half, and a text gets the mean of both pairs.
 
 Texts are compressed in short chunks. A dictionary only helps until the text's own history takes
 over, so chunks make every part of a long text count alike.
@@ -11,9 +11,11 @@ over, so chunks make every part of a long text count alike.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +25,18 @@ from geopanel.llm.logistic import SparseRows, fit_logistic, sigmoid
 from geopanel.llm.sampling import labelled_texts
 
 MAX_EXAMPLES = 10_000
-DICTIONARY_BYTES = 64 << 10
+DICTIONARY_BYTES = 256 << 10
 # A dictionary is trained on at most this many chunks, which bounds the text that is collected.
-DICTIONARY_CHUNKS = 8_000
-CHUNK_BYTES = 512
+DICTIONARY_CHUNKS = 16_000
+CHUNK_BYTES = 256
 
 _LEVEL = 3
 # The lengths in bytes of a dictionary's segments and of the matches that choose them.
 _SEGMENT_BYTES, _MATCH_BYTES = 200, 8
+_MIN_TRAINING_BYTES = 16 * CHUNK_BYTES
+# A few bytes saved on a short text may be chance, so each text is averaged with this much of a
+# typical one.
+_TYPICAL_BYTES = 100
 _CALIBRATION_PENALTY = 0.02
 
 
@@ -38,32 +44,46 @@ _CALIBRATION_PENALTY = 0.02
 class Dictionaries:
     """What is typical of bad and of good text."""
 
-    bad: bytes
-    good: bytes
+    bad: bytes = b""
+    good: bytes = b""
 
-    def measure(self, texts: pa.Array) -> np.ndarray:
-        """Per text: the bytes that the good dictionary saves, and the mean size, both per byte."""
-        bad, good = _compressor(self.bad), _compressor(self.good)
-        measures = np.tile([0.0, 1.0], (len(texts), 1))
-        for row, text in enumerate(as_utf8(texts)):
-            if chunks := _chunks(text):
-                with_bad = sum(map(len, map(bad.compress, chunks))) / len(text)
-                with_good = sum(map(len, map(good.compress, chunks))) / len(text)
-                measures[row] = with_bad - with_good, min(1.0, (with_bad + with_good) / 2)
-        return measures
+    @classmethod
+    def train(cls, bad_chunks: list[bytes], good_chunks: list[bytes], max_bytes: int) -> Self:
+        """Both get the size and form that the smaller class allows, or that alone would decide."""
+        classes = bad_chunks, good_chunks
+        available = min(sum(map(len, chunks)) for chunks in classes)
+        if available < _MIN_TRAINING_BYTES:
+            return cls(*(b"".join(chunks)[: min(available, max_bytes)] for chunks in classes))
+        size = min(available // 2, max_bytes)
+        settings = {"k": _SEGMENT_BYTES, "d": _MATCH_BYTES, "level": _LEVEL}
+        trained = (zstandard.train_dictionary(size, chunks, **settings) for chunks in classes)
+        return cls(*(dictionary.as_bytes() for dictionary in trained))
+
+    def savings(self, texts: pa.Array) -> pa.Array:
+        """By how many bytes the good dictionary beats the bad one on each text."""
+        bad, good = _compressor(self.bad).compress, _compressor(self.good).compress
+
+        def saving(text: bytes) -> int:
+            chunks = (text[at : at + CHUNK_BYTES] for at in range(0, len(text), CHUNK_BYTES))
+            return sum(len(bad(chunk)) - len(good(chunk)) for chunk in chunks)
+
+        return pa.array(map(saving, as_utf8(texts)), pa.int64())
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Two dictionaries, and the log odds of good quality as a linear function of their measures."""
+    """Pairs of dictionaries, and the log odds of good quality as a line over their mean saving."""
 
-    dictionaries: Dictionaries
-    slopes: tuple[float, float]
+    pairs: Sequence[Dictionaries]
+    typical_saving: float
+    slope: float
     intercept: float
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is good."""
-        return pa.array(sigmoid(self.dictionaries.measure(texts) @ self.slopes + self.intercept))
+        savings = np.mean([pair.savings(texts).to_numpy() for pair in self.pairs], axis=0)
+        excess = _excess(savings, pc.binary_length(texts).to_numpy(), self.typical_saving)
+        return pa.array(sigmoid(self.slope * excess + self.intercept))
 
 
 def fit_quality(
@@ -74,8 +94,8 @@ def fit_quality(
 ) -> QualityModel:
     """Fit on up to ``max_examples`` documents that have a ``label``: 1 for good and 0 for bad.
 
-    Half of each class builds its dictionary and the other half calibrates. With fewer than two
-    distinct texts in a class, every text scores the share of good examples, or 1 without any.
+    With fewer than two distinct texts in a class, every text scores the share of good examples, or
+    1 without any.
     """
     examples = labelled_texts(documents, labels, max_examples)
     examples = examples.withColumn("draw", F.xxhash64("text"))
@@ -84,30 +104,26 @@ def fit_quality(
     if min(len(bad), len(good)) < 2:
         with np.errstate(divide="ignore"):
             log_odds = np.log(len(good) / len(bad)) if bad else np.inf
-        return QualityModel(Dictionaries(b"", b""), (0.0, 0.0), log_odds)
+        return QualityModel([Dictionaries()], 0.0, 0.0, log_odds)
 
     median = F.when(F.col("label") == 1, good[len(good) // 2]).otherwise(bad[len(bad) // 2])
-    builds = F.col("draw") < median
-    dictionaries = Dictionaries(
-        bad=_dictionary(examples.where(builds).where("label = 0"), dictionary_bytes),
-        good=_dictionary(examples.where(builds).where("label = 1"), dictionary_bytes),
-    )
-    return _calibrated(dictionaries, examples.where(~builds))
+    halves = examples.where(F.col("draw") < median), examples.where(F.col("draw") >= median)
+    pairs = [
+        Dictionaries.train(_some_chunks(half, 0), _some_chunks(half, 1), dictionary_bytes)
+        for half in halves
+    ]
+    return _calibrated(pairs, unseen=halves[::-1])
 
 
 def with_quality(documents: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
     """Add the probability that each whole ``text`` is good, in place of any column ``name``.
 
-    The score depends on the text alone, so copies tie. A null or empty text scores as one that
-    neither dictionary can shorten. All rows and all other columns are kept as they are.
+    The score depends on the text alone, so copies tie. A null or empty text is no evidence, and
+    scores like one with the typical saving. All rows and all other columns are kept as they are.
     """
     return documents.withColumn(name, map_texts("text", model.score, "double"))
 
 
-def _chunks(text: bytes) -> list[bytes]:
-    return [text[start : start + CHUNK_BYTES] for start in range(0, len(text), CHUNK_BYTES)]
-
-
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(
         level=_LEVEL,
@@ -117,35 +133,31 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     )
 
 
-def _dictionary(examples: DataFrame, size: int) -> bytes:
+def _some_chunks(examples: DataFrame, label: int) -> list[bytes]:
     chunks = (
-        examples.selectExpr("draw", "CAST(text AS binary) AS data")
+        examples.where(F.col("label") == label)
+        .selectExpr("draw", "CAST(text AS binary) AS data")
         .selectExpr("*", f"explode(sequence(1, length(data) + 1, {CHUNK_BYTES})) AS start")
         .selectExpr("xxhash64(draw, start) AS draw", f"substr(data, start, {CHUNK_BYTES}) AS chunk")
         .where("length(chunk) > 0")
     )
-    sample = chunks.orderBy("draw").limit(DICTIONARY_CHUNKS).collect()
-    return _train([bytes(row.chunk) for row in sample], size)
-
-
-def _train(chunks: Sequence[bytes], size: int) -> bytes:
-    """The most useful segments of ``chunks``, or the chunks as they are if they nearly fit."""
-    if sum(map(len, chunks)) < max(2 * size, 16 * CHUNK_BYTES):
-        return b"".join(chunks)[:size]
-    trained = zstandard.train_dictionary(
-        size, list(chunks), k=_SEGMENT_BYTES, d=_MATCH_BYTES, level=_LEVEL
-    )
-    return trained.as_bytes()
-
-
-def _calibrated(dictionaries: Dictionaries, examples: DataFrame) -> QualityModel:
-    def measure(texts: pa.Array) -> pa.Array:
-        return pa.array(list(dictionaries.measure(texts)), pa.list_(pa.float64()))
-
-    rows = sorted(examples.select(map_texts("text", measure, "array<double>"), "label").collect())
-    measures, labels = (np.array(column, float) for column in zip(*rows))
-    centre, deviation = measures.mean(axis=0), measures.std(axis=0) + 1e-6
-    features = SparseRows.of_dense(np.c_[(measures - centre) / deviation, np.ones(len(rows))])
-    weights = fit_logistic(features, labels, lambda weights: _CALIBRATION_PENALTY * weights)
-    slopes = weights[:2] / deviation
-    return QualityModel(dictionaries, tuple(slopes), weights[2] - centre @ slopes)
+    return [bytes(row.chunk) for row in chunks.orderBy("draw").limit(DICTIONARY_CHUNKS).collect()]
+
+
+def _excess(savings: np.ndarray, lengths: np.ndarray, typical_saving: float) -> np.ndarray:
+    """How far the saving per byte lies above the typical one."""
+    return (savings - typical_saving * lengths) / (lengths + _TYPICAL_BYTES)
+
+
+def _calibrated(pairs: Sequence[Dictionaries], unseen: Sequence[DataFrame]) -> QualityModel:
+    measured = []
+    for pair, examples in zip(pairs, unseen):
+        saving = map_texts("text", pair.savings, "bigint")
+        measured += examples.select(saving, F.octet_length("text"), "label").collect()
+    savings, lengths, labels = np.array(sorted(measured), float).T
+    typical_saving = np.median(savings / np.maximum(lengths, 1))
+    excess = _excess(savings, lengths, typical_saving)
+    scale = excess.std() + 1e-6
+    features = SparseRows.of_dense(np.c_[excess / scale, np.ones(len(excess))])
+    slope, intercept = fit_logistic(features, labels, lambda line: _CALIBRATION_PENALTY * line)
+    return QualityModel(pairs, typical_saving, slope / scale, intercept)
