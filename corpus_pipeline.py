@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel import cli, storage
+from geopanel.llm.batches import limit_batch_bytes
 from geopanel.llm.decontamination import drop_contaminated
 from geopanel.llm.packing import cut_into_pieces, pack_pieces
 from geopanel.llm.pii.detection import fit_span_model, mask_personal_data
@@ -19,12 +20,14 @@ from geopanel.llm.toxicity.classifier import drop_toxic, fit_toxicity
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier fitted on the corpus's labels rejects. Without labels, all stays."""
+    limit_batch_bytes(spark)
     corpus = Corpus(spark, sf_dir)
     return drop_toxic(docs, fit_toxicity(corpus.documents(), corpus.training_labels("toxic")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each SimHash group. Null and empty texts form one group."""
+    limit_batch_bytes(spark)
     return drop_near_duplicates(docs)
 
 
@@ -35,6 +38,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data and keep every row. ``n_chars`` is counted anew where a text changed."""
+    limit_batch_bytes(spark)
     return mask_personal_data(docs, fit_span_model(docs), length_column="n_chars")
 
 
@@ -43,6 +47,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is one piece that holds the separator. Other columns are left behind.
     """
+    limit_batch_bytes(spark)
     return pack_pieces(cut_into_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 

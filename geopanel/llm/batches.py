@@ -6,11 +6,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark hand Python one slice at a time, unless the session sets a limit of its own.
+
+    Spark's default of 64 MB is held several times over outside the heap, by every running task. A
+    job may call this to save that memory. It changes no result, and no operator depends on it.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
 
 def whole_text(column: Column | str) -> Column:
     """A text as the operators read it: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -19,22 +31,23 @@ def whole_text(column: Column | str) -> Column:
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut ``texts`` into runs that exceed ``max_bytes`` by no more than one text."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
+    lengths = pc.binary_length(texts).to_numpy()
+    starts = np.cumsum(lengths, dtype=np.int64) - lengths
+    cuts = np.flatnonzero(np.diff(starts // max_bytes)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
 def map_texts(
-    column: Column | str,
-    compute: Callable[[pa.Array], pa.Array],
-    result_type: str,
-    max_bytes: int = SLICE_BYTES,
+    column: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
     """The value that ``compute``, called on one slice at a time, gives each ``whole_text``."""
 
     @F.arrow_udf(result_type)
-    def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts, max_bytes)])
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (compute(texts[part]) for part in slices(texts))
+            # Arrow's allocator would otherwise hold on to the most that it has ever needed.
+            pa.default_memory_pool().release_unused()
 
     # Spark would otherwise compute the value once more for each filter that uses it.
     return over_slices.asNondeterministic()(whole_text(column))

@@ -24,8 +24,6 @@ from geopanel.storage import as_written_table
 CAPACITY = 2048
 
 _ID = np.dtype("<u4")
-# Every slice looks all remembered words up anew, so large slices pay.
-_SLICE_BYTES = 12 << 20
 
 
 class Placement(NamedTuple):
@@ -60,7 +58,7 @@ def cut_into_pieces(
     def cut(texts: pa.Array) -> pa.Array:
         return _cut(encode(texts), capacity, separator_id)
 
-    pieces = map_texts("text", cut, "array<binary>", _SLICE_BYTES)
+    pieces = map_texts("text", cut, "array<binary>")
     return (
         documents.select("doc_id", pieces.alias("pieces"))
         .select("doc_id", F.posexplode("pieces").alias("piece", "ids"))

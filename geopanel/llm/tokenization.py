@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
@@ -74,12 +75,16 @@ class BatchTokenizer:
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if len(self._words) > REMEMBERED_WORDS:
             self._forget()
-        n_known = len(self._words)
-        # Codes follow the order of first appearance, so the known words keep theirs.
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids = self._encode_each(coded.dictionary[n_known:])
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new_ids])
-        return self._ids.take(coded.indices[n_known:])
+        coded = words.dictionary_encode()
+        # The remembered words are looked up among these, which keeps the hash table small.
+        codes = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+        new_words = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        self._ids = pa.concat_arrays([self._ids, self._encode_each(new_words)])
+        self._words = pa.concat_arrays([self._words, new_words])
+        return self._ids.take(places).take(coded.indices)
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
