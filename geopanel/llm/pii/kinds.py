@@ -65,8 +65,12 @@ _KEY_PREFIXES = "AIza AKIA gho_ ghp_ ghs_ glpat- sk- sk_ xoxb- xoxp-"
 _IMPERSONAL = "build invoice isbn item order part release serial sku ticket version"
 
 _MAIL_CONTEXT = by_context("contact correo courriel email mail reach write")
-_CARD_CONTEXT = by_context("amex card carte credit debit karte mastercard tarjeta visa", _IMPERSONAL)
-_PHONE_CONTEXT = by_context("call cell fax mobile phone tel telefon teléfono téléphone", _IMPERSONAL)
+_CARD_CONTEXT = by_context(
+    "amex card carte credit debit karte mastercard tarjeta visa", _IMPERSONAL
+)
+_PHONE_CONTEXT = by_context(
+    "call cell fax mobile phone tel telefon teléfono téléphone", _IMPERSONAL
+)
 _CARD_ISSUER = by_regex(r"(?:4|5[1-5]|2[2-7]|3[47]|6011|65).*", r"(\d)(?:[ -]?\1)*")
 _DIGIT = "[0-9]"
 _AMERICAN_PHONE = r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"

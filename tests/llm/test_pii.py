@@ -20,6 +20,7 @@ from tests.llm.support import DOCUMENT, documents, prose, with_clashing_columns
 from tests.support import in_order, rows_of, table
 
 FRAGMENTS = [*"@.-+ (_é", "a", "a@b.c", "1.2.3", "256", "007", "+49 30", "4111111111111111", "1234"]
+# Every person, number and key below is made up for the test.
 MASKED = {
     "Write to ann.lee@example.org 😀 from 192.0.2.7.": "Write to [EMAIL] 😀 from [IP].",
     "Pay by 4111 1111 1111 1111, or call +1 (202) 555-0143": "Pay by [CARD], or call [PHONE]",
