@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from geopanel.llm.neighbours.space import Space, as_lists, as_matrix
 from geopanel.llm.sampling import bounded_sample
+from geopanel.session import task_count
 from geopanel.storage import checkpoint
 
 FIT_ROWS = 20_000
-CELL_ROWS = 8_192
+# A cell holds one task's share of the rows, but no fewer rows and no more coordinates than these.
+MIN_CELL_ROWS = 1_024
+MAX_CELL_VALUES = 1 << 21
 
 _MIN_FIT_ROWS_PER_LIST = 8
 
@@ -67,7 +70,7 @@ def build_index(
     embeddings: DataFrame,
     n_lists: int | None = None,
     fit_rows: int = FIT_ROWS,
-    cell_rows: int = CELL_ROWS,
+    cell_rows: int | None = None,
 ) -> VectorIndex:
     """Index every usable row of ``vec_id`` and ``embedding``, fitting on up to ``fit_rows``.
 
@@ -92,7 +95,8 @@ def build_index(
     filed = checkpoint(vectors.mapInArrow(file, schema))
     counts = dict(filed.groupBy("list").count().collect())
     sizes = np.array([counts.get(number, 0) for number in range(len(space.centroids))])
-    layout = Layout.of(sizes, cell_rows)
+    share = max(MIN_CELL_ROWS, n_rows // task_count(embeddings.sparkSession))
+    layout = Layout.of(sizes, cell_rows or min(share, MAX_CELL_VALUES // n_dimensions + 1))
 
     first, parts = (
         f"array({', '.join(f'{value}L' for value in values)})[int(list)]"
