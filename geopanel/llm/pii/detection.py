@@ -20,12 +20,12 @@ from geopanel.llm.logistic import SparseRows, fit_logistic, sigmoid
 from geopanel.llm.pii.candidates import find_candidates
 from geopanel.llm.pii.kinds import KINDS, Kind
 from geopanel.llm.pii.label_model import aggregate_votes
-from geopanel.operators.ranking import top_k_per_key
+from geopanel.llm.sampling import balanced_sample
 from geopanel.storage import checkpoint
 
 # So high that one vote is enough only from a labeler that others have borne out.
 THRESHOLD = 0.7
-EXAMPLES_PER_PATTERN = 500
+MAX_EXAMPLES = 10_000
 
 _RIDGE = 0.05
 _VOTED = "array<struct<kind: string, votes: array<int>, features: array<int>>>"
@@ -67,17 +67,19 @@ class SpanModel:
 def fit_span_model(
     documents: DataFrame,
     kinds: Sequence[Kind] = KINDS,
-    examples_per_pattern: int = EXAMPLES_PER_PATTERN,
+    max_examples: int = MAX_EXAMPLES,
     threshold: float = THRESHOLD,
 ) -> SpanModel:
     """Estimate the reliabilities from every whole ``text``, and train the classifier.
 
-    The classifier sees up to ``examples_per_pattern`` candidates for each kind and pattern of
-    votes. With the number of labelers, that bounds what reaches the driver. A kind without
-    candidates, as in an empty table, is not learned, and only its base spans will be found.
+    The classifier sees up to ``max_examples`` distinct candidates, drawn equally from all kinds and
+    patterns of votes. A kind without candidates, as in an empty table, is not learned, and only its
+    base spans will be found.
     """
-    candidates = checkpoint(_voted_candidates(documents, kinds))
-    patterns = sorted(candidates.groupBy("kind", "votes").count().collect())
+    pattern = ["kind", "votes"]
+    distinct = checkpoint(_voted_candidates(documents, kinds).groupBy(*pattern, "features").count())
+    # The number of labelers bounds that of the patterns.
+    patterns = sorted(distinct.groupBy(*pattern).agg(F.sum("count").alias("count")).collect())
     reliabilities, soft_labels = {}, {}
     for kind in kinds:
         own = [row for row in patterns if row.kind == kind.name]
@@ -86,8 +88,7 @@ def fit_span_model(
         reliabilities[kind.name] = dict(zip(kind.labelers, consensus.reliabilities.tolist()))
         soft_labels.update(zip(((kind.name, *row.votes) for row in own), consensus.soft_labels))
 
-    order = [F.xxhash64("features")]
-    drawn = top_k_per_key(candidates, ["kind", "votes"], order, examples_per_pattern)
+    drawn = balanced_sample(distinct, pattern, "features", max_examples)
     weights = _train(sorted(drawn.collect()), soft_labels)
     return SpanModel(kinds, reliabilities, weights, threshold)
 

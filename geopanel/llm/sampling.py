@@ -1,6 +1,8 @@
 """Bounded, repeatable samples to fit models on. Models are then applied to all rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.llm.batches import whole_text
@@ -12,12 +14,24 @@ _HASH_BITS = 62
 
 def bounded_sample(rows: DataFrame, key: str, bound: int) -> DataFrame:
     """The at most ``bound`` rows whose ``key`` hashes lowest, however the rows are partitioned."""
-    draw = F.shiftrightunsigned(F.xxhash64(key), 64 - _HASH_BITS)
+    draw = _draw(key)
     # Thinning out first keeps each of many tasks from sending its own ``bound`` rows.
     share = min(1.0, (1.2 * bound + 100) / max(1, rows.count()))
     return rows.where(draw <= int(share * (1 << _HASH_BITS))).orderBy(draw).limit(bound)
 
 
+def balanced_sample(rows: DataFrame, strata: Sequence[str], key: str, bound: int) -> DataFrame:
+    """At most ``bound`` rows, shared about equally among strata as far as these have rows.
+
+    The strata's sizes are broadcast, so the code must fix their number. ``key`` must not repeat
+    within a stratum.
+    """
+    sizes = F.broadcast(rows.groupBy(*strata).agg(F.count("*").alias("stratum_size")))
+    expected_rank = _draw(key) / float(1 << _HASH_BITS) * F.col("stratum_size")
+    contenders = rows.join(sizes, list(strata)).where(expected_rank <= bound)
+    return contenders.orderBy(expected_rank).limit(bound).select(rows.columns)
+
+
 def labelled_texts(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The distinct pairs of ``text`` and ``label`` of up to ``max_examples`` labelled documents.
 
@@ -31,3 +45,7 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, max_examples: int) -
     examples = documents.select("doc_id", "text").join(drawn, "doc_id")
     examples = examples.select(whole_text("text").alias("text"), "label").distinct()
     return checkpoint(spread(examples, "text"))
+
+
+def _draw(key: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(key), 64 - _HASH_BITS)

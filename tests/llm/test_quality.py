@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from geopanel.llm.quality import fit_quality, with_quality
-from geopanel.llm.sampling import bounded_sample, labelled_texts
+from geopanel.llm.sampling import balanced_sample, bounded_sample, labelled_texts
 from tests.llm.support import DOCUMENT, LABEL, documents, prose, with_clashing_columns, words
 from tests.support import rows_of, table
 
@@ -60,3 +60,11 @@ def test_samples_keep_their_bound_and_ignore_the_partitioning(spark):
     labels = table(spark, LABEL, [(n, 1) for n in range(30)])
     assert labelled_texts(documents(spark, map(str, range(30))), labels, 10).count() == 10
     assert labelled_texts(documents(spark, ["copy"] * 30), labels, 10).count() == 1
+
+
+def test_a_balanced_sample_keeps_rare_strata_whole(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id < 5, 0, 1 + int(id % 10 = 0)) AS kind")
+    sample = balanced_sample(rows, ["kind"], "id", 405)
+    rare, common, fewer = (size for _, size in rows_of(sample.groupBy("kind").count()))
+    assert (rare, common + fewer) == (5, 400)
+    assert common == pytest.approx(fewer, rel=0.3)
