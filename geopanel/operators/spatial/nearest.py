@@ -13,6 +13,7 @@ from geopanel.operators.spatial.patches import (
     member_distance,
     patch_pairs,
     valid_points,
+    whole_cubes,
 )
 from geopanel.session import task_count
 from geopanel.storage import checkpoint
@@ -21,7 +22,6 @@ _POSITION = ["lat", "lon"]
 _PATCH = ["cube", "part"]
 # With fewer points in a patch, finding its last place costs about as much as it saves.
 _MIN_CROWD = 3
-_WITNESSES_PER_NEIGHBOUR = 4
 # Each grid has cells this many times finer than the one before, down to a few kilometres.
 _GRID_RATIO = 4
 _FINEST_SIDE_KM = 4
@@ -58,7 +58,8 @@ def candidate_pairs(points: DataFrame, k: int, max_km: int) -> DataFrame:
     located = points.withColumns(cartesian_km(F.col("lat"), F.col("lon")))
     patches = build_patches(located, F.min("id").alias("lowest_id"))
     sides = _cell_sides(max_km)
-    probes = checkpoint(_with_search_limits(patches, k, max_km, len(sides)))
+    limits = _search_limits(patches, k, max_km, len(sides))
+    probes = checkpoint(salted_join(build_patches(points, tight=True), limits, ["cube"], ["part"]))
     probes = checkpoint(probes.join(_last_places(probes, patches, k, sides), _PATCH, "left"))
 
     def may_place(least_gap: str, least_id: str) -> str:
@@ -68,7 +69,7 @@ def candidate_pairs(points: DataFrame, k: int, max_km: int) -> DataFrame:
 
     member_gap = gap_sql("a.", "other.")
     return (
-        patch_pairs(probes, patches, sides)
+        patch_pairs(probes, patches, sides, probes.count())
         .where(may_place(f"{gap_sql('a.', 'b.')} - a.radius - b.radius", "b.lowest_id"))
         .selectExpr("a", "explode(b.members) AS other")
         .where(f"{member_gap} + a.radius >= 1")
@@ -84,11 +85,13 @@ def _last_places(probes: DataFrame, patches: DataFrame, k: int, sides: list[floa
     It is the ``k``-th of the points that are at least 1 km from the whole patch, each taken at its
     greatest possible distance. Any such points prove it, so only each patch's lowest ids are tried.
     """
-    lowest = F.slice(F.sort_array("members"), 1, _WITNESSES_PER_NEIGHBOUR * k)
+    # A cube's first part holds its lowest ids. The others matter where ids follow the position.
+    n_tried = f"if(part % {1 << 32} = 0, {4 * k}, {k // 4 + 1})"
+    lowest = F.expr(f"slice(sort_array(members), 1, {n_tried})")
     crowds = probes.where(F.size("members") >= _MIN_CROWD).drop("members")
     gap = gap_sql("a.", "other.")
     witnesses = (
-        patch_pairs(crowds, patches.withColumn("members", lowest), sides)
+        patch_pairs(crowds, patches.withColumn("members", lowest), sides, probes.count())
         .selectExpr("a", "explode(b.members) AS other")
         .where(f"{gap} - a.radius >= 1")
         .selectExpr(
@@ -109,32 +112,31 @@ def _cell_sides(max_km: int) -> list[float]:
     return sides
 
 
-def _with_search_limits(patches: DataFrame, k: int, max_km: int, n_levels: int) -> DataFrame:
-    """Give each patch a ``limit_km`` sure to cover its points' ``k`` nearest, and a grid ``level``.
+def _search_limits(patches: DataFrame, k: int, max_km: int, n_levels: int) -> DataFrame:
+    """Each ``cube``'s ``limit_km`` sure to cover its points' ``k`` nearest, and a grid ``level``.
 
-    Any ``k`` neighbours prove such a limit, and the patches next to a patch on the Z-order curve
-    are cheap to get and mostly close. The limit extends to the next whole kilometre, since all
-    that ties with the last neighbour has to be seen.
+    Any ``k`` neighbours prove such a limit, and the cubes next to a cube on the Z-order curve are
+    cheap to get and mostly close. The limit extends to the next whole kilometre, since all that
+    ties with the last neighbour has to be seen.
     """
     span = k + _TOO_CLOSE_CUBES // 2
-    stretch = Window.partitionBy("stretch")
-    # One part speaks for a crowded cube, so that the cube cannot fill its own surroundings.
-    sphere = F.expr("if(part = 0, struct(x, y, z, radius, size(members) AS n), NULL)")
-    around = F.collect_list(sphere).over(stretch.orderBy("cube_number").rangeBetween(-span, span))
+    along_curve = Window.partitionBy("stretch").orderBy("cube").rowsBetween(-span, span)
+    around = F.collect_list(F.struct("x", "y", "z", "radius", "n")).over(along_curve)
     n_stretches = task_count(patches.sparkSession)
     listed = (
-        patches.repartitionByRange(n_stretches, "cube")
+        whole_cubes(patches)
+        .repartitionByRange(n_stretches, "cube")
         .withColumn("stretch", F.spark_partition_id())
         .repartitionById(n_stretches, "stretch")
-        .withColumn("cube_number", F.dense_rank().over(stretch.orderBy("cube")))
         .withColumn("around", around)
     )
 
     gaps = f"struct({gap_sql('', 'other.')} AS gap, radius + other.radius AS slack, other.n)"
-    sure = f"array_repeat(it.gap + it.slack, if(it.gap - it.slack >= 1, least(it.n, {k}), 0))"
+    n_sure = f"if(it.gap - it.slack >= 1, int(least(it.n, {k})), 0)"
+    sure = f"array_repeat(it.gap + it.slack, {n_sure})"
     at_most = f"flatten(transform(transform(around, other -> {gaps}), it -> {sure}))"
     # With too few sure neighbours this is null, and the limit falls back to the full radius.
     kth = f"get(sort_array({at_most}), {k - 1})"
     limit = f"int(least(floor({arc_sql(kth)}) + 1, {max_km})) AS limit_km"
     level = f"int(least(log({_GRID_RATIO}, {2 * max_km} / limit_km), {n_levels - 1})) AS level"
-    return listed.selectExpr(*patches.columns, limit).selectExpr("*", level)
+    return listed.selectExpr("cube", limit).selectExpr("*", level)

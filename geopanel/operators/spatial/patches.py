@@ -8,7 +8,7 @@ taken in three dimensions, so the poles and the date line need no special case.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopanel.functions.geo import EARTH_RADIUS_KM, cartesian_km, haversine_km, is_valid_position
@@ -18,6 +18,9 @@ from geopanel.storage import checkpoint
 PATCH_SIDE_KM = 0.5
 # A cube with more points is split into several patches, which bounds the size of a row.
 POINTS_PER_PATCH = 500
+_POINTS_PER_TIGHT_PATCH = 32
+# The finest cubes whose code fits 63 bits.
+_FINE_SIDE_KM = PATCH_SIDE_KM / 64
 # A grid cell with more patches is split over several tasks.
 PATCHES_PER_TILE = 2_000
 # Widens every bounding sphere, so that floating-point error can never rule out a true pair.
@@ -38,35 +41,47 @@ def with_cubes(points: DataFrame) -> DataFrame:
     return placed.withColumn("cube", _cube_code())
 
 
-def build_patches(points: DataFrame, *aggregates: Column) -> DataFrame:
+def build_patches(points: DataFrame, *aggregates: Column, tight: bool = False) -> DataFrame:
     """Group valid points into patches of at most ``POINTS_PER_PATCH``.
 
     A patch has its ``cube``, a ``part`` within it, its points as ``members``, the centre ``x``,
     ``y``, ``z`` and ``radius`` of a sphere around them, and any further ``aggregates``. A crowded
     cube is cut into parts in the order of its ids, after a very crowded one was split over tasks.
+    ``tight`` patches are instead small groups of points that lie close together.
     """
     placed = with_cubes(points)
     salted = HotKeys.of(placed, ["cube"]).split(placed, ["id"])
-    earlier = "row_number() OVER (PARTITION BY cube, salt ORDER BY id) - 1"
-    part = f"shiftleft(bigint(salt), 32) + ({earlier}) div {POINTS_PER_PATCH}"
-    parted = salted.selectExpr("*", f"{part} AS part")
-    diagonal = " + ".join(f"pow(max({axis}) - min({axis}), 2)" for axis in _AXES)
+    order = [_cube_code(_FINE_SIDE_KM), "id"] if tight else ["id"]
+    size = min(POINTS_PER_PATCH, _POINTS_PER_TIGHT_PATCH) if tight else POINTS_PER_PATCH
+    earlier = F.row_number().over(Window.partitionBy("cube", "salt").orderBy(*order)) - 1
+    parted = salted.withColumn("part", F.expr("bigint(salt) << 32") + F.floor(earlier / size))
     patches = parted.groupBy("cube", "salt", "part").agg(
         F.collect_list(F.struct(*points.columns)).alias("members"),
-        *(F.expr(f"(min({axis}) + max({axis})) / 2 AS {axis}") for axis in _AXES),
-        F.expr(f"sqrt({diagonal}) / 2 + {_MARGIN_KM} AS radius"),
+        *_bounding_sphere(margin=str(_MARGIN_KM)),
         *aggregates,
     )
     return checkpoint(patches.drop("salt"))
 
 
-def _cube_code() -> Column:
+def whole_cubes(patches: DataFrame) -> DataFrame:
+    """Each ``cube`` with a sphere around all its patches, and ``n``, the number of its points."""
+    n_points = F.expr("sum(size(members)) AS n")
+    return patches.groupBy("cube").agg(*_bounding_sphere(margin="max(radius)"), n_points)
+
+
+def _bounding_sphere(margin: str) -> list[Column]:
+    diagonal = " + ".join(f"pow(max({axis}) - min({axis}), 2)" for axis in _AXES)
+    centre = (F.expr(f"(min({axis}) + max({axis})) / 2 AS {axis}") for axis in _AXES)
+    return [*centre, F.expr(f"sqrt({diagonal}) / 2 + {margin} AS radius")]
+
+
+def _cube_code(side_km: float = PATCH_SIDE_KM) -> Column:
     """The cube's place on a Z-order curve, along which close codes tend to be close in space.
 
     Reading binary digits as octal spaces them three bits apart, ready to be interleaved.
     """
     spaced = [
-        f"bigint(conv(bin(floor(({axis} + {EARTH_RADIUS_KM}) / {PATCH_SIDE_KM}D)), 8, 10))"
+        f"bigint(conv(bin(floor(({axis} + {EARTH_RADIUS_KM}) / {side_km}D)), 8, 10))"
         for axis in _AXES
     ]
     return F.expr(" + ".join(f"shiftleft({bits}, {shift})" for shift, bits in enumerate(spaced)))
@@ -89,12 +104,15 @@ def gap_sql(one: str, other: str) -> str:
     return "sqrt(" + " + ".join(f"pow({one}{axis} - {other}{axis}, 2)" for axis in _AXES) + ")"
 
 
-def patch_pairs(probes: DataFrame, patches: DataFrame, cell_sides: Sequence[float]) -> DataFrame:
+def patch_pairs(
+    probes: DataFrame, patches: DataFrame, cell_sides: Sequence[float], max_probes: int = 0
+) -> DataFrame:
     """Pair each probe patch ``a`` with every patch ``b`` that may hold partners of its points.
 
     Partners are at least 1 km and less than the probe's ``limit_km`` away. ``all_pair`` says that
     this holds for all points of both patches. A probe searches the grid whose cells have the side
     ``cell_sides[level]``; any level is correct, and a side near twice the limit is the fastest.
+    Give ``max_probes`` if the probes can outnumber the patches.
     """
     side = f"array({', '.join(f'{float(km)}D' for km in cell_sides)})[level]"
     reach = chord_sql("limit_km")
@@ -119,7 +137,7 @@ def patch_pairs(probes: DataFrame, patches: DataFrame, cell_sides: Sequence[floa
         left_by=["a.cube", "a.part"],
         right_by=["b.cube", "b.part"],
         tile_rows=PATCHES_PER_TILE,
-        max_key_rows=patches.count(),
+        max_key_rows=max_probes or patches.count(),
     )
 
     nearest = f"{gap_sql('a.', 'b.')} - a.radius - b.radius"

@@ -20,7 +20,6 @@ from geopanel.operators.spatial.remoteness import distance_summary
 from geopanel.plans.cases.outcomes import infections_per_1000
 from geopanel.plans.defaults import NEIGHBOUR_KM, NEIGHBOURHOOD_HOPS, TOP_CENTRAL, TOP_K
 from geopanel.sources.schemas import EDGES
-from geopanel.storage import checkpoint
 
 _LOCATED = ("country", "lat", "lon")
 
