@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from geopanel.llm.batches import as_utf8, map_texts
 from geopanel.operators.graph.components import connected_components
+from geopanel.operators.graph.structure import Graph
 from geopanel.operators.skew import broadcast_if_small, lookup_join, spread
 from geopanel.storage import checkpoint
 
@@ -67,13 +68,20 @@ def near_duplicate_groups(
     printed = checkpoint(
         documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     )
-    distinct = checkpoint(
-        printed.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
+    distinct = printed.groupBy("fingerprint").agg(
+        F.expr("min(doc_id) AS id"), F.expr("count(*) AS n_rows")
     )
-    components = connected_components(distinct.select("id"), ball_links(distinct, max_distance))
-    named = distinct.join(components, "id").selectExpr("fingerprint", "component AS component_id")
-    joined = lookup_join(printed, named, ["fingerprint"], by=["doc_id"], how="left")
-    return joined.select("doc_id", "fingerprint", "component_id")
+    distinct = checkpoint(distinct.where("id IS NOT NULL"))
+    links = checkpoint(ball_links(distinct, max_distance))
+    components = connected_components(Graph.from_edges(links).vertices, links)
+    # Most documents are alone with their fingerprint, and need no row here.
+    in_company = (
+        distinct.join(components, "id", "left")
+        .where("n_rows > 1 OR component < id")
+        .selectExpr("fingerprint", "coalesce(component, id) AS lowest")
+    )
+    joined = lookup_join(printed, in_company, ["fingerprint"], by=["doc_id"], how="left")
+    return joined.selectExpr("doc_id", "fingerprint", "coalesce(lowest, doc_id) AS component_id")
 
 
 def drop_near_duplicates(
