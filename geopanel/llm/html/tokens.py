@@ -61,17 +61,10 @@ class Token(NamedTuple):
 
 def tokenize(html: str) -> list[Token]:
     """The tokens of a whole page, without scripts, styles and markup comments."""
-    page, position = _Page(), 0
-    for markup in _MARKUP.finditer(html):
-        page.add_text(html[position : markup.start()])
-        position = markup.end()
-        slash, name, attributes = markup.group("slash", "name", "attributes")
-        if slash:
-            page.end_tag(name.lower())
-        elif name:
-            page.start_tag(name.lower(), attributes)
-    page.add_text(html[position:])
-
+    page = _read(html, wrappers=frozenset())
+    if page.around_headline and not any(t.feature == WORD and t.count for t in page.tokens):
+        # Nothing is left, so what holds the article only looked like chrome.
+        page = _read(html, page.around_headline)
     trusted = content_zone(page.tokens)
     tokens = [_seen_from(trusted, token) for token in page.tokens]
     if trusted == ARTICLE:
@@ -111,6 +104,20 @@ def as_text(tokens: list[Token]) -> str:
     return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
 
 
+def _read(html: str, wrappers: frozenset[int]) -> "_Page":
+    page, position = _Page(wrappers), 0
+    for markup in _MARKUP.finditer(html):
+        page.add_text(html[position : markup.start()])
+        position = markup.end()
+        slash, name, attributes = markup.group("slash", "name", "attributes")
+        if slash:
+            page.end_tag(name.lower())
+        elif name:
+            page.start_tag(name.lower(), attributes, position)
+    page.add_text(html[position:])
+    return page
+
+
 def _seen_from(trusted: int, token: Token) -> Token:
     """Words beyond the trusted zone are marked as outside, and zones within it mean no more."""
     if token.zone < trusted and token.feature in (WORD, LINK_WORD):
@@ -144,50 +151,69 @@ def _as_remote(token: Token) -> Token:
     return token._replace(feature=feature, zone=UNMARKED)
 
 
+class _Element(NamedTuple):
+    """An open element, known by the ``position`` of its start tag in the html."""
+
+    name: str
+    zone: int
+    first_token: int
+    position: int
+
+
 class _Page:
-    """The tokens so far, those of each closed element, and the name, zone and start of the open."""
+    """The tokens so far, and which of them each closed element holds.
+
+    The elements at the positions ``wrappers`` are never chrome. ``around_headline`` has the
+    positions of those that hold the first headline of an article.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int]) -> None:
         self.tokens: list[Token] = []
         self.elements: list[range] = []
-        self._stack = [("", UNMARKED, 0)]
+        self.around_headline: frozenset[int] = frozenset()
+        self._wrappers = wrappers
+        self._stack = [_Element("", UNMARKED, 0, 0)]
         self._open = Counter()
 
     def add_text(self, text: str) -> None:
         if text:
-            text, zone = _decode(text), self._stack[-1][1]
+            text, zone = _decode(text), self._stack[-1].zone
             feature = CHROME_WORD if zone == CHROME else LINK_WORD if self._open["a"] else WORD
             self.tokens.append(Token(feature, len(text.split()), text, zone))
 
-    def start_tag(self, name: str, attributes: str) -> None:
+    def start_tag(self, name: str, attributes: str, position: int) -> None:
         if self._open["p"] and name in _BLOCKS and name != "br":
             self._close("p")
-        if name in _ENDED_BY_SIBLING and self._stack[-1][0] == name:
+        if name in _ENDED_BY_SIBLING and self._stack[-1].name == name:
             self._close(name)
-        zone = _zone(name, attributes, self._stack[-1][1])
+        if name == "h1" and self._open["article"] and not self.around_headline:
+            self.around_headline = frozenset(element.position for element in self._stack)
+        zone = _zone(name, attributes, self._stack[-1].zone)
+        if zone == CHROME and position in self._wrappers:
+            zone = self._stack[-1].zone
         self._add_tag(f"<{name}>", name, zone)
         if name not in _VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
-            self._stack.append((name, zone, len(self.tokens)))
+            self._stack.append(_Element(name, zone, len(self.tokens), position))
             self._open[name] += 1
 
     def end_tag(self, name: str) -> None:
-        zone = self._close(name) if self._open[name] else self._stack[-1][1]
+        zone = self._close(name) if self._open[name] else self._stack[-1].zone
         self._add_tag(f"</{name}>", name, zone)
 
     def _close(self, name: str) -> int:
         while True:
-            closed, zone, start = self._stack.pop()
-            self.elements.append(range(start, len(self.tokens)))
-            self._open[closed] -= 1
-            if closed == name:
-                return zone
+            closed = self._stack.pop()
+            self.elements.append(range(closed.first_token, len(self.tokens)))
+            self._open[closed.name] -= 1
+            if closed.name == name:
+                return closed.zone
 
     def _add_tag(self, feature: str, name: str, zone: int) -> None:
         """Tags inside chrome are left out, so a large advert parts a text no more than a small."""
         text = None if name in _BLOCKS else ""
         if zone != CHROME:
             self.tokens.append(Token(feature, 1, text, zone))
-        elif (around := self._stack[-1][1]) != CHROME:
+        elif (around := self._stack[-1].zone) != CHROME:
             self.tokens.append(Token(CHROME_TAG, 1, text, around))
 
 

@@ -47,6 +47,7 @@ def test_the_scan_finds_the_highest_sum(scores):
             f"Title\n{ONE}\na\nb c",
         ),
         (f"<body class=sidebar><form><main><p>{ONE}</p></main></form>", ONE),
+        (f"<div id=sidebar-left><nav>{TWO}</nav><article><h1>Title</h1>{ONE}", f"Title\n{ONE}"),
         (f"<div><p>{ONE}</p></div><div><article>Read on</article></div>", ONE),
     ],
 )
