@@ -62,46 +62,36 @@ def near_duplicate_groups(
     ``doc_id`` that links lead to. Copies count as one fingerprint, so they never make pairs.
 
     Null and empty texts share fingerprint 0 and link like any other. Repeated rows come back
-    repeated. A row with a null id makes no links: it gets the component of the rows with its
-    fingerprint, or null without any. An empty table stays empty. Other columns are ignored.
+    repeated, and a shared id does not link different texts. A row with a null id makes no links:
+    it gets the component of the rows with its fingerprint, or null without any. An empty table
+    stays empty. Other columns are ignored.
     """
-    printed = checkpoint(
-        documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
-    )
-    distinct = printed.groupBy("fingerprint").agg(
-        F.expr("min(doc_id) AS id"), F.expr("count(*) AS n_rows")
-    )
-    distinct = checkpoint(distinct.where("id IS NOT NULL"))
-    links = checkpoint(ball_links(distinct, max_distance))
-    components = connected_components(Graph.from_edges(links).vertices, links)
-    # Most documents are alone with their fingerprint, and need no row here.
-    in_company = (
-        distinct.join(components, "id", "left")
-        .where("n_rows > 1 OR component < id")
-        .selectExpr("fingerprint", "coalesce(component, id) AS lowest")
-    )
-    joined = lookup_join(printed, in_company, ["fingerprint"], by=["doc_id"], how="left")
-    return joined.selectExpr("doc_id", "fingerprint", "coalesce(lowest, doc_id) AS component_id")
+    led = _with_leaders(documents, documents["doc_id"], shingle_words, max_distance)
+    return led.selectExpr("member AS doc_id", "fingerprint", "leader AS component_id")
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The document with the smallest id of each group, with all its columns.
+    """One row of each group, that with the smallest id, with all its columns.
 
-    Rows that share an id are one document, of which one row stays. Rows with a null id all stay.
+    Different texts under one id are judged one by one, and their hashes break a tie within a group.
+    Of rows equal in id and text, one stays. Rows with a null id all stay.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    fates = groups.groupBy(F.col("doc_id").alias("id")).agg(
-        F.expr("bool_or(doc_id = component_id) AS leads"), F.expr("count(*) AS n_rows")
-    )
-    affected = broadcast_if_small(fates.where("NOT leads OR n_rows > 1").select("id", "leads"))
-    untouched = documents.join(affected, documents["doc_id"] == affected["id"], "left_anti")
+    doc_id, text_hash = documents["doc_id"], F.xxhash64(documents["text"])
+    member = F.when(doc_id.isNotNull(), F.struct(doc_id.alias("id"), text_hash.alias("text_hash")))
+    led = _with_leaders(documents, member, shingle_words, max_distance)
+    fates = led.selectExpr("member.*", "member = leader AS leads")
+    fates = fates.groupBy("id", "text_hash", "leads").count()
+    affected = broadcast_if_small(fates.where("NOT leads OR count > 1").drop("count"))
+
+    is_affected = (doc_id == affected["id"]) & (text_hash == affected["text_hash"])
+    untouched = documents.join(affected, is_affected, "left_anti")
     repeated = affected.where("leads")
     if repeated.isEmpty():
         return untouched
-    copies = documents.join(repeated, documents["doc_id"] == repeated["id"], "left_semi")
-    return untouched.union(copies.dropDuplicates(["doc_id"]))
+    copies = documents.join(repeated, is_affected, "left_semi")
+    return untouched.union(copies.dropDuplicates(["doc_id", "text"]))
 
 
 def ball_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -129,6 +119,35 @@ def ball_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     return links.distinct()
 
 
+def _with_leaders(
+    documents: DataFrame, member: Column, shingle_words: int, max_distance: int
+) -> DataFrame:
+    """Each row as a ``member``, its ``fingerprint``, and its group's least member as ``leader``.
+
+    The vertices of the graph are the fingerprints themselves, since ids may repeat.
+    """
+    prints = fingerprint("text", shingle_words).alias("fingerprint")
+    printed = checkpoint(documents.select(member.alias("member"), prints))
+    distinct = checkpoint(
+        printed.groupBy("fingerprint")
+        .agg(F.expr("min(member) AS least"), F.expr("count(*) AS n_rows"))
+        .where("least IS NOT NULL")
+    ).withColumn("id", F.col("fingerprint"))
+    links = checkpoint(ball_links(distinct, max_distance))
+    components = connected_components(Graph.from_edges(links).vertices, links)
+    # Most documents are alone with their fingerprint, and need no row here.
+    in_company = checkpoint(
+        distinct.join(components, "id", "left")
+        .where("n_rows > 1 OR component IS NOT NULL")
+        .selectExpr("fingerprint", "least", "coalesce(component, id) AS component")
+    )
+    leaders = in_company.groupBy("component").agg(F.min("least").alias("leader"))
+    led = lookup_join(in_company, leaders, ["component"], by=["fingerprint"])
+    led = led.select("fingerprint", "leader")
+    joined = lookup_join(printed, led, ["fingerprint"], by=["member"], how="left")
+    return joined.selectExpr("member", "fingerprint", "coalesce(leader, member) AS leader")
+
+
 def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shifted = [islice(words, start, None) for start in range(min(shingle_words, len(words)))]

@@ -10,7 +10,7 @@ from geopanel.operators import skew
 from tests.brute_force import components
 from tests.llm import brute_force
 from tests.llm.support import DOCUMENT, documents, prose, with_clashing_columns
-from tests.support import rows_of, table
+from tests.support import in_order, rows_of, table
 
 
 def walk(seed: int, n: int, bits: range) -> list[int]:
@@ -67,5 +67,24 @@ def test_one_row_of_each_group_stays(spark, losses):
     assert rows_of(remaining.select("doc_id", "text")) == rows_of(table(spark, DOCUMENT, kept))
 
 
+def test_texts_that_share_an_id_are_judged_one_by_one(spark):
+    kept = [(1, prose(1)), (2, prose(2)), (5, None), (5, prose(3)), (5, prose(4))]
+    dropped = [(2, prose(1)), (3, prose(2)), (5, prose(3)), (6, prose(3)), (7, prose(4))]
+    assert rows_of(drop_near_duplicates(table(spark, DOCUMENT, dropped + kept))) == in_order(kept)
+
+
+def test_a_shared_id_neither_joins_two_groups_nor_leaves_two_rows_of_one(spark):
+    one, two = prose(1, 20_000), prose(2, 20_000)
+    listed = [(1, one), (5, f"{one} end"), (5, two), (5, f"{two} more"), (9, f"{two} end")]
+    prints = {place: brute_force.simhash(text) for place, (_, text) in enumerate(listed)}
+    lowest = brute_force.hamming_components(prints, 4)
+    assert [lowest[place] for place in prints] == [0, 0, 2, 2, 2]
+    rows = table(spark, DOCUMENT, listed)
+    groups = near_duplicate_groups(rows).select("doc_id", "component_id")
+    assert rows_of(groups) == [(1, 1), (5, 1), (5, 5), (5, 5), (9, 5)]
+    kept = rows_of(drop_near_duplicates(rows).selectExpr("doc_id", "left(text, 50)"))
+    assert kept == [(1, one[:50]), (5, two[:50])]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
