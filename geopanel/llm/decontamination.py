@@ -5,6 +5,9 @@ skips words, a seed survives substitutions that would break every plain n-gram (
 Kärkkäinen 2003). A shared seed aligns a document with a benchmark item, and the words around it
 are then compared one by one.
 
+A stock phrase gives many items one seed, and comparing each of its hits with all of them would
+make all pairs. Such a crowded seed only counts together with one of the rarest words around it.
+
 Words are runs of letters and digits in lower case, so case, punctuation and layout do not matter.
 """
 
@@ -14,14 +17,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geopanel.operators.skew import broadcast_if_small, lookup_join
+from geopanel.operators.skew import broadcast_if_small, lookup_join, salted_join, spread
+from geopanel.storage import checkpoint
 
 # The filter that is broadcast has at most this many 64-bit slots, however large the benchmark.
 FILTER_SLOTS = 1 << 22
+# A seed is crowded if the benchmark has it in more than this many different surroundings.
+CROWD = 8
 # Where a seed holds the numbers of the bits that it sets in its slot.
 _FILTER_SHIFTS = (34, 40, 46, 52)
 # Stand-ins for the words beyond a text's ends. They differ, so they never count as matches.
 _DOCUMENT_PADDING, _ITEM_PADDING = 0, 1
+# SQL for the keys of a crowded seed: one with each word of its surroundings, at its place.
+_WORD_KEYS = "transform({}, (word, place) -> xxhash64(seed, place, word))"
 
 
 @dataclass(frozen=True)
@@ -59,26 +67,28 @@ def find_overlaps(
     """One row for each ``doc_id`` and each benchmark ``item_id`` whose ``text`` it overlaps.
 
     ``first_word`` is where the first verified seed starts in the document, from 0, and
-    ``matched_words`` counts the equal words of the best window. A passage that several items share
-    is credited to the lowest of them. Documents are read once and never shuffled.
+    ``matched_words`` counts the equal words of the best window. Items with the very same text are
+    reported under their lowest id. A passage inside several different items is verified once and
+    credited to each. Only hits are shuffled, never documents.
 
     Null and empty texts, and those shorter than the shortest mask, overlap nothing; nor does an
     empty table. Texts of any length are searched whole. Rows with equal ids, or with null ids, are
     reported as one. Other columns are ignored.
     """
     item_seeds = _item_seeds(benchmark, scheme)
-    seeds = _seeds(documents, "doc_id", scheme, _DOCUMENT_PADDING)
-    hits = _passing_filter(seeds, item_seeds).select(
-        "doc_id", "position", "seed", _surroundings(scheme).alias("found")
-    )
-    aligned = lookup_join(hits, item_seeds, ["seed"], by=["doc_id", "position"])
-    return (
-        aligned.withColumn("equal", F.expr("zip_with(found, wanted, (a, b) -> a = b)"))
-        .withColumn("matched", _most_in_a_window(F.col("equal"), scheme))
-        .where("matched >= needed")
-        .groupBy("doc_id", "item_id")
-        .agg(F.min("position").alias("first_word"), F.max("matched").alias("matched_words"))
+    # One number stands for the set of all items that hold a passage, however many they are.
+    holders = F.expr("bit_xor(xxhash64(item_id)) AS holders")
+    passages = item_seeds.groupBy("passage", "seed", "wanted", "needed").agg(holders)
+    members = salted_join(
+        item_seeds, passages.select("passage", "holders"), ["passage"], by=["item_id"]
     )
+    members = members.select("holders", "item_id").distinct()
+
+    best = F.min("position").alias("position"), F.max("matched").alias("matched")
+    found = _verified(documents, passages, scheme).groupBy("doc_id", "holders").agg(*best)
+    credited = lookup_join(found, members, ["holders"], by=["doc_id"])
+    overlaps = credited.groupBy("doc_id", "item_id").agg(*best)
+    return overlaps.withColumnsRenamed({"position": "first_word", "matched": "matched_words"})
 
 
 def drop_contaminated(
@@ -86,11 +96,59 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows whose own text overlaps no item, with all their columns, whatever their ids."""
     row_key = F.xxhash64(documents["doc_id"], documents["text"])
-    overlaps = find_overlaps(documents.select(row_key.alias("doc_id"), "text"), benchmark, scheme)
-    leaked = broadcast_if_small(overlaps.select("doc_id"))
+    passages = _item_seeds(benchmark, scheme).drop("item_id").distinct()
+    hits = _verified(documents.select(row_key.alias("doc_id"), "text"), passages, scheme)
+    leaked = broadcast_if_small(hits.select("doc_id").distinct())
     return documents.join(leaked, row_key == leaked["doc_id"], "left_anti")
 
 
+def _verified(documents: DataFrame, passages: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """The alignments in which some window has ``matched`` as many words as are ``needed``."""
+    return (
+        _alignments(documents, passages, scheme)
+        .withColumn("equal", F.expr("zip_with(found, wanted, (a, b) -> a = b)"))
+        .withColumn("matched", _most_in_a_window(F.col("equal"), scheme))
+        .where("matched >= needed")
+    )
+
+
+def _alignments(documents: DataFrame, passages: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """The words ``found`` around each hit, beside every passage that they may match."""
+    crowds = passages.groupBy("seed").count().where(F.col("count") > CROWD)
+    counted = salted_join(passages, crowds, ["seed"], by=["passage"], how="left")
+    passages = checkpoint(counted.withColumn("crowded", F.isnotnull("count")).drop("count"))
+    keyed = passages.where("NOT crowded").withColumn("key", F.col("seed"))
+    if not passages.where("crowded").isEmpty():
+        keyed = keyed.unionByName(_under_rare_words(passages.where("crowded"), scheme))
+
+    seeds = _seeds(documents, "doc_id", scheme, _DOCUMENT_PADDING)
+    keys = f"if(crowded, array_append({_WORD_KEYS.format('found')}, seed), array(seed))"
+    hits = (
+        _passing_filter(seeds, passages)
+        .withColumn("found", _surroundings(scheme))
+        .selectExpr("doc_id", "position", "found", f"explode({keys}) AS key")
+    )
+    return lookup_join(hits, keyed, ["key"], by=["doc_id", "position"])
+
+
+def _under_rare_words(passages: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """Each passage once for every ``key`` made of its seed and one of its rarest words.
+
+    Every window gives one word more than may differ in it, so a hit that matches shares a key.
+    Padding always differs, so it is taken first and needs no key.
+    """
+    word_keys = f"posexplode({_WORD_KEYS.format('wanted')}) AS (place, key)"
+    placed = passages.selectExpr("*", word_keys)
+    counted = salted_join(placed, placed.groupBy("key").count(), ["key"], by=["passage"])
+    word = f"struct(if(wanted[place] = {_ITEM_PADDING}, 0, count) AS count, place, key)"
+    by_rarity = F.expr(f"sort_array(collect_list({word})) AS by_rarity")
+    in_window = f"filter(by_rarity, word -> word.place - start BETWEEN 0 AND {scheme.window - 1})"
+    rarest = f"slice({in_window}, 1, int({scheme.window + 1} - needed))"
+    chosen = f"flatten(transform(sequence(0, {scheme.reach}), start -> {rarest}))"
+    keys = f"explode(array_distinct(filter({chosen}, word -> word.count > 0).key)) AS key"
+    return counted.groupBy(*passages.columns).agg(by_rarity).selectExpr(*passages.columns, keys)
+
+
 def _seeds(texts: DataFrame, key: str, scheme: SeedScheme, padding: int) -> DataFrame:
     """The ``seed`` of every mask at every ``position``, beside the text's padded ``words``."""
     hashes = r"transform(regexp_extract_all(lower(text), r'[\p{L}\p{N}]+', 0), w -> xxhash64(w))"
@@ -120,25 +178,32 @@ def _surroundings(scheme: SeedScheme) -> Column:
 
 
 def _item_seeds(benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
-    """Each ``seed`` with the words ``wanted`` around it and the number of matches ``needed``."""
+    """Each item's ``passage``s: a ``seed``, the words ``wanted`` around it, matches ``needed``."""
     earned = f"(n_words - {scheme.min_words}) div {scheme.words_per_substitution}"
     needed = F.expr(
         f"if(n_words < {scheme.window}, n_words - least({earned}, {scheme.substitutions}),"
         f" {scheme.window - scheme.substitutions})"
     )
-    return (
-        _seeds(benchmark, "item_id", scheme, _ITEM_PADDING)
-        .groupBy("seed", _surroundings(scheme).alias("wanted"), needed.alias("needed"))
-        .agg(F.min("item_id").alias("item_id"))
+    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    return checkpoint(
+        _seeds(spread(items, "text"), "item_id", scheme, _ITEM_PADDING)
+        .select("item_id", "seed", _surroundings(scheme).alias("wanted"), needed.alias("needed"))
+        .distinct()
+        .withColumn("passage", F.xxhash64("seed", "wanted", "needed"))
     )
 
 
-def _passing_filter(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
-    """The ``seeds`` that a blocked Bloom filter of the benchmark's seeds cannot rule out."""
+def _passing_filter(seeds: DataFrame, passages: DataFrame) -> DataFrame:
+    """The ``seeds`` that a blocked Bloom filter of the benchmark's seeds cannot rule out.
+
+    A seed counts as ``crowded`` if any in its slot is.
+    """
     slot = F.expr(f"seed & {FILTER_SLOTS - 1}")
     single_bits = (F.expr(f"shiftleft(1L, int((seed >> {by}) & 63))") for by in _FILTER_SHIFTS)
     bits = reduce(lambda left, right: left.bitwiseOR(right), single_bits)
-    slots = item_seeds.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("set_bits"))
+    slots = passages.groupBy(slot.alias("slot")).agg(
+        F.bit_or(bits).alias("set_bits"), F.bool_or("crowded").alias("crowded")
+    )
     passes = (slot == F.col("slot")) & (bits.bitwiseAND(F.bitwise_not("set_bits")) == 0)
     return seeds.join(F.broadcast(slots), passes)
 

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from geopanel.llm import decontamination
-from geopanel.llm.decontamination import DEFAULT_SCHEME, drop_contaminated, find_overlaps
+from geopanel.llm.decontamination import CROWD, DEFAULT_SCHEME, drop_contaminated, find_overlaps
 from geopanel.operators import skew
 from tests.llm import brute_force
 from tests.llm.support import DOCUMENT, documents, prose, with_clashing_columns, words
@@ -32,8 +32,9 @@ def test_no_placement_of_substitutions_defeats_the_masks(n_words):
         assert any(seed.isdisjoint(changed) for seed in seeds)
 
 
-@pytest.mark.parametrize("is_large", [False, True])
-def test_overlaps_equal_those_of_all_alignments(spark, benchmark, monkeypatch, is_large):
+@pytest.mark.parametrize(("is_large", "crowd"), [(False, CROWD), (True, CROWD), (False, 0)])
+def test_overlaps_equal_those_of_all_alignments(spark, benchmark, monkeypatch, is_large, crowd):
+    monkeypatch.setattr(decontamination, "CROWD", crowd)
     if is_large:
         monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
         monkeypatch.setattr(decontamination, "FILTER_SLOTS", 2)
@@ -64,6 +65,27 @@ def test_a_passage_of_repeated_items_is_credited_to_the_lowest(spark):
     assert rows_of(find_overlaps(documents(spark, ITEMS), copies)) == [(5, 5, 0, 16)]
 
 
+def test_a_passage_inside_different_items_is_credited_to_each(spark):
+    shared = words("shared", 80)
+    items = [(n, " ".join([*words(n, 20), *shared, *words(-n, 20)])) for n in (1, 2, 3)]
+    found = find_overlaps(documents(spark, [" ".join(shared[30:50])]), table(spark, ITEM, items))
+    assert rows_of(found) == [(0, item_id, 0, 16) for item_id in (1, 2, 3)]
+
+
+def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark):
+    def around_phrase(seed: object) -> str:
+        return f"{prose((seed, 0), 12)} {prose('stock', 9)} {prose((seed, 1), 12)}"
+
+    n = 300
+    items = [around_phrase(("item", number)) for number in range(n)]
+    rows = documents(spark, [*items[:5], *map(around_phrase, range(5, n))])
+    stocked = table(spark, ITEM, enumerate(items))
+    passages = decontamination._item_seeds(stocked, DEFAULT_SCHEME)
+    assert decontamination._alignments(rows, passages, DEFAULT_SCHEME).count() < n * n / 5
+    found = find_overlaps(rows, stocked).select("doc_id", "item_id")
+    assert rows_of(found) == [(number, number) for number in range(5)]
+
+
 def test_only_rows_with_a_contaminated_text_are_dropped(spark, benchmark):
     clean = [(None, None), (None, prose(1)), (1, ""), (2, prose(2)), (2, prose(2)), (3, ITEMS[0])]
     leaked = [(None, ITEMS[6]), (2, ITEMS[5]), (4, ITEMS[1]), (4, ITEMS[1])]
