@@ -53,10 +53,10 @@ class CsvStore:
         return storage.is_complete(self.spark, self.path(name))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` in place of any earlier content, and return them as they read back."""
-        storage.require_replaceable(self.spark, self.path(name))
+        """Store ``rows``, with any earlier result set aside, and return them as they read back."""
+        storage.set_aside(self.spark, self.path(name))
         writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-        writer.csv(self.path(name), mode="overwrite", compression="none")
+        writer.csv(self.path(name), compression="none")
         storage.put_marker(self.spark, self.path(name))
         log.info("Stored %s", self.path(name))
         return self.read(name, rows.schema)

@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager, suppress
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JError
@@ -18,6 +19,7 @@ from geopanel.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMPLETION_MARKER = "_SUCCESS"
+SUPERSEDED_FOLDER = "_superseded"
 # How the names of part files, of markers and of the checksums of both begin.
 _RESULT_FILES = ("part-", "_", ".part-", "._")
 
@@ -78,9 +80,9 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` as Parquet in place of any earlier content, and return them as stored."""
-    require_replaceable(rows.sparkSession, path)
-    rows.write.parquet(path, mode="overwrite")
+    """Store ``rows`` as Parquet, with any earlier result ``set_aside``, and read them back."""
+    set_aside(rows.sparkSession, path)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -95,11 +97,22 @@ def finished_attempt(spark: SparkSession, folder: str) -> str | None:
     return next((path for path in attempts if is_complete(spark, path)), None)
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but Spark's part files and markers."""
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free ``path`` for a new result, and keep the earlier one in ``_superseded`` beside it.
+
+    Nothing is deleted, so a rerun that fails or was a mistake costs no data. A path that holds
+    anything but Spark's part files and markers is refused.
+    """
     foreign = [name for name in list_names(spark, path) if not name.startswith(_RESULT_FILES)]
     if foreign:
         raise FileExistsError(f"{path} is not replaced, since {foreign[0]} is no stored result")
+    file_system, location = _resolve(spark, qualified(spark, path))
+    if not file_system.exists(location):
+        return
+    name = f"{location.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    _, kept = _resolve(spark, child_path(location.getParent().toString(), SUPERSEDED_FOLDER, name))
+    if not (file_system.mkdirs(kept.getParent()) and file_system.rename(location, kept)):
+        raise OSError(f"The earlier result in {path} could not be moved to {kept.toString()}")
 
 
 def child_path(folder: str, *names: str) -> str:

@@ -33,6 +33,24 @@ def test_a_write_replaces_earlier_content_even_with_nothing(spark, tmp_path):
     assert store.write("result", table(spark, COUNTS, [])).collect() == []
 
 
+@pytest.mark.parametrize("as_csv", [False, True])
+def test_a_rerun_that_fails_deletes_nothing_of_the_earlier_result(spark, tmp_path, as_csv):
+    def write(rows):
+        if as_csv:
+            return CsvStore(spark, str(tmp_path)).write("result", rows)
+        return storage.write_table(rows, str(tmp_path / "result"))
+
+    def contents(folder: Path) -> dict[str, bytes]:
+        return {path.name: path.read_bytes() for path in folder.iterdir()}
+
+    write(spark.range(3))
+    earlier = contents(tmp_path / "result")
+    with pytest.raises(Exception, match="broken input"):
+        write(spark.range(1).selectExpr("bigint(raise_error('broken input')) AS id"))
+    assert rows_of(write(spark.range(1))) == [(0,)]
+    assert contents(min((tmp_path / storage.SUPERSEDED_FOLDER).iterdir())) == earlier
+
+
 def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
     notes = tmp_path / "result" / "notes.txt"
     notes.parent.mkdir()
