@@ -27,6 +27,7 @@ TABLE_NAMES = (
     "feed_files",
 )
 
+_MALFORMED_LINE = "_malformed_line"
 _LOOKS_LIKE_A_DAY = re.compile(r"[0-9]+[\W_][^\W_]+[\W_][0-9]+")
 
 # A folder that holds ``<table>.parquet`` or ``<table>.csv``, or a path for each table by name.
@@ -67,21 +68,25 @@ def read_published_csv(
 
     Headers become the raw tables' column names: ``Country/Region`` turns into ``country_region``
     and ``3/9/20`` into ``d_3_9_20``. All files under ``path`` must share one header. The options
-    are those of ``Sources``.
+    are those of ``Sources``. Without ``multi_line``, a line break inside quotes fails the read.
     """
     # With column pruning, a malformed line would survive any query that skips its faulty part.
-    rows = spark.read.option("columnPruning", False).csv(
+    read = partial(
+        spark.read.option("columnPruning", False).csv,
         path,
         header=True,
-        mode="DROPMALFORMED",
         escape='"',
         enforceSchema=False,
         multiLine=multi_line,
         nullValue=NULL_STAND_IN if keep_empty_text else None,
     )
+    rows = read(mode="DROPMALFORMED")
+    if not multi_line:
+        schema = StructType([*rows.schema, StructField(_MALFORMED_LINE, schemas.TEXT)])
+        lines = read(mode="PERMISSIVE", schema=schema, columnNameOfCorruptRecord=_MALFORMED_LINE)
+        rows = _whole_records(lines, path)
     rows = day_headers.standardize(rows, path) if day_headers else rows
-    rows = rows.toDF(*map(_column_name, rows.columns))
-    return rows if multi_line else _refuse_torn_records(rows, path)
+    return rows.toDF(*map(_column_name, rows.columns))
 
 
 def _column_name(header: str) -> str:
@@ -91,11 +96,16 @@ def _column_name(header: str) -> str:
     return "report_date" if name == "date" else name
 
 
-def _refuse_torn_records(rows: DataFrame, path: str) -> DataFrame:
-    """What follows a line break in a quoted first field has enough fields to pass for a record."""
-    is_torn = F.col(rows.columns[0]).rlike(r'^[^"]*"\z')
+def _whole_records(lines: DataFrame, path: str) -> DataFrame:
+    """Drop the malformed lines, but fail on the halves of a record that a line break has torn."""
+    malformed = F.col(_MALFORMED_LINE)
+    has_lone_quote = F.regexp_count(malformed, F.lit('"')) % 2 == 1
+    is_half = has_lone_quote & malformed.rlike('(^|,)"|"(,|$)')
+    # What follows a break in the first field has enough fields to pass for a record.
+    first_field = F.col("`" + lines.columns[0].replace("`", "``") + "`")
+    is_torn = is_half | first_field.rlike(r'^[^"]*"\z')
     complaint = F.raise_error(f"{path} has a line break inside quotes; read it with multi_line")
-    return rows.where(F.when(is_torn, complaint).otherwise(True))
+    return lines.where(F.when(is_torn, complaint).otherwise(malformed.isNull())).drop(malformed)
 
 
 @dataclass(frozen=True)

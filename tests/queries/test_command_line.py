@@ -166,6 +166,18 @@ def test_empty_text_and_quoted_line_breaks_are_read_on_request(spark, tmp_path):
     assert rows_of(exact) == [(None, "2"), ("", "1"), ("North\nEast", "3")]
 
 
+@pytest.mark.parametrize("record", ['"a\nb",c,d', 'a,"b\nc",d', 'a,b,"c\nd"', 'a,"b, ""x""\n",d'])
+def test_a_line_break_in_any_column_fails_the_read(spark, tmp_path, record):
+    path = tmp_path / "lines.csv"
+    sound = 'k.1,m,n\n"x, y",1,2\nRain: 5" in all\n"short",1\n'
+    path.write_text(sound)
+    assert rows_of(read_published_csv(spark, str(path))) == [("x, y", "1", "2")]
+    path.write_text(f"{sound}{record}\n")
+    with pytest.raises(Exception, match="line break inside quotes"):
+        read_published_csv(spark, str(path)).count()
+    assert read_published_csv(spark, str(path), multi_line=True).count() == 2
+
+
 def test_csv_files_give_the_same_panel_as_the_tables(spark, data, duck, tmp_path):
     tables = RawTables(spark, data)
     files = {f"{feed}_series.csv": wide for feed, wide in tables.series().items()}
