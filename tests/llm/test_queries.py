@@ -13,10 +13,11 @@ import pytest
 
 from geopanel.catalog import catalog
 from geopanel.llm.__main__ import main
+from geopanel.llm.queries import archived_pages
 from geopanel.llm.tables import Corpus
 from geopanel.session import side_by_side
 from tests.llm import brute_force
-from tests.support import rows_of
+from tests.support import assert_same_table, duckdb_over, rows_of, sql_result
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +83,15 @@ def test_archived_pages(results, corpus):
     assert results["archived_pages"] == expected
 
 
+def test_archived_pages_with_revisits_equal_their_sql(spark, tmp_path):
+    htmls = [None, "", "x" * 99, "é" * 50, "<p>long</p>" * 20_000] * 3
+    pages = pd.DataFrame({"page_id": range(len(htmls), 0, -1), "url": "about:", "html": htmls})
+    pages.to_parquet(tmp_path / "pages.parquet")
+    expected = sql_result(duckdb_over(tmp_path), "archived_pages")
+    assert expected["record_type"].to_pylist().count("revisit") == 4
+    assert_same_table(archived_pages(spark, str(tmp_path)).toArrow(), expected)
+
+
 def test_document_shards(results, texts):
     rows = results["document_shards"]
     encoded = {doc_id: text.encode() for doc_id, text in texts.items()}
