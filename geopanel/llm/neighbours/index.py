@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopanel.llm.neighbours.space import Space, as_lists, as_matrix
+from geopanel.llm.matrices import as_lists, as_matrix
+from geopanel.llm.neighbours.space import Space
 from geopanel.llm.sampling import bounded_sample
 from geopanel.session import task_count
 from geopanel.storage import checkpoint

@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from geopanel.llm.neighbours.space import Space, as_lists, as_matrix, norms
+from geopanel.llm.matrices import as_lists, as_matrix
+from geopanel.llm.neighbours.space import Space, norms
 
 # Queries and candidates meet in tiles of at most this many rows a side.
 _TILE_ROWS = 256

@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geopanel.llm.matrices import as_matrix
 from geopanel.llm.neighbours.index import Layout, VectorIndex, usable_vectors
 from geopanel.llm.neighbours.scan import Leaders, Tests, scan_cell
-from geopanel.llm.neighbours.space import ROWS_AT_ONCE, Space, as_matrix
+from geopanel.llm.neighbours.space import ROWS_AT_ONCE, Space
 from geopanel.llm.sampling import bounded_sample
 from geopanel.operators.ranking import top_k_per_key
 from geopanel.operators.skew import HotKeys, spread

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 
 _SEED = 7
 _KMEANS_STEPS = 10
@@ -58,18 +57,3 @@ class Space:
 def norms(vectors: np.ndarray) -> np.ndarray:
     """The lengths of the rows, without overflow and never quite 0."""
     return np.maximum(np.hypot.reduce(vectors, axis=1, initial=0), np.finfo(float).tiny)
-
-
-def as_matrix(vectors: pa.Array | pa.ChunkedArray, n_dimensions: int) -> np.ndarray:
-    """Lists of numbers as the rows of a matrix, filled up with zeros or cut to its width."""
-    lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    values, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(lists), lengths.max(initial=n_dimensions)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix[:, :n_dimensions]
-
-
-def as_lists(matrix: np.ndarray, kept: np.ndarray | None = None) -> pa.ListArray:
-    """The rows of a matrix as lists, whole or only the entries that are ``kept``."""
-    kept = np.ones(matrix.shape, bool) if kept is None else kept
-    return pa.ListArray.from_arrays(np.r_[0, kept.sum(axis=1).cumsum()], matrix[kept])

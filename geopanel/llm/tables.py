@@ -30,9 +30,9 @@ class Corpus:
         """Raw web pages."""
         return self._for_costly_work("pages", "page_id", "url", "html")
 
-    def embeddings(self) -> DataFrame:
+    def embeddings(self, *needed: str) -> DataFrame:
         """One vector per id."""
-        return self._read("embeddings", "vec_id", "embedding")
+        return self._read("embeddings", "vec_id", "embedding", *needed)
 
     def benchmark(self) -> DataFrame:
         """Test items that must stay out of the training data."""

@@ -1,5 +1,7 @@
 """Slow and obvious versions of the corpus operators, for small inputs."""
 
+import hashlib
+import math
 import re
 from itertools import combinations
 
@@ -9,6 +11,7 @@ from tokenizers import Tokenizer
 
 from geopanel.llm.tokenization import default_vocabulary
 from tests.brute_force import components
+from tests.support import in_order
 
 
 def simhash(text: str | None, shingle_words: int = 4) -> int:
@@ -92,3 +95,70 @@ def nearest(vectors: dict[int, np.ndarray], queries: list[int], k: int) -> list[
         best = sorted(set(scores) - {query}, key=lambda other: (-scores[other], other))[:k]
         rows += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
     return rows
+
+
+def shingle_set(text: str | None, shingle_words: int) -> set[tuple[bytes, ...]]:
+    words = (text or "").encode().lower().split()
+    starts = range(max(1, len(words) - shingle_words + 1)) if words else []
+    return {tuple(words[start : start + shingle_words]) for start in starts}
+
+
+def similar_groups(texts: dict[int, str | None], shingle_words: int, percent: int) -> list[tuple]:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept``."""
+    sets = {key: shingle_set(text, shingle_words) for key, text in texts.items()}
+    links = [
+        (a, b)
+        for a, b in combinations(sets, 2)
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+    ]
+    return sorted((key, len(sets[key]), low, key == low) for key, low, _ in components(sets, links))
+
+
+def sha256(*parts: str) -> str:
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf(*fields: object) -> str:
+    return sha256(*("-" if f is None else f"{len(str(f).encode())}:{f}" for f in fields))
+
+
+def merkle_tree(nodes: list[str], arity: int) -> tuple[str, list[list[tuple]]]:
+    """The top digest, and each node's place and siblings on every level up to it."""
+    proofs, span = [[] for _ in nodes], 1
+    while len(nodes) > 1:
+        runs = [nodes[start : start + arity] for start in range(0, len(nodes), arity)]
+        for rank, proof in enumerate(proofs):
+            run, place = divmod(rank // span, arity)
+            proof.append((place, runs[run][:place] + runs[run][place + 1 :]))
+        nodes, span = [sha256(*run) for run in runs], span * arity
+    return nodes[0], proofs
+
+
+def merkle_manifest(rows: list[tuple], arity: int = 2) -> tuple[str, list[tuple]]:
+    """From rows of id, source, lang and more: the root, and each id, leaf, subroot and proof."""
+    langs = [lang for (lang,) in in_order({(row[2],) for row in rows})]
+    groups = [in_order((row[0], leaf(*row)) for row in rows if row[2] == lang) for lang in langs]
+    trees = [merkle_tree([digest for _, digest in group], arity) for group in groups]
+    root, crowns = merkle_tree([subroot for subroot, _ in trees], arity)
+    return root, [
+        (*member, subroot, proof + crown)
+        for group, (subroot, proofs), crown in zip(groups, trees, crowns)
+        for member, proof in zip(group, proofs)
+    ]
+
+
+def hard_negatives(rows: list[tuple], anchors: set[int]) -> list[tuple]:
+    """From usable rows of id, label and embedding, with the default numbers and window."""
+    whole = [(key, label, [math.floor(256 * x) for x in vector]) for key, label, vector in rows]
+    triples = []
+    for anchor, (label, vector) in {k: rest for k, *rest in sorted(whole) if k in anchors}.items():
+        ranked = sorted(
+            (-sum(a * b for a, b in zip(vector, other)), key, own == label)
+            for key, own, other in whole
+            if key != anchor
+        )
+        for best, positive in [(-score, key) for score, key, alike in ranked if alike][:5]:
+            others = [(key, -score) for score, key, alike in ranked if not alike]
+            hard = [each for each in others if 30 * best <= 100 * each[1] <= 90 * best][:10]
+            triples += [(anchor, positive, i, key, best, s) for i, (key, s) in enumerate(hard, 1)]
+    return sorted(triples)
