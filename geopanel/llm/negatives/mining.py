@@ -70,7 +70,7 @@ def hard_negatives(
     Rows take no part if their id, label or vector is null, or a component is null or not finite.
     Shorter and empty vectors are filled up with zeros. A repeated row is a candidate each time,
     but never for its own id; of anchors with one id, the greatest label and vector count. An empty
-    table gives no rows, and other columns are ignored. Scores beyond 62 bits raise a ``ValueError``.
+    table gives no rows, and other columns are ignored. Scores beyond 62 bits are refused.
     """
     rows = as_written_table(_quantised(embeddings, is_anchor, mining.scale))
     n_rows, width, greatest = rows.selectExpr(
@@ -137,8 +137,8 @@ def _to_own_label(anchors: DataFrame, slabs: DataFrame) -> DataFrame:
 
 def _windows(positives: DataFrame, mining: Mining) -> DataFrame:
     """Per anchor, the ``lows`` and ``highs`` of the scores that each positive admits."""
-    scores = F.expr("sort_array(collect_list(CAST(positive_score AS decimal(19))), false) AS scores")
-    return positives.groupBy("anchor_id").agg(scores).selectExpr(
+    scores = F.sort_array(F.collect_list(F.col("positive_score").cast("decimal(19)")), asc=False)
+    return positives.groupBy("anchor_id").agg(scores.alias("scores")).selectExpr(
         "anchor_id",
         f"transform(scores, score -> bigint(ceil(score * {mining.low_percent} / 100))) AS lows",
         f"transform(scores, score -> bigint(floor(score * {mining.high_percent} / 100))) AS highs",
@@ -161,7 +161,8 @@ def _search(slabs: DataFrame, visits: DataFrame, width: int, same_label: bool, k
 
         return answer
 
-    found = visit_cells(slabs.select("cell", "vec_id", "label", "vector"), visits, open_slab, _FOUND)
+    residents = slabs.select("cell", "vec_id", "label", "vector")
+    found = visit_cells(residents, visits, open_slab, _FOUND)
     return top_k_per_key(found, ["anchor_id", "slot"], [F.desc("score"), "vec_id"], k)
 
 

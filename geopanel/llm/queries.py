@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from geopanel.llm import decontamination, packing, quality, sharding, simhash
 from geopanel.llm.html import extraction
+from geopanel.llm.minhash.groups import similar_groups
+from geopanel.llm.minhash.shingles import Similarity
 from geopanel.llm.neighbours.index import build_index
 from geopanel.llm.neighbours.search import nearest_neighbours
 from geopanel.llm.pii import detection
@@ -129,6 +131,13 @@ def embedding_neighbours(
     return nearest_neighbours(build_index(embeddings), queries, k)
 
 
+def minhash_groups(
+    spark: SparkSession, folder: str, shingle_words: int = 3, percent: int = 85
+) -> DataFrame:
+    """Every document's group of near duplicates by shared shingles, and whether it is kept."""
+    return similar_groups(Corpus(spark, folder).documents(), Similarity(shingle_words, percent))
+
+
 def _listed(spans: Column) -> Column:
     written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
     return F.array_join(written, ",")

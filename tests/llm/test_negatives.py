@@ -53,7 +53,7 @@ def test_triples_are_exact_when_a_third_of_the_rows_are_one_vector(spark, monkey
 
 
 def test_odd_rows(spark):
-    usable = [(0, 0, [1.0, 0.0]), (1, 0, [10 / 256]), (2, 0, []), (3, 0, [-1.0]), (4, 2, [5.0, 5.0])]
+    usable = [(0, 0, [1.0, 0.0]), (1, 0, [10 / 256]), (2, 0, []), (3, 0, [-1.0]), (4, 2, [5.0] * 2)]
     usable += [(10 + n, 1, [n / 256, -1e-9]) for n in (0, 2, 3, 9, 9, 10)] + [usable[0], usable[1]]
     broken = [None, [None, 0.0], [0.02, float("nan")], [0.02, float("-inf")]]
     unusable = [(None, 1, [0.02]), (30, None, [0.02]), *((31, 1, each) for each in broken)]

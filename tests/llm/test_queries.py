@@ -153,6 +153,12 @@ def test_embedding_neighbours(results, corpus):
     assert len({row[::2] for row in found} & {row[::2] for row in exact}) >= 0.9 * len(exact)
 
 
+def test_minhash_groups(results, corpus):
+    expected = sql_result(duckdb_over(corpus), "minhash_groups")
+    assert not all(expected["kept"].to_pylist())
+    assert results["minhash_groups"] == sorted(zip(*expected.to_pydict().values()))
+
+
 def test_the_command_line_runs_a_query_with_its_options(spark, corpus, tmp_path):
     main(["document_shards", "--input", corpus, "--output", str(tmp_path), "--n-shards=2"], spark)
     assert set(pd.read_parquet(tmp_path / "document_shards.parquet").shard) == {0, 1}
