@@ -48,6 +48,11 @@ def place_nearest_neighbours(
     return surroundings.nearest_places(RawTables(spark, inputs).lookup("uid"), k, max_km)
 
 
+def place_distance_extremes(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Every place's nearest and farthest place, which shows the isolated and the misplaced ones."""
+    return surroundings.nearest_and_farthest(RawTables(spark, inputs).lookup("uid"))
+
+
 def place_nearby_exposure(
     spark: SparkSession, inputs: Inputs, max_km: int = NEARBY_KM
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geopanel.operators.spatial.extremes import distance_extremes
 from geopanel.operators.spatial.nearest import nearest_neighbours
 from geopanel.operators.spatial.radius import radius_clusters, radius_pairs, radius_totals
 from geopanel.plans.cases.outcomes import infections_per_1000
@@ -30,6 +31,13 @@ def clusters(lookup: DataFrame, max_km: int = NEARBY_KM) -> DataFrame:
     return radius_clusters(place_points(lookup), max_km).toDF("uid", "cluster_uid", "cluster_size")
 
 
+def nearest_and_farthest(lookup: DataFrame) -> DataFrame:
+    """Each located place's nearest and farthest other place, with their distances."""
+    return distance_extremes(place_points(lookup)).withColumnsRenamed(
+        {"id": "uid", "nearest_id": "nearest_uid", "farthest_id": "farthest_uid"}
+    )
+
+
 def nearby_exposure(status: DataFrame, lookup: DataFrame, max_km: int = NEARBY_KM) -> DataFrame:
     """Count each place's nearby places, and pool the latest incidence of those that report.
 

@@ -14,6 +14,7 @@ from geopanel.operators.graph.pagerank import pagerank
 from geopanel.operators.graph.paths import hop_counts, shortest_routes
 from geopanel.operators.graph.structure import with_transition_weights
 from geopanel.operators.ranking import number_rows, top_k
+from geopanel.operators.spatial.extremes import distance_extremes
 from geopanel.operators.spatial.patches import valid_points, with_cubes
 from geopanel.operators.spatial.radius import radius_pairs
 from geopanel.operators.spatial.remoteness import distance_summary
@@ -51,6 +52,13 @@ def nearest_to(
     return top_k(pairs, ["distance_km", "country2"], k)
 
 
+def nearest_and_farthest(countries: DataFrame) -> DataFrame:
+    """Each located country's nearest and farthest country, found without measuring all pairs."""
+    return distance_extremes(_points(countries)).withColumnsRenamed(
+        {"id": "country", "nearest_id": "nearest_country", "farthest_id": "farthest_country"}
+    )
+
+
 def remoteness(countries: DataFrame) -> DataFrame:
     """Each located country's nearest country and its least, greatest and mean distance to all."""
     return distance_summary(_points(countries)).withColumnsRenamed(

@@ -33,6 +33,11 @@ def country_distance_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return network.remoteness(load.countries(RawTables(spark, inputs)))
 
 
+def country_distance_extremes(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Every country's nearest and farthest country, at any distance."""
+    return network.nearest_and_farthest(load.countries(RawTables(spark, inputs)))
+
+
 def transition_weights(
     spark: SparkSession, inputs: Inputs, max_km: int = NEIGHBOUR_KM
 ) -> DataFrame:

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from geopanel.operators import skew
-from geopanel.operators.spatial import patches
+from geopanel.operators.spatial import extremes, patches
+from geopanel.operators.spatial.extremes import distance_extremes
 from geopanel.operators.spatial.nearest import candidate_pairs, nearest_neighbours
 from geopanel.operators.spatial.radius import radius_clusters, radius_pairs, radius_totals
 from geopanel.operators.spatial.remoteness import distance_summary
@@ -173,3 +174,41 @@ def test_points_at_one_position_are_each_others_nearest(spark):
         (2, 1, 0, 0, 0),
         (3, 1, 0, 0, 0),
     ]
+
+
+@pytest.mark.parametrize(("fan_out", "broadcast_rows"), [(8, skew.BROADCAST_ROWS), (5, 20)])
+def test_distance_extremes(points, distances, monkeypatch, losses, fan_out, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    expected = [
+        (a, *others[0][::-1], *min(others, key=lambda other: (-other[0], other[1]))[::-1])
+        for a, others in by_point(distances).items()
+    ]
+    assert rows_of(distance_extremes(points, fan_out)) == expected
+
+
+@pytest.mark.parametrize(
+    ("positions", "expected"),
+    [
+        ([], []),
+        ([(0.0, 0.0)], [(0, None, None, None, None)]),
+        ([(5.0, 5.0)] * 3, [(0, 1, 0, 1, 0), (1, 0, 0, 0, 0), (2, 0, 0, 0, 0)]),
+        ([(0.0, 180.0), (0.0, 0.0)], [(0, 1, 20_015, 1, 20_015), (1, 0, 20_015, 0, 20_015)]),
+    ],
+)
+def test_distance_extremes_of_few_points(spark, positions, expected):
+    few = table(spark, POINT, [(i, *position) for i, position in enumerate(positions)])
+    assert rows_of(distance_extremes(few, fan_out=2)) == expected
+
+
+def test_extremes_open_few_nodes_even_with_a_crowd_and_a_town(spark, monkeypatch):
+    measured, promising = [], extremes._promising
+
+    def counting(opened):
+        measured.append(opened.count())
+        return promising(opened).checkpoint()
+
+    monkeypatch.setattr(extremes, "_promising", counting)
+    n, extent = 12_000, "array(0, 0.01, 80)[int(id % 3)]"
+    draws = [f"{extent} * (pmod(xxhash64(id, {axis}), 20000) / 10000 - 1)" for axis in (1, 2)]
+    distance_extremes(spark.range(n).selectExpr("id", f"{draws[0]} lat", f"2 * {draws[1]} lon"))
+    assert sum(measured) < 400 * n
