@@ -18,19 +18,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     of the next level. Hashing shuffles the ids, so even a long chain needs only a logarithmic
     number of levels (randomised contraction, Bögeholz et al. 2020).
     """
-    levels = []
-    edges = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-    while True:
-        with open_channels(edges) as channels:
-            labels = checkpoint(_lowest_labels(channels))
-            levels.append(labels.select("id", "label"))
-            if labels.where("is_news").isEmpty():
-                break
-            edges = checkpoint(_contract(channels, levels[-1]))
-
     # A vertex without edges is a root of its own, on a level that no other root has.
     rooted = checkpoint(
-        vertices.join(_roots(levels), "id", "left").selectExpr(
+        vertices.join(_roots(contraction_levels(edges)), "id", "left").selectExpr(
             "id", "coalesce(level, -1) AS level", "coalesce(root, id) AS root"
         )
     )
@@ -41,6 +31,19 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return joined.select("id", "component", "component_size")
 
 
+def contraction_levels(edges: DataFrame) -> list[DataFrame]:
+    """For each level, the ``label`` of the next level's vertex into which each ``id`` merges."""
+    levels = []
+    edges = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+    while True:
+        with open_channels(edges) as channels:
+            labels = checkpoint(_lowest_labels(channels))
+            levels.append(labels.select("id", "label"))
+            if labels.where("is_news").isEmpty():
+                return levels
+            edges = checkpoint(_contract(channels, levels[-1]))
+
+
 def _lowest_labels(channels: Channels) -> DataFrame:
     # On a single 64-bit number xxhash64 is a permutation, so labels never collide.
     state = channels.vertices.selectExpr("id", "xxhash64(bigint(id)) AS label")

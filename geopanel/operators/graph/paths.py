@@ -1,26 +1,36 @@
-"""Shortest paths from every vertex to a few landmarks, following edges from ``src`` to ``dst``.
+"""Shortest paths between every vertex and a few others, following edges from ``src`` to ``dst``.
 
 A landmark is at distance 0 from itself, provided that it is an end of some edge. Vertices that
 cannot reach a landmark have no row for it.
+
+A search crosses one edge per step, which soon exhausts a graph with hubs. In a deep graph it goes
+on from block to block of connected edges, so that its shuffles stop following the depth.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geopanel.operators.graph.blocks import open_blocks
 from geopanel.operators.graph.messaging import Channels, open_channels
+from geopanel.operators.ranking import Order, number_rows
+from geopanel.operators.skew import lookup_join
 from geopanel.storage import checkpoint
 
+# A search without a limit that has not ended after this many steps goes on by blocks.
+SHALLOW_STEPS = 18
+
 _STEPS_PER_CHECKPOINT = 6
-# A route's cost holds its length above these bits and its number of legs within them.
+# A route's cost holds what matters first above these bits and its number of legs within them.
 _LEG_BITS = 28
 
 
 def hop_counts(edges: DataFrame, landmarks: Sequence, max_hops: int | None = None) -> DataFrame:
     """``id``, ``landmark`` and the fewest ``hops`` between them, optionally up to ``max_hops``."""
-    costs = _cheapest_paths(edges, landmarks, "1", math.inf if max_hops is None else max_hops)
+    limit = math.inf if max_hops is None else max_hops
+    costs = _to_landmarks(edges, landmarks, "1", limit).where(F.col("cost") <= limit)
     return costs.selectExpr("id", "landmark", "int(cost) AS hops")
 
 
@@ -29,7 +39,7 @@ def shortest_routes(edges: DataFrame, landmarks: Sequence, length: str) -> DataF
 
     ``length`` names an edge column of non-negative whole numbers.
     """
-    costs = _cheapest_paths(edges, landmarks, f"{length} * {1 << _LEG_BITS}L + 1", math.inf)
+    costs = _to_landmarks(edges, landmarks, f"{length} * {1 << _LEG_BITS}L + 1", math.inf)
     return costs.selectExpr(
         "id",
         "landmark",
@@ -38,6 +48,27 @@ def shortest_routes(edges: DataFrame, landmarks: Sequence, length: str) -> DataF
     )
 
 
+def first_ancestors(vertices: DataFrame, edges: DataFrame, order: Order) -> DataFrame:
+    """Add to each vertex the first in ``order`` that has a path to it, and the fewest ``hops``.
+
+    ``ancestor`` holds that vertex's whole row. Every vertex has a path of 0 hops to itself. The
+    order must be total. All vertices start at once, each with its place in the order as its cost.
+    """
+    placed = number_rows(vertices, order)
+
+    def start(_: DataFrame) -> DataFrame:
+        return placed.selectExpr("id", f"shiftleft(pos, {_LEG_BITS}) AS cost")
+
+    costs = _least_costs(edges.selectExpr("src", "dst", "1 AS edge_cost"), start, math.inf)
+    traced = placed.join(costs, "id", "left").selectExpr(
+        *vertices.columns,
+        f"coalesce(shiftright(cost, {_LEG_BITS}), pos) AS pos",
+        f"coalesce(int(cost % {1 << _LEG_BITS}), 0) AS hops",
+    )
+    ancestors = placed.select("pos", F.struct(*vertices.columns).alias("ancestor"))
+    return lookup_join(traced, ancestors, ["pos"], by=["id"]).drop("pos")
+
+
 def as_distance_maps(hops: DataFrame, vertices: DataFrame) -> DataFrame:
     """One row per vertex with ``distances``, a map from each landmark it reaches to its hops."""
     entries = F.expr("sort_array(collect_list(if(isnull(hops), NULL, struct(landmark, hops))))")
@@ -45,37 +76,49 @@ def as_distance_maps(hops: DataFrame, vertices: DataFrame) -> DataFrame:
     return reached.groupBy("id").agg(F.map_from_entries(entries).alias("distances"))
 
 
-def _cheapest_paths(
+def _to_landmarks(
     edges: DataFrame, landmarks: Sequence, edge_cost: str, max_steps: float
 ) -> DataFrame:
-    """Spread costs backwards from the landmarks until none falls. Only news is passed on.
-
-    A vertex holds its costs to all landmarks in one row, so a step crosses each edge just once.
-    """
+    """``id``, ``landmark`` and ``cost``, from costs spread backwards from the landmarks."""
     # Without landmarks, a null stands in for one and matches no vertex.
-    targets = {f"cost_{i}": each for i, each in enumerate(dict.fromkeys(landmarks) or [None])}
+    targets = list(dict.fromkeys(landmarks)) or [None]
+
+    def start(vertices: DataFrame) -> DataFrame:
+        costs = (F.when(F.col("id") == each, F.expr("0L")) for each in targets)
+        return vertices.where(F.col("id").isin(targets)).select("id", *costs)
+
     backwards = edges.selectExpr("dst AS src", "src AS dst", f"{edge_cost} AS edge_cost")
-    with open_channels(backwards, "edge_cost", merge="min", frontier_only=True) as channels:
-        state = channels.vertices.where(F.col("id").isin(*targets.values())).select(
-            "id",
-            *(F.when(F.col("id") == each, F.expr("0L")).alias(c) for c, each in targets.items()),
-            F.expr("true AS is_news"),
-        )
-        steps_left = max_steps
+    costs = _least_costs(backwards, start, max_steps)
+    names = F.array(*(F.lit(each).cast(costs.schema["id"].dataType) for each in targets))
+    return costs.select("id", F.get(names, "source").alias("landmark"), "cost")
+
+
+def _least_costs(
+    edges: DataFrame, start: Callable[[DataFrame], DataFrame], max_steps: float
+) -> DataFrame:
+    """``id``, ``source`` and ``cost``, spread along the edges until none falls.
+
+    ``start`` turns the edges' ends into rows of an ``id`` and its first cost from each source. A
+    vertex holds all its costs in one row, so a step crosses each edge just once, and only news is
+    passed on. A search may stop after ``max_steps`` edges.
+    """
+    with open_channels(edges, "edge_cost", merge="min", frontier_only=True) as channels:
+        state = start(channels.vertices)
+        costs = [f"cost_{source}" for source in range(len(state.columns) - 1)]
+        state = state.toDF("id", *costs).withColumn("is_news", F.lit(True))
+        n_steps = 0
         while True:
-            for _ in range(min(_STEPS_PER_CHECKPOINT, steps_left)):
-                state = _relax(channels, state, list(targets))
-                steps_left -= 1
+            for _ in range(min(_STEPS_PER_CHECKPOINT, max_steps - n_steps)):
+                state = _relax(channels, state, costs)
+                n_steps += 1
             state = checkpoint(state)
-            if steps_left == 0 or state.where("is_news").isEmpty():
+            is_finished = n_steps == max_steps or state.where("is_news").isEmpty()
+            if is_finished or n_steps >= SHALLOW_STEPS:
                 break
 
-    id_type = state.schema["id"].dataType
-    costs = [
-        F.struct(F.lit(each).cast(id_type).alias("landmark"), F.col(cost).alias("cost"))
-        for cost, each in targets.items()
-    ]
-    return state.select("id", F.inline(F.array(*costs))).where("cost IS NOT NULL")
+        by_source = F.posexplode(F.array(*costs)).alias("source", "cost")
+        known = state.select("id", by_source, "is_news").where("cost IS NOT NULL")
+        return (known if is_finished else _across_blocks(channels, known)).drop("is_news")
 
 
 def _relax(channels: Channels, state: DataFrame, costs: Sequence[str]) -> DataFrame:
@@ -88,3 +131,17 @@ def _relax(channels: Channels, state: DataFrame, costs: Sequence[str]) -> DataFr
             F.expr(f"NOT ({' AND '.join(unchanged)}) AS is_news"),
         )
     )
+
+
+def _across_blocks(channels: Channels, known: DataFrame) -> DataFrame:
+    """Carry the news in ``known`` through whole blocks, until no offer lowers a cost."""
+    edges = channels.edges.where("src <> dst").select("src", "dst", "amount")
+    with open_blocks(edges, channels.n_edges) as blocks:
+        while not (news := known.where("is_news")).isEmpty():
+            offered = blocks.offers(news).selectExpr("*", "NULL AS earlier")
+            known = checkpoint(
+                offered.union(known.selectExpr("id", "source", "cost", "cost AS earlier"))
+                .groupBy("id", "source")
+                .agg(F.expr("min(cost) AS cost"), F.expr("NOT min(cost) <=> min(earlier) is_news"))
+            )
+    return known

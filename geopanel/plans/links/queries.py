@@ -8,10 +8,13 @@ from geopanel.operators.graph.pagerank import pagerank
 from geopanel.operators.graph.paths import as_distance_maps, hop_counts
 from geopanel.operators.graph.structure import Graph, complete_edges
 from geopanel.operators.ranking import top_k
+from geopanel.plans.cases.outcomes import first_deaths
 from geopanel.plans.defaults import TOP_CENTRAL
 from geopanel.plans.links import travel
+from geopanel.plans.places.reports import current_reports
 from geopanel.sources.csv_store import CsvStore
 from geopanel.sources.tables import Inputs, RawTables
+from geopanel.storage import as_written_table
 
 
 def link_distances(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -52,5 +55,12 @@ def link_two_hop_reach(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return two_hop_reach(_edges(spark, inputs)).withColumnRenamed("id", "uid")
 
 
+def first_death_spread(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Every place's first death, traced back along travel links to the earliest possible origin."""
+    tables = RawTables(spark, inputs)
+    onsets = as_written_table(first_deaths(current_reports(tables.reports()), "uid"))
+    return travel.trace_origins(onsets, tables.links())
+
+
 def _edges(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return complete_edges(RawTables(spark, inputs).links())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.functions.geo import haversine_km
+from geopanel.operators.graph.paths import first_ancestors
 from geopanel.operators.graph.structure import Graph, complete_edges
 from geopanel.operators.spatial.patches import valid_points
 from geopanel.plans.places.surroundings import place_points
@@ -49,3 +50,26 @@ def hub_access(distance_maps: DataFrame) -> DataFrame:
         f"{closest}.key AS nearest_hub_uid",
         f"{closest}.value AS hops",
     )
+
+
+def trace_origins(onsets: DataFrame, links: DataFrame) -> DataFrame:
+    """Trace each ``uid`` with a ``first_death_date`` back to the earliest place it may come from.
+
+    An outbreak can only have taken links that lead to a strictly later first death. Of origins on
+    one day the lowest id counts, and a place that no such link leads to is its own.
+    """
+    days = onsets.select("uid", "first_death_date")
+    steps = (
+        complete_edges(links)
+        .join(days.toDF("src", "left_on"), "src")
+        .join(days.toDF("dst", "reached_on"), "dst")
+        .where("left_on < reached_on")
+    )
+    traced = first_ancestors(days.toDF("id", "onset"), steps, ["onset", "id"])
+    return traced.selectExpr(
+        "id AS uid",
+        "onset AS first_death_date",
+        "ancestor.id AS origin_uid",
+        "hops",
+        "datediff(onset, ancestor.onset) AS days_since_origin",
+    )

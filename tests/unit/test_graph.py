@@ -6,11 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from geopanel.operators.convergence import ConvergenceError
-from geopanel.operators.graph import messaging
+from geopanel.operators.graph import blocks, messaging, paths
 from geopanel.operators.graph.components import connected_components
 from geopanel.operators.graph.neighbourhoods import two_hop_reach, two_hop_totals
 from geopanel.operators.graph.pagerank import pagerank
-from geopanel.operators.graph.paths import as_distance_maps, hop_counts, shortest_routes
+from geopanel.operators.graph.paths import (
+    as_distance_maps,
+    first_ancestors,
+    hop_counts,
+    shortest_routes,
+)
 from geopanel.operators.graph.structure import Graph, with_transition_weights
 from geopanel.operators.schema import SchemaError
 from tests import brute_force
@@ -85,6 +90,68 @@ def test_shortest_routes_prefer_fewer_legs_among_equals(spark, layout):
     assert found == brute_force.cheapest_routes(legs, 0)
 
 
+@pytest.fixture
+def steps(monkeypatch):
+    """One entry for every time that state crosses the edges or the blocks."""
+    taken = []
+
+    def count(owner, name):
+        step = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *given: taken.append(name) or step(*given))
+
+    count(messaging.Channels, "send")
+    count(blocks.Blocks, "offers")
+    return taken
+
+
+@pytest.mark.parametrize(("block_edges", "most_steps"), [(blocks.BLOCK_EDGES, 20), (400, 60)])
+def test_a_chain_of_1000_hops_takes_few_steps(spark, monkeypatch, steps, block_edges, most_steps):
+    monkeypatch.setattr(blocks, "BLOCK_EDGES", block_edges)
+    names = [f"stop {number}" for number in random.Random(6).sample(range(9_999), 1_001)]
+    chain = table(spark, "src string, dst string", zip(names[1:], names))
+    expected = sorted((name, names[0], hops) for hops, name in enumerate(names))
+    assert rows_of(hop_counts(chain, names[:1])) == expected
+    assert len(steps) <= most_steps
+
+
+def test_searches_by_blocks_are_exact_around_hubs_and_rings(spark, monkeypatch, steps, losses):
+    monkeypatch.setattr(paths, "SHALLOW_STEPS", 0)
+    monkeypatch.setattr(paths, "_STEPS_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(blocks, "BLOCK_EDGES", 20)
+    chance = random.Random(5)
+    legs = [(*edge, chance.randrange(4)) for edge in EDGES]
+    routes = shortest_routes(table(spark, f"{EDGE}, km int", legs), [0, 203], "km")
+    assert rows_of(routes) == sorted(
+        (vertex, landmark, *route)
+        for landmark in (0, 203)
+        for vertex, route in brute_force.cheapest_routes(legs, landmark).items()
+    )
+    assert steps.count("offers") > 2
+
+
+def test_a_deep_search_keeps_its_limit(spark):
+    chain = spark.range(50).selectExpr("id + 1 AS src", "id AS dst")
+    assert rows_of(hop_counts(chain, [0], max_hops=30)) == [(n, 0, n) for n in range(31)]
+
+
+def test_no_block_outgrows_its_size_beside_a_hub(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_EDGES", 100)
+    spoke_and_rim = "stack(2, 0L, id, id, id + 1) AS (src, dst)"
+    wheel = spark.range(1, 1_500).selectExpr(spoke_and_rim, "1 AS amount")
+    with blocks.open_blocks(wheel, wheel.count()) as laid_out:
+        sizes = [row["count"] for row in laid_out.edges.groupBy("block").count().collect()]
+    assert sum(sizes) == wheel.count()
+    assert max(sizes) < 500
+
+
+def test_first_ancestors_prefer_the_order_to_the_distance(spark):
+    ranks = [(1, "b"), (2, "a"), (3, "c"), (4, "c"), (5, "a"), (6, "z")]
+    edges = table(spark, EDGE, [(1, 4), (2, 3), (3, 4), (5, 4), (4, 3), (4, 9)])
+    traced = first_ancestors(table(spark, "id long, rank string", ranks), edges, ["rank", "id"])
+    expected = [(1, 1, 0), (2, 2, 0), (3, 2, 1), (4, 2, 2), (5, 5, 0), (6, 6, 0)]
+    assert rows_of(traced.select("id", "ancestor.id", "hops")) == expected
+
+
 def test_pagerank(spark, layout):
     ranks = dict(pagerank(table(spark, EDGE, EDGES)).collect())
     assert ranks == pytest.approx(brute_force.pagerank(EDGES), rel=2 * 0.0001 / 0.15)
