@@ -1,4 +1,4 @@
-"""Turning wide time series, with one text column per day, into long rows."""
+"""Turning wide tables, such as time series with one text column per day, into long rows."""
 
 import re
 from collections.abc import Mapping, Sequence
@@ -7,8 +7,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
-from geopanel.functions.numbers import whole_number
+from geopanel.functions.numbers import decimal_number, whole_number
+from geopanel.operators.schema import SchemaError
 from geopanel.operators.skew import is_small_scan, spread
 
 _DAY_COLUMN = re.compile(r"d_([0-9]{1,2})_([0-9]{1,2})_([0-9]{2}|[0-9]{4})", re.IGNORECASE)
@@ -57,7 +59,7 @@ def melt_days(feeds: Feeds, ids: Sequence[str], salts: int = 4) -> DataFrame:
     small however many days there are, where ``unpivot`` would add a projection for each. Feeds too
     small to be read in parallel are spread first, equal ``ids`` over at most ``salts`` tasks.
     """
-    packed = _pack(feeds, ids)
+    packed = pack_days(feeds, ids)
     if all(map(is_small_scan, feeds.values())):
         salt = [F.expr(f"pmod(hash(try_element_at(cells, -1)), {salts})")] if salts > 1 else []
         packed = spread(packed, *ids, *salt)
@@ -69,7 +71,7 @@ def melt_blanked_days(feeds: Feeds, ids: Sequence[str]) -> DataFrame:
 
     Rows that then look alike are melted once, which spares most of the work.
     """
-    return _unpack(_pack(feeds, ids, "if({} IS NULL, NULL, '')").distinct(), ids)
+    return _unpack(pack_days(feeds, ids, "if({} IS NULL, NULL, '')").distinct(), ids)
 
 
 def melt_last_days(feeds: Feeds, ids: Sequence[str]) -> DataFrame:
@@ -78,11 +80,13 @@ def melt_last_days(feeds: Feeds, ids: Sequence[str]) -> DataFrame:
     last = f"if(try_element_at(cells, -1) IS NULL, {search}, size(cells) - 1) AS last"
     # Two headers can spell the same day.
     of_last_day = "explode(sequence(int(array_position(days, days[last])) - 1, last)) AS i"
-    found = _pack(feeds, ids).selectExpr("*", last).selectExpr("*", of_last_day)
+    found = pack_days(feeds, ids).selectExpr("*", last).selectExpr("*", of_last_day)
     return found.selectExpr(*ids, "feed", "days[i] AS report_date", "cells[i] AS cell")
 
 
-def _pack(feeds: Feeds, ids: Sequence[str], template: str = "{}") -> DataFrame:
+def pack_days(feeds: Feeds, ids: Sequence[str], template: str = "{}") -> DataFrame:
+    """Each wide row as its ``ids``, its ``feed``, and arrays of its ``days`` and ``cells``."""
+
     def packed(feed: str, wide: DataFrame) -> DataFrame:
         days = ",".join(map(str, day_columns(wide).values()))
         return wide.select(
@@ -115,6 +119,37 @@ def sum_cells(cells: DataFrame, feeds: Sequence[str], keys: Sequence[str]) -> Da
     return amounts.groupBy(*keys, "report_date").agg(*sums)
 
 
+def melt_matching(
+    wide: DataFrame, marker: str, variable: str = "variable", value: str = "value"
+) -> DataFrame:
+    """Melt the columns whose name contains ``marker``, and sum the cells that share all other ids.
+
+    The other columns are the ids and come back unchanged, whatever their names and types. Null is
+    an id like any other, and null cells are dropped. Text cells are read as decimal numbers, and a
+    sum is null if none of its cells is one. Rows are summed while still wide, so the ids cross the
+    shuffle once for all value columns.
+    """
+    # Under plain names, no column needs quoting or clashes with another.
+    fields = {f"c{place}": field for place, field in enumerate(wide.schema)}
+    ids = [alias for alias, field in fields.items() if marker not in field.name]
+    names = [fields[alias].name for alias in ids]
+    if len(ids) == len(fields):
+        raise SchemaError(f"No column's name contains {marker!r}")
+    if len({variable.lower(), value.lower()} - set(map(str.lower, names))) < 2:
+        raise SchemaError(f"The names {variable} and {value} must be new and differ")
+
+    def summed(alias: str) -> Column:
+        name, data_type, cell = fields[alias].name, fields[alias].dataType, F.col(alias)
+        if not isinstance(data_type, NumericType | StringType):
+            raise SchemaError(f"{name} holds {data_type.simpleString()}, which cannot be summed")
+        total = F.sum(decimal_number(cell) if isinstance(data_type, StringType) else cell)
+        return F.struct(F.lit(name).alias("name"), total.alias("total"), F.count(cell).alias("n"))
+
+    cells = F.array(*(summed(alias) for alias in fields if alias not in ids)).alias("cells")
+    long = wide.toDF(*fields).groupBy(*ids).agg(cells).select(*ids, F.inline("cells"))
+    return long.where("n > 0").drop("n").toDF(*names, variable, value)
+
+
 def stack(tables: Sequence[DataFrame]) -> DataFrame:
     """All rows of several tables with the same columns."""
     return reduce(DataFrame.unionByName, tables)

@@ -1,10 +1,18 @@
 """Checking that a table has the columns a step needs, and giving them their declared types."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, StringType, StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DoubleType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from geopanel.functions.dates import iso_date
 from geopanel.functions.numbers import decimal_number, whole_number
@@ -22,6 +30,19 @@ def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
         raise SchemaError(f"{table} lacks the required column(s): {', '.join(missing)}")
 
 
+def require_numbers(rows: DataFrame, names: Sequence[str], table: str) -> None:
+    """Like ``require_columns``, for columns that must also have a numeric type."""
+    require_columns(rows, names, table)
+    fields = rows.select(*map(quoted, names)).schema
+    if others := [field.name for field in fields if not isinstance(field.dataType, NumericType)]:
+        raise SchemaError(f"{table} has no numbers in the column(s): {', '.join(others)}")
+
+
+def quoted(name: str) -> str:
+    """A column's name as SQL, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def parse_text(text: Column, data_type: DataType) -> Column:
     """Text as a value of ``data_type``, or null if it does not spell one."""
     if isinstance(data_type, IntegralType):

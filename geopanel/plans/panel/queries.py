@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geopanel.operators.reshape import melt_matching
 from geopanel.plans.defaults import TOP_K
-from geopanel.plans.panel import merge, quality
+from geopanel.plans.panel import merge, quality, repair
 from geopanel.sources.csv_store import CsvStore
 from geopanel.sources.tables import Inputs, RawTables
 
@@ -25,6 +26,24 @@ def series_melt(spark: SparkSession, inputs: Inputs, feed: str = "confirmed") ->
     return merge.typed_cells(RawTables(spark, inputs).series([feed])[feed], feed)
 
 
+def wide_table_melt(
+    spark: SparkSession,
+    inputs: Inputs,
+    source: str = "mobility_report",
+    marker: str = "percent_change",
+    variable: str = "category",
+    value: str = "total",
+) -> DataFrame:
+    """Any wide table as long rows: columns with the marker are summed, and all others are ids."""
+    return melt_matching(RawTables(spark, inputs).as_stored(source), marker, variable, value)
+
+
+def case_series_repair(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Country series without gaps or falling totals, stored as CSV under ``output``."""
+    totals = repair.repaired_totals(RawTables(spark, inputs).case_series())
+    return CsvStore(spark, output).write("repaired_series", totals)
+
+
 def province_panel(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The three case feeds side by side for every province and day."""
     return merge.province_counts(RawTables(spark, inputs).case_series())

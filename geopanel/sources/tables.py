@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from geopanel import storage
 from geopanel.operators.reshape import day_columns
-from geopanel.operators.schema import SchemaError, conform, require_columns
+from geopanel.operators.schema import SchemaError, conform, quoted, require_columns
 from geopanel.session import side_by_side
 from geopanel.sources import schemas
 from geopanel.sources.csv_store import NULL_STAND_IN
@@ -102,7 +102,7 @@ def _whole_records(lines: DataFrame, path: str) -> DataFrame:
     has_lone_quote = F.regexp_count(malformed, F.lit('"')) % 2 == 1
     is_half = has_lone_quote & malformed.rlike('(^|,)"|"(,|$)')
     # What follows a break in the first field has enough fields to pass for a record.
-    first_field = F.col("`" + lines.columns[0].replace("`", "``") + "`")
+    first_field = F.col(quoted(lines.columns[0]))
     is_torn = is_half | first_field.rlike(r'^[^"]*"\z')
     complaint = F.raise_error(f"{path} has a line break inside quotes; read it with multi_line")
     return lines.where(F.when(is_torn, complaint).otherwise(malformed.isNull())).drop(malformed)
@@ -154,6 +154,10 @@ class RawTables:
         """Unparsed CSV files, one row for each issue of a file."""
         return self._typed("feed_files", schemas.FEED_FILES, schemas.FEED_FILES.names)
 
+    def as_stored(self, table: str) -> DataFrame:
+        """Any table among the inputs, with the columns and types that it has."""
+        return self._read(table)
+
     def together(self, *readers: Callable[[], Any]) -> list:
         """Call several of the readers above at once, since each runs a job to find its columns."""
         return list(side_by_side(self.spark, {each.__name__: each for each in readers}).values())

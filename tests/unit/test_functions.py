@@ -10,6 +10,7 @@ from geopanel.functions.csv_text import content_lines, field_value, split_fields
 from geopanel.functions.dates import iso_date, us_date, us_date_label
 from geopanel.functions.geo import haversine_km, is_valid_position
 from geopanel.functions.numbers import decimal_number, per_capita, row_sum, safe_ratio, whole_number
+from geopanel.functions.series import filled_forward, least_from_here
 from tests.support import table
 
 
@@ -118,3 +119,14 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 def test_blank_lines_are_no_content(spark):
     expected = {"a\r\n\r\n  \nb\n": ["a", "b"], "a\rb\n\t": ["a\rb", "\t"], "": [], None: []}
     assert apply(spark, content_lines, expected) == expected
+
+
+def test_running_operations_on_arrays_of_every_length(spark):
+    chance = random.Random(8)
+    series = [chance.choices([1, 4, 9, *[None] * n], k=n) for n in range(40)]
+    filled = filled_forward(F.col("a"), start=7)
+    rows = table(spark, "a array<int>", zip(series)).select("a", filled, least_from_here(filled))
+    for values, found, lowered in rows.collect():
+        known = [[7, *(v for v in values[: i + 1] if v is not None)] for i in range(len(values))]
+        assert found == [so_far[-1] for so_far in known]
+        assert lowered == [min(found[i:]) for i in range(len(found))]

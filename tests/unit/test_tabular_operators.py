@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from geopanel.operators import ranking, reshape
-from geopanel.operators.reshape import day_columns, keep_days, melt_days, sum_cells
+from geopanel.operators.reshape import day_columns, keep_days, melt_days, melt_matching, sum_cells
 from geopanel.operators.schema import SchemaError, conform, require_columns
 from geopanel.operators.timeseries import with_rolling_features
+from geopanel.plans.panel.repair import repaired_totals
 from geopanel.sources.schemas import DATE, DOUBLE, INT, LONG, record
 from tests.support import day, plan_of, rows_of, settings, table
 
@@ -130,3 +131,33 @@ def test_trailing_means_lose_no_digits_after_a_huge_value(spark):
     means = [row[-1] for row in rows_of(with_rolling_features(daily, "k", [], ["level"], {"m": 2}))]
     assert means[2:5] == pytest.approx([1 / 3, 1 / 7, 1 / 14], abs=1e-15)
     assert means[5:] == [0.0, 0.0, None]
+
+
+def test_a_melt_by_marker_keeps_any_ids_and_sums_any_numbers(spark):
+    cells = [([1], 2, None, "1.5"), ([1], -2, None, None), ([1], None, "", "n/a")]
+    wide = table(spark, "a array<int>, b int, c string, d string", [*cells, (None,) * 4])
+    wide = wide.toDF("cells", "x.*1", "X.*`", "2 x.*")
+    long = melt_matching(wide, "x.*", "n", "name")
+    assert long.dtypes[:2] == [("cells", "array<int>"), ("X.*`", "string")]
+    assert long.columns[2:] == ["n", "name"]
+    expected = [([1], None, "2 x.*", 1.5), ([1], None, "x.*1", 0), ([1], "", "2 x.*", None)]
+    assert rows_of(long) == expected
+
+
+def test_a_melt_by_marker_needs_no_ids_but_values_and_free_names(spark):
+    wide = table(spark, "v1 int, v2 long, on date", [(1, None, None), (2, None, None)])
+    assert rows_of(melt_matching(wide.drop("on"), "v")) == [("v1", 3)]
+    assert rows_of(melt_matching(wide.drop("on").limit(0), "v")) == []
+    for arguments, complaint in [(["w"], "No column"), (["v", "ON"], "new"), (["o"], "summed")]:
+        with pytest.raises(SchemaError, match=complaint):
+            melt_matching(wide, *arguments)
+
+
+def test_repair_fills_gaps_before_corrections_overrule_earlier_counts(spark):
+    # The dirty cells are made up.
+    cells = [None, "5.9", "n/a", "3", "-1", "8"]
+    columns = ", ".join(f"d_3_{n}_20 string" for n in range(6, 0, -1))
+    rows = [(country, *reversed(cells)) for country in ("A", "A", None)]
+    totals = repaired_totals({"deaths": table(spark, f"country_region string, {columns}", rows)})
+    mended = [(0, 0, 2, 0), (6, 6, 0, 2), (6, 0, 2, 2), (6, 0, 0, 0), (6, 0, 2, 0), (16, 10, 0, 0)]
+    assert rows_of(totals) == [("deaths", "A", day(n), *row) for n, row in enumerate(mended, 1)]
