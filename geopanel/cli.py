@@ -101,10 +101,10 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
 
 
 def _add_query_options(command: argparse.ArgumentParser, query: Callable) -> None:
-    """Offer each of the query's optional parameters, read by its declared type."""
-    for name, parameter in inspect.signature(query).parameters.items():
+    """Offer each parameter after the session and the inputs, read by its declared type."""
+    for name, parameter in list(inspect.signature(query).parameters.items())[2:]:
         flag, default = "--" + name.replace("_", "-"), parameter.default
-        if default is parameter.empty or name == "output":
+        if name == "output":
             continue
         if isinstance(default, bool):
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
@@ -114,8 +114,9 @@ def _add_query_options(command: argparse.ArgumentParser, query: Callable) -> Non
             flag,
             type={date: date.fromisoformat, datetime: _moment}.get(value_type, value_type),
             nargs="+" if get_origin(parameter.annotation) is Sequence else None,
+            required=default is parameter.empty,
             default=default,
-            help="(%(default)s)",
+            help=None if default is parameter.empty else "(%(default)s)",
         )
 
 

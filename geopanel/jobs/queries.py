@@ -3,20 +3,22 @@
 Without an ``output`` they go to a fresh path in the shared folder.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopanel.jobs import panel_merge, stages
+from geopanel.jobs import panel_merge, stages, stored_models
 from geopanel.jobs.case_study import run_case_study
 from geopanel.jobs.incremental import PanelTable, PlaceFeatureTable
 from geopanel.jobs.mobility_study import run_mobility_study
 from geopanel.plans.defaults import FOCUS_COUNTRY, SEED
+from geopanel.plans.models.samples import DEATHS_FEATURES, DEATHS_LABEL
 from geopanel.sources.csv_store import CsvStore
 from geopanel.sources.tables import Inputs, RawTables
-from geopanel.storage import output_folder
+from geopanel.storage import child_path, output_folder
 
 # The first and last day of each load: the history, then an update that overlaps it by a week and
 # is delivered twice.
@@ -25,6 +27,8 @@ PANEL_LOADS = (
     (date(2020, 6, 24), date.max),
     (date(2020, 6, 24), date.max),
 )
+# The last day that stored models may learn from.
+LAST_TRAINING_DAY = date(2020, 6, 30)
 # The moments at which one batch of reports ends and the next begins.
 REPORT_CUTOFFS = (datetime(2020, 5, 1, tzinfo=UTC), datetime(2020, 7, 1, tzinfo=UTC))
 
@@ -129,3 +133,19 @@ def place_features_refresh(
         batch = reports if start is None else reports.where(F.col("updated_at") >= start)
         features.load(batch if end is None else batch.where(F.col("updated_at") < end))
     return features.table.read()
+
+
+def stored_model_scoring(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    label: str = DEATHS_LABEL,
+    features: Sequence[str] = DEATHS_FEATURES,
+    last_day: date = LAST_TRAINING_DAY,
+    seed: int = SEED,
+) -> DataFrame:
+    """Tune and store both regressions up to a day, then load them and score all later days."""
+    models = child_path(output_folder(spark, output), "tuned_models")
+    stored_models.train(spark, inputs, models, label, features, last_day, seed)
+    scored = stored_models.score_days(spark, inputs, models, after=last_day, also=[label])
+    return scored.withColumn(label, F.col(label).cast("double")).withColumnRenamed(label, "label")

@@ -10,12 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopanel.operators.regression.newton import (
-    MAX_ITERATIONS,
-    NewtonSearch,
-    inverse_scales,
-    log_link_terms,
-)
+from geopanel.operators.regression.newton import MAX_ITERATIONS, NewtonSearch, inverse_scales
 
 # Tasks receive this module's code with their data, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -87,7 +82,8 @@ def _evaluate(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The mean loss, gradient and Hessian of each sample at its own parameters."""
     eta = (inputs * np.repeat(parameters, sizes, axis=0)).sum(axis=1, keepdims=True)
-    loss, slope, curvature = log_link_terms(eta, labels[:, None], 1, np.exp)
+    mean, counts = np.exp(eta), labels[:, None]
+    loss, slope, curvature = mean - counts * eta, mean - counts, mean
     hessian = [_means(curvature * inputs * column[:, None], sizes) for column in inputs.T]
     return _means(loss, sizes)[:, 0], _means(slope * inputs, sizes), np.stack(hessian, axis=1)
 

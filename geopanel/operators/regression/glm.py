@@ -1,4 +1,4 @@
-"""Poisson and Tweedie regression over a table of any size, for many settings at once.
+"""Tweedie regression with any power link, over a table of any size and for many settings at once.
 
 Each Newton iteration is one Spark aggregation that sums the loss and its derivatives for every
 model still running. A grid search with folds thus takes about a dozen passes over the rows, where
@@ -9,30 +9,30 @@ import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from statistics import fmean
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from geopanel.operators.convergence import ConvergenceError
-from geopanel.operators.regression.newton import (
-    MAX_ITERATIONS,
-    NewtonSearch,
-    inverse_scales,
-    log_link_terms,
+from geopanel.operators.regression.families import (
+    Link,
+    is_convex,
+    link_power,
+    mean_sql,
+    with_loss_terms,
 )
+from geopanel.operators.regression.newton import MAX_ITERATIONS, NewtonSearch, inverse_scales
 from geopanel.operators.regression.scoring import Model, linear_predictor, root_mean_squared_error
+from geopanel.operators.regression.split import N_FOLDS
 from geopanel.operators.stats.moments import moments_of
 
-# Under the identity link a prediction can fall to zero, where the Poisson loss is undefined. Below
-# this share of the mean label, the loss continues as a steep parabola that pushes it back up.
-_IDENTITY_FLOOR = 0.01
-_TERMS = ("loss", "slope", "curvature")
 # A task with fewer evaluations of a model on a row costs more to start than to run.
 _MIN_TERMS_PER_TASK = 200_000
 _MODEL_ROWS = (
-    "array<struct<model int, held_out int, is_log boolean, intercept double, "
-    "coefficients array<double>>>"
+    "array<struct<model int, held_out int, variance_power double, link_power double, "
+    "intercept double, coefficients array<double>>>"
 )
 
 
@@ -43,42 +43,43 @@ class GlmSettings:
     ``reg_param`` is an L2 penalty on the coefficients in the features' own units; under the log
     link it is that of MLlib's ``GeneralizedLinearRegression``. With a ``max_iter`` the model is
     taken as it stands after that many iterations; without one it has to converge.
+    ``variance_power`` is 0 or at least 1, by default that of the Poisson family.
     """
 
-    link: str = "log"
+    link: Link = "log"
     reg_param: float = 0.0
     max_iter: int | None = None
     held_out: int | None = None
+    variance_power: float = 1.0
+
+    def __post_init__(self) -> None:
+        link_power(self.link)
+        if not (self.variance_power == 0 or self.variance_power >= 1):
+            raise ValueError(f"No family has the variance power {self.variance_power}")
 
 
 def fit_glms(
-    rows: DataFrame,
-    features: Sequence[str],
-    settings: Iterable[GlmSettings],
-    variance_power: float = 1,
+    rows: DataFrame, features: Sequence[str], settings: Iterable[GlmSettings]
 ) -> dict[GlmSettings, Model | None]:
     """Fit a model for each of ``settings``; None where there is no unique finite solution.
 
-    ``variance_power`` is 1 for the Poisson family, which also allows the identity link, and
-    between 1 and 2 for the Tweedie family. A constant feature gets the coefficient 0. A fit that
-    runs out of iterations undecided raises a ``ConvergenceError``.
+    A constant feature gets the coefficient 0. Where the loss is not convex, the fit is the minimum
+    that lies downhill from the mean label. One that runs out of iterations undecided raises a
+    ``ConvergenceError``.
     """
     settings = list(settings)
-    links = {each.link for each in settings}
-    if not 1 <= variance_power < 2:
-        raise ValueError(f"The variance power must be from 1 to below 2, not {variance_power}")
-    if not links <= ({"log", "identity"} if variance_power == 1 else {"log"}):
-        raise ValueError(f"Variance power {variance_power} cannot take the links {sorted(links)}")
-
     fold = "fold" if "fold" in rows.columns else "0 AS fold"
     design = rows.selectExpr(*features, "label", fold).persist()
     try:
         moments = design.agg(moments_of([*features, "label"])).first()[0]
         if moments.n and moments.low[-1] < 0:
             raise ValueError("Poisson and Tweedie labels must not be negative")
+        if moments.n and moments.low[-1] == 0 and any(s.variance_power >= 2 for s in settings):
+            raise ValueError("From variance power 2 on, labels must be above 0")
         if not moments.n or moments.high[-1] == 0:
             return dict.fromkeys(settings)
-        return _search(_ScaledProblem(design, features, moments, variance_power), settings)
+        convex = all(is_convex(each.variance_power, each.link) for each in settings)
+        return _search(_ScaledProblem(design, features, moments, convex), settings)
     finally:
         design.unpersist()
 
@@ -90,25 +91,42 @@ def held_out_errors(
 
     None for a missing model, an empty fold or predictions that overflow.
     """
-    trials = list({(model, each.held_out) for each, model in models.items() if model})
-    linear = linear_predictor(features)
-    predicted = F.when(F.col("is_log"), F.exp(linear)).otherwise(linear)
+    tests = {each: (model, GlmSettings(held_out=each.held_out)) for each, model in models.items()}
+    trials = list({trial for trial in tests.values() if trial[0]})
     scored = (
         _with_each_model(rows, trials)
         .where("fold = held_out")
+        .withColumn("eta", linear_predictor(features))
         .groupBy("model")
-        .agg(root_mean_squared_error(F.col("label"), predicted))
+        .agg(root_mean_squared_error(F.col("label"), F.expr(mean_sql("eta", "link_power"))))
     )
     errors = {trials[index]: rmse for index, rmse in scored.collect() if math.isfinite(rmse)}
-    return {each: errors.get((model, each.held_out)) for each, model in models.items()}
+    return {each: errors.get(trial) for each, trial in tests.items()}
+
+
+def cross_validate_glms(
+    rows: DataFrame, features: Sequence[str], settings: Sequence[GlmSettings]
+) -> dict[GlmSettings, tuple[float | None, Model | None]]:
+    """Each setting's mean error over the folds, and its fit to all rows, from the same passes.
+
+    The error is None if a fold is empty or any of the fits failed.
+    """
+    folds = {each: [replace(each, held_out=fold) for fold in range(N_FOLDS)] for each in settings}
+    trials = [trial for each in settings for trial in folds[each]]
+    models = fit_glms(rows, features, [*settings, *trials])
+    errors = held_out_errors(rows, features, {trial: models[trial] for trial in trials})
+
+    def mean_error(each: GlmSettings) -> float | None:
+        scores = [errors[trial] for trial in folds[each]]
+        return fmean(scores) if models[each] and None not in scores else None
+
+    return {each: (mean_error(each), models[each]) for each in settings}
 
 
 class _ScaledProblem:
     """The loss over a table, by parameters for standardised features and a label of mean 1."""
 
-    def __init__(
-        self, design: DataFrame, features: Sequence[str], moments: Row, variance_power: float
-    ):
+    def __init__(self, design: DataFrame, features: Sequence[str], moments: Row, convex: bool):
         self.mean_label = moments.mean[-1]
         self.means = np.array(moments.mean[:-1])
         low, high = np.array(moments.low), np.array(moments.high)
@@ -123,47 +141,49 @@ class _ScaledProblem:
             "label": F.col("label") / self.mean_label,
             **{f"z{i}": F.expr(value) for i, value in enumerate(inputs)},
         }
-        eta, label = F.col("eta"), F.col("label")
-        log_terms = log_link_terms(eta, label, variance_power, F.exp)
-        self._terms = {
-            name: F.when(F.col("is_log"), log).otherwise(identity)
-            for name, log, identity in zip(_TERMS, log_terms, _identity_terms(eta, label))
-        }
         names = [f"z{i}" for i in range(len(inputs))]
-        gradient = [f"sum(slope * {z})" for z in names]
-        hessian = [f"sum(curvature * {min(a, b)} * {max(a, b)})" for a in names for b in names]
-        self._sums = F.expr(f"array(sum(label), sum(loss), {', '.join(gradient + hessian)})")
+        sums = [f"sum(slope * {z})" for z in names]
+        for weight in ["curvature"] if convex else ["curvature", "information"]:
+            sums += [f"sum({weight} * {min(a, b)} * {max(a, b)})" for a in names for b in names]
+        self._n_sums = 1 + len(sums)
+        self._sums = F.expr(f"array(sum(label), sum(loss), {', '.join(sums)})")
 
-    def model(self, parameters: np.ndarray, link: str, unit: float = 1) -> Model:
+    def model(self, parameters: np.ndarray, link: Link, unit: float = 1) -> Model:
         """The model of the raw features that predicts the scaled label times ``unit``."""
         coefficients = parameters[1:] * self.scales
         intercept = parameters[0] - coefficients @ self.means
-        if link == "log":
-            intercept += math.log(unit)
+        if power := link_power(link):
+            intercept, coefficients = intercept * unit**power, coefficients * unit**power
         else:
-            intercept, coefficients = intercept * unit, coefficients * unit
+            intercept += math.log(unit)
         return Model(float(intercept), tuple(coefficients.tolist()), link)
 
     def evaluate(
         self, settings: Sequence[GlmSettings], parameters: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each model's loss, gradient and Hessian per unit of label; NaN if its rows have none."""
-        trials = [(self.model(at, s.link), s.held_out) for s, at in zip(settings, parameters)]
+        """Each model's loss, gradient and Hessian per unit of label; NaN if its rows have none.
+
+        Where the loss curves downwards, its expected Hessian stands in, as in Fisher scoring.
+        """
+        trials = [(self.model(at, each.link), each) for each, at in zip(settings, parameters)]
         n_tasks = math.ceil(self._n_rows * len(trials) / _MIN_TERMS_PER_TASK)
-        summed = (
+        inputs = (
             _with_each_model(self._design.coalesce(n_tasks), trials)
             .where("NOT fold <=> held_out")
             .withColumns(self._inputs)
-            .withColumns(self._terms)
-            .groupBy("model")
-            .agg(self._sums)
+            .select("model", "variance_power", "link_power", *self._inputs)
         )
-        width = parameters.shape[1]
-        means = np.full((len(trials), 1 + width + width**2), np.nan)
+        summed = with_loss_terms(inputs).groupBy("model").agg(self._sums)
+        means = np.full((len(trials), self._n_sums), np.nan)
         for index, (total_label, *sums) in summed.collect():
             if total_label:
                 means[index] = np.array(sums) / total_label
-        return means[:, 0], means[:, 1 : 1 + width], means[:, 1 + width :].reshape(-1, width, width)
+
+        width = parameters.shape[1]
+        hessians = means[:, 1 + width :].reshape(len(trials), -1, width, width)
+        observed, expected = hessians[:, 0], hessians[:, -1]
+        least = np.linalg.eigvalsh(np.where(np.isfinite(observed), observed, 0))[:, :1, None]
+        return means[:, 0], means[:, 1 : 1 + width], np.where(least > 0, observed, expected)
 
 
 def _search(
@@ -173,7 +193,7 @@ def _search(
     paths = list(dict.fromkeys(replace(each, max_iter=None) for each in settings))
     # Each search starts from the mean label. A constant feature is held at 0 by a penalty.
     start = np.zeros((len(paths), 1 + len(problem.scales)))
-    start[:, 0] = [path.link == "identity" for path in paths]
+    start[:, 0] = [link_power(path.link) != 0 for path in paths]
     penalty = np.array(
         [[0, *(path.reg_param * problem.scales**2 + (problem.scales == 0))] for path in paths]
     )
@@ -196,20 +216,8 @@ def _search(
     return models
 
 
-def _identity_terms(eta: Column, label: Column) -> tuple[Column, Column, Column]:
-    """A row's Poisson loss under the identity link, and its first two derivatives."""
-    mean = F.greatest(eta, F.lit(_IDENTITY_FLOOR))
-    shortfall = eta - mean
-    slope = 1 - label / mean
-    return (
-        mean - label * F.log(mean) + shortfall * (slope + shortfall / (2 * _IDENTITY_FLOOR)),
-        slope + shortfall / _IDENTITY_FLOOR,
-        F.when(shortfall < 0, 1 / _IDENTITY_FLOOR).otherwise(label / (mean * mean)),
-    )
-
-
-def _with_each_model(rows: DataFrame, trials: Sequence[tuple[Model, int | None]]) -> DataFrame:
-    """Stream each row past a few models and their held-out folds, numbered in ``model``.
+def _with_each_model(rows: DataFrame, trials: Sequence[tuple[Model, GlmSettings]]) -> DataFrame:
+    """Stream each row past a few models and their settings, numbered in ``model``.
 
     They enter the plan as one constant array, which is data to the generated code and not part of
     its text.
@@ -217,11 +225,12 @@ def _with_each_model(rows: DataFrame, trials: Sequence[tuple[Model, int | None]]
     described = [
         {
             "model": index,
-            "held_out": held_out,
-            "is_log": model.link == "log",
+            "held_out": settings.held_out,
+            "variance_power": settings.variance_power,
+            "link_power": link_power(model.link),
             "intercept": model.intercept,
             "coefficients": model.coefficients,
         }
-        for index, (model, held_out) in enumerate(trials)
+        for index, (model, settings) in enumerate(trials)
     ]
     return rows.select("*", F.inline(F.from_json(F.lit(json.dumps(described)), _MODEL_ROWS)))

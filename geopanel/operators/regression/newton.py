@@ -5,7 +5,6 @@ same on any data.
 """
 
 import sys
-from collections.abc import Callable
 
 import numpy as np
 from pyspark import cloudpickle
@@ -23,19 +22,6 @@ _FLAT_CURVATURE = 1e-12
 _LOSS_NOISE = 1e-12
 
 
-def log_link_terms(eta, label, variance_power: float, exp: Callable) -> tuple:
-    """A row's Tweedie loss under a log link, and its first two derivatives by the predictor.
-
-    Power 1 is the Poisson family. Works on Spark columns and on arrays, given their ``exp``.
-    """
-    if variance_power == 1:
-        mean = exp(eta)
-        return mean - label * eta, mean - label, mean
-    rise, fall = 2 - variance_power, variance_power - 1
-    expected, observed = exp(rise * eta), label * exp(-fall * eta)
-    return expected / rise + observed / fall, expected - observed, rise * expected + fall * observed
-
-
 def inverse_scales(low: np.ndarray, high: np.ndarray, variance: np.ndarray) -> np.ndarray:
     """One over each feature's standard deviation, or 0 to leave a constant feature out."""
     varies = high - low > CONSTANT_SPREAD * np.maximum(np.abs(low), np.abs(high))

@@ -6,23 +6,28 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from geopanel.operators.regression.families import Link, link_power, mean_sql
+from geopanel.operators.schema import quoted
+
 
 @dataclass(frozen=True)
 class Model:
-    """One fitted model, in the features' own units. The ``link`` is ``identity`` or ``log``."""
+    """One fitted model, in the features' own units."""
 
     intercept: float
     coefficients: tuple[float, ...]
-    link: str = "identity"
+    link: Link = "identity"
 
 
 def prediction(model: Model | None, features: Sequence[str]) -> Column:
     """The expected label, unclipped; null if there is no model."""
-    if model is None:
-        return F.lit(None).cast("double")
-    terms = [f"{weight!r}D * {name}" for weight, name in zip(model.coefficients, features)]
-    linear = F.expr(" + ".join([f"{model.intercept!r}D", *terms]))
-    return F.exp(linear) if model.link == "log" else linear
+    return F.expr(prediction_sql(model, features)) if model else F.lit(None).cast("double")
+
+
+def prediction_sql(model: Model, features: Sequence[str]) -> str:
+    """A model's ``prediction`` as SQL that keeps every digit."""
+    terms = [f"{weight!r}D * {quoted(name)}" for weight, name in zip(model.coefficients, features)]
+    return mean_sql(" + ".join([f"{model.intercept!r}D", *terms]), f"{link_power(model.link)!r}D")
 
 
 def linear_predictor(features: Sequence[str]) -> Column:

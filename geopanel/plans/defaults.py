@@ -23,6 +23,9 @@ NEIGHBOURHOOD_HOPS = 2
 LINKS = ("identity", "log")
 MAX_ITERS = (10, 50, 100)
 REG_PARAMS = (0.1, 0.5, 0.7)
+# The grid of the search over Tweedie families and power links.
+VARIANCE_POWERS = (1.0, 1.3, 1.6)
+LINK_POWERS = (0.0, 0.25, 0.5)
 
 # Means are compared at this many decimals, so that the order of summing cannot break a tie.
 DECIMALS = 9

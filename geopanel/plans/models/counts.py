@@ -1,4 +1,4 @@
-"""Unpenalised Poisson and Tweedie models of new cases, with a log link.
+"""Unpenalised Poisson and Tweedie models of new cases, by default with a log link.
 
 Where there is no unique finite solution, as with only zero labels, the model's columns are null.
 """
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopanel.operators.regression.entity_glm import fit_poisson_per_entity
+from geopanel.operators.regression.families import Link
 from geopanel.operators.regression.glm import GlmSettings, fit_glms
 from geopanel.operators.regression.scoring import (
     Model,
@@ -23,10 +24,12 @@ TWEEDIE_POWER = 1.5
 MIN_INFORMATIVE_DAYS = 30
 
 
-def maximum_likelihood(rows: DataFrame, variance_power: float = 1) -> Model | None:
+def maximum_likelihood(
+    rows: DataFrame, variance_power: float = 1, link: Link = "log"
+) -> Model | None:
     """The model over all ``rows``; Poisson unless another ``variance_power`` is given."""
-    settings = GlmSettings()
-    return fit_glms(rows, FEATURES, [settings], variance_power)[settings]
+    settings = GlmSettings(link, variance_power=variance_power)
+    return fit_glms(rows, FEATURES, [settings])[settings]
 
 
 def poisson_summary(rows: DataFrame) -> DataFrame:
@@ -39,9 +42,11 @@ def poisson_summary(rows: DataFrame) -> DataFrame:
     )
 
 
-def tweedie_summary(rows: DataFrame, variance_power: float = TWEEDIE_POWER) -> DataFrame:
+def tweedie_summary(
+    rows: DataFrame, variance_power: float = TWEEDIE_POWER, link: Link = "log"
+) -> DataFrame:
     """One row with ``n`` and the Tweedie model."""
-    model = maximum_likelihood(rows, variance_power)
+    model = maximum_likelihood(rows, variance_power, link)
     summary = rows.agg(F.count("*").alias("n")).withColumns(model_columns(model))
     return summary.select("n", "intercept", *named_coefficients(FEATURES))
 

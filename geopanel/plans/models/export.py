@@ -1,69 +1,106 @@
-"""The winners of a search as saved MLlib models, which any Spark application can load."""
+"""Keeping the winners of a search in numbered versions, and scoring with them in a later run."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel import storage
-from geopanel.operators.regression.scoring import Model, error_metrics, prediction
+from geopanel.operators.regression.scoring import error_metrics
+from geopanel.operators.regression.stage import FittedRegression
 from geopanel.operators.reshape import stack
+from geopanel.plans.models import search
 from geopanel.plans.models.samples import FEATURES
-from geopanel.plans.models.search import linear_candidates, poisson_candidates, winner
+from geopanel.sources import schemas
+from geopanel.sources.inline import inline_table
 
-_VERSION = re.compile("version-([0-9]+)")
-
-
-def as_mllib_model(model: Model, train: DataFrame) -> PipelineModel:
-    """A model as MLlib stages that assemble the feature vector and predict from it.
-
-    MLlib takes no ready coefficients, so it is fitted to the model's own predictions, which lead it
-    straight to them. Under the identity link a model is a linear one, whatever loss it came from.
-    """
-    if model.link == "log":
-        regression = GeneralizedLinearRegression(family="poisson", link="log")
-    else:
-        regression = LinearRegression(solver="normal")
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    predicted = train.withColumn("label", prediction(model, FEATURES))
-    return Pipeline(stages=[assembler, regression]).fit(predicted)
-
-
-def save_tuned_models(train: DataFrame, folder: str) -> dict[str, str]:
-    """Save the best linear and the best Poisson model as a new version, and return their paths.
+WINNERS = ("linear", "glm")
 
-    Earlier versions stay, since other applications may be using them. A version counts once both
+_VERSION = re.compile("version-([0-9]+)")
+_TUNING = {
+    "family": schemas.TEXT,
+    "link": schemas.TEXT,
+    "max_iter": schemas.INT,
+    "reg_param": schemas.DOUBLE,
+    "cv_rmse": schemas.DOUBLE,
+}
+_LISTING = schemas.record(model=schemas.TEXT, label=schemas.TEXT, features=schemas.TEXT, **_TUNING)
+
+
+def tune_winners(
+    train: DataFrame, label: str, features: Sequence[str]
+) -> dict[str, FittedRegression]:
+    """The best ``linear`` model and the best ``glm``; neither if a training fold is empty."""
+    grid = search.Grid(features=features)
+    linear = search.linear_candidates(train, grid)
+    bests = map(search.winner, (linear, search.generalised_candidates(train, linear, grid)))
+    return {name: _as_stage(best, label, features) for name, best in zip(WINNERS, bests) if best}
+
+
+def save_version(spark: SparkSession, models: Mapping[str, Transformer], folder: str) -> None:
+    """Save ``models`` by name as a new version under ``folder``.
+
+    Earlier versions stay, since other applications may be using them. A version counts once all its
     models are saved, so a run that stopped is simply repeated.
     """
-    spark = train.sparkSession
-    searches = linear_candidates(train), poisson_candidates(train)
-    winners = [best for best in map(winner, searches) if best]
-    if not winners:
-        raise ValueError("No model can be tuned, since a training fold is empty")
-    number = max(_versions(spark, folder), default=0) + 1
-    version = storage.child_path(folder, f"version-{number}")
-    for best in winners:
-        as_mllib_model(best.model, train).save(storage.child_path(version, best.family))
+    version = storage.child_path(folder, f"version-{max(_versions(spark, folder), default=0) + 1}")
+    for name, model in models.items():
+        model.save(storage.child_path(version, name))
     storage.put_marker(spark, version)
-    return latest_models(spark, folder)
 
 
 def latest_models(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The path of each model of the newest complete version under ``folder``, by family."""
+    """The path of each model of the newest complete version under ``folder``, by name."""
     for _, version in sorted(_versions(spark, folder).items(), reverse=True):
         if storage.is_complete(spark, version):
-            paths = {name: storage.child_path(version, name) for name in ("linear", "poisson")}
-            return {name: path for name, path in paths.items() if storage.exists(spark, path)}
+            names = sorted(set(storage.list_names(spark, version)) - {storage.COMPLETION_MARKER})
+            return {name: storage.child_path(version, name) for name in names}
     raise FileNotFoundError(f"{folder} holds no complete version of the models")
 
 
-def _versions(spark: SparkSession, folder: str) -> dict[int, str]:
-    matches = filter(None, map(_VERSION.fullmatch, storage.list_names(spark, folder)))
-    return {int(match[1]): storage.child_path(folder, match[0]) for match in matches}
+def load_winners(spark: SparkSession, folder: str) -> dict[str, FittedRegression]:
+    """The newest version of the results of ``tune_winners`` that was saved under ``folder``."""
+    paths = latest_models(spark, folder)
+    return {name: FittedRegression.load(path) for name, path in paths.items()}
+
+
+def describe_winners(spark: SparkSession, winners: Mapping[str, FittedRegression]) -> DataFrame:
+    """One row for each ``model``: what it predicts from what, and the settings that won."""
+    rows = [
+        {"model": name, "label": each.getLabelCol(), "features": " ".join(each.getInputCols())}
+        | each.getOrDefault("tuning")
+        for name, each in winners.items()
+    ]
+    return inline_table(spark, rows, _LISTING)
+
+
+def with_predictions(rows: DataFrame, winners: Mapping[str, FittedRegression]) -> DataFrame:
+    """Add ``linear_prediction``, ``glm_family``, ``glm_link`` and ``glm_prediction``.
+
+    They are null where there is no such winner. Nothing is fitted, shuffled or clipped.
+    """
+    tuning = winners["glm"].getOrDefault("tuning") if "glm" in winners else {}
+    unknown = F.lit(None).cast("double")
+    described = {f"glm_{key}": F.lit(tuning.get(key)).cast("string") for key in ("family", "link")}
+    rows = rows.withColumns({"linear_prediction": unknown, **described, "glm_prediction": unknown})
+    for name, model in winners.items():
+        rows = model.transform(rows, {model.predictionCol: f"{name}_prediction"})
+    return rows
+
+
+def save_tuned_models(train: DataFrame, folder: str) -> dict[str, str]:
+    """Save the best linear and the best Poisson model for any Spark application, and list them."""
+    searches = search.linear_candidates(train), search.poisson_candidates(train)
+    portable = {
+        best.family: PipelineModel([_as_stage(best, "label", FEATURES).as_sql_stage()])
+        for best in filter(None, map(search.winner, searches))
+    }
+    if not portable:
+        raise ValueError("No model can be tuned, since a training fold is empty")
+    save_version(train.sparkSession, portable, folder)
+    return latest_models(train.sparkSession, folder)
 
 
 def score_saved_models(rows: DataFrame, paths: Mapping[str, str]) -> DataFrame:
@@ -76,3 +113,13 @@ def score_saved_models(rows: DataFrame, paths: Mapping[str, str]) -> DataFrame:
             for name, path in paths.items()
         ]
     )
+
+
+def _as_stage(best: search.Candidate, label: str, features: Sequence[str]) -> FittedRegression:
+    tuning = {name: getattr(best, name) for name in _TUNING}
+    return FittedRegression.of(best.model, label, features, tuning)
+
+
+def _versions(spark: SparkSession, folder: str) -> dict[int, str]:
+    matches = filter(None, map(_VERSION.fullmatch, storage.list_names(spark, folder)))
+    return {int(match[1]): storage.child_path(folder, match[0]) for match in matches}

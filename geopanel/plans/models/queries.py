@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geopanel.plans.defaults import FOCUS_COUNTRY, SEED
+from geopanel.plans.defaults import FOCUS_COUNTRY, LINK_POWERS, SEED, VARIANCE_POWERS
 from geopanel.plans.mobility import load as mobility_load
 from geopanel.plans.mobility.index import row_totals
 from geopanel.plans.models import counts, export, linear, nowcast, samples, search
@@ -37,8 +37,8 @@ def case_regression_all_countries(
 def chosen_label_regression(
     spark: SparkSession,
     inputs: Inputs,
-    label: str = "deaths_change",
-    features: Sequence[str] = ("confirmed_week", "confirmed_month", *samples.FEATURES),
+    label: str = samples.DEATHS_LABEL,
+    features: Sequence[str] = samples.DEATHS_FEATURES,
     seed: int = SEED,
 ) -> DataFrame:
     """Both tuned models over all countries, for any label and features among their measures."""
@@ -80,6 +80,18 @@ def glm_grid_search(spark: SparkSession, inputs: Inputs, seed: int = SEED) -> Da
     return search.candidate_table(spark, candidates)
 
 
+def tweedie_power_search(
+    spark: SparkSession,
+    inputs: Inputs,
+    variance_powers: Sequence[float] = VARIANCE_POWERS,
+    link_powers: Sequence[float] = LINK_POWERS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Which Tweedie family and power link predict all countries' new cases best."""
+    train = checkpoint(_training_rows(spark, inputs, seed))
+    return search.power_search(train, variance_powers, link_powers)
+
+
 def holdout_predictions(spark: SparkSession, inputs: Inputs, seed: int = SEED) -> DataFrame:
     """Every held-out country and day, scored by the tuned linear and the Poisson model."""
     return search.held_out_predictions(checkpoint(_country_samples(spark, inputs, seed)))
@@ -120,14 +132,17 @@ def forward_backtest(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def tweedie_fit(
-    spark: SparkSession, inputs: Inputs, variance_power: float = counts.TWEEDIE_POWER
+    spark: SparkSession,
+    inputs: Inputs,
+    variance_power: float = counts.TWEEDIE_POWER,
+    link_power: float = 0.0,
 ) -> DataFrame:
     """A Tweedie model of new cases per 1,000 people over all places, where many days have none."""
     tables = RawTables(spark, inputs)
     features = places_load.features(tables, ["confirmed"])
     rows = samples.incidence_samples(features, tables.lookup("uid"))
     design = checkpoint(rows.select("label", *samples.FEATURES))
-    return counts.tweedie_summary(design, variance_power)
+    return counts.tweedie_summary(design, variance_power, link_power)
 
 
 def poisson_per_place(spark: SparkSession, inputs: Inputs) -> DataFrame:

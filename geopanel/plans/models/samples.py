@@ -14,6 +14,9 @@ from geopanel.plans.mobility.features import MOBILITY_FEATURES, without_correcti
 from geopanel.plans.places.reports import with_place_attributes
 
 FEATURES = MOBILITY_FEATURES
+# The default where the user may choose: new deaths, from recent cases and mobility.
+DEATHS_LABEL = "deaths_change"
+DEATHS_FEATURES = ("confirmed_week", "confirmed_month", *FEATURES)
 
 
 def labelled(features: DataFrame, entity: str) -> DataFrame:

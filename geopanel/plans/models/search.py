@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import product
-from statistics import fmean
+from itertools import product, zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopanel.operators.regression.glm import GlmSettings, fit_glms, held_out_errors
+from geopanel.operators.regression.glm import GlmSettings, cross_validate_glms
 from geopanel.operators.regression.ridge import cross_validate_ridge
 from geopanel.operators.regression.scoring import (
     Model,
@@ -18,7 +17,6 @@ from geopanel.operators.regression.scoring import (
     prediction,
     r_squared,
 )
-from geopanel.operators.regression.split import N_FOLDS
 from geopanel.plans.defaults import LINKS, MAX_ITERS, REG_PARAMS
 from geopanel.plans.models.counts import maximum_likelihood
 from geopanel.plans.models.samples import FEATURES, held_out, training
@@ -93,18 +91,36 @@ def poisson_candidates(train: DataFrame, grid: Grid = DEFAULT_GRID) -> list[Cand
         GlmSettings(link, reg_param, max_iter)
         for reg_param, max_iter, link in product(grid.reg_params, grid.max_iters, grid.links)
     ]
-    folds = {point: [replace(point, held_out=fold) for fold in range(N_FOLDS)] for point in points}
-    trials = [trial for point in points for trial in folds[point]]
-    models = fit_glms(train, grid.features, points + trials)
-    errors = held_out_errors(train, grid.features, {trial: models[trial] for trial in trials})
-
-    def scored(point: GlmSettings) -> Candidate:
-        scores = [errors[trial] for trial in folds[point]]
-        cv_rmse = fmean(scores) if models[point] and None not in scores else None
-        settings = point.link, point.max_iter, point.reg_param
-        return Candidate("poisson", *settings, cv_rmse, models[point])
-
-    return [scored(point) for point in points]
+    fits = cross_validate_glms(train, grid.features, points)
+    return [Candidate("poisson", p.link, p.max_iter, p.reg_param, *fits[p]) for p in points]
+
+
+def power_search(
+    train: DataFrame,
+    variance_powers: Sequence[float],
+    link_powers: Sequence[float],
+    features: Sequence[str] = FEATURES,
+) -> DataFrame:
+    """An unpenalised Tweedie model for each pair of powers, with ``is_best`` on the least error.
+
+    The model's columns are null where it has no unique finite solution.
+    """
+    points = [
+        GlmSettings(float(link), max_iter=max(MAX_ITERS), variance_power=float(variance))
+        for variance, link in product(variance_powers, link_powers)
+    ]
+    fits = cross_validate_glms(train, features, points)
+    errors = {point: error for point, (error, _) in fits.items() if error is not None}
+    best = min(errors, key=errors.get, default=None)
+    names = ["variance_power", "link_power", "cv_rmse", "intercept"]
+    names += [f"coef_{name}" for name in features]
+    rows = []
+    for point, (error, model) in fits.items():
+        weights = (model.intercept, *model.coefficients) if model else ()
+        figures = zip_longest(names, (point.variance_power, point.link, error, *weights))
+        rows.append(dict(figures, is_best=point == best))
+    schema = schemas.record(**dict.fromkeys(names, schemas.DOUBLE), is_best=schemas.BOOLEAN)
+    return inline_table(train.sparkSession, rows, schema)
 
 
 def winner(candidates: Sequence[Candidate]) -> Candidate | None:

@@ -1,16 +1,20 @@
 """The model queries against NumPy, on samples that come from plain SQL."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
 from geopanel.cli import main
+from geopanel.jobs import stored_models
+from geopanel.jobs.queries import LAST_TRAINING_DAY, stored_model_scoring
 from geopanel.operators.regression.scoring import prediction
 from geopanel.operators.schema import SchemaError
 from geopanel.plans.defaults import FOCUS_COUNTRY, REG_PARAMS
 from geopanel.plans.models import export, linear, queries, search
-from geopanel.plans.models.samples import FEATURES, training
+from geopanel.plans.models.samples import DEATHS_FEATURES, FEATURES, training
 from tests import brute_force
 from tests.support import for_queries, rows_of, sql_result, table
 
@@ -215,6 +219,79 @@ def test_the_label_and_features_are_options_and_must_be_measures(spark, data, ca
         main([*command, "--features", "country", "rainfall"], spark)
 
 
+@for_queries("stored_model_scoring")
+def test_stored_model_scoring(result, duck, samples):
+    days, key = sql_result(duck, "mobility_features").to_pandas(), ["country", "report_date"]
+    is_known, features = days.report_date <= LAST_TRAINING_DAY, list(DEATHS_FEATURES)
+    train = days[is_known & (days.deaths_change >= 0)]
+    train = train.merge(samples[~samples.is_test][[*key, "fold"]])
+    x, y, folds = (train[name].to_numpy(float) for name in (features, "deaths_change", "fold"))
+    reg_param = min(REG_PARAMS, key=lambda reg: brute_force.ridge_cv_rmse(x, y, folds, reg))
+
+    scored = result.toPandas().merge(days[~is_known], how="outer", validate="1:1")
+    later = scored[features].to_numpy(float)
+    np.testing.assert_array_equal(scored.label, scored.deaths_change)
+    expected = brute_force.predict(brute_force.ridge(x, y, reg_param), later)
+    np.testing.assert_allclose(scored.linear_prediction, expected, rtol=1e-7, atol=1e-9)
+    ((family, link),) = set(zip(scored.glm_family, scored.glm_link))
+    linear_part = scored.glm_prediction
+    if family == "poisson":
+        linear_part = np.log(linear_part) if link == "log" else linear_part
+        expected = brute_force.predict(brute_force.ridge(later, linear_part.to_numpy(), 0), later)
+    np.testing.assert_allclose(linear_part, expected, rtol=1e-6, atol=1e-7)
+
+
+def test_without_training_rows_every_day_is_listed_without_predictions(spark, data, duck):
+    scored = stored_model_scoring(spark, data, last_day=date(2019, 1, 1))
+    assert scored.count() == sql_result(duck, "mobility_features").num_rows
+    assert rows_of(scored.select(scored.columns[3:]).distinct()) == [(None,) * 4]
+
+
+def test_a_later_run_scores_any_table_without_fitting(spark, data, tmp_path, monkeypatch):
+    def run(command: str, source: object, *options: str) -> pd.DataFrame:
+        paths = [f"--input={source}", f"--models={tmp_path}/models", f"--output={tmp_path}"]
+        main([command, *paths, *options], spark, stored_models.COMMANDS)
+        return pd.read_parquet(tmp_path / f"{command}.parquet")
+
+    choice = ["--label", "recovered_change", "--features", "deaths_week", "mobility"]
+    listing = run("train", data, *choice)
+    assert sorted(listing.model) == ["glm", "linear"]
+    assert set(listing.label + " " + listing.features) == {"recovered_change deaths_week mobility"}
+
+    for fit in ("cross_validate_ridge", "cross_validate_glms"):
+        monkeypatch.delattr(search, fit)
+    new = pd.DataFrame({"mobility": [0.0, -5.0], "ward": ["a", "b"], "deaths_week": [0, 10]})
+    new.to_parquet(tmp_path / "new")
+    model = export.load_winners(spark, f"{tmp_path}/models")["linear"].as_model()
+    expected = model.intercept + new[["deaths_week", "mobility"]] @ model.coefficients
+    scored = run("score_table", tmp_path / "new").sort_values("ward")
+    np.testing.assert_allclose(scored.linear_prediction, expected)
+    assert set(run("score_days", data, "--after=2020-07-14").report_date) == {date(2020, 7, 15)}
+
+    new.drop(columns="mobility").to_parquet(tmp_path / "narrow")
+    with pytest.raises(SchemaError, match="lacks .* mobility"):
+        run("score_table", tmp_path / "narrow")
+
+
+@for_queries("tweedie_power_search")
+def test_tweedie_power_search(result, samples):
+    fits, (x, y) = result.collect(), xy(samples[~samples.is_test])
+    assert len({(fit.variance_power, fit.link_power) for fit in fits}) == 9
+    assert [fit.cv_rmse for fit in fits if fit.is_best] == [min(fit.cv_rmse for fit in fits)]
+    for fit in fits:
+        eta, power = brute_force.predict(weights(fit), x), fit.link_power
+        mean = tangent = np.exp(eta)
+        if power:
+            # Below the floor of a power link, the mean goes on along its tangent.
+            held = np.maximum(eta, 0.01 * y.mean() ** power)
+            mean = held ** (1 / power)
+            tangent = mean * (1 + (eta / held - 1) / power)
+        inputs = np.c_[np.ones(len(y)), x].T * mean ** (1 - power - fit.variance_power)
+        assert np.max(np.abs(inputs @ (y - tangent)) / (np.abs(inputs) @ (y + mean))) < 1e-8
+        if (fit.variance_power, fit.link_power) == (1, 0):
+            assert fit.cv_rmse == pytest.approx(poisson_score(samples, 0))
+
+
 @for_queries("case_nowcast")
 def test_case_nowcast(result, duck):
     totals = sql_result(duck, "mobility_totals").to_pandas().dropna(subset="total")

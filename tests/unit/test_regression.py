@@ -4,6 +4,7 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
@@ -14,8 +15,10 @@ from geopanel.operators.regression import entity_glm, glm
 from geopanel.operators.regression.entity_glm import fit_poisson_per_entity
 from geopanel.operators.regression.glm import GlmSettings, fit_glms, held_out_errors
 from geopanel.operators.regression.ridge import cross_validate_ridge, fit_ridge
-from geopanel.operators.regression.scoring import Model, error_metrics
+from geopanel.operators.regression.scoring import Model, error_metrics, prediction
 from geopanel.operators.regression.split import with_split
+from geopanel.operators.regression.stage import FittedRegression
+from geopanel.operators.schema import SchemaError
 from tests import brute_force
 from tests.support import day, rows_of, table
 
@@ -105,9 +108,53 @@ def test_poisson_models_fitted_together_agree_with_mllib(rows, vectors):
         assert weights(models[each]) == pytest.approx(weights(expected))
 
 
+def test_power_links_and_families_fitted_together_agree_with_mllib(spark):
+    positive = samples(spark, all=(X, Y + 3))
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(positive)
+    powers = [(0, 1), (0, 0), (1, 0.5), (1.5, 0.25), (1.5, -0.5), (1.5, 1), (2, -1), (3, 0)]
+    grid = [GlmSettings(link, variance_power=variance) for variance, link in powers]
+    for each, model in fit_glms(positive, FEATURES, grid).items():
+        expected = GeneralizedLinearRegression(
+            family="tweedie", variancePower=each.variance_power, linkPower=each.link, tol=1e-9
+        ).fit(vectors.coalesce(1))
+        assert weights(model) == pytest.approx(weights(expected))
+        both = expected.transform(vectors).select("prediction", prediction(model, FEATURES))
+        np.testing.assert_allclose(*np.array(both.collect()).T, rtol=1e-6)
+
+
+def test_a_gaussian_identity_fit_is_least_squares_even_where_it_falls_below_zero(spark):
+    y = np.maximum(X[:, 0] - 55, 0)
+    settings = [GlmSettings("identity", variance_power=0)]
+    (model,) = fit_glms(samples(spark, all=(X, y)), FEATURES, settings).values()
+    assert weights(model) == pytest.approx(brute_force.ridge(X, y, 0))
+
+
+def test_a_saved_stage_predicts_the_same_bits_in_any_pipeline(spark, tmp_path):
+    model, features = Model(0.1 + 0.2, (1 / 3, -1e-7), link=0.25), ["a.b", "c`"]
+    stage = FittedRegression.of(model, "deaths", features, {"reg_param": 0.5})
+    PipelineModel([stage]).save(str(tmp_path / "own"))
+    PipelineModel([stage.as_sql_stage()]).save(str(tmp_path / "portable"))
+    own, portable = (PipelineModel.load(str(tmp_path / name)) for name in ("own", "portable"))
+    (loaded,) = own.stages
+    assert (loaded.as_model(), loaded.getLabelCol()) == (model, "deaths")
+    assert loaded.getOrDefault("tuning") == {"reg_param": 0.5}
+
+    cells = [(7, 3.0), (0, -9.0), (None, 1.0)]
+    rows = table(spark, "c long, a float", cells).toDF(*reversed(features))
+    expected = [None, 0, pytest.approx((1.3 - 7e-7) ** 4, rel=1e-12)]
+    assert [row[-1] for row in rows_of(stage.transform(rows))] == expected
+    assert rows_of(own.transform(rows)) == rows_of(stage.transform(rows))
+    assert rows_of(portable.transform(rows)) == rows_of(stage.transform(rows))
+    with pytest.raises(SchemaError, match="predict deaths for lacks .* a.b"):
+        own.transform(rows.toDF("c`", "other"))
+    with pytest.raises(SchemaError, match="no numbers .* a.b"):
+        own.transform(rows.withColumn("a.b", F.lit("3")))
+
+
 def test_tweedie_solves_its_equations_and_zeroes_a_flat_feature(spark):
     x, y = X * [1, 0] + [0, 0.1], Y * (FOLDS > 0) / 1000
-    (model,) = fit_glms(samples(spark, all=(x, y)), FEATURES, [GlmSettings()], 1.5).values()
+    settings = [GlmSettings(variance_power=1.5)]
+    (model,) = fit_glms(samples(spark, all=(x, y)), FEATURES, settings).values()
     assert brute_force.score_imbalance(weights(model), x, y, 1.5) < 1e-10
     assert model.coefficients[1] == 0
 
@@ -124,11 +171,15 @@ def test_no_model_without_a_unique_finite_solution(spark, case):
     assert list(models.values()) == [None]
 
 
-def test_impossible_requests_are_refused(spark, rows):
+def test_impossible_requests_are_refused(spark):
     with pytest.raises(ValueError, match="negative"):
         fit_glms(samples(spark, all=(X, -Y)), FEATURES, [GlmSettings()])
     with pytest.raises(ValueError, match="links"):
-        fit_glms(rows, FEATURES, [GlmSettings("identity")], variance_power=1.5)
+        GlmSettings("logit")
+    with pytest.raises(ValueError, match="No family"):
+        GlmSettings(variance_power=0.5)
+    with pytest.raises(ValueError, match="above 0"):
+        fit_glms(samples(spark, all=(X, Y * FOLDS)), FEATURES, [GlmSettings(variance_power=2)])
 
 
 def test_held_out_errors_are_none_where_they_cannot_be_had(rows):
