@@ -5,31 +5,43 @@ skips words, a seed survives substitutions that would break every plain n-gram (
 Kärkkäinen 2003). A shared seed aligns a document with a benchmark item, and the words around it
 are then compared one by one.
 
-A stock phrase gives many items one seed, and comparing each of its hits with all of them would
-make all pairs. Such a crowded seed only counts together with one of the rarest words around it.
+A prompt or a stock phrase gives many items one seed, and comparing each hit with all of them would
+make all pairs. So a hit is first compared with the template of the words that all these items
+share, and a match there is one link to their whole class. Only a hit that fails goes on to the
+fuller templates of fewer items, and only to those with which it has a further word in common.
 
 Words are runs of letters and digits in lower case, so case, punctuation and layout do not matter.
+In scripts that are written without spaces, every character is a word.
 """
 
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geopanel.operators import skew
 from geopanel.operators.skew import broadcast_if_small, lookup_join, salted_join, spread
 from geopanel.storage import checkpoint
 
+# A shorter match may well be chance, and costs a document its place only if it is half of it.
+TELLING_WORDS = 5
 # The filter that is broadcast has at most this many 64-bit slots, however large the benchmark.
 FILTER_SLOTS = 1 << 22
-# A seed is crowded if the benchmark has it in more than this many different surroundings.
-CROWD = 8
+
 # Where a seed holds the numbers of the bits that it sets in its slot.
 _FILTER_SHIFTS = (34, 40, 46, 52)
 # Stand-ins for the words beyond a text's ends. They differ, so they never count as matches.
-_DOCUMENT_PADDING, _ITEM_PADDING = 0, 1
-# SQL for the keys of a crowded seed: one with each word of its surroundings, at its place.
-_WORD_KEYS = "transform({}, (word, place) -> xxhash64(seed, place, word))"
+_DOCUMENT_PADDING, _BLANK = 0, 1
+# The Unicode blocks of Thai, Lao, Tibetan and Myanmar, of Khmer, of kana, and of ideographs.
+_UNSPACED = (
+    r"\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
+_WORD = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]+|[\p{{L}}\p{{N}}]"
+# SQL for the keys of the words around a seed, each at its place.
+_WORD_KEYS = "transform({}, (word, place) -> xxhash64(seed, needed, place, word))"
 
 
 @dataclass(frozen=True)
@@ -39,7 +51,8 @@ class SeedScheme:
     Words beyond the end of either text count as differing. An item shorter than the window must
     appear whole, and may hold one substitution for every ``words_per_substitution`` words by which
     it is longer than the shortest mask. The default masks miss no such overlap: however the
-    substitutions fall, some placement of one of them avoids them all.
+    substitutions fall, some placement of one of them avoids them all. An item that no mask fits
+    gets a solid one of its own length.
     """
 
     masks: tuple[str, ...] = ("1110111", "111010000011")
@@ -48,122 +61,205 @@ class SeedScheme:
     words_per_substitution: int = 3
 
     @property
-    def min_words(self) -> int:
-        """Texts with fewer words have no seed."""
+    def mask_words(self) -> int:
+        """The length of the shortest mask."""
         return min(map(len, self.masks))
 
     @property
     def reach(self) -> int:
         """How many words before a seed a window that holds it can start."""
-        return self.window - self.min_words
+        return self.window - self.mask_words
 
 
 DEFAULT_SCHEME = SeedScheme()
 
 
+class Overlaps(NamedTuple):
+    """Documents linked to classes: the sets of all benchmark items that hold some passage.
+
+    ``links`` has one row per ``doc_id`` and ``item_class``, with the class's lowest ``item_id`` and
+    its ``n_items``. ``first_word`` is where the first verified seed starts in the document, from 0,
+    and ``matched_words`` counts the words of the best window that the whole class has. ``members``
+    lists every ``item_id`` of these classes.
+    """
+
+    links: DataFrame
+    members: DataFrame
+
+    def as_one_table(self) -> DataFrame:
+        """The ``links``, but with each class's first document repeated for every member."""
+        first_id = F.min("doc_id").alias("first_id")
+        firsts = self.links.groupBy("item_class").agg(first_id)
+        links = lookup_join(self.links, firsts, ["item_class"], by=["doc_id"])
+        is_first = F.expr("doc_id <=> first_id")
+        leading = links.where(is_first).drop("item_id")
+        spelled_out = lookup_join(self.members, leading, ["item_class"], by=["item_id"])
+        return links.where(~is_first).unionByName(spelled_out).select(self.links.columns)
+
+
 def find_overlaps(
     documents: DataFrame, benchmark: DataFrame, scheme: SeedScheme = DEFAULT_SCHEME
-) -> DataFrame:
-    """One row for each ``doc_id`` and each benchmark ``item_id`` whose ``text`` it overlaps.
-
-    ``first_word`` is where the first verified seed starts in the document, from 0, and
-    ``matched_words`` counts the equal words of the best window. Items with the very same text are
-    reported under their lowest id. A passage inside several different items is verified once and
-    credited to each. Only hits are shuffled, never documents.
+) -> Overlaps:
+    """Which ``doc_id`` overlaps which benchmark ``item_id``. Only hits are shuffled, never texts.
 
-    Null and empty texts, and those shorter than the shortest mask, overlap nothing; nor does an
-    empty table. Texts of any length are searched whole. Rows with equal ids, or with null ids, are
-    reported as one. Other columns are ignored.
+    Null and empty texts, and those without a letter or digit, overlap nothing; nor does an empty
+    table. Texts of any length are searched whole. Equal items share their classes. Rows with equal
+    ids, or with null ids, are reported as one. Other columns are ignored.
     """
     item_seeds = _item_seeds(benchmark, scheme)
-    # One number stands for the set of all items that hold a passage, however many they are.
-    holders = F.expr("bit_xor(xxhash64(item_id)) AS holders")
-    passages = item_seeds.groupBy("passage", "seed", "wanted", "needed").agg(holders)
-    members = salted_join(
-        item_seeds, passages.select("passage", "holders"), ["passage"], by=["item_id"]
+    templates = _templates(item_seeds, scheme)
+    held = templates.select("passage", "template")
+    holders = lookup_join(item_seeds, held, ["passage"], by=["item_id"])
+    holders = checkpoint(holders.select("template", "item_id").distinct())
+    # One number stands for the set of all items that hold a template, however many they are.
+    classes = holders.groupBy("template").agg(
+        F.expr("bit_xor(xxhash64(item_id)) AS item_class"),
+        F.expr("min(item_id) AS item_id"),
+        F.expr("count(*) AS n_items"),
     )
-    members = members.select("holders", "item_id").distinct()
 
-    best = F.min("position").alias("position"), F.max("matched").alias("matched")
-    found = _verified(documents, passages, scheme).groupBy("doc_id", "holders").agg(*best)
-    credited = lookup_join(found, members, ["holders"], by=["doc_id"])
-    overlaps = credited.groupBy("doc_id", "item_id").agg(*best)
-    return overlaps.withColumnsRenamed({"position": "first_word", "matched": "matched_words"})
+    best = F.expr("min(first_word) AS first_word"), F.expr("max(matched_words) AS matched_words")
+    found = _verified(documents, templates, scheme).groupBy("doc_id", "template").agg(*best)
+    links = checkpoint(
+        lookup_join(checkpoint(found), classes, ["template"], by=["doc_id"])
+        .groupBy("doc_id", "item_id", "n_items", "item_class")
+        .agg(*best, F.min("template").alias("template"))
+    )
+    samples = links.groupBy("item_class").agg(F.min("template").alias("template"))
+    return Overlaps(
+        links.select("doc_id", "item_id", "first_word", "matched_words", "n_items", "item_class"),
+        lookup_join(holders, samples, ["template"], by=["item_id"]).select("item_class", "item_id"),
+    )
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, scheme: SeedScheme = DEFAULT_SCHEME
+    documents: DataFrame,
+    benchmark: DataFrame,
+    scheme: SeedScheme = DEFAULT_SCHEME,
+    telling_words: int = TELLING_WORDS,
 ) -> DataFrame:
-    """The rows whose own text overlaps no item, with all their columns, whatever their ids."""
+    """The rows whose own text has no telling overlap, with all their columns, whatever their ids.
+
+    An overlap tells if it matches ``telling_words`` words, or at least half of the document's.
+    """
     row_key = F.xxhash64(documents["doc_id"], documents["text"])
-    passages = _item_seeds(benchmark, scheme).drop("item_id").distinct()
-    hits = _verified(documents.select(row_key.alias("doc_id"), "text"), passages, scheme)
-    leaked = broadcast_if_small(hits.select("doc_id").distinct())
+    templates = _templates(_item_seeds(benchmark, scheme), scheme)
+    hits = _verified(documents.select(row_key.alias("doc_id"), "text"), templates, scheme)
+    telling = hits.where(f"matched_words >= least({telling_words}, n_words / 2)")
+    leaked = broadcast_if_small(telling.select("doc_id").distinct())
     return documents.join(leaked, row_key == leaked["doc_id"], "left_anti")
 
 
-def _verified(documents: DataFrame, passages: DataFrame, scheme: SeedScheme) -> DataFrame:
-    """The alignments in which some window has ``matched`` as many words as are ``needed``."""
-    return (
-        _alignments(documents, passages, scheme)
-        .withColumn("equal", F.expr("zip_with(found, wanted, (a, b) -> a = b)"))
-        .withColumn("matched", _most_in_a_window(F.col("equal"), scheme))
-        .where("matched >= needed")
+def _verified(documents: DataFrame, templates: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """Each hit with the most widely held templates in which it has enough ``matched_words``."""
+    n_templates, spans, has_fuller = templates.selectExpr(
+        "count(*)", "collect_set(span)", "bool_or(NOT is_root)"
+    ).first()
+    seeds = _seeds(documents, "doc_id", scheme, sorted(spans), _DOCUMENT_PADDING)
+    hits = _passing_filter(seeds, templates).selectExpr(
+        "doc_id", "n_words", "position AS first_word", "seed", f"{_surroundings(scheme)} AS found"
+    )
+    if n_templates > skew.BROADCAST_ROWS:
+        # A salted join reads its rows twice, and the documents are to be read once.
+        hits = checkpoint(hits)
+    roots = templates.where("is_root").select("seed", "needed", "template", "wanted", "is_shared")
+    tried = lookup_join(hits, roots.distinct(), ["seed"], by=["doc_id", "first_word"])
+    tried = tried.withColumn("matched_words", _matches("wanted", scheme))
+    if has_fuller:
+        hopeful = checkpoint(tried.where("is_shared OR matched_words >= needed").drop("wanted"))
+        tried = _at_fuller_templates(hopeful, templates)
+        tried = tried.where(_matches("inherited", scheme) < F.col("needed"))
+        tried = tried.withColumn("matched_words", _matches("wanted", scheme))
+    return tried.where("matched_words >= needed")
+
+
+def _at_fuller_templates(tried: DataFrame, templates: DataFrame) -> DataFrame:
+    """A hit that matched its root meets it again, and others the templates of their words."""
+    own_keys = f"if(is_shared, {_WORD_KEYS.format('found')}, NULL)"
+    onward = f"explode(if(matched_words >= needed, array(template), {own_keys})) AS key"
+    hits = tried.selectExpr("doc_id", "n_words", "first_word", "found", onward)
+    entries = "explode(if(is_root, array(template), added_keys)) AS key"
+    keyed = templates.selectExpr("template", "needed", "wanted", "inherited", entries)
+    return lookup_join(hits, keyed.distinct(), ["key"], by=["doc_id", "first_word"])
+
+
+def _templates(item_seeds: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """Each passage's chain of templates, from the words that all with its seed share to its own.
+
+    A template adds the next most common words to those it has ``inherited``. The first of a chain
+    that a hit matches must owe that to an added word, so its ``added_keys`` are sure to find it.
+    Of templates with too few words for any match, only roots are kept.
+    """
+    family = ["seed", "needed"]
+    passages = item_seeds.drop("item_id").distinct()
+    sizes = passages.groupBy(*family).agg(F.expr("count(*) > 1 AS is_shared"))
+    passages = checkpoint(salted_join(passages, sizes, family, by=["passage"]))
+
+    keys = _WORD_KEYS.format("wanted")
+    placed = passages.where("is_shared").selectExpr("passage", f"posexplode({keys}) (place, key)")
+    counted = salted_join(placed, placed.groupBy("key").count(), ["key"], by=["passage"])
+    in_order = F.expr("sort_array(collect_list(struct(place, count))).count AS counts")
+    known = "coalesce(counts, array_repeat(1L, size(wanted)))"
+    counts = F.expr(f"zip_with(wanted, {known}, (word, n) -> if(word = {_BLANK}, 0, n))")
+
+    def words_with(condition: str) -> str:
+        return f"zip_with(wanted, counts, (word, n) -> if({condition}, word, {_BLANK}))"
+
+    templates = (
+        passages.join(counted.groupBy("passage").agg(in_order), "passage", "left")
+        .withColumn("counts", counts)
+        .selectExpr("*", "explode(array_distinct(array_remove(counts, 0))) AS level")
+        .selectExpr(
+            *passages.drop("wanted").columns,
+            "level = array_max(counts) AS is_root",
+            f"filter({keys}, (key, place) -> counts[place] = level) AS added_keys",
+            f"{words_with('n > level')} AS inherited",
+            f"{words_with('n >= level')} AS wanted",
+        )
+        .withColumn("template", F.xxhash64(*family, "wanted"))
     )
+    n_filled = _most_in_a_window(F.expr(f"transform(wanted, word -> word <> {_BLANK})"), scheme)
+    return checkpoint(templates.where(F.col("is_root") | (n_filled >= F.col("needed"))))
 
 
-def _alignments(documents: DataFrame, passages: DataFrame, scheme: SeedScheme) -> DataFrame:
-    """The words ``found`` around each hit, beside every passage that they may match."""
-    crowds = passages.groupBy("seed").count().where(F.col("count") > CROWD)
-    counted = salted_join(passages, crowds, ["seed"], by=["passage"], how="left")
-    passages = checkpoint(counted.withColumn("crowded", F.isnotnull("count")).drop("count"))
-    keyed = passages.where("NOT crowded").withColumn("key", F.col("seed"))
-    if not passages.where("crowded").isEmpty():
-        keyed = keyed.unionByName(_under_rare_words(passages.where("crowded"), scheme))
-
-    seeds = _seeds(documents, "doc_id", scheme, _DOCUMENT_PADDING)
-    keys = f"if(crowded, array_append({_WORD_KEYS.format('found')}, seed), array(seed))"
-    hits = (
-        _passing_filter(seeds, passages)
-        .withColumn("found", _surroundings(scheme))
-        .selectExpr("doc_id", "position", "found", f"explode({keys}) AS key")
+def _item_seeds(benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """Each item's ``passage``s: a ``seed``, the words ``wanted`` around it, matches ``needed``."""
+    earned = f"greatest(0, n_words - {scheme.mask_words}) div {scheme.words_per_substitution}"
+    needed = (
+        f"if(n_words < {scheme.window}, n_words - least({earned}, {scheme.substitutions}),"
+        f" {scheme.window - scheme.substitutions}) AS needed"
+    )
+    items = spread(benchmark.select("item_id", "text"), "item_id", "text")
+    return checkpoint(
+        _seeds(items, "item_id", scheme, list(range(1, scheme.mask_words)), _BLANK)
+        .where(f"span = least(n_words, {scheme.mask_words})")
+        .selectExpr("item_id", "span", "seed", f"{_surroundings(scheme)} AS wanted", needed)
+        .withColumn("passage", F.xxhash64("seed", "wanted", "needed"))
     )
-    return lookup_join(hits, keyed, ["key"], by=["doc_id", "position"])
 
 
-def _under_rare_words(passages: DataFrame, scheme: SeedScheme) -> DataFrame:
-    """Each passage once for every ``key`` made of its seed and one of its rarest words.
+def _seeds(
+    texts: DataFrame, key: str, scheme: SeedScheme, spans: list[int], padding: int
+) -> DataFrame:
+    """The ``seed`` of every mask at every ``position``, beside the text's padded ``words``.
 
-    Every window gives one word more than may differ in it, so a hit that matches shares a key.
-    Padding always differs, so it is taken first and needs no key.
+    A mask needs a ``span`` of words. Each of ``spans`` that the scheme's masks exceed adds one.
     """
-    word_keys = f"posexplode({_WORD_KEYS.format('wanted')}) AS (place, key)"
-    placed = passages.selectExpr("*", word_keys)
-    counted = salted_join(placed, placed.groupBy("key").count(), ["key"], by=["passage"])
-    word = f"struct(if(wanted[place] = {_ITEM_PADDING}, 0, count) AS count, place, key)"
-    by_rarity = F.expr(f"sort_array(collect_list({word})) AS by_rarity")
-    in_window = f"filter(by_rarity, word -> word.place - start BETWEEN 0 AND {scheme.window - 1})"
-    rarest = f"slice({in_window}, 1, int({scheme.window + 1} - needed))"
-    chosen = f"flatten(transform(sequence(0, {scheme.reach}), start -> {rarest}))"
-    keys = f"explode(array_distinct(filter({chosen}, word -> word.count > 0).key)) AS key"
-    return counted.groupBy(*passages.columns).agg(by_rarity).selectExpr(*passages.columns, keys)
-
-
-def _seeds(texts: DataFrame, key: str, scheme: SeedScheme, padding: int) -> DataFrame:
-    """The ``seed`` of every mask at every ``position``, beside the text's padded ``words``."""
-    hashes = r"transform(regexp_extract_all(lower(text), r'[\p{L}\p{N}]+', 0), w -> xxhash64(w))"
-    before, after = (f"array_repeat({padding}L, {n})" for n in (scheme.reach, scheme.window))
-    n_words = f"size(words) - {scheme.reach + scheme.window}"
-    last = f"{n_words} - {scheme.min_words}"
+    masks = [*scheme.masks, *("1" * span for span in spans if span < scheme.mask_words)]
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    before, after = (F.array_repeat(F.lit(padding), n) for n in (scheme.reach, scheme.window))
+    mask_spans = ", ".join(str(min(len(mask), scheme.mask_words)) for mask in masks)
     cases = " ".join(
-        f"WHEN {number} THEN xxhash64({number}, {_kept_words(mask, scheme)})"
-        for number, mask in enumerate(scheme.masks)
+        f"WHEN {number} THEN xxhash64({int(mask, 2)}L, {_kept_words(mask, scheme)})"
+        for number, mask in enumerate(masks)
     )
     return (
-        texts.selectExpr(key, f"concat({before}, {hashes}, {after}) AS words")
-        .selectExpr("*", f"explode(sequence(0, {len(scheme.masks) - 1})) AS mask")
-        .selectExpr("*", f"explode(if({last} >= 0, sequence(0, {last}), NULL)) AS position")
-        .selectExpr("*", f"{n_words} AS n_words", f"CASE mask {cases} ELSE 0 END AS seed")
+        texts.select(key, F.concat(before, hashes, after).alias("words"))
+        .selectExpr("*", f"posexplode(array({mask_spans})) AS (mask, span)")
+        .selectExpr("*", f"size(words) - {scheme.reach + scheme.window} AS n_words")
+        .selectExpr("*", "explode(if(n_words < span, NULL, sequence(0, n_words - span))) position")
+        .selectExpr("*", f"CASE mask {cases} ELSE 0 END AS seed")
     )
 
 
@@ -172,44 +268,31 @@ def _kept_words(mask: str, scheme: SeedScheme) -> str:
     return ", ".join(f"words[position + {place}]" for place in places)
 
 
-def _surroundings(scheme: SeedScheme) -> Column:
-    """The words of all windows that hold the seed at ``position``."""
-    return F.expr(f"slice(words, position + 1, {scheme.reach + scheme.window})")
+def _surroundings(scheme: SeedScheme) -> str:
+    """SQL for the words of all windows that hold the seed at ``position``."""
+    return f"slice(words, position + 1, {scheme.reach + scheme.window})"
 
 
-def _item_seeds(benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
-    """Each item's ``passage``s: a ``seed``, the words ``wanted`` around it, matches ``needed``."""
-    earned = f"(n_words - {scheme.min_words}) div {scheme.words_per_substitution}"
-    needed = F.expr(
-        f"if(n_words < {scheme.window}, n_words - least({earned}, {scheme.substitutions}),"
-        f" {scheme.window - scheme.substitutions})"
-    )
-    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    return checkpoint(
-        _seeds(spread(items, "text"), "item_id", scheme, _ITEM_PADDING)
-        .select("item_id", "seed", _surroundings(scheme).alias("wanted"), needed.alias("needed"))
-        .distinct()
-        .withColumn("passage", F.xxhash64("seed", "wanted", "needed"))
-    )
-
-
-def _passing_filter(seeds: DataFrame, passages: DataFrame) -> DataFrame:
-    """The ``seeds`` that a blocked Bloom filter of the benchmark's seeds cannot rule out.
-
-    A seed counts as ``crowded`` if any in its slot is.
-    """
+def _passing_filter(seeds: DataFrame, templates: DataFrame) -> DataFrame:
+    """The ``seeds`` that a blocked Bloom filter of the benchmark's seeds cannot rule out."""
     slot = F.expr(f"seed & {FILTER_SLOTS - 1}")
     single_bits = (F.expr(f"shiftleft(1L, int((seed >> {by}) & 63))") for by in _FILTER_SHIFTS)
     bits = reduce(lambda left, right: left.bitwiseOR(right), single_bits)
-    slots = passages.groupBy(slot.alias("slot")).agg(
-        F.bit_or(bits).alias("set_bits"), F.bool_or("crowded").alias("crowded")
-    )
+    slots = templates.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("set_bits"))
     passes = (slot == F.col("slot")) & (bits.bitwiseAND(F.bitwise_not("set_bits")) == 0)
     return seeds.join(F.broadcast(slots), passes)
 
 
+def _matches(words: str, scheme: SeedScheme) -> Column:
+    return _most_in_a_window(F.expr(f"zip_with(found, {words}, (a, b) -> a = b)"), scheme)
+
+
 def _most_in_a_window(equal: Column, scheme: SeedScheme) -> Column:
-    def matches(start: Column) -> Column:
-        return F.size(F.array_remove(F.slice(equal, start, scheme.window), False))
+    def most(flags: Column) -> Column:
+        def matches(start: Column) -> Column:
+            return F.size(F.array_remove(F.slice(flags, start, scheme.window), False))
+
+        return F.array_max(F.transform(F.sequence(F.lit(1), F.lit(scheme.reach + 1)), matches))
 
-    return F.array_max(F.transform(F.sequence(F.lit(1), F.lit(scheme.reach + 1)), matches))
+    # An array of one element has the flags computed once for all windows.
+    return F.transform(F.array(equal), most)[0]

@@ -4,78 +4,105 @@ Words score positive and tags negative, and one linear scan finds the contiguous
 highest sum. The weights come from labelled pages. With ``p`` as the share of a feature's tokens
 that lie inside the labelled region, a word scores ``p`` and a tag ``log p``. So a tag that is usual
 within articles is nearly free, and one that only ever bounds them costs many words.
+
+A word scores less for every element around it that the ``evidence`` speaks against. A doubted
+element inside the region, such as an advert between two paragraphs, is left out of the text, unless
+it earned most of the region's score.
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
-from itertools import pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from geopanel.llm.batches import as_objects, map_texts, whole_text
-from geopanel.llm.html.tokens import (
-    ARTICLE,
-    CHROME,
-    CHROME_WORD,
-    LINK_WORD,
-    MAIN,
-    OUTSIDE_WORD,
-    REMOTE_WORD,
-    UNMARKED,
-    WORD,
-    Token,
-    as_text,
-    content_zone,
-    is_tag,
-    tokenize,
-)
-from geopanel.llm.sampling import bounded_sample
-
-MAX_PAGES = 5_000
-# Pages can invent tags without end. Those beyond the most frequent keep their prior weight.
-MAX_FEATURES = 2_000
+
+from geopanel.llm.batches import as_objects, map_texts
+from geopanel.llm.html.evidence import BESIDE, describe, prior
+from geopanel.llm.html.tokens import LINK_WORD, PROSE_TAGS, WORD, Page, as_text, is_tag
+
+# Stands for the outer tags of any doubted element.
+DOUBTED_TAG = "<doubted>"
 
 # The share of each feature that is expected inside the main text before any page is seen, and the
 # number of tokens that this expectation counts for.
-_PRIOR_OF_WORDS = {
-    WORD: 0.9,
-    LINK_WORD: 0.15,
-    REMOTE_WORD: 0.05,
-    OUTSIDE_WORD: 0.001,
-    CHROME_WORD: 0.001,
-}
+_PRIOR_OF_WORDS = {WORD: 0.9, LINK_WORD: 0.15}
 _PRIOR_OF_PROSE_TAGS, _PRIOR_OF_OTHER_TAGS = 0.9, 0.1
 _PRIOR_TOKENS = 20
 # Where a page itself marks its content, a tag is weaker evidence that the content ends.
-_TAG_COST_BY_ZONE = {UNMARKED: 1.0, MAIN: 0.2, ARTICLE: 0.02}
-_PROSE_TAGS = frozenset(
-    "a abbr b blockquote br cite code dd del dl dt em figcaption figure h1 h2 h3 h4 h5 h6 i img "
-    "ins li mark ol p pre q s small span strong sub sup table tbody td th thead tr u ul wbr".split()
-)
+_TAG_COSTS = {"inside article": 0.02, "inside main": 0.2}
+# Below these log odds an element is no main text, even on a page that has nothing else.
+_HOPELESS = -2.0
+
+
+class Reading(NamedTuple):
+    """A page, and for each element its features, its own ``log_odds`` and its words' ``worth``."""
+
+    page: Page
+    features: list[set[str]]
+    log_odds: list[float]
+    worth: list[float]
+
+    def token_features(self) -> Iterator[str | None]:
+        """What each token counts as. Tags within a doubted element count as nothing.
+
+        So a large advert parts a text no more than a small one.
+        """
+        is_believed = self.page.inherited([odds >= 0 for odds in self.log_odds])
+        for feature, _, _, element in self.page.tokens:
+            if is_believed[element] or not is_tag(feature):
+                yield feature
+            else:
+                yield DOUBTED_TAG if is_believed[self.page.elements[element].parent] else None
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """What a token scores, by its feature. Features that were not ``learned`` keep their prior."""
+    """The weights ``learned`` for tokens and the ``evidence`` on elements; others are priors."""
 
     learned: Mapping[str, float] = field(default_factory=dict)
+    evidence: Mapping[str, float] = field(default_factory=dict)
 
     def of(self, feature: str) -> float:
         """The score of one word or one tag."""
-        return self.learned.get(feature) or _weight(feature, 0, 0)
+        return self.learned.get(feature) or token_weight(feature, 0, 0)
+
+    def read(self, html: str) -> Reading:
+        """Weigh a page's elements. Lying beside the content lowers worth, but raises no doubt."""
+        page = Page(html)
+        features = describe(page)
+        own = [self._log_odds(each - BESIDE) for each in features]
+        placed = (odds + self._log_odds(each & BESIDE) for odds, each in zip(own, features))
+        # Twice the probability, and at most 1: an element that is likelier than not costs nothing.
+        factors = [1 + math.tanh(min(0, odds) / 2) for odds in placed]
+        return Reading(page, features, own, page.inherited(factors))
 
     def extract(self, html: str) -> str:
         """The text of the best-scoring region of one page."""
-        tokens = tokenize(html)
-        return as_text(tokens[best_region(map(self._score, tokens))])
-
-    def _score(self, token: Token) -> float:
-        times = _TAG_COST_BY_ZONE[token.zone] if is_tag(token.feature) else token.count
-        return times * self.of(token.feature)
+        page, _, log_odds, _ = reading = self.read(html)
+        scores = list(self._scores(reading))
+        region = best_region(scores)
+        earned = page.totals(zip(page.tokens[region], (max(0, each) for each in scores[region])))
+        bars = (_HOPELESS if 2 * score > earned[0] else 0 for score in earned)
+        is_kept = page.inherited([odds >= bar for odds, bar in zip(log_odds, bars)])
+        return as_text(t for t in page.tokens[region] if is_kept[t.element] or t.text is None)
+
+    def _log_odds(self, features: Iterable[str]) -> float:
+        return math.fsum(self.evidence.get(feature) or prior(feature) for feature in features)
+
+    def _scores(self, reading: Reading) -> Iterator[float]:
+        for token, feature in zip(reading.page.tokens, reading.token_features()):
+            worth = reading.worth[token.element]
+            if feature is None:
+                yield 0.0
+            elif is_tag(feature):
+                around = reading.page.elements[token.element].parent
+                is_central = worth == 1 or (feature == DOUBTED_TAG and reading.worth[around] == 1)
+                zones = _TAG_COSTS.keys() & reading.features[token.element] if is_central else ()
+                yield min(map(_TAG_COSTS.get, zones), default=1.0) * self.of(feature)
+            else:
+                yield token.count * worth * self.of(feature)
 
 
 def best_region(scores: Iterable[float]) -> slice:
@@ -90,89 +117,23 @@ def best_region(scores: Iterable[float]) -> slice:
     return best
 
 
-def label_by_markup(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """Labelled pages for free: ``html`` and ``text`` of those that mark their own main text.
-
-    The pages of up to ``max_pages`` ids are searched for an ``article`` element.
-    """
-
-    def marked_texts(htmls: pa.Array) -> pa.Array:
-        return pa.array([_marked_text(html) for html in as_objects(htmls)], pa.string())
-
-    drawn = bounded_sample(pages.select("page_id"), "page_id", max_pages)
-    sample = pages.join(F.broadcast(drawn), "page_id", "left_semi")
-    labelled = sample.select("html", map_texts("html", marked_texts, "string").alias("text"))
-    return labelled.where("text <> ''")
-
-
-def fit_weights(labelled: DataFrame) -> TokenWeights:
-    """Learn from each page's ``html`` and its known main ``text``, in one aggregation.
-
-    A page in which the text is not found teaches nothing, and without pages the prior stands.
-    """
-    pages = labelled.select(*(whole_text(name).alias(name) for name in ("html", "text")))
-    counts = (
-        pages.mapInArrow(_count_features, "feature string, inside bigint, seen bigint")
-        .groupBy("feature")
-        .agg(F.sum("inside").alias("inside"), F.sum("seen").alias("seen"))
-    )
-    frequent = counts.orderBy(F.desc("seen"), "feature").limit(MAX_FEATURES).collect()
-    return TokenWeights({row.feature: _weight(*row) for row in frequent})
+def token_weight(feature: str, inside: int, seen: int) -> float:
+    """The score of a token that lay ``inside`` the main text so often of all times it was seen."""
+    is_prose = feature.strip("</>") in PROSE_TAGS
+    usual = _PRIOR_OF_WORDS.get(feature, _PRIOR_OF_PROSE_TAGS if is_prose else _PRIOR_OF_OTHER_TAGS)
+    share = (inside + usual * _PRIOR_TOKENS) / (seen + _PRIOR_TOKENS)
+    return math.log(share) if is_tag(feature) else share
 
 
 def with_main_text(pages: DataFrame, weights: TokenWeights, name: str = "text") -> DataFrame:
     """Add the main text of each whole ``html``, in place of any column ``name``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined by line breaks. Menus, adverts, forms and comments that declare themselves as such are
-    left out even inside the region. Null or empty html, or html without content, gives an empty
-    text. Of regions that tie, the first wins. All rows and other columns are kept as they are.
+    joined by line breaks. Null or empty html, or html without content, gives an empty text. Of
+    regions that tie, the first wins. All rows and other columns are kept as they are.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array([weights.extract(html) for html in as_objects(htmls)], pa.string())
 
     return pages.withColumn(name, map_texts("html", extract, "string"))
-
-
-def _weight(feature: str, inside: int, seen: int) -> float:
-    is_prose = feature.strip("</>") in _PROSE_TAGS
-    prior = _PRIOR_OF_WORDS.get(feature, _PRIOR_OF_PROSE_TAGS if is_prose else _PRIOR_OF_OTHER_TAGS)
-    share = (inside + prior * _PRIOR_TOKENS) / (seen + _PRIOR_TOKENS)
-    return math.log(share) if is_tag(feature) else share
-
-
-def _marked_text(html: str) -> str:
-    tokens = tokenize(html)
-    article = [token for token in tokens if token.zone == ARTICLE]
-    return as_text(article) if content_zone(tokens) == ARTICLE else ""
-
-
-def _labelled_region(tokens: list[Token], text: str) -> slice:
-    """The run of tokens that agrees best with a known main text, by pairs of adjacent words."""
-    wanted = {*text.split(), *pairwise(text.split())}
-
-    def agreement(token: Token) -> int:
-        if is_tag(token.feature) or token.zone == CHROME:
-            return 0
-        words = token.text.split()
-        return sum(1 if each in wanted else -1 for each in (*words[:1], *pairwise(words)))
-
-    return best_region(map(agreement, tokens))
-
-
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        inside, seen = Counter(), Counter()
-        for html, text in zip(as_objects(batch["html"]), as_objects(batch["text"])):
-            tokens = tokenize(html)
-            region = range(len(tokens))[_labelled_region(tokens, text)]
-            # The tags that open the first block and close the last belong to neither side.
-            borders = region.start - 1, region.stop
-            for index, token in enumerate(tokens):
-                if region and index not in borders:
-                    seen[token.feature] += token.count
-                    inside[token.feature] += token.count * (index in region)
-        if seen:
-            columns = [list(seen), [inside[feature] for feature in seen], list(seen.values())]
-            yield pa.record_batch(columns, ["feature", "inside", "seen"])

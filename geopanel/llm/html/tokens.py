@@ -2,20 +2,20 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from html import unescape
 from typing import NamedTuple
 
 # The features of words. Those of tags are written as in the page: "<p>" and "</p>".
-WORD, LINK_WORD, CHROME_WORD = "word", "link word", "chrome word"
-# A word beyond the element that the page marks as its content, or beyond the headline's section.
-OUTSIDE_WORD, REMOTE_WORD = "outside word", "remote word"
-# Stands for the outer tags of any element that declares itself a menu, an advert and so on.
-CHROME_TAG = "<chrome>"
-
-# How near to the main text the markup places a token. Chrome is what surrounds the content.
-CHROME, UNMARKED, MAIN, ARTICLE = range(4)
+WORD, LINK_WORD = "word", "link word"
+# The name of the element that every run of words gets to itself.
+TEXT = "#text"
 
 # HTML elements by how they behave.
+PROSE_TAGS = frozenset(
+    "a abbr b blockquote br cite code dd del dl dt em figcaption figure h1 h2 h3 h4 h5 h6 i img "
+    "ins li mark ol p pre q s small span strong sub sup table tbody td th thead tr u ul wbr".split()
+)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset "
@@ -23,17 +23,6 @@ _BLOCKS = frozenset(
     "section summary table tbody td tfoot th thead tr ul".split()
 )
 _ENDED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
-_CHROME_ELEMENTS = frozenset(
-    "aside audio button canvas dialog footer form header iframe label menu nav noscript object "
-    "select svg template video".split()
-)
-# Words by which the class, id or role of an element declares it chrome.
-_CHROME_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies reply share "
-    "sidebar social sponsor sponsored subscribe widget".split()
-)
 # How classes begin that describe the layout around an element, or its topic.
 _INCIDENTAL_CLASSES = ("category-", "has-", "no-", "tag-", "with-")
 
@@ -48,6 +37,15 @@ _MARKUP = re.compile(
 )
 _LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+
+
+class Element(NamedTuple):
+    """An element, the number of its ``parent``, and the features that its start tag declares."""
+
+    name: str
+    parent: int
+    declared: tuple[str, ...]
 
 
 class Token(NamedTuple):
@@ -56,165 +54,96 @@ class Token(NamedTuple):
     feature: str
     count: int
     text: str | None
-    zone: int
-
-
-def tokenize(html: str) -> list[Token]:
-    """The tokens of a whole page, without scripts, styles and markup comments."""
-    page = _read(html, wrappers=frozenset())
-    if page.around_headline and not any(t.feature == WORD and t.count for t in page.tokens):
-        # Nothing is left, so what holds the article only looked like chrome.
-        page = _read(html, page.around_headline)
-    trusted = content_zone(page.tokens)
-    tokens = [_seen_from(trusted, token) for token in page.tokens]
-    if trusted == ARTICLE:
-        return tokens
-    section = _headline_section(tokens, page.elements)
-    return [token if i in section else _as_remote(token) for i, token in enumerate(tokens)]
-
-
-def content_zone(tokens: list[Token]) -> int:
-    """The innermost zone with the headline or a third of the words, lest a teaser pass for it."""
-    words, headline = Counter(), CHROME
-    for feature, count, _, zone in tokens:
-        if feature == "<h1>":
-            headline = max(headline, zone)
-        elif zone != CHROME and not is_tag(feature):
-            words[zone] += count
-    for zone in (ARTICLE, MAIN):
-        inside = sum(count for inner, count in words.items() if inner >= zone)
-        if headline >= zone or (inside and 3 * inside >= words.total()):
-            return zone
-    return UNMARKED
-
-
-def is_tag(feature: str) -> bool:
-    """Whether a feature is that of a tag rather than of words."""
-    return feature[0] == "<"
-
-
-def as_text(tokens: list[Token]) -> str:
-    """The words outside chrome, with one space between words and one line for each block."""
-    blocks = [[]]
-    for token in tokens:
-        if token.text is None:
-            blocks.append([])
-        elif token.zone != CHROME:
-            blocks[-1].append(token.text)
-    return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
-
-
-def _read(html: str, wrappers: frozenset[int]) -> "_Page":
-    page, position = _Page(wrappers), 0
-    for markup in _MARKUP.finditer(html):
-        page.add_text(html[position : markup.start()])
-        position = markup.end()
-        slash, name, attributes = markup.group("slash", "name", "attributes")
-        if slash:
-            page.end_tag(name.lower())
-        elif name:
-            page.start_tag(name.lower(), attributes, position)
-    page.add_text(html[position:])
-    return page
+    element: int
 
 
-def _seen_from(trusted: int, token: Token) -> Token:
-    """Words beyond the trusted zone are marked as outside, and zones within it mean no more."""
-    if token.zone < trusted and token.feature in (WORD, LINK_WORD):
-        return token._replace(feature=OUTSIDE_WORD)
-    return token._replace(zone=trusted) if token.zone > trusted else token
+class Page:
+    """The ``tokens`` of a whole page, without scripts, styles and markup comments.
 
-
-def _headline_section(tokens: list[Token], elements: list[range]) -> range:
-    """The smallest elements that hold a headline and a quarter of the prose; else the whole page.
-
-    ``elements`` are in the order of their ends, so each comes after all that lie inside it.
+    Its ``elements`` are numbered in the order of their starts, after a root that holds them all.
     """
-    prose, headlines, in_headline = [0], [0], False
-    for feature, count, _, _ in tokens:
-        in_headline = feature == "<h1>" or (in_headline and feature != "</h1>")
-        prose.append(prose[-1] + count * (feature == WORD and not in_headline))
-        headlines.append(headlines[-1] + (feature == "<h1>"))
-    smallest = []
-    for element in elements:
-        has_headline = headlines[element.stop] > headlines[element.start]
-        has_prose = 4 * (prose[element.stop] - prose[element.start]) > prose[-1]
-        if has_headline and has_prose and not (smallest and smallest[-1].start in element):
-            smallest.append(element)
-    return range(smallest[0].start, smallest[-1].stop) if smallest else range(len(tokens))
-
-
-def _as_remote(token: Token) -> Token:
-    if token.zone == CHROME:
-        return token
-    feature = REMOTE_WORD if token.feature in (WORD, LINK_WORD) else token.feature
-    return token._replace(feature=feature, zone=UNMARKED)
-
-
-class _Element(NamedTuple):
-    """An open element, known by the ``position`` of its start tag in the html."""
-
-    name: str
-    zone: int
-    first_token: int
-    position: int
-
-
-class _Page:
-    """The tokens so far, and which of them each closed element holds.
 
-    The elements at the positions ``wrappers`` are never chrome. ``around_headline`` has the
-    positions of those that hold the first headline of an article.
-    """
-
-    def __init__(self, wrappers: frozenset[int]) -> None:
+    def __init__(self, html: str) -> None:
         self.tokens: list[Token] = []
-        self.elements: list[range] = []
-        self.around_headline: frozenset[int] = frozenset()
-        self._wrappers = wrappers
-        self._stack = [_Element("", UNMARKED, 0, 0)]
-        self._open = Counter()
-
-    def add_text(self, text: str) -> None:
+        self.elements = [Element("", 0, ("tag html",))]
+        self._stack, self._open, position = [0], Counter(), 0
+        for markup in _MARKUP.finditer(html):
+            self._add_text(html[position : markup.start()])
+            position = markup.end()
+            slash, name, attributes = markup.group("slash", "name", "attributes")
+            if slash:
+                self._end_tag(name.lower())
+            elif name:
+                self._start_tag(name.lower(), attributes)
+        self._add_text(html[position:])
+
+    def totals(self, amounts: Iterable[tuple[Token, float]]) -> list[float]:
+        """For each element, the sum of the amounts of all tokens inside it."""
+        totals = [0] * len(self.elements)
+        for token, amount in amounts:
+            totals[token.element] += amount
+        for number in range(len(totals) - 1, 0, -1):
+            totals[self.elements[number].parent] += totals[number]
+        return totals
+
+    def inherited(self, factors: Sequence[float]) -> list[float]:
+        """For each element, the product of its own factor and those of all around it."""
+        products = list(factors)
+        for number in range(1, len(products)):
+            products[number] *= products[self.elements[number].parent]
+        return products
+
+    def _add_text(self, text: str) -> None:
         if text:
-            text, zone = _decode(text), self._stack[-1].zone
-            feature = CHROME_WORD if zone == CHROME else LINK_WORD if self._open["a"] else WORD
-            self.tokens.append(Token(feature, len(text.split()), text, zone))
+            text = _decode(text)
+            count = len(text.split())
+            element = self._add_element(TEXT, "") if count else self._stack[-1]
+            self.tokens.append(Token(LINK_WORD if self._open["a"] else WORD, count, text, element))
 
-    def start_tag(self, name: str, attributes: str, position: int) -> None:
+    def _start_tag(self, name: str, attributes: str) -> None:
         if self._open["p"] and name in _BLOCKS and name != "br":
             self._close("p")
-        if name in _ENDED_BY_SIBLING and self._stack[-1].name == name:
+        if name in _ENDED_BY_SIBLING and self.elements[self._stack[-1]].name == name:
             self._close(name)
-        if name == "h1" and self._open["article"] and not self.around_headline:
-            self.around_headline = frozenset(element.position for element in self._stack)
-        zone = _zone(name, attributes, self._stack[-1].zone)
-        if zone == CHROME and position in self._wrappers:
-            zone = self._stack[-1].zone
-        self._add_tag(f"<{name}>", name, zone)
+        # The body's classes describe the whole page, and those inside code its syntax.
+        is_mute = name in ("html", "body") or self._open["pre"] or self._open["code"]
+        element = self._add_element(name, "" if is_mute else attributes)
+        self.tokens.append(Token(f"<{name}>", 1, None if name in _BLOCKS else "", element))
         if name not in _VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
-            self._stack.append(_Element(name, zone, len(self.tokens), position))
+            self._stack.append(element)
             self._open[name] += 1
 
-    def end_tag(self, name: str) -> None:
-        zone = self._close(name) if self._open[name] else self._stack[-1].zone
-        self._add_tag(f"</{name}>", name, zone)
+    def _end_tag(self, name: str) -> None:
+        element = self._close(name) if self._open[name] else self._stack[-1]
+        self.tokens.append(Token(f"</{name}>", 1, None if name in _BLOCKS else "", element))
 
     def _close(self, name: str) -> int:
         while True:
             closed = self._stack.pop()
-            self.elements.append(range(closed.first_token, len(self.tokens)))
-            self._open[closed.name] -= 1
-            if closed.name == name:
-                return closed.zone
+            self._open[self.elements[closed].name] -= 1
+            if self.elements[closed].name == name:
+                return closed
+
+    def _add_element(self, name: str, attributes: str) -> int:
+        declared = dict.fromkeys(_declarations(attributes)) if attributes else ()
+        self.elements.append(Element(name, self._stack[-1], (f"tag {name}", *declared)))
+        return len(self.elements) - 1
+
 
-    def _add_tag(self, feature: str, name: str, zone: int) -> None:
-        """Tags inside chrome are left out, so a large advert parts a text no more than a small."""
-        text = None if name in _BLOCKS else ""
-        if zone != CHROME:
-            self.tokens.append(Token(feature, 1, text, zone))
-        elif (around := self._stack[-1].zone) != CHROME:
-            self.tokens.append(Token(CHROME_TAG, 1, text, around))
+def is_tag(feature: str) -> bool:
+    """Whether a feature is that of a tag rather than of words."""
+    return feature[0] == "<"
+
+
+def as_text(tokens: Iterable[Token]) -> str:
+    """The words with one space between them, and one line for each block."""
+    blocks = [[]]
+    for token in tokens:
+        if token.text is None:
+            blocks.append([])
+        else:
+            blocks[-1].append(token.text)
+    return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
 
 
 def _decode(text: str) -> str:
@@ -222,22 +151,14 @@ def _decode(text: str) -> str:
     return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _zone(name: str, attributes: str, around: int) -> int:
-    """The zone inside an element that starts in the zone ``around``."""
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
-    # Some sites wrap the whole page in a form, so a main element counts even inside chrome.
-    if name == "main" or values.get("role") == "main":
-        return max(around, MAIN)
-    if around == CHROME or name in ("html", "body"):
-        return around
-    declared = _CHROME_ELEMENTS & {name}
-    if values:
-        if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-            return CHROME
-        labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-        own = " ".join(label for label in labels if not label.startswith(_INCIDENTAL_CLASSES))
-        declared |= _CHROME_NAMES.intersection(re.split("[^a-z]+", own))
-    if around != UNMARKED:
-        # The header of an article holds its headline.
-        declared -= {"header"}
-    return CHROME if declared else ARTICLE if name == "article" else around
+def _declarations(attributes: str) -> Iterator[str]:
+    """The words of an element's class, id and role, and whether it is hidden."""
+    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    if "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", ""):
+        yield "hidden"
+    if values.get("role") == "main":
+        yield "tag main"
+    for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
+        if not label.startswith(_INCIDENTAL_CLASSES) and (words := _NAME_WORD.findall(label)):
+            yield f"first {words[0].lower()}"
+            yield from (f"name {word.lower()}" for word in words)

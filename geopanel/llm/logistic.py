@@ -43,15 +43,18 @@ def fit_logistic(
     targets: np.ndarray,
     penalty_gradient: Callable[[np.ndarray], np.ndarray],
     lowest: np.ndarray | float = -np.inf,
+    offset: np.ndarray | float = 0.0,
+    counts: np.ndarray | float = 1.0,
 ) -> np.ndarray:
     """Weights of at least ``lowest`` that minimise the summed log loss plus a convex penalty.
 
-    ``targets`` are probabilities. An intercept is a column of ones. The search is a fixed schedule
-    of full-batch Adam steps that shrink to nothing, so it is repeatable.
+    ``targets`` are probabilities. A row's log odds start from its ``offset``, and its loss is taken
+    ``counts`` times. An intercept is a column of ones. The search is a fixed schedule of full-batch
+    Adam steps that shrink to nothing, so it is repeatable.
     """
     weights, velocity, scale = np.zeros((3, features.shape[1]))
     for step in range(_STEPS):
-        errors = sigmoid(features.times(weights)) - targets
+        errors = counts * (sigmoid(features.times(weights) + offset) - targets)
         gradient = features.transposed_times(errors) + penalty_gradient(weights)
         velocity += (1 - _MOMENTUM) * (gradient - velocity)
         scale += (1 - _SCALE_MEMORY) * (gradient**2 - scale)

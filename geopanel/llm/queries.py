@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel.llm import decontamination, packing, quality, sharding, simhash
-from geopanel.llm.html import extraction
+from geopanel.llm.html import extraction, learning
 from geopanel.llm.minhash.groups import similar_groups
 from geopanel.llm.minhash.shingles import Similarity
 from geopanel.llm.neighbours.index import build_index
@@ -21,15 +21,19 @@ from geopanel.storage import child_path, output_folder
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, with weights learned from pages that mark their own article."""
     pages = Corpus(spark, folder).pages()
-    weights = extraction.fit_weights(extraction.label_by_markup(pages))
+    weights = learning.fit_weights(learning.label_by_markup(pages))
     extracted = extraction.with_main_text(pages, weights)
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that hold a benchmark passage, even with words replaced, and its item."""
+    """The documents that hold a benchmark passage, even with words replaced, and its items.
+
+    Items that share a passage form an ``item_class``. Its first document has a row for each,
+    and all later ones a single row with the lowest ``item_id``.
+    """
     corpus = Corpus(spark, folder)
-    return decontamination.find_overlaps(corpus.documents(), corpus.benchmark())
+    return decontamination.find_overlaps(corpus.documents(), corpus.benchmark()).as_one_table()
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Slow and obvious versions of the corpus operators, for small inputs."""
 
+import fnmatch
 import hashlib
 import math
 import re
@@ -7,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import xxhash
+import zstandard
 from tokenizers import Tokenizer
 
 from geopanel.llm.tokenization import default_vocabulary
@@ -32,10 +34,11 @@ def hamming_components(prints: dict[int, int], max_distance: int) -> dict[int, i
 
 def overlaps(document: str | None, item: str | None) -> bool:
     """Whether some 16 aligned words hold 13 matches, or a shorter item appears all but whole."""
-    have, want = (re.findall(r"[^\W_]+", (text or "").lower()) for text in (document, item))
-    if min(len(have), len(want)) < 7:
+    spaced = (re.sub("([ぁ-ヿ一-鿿])", r" \1 ", (text or "").lower()) for text in (document, item))
+    have, want = (re.findall(r"[^\W_]+", text) for text in spaced)
+    if not (have and want):
         return False
-    needed = 13 if len(want) >= 16 else len(want) - (len(want) - 7) // 3
+    needed = 13 if len(want) >= 16 else len(want) - max(0, len(want) - 7) // 3
     equal = np.array(have)[:, None] == np.array(want)
     diagonals = (equal.diagonal(shift) for shift in range(1 - len(have), len(want)))
     return any(np.convolve(each, np.ones(16)).max() >= needed for each in diagonals)
@@ -162,3 +165,60 @@ def hard_negatives(rows: list[tuple], anchors: set[int]) -> list[tuple]:
             hard = [each for each in others if 30 * best <= 100 * each[1] <= 90 * best][:10]
             triples += [(anchor, positive, i, key, best, s) for i, (key, s) in enumerate(hard, 1)]
     return sorted(triples)
+
+
+def quality(text: str, model) -> float:
+    """A text's score from the model's dictionaries and line, with a new compressor every time."""
+
+    def size(data: bytes, dictionary: bytes) -> int:
+        bare = {"write_dict_id": False, "write_content_size": False}
+        loaded = zstandard.ZstdCompressionDict(dictionary)
+        return len(zstandard.ZstdCompressor(3, loaded, **bare).compress(data))
+
+    data, savings = text.encode(), []
+    for pair in model.pairs:
+        chunks = re.findall(b"(?s).{1,256}", data)
+        bad, good = (sum(size(chunk, each) for chunk in chunks) for each in (pair.bad, pair.good))
+        credited = (bad - good) * min(1, size(data, pair.good) / good)
+        savings.append(min(bad - good, credited) / len(data))
+    evidence = (1 + 50 / len(data.strip())) ** -2
+    line = model.slope * np.mean(savings) + model.intercept
+    return 1 / (1 + math.exp(-model.base - evidence * line))
+
+
+def toxicity_design(texts: list[str], features: list[str]) -> np.ndarray:
+    """Damped counts of words and of stems with a star, then the log length and a one."""
+
+    def row(text: str) -> list[float]:
+        words = re.findall(r"[^\W_]+", text.lower())
+        counts = [len(fnmatch.filter(words, feature)) for feature in features]
+        return [*np.log1p(counts), math.log(max(1, len(text.encode()) / 1_000)), 1]
+
+    return np.array([row(text) for text in texts])
+
+
+def toxicity_weights(design: np.ndarray, labels: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    """Minimise log loss, lasso, ridge and the mean squared ``changes`` by coordinate descent."""
+    quadratic = 2 * len(labels) * changes.T @ changes / len(changes) + 0.02 * np.eye(len(design.T))
+    weights, n_words = np.zeros(len(design.T)), len(design.T) - 2
+    for _ in range(1_500):
+        for j, column in enumerate(design.T):
+            chances = 1 / (1 + np.exp(-design @ weights))
+            slope = column @ (chances - labels) + quadratic[j] @ weights + 0.3 * (j < n_words)
+            curvature = column**2 @ (chances * (1 - chances)) + quadratic[j, j]
+            weights[j] -= np.clip(slope / curvature, -1, 1)
+            weights[j] = max(weights[j], 0) if j < n_words else weights[j]
+    return weights
+
+
+def soft_labels(votes: np.ndarray) -> np.ndarray:
+    """Dawid and Skene's estimate, row by row. A row without a vote in favour is harmless."""
+    is_backed = (votes > 0).any(axis=1)
+    labels = 0.1 * is_backed + 0.8 * (votes.sum(axis=1) > 0)
+    for _ in range(500):
+        joint = []
+        for weights in (1 - labels, labels):
+            rates = [np.bincount(own + 1, weights, 3)[own + 1] / weights.sum() for own in votes.T]
+            joint.append(weights.sum() * np.prod(rates, axis=0))
+        labels = is_backed * joint[1] / (joint[0] + joint[1])
+    return labels

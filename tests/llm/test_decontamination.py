@@ -1,19 +1,47 @@
 """Spaced seeds against a comparison of all alignments."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
 from geopanel.llm import decontamination
-from geopanel.llm.decontamination import CROWD, DEFAULT_SCHEME, drop_contaminated, find_overlaps
+from geopanel.llm.decontamination import DEFAULT_SCHEME, drop_contaminated, find_overlaps
 from geopanel.operators import skew
 from tests.llm import brute_force
 from tests.llm.support import DOCUMENT, documents, prose, with_clashing_columns, words
 from tests.support import plan_of, rows_of, table
 
 ITEM = "item_id long, text string"
-ITEMS = [prose(("item", n), n) for n in (3, 7, 10, 13, 15, 16, 40)]
+ITEMS = [prose(("item", n), n) for n in (3, 7, 10, 13, 15, 16, 40, 6, 2)]
+
+
+def all_pairs(overlaps) -> list[tuple]:
+    pairs = overlaps.links.select("doc_id", "item_class").join(overlaps.members, "item_class")
+    return rows_of(pairs.select("doc_id", "item_id").distinct())
+
+
+def pairs_by_all_alignments(texts: list[str], items: list[str]) -> list[tuple]:
+    pairs = product(enumerate(texts), enumerate(items))
+    return [(d, i) for (d, text), (i, item) in pairs if brute_force.overlaps(text, item)]
+
+
+def listed(spark, texts: list[str], items) -> list[tuple]:
+    """``doc_id``, ``item_id``, ``first_word``, ``matched_words`` and ``n_items``."""
+    return rows_of(find_overlaps(documents(spark, texts), items).as_one_table().drop("item_class"))
+
+
+@pytest.fixture
+def comparisons(monkeypatch):
+    """How many alignments each search compares beyond those with the roots."""
+    counts, align = [], decontamination._at_fuller_templates
+
+    def counting(*tables):
+        counts.append((aligned := align(*tables)).count())
+        return aligned
+
+    monkeypatch.setattr(decontamination, "_at_fuller_templates", counting)
+    return counts
 
 
 @pytest.fixture(scope="module")
@@ -32,9 +60,15 @@ def test_no_placement_of_substitutions_defeats_the_masks(n_words):
         assert any(seed.isdisjoint(changed) for seed in seeds)
 
 
-@pytest.mark.parametrize(("is_large", "crowd"), [(False, CROWD), (True, CROWD), (False, 0)])
-def test_overlaps_equal_those_of_all_alignments(spark, benchmark, monkeypatch, is_large, crowd):
-    monkeypatch.setattr(decontamination, "CROWD", crowd)
+@pytest.mark.parametrize("is_large", [False, True])
+def test_overlaps_equal_those_of_all_alignments(spark, benchmark, monkeypatch, is_large):
+    checkpoint = decontamination.checkpoint
+
+    def checkpoint_without_python(rows):
+        assert not any(step in plan_of(rows) for step in ("Python", "Arrow", "NestedLoop"))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(decontamination, "checkpoint", checkpoint_without_python)
     if is_large:
         monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
         monkeypatch.setattr(decontamination, "FILTER_SLOTS", 2)
@@ -43,52 +77,80 @@ def test_overlaps_equal_those_of_all_alignments(spark, benchmark, monkeypatch, i
         passage = chance.choice(ITEMS).split()[chance.choice([0, 0, 1, 25]) :]
         reworded = [word if chance.random() > 0.2 else "other" for word in passage]
         texts.append(" ".join([*words(n, n % 4), *reworded, *words(-n, n % 3)]))
-    expected = [
-        (doc_id, item_id)
-        for doc_id, text in enumerate(texts)
-        for item_id, item in enumerate(ITEMS)
-        if brute_force.overlaps(text, item)
-    ]
+    expected = pairs_by_all_alignments(texts, ITEMS)
     assert 30 < len(expected) < 200
-    found = find_overlaps(documents(spark, texts), benchmark).select("doc_id", "item_id")
-    assert rows_of(found) == expected
-    assert not any(step in plan_of(found) for step in ("Python", "Arrow", "NestedLoop"))
+    assert all_pairs(find_overlaps(documents(spark, texts), benchmark)) == expected
+
+
+def test_no_link_is_lost_among_items_that_descend_from_each_other(spark, losses):
+    chance, variants = random.Random(3), [words("ancestor", 22)]
+    for _ in range(160):
+        parent = chance.choice(variants)
+        variants.append([w if chance.random() > 0.1 else chance.choice("xyz") for w in parent])
+    texts = [" ".join(each[chance.choice([0, 0, 5, 9]) :]) for each in variants]
+    expected = pairs_by_all_alignments(texts[::2], texts[1::2])
+    assert 300 < len(expected) < 3_000
+    found = find_overlaps(documents(spark, texts[::2]), table(spark, ITEM, enumerate(texts[1::2])))
+    assert all_pairs(found) == expected
+
+
+def test_short_items_and_unspaced_scripts_are_found(spark):
+    items = ["What is the capital of Australia?", "澳大利亚的首都是哪一座城市？", "Yes", "猫です"]
+    texts = [*items, "他问：澳大利亚的首都是哪一个城市呢", "what is the capital of Austria", "Eyes"]
+    assert listed(spark, texts, table(spark, ITEM, enumerate(items))) == [
+        (0, 0, 0, 6, 1),
+        (1, 1, 0, 13, 1),
+        (2, 2, 0, 1, 1),
+        (3, 3, 0, 3, 1),
+        (4, 1, 2, 12, 1),
+    ]
 
 
 def test_a_passage_is_found_at_the_end_of_a_long_text_in_another_layout(spark, benchmark):
-    text = f"{prose(0, 200_000)}\n{ITEMS[6].title().replace(' ', ' | ')}"
-    assert rows_of(find_overlaps(documents(spark, [text]), benchmark)) == [(0, 6, 200_000, 16)]
+    text = f"{'filler ' * 200_000}\n{ITEMS[6].title().replace(' ', ' | ')}"
+    assert listed(spark, [text], benchmark) == [(0, 6, 200_000, 16, 1)]
 
 
-def test_a_passage_of_repeated_items_is_credited_to_the_lowest(spark):
+def test_repeated_items_form_one_class_that_its_first_document_spells_out(spark):
     copies = table(spark, ITEM, [(item_id, ITEMS[5]) for item_id in (8, 5, 5, None)])
-    assert rows_of(find_overlaps(documents(spark, ITEMS), copies)) == [(5, 5, 0, 16)]
+    expected = [(*pair, 0, 16, 3) for pair in ((0, None), (0, 5), (0, 8), (1, 5))]
+    assert listed(spark, [ITEMS[5]] * 2, copies) == expected
 
 
 def test_a_passage_inside_different_items_is_credited_to_each(spark):
     shared = words("shared", 80)
     items = [(n, " ".join([*words(n, 20), *shared, *words(-n, 20)])) for n in (1, 2, 3)]
-    found = find_overlaps(documents(spark, [" ".join(shared[30:50])]), table(spark, ITEM, items))
-    assert rows_of(found) == [(0, item_id, 0, 16) for item_id in (1, 2, 3)]
+    found = listed(spark, [" ".join(shared[30:50])], table(spark, ITEM, items))
+    assert found == [(0, item_id, 0, 16, 3) for item_id in (1, 2, 3)]
 
 
-def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark):
+def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark, comparisons):
     def around_phrase(seed: object) -> str:
         return f"{prose((seed, 0), 12)} {prose('stock', 9)} {prose((seed, 1), 12)}"
 
     n = 300
     items = [around_phrase(("item", number)) for number in range(n)]
     rows = documents(spark, [*items[:5], *map(around_phrase, range(5, n))])
-    stocked = table(spark, ITEM, enumerate(items))
-    passages = decontamination._item_seeds(stocked, DEFAULT_SCHEME)
-    assert decontamination._alignments(rows, passages, DEFAULT_SCHEME).count() < n * n / 5
-    found = find_overlaps(rows, stocked).select("doc_id", "item_id")
-    assert rows_of(found) == [(number, number) for number in range(5)]
+    found = find_overlaps(rows, table(spark, ITEM, enumerate(items)))
+    assert comparisons[0] < n * n / 5
+    assert all_pairs(found) == [(number, number) for number in range(5)]
+
+
+def test_a_prompt_in_all_items_and_documents_is_one_class(spark, comparisons):
+    n, prompt = 300, prose("prompt", 16)
+    items = table(spark, ITEM, [(i, f"{prompt} {prose(('item', i), 20)}") for i in range(n)])
+    found = listed(spark, [f"{prompt} {prose(i, 20)}" for i in range(n)], items)
+    assert comparisons[0] < 20 * n
+    assert len(found) < 5 * n
+    whole_class = [row[:2] for row in found if row[4] == n]
+    assert whole_class == sorted({(0, i) for i in range(n)} | {(i, 0) for i in range(n)})
 
 
-def test_only_rows_with_a_contaminated_text_are_dropped(spark, benchmark):
-    clean = [(None, None), (None, prose(1)), (1, ""), (2, prose(2)), (2, prose(2)), (3, ITEMS[0])]
+def test_only_rows_with_a_telling_overlap_are_dropped(spark, benchmark):
+    clean = [(None, None), (None, prose(1)), (1, ""), (2, prose(2)), (2, prose(2))]
+    clean += [(3, f"{prose(3)} {ITEMS[0]}")]
     leaked = [(None, ITEMS[6]), (2, ITEMS[5]), (4, ITEMS[1]), (4, ITEMS[1])]
+    leaked += [(5, ITEMS[0]), (6, f"{prose(6)} {ITEMS[7]}")]
     rows = with_clashing_columns(table(spark, DOCUMENT, clean + leaked))
     kept = drop_contaminated(rows, with_clashing_columns(benchmark))
     assert kept.columns == rows.columns
@@ -96,5 +158,4 @@ def test_only_rows_with_a_contaminated_text_are_dropped(spark, benchmark):
 
 
 def test_empty_tables_overlap_nothing(spark, benchmark):
-    assert find_overlaps(documents(spark, []), benchmark).collect() == []
-    assert find_overlaps(documents(spark, ITEMS), table(spark, ITEM, [])).collect() == []
+    assert listed(spark, [], benchmark) == listed(spark, ITEMS, table(spark, ITEM, [])) == []

@@ -4,20 +4,37 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from geopanel.llm.html.extraction import (
-    TokenWeights,
-    best_region,
-    fit_weights,
-    label_by_markup,
-    with_main_text,
-)
+from geopanel.llm.html import extraction
+from geopanel.llm.html.extraction import TokenWeights, best_region, with_main_text
+from geopanel.llm.html.learning import fit_weights, label_by_markup
 from geopanel.llm.html.tokens import is_tag
+from geopanel.llm.tables import Corpus
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import in_order, rows_of, table
 
 PAGE = "page_id long, html string"
 MENU = "".join(f'<li><a href="/{word}">{word}</a></li>' for word in prose("menu", 8).split())
 ONE, TWO = prose(1, 40), prose(2, 40)
+BODY, TEXT = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>", f"Title\n{ONE}\n{TWO}"
+CHATTER = "".join(f"<p>{prose(('reader', n), 50)}</p>" for n in range(12))
+# Layouts whose names mislead, in favour of an element or against it.
+MISLEADING = {
+    f'<div class="content-sidebar-wrap"><article>{BODY}</article></div><div>© 2020 us</div>': TEXT,
+    f'<p>Skip to content</p><article class="post comments-open">{BODY}</article>': TEXT,
+    f'<p>Skip to content</p><div class="post comments-open">{BODY}</div>': TEXT,
+    f"<body><form><ul>{MENU}</ul><div>{BODY}</div></form></body>": TEXT,
+    f"<form><p>{ONE}</p><p>{TWO}</p></form><div>© 2020</div>": f"{ONE}\n{TWO}",
+    f'<article>{BODY}<section id="market-share"><p>It rose.</section>': f"{TEXT}\nIt rose.",
+    f'<article>{BODY}<section id="related-work"><h2>Work</h2><p>None.': f"{TEXT}\nWork\nNone.",
+    f'<article>{BODY}<div class="commentList">{CHATTER}</div></article>': TEXT,
+    f'<div class="page-menu-open"><div>{BODY}</div><div id="userComments">{CHATTER}': TEXT,
+    f'<main>{BODY}<div class="share"><p>Share this page</div><form><p>Join our list</form>': TEXT,
+    f"<div>{BODY}</div><aside><article><h1>Teaser</h1><p>{prose(3, 30)}</article></aside>": TEXT,
+    f'<article>{BODY}<pre>x <span class="comment"># why</span></pre>': f"{TEXT}\nx # why",
+    f'<div><header class="entry-header"><h1>On a b c d</h1></header>{ONE}': f"On a b c d\n{ONE}",
+    f"{prose(4, 30)}<article>{BODY}</article>{prose(5, 30)}": TEXT,
+    f"<footer><p>{ONE}</p></footer>": "",
+}
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -92,6 +109,44 @@ def test_labelled_pages_teach_where_a_site_ends_its_articles(spark):
         assert weights.extract(html) == "\n".join(lines)
 
 
+@pytest.fixture(scope="module")
+def corpus_weights(spark, corpus):
+    return fit_weights(label_by_markup(Corpus(spark, corpus).pages()))
+
+
+@pytest.mark.parametrize("html", MISLEADING, ids=range(len(MISLEADING)))
+def test_no_name_decides_alone_in_layouts_that_were_never_seen(corpus_weights, html):
+    assert TokenWeights().extract(html) == corpus_weights.extract(html) == MISLEADING[html]
+
+
+def test_it_takes_the_scan_to_find_the_text(corpus_weights, monkeypatch):
+    html = f"<div>{prose(3, 9)}</div><article>{BODY}</article><ul>{MENU}</ul>"
+    assert corpus_weights.extract(html) == TEXT
+    monkeypatch.setattr(extraction, "best_region", lambda scores: slice(None))
+    assert corpus_weights.extract(html).startswith(prose(3, 9))
+
+
+def test_labelled_pages_teach_new_names_and_overrule_known_ones(spark):
+    def page(n: int, layout: str) -> tuple[str, str]:
+        first, recipe, last = (prose((n, part), 30) for part in range(3))
+        inner = f'<div class="werbung">{prose(-n, 20)}</div><div class="menu"><p>{recipe}</div>'
+        body = f"<h1>Title</h1><p>{first}</p>{inner}<p>{last}</p>"
+        return layout.format(body), f"Title\n{first}\n{recipe}\n{last}"
+
+    layouts = ["<article>{}</article>", "<div><div>{}</div><div>© us</div></div>"]
+    labelled = table(spark, "html string, text string", map(page, range(60), layouts * 30))
+    html, text = page(99, f"<ul>{MENU}</ul><main><section>{{}}</section></main>")
+    assert TokenWeights().extract(html) != text
+    assert fit_weights(labelled).extract(html) == text
+    bounded = fit_weights(labelled, max_patterns=1)
+    assert len(bounded.learned) == 1 and bounded.extract(html) != text
+
+
+def test_only_articles_of_plain_prose_label_themselves(spark):
+    htmls = [f"<article>{BODY}</article>", f"<article>{BODY}<div>Buy</div></article>", BODY]
+    assert rows_of(label_by_markup(table(spark, PAGE, enumerate(htmls)))) == [(htmls[0], TEXT)]
+
+
 def test_odd_pages_keep_their_rows_and_columns(spark):
     long = [prose(line, 30) for line in range(5_000)]
     pages = [
