@@ -1,21 +1,31 @@
 """Streaming any number of queries past the cells of an index, each of which fits one task."""
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel.session import task_count
 
 VISITORS_AT_ONCE = 1_024
+# A cell holds one core's share of the rows, but no fewer rows and no more coordinates than these.
+MIN_CELL_ROWS = 4_096
+MAX_CELL_VALUES = 1 << 22
 
 Answer = Callable[[pa.Table], pa.Table]
 
 
+def rows_per_cell(spark: SparkSession, n_rows: int, n_dimensions: int) -> int:
+    """As many as keep all cores busy and fit a task. Every further cell costs copies of queries."""
+    n_tasks = min(task_count(spark), spark.sparkContext.defaultParallelism)
+    return min(max(MIN_CELL_ROWS, math.ceil(n_rows / n_tasks)), MAX_CELL_VALUES // n_dimensions + 1)
+
+
 def visit_cells(
     residents: DataFrame, visitors: DataFrame, open_cell: Callable[[pa.Table], Answer], schema: str
 ) -> DataFrame:

@@ -6,7 +6,6 @@ tree, and the anchors stream past it: first for their positives, in the slabs of
 and then for the negatives that these positives' scores call for.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,18 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geopanel.llm.cells import Answer, visit_cells
+from geopanel.llm.cells import Answer, rows_per_cell, visit_cells
 from geopanel.llm.matrices import as_matrix
 from geopanel.llm.negatives.rtree import NO_SCORE, RTree, Searches
 from geopanel.operators.ranking import latest_per_key, number_rows, top_k_per_key
 from geopanel.operators.skew import lookup_join
-from geopanel.session import task_count
 from geopanel.storage import as_written_table, checkpoint
 
-# A slab holds one core's share of the rows, but no fewer rows and no more coordinates than these.
-MIN_SLAB_ROWS = 4_096
-MAX_SLAB_VALUES = 1 << 22
-
 _MAX_SCORE = 1 << 62
 _FOUND = "anchor_id bigint, slot bigint, vec_id bigint, score bigint"
 
@@ -78,9 +72,7 @@ def hard_negatives(
     ).first()
     if greatest >= _MAX_SCORE:
         raise ValueError(f"At a scale of {mining.scale}, the scores do not fit whole numbers")
-    n_tasks = min(task_count(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism)
-    share = max(MIN_SLAB_ROWS, math.ceil(n_rows / n_tasks))
-    slab_rows = slab_rows or min(share, MAX_SLAB_VALUES // width + 1)
+    slab_rows = slab_rows or rows_per_cell(rows.sparkSession, n_rows, width)
 
     ordered = number_rows(rows.drop("own_score"), ["label", F.get("vector", 0), "vec_id"])
     slabs = ordered.selectExpr("*", f"(pos - 1) div {slab_rows} AS cell")

@@ -10,16 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopanel.llm.matrices import as_lists, as_matrix
-from geopanel.llm.neighbours.space import Space
+from geopanel.llm.cells import rows_per_cell
+from geopanel.llm.neighbours.space import Space, as_doubles
 from geopanel.llm.sampling import bounded_sample
-from geopanel.session import task_count
 from geopanel.storage import checkpoint
 
 FIT_ROWS = 20_000
-# A cell holds one task's share of the rows, but no fewer rows and no more coordinates than these.
-MIN_CELL_ROWS = 1_024
-MAX_CELL_VALUES = 1 << 21
 
 _MIN_FIT_ROWS_PER_LIST = 8
 
@@ -47,7 +43,10 @@ class Layout:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``rows`` of ``vec_id``, original ``vector``, rotated ``direction``, ``list`` and ``cell``."""
+    """``rows`` of ``vec_id``, ``vector``, ``list`` and ``cell``.
+
+    A vector is kept once and as it came. Rotating it in its cell costs less than moving it twice.
+    """
 
     rows: DataFrame
     space: Space
@@ -56,9 +55,9 @@ class VectorIndex:
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id`` and ``vector`` of the rows with an id and a finite ``embedding`` other than 0."""
-    rows = embeddings.selectExpr(
-        "bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector"
-    )
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = "embedding" if is_single else "CAST(embedding AS array<double>)"
+    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", f"{vector} AS vector")
     # NaN is the greatest number to Spark, so it fails the test for infinity too.
     largest = "greatest(array_max(vector), -array_min(vector))"
     return rows.where(
@@ -84,20 +83,18 @@ def build_index(
     n_rows, n_dimensions = vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
     sample = bounded_sample(vectors, "vec_id", fit_rows).toArrow().sort_by("vec_id")
     n_lists = n_lists or min(math.isqrt(n_rows), fit_rows // _MIN_FIT_ROWS_PER_LIST)
-    space = Space.fit(as_matrix(sample["vector"], n_dimensions), n_lists)
+    space = Space.fit(as_doubles(sample["vector"], n_dimensions), n_lists)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            directions = space.directions(as_matrix(batch["vector"], space.n_dimensions))
-            rotated = batch.append_column("direction", as_lists(directions))
-            yield rotated.append_column("list", pa.array(space.nearest_list(directions)))
+            directions = space.directions(as_doubles(batch["vector"], space.n_dimensions))
+            yield batch.append_column("list", pa.array(space.nearest_list(directions)))
 
-    schema = "vec_id bigint, vector array<double>, direction array<float>, list bigint"
-    filed = checkpoint(vectors.mapInArrow(file, schema))
+    filed = checkpoint(vectors.mapInArrow(file, f"{vectors.schema.toDDL()}, list bigint"))
     counts = dict(filed.groupBy("list").count().collect())
     sizes = np.array([counts.get(number, 0) for number in range(len(space.centroids))])
-    share = max(MIN_CELL_ROWS, n_rows // task_count(embeddings.sparkSession))
-    layout = Layout.of(sizes, cell_rows or min(share, MAX_CELL_VALUES // n_dimensions + 1))
+    cell_rows = cell_rows or rows_per_cell(embeddings.sparkSession, n_rows, n_dimensions)
+    layout = Layout.of(sizes, cell_rows)
 
     first, parts = (
         f"array({', '.join(f'{value}L' for value in values)})[int(list)]"

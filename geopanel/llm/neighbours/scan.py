@@ -7,6 +7,7 @@ partial distance is too large for that hypothesis is abandoned. Only pairs that
 scored, exactly and on the original vectors.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -15,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from geopanel.llm.matrices import as_lists, as_matrix
-from geopanel.llm.neighbours.space import Space, norms
+from geopanel.llm.matrices import as_lists
+from geopanel.llm.neighbours.space import Space, as_doubles, norms
 
 # Queries and candidates meet in tiles of at most this many rows a side.
 _TILE_ROWS = 256
@@ -56,6 +57,11 @@ class _Side(NamedTuple):
     norms: np.ndarray
     blocks: list[np.ndarray]
 
+    @classmethod
+    def of(cls, ids: pa.ChunkedArray, vectors: pa.ChunkedArray, space: Space, tests: Tests) -> Self:
+        matrix = as_doubles(vectors, space.n_dimensions)
+        return cls(ids.to_numpy(), matrix, norms(matrix), tests.blocks(space.directions(matrix)))
+
     def take(self, rows: np.ndarray) -> Self:
         blocks = [block[rows] for block in self.blocks]
         return type(self)(self.ids[rows], self.vectors[rows], self.norms[rows], blocks)
@@ -85,26 +91,40 @@ class Leaders:
         return pa.table(columns, ["query_id", "vec_ids", "scores"])
 
 
-def scan_cell(probes: pa.Table, cell: pa.Table, space: Space, tests: Tests, k: int) -> pa.Table:
-    """For each probe, the ``k`` best rows of ``cell`` in its ``lists`` that reach its ``floor``."""
-    asked = as_matrix(probes["vector"], space.n_dimensions)
-    query_blocks = tests.blocks(space.directions(asked))
-    queries = _Side(probes["query_id"].to_numpy(), asked, norms(asked), query_blocks)
-    stored = as_matrix(cell["vector"], space.n_dimensions)
-    member_blocks = tests.blocks(as_matrix(cell["direction"], space.n_dimensions))
-    members = _Side(cell["vec_id"].to_numpy(), stored, norms(stored), member_blocks)
-
-    floors, leaders = probes["floor"].to_numpy(), Leaders(len(probes), k)
-    for query_rows, member_rows in _tiles(probes, cell):
-        left, right = queries.take(query_rows), members.take(member_rows)
-        to_beat = np.maximum(floors[query_rows], leaders.scores[query_rows, -1])
-        with np.errstate(over="ignore"):
-            least_cosines = to_beat[:, None] / left.norms[:, None] / right.norms
-        i, j = surviving_pairs(left.blocks, right.blocks, least_cosines, tests)
-        scores = _row_products(left.vectors, i, right.vectors, j)
-        wins = (scores >= to_beat[i]) & (left.ids[i] != right.ids[j])
-        leaders.offer(query_rows[i[wins]], right.ids[j[wins]], scores[wins])
-    return leaders.as_table(queries.ids)
+class Cell:
+    """The lists of one cell, rotated and cut into tiles once for all queries that come."""
+
+    def __init__(self, rows: pa.Table, space: Space, tests: Tests) -> None:
+        self._space, self._tests = space, tests
+        self._tiles = defaultdict(list)
+        rows = rows.sort_by([("list", "ascending"), ("vec_id", "ascending")])
+        numbers, starts = np.unique(rows["list"].to_numpy(), return_index=True)
+        for number, start, stop in zip(numbers, starts, [*starts[1:], len(rows)]):
+            for first in range(start, stop, _TILE_ROWS):
+                tile = rows.slice(first, min(_TILE_ROWS, stop - first))
+                self._tiles[number].append(_Side.of(tile["vec_id"], tile["vector"], space, tests))
+
+    def scan(self, probes: pa.Table, k: int) -> pa.Table:
+        """For each probe, the ``k`` best rows in its ``lists`` that reach its ``floor``."""
+        queries = _Side.of(probes["query_id"], probes["vector"], self._space, self._tests)
+        floors, leaders = probes["floor"].to_numpy(), Leaders(len(probes), k)
+        for rows, right in self._meetings(probes["lists"].combine_chunks()):
+            left, to_beat = queries.take(rows), np.maximum(floors[rows], leaders.scores[rows, -1])
+            with np.errstate(over="ignore"):
+                least_cosines = to_beat[:, None] / left.norms[:, None] / right.norms
+            i, j = surviving_pairs(left.blocks, right.blocks, least_cosines, self._tests)
+            scores = _row_products(left.vectors, i, right.vectors, j)
+            wins = (scores >= to_beat[i]) & (left.ids[i] != right.ids[j])
+            leaders.offer(rows[i[wins]], right.ids[j[wins]], scores[wins])
+        return leaders.as_table(queries.ids)
+
+    def _meetings(self, wanted: pa.ListArray) -> Iterator[tuple[np.ndarray, _Side]]:
+        """Rows of queries, with a tile of a list that they all probe."""
+        askers, asked = pc.list_parent_indices(wanted).to_numpy(), wanted.flatten().to_numpy()
+        for number, tiles in self._tiles.items():
+            rows = askers[asked == number]
+            for first in range(0, len(rows), _TILE_ROWS):
+                yield from ((rows[first : first + _TILE_ROWS], tile) for tile in tiles)
 
 
 def surviving_pairs(
@@ -133,15 +153,3 @@ def _row_products(a: np.ndarray, i: np.ndarray, b: np.ndarray, j: np.ndarray) ->
         part = slice(start, start + step)
         products[part] = np.einsum("nd,nd->n", a.take(i[part], axis=0), b.take(j[part], axis=0))
     return products
-
-
-def _tiles(probes: pa.Table, cell: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows of queries, with rows of a list that they all probe."""
-    wanted = probes["lists"].combine_chunks()
-    askers, asked_lists = pc.list_parent_indices(wanted).to_numpy(), wanted.flatten().to_numpy()
-    lists, by_id = cell["list"].to_numpy(), cell["vec_id"].to_numpy().argsort(stable=True)
-    for number in np.unique(lists):
-        query_rows, member_rows = askers[asked_lists == number], by_id[lists[by_id] == number]
-        for left in range(0, len(query_rows), _TILE_ROWS):
-            for right in range(0, len(member_rows), _TILE_ROWS):
-                yield query_rows[left : left + _TILE_ROWS], member_rows[right : right + _TILE_ROWS]

@@ -1,25 +1,23 @@
 """Searching an index for any number of queries, and measuring how many lists that takes."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopanel.llm.matrices import as_matrix
+from geopanel.llm.cells import Answer, visit_cells
 from geopanel.llm.neighbours.index import Layout, VectorIndex, usable_vectors
-from geopanel.llm.neighbours.scan import Leaders, Tests, scan_cell
-from geopanel.llm.neighbours.space import ROWS_AT_ONCE, Space
+from geopanel.llm.neighbours.scan import Cell, Leaders, Tests
+from geopanel.llm.neighbours.space import ROWS_AT_ONCE, Space, as_doubles
 from geopanel.llm.sampling import bounded_sample
 from geopanel.operators.ranking import top_k_per_key
-from geopanel.operators.skew import HotKeys, spread
 from geopanel.storage import checkpoint
 
 TARGET_RECALL = 0.97
 CALIBRATION_QUERIES = 200
-# A cell that more queries visit is copied to several tasks.
-QUERIES_PER_TASK = 1_024
 
 _FOUND = "query_id bigint, vec_ids array<bigint>, scores array<double>"
 _VISITS = "array<struct<cell: bigint, lists: array<bigint>>>"
@@ -39,6 +37,7 @@ def nearest_neighbours(
     smaller id, and a row with the query's own id is no candidate. A query probes its ``n_probes``
     nearest lists, by default as many as ``probes_for_recall`` asks for, and more if these hold
     fewer than ``k`` candidates. Its nearest cell is scanned first, and sets the others a bar.
+    In each of these two scans, a row of the index is shuffled once however many queries come.
 
     Queries that an index would not take give no rows, nor does an empty index. Of queries with one
     id, that with the greatest vector counts. Other columns are ignored.
@@ -60,7 +59,7 @@ def nearest_neighbours(
         f"coalesce(get(scores, {k - 1}), {no_floor}) AS floor",
         "inline(slice(visits, 2, size(visits)))",
     )
-    return _ranked(first_found.union(_scan(checkpoint(others), index, tests, k)), k)
+    return _ranked(first_found.union(_scan(others, index, tests, k)), k)
 
 
 def probes_for_recall(
@@ -76,7 +75,7 @@ def probes_for_recall(
     """
     sample = bounded_sample(_distinct(queries), "query_id", max_queries).toArrow()
     ids = sample["query_id"].to_numpy()
-    vectors = as_matrix(sample["vector"], index.space.n_dimensions)
+    vectors = as_doubles(sample["vector"], index.space.n_dimensions)
     truth = F.broadcast(_ranked(_brute_force(index, ids, vectors, k), k))
     homes = index.rows.join(truth, "vec_id").select("query_id", "vec_id", "list").distinct()
     places = dict(zip(ids.tolist(), index.space.probe_order(vectors).argsort(axis=1)))
@@ -96,7 +95,7 @@ def _brute_force(index: VectorIndex, ids: np.ndarray, vectors: np.ndarray, k: in
         leaders = Leaders(len(ids), k)
         for block in _blocks(batches):
             candidates = block["vec_id"].to_numpy()
-            scores = vectors @ as_matrix(block["vector"], vectors.shape[1]).T
+            scores = vectors @ as_doubles(block["vector"], vectors.shape[1]).T
             scores[ids[:, None] == candidates] = -np.inf
             kth_here = np.sort(scores, axis=1)[:, -min(k, len(candidates))]
             i, j = np.nonzero(scores >= np.maximum(kth_here, leaders.scores[:, -1])[:, None])
@@ -128,23 +127,19 @@ def _with_visits(
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            orders = space.probe_order(as_matrix(block["vector"], space.n_dimensions))
+            orders = space.probe_order(as_doubles(block["vector"], space.n_dimensions))
             yield block.append_column("visits", pa.array(list(map(visits, orders)), visit_lists))
 
-    return queries.mapInArrow(route, f"query_id bigint, vector array<double>, visits {_VISITS}")
+    return queries.mapInArrow(route, f"{queries.schema.toDDL()}, visits {_VISITS}")
 
 
 def _scan(probes: DataFrame, index: VectorIndex, tests: Tests, k: int) -> DataFrame:
     space = index.space
 
-    def scan(task_probes: pa.Table, cell: pa.Table) -> pa.Table:
-        return scan_cell(task_probes, cell, space, tests, k)
+    def open_cell(rows: pa.Table) -> Answer:
+        return partial(Cell(rows, space, tests).scan, k=k)
 
-    crowded = HotKeys.of(probes, ["cell"], QUERIES_PER_TASK).pinned()
-    task = ["cell", "salt"]
-    asking = spread(crowded.split(probes, ["query_id"]), *task).groupBy(*task)
-    stored = spread(crowded.copy(index.rows), *task).groupBy(*task)
-    return asking.cogroup(stored).applyInArrow(scan, _FOUND)
+    return visit_cells(index.rows, probes, open_cell, _FOUND)
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:

@@ -4,6 +4,9 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
+
+from geopanel.llm.matrices import as_matrix
 
 _SEED = 7
 _KMEANS_STEPS = 10
@@ -57,3 +60,8 @@ class Space:
 def norms(vectors: np.ndarray) -> np.ndarray:
     """The lengths of the rows, without overflow and never quite 0."""
     return np.maximum(np.hypot.reduce(vectors, axis=1, initial=0), np.finfo(float).tiny)
+
+
+def as_doubles(vectors: pa.Array | pa.ChunkedArray, n_dimensions: int) -> np.ndarray:
+    """Stored vectors as the rows of a matrix in double precision."""
+    return as_matrix(vectors, n_dimensions).astype(float, copy=False)

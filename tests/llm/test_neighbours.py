@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from geopanel.llm import cells
 from geopanel.llm.neighbours import scan, search
 from geopanel.llm.neighbours.index import Layout, build_index
 from geopanel.llm.neighbours.search import nearest_neighbours, probes_for_recall
@@ -18,7 +19,7 @@ def embeddings(spark, vectors: dict):
 
 
 def test_clustered_vectors_of_many_lengths_need_few_lists(spark, monkeypatch):
-    monkeypatch.setattr(search, "QUERIES_PER_TASK", 10)
+    monkeypatch.setattr(cells, "VISITORS_AT_ONCE", 10)
     random = np.random.default_rng(1)
     points = random.normal(size=(30, 48)).repeat(60, axis=0) + random.normal(0, 0.6, (1_800, 48))
     vectors = dict(enumerate(points * random.uniform(0.7, 1.4, (1_800, 1))))
@@ -35,6 +36,24 @@ def test_clustered_vectors_of_many_lengths_need_few_lists(spark, monkeypatch):
         assert score == pytest.approx(vectors[query] @ vectors[other], rel=1e-12)
 
 
+@pytest.mark.parametrize("n_rows", [1_000, 8_000])
+def test_each_scan_receives_the_index_once_however_many_queries_come(spark, monkeypatch, n_rows):
+    received = spark.sparkContext.accumulator(0)
+
+    def counting_cell(rows, *settings):
+        received.add(len(rows))
+        return scan.Cell(rows, *settings)
+
+    monkeypatch.setattr(search, "Cell", counting_cell)
+    points = np.random.default_rng(4).normal(size=(n_rows, 8)).astype(np.float32)
+    rows = table(spark, "vec_id long, embedding array<float>", enumerate(points.tolist()))
+    found = nearest_neighbours(build_index(rows, cell_rows=500), rows, 1).toPandas()
+    assert received.value <= 2 * n_rows
+    left, right = (points[found[name]].astype(float) for name in ("query_id", "vec_id"))
+    np.testing.assert_allclose(found.score, (left * right).sum(axis=1), rtol=1e-12)
+    assert len(found) == n_rows
+
+
 def test_most_pairs_are_abandoned_early_and_hardly_any_wrongly():
     points = np.random.default_rng(2).normal(size=(600, 64)).astype(np.float32)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
