@@ -20,7 +20,11 @@ from pyspark.sql import functions as F
 from geopanel.llm.batches import map_texts, slices
 from geopanel.llm.logistic import SparseRows, fit_logistic, sigmoid
 from geopanel.llm.sampling import labelled_texts
-from geopanel.llm.toxicity.counterfactuals import IDENTITY_TERMS, swap_identities
+from geopanel.llm.toxicity.counterfactuals import (
+    IDENTITY_TERMS,
+    SENTENCES_PER_TERM,
+    swap_identities,
+)
 from geopanel.llm.toxicity.features import count_features
 
 THRESHOLD = 0.3
@@ -52,13 +56,14 @@ def fit_toxicity(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples: int = MAX_EXAMPLES,
     max_features: int = MAX_FEATURES,
+    sentences_per_term: int = SENTENCES_PER_TERM,
 ) -> ToxicityModel:
     """Fit on up to ``max_examples`` documents that have a ``label``: 1 for toxic, else 0.
 
     The objective is the mean log loss plus ``counterfactual_weight`` times the mean squared change
-    in log odds when identity terms are swapped. Spark picks the ``max_features`` features that go
-    most with toxicity, and only their counts are collected. Unless both labels occur there is
-    nothing to learn, and every text scores 0.
+    in log odds when identity terms are swapped, in up to ``sentences_per_term`` sentences for each
+    term. Spark picks the ``max_features`` features that go most with toxicity, and only their
+    counts are collected. Unless both labels occur nothing is learned, and every text scores 0.
     """
     examples = labelled_texts(documents, labels, max_examples)
     class_sizes = dict(examples.groupBy("label").count().collect())
@@ -67,7 +72,8 @@ def fit_toxicity(
     features = _telling_features(examples, class_sizes[1], class_sizes[0], max_features)
 
     labelled = _gather(examples, ["text"], features)
-    pairs = _gather(swap_identities(examples, identity_terms), ["sentence", "swapped"], features)
+    swaps = swap_identities(examples, identity_terms, sentences_per_term)
+    pairs = _gather(swaps, ["sentence", "swapped"], features)
     original, swapped = (_matrix(pairs[side], features) for side in ("sentence", "swapped"))
     pair_weight = counterfactual_weight * len(labelled) / max(1, len(pairs))
     is_word = np.arange(len(features) + 2) < len(features)

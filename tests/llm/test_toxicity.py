@@ -1,11 +1,13 @@
 """The toxicity classifier on made-up sentences, in which invented words stand for abuse."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from geopanel.llm.toxicity.classifier import THRESHOLD, drop_toxic, fit_toxicity, with_toxicity
 from geopanel.llm.toxicity.counterfactuals import swap_identities
 from geopanel.llm.toxicity.features import count_features
+from tests.llm import brute_force
 from tests.llm.support import DOCUMENT, LABEL, documents, prose, with_clashing_columns
 from tests.support import in_order, rows_of, table
 
@@ -61,6 +63,31 @@ def test_the_penalty_clears_neutral_mentions_and_still_catches_abuse(biased, mod
     assert min(scores(model, *(f"Those citizens are {word}." for word in ABUSE))) > THRESHOLD
 
 
+def test_scores_equal_those_of_a_dense_fit_of_the_same_objective(spark, losses):
+    chance, groups = np.random.default_rng(5), ["refugees", "citizens"]
+    labels = (chance.random(150) < 0.3).astype(int)
+    texts = [
+        f"{prose(n, 6)} {groups[int(chance.random() < 0.8 - 0.7 * label)]}"
+        f" {ABUSE[n % 3] if chance.random() < 0.05 + 0.7 * label else 'here'}"
+        f"{' pad' * 400 * (n % 9 == 0)}"
+        for n, label in enumerate(labels)
+    ]
+    tables = documents(spark, texts), table(spark, LABEL, enumerate(labels.tolist()))
+    model = fit_toxicity(*tables, identity_terms=[groups], max_features=30)
+    assert len(model.features) == 30
+
+    swapped = [text.replace(*(groups if groups[0] in text else groups[::-1])) for text in texts]
+    features = model.features.to_pylist()
+    design, other = (brute_force.toxicity_design(each, features) for each in (texts, swapped))
+    weights = brute_force.toxicity_weights(design, labels, design - other)
+    assert scores(model, *texts) == pytest.approx(1 / (1 + np.exp(-design @ weights)), abs=1e-3)
+
+
+def test_the_bound_on_swapped_sentences_is_a_parameter(biased, model):
+    assert swap_identities(biased[0], [("refugees", "citizens")], sentences_per_term=2).count() == 3
+    assert not np.allclose(fit_toxicity(*biased, sentences_per_term=1).weights, model.weights)
+
+
 def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
     long = "Those people are here. " * 20_000
     clean = [(None, None), (1, ""), (2, long), (3, prose("new")), (3, prose("new"))]
