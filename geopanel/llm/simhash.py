@@ -98,7 +98,8 @@ def ball_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     """Distinct ``src``, ``dst`` ids that connect exactly what all close pairs would connect.
 
     ``fingerprints`` holds distinct values of ``fingerprint``, each with an ``id``. A bucket returns
-    fewer links than it received rows, however densely they lie.
+    fewer links than it received rows, however densely they lie. One that a dense cluster overfills
+    is shared among several tasks, each of which unpacks its own part of the variants.
     """
     radius = math.ceil(max_distance / 2)
     n_variants = fingerprints.count() * sum(math.comb(64, flips) for flips in range(radius + 1))
@@ -109,14 +110,19 @@ def ball_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
         return _bucket_links(bucket, ball, max_distance)
 
     folded = " ^ ".join(f"(fingerprint >>> {shift})" for shift in range(0, 64, key_bits))
-    key_changes = ", ".join(f"{change}L" for change in ball)
-    sent = (
-        fingerprints.selectExpr("id", "fingerprint", f"({folded}) & {(1 << key_bits) - 1} AS home")
-        .selectExpr("*", f"explode(array({key_changes})) AS key_change")
-        .selectExpr("id", "fingerprint", "key_change", "home ^ key_change AS bucket")
-    )
-    links = spread(sent, "bucket").groupBy("bucket").applyInArrow(link, "src bigint, dst bigint")
-    return links.distinct()
+    home = f"({folded}) & {(1 << key_bits) - 1} AS home"
+    homes = fingerprints.selectExpr("id", "fingerprint", home)
+    changes = ", ".join(f"({change}L, {len(masks)})" for change, masks in ball.items())
+    each_change = f"inline(array({changes})) AS (key_change, n_masks)"
+    bucket = F.expr("home ^ key_change AS bucket")
+    n_parts = F.expr(f"ceil(sum(count * n_masks) / {2 * BUCKET_VARIANTS}) AS n_parts")
+    loads = homes.groupBy("home").count().selectExpr("*", each_change).groupBy(bucket).agg(n_parts)
+
+    sent = homes.selectExpr("*", each_change).select("id", "fingerprint", "key_change", bucket)
+    sent = lookup_join(sent, loads.where("n_parts > 1"), ["bucket"], by=["id"], how="left")
+    sent = sent.fillna(1, "n_parts").selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
+    parts = spread(sent, "bucket", "part").groupBy("bucket", "part")
+    return parts.applyInArrow(link, "src bigint, dst bigint").distinct()
 
 
 def _with_leaders(
@@ -175,11 +181,15 @@ def _bucket_links(bucket: pa.Table, ball: Mapping[int, np.ndarray], max_distance
     bucket = bucket.sort_by("id")
     ids, key_changes = bucket["id"].to_numpy().astype(np.int64), bucket["key_change"].to_numpy()
     prints = bucket["fingerprint"].to_numpy().view(np.uint64)
+    part, n_parts = bucket["part"][0].as_py(), bucket["n_parts"][0].as_py()
     variants, owners = [], []
     for key_change, masks in ball.items():
         senders = np.flatnonzero(key_changes == key_change).astype(np.int32)
-        variants.append((prints[senders, None] ^ masks).ravel())
-        owners.append(senders.repeat(len(masks)))
+        for some in np.array_split(senders, n_parts):
+            unpacked = (prints[some, None] ^ masks).ravel()
+            own = (unpacked * _SCRAMBLE >> 32) % n_parts == part if n_parts > 1 else slice(None)
+            variants.append(unpacked[own])
+            owners.append(some.repeat(len(masks))[own])
 
     left, right = _colliding_pairs(np.concatenate(variants), np.concatenate(owners), prints)
     close = np.bitwise_count(prints[left] ^ prints[right]) <= max_distance

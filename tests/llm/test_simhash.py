@@ -44,6 +44,21 @@ def test_a_dense_cluster_gives_a_few_links_per_fingerprint(spark):
     assert 1_999 <= links.count() < 5 * 2_000
 
 
+def test_a_bucket_that_a_cluster_overfills_is_shared_among_tasks(spark, monkeypatch):
+    pair_up = simhash._colliding_pairs
+
+    def bounded(variants, *others):
+        if len(variants) > 2.2 * 2_000:
+            raise MemoryError(f"{len(variants)} variants in one task")
+        return pair_up(variants, *others)
+
+    monkeypatch.setattr(simhash, "BUCKET_VARIANTS", 2_000)
+    monkeypatch.setattr(simhash, "_colliding_pairs", bounded)
+    prints = {n: sum((n >> bit & 1) << 7 * bit for bit in range(7)) for n in range(99)}
+    links = rows_of(ball_links(as_table(spark, prints)))
+    assert {lowest for _, lowest, _ in components(prints, links)} == {0}
+
+
 def test_groups_of_whole_texts(spark, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
     long = prose(0, 70_000)
