@@ -12,6 +12,7 @@ from geopanel.llm.pii.labelers import (
     by_gazetteer,
     by_prefix,
     by_regex,
+    by_word_before,
 )
 from geopanel.llm.pii.rules import Spans, cards, emails, ip_addresses, passes_luhn, phones
 
@@ -189,6 +190,7 @@ LEARNED_KINDS = (
             "regex": by_regex(r"\w+ \w\. \w+", r"(\w+)(?: \1)+"),
             "given names": by_gazetteer(_GIVEN_NAMES, part=slice(-1)),
             "family names": by_gazetteer(_FAMILY_NAMES, _NOT_PEOPLE),
+            "form of address": by_word_before("dear dr hello hi mr mrs ms prof thanks"),
             "context": by_context("dear dr mr mrs ms name patient prof said says signed wrote"),
         },
     ),

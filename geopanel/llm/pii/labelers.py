@@ -60,6 +60,11 @@ def by_context(cues: str, harmless: str = "") -> Labeler:
     return _by_words(cues, harmless, lambda mention: mention.before + mention.after)
 
 
+def by_word_before(cues: str) -> Labeler:
+    """Votes for a span that directly follows one of a list of words."""
+    return _by_words(cues, "", lambda mention: mention.before[-1:])
+
+
 def _by_words(
     in_favour: str, against: str, words_of: Callable[[Mention], Iterable[str]]
 ) -> Labeler:

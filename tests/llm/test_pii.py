@@ -26,6 +26,8 @@ MASKED = {
     "Pay by 4111 1111 1111 1111, or call +1 (202) 555-0143": "Pay by [CARD], or call [PHONE]",
     "From root@192.0.2.7 today": "From [EMAIL] today",
     "Dear John Smith, hello": "Dear [NAME], hello",
+    "Dear Priya Raman, hello": "Dear [NAME], hello",
+    "Mr. Kenji Watanabe said so": "Mr. [NAME] said so",
     "It was signed by Dr. Müller": "It was signed by Dr. [NAME]",
     "She lives at 12 Example Street now": "She lives at [ADDRESS] now",
     "My SSN is 123-45-6789.": "My SSN is [NATIONAL_ID].",
@@ -88,6 +90,17 @@ def test_labelers_that_know_different_sorts_of_personal_data_are_both_believed(c
     assert consensus.soft_labels.min() > THRESHOLD
 
 
+def test_soft_labels_equal_those_of_plain_expectation_maximisation():
+    random = np.random.default_rng(4)
+    rates = np.array([[[0.5, 0.4, 0.1], [0.3, 0.5, 0.2]] * 2, [[0.1, 0.2, 0.7], [0, 0.4, 0.6]] * 2])
+    draws = random.random((3_000, 4, 1)) > rates[random.binomial(1, 0.3, 3_000)].cumsum(axis=2)
+    votes = draws.sum(axis=2) - 1
+    patterns, firsts, counts = np.unique(votes, axis=0, return_index=True, return_counts=True)
+    # With so many candidates the prior no longer matters.
+    soft_labels = aggregate_votes(patterns, counts * 10**6).soft_labels
+    assert soft_labels == pytest.approx(brute_force.soft_labels(votes)[firsts], abs=1e-3)
+
+
 def test_a_labeler_that_is_outvoted_loses_trust(model):
     assert model.reliabilities["address"]["gazetteer"] > 0.9
     assert model.reliabilities["card_number"]["regex"] < model.reliabilities["card_number"]["check"]
