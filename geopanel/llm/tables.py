@@ -43,8 +43,12 @@ class Corpus:
         labels = self._read("labels", "doc_id", name).where(~is_held_out())
         return labels.select("doc_id", F.col(name).alias("label"))
 
+    def path(self, table: str) -> str:
+        """Where ``table`` is read from."""
+        return child_path(self.folder, f"{table}.parquet")
+
     def _read(self, table: str, *required: str) -> DataFrame:
-        rows = self.spark.read.parquet(child_path(self.folder, f"{table}.parquet"))
+        rows = self.spark.read.parquet(self.path(table))
         require_columns(rows, required, table)
         return rows
 

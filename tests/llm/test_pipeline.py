@@ -87,5 +87,25 @@ def test_a_run_resumes_after_its_last_complete_stage(spark, finished, tmp_path,
     assert calls == ["first", "second", "second"]
 
 
+@pytest.mark.parametrize(
+    ("changed", "first_redone"), [("documents", 0), ("labels", 0), ("benchmark", 2)]
+)
+def test_changed_input_is_never_served_from_a_stored_stage(
+    spark, tmp_path, monkeypatch, changed, first_redone
+):
+    calls, names = [], [name for name, _ in corpus_pipeline.STAGES]
+    stages = [(name, lambda _, docs, __, name=name: calls.append(name) or docs) for name in names]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    corpus, output = write_corpus(tmp_path, [(1, "a")], [(1, 0)], [(1, "b")]), tmp_path / "stages"
+    corpus_pipeline.run(spark, corpus, str(output))
+    manifest = "".join(part.read_text() for part in output.glob("toxicity/*/_inputs/*.json"))
+    assert "documents.parquet" in manifest and "labels.parquet" in manifest
+
+    path = tmp_path / f"{changed}.parquet"
+    pq.write_table(pq.read_table(path).take([0, 0]), path)
+    assert corpus_pipeline.run(spark, corpus, str(output)).count() == 1 + (changed == "documents")
+    assert calls == names + names[first_redone:]
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [], [])).collect() == []
