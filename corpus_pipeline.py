@@ -1,10 +1,13 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that its predecessor kept and the folder of the corpus
-tables. All but the last return the columns that they were given. Null, empty and very long texts,
-repeated rows and empty tables get the results that each stage's operator defines for them.
+tables. All but the last return the columns that they were given. Every stage works on whole
+texts of any length, is not confused by extra columns, and leaves an empty table empty.
 """
 
+from functools import partial
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,30 +17,47 @@ from geopanel.llm.decontamination import drop_contaminated
 from geopanel.llm.packing import cut_into_pieces, pack_pieces
 from geopanel.llm.pii.detection import fit_span_model, mask_personal_data
 from geopanel.llm.simhash import drop_near_duplicates
+from geopanel.llm.stored_stages import stored_stage
 from geopanel.llm.tables import Corpus
+from geopanel.llm.tokenization import default_vocabulary
 from geopanel.llm.toxicity.classifier import drop_toxic, fit_toxicity
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier fitted on the corpus's labels rejects. Without labels, all stays."""
+    """Drop what a classifier fitted on the corpus's labels rejects. Without labels, all stays.
+
+    A null or empty text counts as a short one without known words. Repeated rows share their fate,
+    a score right at the threshold is rejected, and nulls in other columns do not matter.
+    """
     limit_batch_bytes(spark)
     corpus = Corpus(spark, sf_dir)
     return drop_toxic(docs, fit_toxicity(corpus.documents(), corpus.training_labels("toxic")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each SimHash group. Null and empty texts form one group."""
+    """Keep the smallest id of each SimHash group. Null and empty texts form one group.
+
+    Of rows equal in id and text one stays, different texts under one id are judged one by one, and
+    rows with a null id all stay.
+    """
     limit_batch_bytes(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap a benchmark item. Null and empty texts stay."""
+    """Drop documents that overlap a benchmark item, in five words or in half of their own.
+
+    Null and empty texts stay. Each row is judged by its text, whether its id is null or repeated.
+    """
     return drop_contaminated(docs, Corpus(spark, sf_dir).benchmark())
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and keep every row. ``n_chars`` is counted anew where a text changed."""
+    """Mask personal data and keep every row. ``n_chars`` is counted anew where a text changed.
+
+    Null and empty texts stay as they are, repeated rows are masked alike, and overlapping spans
+    become one mark. Nulls in other columns do not matter.
+    """
     limit_batch_bytes(spark)
     return mask_personal_data(docs, fit_span_model(docs), length_column="n_chars")
 
@@ -45,7 +65,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece with its token ids, their checksum and its place in a sequence.
 
-    A null or empty text is one piece that holds the separator. Other columns are left behind.
+    A null or empty text is one piece that holds the separator. Repeated rows and null ids are
+    packed like any others. Other columns are left behind.
     """
     limit_batch_bytes(spark)
     return pack_pieces(cut_into_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
@@ -64,21 +85,26 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the documents in ``sf_dir``, and return the packed pieces.
 
     Each stage is stored as Parquet under its name in ``output``, by default a fresh shared folder,
-    and read back for the next. A run that stopped resumes after its last complete stage if it is
-    given the same ``output``; new input needs a new one. Nothing is overwritten.
+    and read back for the next. A run with the same ``output`` reuses a complete stage if none of
+    the files that it read has changed, and makes it anew otherwise. Nothing is overwritten.
     """
-    folder = storage.output_folder(spark, output)
-    docs = Corpus(spark, sf_dir).documents()
+    folder, corpus = storage.output_folder(spark, output), Corpus(spark, sf_dir)
+    docs, path = corpus.documents(), corpus.path("documents")
     for name, stage in STAGES:
-        attempts = storage.child_path(folder, name)
-        path = storage.finished_attempt(spark, attempts)
-        if path is None:
-            path = storage.new_attempt(attempts)
-            stage(spark, docs, sf_dir).write.parquet(path)
-            storage.put_marker(spark, path)
+        inputs = [path, *_side_inputs(corpus, name)]
+        build = partial(stage, spark, docs, sf_dir)
+        path = stored_stage(spark, storage.child_path(folder, name), inputs, build)
         docs = spark.read.parquet(path)
     return docs
 
 
+def _side_inputs(corpus: Corpus, stage: str) -> list[str]:
+    """What a stage reads besides the documents of its predecessor."""
+    if stage == "packing":
+        return [f"file:{Path(default_vocabulary()).absolute()}"]
+    tables = {"toxicity": ["labels"], "decontamination": ["benchmark"]}
+    return [corpus.path(table) for table in tables.get(stage, [])]
+
+
 if __name__ == "__main__":
     cli.main(queries={"run": run})
