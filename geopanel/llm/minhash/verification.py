@@ -4,16 +4,16 @@ Texts are compared in blocks of bounded size, and a block returns fewer links th
 
 1. Every text visits one block of one neighbourhood. That joins up groups of near copies of any
    size, and settles most neighbourhoods: their members have all met, or are all connected.
-2. In the others, members of different components still have to meet. A crowded one first sheds the
-   texts that have too many shingles to themselves, such as pages that share a long notice. The rest
-   meet block against block, except that its largest component is never compared with itself.
+2. In the others, members of different components still have to meet, block against block. In a
+   crowded one, the largest component is never compared with itself, nor are two texts that together
+   have too many shingles of their own, such as pages that only share a template.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.llm.batches import map_texts
@@ -28,6 +28,8 @@ BLOCK_SHINGLES = 1 << 19
 
 # One text in this many also visits a second block, which ties the blocks of a large group together.
 _ENVOY_ONE_IN = 16
+# The differences that a link tolerates are divided into this many grades.
+_GRADES = 32
 
 
 def verified_components(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -35,8 +37,8 @@ def verified_components(members: DataFrame, texts: DataFrame, similarity: Simila
 
     ``members`` holds ``pivot`` and ``id``, and ``texts`` each id's ``text`` and ``n_shingles``.
     """
-    share_of_block = f"greatest(n_shingles / {BLOCK_SHINGLES}, 1 / {BLOCK_TEXTS}) AS load"
-    members = checkpoint(members.join(texts.selectExpr("id", share_of_block), "id"))
+    load = f"greatest(n_shingles, {BLOCK_SHINGLES // BLOCK_TEXTS}) AS load"
+    members = checkpoint(members.join(texts.selectExpr("id", load), "id"))
     homes = checkpoint(_home_blocks(members))
     links = checkpoint(_links(_with_envoys(homes), ["pivot", "block"], texts, similarity))
     components = _components(texts, links)
@@ -45,11 +47,15 @@ def verified_components(members: DataFrame, texts: DataFrame, similarity: Simila
     unsettled = checkpoint(_unsettled(members.join(placed, "id")))
     if unsettled.isEmpty():
         return components
-    crowded = unsettled.where("total_load > 1").select("id", "component").distinct()
-    if not crowded.isEmpty():
-        hopeful = unsettled.join(_loners(crowded, texts, similarity), "id", "left_anti")
-        unsettled = checkpoint(_unsettled(hopeful.drop("total_load")))
-    more = checkpoint(_links(_tiles(unsettled), ["pivot", "low", "high"], texts, similarity))
+    crowded = unsettled.where("is_crowded").select("id", "component").distinct()
+    if crowded.isEmpty():
+        visits = unsettled.selectExpr("*", "0 AS low", "0 AS high")
+    else:
+        graded = unsettled.join(_grades(crowded, texts, similarity), "id", "left")
+        # A grade says nothing about partners that are in no crowd.
+        graded = graded.withColumn("grade", F.expr("if(is_crowded, grade, 0)"))
+        visits = _tiles(checkpoint(graded.where(F.col("grade") <= _GRADES)))
+    more = checkpoint(_links(visits, ["pivot", "low", "high"], texts, similarity))
     return components if more.isEmpty() else _components(texts, links.union(more))
 
 
@@ -60,7 +66,7 @@ def _components(texts: DataFrame, links: DataFrame) -> DataFrame:
 def _home_blocks(members: DataFrame) -> DataFrame:
     """Each text's lowest ``pivot``, and its ``block`` among the ``n_blocks`` of that pivot."""
     homes = members.groupBy("id", "load").agg(F.min("pivot").alias("pivot"))
-    sizes = homes.groupBy("pivot").agg(F.expr("ceil(sum(load)) AS n_blocks"))
+    sizes = homes.groupBy("pivot").agg(F.expr(f"ceil(sum(load) / {BLOCK_SHINGLES}) AS n_blocks"))
     sized = lookup_join(homes, sizes, ["pivot"], by=["id"])
     return sized.selectExpr("id", "pivot", "n_blocks", "pmod(xxhash64(id), n_blocks) AS block")
 
@@ -73,17 +79,22 @@ def _with_envoys(homes: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of neighbourhoods that may hide a further link, with their ``total_load``."""
+    """Members of neighbourhoods that may hide a further link. One ``is_crowded`` past a block."""
     members = checkpoint(members)
     summaries = members.groupBy("pivot").agg(
         F.expr("min(component) < max(component) AND min(home) < max(home) AS is_open"),
-        F.expr("sum(load) AS total_load"),
+        F.expr(f"sum(load) > {BLOCK_SHINGLES} AS is_crowded"),
     )
     return lookup_join(members, summaries.where("is_open").drop("is_open"), ["pivot"], by=["id"])
 
 
-def _loners(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids that have too few shingles in common with all other components together."""
+def _grades(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``id``'s ``grade``: how much of a link's tolerance its own shingles use up.
+
+    A shingle is a text's own if no other component has it. With ``a`` and ``b`` as their ratios of
+    own to other shingles, two texts of different components have a similarity of at most
+    1 / (1 + a + b). So they cannot link if their grades add up to more than there are.
+    """
 
     def shingles(batch: pa.Array) -> pa.Array:
         sets = [each.view(np.int64) for each in similarity.shingle_sets(batch)]
@@ -93,28 +104,38 @@ def _loners(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     suspects = texts.join(broadcast_if_small(crowded), "id")
     held = checkpoint(suspects.select("id", "component", shingle))
     owners = held.groupBy("shingle").agg(F.expr("min(component) < max(component) AS is_shared"))
-    has_enough = F.expr(f"100 * count_if(is_shared) >= {similarity.percent} * count(*) AS enough")
     judged = salted_join(held, owners.hint("merge"), ["shingle"], by=["id"])
-    return judged.groupBy("id").agg(has_enough).where("NOT enough").select("id")
+    used = f"count_if(NOT is_shared) * {similarity.percent * _GRADES}"
+    tolerated = f"greatest(1, count_if(is_shared) * {100 - similarity.percent})"
+    return judged.groupBy("id").agg(F.expr(f"{used} div {tolerated} AS grade"))
 
 
 def _tiles(members: DataFrame) -> DataFrame:
     """Each member once for every pair of blocks, ``low`` and ``high``, that it takes part in.
 
-    The largest component has the blocks from ``n_minor`` on, which meet only those before.
+    The largest component is one side and all others are another. Each side is laid out by grade and
+    cut into blocks, so all possible partners of a member lie in the first blocks of a side.
     """
     loads = members.groupBy("pivot", "component").agg(F.sum("load").alias("load"))
-    plans = loads.groupBy("pivot").agg(
-        F.expr("if(sum(load) > 1, max_by(component, load), NULL) AS major"),
-        F.expr("ceil(sum(load) - max(load)) AS n_minor"),
-        F.expr("if(sum(load) > 1, ceil(max(load)), 0) AS n_major"),
-    )
-    is_major = "component <=> major"
-    block = f"if({is_major}, n_minor + pmod(xxhash64(id), n_major), pmod(xxhash64(id), n_minor))"
-    others = f"explode(sequence(0, n_minor + if({is_major}, 0, n_major) - 1))"
+    majors = loads.groupBy("pivot").agg(F.max_by("component", "load").alias("major"))
+    sided = lookup_join(members, majors, ["pivot"], by=["id"])
+    sided = sided.withColumn("side", F.expr("int(is_crowded AND component = major)"))
+
+    def load_below(side: int, grade: int) -> Column:
+        return F.expr(f"sum(if(side = {side} AND grade < {grade}, load, 0))")
+
+    starts = (F.array(*(load_below(side, g) for g in range(_GRADES + 2))) for side in (0, 1))
+    layouts = sided.groupBy("pivot").agg(F.array(*starts).alias("starts"))
+
+    start, stop = "starts[side][int(grade)]", "starts[side][int(grade) + 1]"
+    own = f"({start} + pmod(xxhash64(id), {stop} - {start})) div {BLOCK_SHINGLES}"
+    reach = f"ceil(starts[other_side][{_GRADES + 1} - int(grade)] / {BLOCK_SHINGLES})"
     return (
-        lookup_join(members, plans, ["pivot"], by=["id"])
-        .selectExpr("id", "component", "pivot", f"{block} AS block", f"{others} AS other")
+        lookup_join(sided, layouts, ["pivot"], by=["id"])
+        .selectExpr("*", "explode(sequence(0, 1 - side)) AS other_side")
+        .where(f"{reach} > 0")
+        .selectExpr("*", f"2 * ({own}) + side AS block")
+        .selectExpr("*", f"explode(sequence(other_side, 2 * {reach} - 1, 2)) AS other")
         .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
     )
 

@@ -91,6 +91,28 @@ def test_large_groups_and_shared_notices_take_linear_work(spark, monkeypatch, vi
     assert sum(visits) < 3_500
 
 
+@pytest.mark.parametrize("with_bare_template", [False, True])
+def test_pages_that_only_share_a_template_are_not_all_compared(
+    spark, monkeypatch, visits, with_bare_template
+):
+    monkeypatch.setattr(verification, "BLOCK_TEXTS", 32)
+    template, n = numbered(-100, 0), 2_000
+    pages = [f"{template} {numbered(20 * i, 20 * i + 10 + i % 6)}" for i in range(n)]
+    groups = similar_groups(documents(spark, pages + [template] * with_bare_template), CLOSE)
+    assert groups.where("kept").count() == (1 if with_bare_template else n)
+    assert sum(visits) < 20 * n
+
+
+def test_a_stranger_in_a_crowd_still_meets_its_twin_outside(spark, monkeypatch):
+    monkeypatch.setattr(verification, "BLOCK_TEXTS", 4)
+    texts = [f"{numbered(-40, 0)} {numbered(50 * n, 50 * n + 40)}" for n in range(10)]
+    sized = [(n, len(text.split()) - 2, text) for n, text in enumerate([*texts, f"{texts[9]} end"])]
+    members = table(spark, "pivot long, id long", [*((0, n) for n in range(10)), (9, 9), (9, 10)])
+    known = table(spark, "id long, n_shingles long, text string", sized)
+    found = verification.verified_components(members, known, CLOSE)
+    assert rows_of(found.where("id <> component")) == [(10, 9)]
+
+
 def test_odd_rows(spark):
     long = numbered(0, 200_000)
     texts = [(1, None), (2, ""), (3, " "), (4, "A b"), (5, "a  B"), (5, "a  B"), (5, "other")]
