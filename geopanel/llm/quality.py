@@ -6,16 +6,18 @@ neither dictionary has seen. To use every label for both, each half of the examp
 of dictionaries that is calibrated on the other half, and a text gets the mean of both pairs.
 
 Texts are compressed in short chunks. A dictionary only helps until the text's own history takes
-over, so chunks make every part of a long text count alike.
+over, so chunks make every part of a long text count alike. The calibration also knows how much
+evidence the difference is. A short text stays near the share of good examples. What a text merely
+repeats has no say in the difference, and counts with a learned weight that is never positive.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,17 +28,18 @@ from geopanel.llm.sampling import labelled_texts
 
 MAX_EXAMPLES = 10_000
 DICTIONARY_BYTES = 256 << 10
-# A dictionary is trained on at most this many chunks, which bounds the text that is collected.
-DICTIONARY_CHUNKS = 16_000
+MAX_CHUNKS = 16_000
 CHUNK_BYTES = 256
 
 _LEVEL = 3
 # The lengths in bytes of a dictionary's segments and of the matches that choose them.
 _SEGMENT_BYTES, _MATCH_BYTES = 200, 8
-_MIN_TRAINING_BYTES = 16 * CHUNK_BYTES
-# A few bytes saved on a short text may be chance, so each text is averaged with this much of a
-# typical one.
-_TYPICAL_BYTES = 100
+# The least that zstandard's trainer accepts.
+_MIN_DICTIONARY_BYTES, _MIN_SAMPLES = 1_024, 8
+# A text of this many bytes is a quarter of the evidence that a long one is.
+_SHORT_BYTES = 50
+# Prose shrinks by less than this factor when it is compressed whole. More is repetition.
+_PROSE_RATIO = 4
 _CALIBRATION_PENALTY = 0.02
 
 
@@ -49,41 +52,41 @@ class Dictionaries:
 
     @classmethod
     def train(cls, bad_chunks: list[bytes], good_chunks: list[bytes], max_bytes: int) -> Self:
-        """Both get the size and form that the smaller class allows, or that alone would decide."""
+        """Both get the size that the smaller class can fill, or size alone would decide."""
         classes = bad_chunks, good_chunks
         available = min(sum(map(len, chunks)) for chunks in classes)
-        if available < _MIN_TRAINING_BYTES:
-            return cls(*(b"".join(chunks)[: min(available, max_bytes)] for chunks in classes))
-        size = min(available // 2, max_bytes)
-        settings = {"k": _SEGMENT_BYTES, "d": _MATCH_BYTES, "level": _LEVEL}
-        trained = (zstandard.train_dictionary(size, chunks, **settings) for chunks in classes)
-        return cls(*(dictionary.as_bytes() for dictionary in trained))
+        size = max(_MIN_DICTIONARY_BYTES, min(available // 2, max_bytes))
+        settings = {"k": _SEGMENT_BYTES, "d": _MATCH_BYTES, "level": _LEVEL, "split_point": 1.0}
+        samples = (chunks * math.ceil(_MIN_SAMPLES / len(chunks)) for chunks in classes)
+        return cls(*(zstandard.train_dictionary(size, s, **settings).as_bytes() for s in samples))
 
     def savings(self, texts: pa.Array) -> pa.Array:
-        """By how many bytes the good dictionary beats the bad one on each text."""
-        bad, good = _compressor(self.bad).compress, _compressor(self.good).compress
-
-        def saving(text: bytes) -> int:
-            chunks = (text[at : at + CHUNK_BYTES] for at in range(0, len(text), CHUNK_BYTES))
-            return sum(len(bad(chunk)) - len(good(chunk)) for chunk in chunks)
-
-        return pa.array(map(saving, as_utf8(texts)), pa.int64())
+        """By how many bytes for each of its own the good dictionary beats the bad one on a text."""
+        bad, good = _compressor(self.bad), _compressor(self.good)
+        savings = (
+            (_size_in_chunks(text, bad) - _size_in_chunks(text, good)) / max(1, len(text))
+            for text in as_utf8(texts)
+        )
+        return pa.array(savings, pa.float64())
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Pairs of dictionaries, and the log odds of good quality as a line over their mean saving."""
+    """Pairs of dictionaries, and how far a long text's mean saving moves the ``base`` log odds."""
 
     pairs: Sequence[Dictionaries]
-    typical_saving: float
-    slope: float
-    intercept: float
+    base: float
+    slope: float = 0.0
+    intercept: float = 0.0
+    repetition_cost: float = 0.0
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is good."""
         savings = np.mean([pair.savings(texts).to_numpy() for pair in self.pairs], axis=0)
-        excess = _excess(savings, pc.binary_length(texts).to_numpy(), self.typical_saving)
-        return pa.array(sigmoid(self.slope * excess + self.intercept))
+        evidence, novelty = _evidence(texts).to_numpy(), _novelty(texts).to_numpy()
+        line = self.slope * savings + self.intercept
+        log_odds = self.base + evidence * (novelty * line - (1 - novelty) * self.repetition_cost)
+        return pa.array(np.where(evidence > 0, sigmoid(log_odds), 0.0))
 
 
 def fit_quality(
@@ -91,35 +94,35 @@ def fit_quality(
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
     dictionary_bytes: int = DICTIONARY_BYTES,
+    max_chunks: int = MAX_CHUNKS,
 ) -> QualityModel:
     """Fit on up to ``max_examples`` documents that have a ``label``: 1 for good and 0 for bad.
 
-    With fewer than two distinct texts in a class, every text scores the share of good examples, or
-    1 without any.
+    A dictionary is trained on up to ``max_chunks`` chunks, drawn evenly from its examples, which
+    bounds the text that is collected. Blank examples teach nothing. With fewer than two distinct
+    texts in a class, every text scores the share of good examples, or 1 without any.
     """
     examples = labelled_texts(documents, labels, max_examples)
-    examples = examples.withColumn("draw", F.xxhash64("text"))
+    examples = examples.where(F.col("text").rlike(r"\S")).withColumn("draw", F.xxhash64("text"))
     draws = examples.select("label", "draw").collect()
     bad, good = (sorted(draw for label, draw in draws if label == wanted) for wanted in (0, 1))
     if min(len(bad), len(good)) < 2:
         with np.errstate(divide="ignore"):
             log_odds = np.log(len(good) / len(bad)) if bad else np.inf
-        return QualityModel([Dictionaries()], 0.0, 0.0, log_odds)
+        return QualityModel([Dictionaries()], log_odds)
 
     median = F.when(F.col("label") == 1, good[len(good) // 2]).otherwise(bad[len(bad) // 2])
     halves = examples.where(F.col("draw") < median), examples.where(F.col("draw") >= median)
-    pairs = [
-        Dictionaries.train(_some_chunks(half, 0), _some_chunks(half, 1), dictionary_bytes)
-        for half in halves
-    ]
+    chunks = ([_some_chunks(half, label, max_chunks) for label in (0, 1)] for half in halves)
+    pairs = [Dictionaries.train(*both, dictionary_bytes) for both in chunks]
     return _calibrated(pairs, unseen=halves[::-1])
 
 
 def with_quality(documents: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
     """Add the probability that each whole ``text`` is good, in place of any column ``name``.
 
-    The score depends on the text alone, so copies tie. A null or empty text is no evidence, and
-    scores like one with the typical saving. All rows and all other columns are kept as they are.
+    The score depends on the text alone, so copies tie. A null, empty or blank text has nothing
+    to train on, and scores 0. All rows and all other columns are kept as they are.
     """
     return documents.withColumn(name, map_texts("text", model.score, "double"))
 
@@ -133,7 +136,12 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     )
 
 
-def _some_chunks(examples: DataFrame, label: int) -> list[bytes]:
+def _size_in_chunks(text: bytes, compressor: zstandard.ZstdCompressor) -> int:
+    chunks = (text[at : at + CHUNK_BYTES] for at in range(0, len(text), CHUNK_BYTES))
+    return sum(map(len, map(compressor.compress, chunks)))
+
+
+def _some_chunks(examples: DataFrame, label: int, max_chunks: int) -> list[bytes]:
     chunks = (
         examples.where(F.col("label") == label)
         .selectExpr("draw", "CAST(text AS binary) AS data")
@@ -141,23 +149,38 @@ def _some_chunks(examples: DataFrame, label: int) -> list[bytes]:
         .selectExpr("xxhash64(draw, start) AS draw", f"substr(data, start, {CHUNK_BYTES}) AS chunk")
         .where("length(chunk) > 0")
     )
-    return [bytes(row.chunk) for row in chunks.orderBy("draw").limit(DICTIONARY_CHUNKS).collect()]
+    return [bytes(row.chunk) for row in chunks.orderBy("draw").limit(max_chunks).collect()]
 
 
-def _excess(savings: np.ndarray, lengths: np.ndarray, typical_saving: float) -> np.ndarray:
-    """How far the saving per byte lies above the typical one."""
-    return (savings - typical_saving * lengths) / (lengths + _TYPICAL_BYTES)
+def _evidence(texts: pa.Array) -> pa.Array:
+    """From 0 for a blank text towards 1 for a long one. Frame sizes alone sway the shortest."""
+    lengths = np.array([len(text.strip()) for text in as_utf8(texts)], float)
+    return pa.array((lengths / (lengths + _SHORT_BYTES)) ** 2)
+
+
+def _novelty(texts: pa.Array) -> pa.Array:
+    """The share of each text that is no repetition, which chunks alone would hide."""
+    compress = _compressor(b"").compress
+    shares = (_PROSE_RATIO * len(compress(text)) / max(1, len(text)) for text in as_utf8(texts))
+    return pa.array((min(1.0, share) for share in shares), pa.float64())
 
 
 def _calibrated(pairs: Sequence[Dictionaries], unseen: Sequence[DataFrame]) -> QualityModel:
     measured = []
     for pair, examples in zip(pairs, unseen):
-        saving = map_texts("text", pair.savings, "bigint")
-        measured += examples.select(saving, F.octet_length("text"), "label").collect()
-    savings, lengths, labels = np.array(sorted(measured), float).T
-    typical_saving = np.median(savings / np.maximum(lengths, 1))
-    excess = _excess(savings, lengths, typical_saving)
-    scale = excess.std() + 1e-6
-    features = SparseRows.of_dense(np.c_[excess / scale, np.ones(len(excess))])
-    slope, intercept = fit_logistic(features, labels, lambda line: _CALIBRATION_PENALTY * line)
-    return QualityModel(pairs, typical_saving, slope / scale, intercept)
+        measures = (map_texts("text", m, "double") for m in (pair.savings, _evidence, _novelty))
+        measured += examples.select(*measures, "label").collect()
+    savings, evidence, novelty, labels = np.array(sorted(measured), float).T
+    centre, scale = savings.mean(), savings.std() + 1e-6
+    terms = np.c_[novelty * (savings - centre) / scale, novelty, novelty - 1]
+    base = math.log(labels.mean() / (1 - labels.mean()))
+    slope, intercept, repetition_cost = fit_logistic(
+        SparseRows.of_dense(evidence[:, None] * terms),
+        labels,
+        lambda weights: _CALIBRATION_PENALTY * weights,
+        # Even where no label shows any, sheer repetition is not likelier good than bad.
+        lowest=np.array([-np.inf, -np.inf, max(0.0, base)]),
+        offset=base,
+    )
+    line = slope / scale, intercept - slope * centre / scale
+    return QualityModel(pairs, base, *line, repetition_cost)

@@ -179,11 +179,11 @@ def quality(text: str, model) -> float:
     for pair in model.pairs:
         chunks = re.findall(b"(?s).{1,256}", data)
         bad, good = (sum(size(chunk, each) for chunk in chunks) for each in (pair.bad, pair.good))
-        credited = (bad - good) * min(1, size(data, pair.good) / good)
-        savings.append(min(bad - good, credited) / len(data))
-    evidence = (1 + 50 / len(data.strip())) ** -2
+        savings.append((bad - good) / len(data))
+    evidence, new = (1 + 50 / len(data.strip())) ** -2, min(1, 4 * size(data, b"") / len(data))
     line = model.slope * np.mean(savings) + model.intercept
-    return 1 / (1 + math.exp(-model.base - evidence * line))
+    shift = np.average([line, -model.repetition_cost], weights=[new, 1 - new])
+    return 1 / (1 + math.exp(-model.base - evidence * shift))
 
 
 def toxicity_design(texts: list[str], features: list[str]) -> np.ndarray:

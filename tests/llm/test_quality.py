@@ -2,9 +2,11 @@
 
 import pyarrow as pa
 import pytest
+import zstandard
 
 from geopanel.llm.quality import fit_quality, with_quality
 from geopanel.llm.sampling import balanced_sample, bounded_sample, labelled_texts
+from tests.llm import brute_force
 from tests.llm.support import DOCUMENT, LABEL, documents, prose, with_clashing_columns, words
 from tests.support import rows_of, table
 
@@ -26,6 +28,31 @@ def test_unseen_texts_are_told_apart(model):
     assert max(model.score(pa.array(map(junk, range(500, 550)))).to_pylist()) < 0.1
 
 
+def test_scores_equal_a_plain_computation_with_zstandard(spark, model):
+    texts = [f"{prose(n, n)} {junk(n, 30 - n)}" for n in range(30)] + ["x", "é" * 300, junk(1, 2)]
+    scored = with_quality(documents(spark, texts), model)
+    expected = [brute_force.quality(text, model) for text in texts]
+    assert [score for _, _, score in rows_of(scored)] == pytest.approx(expected, rel=1e-9)
+
+
+def test_little_or_repeated_text_earns_no_high_score(model):
+    texts = [" \n", "x", f"{prose(900, 12)}\n" * 200]
+    blank, letter, repeated = model.score(pa.array(texts)).to_pylist()
+    assert blank == 0
+    assert letter == pytest.approx(2 / 3, abs=0.01)
+    assert repeated < 0.6
+
+
+def test_a_bound_on_the_chunks_binds_and_few_bytes_still_train(spark, losses):
+    rows = documents(spark, [*map(prose, range(20)), *map(junk, range(20))])
+    model = fit_quality(rows, table(spark, LABEL, enumerate([1] * 20 + [0] * 20)), max_chunks=3)
+    for pair in model.pairs:
+        assert zstandard.ZstdCompressionDict(pair.good).dict_id() != 0
+        assert len(pair.good) <= 1_024
+    good, bad = model.score(pa.array([prose(77), junk(77)])).to_pylist()
+    assert bad < 0.3 < 0.7 < good
+
+
 def test_scores_are_calibrated_where_the_labels_say_nothing(spark):
     labels = table(spark, LABEL, [(n, int(n % 4 > 0)) for n in range(600)])
     model = fit_quality(documents(spark, map(prose, range(600))), labels, dictionary_bytes=4_096)
@@ -41,7 +68,7 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
     scored = with_quality(rows, model)
     assert scored.columns == rows.columns
     null, empty, mostly_junk, good, copy = (row[1] for row in rows_of(scored["doc_id", "score"]))
-    assert 0 <= null == empty <= 1
+    assert null == empty == 0
     assert mostly_junk < 0.1 < 0.9 < good == copy
 
 
@@ -49,7 +76,7 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
 def test_too_few_examples_give_the_share_of_good_ones(spark, labels, share):
     rows = documents(spark, map(prose, range(len(labels))))
     model = fit_quality(rows, table(spark, LABEL, enumerate(labels)))
-    assert model.score(pa.array(["any text", ""])).to_pylist() == pytest.approx([share] * 2)
+    assert model.score(pa.array(["any text", ""])).to_pylist() == pytest.approx([share, 0])
     assert with_quality(rows, model).count() == len(labels)
 
 
