@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geopanel.operators.spatial.mean_distance import CELL_KM
 from geopanel.plans.defaults import MIN_CASES_FOR_RATES, NEARBY_KM, NEIGHBOUR_KM, TOP_K
 from geopanel.plans.places import load, reports, surroundings
 from geopanel.sources.tables import Inputs, RawTables
@@ -53,6 +54,11 @@ def place_distance_extremes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return surroundings.nearest_and_farthest(RawTables(spark, inputs).lookup("uid"))
 
 
+def place_mean_distance(spark: SparkSession, inputs: Inputs, cell_km: float = CELL_KM) -> DataFrame:
+    """How remote every place is from all others on average, to within a stated error."""
+    return surroundings.remoteness(RawTables(spark, inputs).lookup("uid"), cell_km)
+
+
 def place_nearby_exposure(
     spark: SparkSession, inputs: Inputs, max_km: int = NEARBY_KM
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.operators.spatial.extremes import distance_extremes
+from geopanel.operators.spatial.mean_distance import CELL_KM, mean_distances
 from geopanel.operators.spatial.nearest import nearest_neighbours
 from geopanel.operators.spatial.radius import radius_clusters, radius_pairs, radius_totals
 from geopanel.plans.cases.outcomes import infections_per_1000
@@ -38,6 +39,11 @@ def nearest_and_farthest(lookup: DataFrame) -> DataFrame:
     )
 
 
+def remoteness(lookup: DataFrame, cell_km: float = CELL_KM) -> DataFrame:
+    """Each located place's mean distance to all others, and how far off that can be."""
+    return mean_distances(place_points(lookup), cell_km).withColumnRenamed("id", "uid")
+
+
 def nearby_exposure(status: DataFrame, lookup: DataFrame, max_km: int = NEARBY_KM) -> DataFrame:
     """Count each place's nearby places, and pool the latest incidence of those that report.
 

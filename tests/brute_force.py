@@ -12,6 +12,13 @@ def distance_km(lat1: float, lon1: float, lat2: float, lon2: float) -> int:
     return int(6371 * 2 * math.atan2(math.dist(a, b), math.dist(a, [-x for x in b])))
 
 
+def mean_distances_km(positions: list) -> np.ndarray:
+    """Each position's mean distance to the others, not truncated."""
+    units = np.array([_unit_vector(*position) for position in positions])
+    apart, together = (np.linalg.norm(units[:, None] + sign * units, axis=2) for sign in (-1, 1))
+    return 6371 * 2 * np.arctan2(apart, together).sum(axis=1) / (len(units) - 1)
+
+
 def _unit_vector(lat: float, lon: float) -> list[float]:
     lat, lon = math.radians(lat), math.radians(lon)
     return [math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)]

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from geopanel.operators.spatial.mean_distance import CELL_KM
 from geopanel.plain_sql import statement
 from geopanel.plans.links.queries import link_pagerank
 from geopanel.plans.proximity.queries import country_centrality
@@ -75,3 +76,14 @@ def test_repeats_and_partitioning_do_not_move_a_large_place_count(spark):
         return rows_of(monthly_place_counts(totals).select("places_estimate"))
 
     assert estimates(1, 1) == estimates(3, 7) == [(pytest.approx(n, rel=0.05),)] * 2
+
+
+@for_queries("place_mean_distance")
+def test_place_mean_distance(result, duck):
+    valid = "lat BETWEEN -90 AND 90 AND long_ BETWEEN -180 AND 180"
+    places = duck.sql(f"SELECT uid, lat, long_ FROM place_lookup WHERE {valid} ORDER BY uid")
+    exact = brute_force.mean_distances_km([position for _, *position in places.fetchall()])
+    for row, place, truth in zip(rows_of(result), places.fetchall(), exact, strict=True):
+        uid, mean_km, error_km = row
+        assert uid == place[0]
+        assert abs(mean_km - truth) <= error_km < CELL_KM / 10

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from geopanel.operators import skew
-from geopanel.operators.spatial import extremes, patches
+from geopanel.operators.spatial import extremes, mean_distance, patches
 from geopanel.operators.spatial.extremes import distance_extremes
+from geopanel.operators.spatial.mean_distance import mean_distances
 from geopanel.operators.spatial.nearest import candidate_pairs, nearest_neighbours
 from geopanel.operators.spatial.radius import radius_clusters, radius_pairs, radius_totals
 from geopanel.operators.spatial.remoteness import distance_summary
@@ -212,3 +213,22 @@ def test_extremes_open_few_nodes_even_with_a_crowd_and_a_town(spark, monkeypatch
     draws = [f"{extent} * (pmod(xxhash64(id, {axis}), 20000) / 10000 - 1)" for axis in (1, 2)]
     distance_extremes(spark.range(n).selectExpr("id", f"{draws[0]} lat", f"2 * {draws[1]} lon"))
     assert sum(measured) < 400 * n
+
+
+@pytest.mark.parametrize(("cell_km", "widest_bound"), [(5_000, 700), (200, 10), (1, 0.2)])
+def test_mean_distances_lie_within_their_bounds(spark, cell_km, widest_bound):
+    antipodes = [(999 + i, -lat, lon - 180 * (-1) ** (lon < 0)) for i, lat, lon in VALID[:40]]
+    located = VALID + antipodes
+    found = rows_of(mean_distances(table(spark, POINT, located + INVALID), cell_km))
+    exact = brute_force.mean_distances_km([position for _, *position in located])
+    assert [row[0] for row in found] == [row[0] for row in located]
+    for (_, mean_km, error_km), truth in zip(found, exact):
+        assert abs(mean_km - truth) <= error_km < widest_bound
+
+
+def test_mean_distances_of_too_few_points_or_too_many_cells(spark, points, monkeypatch):
+    assert rows_of(mean_distances(table(spark, POINT, []))) == []
+    assert rows_of(mean_distances(table(spark, POINT, [(1, 0.0, 0.0)]))) == [(1, None, None)]
+    monkeypatch.setattr(mean_distance, "MAX_CELLS", 10)
+    with pytest.raises(ValueError, match="wider"):
+        mean_distances(points)
