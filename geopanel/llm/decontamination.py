@@ -88,8 +88,9 @@ class Overlaps(NamedTuple):
 
     def as_one_table(self) -> DataFrame:
         """The ``links``, but with each class's first document repeated for every member."""
-        first_id = F.min("doc_id").alias("first_id")
-        firsts = self.links.groupBy("item_class").agg(first_id)
+        if self.links.where("n_items > 1").isEmpty():
+            return self.links
+        firsts = self.links.groupBy("item_class").agg(F.min("doc_id").alias("first_id"))
         links = lookup_join(self.links, firsts, ["item_class"], by=["doc_id"])
         is_first = F.expr("doc_id <=> first_id")
         leading = links.where(is_first).drop("item_id")
@@ -128,7 +129,7 @@ def find_overlaps(
     samples = links.groupBy("item_class").agg(F.min("template").alias("template"))
     return Overlaps(
         links.select("doc_id", "item_id", "first_word", "matched_words", "n_items", "item_class"),
-        lookup_join(holders, samples, ["template"], by=["item_id"]).select("item_class", "item_id"),
+        salted_join(holders, samples, ["template"], by=["item_id"]).select("item_class", "item_id"),
     )
 
 
@@ -234,6 +235,7 @@ def _item_seeds(benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
         _seeds(items, "item_id", scheme, list(range(1, scheme.mask_words)), _BLANK)
         .where(f"span = least(n_words, {scheme.mask_words})")
         .selectExpr("item_id", "span", "seed", f"{_surroundings(scheme)} AS wanted", needed)
+        .distinct()
         .withColumn("passage", F.xxhash64("seed", "wanted", "needed"))
     )
 
