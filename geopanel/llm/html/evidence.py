@@ -7,9 +7,9 @@ holds paragraphs.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+import re
 
-from geopanel.llm.html.tokens import LINK_WORD, PROSE_TAGS, TEXT, WORD, Page
+from geopanel.llm.html.tokens import LINK_WORD, PROSE_TAGS, WORD, Element, Page
 
 # The features of elements that branch off the way to the article, the main element or the headline.
 BESIDE = frozenset(("beside article", "beside main", "beside headline"))
@@ -41,7 +41,8 @@ _PRIORS = {
     "header of content": 4,
     "has heading": 1,
     "has paragraphs": 1.5,
-    "mostly links": -2,
+    "list of links": -6,
+    "mostly nested articles": -12,
     "most of the prose": 3,
     "holds article": 14,
     "holds main": 14,
@@ -50,91 +51,138 @@ _PRIORS = {
     "beside main": -14,
     "beside headline": -9,
 }
+# A long known word that another is glued to, as in "commentlist".
+_LONG_NAMES = re.findall("[a-z]{6,}", " ".join(_NAMES_BY_WEIGHT.values()))
+_COMPOUND = re.compile(f"^({'|'.join(_LONG_NAMES)})[a-z]{{4,}}")
 _HEADER = frozenset(("tag header", "name header", "first header"))
 _CONTENT_NAMES = frozenset(f"name {word}" for word in _NAMES_BY_WEIGHT[2].split())
 _TELLING_CHILDREN = {"p": "has paragraphs", **{f"h{n}": "has heading" for n in range(1, 7)}}
-# The share of the prose that tells an article from a teaser, without and with a headline.
+# The share of the prose that tells an article from a teaser: without a headline, and with one if
+# its surroundings are doubtful.
 _MARKED_SHARE, _HEADLINED_SHARE = 1 / 3, 0.03
 # A headline's section is the smallest element around it with more than this share.
 _SECTION_SHARE = 1 / 4
+# However bad its names, an element's words count this much towards those shares.
+_LEAST_WORTH = 0.05
+_LINKS_IN_A_LIST = 3
 
 
 def prior(feature: str) -> float:
     """The weight of a feature that no labelled page has shown."""
+    if feature in _PRIORS:
+        return _PRIORS[feature]
     kind, _, word = feature.partition(" ")
-    if kind == "first":
-        return _FIRST_WORD * (_PRIORS.get(f"name {word}", 0) < 0)
-    return _PRIORS.get(feature, _OTHER_TAG * (kind == "tag"))
+    if kind not in ("name", "first"):
+        return _OTHER_TAG * (kind == "tag")
+    weight = _PRIORS.get("name " + _COMPOUND.sub(r"\1", word), 0)
+    return weight if kind == "name" else _FIRST_WORD * (weight < 0)
 
 
 def describe(page: Page) -> list[set[str]]:
     """The features of every element."""
-    features = [set(element.declared) for element in page.elements]
-    prose = page.totals((token, token.count) for token in page.tokens if token.feature == WORD)
-    links = page.totals((token, token.count) for token in page.tokens if token.feature == LINK_WORD)
-    headlines = page.totals((token, 1) for token in page.tokens if token.feature == "<h1>")
-    shares = _shares_of_prose(page)
-    for number, (name, parent, _) in enumerate(page.elements):
-        if name in _TELLING_CHILDREN and prose[number]:
-            features[parent].add(_TELLING_CHILDREN[name])
-        if links[number] > prose[number] and name != TEXT and name not in PROSE_TAGS:
-            features[number].add("mostly links")
-        if shares[number] > 2 / 3:
-            features[number].add("most of the prose")
-
-    if articles := _marked(page, "tag article", shares, headlines):
-        _add_places(page, features, "article", articles)
+    outline = _Outline(page)
+    if articles := outline.marked("tag article"):
+        outline.add_places("article", articles | outline.outer_headline(articles))
+        outline.add_nested_articles(articles)
     else:
-        _add_places(page, features, "main", _marked(page, "tag main", shares, headlines))
-        _add_places(page, features, "headline", _headline_sections(page, shares, headlines))
-    for own in features:
+        outline.add_places("main", outline.marked("tag main"))
+        outline.add_places("headline", outline.headline_sections())
+    for own in outline.features:
         if own & _HEADER and own & {"inside article", "inside main", *_CONTENT_NAMES}:
             own -= _HEADER
             own.add("header of content")
-    return features
-
-
-def _shares_of_prose(page: Page) -> list[float]:
-    """Each element's share of the prose. Words under doubtful names count less, headlines not."""
-
-    def discount(name: str, declared: Iterable[str]) -> float:
-        return (name != "h1") * math.exp(min(0, sum(map(prior, declared))) / 2)
-
-    worth = page.inherited([discount(name, declared) for name, _, declared in page.elements])
-    words = (token for token in page.tokens if token.feature == WORD)
-    masses = page.totals((token, token.count * worth[token.element]) for token in words)
-    return [mass / (masses[0] or 1) for mass in masses]
-
-
-def _marked(page: Page, tag: str, shares: Sequence[float], headlines: Sequence[int]) -> set[int]:
-    """The elements by which a page marks its content: the weightiest, and any nearly as weighty."""
-    claims = {
-        number: shares[number] + _SECTION_SHARE * bool(headlines[number])
-        for number, element in enumerate(page.elements)
-        if tag in element.declared
-        if shares[number] >= (_HEADLINED_SHARE if headlines[number] else _MARKED_SHARE)
-    }
-    bar = max(claims.values(), default=0) * 3 / 4
-    return {number for number, claim in claims.items() if claim >= bar}
-
-
-def _headline_sections(page: Page, shares: Sequence[float], headlines: Sequence[int]) -> set[int]:
-    around = {n for n, share in enumerate(shares) if headlines[n] and share > _SECTION_SHARE}
-    return around - {page.elements[number].parent for number in around}
-
-
-def _add_places(page: Page, features: list[set[str]], kind: str, cores: set[int]) -> None:
-    """Say of each element whether it holds one of ``cores``, lies inside one, or branches off."""
-    on_the_way, inside = set(), set(cores)
-    for number in cores:
-        while number not in on_the_way:
-            on_the_way.add(number)
-            number = page.elements[number].parent
-    for number, element in enumerate(page.elements):
-        if element.parent in inside:
-            inside.add(number)
-            features[number].add(f"inside {kind}")
-        elif number in on_the_way:
-            features[number].add(f"holds {kind}")
-        elif element.parent in on_the_way:
-            features[number].add(f"beside {kind}")
+    return outline.features
+
+
+class _Outline:
+    """The ``features`` of a page's elements so far, and what each element contains."""
+
+    def __init__(self, page: Page) -> None:
+        self.features = [set(element.declared) for element in page.elements]
+        self._page, self._parents = page, [element.parent for element in page.elements]
+        self._prose, self._linked, self._headlines, n_links = (
+            page.totals((token, token.count) for token in page.tokens if token.feature == feature)
+            for feature in (WORD, LINK_WORD, "<h1>", "<a>")
+        )
+        # In an element's share of the prose, words under doubtful names count less.
+        self._worth = page.inherited([_discount(element) for element in page.elements])
+        words = (token for token in page.tokens if token.feature == WORD)
+        masses = page.totals((token, token.count * self._worth[token.element]) for token in words)
+        self._shares = [mass / (masses[0] or 1) for mass in masses]
+
+        for n, (name, parent, _) in enumerate(page.elements):
+            if name in _TELLING_CHILDREN and self._prose[n]:
+                self.features[parent].add(_TELLING_CHILDREN[name])
+            if n_links[n] >= _LINKS_IN_A_LIST and name not in PROSE_TAGS and not self._headlines[n]:
+                if self._linked[n] > self._prose[n] and self._shares[n] <= _SECTION_SHARE:
+                    self.features[n].add("list of links")
+            if self._shares[n] > 2 / 3:
+                self.features[n].add("most of the prose")
+
+    def marked(self, tag: str) -> set[int]:
+        """The elements by which a page marks its content: the weightiest, and any near to it."""
+        claims = {
+            n: share + _SECTION_SHARE * bool(self._headlines[n])
+            for n, share in enumerate(self._shares)
+            if tag in self.features[n]
+            if share >= _MARKED_SHARE
+            or (self._headlines[n] and (share >= _HEADLINED_SHARE or self._worth[n] == 1))
+        }
+        bar = max(claims.values(), default=0) * 3 / 4
+        return {n for n, claim in claims.items() if claim >= bar}
+
+    def outer_headline(self, articles: set[int]) -> set[int]:
+        """The sibling just before an article without a headline, if that has one and no menu."""
+        first = min(articles)
+        before = [n for n in range(1, first) if self._parents[n] == self._parents[first]][-1:]
+        is_nested = self._page.elements[self._parents[first]].name not in ("", "body")
+        is_wanted = is_nested and not self._headlines[first]
+        return {n for n in before if is_wanted and self._headlines[n] and not self._linked[n]}
+
+    def headline_sections(self) -> set[int]:
+        """The smallest elements with a headline and much prose, but no undoubted whole page."""
+        around = {n for n, share in enumerate(self._shares) if share > _SECTION_SHARE}
+        around = {n for n in around if self._headlines[n]}
+        n_words = self._prose[0] + self._linked[0]
+        smallest = around - {self._parents[n] for n in around}
+        whole = {n for n in smallest if self._prose[n] + self._linked[n] == n_words}
+        return smallest - {n for n in whole if self._worth[n] == 1}
+
+    def add_places(self, kind: str, cores: set[int]) -> None:
+        """Say of each element whether it holds one of ``cores``, lies inside one, or branches off.
+
+        The names of one that holds them tell of the whole layout, and are features of their own.
+        """
+        on_the_way, inside = set(), set(cores)
+        for n in cores:
+            while n not in on_the_way:
+                on_the_way.add(n)
+                n = self._parents[n]
+        for n, parent in enumerate(self._parents):
+            if n in on_the_way:
+                renamed = (re.sub("^(name|first) ", "wrapper ", each) for each in self.features[n])
+                self.features[n] = {*renamed, f"holds {kind}"}
+            if parent in inside:
+                inside.add(n)
+                self.features[n].add(f"inside {kind}")
+            elif parent in on_the_way and n not in on_the_way:
+                self.features[n].add(f"beside {kind}")
+
+    def add_nested_articles(self, articles: set[int]) -> None:
+        """By the HTML standard, an article inside an article is a comment on it or the like."""
+        marks = {"tag article", "inside article"}
+        nested = {n for n, own in enumerate(self.features) if marks <= own} - articles
+        if not nested:
+            return
+        is_own = self._page.inherited([n not in nested for n in range(len(self.features))])
+        words = (token for token in self._page.tokens if token.feature == WORD)
+        own_prose = self._page.totals((t, t.count * is_own[t.element]) for t in words)
+        for n, own in enumerate(self.features):
+            is_minor = own_prose[n] < self._prose[n] / 4 and 2 * own_prose[n] < own_prose[0]
+            if "inside article" in own and is_minor and not self._headlines[n]:
+                own.add("mostly nested articles")
+
+
+def _discount(element: Element) -> float:
+    log_odds = min(0, sum(map(prior, element.declared)))
+    return (element.name != "h1") * max(_LEAST_WORTH, math.exp(log_odds / 2))

@@ -31,7 +31,12 @@ _PRIOR_OF_WORDS = {WORD: 0.9, LINK_WORD: 0.15}
 _PRIOR_OF_PROSE_TAGS, _PRIOR_OF_OTHER_TAGS = 0.9, 0.1
 _PRIOR_TOKENS = 20
 # Where a page itself marks its content, a tag is weaker evidence that the content ends.
-_TAG_COSTS = {"inside article": 0.02, "inside main": 0.2}
+_TAG_COSTS = {
+    "holds article": 0.02,
+    "inside article": 0.02,
+    "inside headline": 0.1,
+    "inside main": 0.2,
+}
 # Below these log odds an element is no main text, even on a page that has nothing else.
 _HOPELESS = -2.0
 

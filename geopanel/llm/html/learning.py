@@ -63,7 +63,7 @@ def _marked_text(page: Page) -> str:
     inside = {number for number, own in enumerate(describe(page)) if "inside article" in own}
     parts = (page.elements[number] for number in inside)
     is_plain = all((e.name in PROSE_TAGS or e.name == TEXT) and len(e.declared) == 1 for e in parts)
-    return as_text(token for token in page.tokens if token.element in inside) if is_plain else ""
+    return as_text(t for t in page.tokens if t.element in inside or not t.count) if is_plain else ""
 
 
 def _agreements(tokens: list[Token], text: str) -> list[float]:

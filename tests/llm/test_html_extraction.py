@@ -17,7 +17,7 @@ MENU = "".join(f'<li><a href="/{word}">{word}</a></li>' for word in prose("menu"
 ONE, TWO = prose(1, 40), prose(2, 40)
 BODY, TEXT = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>", f"Title\n{ONE}\n{TWO}"
 CHATTER = "".join(f"<p>{prose(('reader', n), 50)}</p>" for n in range(12))
-# Layouts whose names mislead, in favour of an element or against it.
+# Layouts whose names or structure mislead, in favour of an element or against it.
 MISLEADING = {
     f'<div class="content-sidebar-wrap"><article>{BODY}</article></div><div>© 2020 us</div>': TEXT,
     f'<p>Skip to content</p><article class="post comments-open">{BODY}</article>': TEXT,
@@ -34,6 +34,14 @@ MISLEADING = {
     f'<div><header class="entry-header"><h1>On a b c d</h1></header>{ONE}': f"On a b c d\n{ONE}",
     f"{prose(4, 30)}<article>{BODY}</article>{prose(5, 30)}": TEXT,
     f"<footer><p>{ONE}</p></footer>": "",
+    f'<div class="nav-open footer-fixed"><ul>{MENU}</ul><div>{BODY}</div></div><p>Top': TEXT,
+    f"<main><h1>Title</h1><article><p>{ONE}</p><p>{TWO}</p></article></main>": TEXT,
+    f"<header><h1>Site</h1></header><article><p>{ONE}</p></article>": ONE,
+    f"<ul>{MENU}</ul><div><div><h1>Title</h1></div><div><p>{ONE}<p>{TWO}</div></div>": TEXT,
+    f"<article>{BODY}<section><h2>Said</h2>{f'<article>{prose(6, 30)}</article>' * 5}": TEXT,
+    f'<article>{BODY}<ol class="commentlist">{CHATTER}</ol></article>': TEXT,
+    f'<article>{BODY}<div class="commentary"><p>So it is.</div></article>': f"{TEXT}\nSo it is.",
+    f"<article>{BODY}<div><h3>More</h3><ul>{MENU}</ul></div></article>": TEXT,
 }
 
 
