@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 def filled_forward(values: Column, start: int) -> Column:
     """The array with every null replaced by the last value before it, or by ``start``."""
     filled = F.reverse(_folded_from_here(F.reverse(values), F.coalesce))
-    return F.transform(filled, lambda value: F.coalesce(value, F.lit(start)))
+    started = F.transform(filled, lambda value: F.coalesce(value, F.lit(start)))
+    return F.when(F.exists(values, F.isnull), started).otherwise(values)
 
 
 def least_from_here(values: Column) -> Column:
-    """The array with every value lowered to the least of itself and all later ones."""
-    return _folded_from_here(values, F.least)
+    """An array without nulls, with each value lowered to the least of itself and all later ones."""
+    never_falls = F.sort_array(values) == values
+    return F.when(never_falls, values).otherwise(_folded_from_here(values, F.least))
 
 
 def _folded_from_here(values: Column, combine: Callable[..., Column]) -> Column:

@@ -27,7 +27,7 @@ _LOSS_STEPS = (
         "fall": "variance_power - 1",
     },
     {
-        "expected": "exp(rise * log_mean)",
+        "expected": "if(rise = link_power AND rise <> 0, held, exp(rise * log_mean))",
         "observed": "if(fall = 0, label, label * exp(-fall * log_mean))",
     },
     {"held_slope": "(expected - observed) * rate", "information": "expected * rate * rate"},

@@ -33,7 +33,7 @@ def distance_summary(points: DataFrame, points_per_block: int = POINTS_PER_BLOCK
     the distinct positions. Each unordered pair of them is measured once, and none becomes a row:
     the positions are hashed into blocks, and a task reduces two blocks to one partial result for
     each of their positions. Meant for countries rather than addresses; for those,
-    ``distance_extremes`` and ``mean_distances`` take time in proportion to the points.
+    ``distance_extremes`` and ``mean_distances`` grow little faster than the points.
     """
     points = checkpoint(valid_points(points).select("id", *_POSITION))
     positions = checkpoint(
