@@ -47,13 +47,10 @@ def verified_components(members: DataFrame, texts: DataFrame, similarity: Simila
     unsettled = checkpoint(_unsettled(members.join(placed, "id")))
     if unsettled.isEmpty():
         return components
-    crowded = unsettled.where("is_crowded").select("id", "component").distinct()
-    if crowded.isEmpty():
+    if unsettled.where("is_crowded").isEmpty():
         visits = unsettled.selectExpr("*", "0 AS low", "0 AS high")
     else:
-        graded = unsettled.join(_grades(crowded, texts, similarity), "id", "left")
-        # A grade says nothing about partners that are in no crowd.
-        graded = graded.withColumn("grade", F.expr("if(is_crowded, grade, 0)"))
+        graded = _with_grades(unsettled, texts, similarity)
         visits = _tiles(checkpoint(graded.where(F.col("grade") <= _GRADES)))
     more = checkpoint(_links(visits, ["pivot", "low", "high"], texts, similarity))
     return components if more.isEmpty() else _components(texts, links.union(more))
@@ -88,7 +85,20 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return lookup_join(members, summaries.where("is_open").drop("is_open"), ["pivot"], by=["id"])
 
 
-def _grades(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_grades(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Grade all members of the neighbourhoods that touch a crowd, and give the others grade 0.
+
+    A grade only holds against texts that were graded along with it.
+    """
+    in_crowds = members.join(members.where("is_crowded").select("id"), "id", "left_semi")
+    touched = in_crowds.selectExpr("pivot", "true AS is_graded").distinct()
+    marked = lookup_join(members, touched, ["pivot"], by=["id"], how="left")
+    chosen = marked.where("is_graded").select("id", "component").distinct()
+    graded = marked.join(_grades(chosen, texts, similarity), "id", "left")
+    return graded.withColumn("grade", F.expr("if(is_graded, grade, 0)"))
+
+
+def _grades(chosen: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``id``'s ``grade``: how much of a link's tolerance its own shingles use up.
 
     A shingle is a text's own if no other component has it. With ``a`` and ``b`` as their ratios of
@@ -101,7 +111,7 @@ def _grades(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         return pa.array(sets, pa.list_(pa.int64()))
 
     shingle = F.explode(map_texts("text", shingles, "array<bigint>")).alias("shingle")
-    suspects = texts.join(broadcast_if_small(crowded), "id")
+    suspects = texts.join(broadcast_if_small(chosen), "id")
     held = checkpoint(suspects.select("id", "component", shingle))
     owners = held.groupBy("shingle").agg(F.expr("min(component) < max(component) AS is_shared"))
     judged = salted_join(held, owners.hint("merge"), ["shingle"], by=["id"])
