@@ -92,7 +92,7 @@ def _with_grades(members: DataFrame, texts: DataFrame, similarity: Similarity) -
     """
     in_crowds = members.join(members.where("is_crowded").select("id"), "id", "left_semi")
     touched = in_crowds.selectExpr("pivot", "true AS is_graded").distinct()
-    marked = lookup_join(members, touched, ["pivot"], by=["id"], how="left")
+    marked = checkpoint(lookup_join(members, touched, ["pivot"], by=["id"], how="left"))
     chosen = marked.where("is_graded").select("id", "component").distinct()
     graded = marked.join(_grades(chosen, texts, similarity), "id", "left")
     return graded.withColumn("grade", F.expr("if(is_graded, grade, 0)"))
@@ -129,7 +129,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     loads = members.groupBy("pivot", "component").agg(F.sum("load").alias("load"))
     majors = loads.groupBy("pivot").agg(F.max_by("component", "load").alias("major"))
     sided = lookup_join(members, majors, ["pivot"], by=["id"])
-    sided = sided.withColumn("side", F.expr("int(is_crowded AND component = major)"))
+    sided = checkpoint(sided.withColumn("side", F.expr("int(is_crowded AND component = major)")))
 
     def load_below(side: int, grade: int) -> Column:
         return F.expr(f"sum(if(side = {side} AND grade < {grade}, load, 0))")
