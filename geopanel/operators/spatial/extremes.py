@@ -1,16 +1,17 @@
 """Every point's nearest and farthest other point on the globe, by branch and bound.
 
-The points are sorted along a space-filling curve. Runs of them form the nodes of a tree, each with
-a bounding box in three dimensions and its point of lowest id as a witness. A search descends one
-level at a time. A witness shows what the search can achieve, a box bounds what it could, and only
-nodes whose bound is as good as the best witness are opened. The farthest point is the one nearest
-to the antipode, so both searches are the same.
+The points to be found are sorted along a space-filling curve. Runs of them form the nodes of a
+tree, each with a bounding box in three dimensions and its point of lowest id as a witness. A search
+descends one level at a time. A witness shows what the search can achieve, a box bounds what it
+could, and only nodes whose bound is as good as the best witness are opened. The farthest point is
+the one nearest to the antipode, so both searches are the same.
 
 Bounds and witnesses compare by whole kilometres and then by id. So a crowd at one distance, such as
 a third of all points at one address, costs no more than a single point.
 """
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,19 +40,44 @@ def distance_extremes(points: DataFrame, fan_out: int = FAN_OUT) -> DataFrame:
     id. All four are null for a point without any other. The results are exact, and a point measures
     some dozens of nodes on each level of the tree.
     """
+    ordered = _along_curve(points)
+    return _search(ordered, ordered, {"nearest": _NEAREST, "farthest": _FARTHEST}, fan_out)
+
+
+def nearest_sites(points: DataFrame, sites: DataFrame, fan_out: int = FAN_OUT) -> DataFrame:
+    """Each valid point's ``id`` with the ``nearest_id`` among ``sites``, and its ``nearest_km``.
+
+    This joins two tables of any size without a radius. Ids must be unique in each, and a site with
+    the point's own id is no candidate. Distances and ties are as in ``distance_extremes``, and both
+    columns are null if there is no valid candidate.
+    """
+    return _search(_placed(points), _along_curve(sites), {"nearest": _NEAREST}, fan_out)
+
+
+def _placed(points: DataFrame) -> DataFrame:
+    located = valid_points(points).select("id", "lat", "lon")
+    return located.withColumns(cartesian_km(F.col("lat"), F.col("lon")))
+
+
+def _along_curve(points: DataFrame) -> DataFrame:
+    return number_rows(checkpoint(_with_curve_code(_placed(points))), ["code", "id"])
+
+
+def _search(
+    origins: DataFrame, ordered: DataFrame, signs: Mapping[str, int], fan_out: int
+) -> DataFrame:
+    """Each origin's ``id``, with ``<name>_id`` and ``<name>_km`` of its best point by each sign."""
     if fan_out < 2:
         raise ValueError("A node needs room for at least two children")
-    placed = valid_points(points).select("id", "lat", "lon")
-    placed = placed.withColumns(cartesian_km(F.col("lat"), F.col("lon")))
-    ordered = number_rows(checkpoint(_with_curve_code(placed)), ["code", "id"])
     n_points = ordered.count()
     spans = [1]
     while spans[-1] * fan_out < n_points:
         spans.append(spans[-1] * fan_out)
     nodes = checkpoint(_nodes(ordered, spans, fan_out))
 
-    frontier = skew.spread(_searches(ordered, spans[-1] * fan_out), "id")
-    for span in reversed(spans):
+    id_type = ordered.schema["id"].dataType.simpleString()
+    frontier = skew.spread(_searches(origins, list(signs.values()), id_type), "id")
+    for span in reversed(spans if n_points else []):
         level = nodes.where(F.col("span") == span)
         if n_points / span <= skew.BROADCAST_ROWS:
             opened = frontier.join(F.broadcast(level), "parent")
@@ -63,7 +89,8 @@ def distance_extremes(points: DataFrame, fan_out: int = FAN_OUT) -> DataFrame:
         best = f"min(if(sign = {sign}, best, NULL))"
         return [F.expr(f"{best}.id AS {name}_id"), F.expr(f"abs({best}.km) AS {name}_km")]
 
-    return frontier.groupBy("id").agg(*answer(_NEAREST, "nearest"), *answer(_FARTHEST, "farthest"))
+    answers = (column for name, sign in signs.items() for column in answer(sign, name))
+    return frontier.groupBy("id").agg(*answers)
 
 
 def _with_curve_code(placed: DataFrame) -> DataFrame:
@@ -90,18 +117,19 @@ def _nodes(ordered: DataFrame, spans: list[int], fan_out: int) -> DataFrame:
     ).withColumn("parent", F.expr(f"node div {fan_out}"))
 
 
-def _searches(ordered: DataFrame, root_span: int) -> DataFrame:
-    """Two searches for each point, at the root. ``x``, ``y`` and ``z`` are what they approach."""
-    id_type = ordered.schema["id"].dataType.simpleString()
-    return ordered.withColumn("sign", F.explode(F.lit([_NEAREST, _FARTHEST]))).selectExpr(
+def _searches(origins: DataFrame, signs: list[int], id_type: str) -> DataFrame:
+    """A search for each origin and sign, at the root. It approaches ``x``, ``y`` and ``z``."""
+    searches = origins.withColumn("sign", F.explode(F.lit(signs))).selectExpr(
         "id",
         "lat",
         "lon",
         "sign",
         *(f"sign * {axis} AS {axis}" for axis in _AXES),
         f"CAST(NULL AS struct<km: int, id: {id_type}>) AS best",
-        f"(pos - 1) div {root_span} AS parent",
+        "0L AS parent",
     )
+    # Spark would otherwise fold the constant key away and plan the first join as a nested loop.
+    return checkpoint(searches)
 
 
 def _promising(opened: DataFrame) -> DataFrame:

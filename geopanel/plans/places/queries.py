@@ -54,6 +54,13 @@ def place_distance_extremes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return surroundings.nearest_and_farthest(RawTables(spark, inputs).lookup("uid"))
 
 
+def place_nearest_reporter(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Every place's nearest place with a known incidence, which shows the map's blind spots."""
+    tables = RawTables(spark, inputs)
+    lookup = tables.lookup("uid")
+    return surroundings.nearest_reporters(reports.latest_status(tables.reports(), lookup), lookup)
+
+
 def place_mean_distance(spark: SparkSession, inputs: Inputs, cell_km: float = CELL_KM) -> DataFrame:
     """How remote every place is from all others on average, to within a stated error."""
     return surroundings.remoteness(RawTables(spark, inputs).lookup("uid"), cell_km)

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopanel.operators.spatial.extremes import distance_extremes
+from geopanel.operators.skew import lookup_join
+from geopanel.operators.spatial.extremes import distance_extremes, nearest_sites
 from geopanel.operators.spatial.mean_distance import CELL_KM, mean_distances
 from geopanel.operators.spatial.nearest import nearest_neighbours
 from geopanel.operators.spatial.radius import radius_clusters, radius_pairs, radius_totals
 from geopanel.plans.cases.outcomes import infections_per_1000
 from geopanel.plans.defaults import NEARBY_KM, NEIGHBOUR_KM, TOP_K
+from geopanel.storage import checkpoint
 
 
 def place_points(lookup: DataFrame) -> DataFrame:
@@ -39,6 +41,26 @@ def nearest_and_farthest(lookup: DataFrame) -> DataFrame:
     )
 
 
+def nearest_reporters(status: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each located place's own incidence, beside the nearest other place whose incidence is known.
+
+    A silent place can borrow that figure, and its distance shows how far to trust it.
+    """
+    known = status.where("infections_per_1000 IS NOT NULL")
+    known = checkpoint(known.selectExpr("uid AS id", "infections_per_1000"))
+    points = place_points(lookup)
+    nearest = checkpoint(nearest_sites(points, points.join(known, "id", "left_semi")))
+    lent = known.toDF("nearest_id", "reporter_per_1000")
+    compared = lookup_join(nearest.join(known, "id", "left"), lent, ["nearest_id"], ["id"], "left")
+    return compared.selectExpr(
+        "id AS uid",
+        "infections_per_1000",
+        "nearest_id AS reporter_uid",
+        "nearest_km AS reporter_km",
+        "reporter_per_1000",
+    )
+
+
 def remoteness(lookup: DataFrame, cell_km: float = CELL_KM) -> DataFrame:
     """Each located place's mean distance to all others, and how far off that can be."""
     return mean_distances(place_points(lookup), cell_km).withColumnRenamed("id", "uid")

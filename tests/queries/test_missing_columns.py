@@ -15,7 +15,7 @@ USERS = {
         place_latest_status place_death_rate_leaders place_first_death_order place_radius_pairs
         place_nearest_neighbours place_nearby_exposure place_proximity_clusters link_distances
         link_graph_degrees incidence_quantiles tweedie_fit stream_first_deaths
-        place_distance_extremes place_mean_distance""",
+        place_distance_extremes place_mean_distance place_nearest_reporter""",
     ("mobility_report", "place_id"): """
         place_mobility_features place_pooled_correlation reporting_places_estimate tweedie_fit
         poisson_per_place stream_case_mobility_join""",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from geopanel.operators import skew
 from geopanel.operators.spatial import extremes, mean_distance, patches
-from geopanel.operators.spatial.extremes import distance_extremes
+from geopanel.operators.spatial.extremes import distance_extremes, nearest_sites
 from geopanel.operators.spatial.mean_distance import mean_distances
 from geopanel.operators.spatial.nearest import candidate_pairs, nearest_neighbours
 from geopanel.operators.spatial.radius import radius_clusters, radius_pairs, radius_totals
@@ -201,6 +201,25 @@ def test_distance_extremes_of_few_points(spark, positions, expected):
     assert rows_of(distance_extremes(few, fan_out=2)) == expected
 
 
+@pytest.mark.parametrize("broadcast_rows", [skew.BROADCAST_ROWS, 0])
+def test_nearest_sites_among_another_table(points, distances, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    expected = [
+        (a, *min(other for other in others if other[1] % 7 == 0)[::-1])
+        for a, others in by_point(distances).items()
+    ]
+    assert rows_of(nearest_sites(points, points.where("id % 7 = 0"))) == expected
+
+
+@pytest.mark.parametrize(
+    ("sites", "nearest"), [(INVALID, (None, None)), ([(1, 0.0, 0.0)], (1, 20_015))]
+)
+def test_a_point_without_a_site_other_than_itself_keeps_its_row(spark, sites, nearest):
+    few = table(spark, POINT, [(1, 0.0, 0.0), (2, 0.0, 180.0)])
+    found = nearest_sites(few, table(spark, POINT, sites))
+    assert rows_of(found) == [(1, None, None), (2, *nearest)]
+
+
 def test_extremes_open_few_nodes_even_with_a_crowd_and_a_town(spark, monkeypatch):
     measured, promising = [], extremes._promising
 
