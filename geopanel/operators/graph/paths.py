@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from geopanel.operators.graph.blocks import open_blocks
 from geopanel.operators.graph.messaging import Channels, open_channels
-from geopanel.operators.ranking import Order, number_rows
-from geopanel.operators.skew import lookup_join
+from geopanel.operators.ranking import Order, first_per_key, number_rows
+from geopanel.operators.skew import lookup_join, salted_join
 from geopanel.storage import checkpoint
 
 # A search without a limit that has not ended after this many steps goes on by blocks.
@@ -76,6 +76,27 @@ def as_distance_maps(hops: DataFrame, vertices: DataFrame) -> DataFrame:
     return reached.groupBy("id").agg(F.map_from_entries(entries).alias("distances"))
 
 
+def next_hops(edges: DataFrame, hops: DataFrame) -> DataFrame:
+    """A routing table from ``hop_counts``: ``id``, ``landmark``, ``hops`` and where to go next.
+
+    ``next_id`` is the lowest of the ``n_choices`` distinct neighbours that are one hop closer, so
+    following it traces a shortest path. A landmark has no row for itself, and a table from limited
+    counts reaches one hop past their limit. An edge is crossed once for all landmarks, and those
+    of a hub are shared among tasks.
+    """
+    entries = F.expr("map_from_entries(collect_list(struct(landmark, hops)))")
+    maps = checkpoint(hops.groupBy("id").agg(entries))
+    pairs = checkpoint(edges.where("src <> dst").select("src", "dst").distinct())
+    offers = (
+        salted_join(pairs, maps.toDF("dst", "ahead"), ["dst"], by=["src"])
+        .selectExpr("src AS id", "dst", "explode(ahead) AS (landmark, remaining)")
+        .where("id <> landmark")
+        .groupBy("id", "landmark", F.expr("remaining + 1 AS hops"))
+        .agg(F.min("dst").alias("next_id"), F.count("*").alias("n_choices"))
+    )
+    return first_per_key(offers, ["id", "landmark"], ["hops"])
+
+
 def _to_landmarks(
     edges: DataFrame, landmarks: Sequence, edge_cost: str, max_steps: float
 ) -> DataFrame:

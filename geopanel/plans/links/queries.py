@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from geopanel.operators.graph.neighbourhoods import two_hop_reach
 from geopanel.operators.graph.pagerank import pagerank
-from geopanel.operators.graph.paths import as_distance_maps, hop_counts
+from geopanel.operators.graph.paths import as_distance_maps, hop_counts, next_hops
 from geopanel.operators.graph.structure import Graph, complete_edges
 from geopanel.operators.ranking import top_k
 from geopanel.plans.cases.outcomes import first_deaths
@@ -42,6 +42,13 @@ def link_hub_access(spark: SparkSession, inputs: Inputs, k: int = travel.N_HUBS)
     return travel.hub_access(as_distance_maps(hops, graph.vertices))
 
 
+def link_hub_routes(spark: SparkSession, inputs: Inputs, k: int = travel.N_HUBS) -> DataFrame:
+    """Every place's next stop on a shortest way to each hub, and how many would do as well."""
+    edges = _edges(spark, inputs)
+    routes = next_hops(edges, hop_counts(edges, travel.busiest_hubs(edges, k)))
+    return routes.toDF("uid", "hub_uid", "hops", "next_uid", "n_choices")
+
+
 def link_pagerank(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Places' PageRank on the travel graph. Lists the leaders under ``output``."""
     ranks = pagerank(_edges(spark, inputs)).withColumnRenamed("id", "uid")

@@ -14,6 +14,7 @@ from geopanel.operators.graph.paths import (
     as_distance_maps,
     first_ancestors,
     hop_counts,
+    next_hops,
     shortest_routes,
 )
 from geopanel.operators.graph.structure import Graph, with_transition_weights
@@ -82,6 +83,19 @@ def test_hop_counts_stop_at_their_limit_and_turn_into_maps(spark):
     assert dict(maps.collect()) == {1: {1: 0}, 2: {1: 1, 2: 0}, 3: {2: 1}, 4: {}}
 
 
+def test_next_hops_count_each_closer_neighbour_once(spark, losses):
+    counted, expected = [], []
+    for landmark in (0, 203, 300):
+        routes = brute_force.cheapest_routes([(*edge, 1) for edge in EDGES], landmark)
+        hops = {vertex: length for vertex, (length, _) in routes.items()}
+        counted += [(vertex, landmark, n) for vertex, n in hops.items()]
+        for vertex in hops.keys() - {landmark}:
+            closer = {b for a, b in EDGES if a == vertex and hops.get(b) == hops[vertex] - 1}
+            expected.append((vertex, landmark, hops[vertex], min(closer), len(closer)))
+    known = table(spark, "id long, landmark long, hops int", counted)
+    assert rows_of(next_hops(table(spark, EDGE, EDGES * 2), known)) == sorted(expected)
+
+
 def test_shortest_routes_prefer_fewer_legs_among_equals(spark, layout):
     chance = random.Random(5)
     legs = [(*edge, chance.randrange(4)) for edge in EDGES]
