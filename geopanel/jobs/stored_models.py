@@ -1,6 +1,7 @@
 """Tune models once, and score new rows with them in any number of later runs.
 
-``python -m geopanel.jobs.stored_models`` offers ``train``, ``score_days`` and ``score_table``.
+``python -m geopanel.jobs.stored_models`` offers ``train`` and ``score_days`` for the raw tables, and
+``train_table`` and ``score_table`` for any Parquet table.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel import cli
-from geopanel.plans.defaults import SEED
+from geopanel.operators.regression.estimator import TunedRegression
+from geopanel.plans.defaults import LINK_POWERS, REG_PARAMS, SEED, VARIANCE_POWERS
 from geopanel.plans.mobility.load import features_with
 from geopanel.plans.models import export, samples
 from geopanel.sources import schemas
@@ -40,6 +42,32 @@ def train(
     return export.describe_winners(spark, winners)
 
 
+def train_table(
+    spark: SparkSession,
+    path: str,
+    models: str,
+    label: str,
+    features: Sequence[str],
+    keys: Sequence[str] = (),
+    variance_powers: Sequence[float] = VARIANCE_POWERS,
+    link_powers: Sequence[float] = LINK_POWERS,
+    reg_params: Sequence[float] = REG_PARAMS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Tune both regressions on any Parquet table, over families and links, and list all trials.
+
+    Rows with equal ``keys`` share a fold. The winners are saved as a new version under ``models``:
+    the best ridge model as ``linear``, and the best of all as ``glm``. Labels must not be negative.
+    """
+    rows = spark.read.parquet(path)
+    shared = dict(labelCol=label, inputCols=features, keyCols=keys, regParams=reg_params, seed=seed)
+    glm = TunedRegression(variancePowers=variance_powers, linkPowers=link_powers, **shared)
+    linear = TunedRegression(variancePowers=[], **shared)
+    winners = {"glm": glm.fit(rows), "linear": linear.fit(rows)}
+    export.save_version(spark, winners, models)
+    return export.describe_trials(spark, winners["glm"])
+
+
 def score_days(
     spark: SparkSession, inputs: Inputs, models: str, after: date, also: Sequence[str] = ()
 ) -> DataFrame:
@@ -59,7 +87,7 @@ def score_table(spark: SparkSession, path: str, models: str) -> DataFrame:
     return export.with_predictions(spark.read.parquet(path), export.load_winners(spark, models))
 
 
-COMMANDS = {"train": train, "score_days": score_days, "score_table": score_table}
+COMMANDS = {each.__name__: each for each in (train, train_table, score_days, score_table)}
 
 if __name__ == "__main__":
     cli.main(queries=COMMANDS)

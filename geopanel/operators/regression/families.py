@@ -49,6 +49,12 @@ def link_power(link: Link) -> float:
     return float(NAMED_LINKS.get(link, link))
 
 
+def link_name(link: Link) -> str:
+    """A link's usual name, or else its power in words."""
+    power = link_power(link)
+    return next((name for name, each in NAMED_LINKS.items() if each == power), f"power {power:g}")
+
+
 def mean_sql(eta: str, power: str) -> str:
     """SQL for the mean under a link. Only the identity and the log link take a negative ``eta``."""
     return (

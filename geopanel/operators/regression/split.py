@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One row in five is held out, and the rest fall into three folds. The two numbers are coprime,
@@ -17,11 +17,19 @@ def with_split(rows: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
     Both follow from a hash of the seed and the row's keys alone. Unlike with ``randomSplit``, a
     row keeps its side when partitions change, tasks are retried or more rows arrive.
     """
-    text = F.concat_ws(":", F.lit(str(seed)), *(F.col(key).cast("string") for key in keys))
-    draw = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
     is_test = f"draw % {TEST_ONE_IN} = 0"
-    return rows.withColumn("draw", draw).selectExpr(
+    return rows.withColumn("draw", _draw(keys, seed)).selectExpr(
         *rows.columns,
         f"{is_test} AS is_test",
         f"if({is_test}, NULL, int(draw % {N_FOLDS})) AS fold",
     )
+
+
+def fold_of(keys: Sequence[str], seed: int) -> Column:
+    """The fold that ``with_split`` gives a row, for a table that needs no test rows."""
+    return (_draw(keys, seed) % N_FOLDS).cast("int")
+
+
+def _draw(keys: Sequence[str], seed: int) -> Column:
+    text = F.concat_ws(":", F.lit(str(seed)), *(F.col(key).cast("string") for key in keys))
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")

@@ -16,13 +16,25 @@ from geopanel.operators.regression.scoring import (
     poisson_deviance,
     prediction,
 )
+from geopanel.operators.regression.uncertainty import uncertainty_of
 from geopanel.plans.models.samples import FEATURES
+from geopanel.sources import schemas
+from geopanel.sources.inline import inline_table
 
 # Between the Poisson and gamma families: positive amounts with many exact zeros.
 TWEEDIE_POWER = 1.5
 # An entity gets its own model from this many days with both new cases and measured mobility.
 MIN_INFORMATIVE_DAYS = 30
 
+_EFFECT = schemas.record(
+    term=schemas.TEXT,
+    estimate=schemas.DOUBLE,
+    std_error=schemas.DOUBLE,
+    clustered_error=schemas.DOUBLE,
+    dispersion=schemas.DOUBLE,
+    n_clusters=schemas.LONG,
+)
+
 
 def maximum_likelihood(
     rows: DataFrame, variance_power: float = 1, link: Link = "log"
@@ -51,6 +63,23 @@ def tweedie_summary(
     return summary.select("n", "intercept", *named_coefficients(FEATURES))
 
 
+def effect_errors(
+    rows: DataFrame, entity: str, variance_power: float = TWEEDIE_POWER, link: Link = "log"
+) -> DataFrame:
+    """Each ``term`` of the pooled model with its errors, plain and clustered by ``entity``.
+
+    Without a model there are no rows.
+    """
+    model, listed = maximum_likelihood(rows, variance_power, link), []
+    if model:
+        known = uncertainty_of(model, rows, FEATURES, entity, variance_power)
+        estimates = model.intercept, *model.coefficients
+        terms = zip(("intercept", *FEATURES), estimates, known.errors, known.clustered_errors)
+        shared = known.dispersion, known.n_clusters
+        listed = [dict(zip(_EFFECT.names, (*term, *shared))) for term in terms]
+    return inline_table(rows.sparkSession, listed, _EFFECT)
+
+
 def entity_models(days: DataFrame, entity: str, min_days: int = MIN_INFORMATIVE_DAYS) -> DataFrame:
     """A Poisson model over all days of every entity that has ``min_days`` informative ones."""
     informative = F.expr("count_if(label > 0 AND mobility <> 0)").over(Window.partitionBy(entity))

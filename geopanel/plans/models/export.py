@@ -27,6 +27,15 @@ _TUNING = {
     "cv_rmse": schemas.DOUBLE,
 }
 _LISTING = schemas.record(model=schemas.TEXT, label=schemas.TEXT, features=schemas.TEXT, **_TUNING)
+_TRIAL = schemas.record(
+    family=schemas.TEXT,
+    variance_power=schemas.DOUBLE,
+    link=schemas.TEXT,
+    reg_param=schemas.DOUBLE,
+    cv_rmse=schemas.DOUBLE,
+    n_train=schemas.LONG,
+    is_best=schemas.BOOLEAN,
+)
 
 
 def tune_winners(
@@ -76,6 +85,16 @@ def describe_winners(spark: SparkSession, winners: Mapping[str, FittedRegression
     return inline_table(spark, rows, _LISTING)
 
 
+def describe_trials(spark: SparkSession, winner: FittedRegression | None) -> DataFrame:
+    """One row for each candidate that a ``TunedRegression`` tried, or none without a winner."""
+    tuning = winner.getOrDefault("tuning") if winner else {}
+    rows = [
+        {**trial, "n_train": tuning["n_train"], "is_best": trial.items() <= tuning.items()}
+        for trial in tuning.get("trials", [])
+    ]
+    return inline_table(spark, rows, _TRIAL)
+
+
 def with_predictions(rows: DataFrame, winners: Mapping[str, FittedRegression]) -> DataFrame:
     """Add ``linear_prediction``, ``glm_family``, ``glm_link`` and ``glm_prediction``.
 

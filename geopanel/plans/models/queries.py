@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geopanel.plans.defaults import FOCUS_COUNTRY, LINK_POWERS, SEED, VARIANCE_POWERS
 from geopanel.plans.mobility import load as mobility_load
 from geopanel.plans.mobility.index import row_totals
-from geopanel.plans.models import counts, export, linear, nowcast, samples, search
+from geopanel.plans.models import counts, export, linear, nowcast, samples, search, transfer
 from geopanel.plans.panel.merge import with_attributes
 from geopanel.plans.places import load as places_load
 from geopanel.sources import schemas
@@ -92,6 +92,18 @@ def tweedie_power_search(
     return search.power_search(train, variance_powers, link_powers)
 
 
+def mobility_effect_errors(
+    spark: SparkSession,
+    inputs: Inputs,
+    variance_power: float = counts.TWEEDIE_POWER,
+    link_power: float = 0.0,
+) -> DataFrame:
+    """How sure mobility's effects on new cases are, given that a country's days hang together."""
+    features = mobility_load.case_features(RawTables(spark, inputs), ["confirmed"])
+    days = checkpoint(samples.labelled(features, "country"))
+    return counts.effect_errors(days, "country", variance_power, link_power)
+
+
 def holdout_predictions(spark: SparkSession, inputs: Inputs, seed: int = SEED) -> DataFrame:
     """Every held-out country and day, scored by the tuned linear and the Poisson model."""
     return search.held_out_predictions(checkpoint(_country_samples(spark, inputs, seed)))
@@ -112,6 +124,21 @@ def saved_model_scores(
     return export.score_saved_models(samples.held_out(rows), paths)
 
 
+def unseen_country_search(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    variance_powers: Sequence[float] = VARIANCE_POWERS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Which model best predicts countries that it never saw. Saves the winner under ``output``."""
+    tables = RawTables(spark, inputs)
+    days = samples.labelled(mobility_load.case_features(tables, ["confirmed"]), "country")
+    folder = child_path(output_folder(spark, output), "transfer_models")
+    pipeline = transfer.transfer_pipeline(variance_powers, seed)
+    return transfer.fit_and_keep(pipeline, with_attributes(days, tables.lookup()), folder)
+
+
 def ridge_per_country(spark: SparkSession, inputs: Inputs, seed: int = SEED) -> DataFrame:
     """A separately tuned, fitted and tested linear model for every country."""
     return linear.country_models(checkpoint(_country_samples(spark, inputs, seed)))

@@ -105,6 +105,21 @@ def poisson_cv_rmse(x: np.ndarray, y: np.ndarray, folds: np.ndarray, reg_param:
     return np.mean([rmse(folds == fold) for fold in range(3)])
 
 
+def glm_errors(
+    model: np.ndarray, x: np.ndarray, y: np.ndarray, clusters: np.ndarray, powers: tuple
+) -> tuple[np.ndarray, np.ndarray]:
+    """The plain and the clustered standard errors, for a variance power and a link power."""
+    (variance_power, link_power), eta = powers, predict(model, x)
+    mean = eta ** (1 / link_power) if link_power else np.exp(eta)
+    slope, spread = mean / (link_power * eta) if link_power else mean, mean ** (variance_power / 2)
+    inputs = np.column_stack([np.ones(len(y)), x]) * (slope / spread)[:, None]
+    residuals, inverse = (y - mean) / spread, np.linalg.inv(inputs.T @ inputs)
+    plain = inverse * (residuals @ residuals) / (len(y) - len(model))
+    pulls = np.array([residuals[clusters == c] @ inputs[clusters == c] for c in set(clusters)])
+    clustered = inverse @ pulls.T @ pulls @ inverse * len(pulls) / (len(pulls) - 1)
+    return np.sqrt(np.diag(plain)), np.sqrt(np.diag(clustered))
+
+
 def predict(model: np.ndarray, x: np.ndarray) -> np.ndarray:
     return model[0] + x @ model[1:]
 

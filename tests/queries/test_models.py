@@ -1,5 +1,6 @@
 """The model queries against NumPy, on samples that come from plain SQL."""
 
+import hashlib
 from datetime import date
 
 import numpy as np
@@ -12,8 +13,8 @@ from geopanel.jobs import stored_models
 from geopanel.jobs.queries import LAST_TRAINING_DAY, stored_model_scoring
 from geopanel.operators.regression.scoring import prediction
 from geopanel.operators.schema import SchemaError
-from geopanel.plans.defaults import FOCUS_COUNTRY, REG_PARAMS
-from geopanel.plans.models import export, linear, queries, search
+from geopanel.plans.defaults import FOCUS_COUNTRY, REG_PARAMS, SEED
+from geopanel.plans.models import counts, export, linear, queries, search, transfer
 from geopanel.plans.models.samples import DEATHS_FEATURES, FEATURES, training
 from tests import brute_force
 from tests.support import for_queries, rows_of, sql_result, table
@@ -118,12 +119,12 @@ def test_tuned_models_on_held_out_rows(result, name, samples):
 
 
 @pytest.mark.parametrize(
-    ("folds", "counts"), [([0, 1, None], (2, 1)), ([0, 1, 2], (3, 0)), ([], (0, 0))]
+    ("folds", "sizes"), [([0, 1, None], (2, 1)), ([0, 1, 2], (3, 0)), ([], (0, 0))]
 )
-def test_nothing_is_reported_without_every_fold_and_test_rows(spark, folds, counts):
+def test_nothing_is_reported_without_every_fold_and_test_rows(spark, folds, sizes):
     rows = [(5.0, 0.0, 0.0, 0.0, fold is None, fold) for fold in folds]
     few = table(spark, f"{SAMPLE}, is_test boolean, fold int", rows)
-    assert rows_of(search.compare_tuned_models(few)) == [(*counts, *[None] * 11)]
+    assert rows_of(search.compare_tuned_models(few)) == [(*sizes, *[None] * 11)]
 
 
 @for_queries("holdout_metrics_by_country")
@@ -273,6 +274,65 @@ def test_a_later_run_scores_any_table_without_fitting(spark, data, tmp_path, mon
         run("score_table", tmp_path / "narrow")
 
 
+def test_any_table_is_trained_on_and_scored_from_the_command_line(spark, tmp_path):
+    rows = made_up_samples("log").rename(columns={"label": "new cases"})
+    rows.to_parquet(tmp_path / "rows")
+    paths = [f"--input={tmp_path}/rows", f"--models={tmp_path}/models", f"--output={tmp_path}"]
+    choice = ["--label=new cases", "--features", *FEATURES]
+    grid = ["--variance-powers=1", "--link-powers=0", "--reg-params=0.5"]
+    main(["train_table", *paths, *choice, *grid], spark, stored_models.COMMANDS)
+    main(["score_table", *paths], spark, stored_models.COMMANDS)
+
+    trials = pd.read_parquet(tmp_path / "train_table.parquet")
+    assert sorted(zip(trials.family, trials.is_best)) == [("linear", False), ("tweedie", True)]
+    scored = pd.read_parquet(tmp_path / "score_table.parquet")
+    x, y = xy(scored.rename(columns={"new cases": "label"}))
+    fits = brute_force.ridge(x, y, 0.5), brute_force.poisson(x, y, 0.5)
+    ridge, logs = (brute_force.predict(fit, x) for fit in fits)
+    np.testing.assert_allclose(scored.linear_prediction, ridge)
+    np.testing.assert_allclose(scored.glm_prediction, np.exp(logs))
+
+
+def test_unseen_country_search(spark, data, duck, samples, tmp_path):
+    people = sql_result(duck, "latest_country_rows").select(["country", "population"]).to_pandas()
+    rows = samples.merge(people[people.population > 0])
+    x, y = np.c_[np.log(rows.population), xy(rows)[0]], xy(rows)[1]
+    draws = (hashlib.md5(f"{SEED}:{name}".encode()).hexdigest()[:8] for name in rows.country)
+    folds = np.array([int(draw, 16) % 3 for draw in draws])
+
+    trials = queries.unseen_country_search(spark, data, str(tmp_path), [1.0]).collect()
+    assert [trial.n_train for trial in trials] == [len(y)] * 2 * len(REG_PARAMS)
+    scorers = {"linear": brute_force.ridge_cv_rmse, "tweedie": brute_force.poisson_cv_rmse}
+    for trial in trials:
+        assert trial.cv_rmse == pytest.approx(scorers[trial.family](x, y, folds, trial.reg_param))
+    (best,) = (trial for trial in trials if trial.is_best)
+    assert best.cv_rmse == min(trial.cv_rmse for trial in trials)
+
+    stored = PipelineModel.load(f"{tmp_path}/transfer_models/version-1/transfer")
+    raw = spark.createDataFrame(rows[["population", *FEATURES]][:5])
+    fit = brute_force.ridge if best.family == "linear" else brute_force.poisson
+    eta = brute_force.predict(fit(x, y, best.reg_param), x[:5])
+    expected = np.exp(eta) if best.link == "log" else eta
+    np.testing.assert_allclose(stored.transform(raw).toPandas().prediction, expected, rtol=1e-6)
+
+
+def test_without_days_no_trial_or_effect_is_listed(spark, tmp_path):
+    nothing = table(spark, f"{SAMPLE}, country string, population long", [])
+    assert transfer.fit_and_keep(transfer.transfer_pipeline(), nothing, str(tmp_path)).isEmpty()
+    assert counts.effect_errors(nothing, "country").isEmpty()
+
+
+@for_queries("mobility_effect_errors")
+def test_mobility_effect_errors(result, samples):
+    terms, (x, y) = result.toPandas(), xy(samples)
+    assert list(terms.term) == ["intercept", *FEATURES]
+    assert set(terms.n_clusters) == {samples.country.nunique()}
+    model = terms.estimate.to_numpy()
+    assert brute_force.score_imbalance(model, x, y, power=1.5) < 1e-10
+    errors = brute_force.glm_errors(model, x, y, samples.country.to_numpy(), (1.5, 0))
+    np.testing.assert_allclose([terms.std_error, terms.clustered_error], errors, rtol=1e-6)
+
+
 @for_queries("tweedie_power_search")
 def test_tweedie_power_search(result, samples):
     fits, (x, y) = result.collect(), xy(samples[~samples.is_test])
