@@ -1,6 +1,8 @@
 """The vector search against all inner products."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from geopanel.llm import cells
@@ -36,15 +38,41 @@ def test_clustered_vectors_of_many_lengths_need_few_lists(spark, monkeypatch):
         assert score == pytest.approx(vectors[query] @ vectors[other], rel=1e-12)
 
 
-@pytest.mark.parametrize("n_rows", [1_000, 8_000])
-def test_each_scan_receives_the_index_once_however_many_queries_come(spark, monkeypatch, n_rows):
-    received = spark.sparkContext.accumulator(0)
+@pytest.fixture
+def received(spark, monkeypatch):
+    """Counts the rows of the index that reach a scan."""
+    total = spark.sparkContext.accumulator(0)
 
     def counting_cell(rows, *settings):
-        received.add(len(rows))
+        total.add(len(rows))
         return scan.Cell(rows, *settings)
 
     monkeypatch.setattr(search, "Cell", counting_cell)
+    return total
+
+
+@pytest.mark.parametrize("n_rows", [20_000, 320_000])
+def test_a_growing_index_moves_in_proportion_and_keeps_its_recall(
+    spark, received, tmp_path, record_property, n_rows
+):
+    points = np.random.default_rng(5).normal(size=(n_rows, 8)).astype(np.float32)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = pa.FixedSizeListArray.from_arrays(points.ravel(), points.shape[1])
+    pq.write_table(pa.table({"vec_id": range(n_rows), "embedding": vectors}), tmp_path / "rows")
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    found = nearest_neighbours(build_index(rows), rows.where("vec_id % 20 = 0"), 20).toPandas()
+    assert len(found) == n_rows
+
+    checked, answers = range(0, n_rows, n_rows // 100), found.groupby("query_id").vec_id
+    truths = (np.argpartition(-(points @ points[query]), 21)[:21] for query in checked)
+    hits = [answers.get_group(query).isin(truth) for query, truth in zip(checked, truths)]
+    record_property("index rows and recall", (received.value, np.mean(hits)))
+    assert received.value <= 2 * n_rows
+    assert np.mean(hits) >= 0.9
+
+
+@pytest.mark.parametrize("n_rows", [1_000, 8_000])
+def test_each_scan_receives_the_index_once_however_many_queries_come(spark, received, n_rows):
     points = np.random.default_rng(4).normal(size=(n_rows, 8)).astype(np.float32)
     rows = table(spark, "vec_id long, embedding array<float>", enumerate(points.tolist()))
     found = nearest_neighbours(build_index(rows, cell_rows=500), rows, 1).toPandas()
