@@ -9,6 +9,7 @@ holds paragraphs.
 import math
 import re
 
+from geopanel.llm.html.threads import thread_posts
 from geopanel.llm.html.tokens import LINK_WORD, PROSE_TAGS, WORD, Element, Page
 
 # The features of elements that branch off the way to the article, the main element or the headline.
@@ -38,11 +39,14 @@ _PRIORS = {
     **{f"tag {tag}": weight for weight, tags in _TAGS_BY_WEIGHT.items() for tag in tags.split()},
     **{f"name {w}": weight for weight, words in _NAMES_BY_WEIGHT.items() for w in words.split()},
     "hidden": -14,
+    "data ad": -8,
     "header of content": 4,
     "has heading": 1,
     "has paragraphs": 1.5,
     "list of links": -6,
     "mostly nested articles": -12,
+    "mostly posts": -14,
+    "side column": -8,
     "most of the prose": 3,
     "holds article": 14,
     "holds main": 14,
@@ -86,7 +90,8 @@ def describe(page: Page) -> list[set[str]]:
         outline.add_nested_articles(articles)
     else:
         outline.add_places("main", outline.marked("tag main"))
-        outline.add_places("headline", outline.headline_sections())
+        outline.add_places("headline", outline.headline_sections() or outline.lesser_section())
+    outline.add_threads()
     for own in outline.features:
         if own & _HEADER and own & {"inside article", "inside main", *_CONTENT_NAMES}:
             own -= _HEADER
@@ -148,6 +153,24 @@ class _Outline:
         whole = {n for n in smallest if self._prose[n] + self._linked[n] == n_words}
         return smallest - {n for n in whole if self._worth[n] == 1}
 
+    def lesser_section(self) -> set[int]:
+        """Where no headline marks one: the element with most of the prose, if it stands apart.
+
+        It must hold every subheading or be called an article. One that is a ``section``, or lies
+        beside paragraphs or a heading, is only part of a text and gives way to its parent.
+        """
+        starts = (token for token in self._page.tokens if token.feature == "<h2>")
+        headings = self._page.totals((token, self._worth[token.element] == 1) for token in starts)
+        weighty = (n for n, share in enumerate(self._shares) if share > 1 / 2)
+        titled = (n for n in weighty if headings[n] or "name article" in self.features[n])
+        n = max((n for n in titled if headings[n] == headings[0]), default=0)
+        while n and (
+            "tag section" in self.features[n]
+            or self.features[self._parents[n]].intersection(_TELLING_CHILDREN.values())
+        ):
+            n = self._parents[n]
+        return {n} if self._prose[n] < self._prose[0] else set()
+
     def add_places(self, kind: str, cores: set[int]) -> None:
         """Say of each element whether it holds one of ``cores``, lies inside one, or branches off.
 
@@ -167,20 +190,34 @@ class _Outline:
                 self.features[n].add(f"inside {kind}")
             elif parent in on_the_way and n not in on_the_way:
                 self.features[n].add(f"beside {kind}")
+                if "tag td" in self.features[n] and "most of the prose" not in self.features[n]:
+                    self.features[n].add("side column")
 
     def add_nested_articles(self, articles: set[int]) -> None:
         """By the HTML standard, an article inside an article is a comment on it or the like."""
         marks = {"tag article", "inside article"}
         nested = {n for n, own in enumerate(self.features) if marks <= own} - articles
-        if not nested:
-            return
-        is_own = self._page.inherited([n not in nested for n in range(len(self.features))])
+        for n in self._mostly_made_of(nested):
+            if "inside article" in self.features[n]:
+                self.features[n].add("mostly nested articles")
+
+    def add_threads(self) -> None:
+        """Mark readers' posts, and the elements around them that hold little else."""
+        for n in self._mostly_made_of(thread_posts(self._page, self._worth)):
+            self.features[n].add("mostly posts")
+
+    def _mostly_made_of(self, parts: set[int]) -> list[int]:
+        """The elements without a headline that have little prose outside of ``parts``."""
+        if not parts:
+            return []
+        is_own = self._page.inherited([n not in parts for n in range(len(self.features))])
         words = (token for token in self._page.tokens if token.feature == WORD)
         own_prose = self._page.totals((t, t.count * is_own[t.element]) for t in words)
-        for n, own in enumerate(self.features):
-            is_minor = own_prose[n] < self._prose[n] / 4 and 2 * own_prose[n] < own_prose[0]
-            if "inside article" in own and is_minor and not self._headlines[n]:
-                own.add("mostly nested articles")
+        return [
+            n
+            for n, own in enumerate(own_prose)
+            if own < self._prose[n] / 4 and 2 * own < own_prose[0] and not self._headlines[n]
+        ]
 
 
 def _discount(element: Element) -> float:

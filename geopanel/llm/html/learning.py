@@ -149,7 +149,7 @@ def _fit_evidence(descriptions: list[Row]) -> dict[str, float]:
 
     inside, seen = np.array([row[1:] for row in descriptions], float).T
     priors = np.array([prior(name) for name in names], float)
-    is_name = [name.startswith(("name ", "first ")) for name in names]
+    is_name = [name.startswith(("name ", "first ", "data ")) for name in names]
     ridge = np.where(is_name, _NAME_RIDGE, _STRUCTURE_RIDGE)
     known = {"offset": design.times(priors), "counts": np.log1p(seen)}
     changes = fit_logistic(design, inside / seen, lambda change: ridge * change, **known)

@@ -38,6 +38,9 @@ _MARKUP = re.compile(
 _LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A longer label for screen readers describes what an element says, not what it is.
+_LABEL_WORDS = 2
 
 
 class Element(NamedTuple):
@@ -152,13 +155,17 @@ def _decode(text: str) -> str:
 
 
 def _declarations(attributes: str) -> Iterator[str]:
-    """The words of an element's class, id and role, and whether it is hidden."""
+    """The words by which an element is named, the kinds of its data, and whether it is hidden."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    if "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", ""):
+    is_unread = "hidden" in values or values.get("aria-hidden") == "true"
+    if is_unread or _HIDING_STYLE.search(values.get("style", "")):
         yield "hidden"
-    if values.get("role") == "main":
-        yield "tag main"
-    for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
+    if values.get("role") in ("article", "main"):
+        yield f"tag {values['role']}"
+    yield from (f"data {key.split('-')[1]}" for key in values if key.startswith("data-"))
+    labels = " ".join(values.get(key, "") for key in ("class", "id", "itemprop", "role")).split()
+    spoken = values.get("aria-label", "").split()
+    for label in labels + spoken * (len(spoken) <= _LABEL_WORDS):
         if not label.startswith(_INCIDENTAL_CLASSES) and (words := _NAME_WORD.findall(label)):
             yield f"first {words[0].lower()}"
             yield from (f"name {word.lower()}" for word in words)

@@ -45,6 +45,10 @@ MISLEADING = {
 }
 
 
+def repeated(pattern: str) -> str:
+    return "".join(pattern.format(n=n, said=prose(("entry", n), 35)) for n in range(4))
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.integers(-5, 5), max_size=12))
 def test_the_scan_finds_the_highest_sum(scores):
@@ -127,6 +131,48 @@ def test_no_name_decides_alone_in_layouts_that_were_never_seen(corpus_weights, h
     assert TokenWeights().extract(html) == corpus_weights.extract(html) == MISLEADING[html]
 
 
+@pytest.mark.parametrize(
+    ("entry", "kept"),
+    [
+        ("<div><b>Reader {n}</b> <time>2 May</time><p>{said}</p></div>", ""),
+        ("<div><span>Gast {n}</span><p>{said}</p><a href=#r>Antworten</a></div>", ""),
+        ("<li><cite>Reader {n}</cite> says:<p>{said}</p></li>", ""),
+        ("<div><h2>Tip {n}</h2><p>{said}</p></div>", "\nTip {n}\n{said}"),
+        ("<div><b>Why {n}?</b><p>{said}</p></div>", "\nWhy {n}?\n{said}"),
+        ("<div><p>{said}</p><cite>Poet {n}</cite></div>", "\n{said}\nPoet {n}"),
+        ("<li><time>199{n}</time><p>{said}</p></li>", "\n199{n}\n{said}"),
+    ],
+)
+def test_unnamed_comments_are_told_from_lists_by_their_shape(corpus_weights, entry, kept):
+    expected = TEXT + repeated(kept)
+    for outer in ("article", "main", "div"):
+        html = f"<nav>{MENU}</nav><{outer}>{BODY}<div>{repeated(entry)}</div></{outer}>"
+        assert TokenWeights().extract(html) == corpus_weights.extract(html) == expected
+
+
+def test_posts_that_comment_on_nothing_are_the_content():
+    html = f"<main><h1>Topic</h1>{repeated('<div><cite>Member {n}</cite><p>{said}</div>')}</main>"
+    assert TokenWeights().extract(html) == "Topic" + repeated("\nMember {n}\n{said}")
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<table><tr><td><p>{side}</td><td><h1>Title</h1>{body}</td><td><p>{side}</td></table>",
+        "<div><h2>Title</h2>{body}</div><div><p>{side}</p></div>",
+        "<div><h1>Site</h1></div><div><div><h2>Title</h2>{body}</div><div><h3>Me</h3><p>{side}",
+        "<div><p>{side}</p></div><div role=article><h3>Title</h3>{body}</div>",
+        "<article><h1>Title</h1><div aria-label=Advertisement><p>{side}</div>{body}</article>",
+        "<article><h1>Title</h1><div data-ad-slot=3>{side}</div>{body}</article>",
+        "<article><h1>Title</h1>{body}<div itemprop=comment><p>{side}</div></article>",
+        "<article><h1>Title</h1>{body}<p aria-hidden=true>{side}<p style=visibility:hidden>no",
+    ],
+)
+def test_columns_subheadings_and_attributes_are_evidence(corpus_weights, layout):
+    html = layout.format(body=f"<p>{ONE}</p><p>{TWO}</p>", side=prose("side", 15))
+    assert TokenWeights().extract(html) == corpus_weights.extract(html) == TEXT
+
+
 def test_it_takes_the_scan_to_find_the_text(corpus_weights, monkeypatch):
     html = f"<div>{prose(3, 9)}</div><article>{BODY}</article><ul>{MENU}</ul>"
     assert corpus_weights.extract(html) == TEXT
