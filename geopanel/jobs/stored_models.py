@@ -1,7 +1,7 @@
 """Tune models once, and score new rows with them in any number of later runs.
 
-``python -m geopanel.jobs.stored_models`` offers ``train`` and ``score_days`` for the raw tables, and
-``train_table`` and ``score_table`` for any Parquet table.
+``python -m geopanel.jobs.stored_models`` offers ``train`` and ``score_days`` for the raw tables,
+and ``train_table`` and ``score_table`` for any Parquet table.
 """
 
 from collections.abc import Sequence
