@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from geopanel.functions.numbers import decimal_number, whole_number
+from geopanel.operators.grouping import aggregate_in_parts
 from geopanel.operators.schema import SchemaError
 from geopanel.operators.skew import is_small_scan, spread
 
@@ -127,7 +128,7 @@ def melt_matching(
     The other columns are the ids and come back unchanged, whatever their names and types. Null is
     an id like any other, and null cells are dropped. Text cells are read as decimal numbers, and a
     sum is null if none of its cells is one. Rows are summed while still wide, so the ids cross the
-    shuffle once for all value columns.
+    shuffle once for all value columns. The ids are read once beforehand, to size the tasks.
     """
     # Under plain names, no column needs quoting or clashes with another.
     fields = {f"c{place}": field for place, field in enumerate(wide.schema)}
@@ -146,7 +147,9 @@ def melt_matching(
         return F.struct(F.lit(name).alias("name"), total.alias("total"), F.count(cell).alias("n"))
 
     cells = F.array(*(summed(alias) for alias in fields if alias not in ids)).alias("cells")
-    long = wide.toDF(*fields).groupBy(*ids).agg(cells).select(*ids, F.inline("cells"))
+    rows, width = wide.toDF(*fields), len(ids) + 2 * (len(fields) - len(ids))
+    sums = aggregate_in_parts(rows, ids, width, lambda part: part.groupBy(*ids).agg(cells))
+    long = sums.select(*ids, F.inline("cells"))
     return long.where("n > 0").drop("n").toDF(*names, variable, value)
 
 

@@ -56,17 +56,22 @@ def plan_of(result: DataFrame) -> str:
 
 def rows_scanned(result: DataFrame) -> int:
     """How many rows the file scans of a collected ``result`` have read."""
-    total, waiting = 0, [result._jdf.queryExecution().executedPlan()]
+    return sum(metrics_of(result, "Scan parquet", "numOutputRows"))
+
+
+def metrics_of(result: DataFrame, step_name: str, metric: str) -> list[int]:
+    """A metric of every step of this name in a collected ``result``, summed over its tasks."""
+    values, waiting = [], [result._jdf.queryExecution().executedPlan()]
     while waiting:
         step = waiting.pop()
         if step.nodeName() == "AdaptiveSparkPlan":
             waiting.append(step.executedPlan())
         elif step.nodeName().endswith("QueryStage"):
             waiting.append(step.plan())
-        elif step.nodeName().startswith("Scan parquet"):
-            total += step.metrics().apply("numOutputRows").value()
+        elif step.nodeName().startswith(step_name):
+            values.append(step.metrics().apply(metric).value())
         waiting += [step.children().apply(i) for i in range(step.children().size())]
-    return total
+    return values
 
 
 @contextmanager
