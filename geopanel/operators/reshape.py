@@ -89,17 +89,21 @@ def pack_days(feeds: Feeds, ids: Sequence[str], template: str = "{}") -> DataFra
     """Each wide row as its ``ids``, its ``feed``, and arrays of its ``days`` and ``cells``."""
 
     def packed(feed: str, wide: DataFrame) -> DataFrame:
-        days = ",".join(map(str, day_columns(wide).values()))
         return wide.select(
             *ids,
             F.lit(feed).alias("feed"),
-            F.expr(f"try_cast(split('{days}', ',') AS ARRAY<DATE>) AS days"),
+            _day_array(wide).alias("days"),
             cell_array(wide, template).alias("cells"),
         )
 
     return stack([packed(feed, wide) for feed, wide in feeds.items()])
 
 
+def _day_array(wide: DataFrame) -> Column:
+    days = ",".join(map(str, day_columns(wide).values()))
+    return F.expr(f"try_cast(split('{days}', ',') AS ARRAY<DATE>)")
+
+
 def _unpack(packed: DataFrame, ids: Sequence[str]) -> DataFrame:
     cells = packed.selectExpr(*ids, "feed", "days", "posexplode(cells) AS (i, cell)")
     return cells.selectExpr(*ids, "feed", "days[i] AS report_date", "cell")
@@ -120,6 +124,36 @@ def sum_cells(cells: DataFrame, feeds: Sequence[str], keys: Sequence[str]) -> Da
     return amounts.groupBy(*keys, "report_date").agg(*sums)
 
 
+def sum_days(feeds: Feeds, ids: Sequence[str]) -> DataFrame:
+    """The ``total`` of every ``ids``, ``feed`` and day column with a non-null cell, and its day.
+
+    A total is null if none of its cells is a number. Rows are summed while still wide and melted
+    last. Where few rows share their ids, that shuffles one row in place of one for every day. Large
+    feeds are shuffled by ``ids`` alone, so that a caller can align them where they then lie.
+    """
+    n_days = max(len(day_columns(wide)) for wide in feeds.values()) or 1
+    keys = [*ids, "feed"]
+
+    def by_day(aggregate: str) -> Column:
+        return F.expr(f"array({', '.join(map(aggregate.format, range(n_days)))})")
+
+    def summed(rows: DataFrame) -> DataFrame:
+        amounts = F.transform("cells", whole_number).alias("amounts")
+        filled = F.transform("cells", F.isnotnull).alias("filled")
+        groups = rows.select(*keys, amounts, filled).groupBy(*keys)
+        return groups.agg(
+            by_day("sum(get(amounts, {}))").alias("totals"),
+            by_day("max(get(filled, {}))").alias("filled"),
+        )
+
+    packed = pack_days(feeds, ids).drop("days")
+    sums = aggregate_in_parts(packed, ids, len(feeds) * (len(keys) + 2 * n_days), summed)
+    days = [F.when(F.col("feed") == feed, _day_array(wide)) for feed, wide in feeds.items()]
+    dated = sums.withColumn("days", F.coalesce(*days))
+    long = dated.selectExpr(*keys, "days", "filled", "posexplode(totals) AS (i, total)")
+    return long.where("filled[i]").selectExpr(*keys, "get(days, i) AS report_date", "total")
+
+
 def melt_matching(
     wide: DataFrame, marker: str, variable: str = "variable", value: str = "value"
 ) -> DataFrame:

@@ -5,7 +5,6 @@ without attributes; ``quality.unmatched_names`` lists them.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from geopanel.operators.reshape import (
     melt_last_days,
     stack,
     sum_cells,
+    sum_days,
 )
 from geopanel.operators.schema import require_columns
 from geopanel.plans.defaults import TOP_K
@@ -86,19 +86,15 @@ def place_totals(series: Feeds, day_headers: Mapping[str, DayHeaders]) -> DataFr
     place and day with a cell gets the ``total`` of its numbers and the day's ``day_header``.
     """
     position = ("lat", "long_")
+    # Grouping by a column that is the constant null in every feed would cost a second shuffle.
+    given = [name for name in position if any(name in wide.columns for wide in series.values())]
     standard, headers = {}, {}
     for feed, wide in series.items():
         spelling, table = day_headers[feed], f"The {feed} series"
         days = spelling.days(wide.columns, table)
         headers |= {(feed, day): header for header, day in days.items()}
-        absent = {name: F.lit(None).cast("string") for name in position if name not in wide.columns}
-        standard[feed] = spelling.standardize(wide, table).withColumns(absent)
-    totals = (
-        series_cells(standard, *position)
-        .where("cell IS NOT NULL")
-        .groupBy("feed", "country", *position, "report_date")
-        .agg(F.sum(whole_number(F.col("cell"))).alias("total"))
-    )
+        standard[feed] = _null_if_absent(spelling.standardize(wide, table), given)
+    totals = _null_if_absent(series_cells(standard, *given, melt=sum_days), position)
     schema = record(feed=TEXT, report_date=DATE, day_header=TEXT)
     rows = [dict(zip(schema.names, (*key, header))) for key, header in headers.items()]
     # One row for each day column.
@@ -108,6 +104,11 @@ def place_totals(series: Feeds, day_headers: Mapping[str, DayHeaders]) -> DataFr
     )
 
 
+def _null_if_absent(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    absent = [name for name in names if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+
+
 def country_counts(cells: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The counts of the feeds in ``measures``, for every named country and day with a cell."""
     return sum_cells(cells.where("country IS NOT NULL"), measures, ["country"])
@@ -134,9 +135,9 @@ def latest_counts(series: Feeds) -> DataFrame:
 
 def province_counts(series: Feeds) -> DataFrame:
     """Like ``panel_counts``, but by province. A null province is a province of its own."""
-    cells = series_cells(series, "province_state", melt=partial(melt_days, salts=1))
-    named = cells.where("country IS NOT NULL")
-    return sum_cells(named, list(series), ["country", "province_state"])
+    totals = series_cells(series, "province_state", melt=sum_days).where("country IS NOT NULL")
+    counts = [F.sum(F.when(F.col("feed") == feed, F.col("total"))).alias(feed) for feed in series]
+    return totals.groupBy("country", "province_state", "report_date").agg(*counts)
 
 
 def world_counts(series: Feeds) -> DataFrame:

@@ -1,10 +1,14 @@
 """Melts share their groups out over tasks, and give the same rows however they do."""
 
+import random
+
 import pytest
 
-from geopanel.operators import grouping
-from geopanel.operators.reshape import melt_matching
-from tests.support import metrics_of, plan_of, rows_of
+from geopanel.operators import grouping, skew
+from geopanel.operators.reshape import melt_days, melt_matching, sum_cells
+from geopanel.plans.panel.merge import place_totals, province_counts
+from geopanel.sources.day_headers import DayHeaders
+from tests.support import day, in_order, metrics_of, plan_of, rows_of, table
 
 
 def rows_shuffled(result) -> list[int]:
@@ -58,3 +62,53 @@ def test_equal_ids_of_any_type_stay_one_group(spark, monkeypatch, equal_ids):
     wide = spark.range(200).selectExpr("least(id DIV 2, 50) AS k", f"{equal_ids} AS j", "1 AS v")
     totals = melt_matching(wide, "v").select("k", "value")
     assert rows_of(totals) == [*((k, 2) for k in range(50)), (50, 100)]
+
+
+@pytest.fixture(params=[1_000, 1_000_000], ids=["many_places", "few_places"])
+def any_task_size(request, monkeypatch):
+    monkeypatch.setattr(grouping, "VALUES_PER_TASK", request.param)
+
+
+@pytest.fixture
+def provinces(spark):
+    """A hundred places with a cell for each of thirty days."""
+    names = ["country_region", "province_state", "lat", *(f"d_3_{n}_20" for n in range(1, 31))]
+    rows = [("A", str(place), str(place), *map(str, range(1, 31))) for place in range(100)]
+    return table(spark, ", ".join(f"{name} string" for name in names), rows)
+
+
+def test_a_place_crosses_the_shuffle_once_for_all_its_days(provinces, any_task_size):
+    totals = place_totals({"deaths": provinces}, {"deaths": DayHeaders("20", "d_%m_%d_%y")})
+    assert rows_of(totals) == in_order(
+        ("deaths", "A", str(lat), None, f"d_3_{n}_20", day(n), n)
+        for lat in range(100)
+        for n in range(1, 31)
+    )
+    assert rows_shuffled(totals) == [100]
+
+
+def test_large_feeds_are_aligned_by_province_without_shuffling_cells(provinces, monkeypatch):
+    monkeypatch.setattr(skew, "_UNSPLIT_SCAN_BYTES", 0)
+    monkeypatch.setattr(grouping, "VALUES_PER_TASK", 1_000)
+    counts = province_counts({"confirmed": provinces, "deaths": provinces})
+    assert len(counts.collect()) == 3_000
+    assert rows_shuffled(counts) == [200]
+
+
+def test_summing_wide_rows_equals_summing_melted_cells(spark, any_task_size):
+    # The dirty cells are made up.
+    cells = [None, None, None, "", "n/a", " 12 ", "-2.9", "1.2E1", "0", "9007199254740993"]
+    places = [("A", None)] * 40 + [(c, f"p{n % 20}") for c in ("A", "a", None) for n in range(30)]
+    days = {"a": ["d_3_2_20", "d_3_1_20", "d_03_01_20"], "b": ["d_3_2_20", "d_3_4_20"], "c": []}
+    ids, chance = ["country_region", "province_state"], random.Random(1)
+    feeds = {
+        feed: table(
+            spark,
+            ", ".join(f"{name} string" for name in [*ids, *names]),
+            [(*place, *chance.choices(cells, k=len(names))) for place in places],
+        )
+        for feed, names in days.items()
+    }
+    melted = melt_days(feeds, ids).where("country_region IS NOT NULL")
+    assert rows_of(province_counts(feeds)) == rows_of(sum_cells(melted, list(feeds), ids))
+    assert rows_of(province_counts({"c": feeds["c"]})) == []
