Shuffle only partial sums in case_series_repair

Symptom: case_series_repair wrote and read 172 MB of shuffle for 26 MB of feeds.
Evidence: It shuffled three times: all raw rows, although their files were already read in parallel (77 MB), 5.3 million partial sums of one day each (76 MB), and the totals again for the window that finds the daily change (18 MB).
Fix: Mend rows where they are read unless each feed is one small file, sum 14 days to a row, and take the change from the sums of neighbouring days, which leaves one shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 737 -> 400 s, shuffle 4.16 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 268 -> 36 MB; at 6 GB of input CPU 1847 -> 1098 s, shuffle 2.82 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 4.26 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 470 -> 185 MB; with hot keys, at 1 GB of input CPU 821 -> 540 s, shuffle 4.18 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 10 -> 20 s, peak JVM execution memory of a task 268 -> 36 MB.

@@ -11,10 +11,12 @@ from pyspark.sql.types import NumericType, StringType
 
 from geopanel.functions.numbers import decimal_number, whole_number
 from geopanel.operators.grouping import aggregate_in_parts
-from geopanel.operators.schema import SchemaError
+from geopanel.operators.schema import SchemaError, quoted
 from geopanel.operators.skew import is_small_scan, spread
 
 _DAY_COLUMN = re.compile(r"d_([0-9]{1,2})_([0-9]{1,2})_([0-9]{2}|[0-9]{4})", re.IGNORECASE)
+# Days that share one group. Spark compiles an aggregation as a whole only up to 100 columns.
+_SPAN = 14
 
 # Wide tables by the name of their feed.
 Feeds = Mapping[str, DataFrame]
@@ -99,6 +101,12 @@ def pack_days(feeds: Feeds, ids: Sequence[str], template: str = "{}") -> DataFra
     return stack([packed(feed, wide) for feed, wide in feeds.items()])
 
 
+def feed_days(feeds: Feeds) -> Column:
+    """The ``days`` that ``pack_days`` gives a row's ``feed``, so that they need not be shuffled."""
+    days = [F.when(F.col("feed") == feed, _day_array(wide)) for feed, wide in feeds.items()]
+    return F.coalesce(*days)
+
+
 def _day_array(wide: DataFrame) -> Column:
     days = ",".join(map(str, day_columns(wide).values()))
     return F.expr(f"try_cast(split('{days}', ',') AS ARRAY<DATE>)")
@@ -124,6 +132,29 @@ def sum_cells(cells: DataFrame, feeds: Sequence[str], keys: Sequence[str]) -> Da
     return amounts.groupBy(*keys, "report_date").agg(*sums)
 
 
+def aggregate_days(
+    rows: DataFrame, keys: Sequence[str], days: Column, aggregates: Mapping[str, str]
+) -> DataFrame:
+    """One row of ``keys``, ``report_date`` and ``aggregates`` for each group and each of its days.
+
+    ``rows`` hold arrays that run along the array ``days``, which may depend only on the keys. The
+    aggregates are SQL by name, with ``{day}`` and ``{day_before}`` for positions in those arrays.
+    A span of days is aggregated at once and melted last, so its keys are held and shuffled once.
+    """
+
+    def of_day(offset: int) -> str:
+        places = {"day": f"start + {offset}", "day_before": f"start + {offset - 1}"}
+        values = (f"{sql.format(**places)} AS {quoted(name)}" for name, sql in aggregates.items())
+        return f"struct({', '.join(values)})"
+
+    starts = F.sequence(F.lit(0), F.size(days) - 1, F.lit(_SPAN))
+    groups = rows.withColumn("start", F.explode(starts)).groupBy(*keys, "start")
+    spans = groups.agg(F.expr(f"array({', '.join(map(of_day, range(_SPAN)))}) AS span"))
+    long = spans.withColumn("days", days).selectExpr("*", "posexplode(span) AS (i, of_day)")
+    within = long.where("start + i < size(days)")
+    return within.selectExpr(*keys, "days[start + i] AS report_date", "of_day.*")
+
+
 def sum_days(feeds: Feeds, ids: Sequence[str]) -> DataFrame:
     """The ``total`` of every ``ids``, ``feed`` and day column with a non-null cell, and its day.
 
@@ -148,8 +179,7 @@ def sum_days(feeds: Feeds, ids: Sequence[str]) -> DataFrame:
 
     packed = pack_days(feeds, ids).drop("days")
     sums = aggregate_in_parts(packed, ids, len(feeds) * (len(keys) + 2 * n_days), summed)
-    days = [F.when(F.col("feed") == feed, _day_array(wide)) for feed, wide in feeds.items()]
-    dated = sums.withColumn("days", F.coalesce(*days))
+    dated = sums.withColumn("days", feed_days(feeds))
     long = dated.selectExpr(*keys, "days", "filled", "posexplode(totals) AS (i, total)")
     return long.where("filled[i]").selectExpr(*keys, "get(days, i) AS report_date", "total")
 

@@ -1,11 +1,11 @@
 """Mending cumulative series, so that no growth is lost across a gap and no day is negative."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.functions.numbers import whole_number
 from geopanel.functions.series import filled_forward, least_from_here
-from geopanel.operators.reshape import Feeds, pack_days
+from geopanel.operators.reshape import Feeds, aggregate_days, feed_days, pack_days
 from geopanel.operators.skew import is_small_scan, spread
 
 
@@ -14,10 +14,11 @@ def repaired_totals(series: Feeds) -> DataFrame:
 
     A cell that is no count takes its row's last count, or 0 without one. Then every value is
     lowered to the least that follows it, so a correction overrules the earlier counts. Each wide
-    row is mended where it lies, and only partial sums by country are shuffled.
+    row is mended where it lies, and only partial sums by country are shuffled, once. Only feeds
+    that each lie in one small file are spread first.
     """
     rows = pack_days(series, ["country_region"]).where("country_region IS NOT NULL")
-    if all(map(is_small_scan, series.values())):
+    if all(is_small_scan(wide) and len(wide.inputFiles()) <= 1 for wide in series.values()):
         rows = spread(rows, "cells")
     numbers = F.transform("cells", whole_number)
     mended = (
@@ -25,18 +26,11 @@ def repaired_totals(series: Feeds) -> DataFrame:
         .withColumn("filled", filled_forward(F.col("counts"), start=0))
         .withColumn("lowered", least_from_here(F.col("filled")))
     )
-    cells = F.posexplode(F.arrays_zip("days", "counts", "filled", "lowered")).alias("place", "cell")
-    totals = (
-        mended.select("feed", F.col("country_region").alias("country"), cells)
-        .groupBy("feed", "country", F.expr("cell.days AS report_date"), "place")
-        .agg(
-            F.expr("sum(cell.lowered) AS total"),
-            F.expr("count_if(cell.counts IS NULL) AS filled_cells"),
-            F.expr("count_if(cell.lowered < cell.filled) AS lowered_cells"),
-        )
-    )
-    before = F.lag("total").over(Window.partitionBy("feed", "country").orderBy("place"))
-    change = F.coalesce(F.col("total") - before, F.lit(0)).alias("total_change")
-    return totals.select(
-        "feed", "country", "report_date", "total", change, "filled_cells", "lowered_cells"
-    )
+    sums = {
+        "total": "sum(get(lowered, {day}))",
+        "total_change": "coalesce(sum(get(lowered, {day})) - sum(get(lowered, {day_before})), 0)",
+        "filled_cells": "count(*) - count(get(counts, {day}))",
+        "lowered_cells": "count(if(get(lowered, {day}) < get(filled, {day}), 1, NULL))",
+    }
+    totals = aggregate_days(mended, ["feed", "country_region"], feed_days(series), sums)
+    return totals.withColumnRenamed("country_region", "country")

@@ -7,6 +7,7 @@ import pytest
 from geopanel.operators import grouping, skew
 from geopanel.operators.reshape import melt_days, melt_matching, sum_cells
 from geopanel.plans.panel.merge import place_totals, province_counts
+from geopanel.plans.panel.repair import repaired_totals
 from geopanel.sources.day_headers import DayHeaders
 from tests.support import day, in_order, metrics_of, plan_of, rows_of, table
 
@@ -95,6 +96,20 @@ def test_large_feeds_are_aligned_by_province_without_shuffling_cells(provinces,
     assert rows_shuffled(counts) == [200]
 
 
+def test_a_repair_shuffles_only_sums_and_many_days_in_one_row(spark, provinces, tmp_path):
+    provinces.repartition(2).write.parquet(str(tmp_path / "feed"))
+    wide = spark.read.parquet(str(tmp_path / "feed"))
+    totals = repaired_totals({"confirmed": wide, "deaths": wide})
+    assert rows_of(totals) == [
+        (feed, "A", day(n), 100 * n, 100 if n > 1 else 0, 0, 0)
+        for feed in ("confirmed", "deaths")
+        for n in range(1, 31)
+    ]
+    (n_rows,) = rows_shuffled(totals)
+    # Two feeds of two files, whose thirty days make three spans.
+    assert n_rows <= 2 * 2 * 3
+
+
 def test_summing_wide_rows_equals_summing_melted_cells(spark, any_task_size):
     # The dirty cells are made up.
     cells = [None, None, None, "", "n/a", " 12 ", "-2.9", "1.2E1", "0", "9007199254740993"]

@@ -161,3 +161,22 @@ def test_repair_fills_gaps_before_corrections_overrule_earlier_counts(spark):
     totals = repaired_totals({"deaths": table(spark, f"country_region string, {columns}", rows)})
     mended = [(0, 0, 2, 0), (6, 6, 0, 2), (6, 0, 2, 2), (6, 0, 0, 0), (6, 0, 2, 0), (16, 10, 0, 0)]
     assert rows_of(totals) == [("deaths", "A", day(n), *row) for n, row in enumerate(mended, 1)]
+
+
+def test_repair_keeps_each_feed_to_its_own_days_whatever_its_rows_hold(spark):
+    rows = [*[("", "4", "1", "7")] * 2, ("A", None, None, None), (None, "1", "2", "3")]
+    days = "d_3_1_20 string, d_3_3_20 string, d_03_03_20 string"
+    feeds = {
+        "long": table(spark, f"country_region string, {days}", rows),
+        "short": table(spark, "country_region string, d_3_2_20 long", [("A", 5), ("A", -5)]),
+        "empty": table(spark, f"country_region string, {days}", []),
+    }
+    assert rows_of(repaired_totals(feeds)) == [
+        ("long", "", day(1), 2, 0, 0, 2),
+        ("long", "", day(3), 2, 0, 0, 0),
+        ("long", "", day(3), 14, 12, 0, 0),
+        ("long", "A", day(1), 0, 0, 1, 0),
+        *[("long", "A", day(3), 0, 0, 1, 0)] * 2,
+        ("short", "A", day(2), 5, 0, 1, 0),
+    ]
+    assert rows_of(repaired_totals({"empty": feeds["empty"]})) == []
