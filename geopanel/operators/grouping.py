Keep an area's days together in the shuffle of wide_table_melt

Symptom: wide_table_melt wrote and read 212 MB of shuffle for a 33 MB mobility report.
Evidence: Its one large shuffle carries all 5.04 million rows, nearly all with ids of their own. Hashing the date with the other ids tore each area's run of days apart, so its repeated names compressed badly.
Fix: Partition by the ids other than dates, unless the calendar is too long for even tasks. Since whole series fill tasks a little less evenly, allow a few more tasks and hold no cell counts for plain numbers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 694 -> 641 s, shuffle 2.65 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 3464 -> 2737 s, shuffle 16.50 -> 9.82 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 2.38 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 805 -> 671 MB; with hot keys, at 1 GB of input CPU 725 -> 632 s, shuffle 2.71 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -8,7 +8,7 @@ import math
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from geopanel.session import shuffle_partitions
@@ -19,6 +19,8 @@ VALUES_PER_TASK = 7_500_000
 _UNBUFFERED_PARTITIONS = 200
 # A key that misses the list holds about one row in this many at most.
 _MAX_HOT_KEYS = 1_000
+# With fewer series than this in a task, dealing them out whole would leave the tasks uneven.
+_MIN_SERIES_PER_TASK = 100
 # Types that have no hash, or whose equal values can differ in it.
 _UNHASHABLE = re.compile(r"\b(map<|variant\b|collate )")
 
@@ -32,21 +34,48 @@ def aggregate_in_parts(
     they are grouped, into as many tasks as the groups need: up to 200, or up to the session's
     shuffle partitions if those are more. Hot keys are still grouped where they are read, so that
     their rows never meet in one task. The sketches only decide where a group is added up.
+
+    Rows whose keys differ only in dates are a series, and usually lie side by side. A series goes
+    to one task if it can, so its keys still repeat from row to row and compress in the shuffle.
     """
     hashed = [key for key in keys if not _UNHASHABLE.search(dict(rows.dtypes)[key])]
     if not hashed:
         return aggregate(rows)
-    digest, per_task = F.xxhash64(*hashed), VALUES_PER_TASK / width
-    sketches = ("approx_count_distinct(digest)", f"approx_top_k(digest, {_MAX_HOT_KEYS})")
-    n_groups, frequent = rows.select(digest.alias("digest")).selectExpr(*sketches).first()
+    per_task = VALUES_PER_TASK / width
+    n_groups, dealt_by, hot = _sketch(rows, hashed, per_task)
     if n_groups <= per_task:
         return aggregate(rows)
 
     spark = rows.sparkSession
     needed = max(math.ceil(n_groups / per_task), spark.sparkContext.defaultParallelism)
     n_tasks = min(needed, max(_UNBUFFERED_PARTITIONS, shuffle_partitions(spark)))
-    hot = [key for key, n_rows in frequent if n_rows > per_task]
     if not hot:
-        return aggregate(rows.repartition(n_tasks, *hashed))
-    others = rows.where(~digest.isin(hot)).repartition(n_tasks, *hashed)
-    return aggregate(others).union(aggregate(rows.where(digest.isin(hot))))
+        return aggregate(rows.repartition(n_tasks, *dealt_by))
+    is_hot = F.xxhash64(*dealt_by).isin(hot)
+    others = rows.where(~is_hot).repartition(n_tasks, *dealt_by)
+    return aggregate(others).union(aggregate(rows.where(is_hot)))
+
+
+def _sketch(rows: DataFrame, keys: list[str], per_task: float) -> tuple[int, list[str], list[int]]:
+    """The number of groups to allow for, the keys to shuffle by, and their hot values' digests."""
+
+    def hot(frequent: list[Row]) -> list[int]:
+        return [digest for digest, n_rows in frequent if n_rows > per_task]
+
+    dates = [key for key in keys if dict(rows.dtypes)[key] == "date"]
+    series = [key for key in keys if key not in dates]
+    digests = {"keys": keys}
+    sketches = ["approx_count_distinct(keys)", f"approx_top_k(keys, {_MAX_HOT_KEYS})"]
+    if dates and series:
+        digests |= {"dates": dates, "series": series}
+        sketches += ["approx_count_distinct(dates)", f"approx_top_k(series, {_MAX_HOT_KEYS})"]
+    hashed = rows.select(*(F.xxhash64(*columns).alias(name) for name, columns in digests.items()))
+    n_groups, frequent, *of_series = hashed.selectExpr(*sketches).first()
+
+    if of_series and n_groups > per_task:
+        n_days, hot_series = of_series[0], hot(of_series[1])
+        # A series has at most a group for each day, and every reading task may hold all hot ones.
+        if n_days * max(_MIN_SERIES_PER_TASK, len(hot_series)) <= per_task:
+            # Whole series fill the tasks less evenly, so allow for three standard deviations.
+            return math.ceil(n_groups * (1 + 3 * math.sqrt(n_days / per_task))), series, hot_series
+    return n_groups, keys, hot(frequent)

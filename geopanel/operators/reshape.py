@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DecimalType, NumericType, StringType
 
 from geopanel.functions.numbers import decimal_number, whole_number
 from geopanel.operators.grouping import aggregate_in_parts
@@ -208,13 +208,16 @@ def melt_matching(
         if not isinstance(data_type, NumericType | StringType):
             raise SchemaError(f"{name} holds {data_type.simpleString()}, which cannot be summed")
         total = F.sum(decimal_number(cell) if isinstance(data_type, StringType) else cell)
-        return F.struct(F.lit(name).alias("name"), total.alias("total"), F.count(cell).alias("n"))
+        # Counts take memory. Only text and overflowing decimals give a null sum despite a cell.
+        needs_count = isinstance(data_type, StringType | DecimalType)
+        filled = F.count(cell) > 0 if needs_count else total.isNotNull()
+        return F.struct(F.lit(name).alias("name"), total.alias("total"), filled.alias("filled"))
 
     cells = F.array(*(summed(alias) for alias in fields if alias not in ids)).alias("cells")
     rows, width = wide.toDF(*fields), len(ids) + 2 * (len(fields) - len(ids))
     sums = aggregate_in_parts(rows, ids, width, lambda part: part.groupBy(*ids).agg(cells))
     long = sums.select(*ids, F.inline("cells"))
-    return long.where("n > 0").drop("n").toDF(*names, variable, value)
+    return long.where("filled").drop("filled").toDF(*names, variable, value)
 
 
 def stack(tables: Sequence[DataFrame]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Melts share their groups out over tasks, and give the same rows however they do."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -42,6 +43,46 @@ def test_hot_ids_are_summed_before_the_shuffle(spark, monkeypatch):
     assert sum(rows_shuffled(long)) <= 1_000 + 2 * 4
 
 
+def daily_rows(spark, n_rows: int, place: str, n_days: int):
+    on = f"date_add(DATE '2020-03-01', int(id % {n_days})) AS on"
+    return spark.range(0, n_rows, numPartitions=2).selectExpr(f"{place} AS k", on, "1 AS v")
+
+
+def test_the_days_of_a_series_cross_the_shuffle_together(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "VALUES_PER_TASK", 8_000)
+    long = melt_matching(daily_rows(spark, 40_000, "id DIV 10", n_days=10), "v")
+    placed = long.selectExpr("k", "spark_partition_id() AS task").collect()
+    assert len(placed) == 40_000
+    assert len(set(placed)) == 4_000
+    assert max(Counter(task for _, task in placed).values()) < 2_000 * 1.1
+
+
+def test_series_too_long_for_even_tasks_are_dealt_out_by_day(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "VALUES_PER_TASK", 4_000)
+    long = melt_matching(daily_rows(spark, 10_000, "id DIV 5000", n_days=5_000), "v")
+    tasks = Counter(long.selectExpr("spark_partition_id()").collect())
+    assert tasks.total() == 10_000
+    assert max(tasks.values()) < 1_300
+
+
+def test_a_hot_series_is_summed_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "VALUES_PER_TASK", 8_000)
+    long = melt_matching(daily_rows(spark, 15_000, "if(id < 10000, id DIV 10, NULL)", 10), "v")
+    totals = [(None, 500), *((k, 1) for k in range(1_000))]
+    assert rows_of(long) == [(k, day(n), "v", total) for k, total in totals for n in range(1, 11)]
+    assert sum(rows_shuffled(long)) <= 10_000 + 2 * 10
+
+
+def test_series_keep_null_ids_and_add_up_repeated_rows(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "VALUES_PER_TASK", 3_000)
+    ids = [(k, on) for k in (None, "", *map(str, range(400))) for on in (None, day(1), day(2))]
+    cells = [(1, None, None), (-1, "n/a", None), (None, None, None)]
+    rows = [(*key, *values) for values in cells for key in ids] + [("x", None, None, None, None)]
+    wide = table(spark, "k string, on date, v1 int, v2 string, v3 double", rows)
+    sums = [("v1", 0), ("v2", None)]
+    assert rows_of(melt_matching(wide, "v")) == in_order((*key, *s) for key in ids for s in sums)
+
+
 def test_few_ids_are_summed_before_the_shuffle(spark):
     wide = spark.range(0, 9_000, numPartitions=2).selectExpr("id % 3 AS k", "1 AS v")
     long = melt_matching(wide, "v")
