Align the feeds of province_panel before melting them

Symptom: province_panel took 1,783 s of JVM CPU and 83 s of GC a GB on 26 MB of feeds.
Evidence: Its last stage took 35 of the 46 CPU seconds. It summed each feed in an aggregation too wide for Spark to compile as a whole, melted every feed on its own, and grouped all those cells again into 7.2 million province days.
Fix: Sum the feeds side by side over their joint calendar, 14 days to a group, and melt once at the end, so no melted row is grouped again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 704 -> 439 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 539 -> 107 MB; at 6 GB of input CPU 2841 -> 1340 s, shuffle 4.43 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 1044 -> 180 MB; with hot keys, at 1 GB of input CPU 720 -> 414 s, shuffle 0.72 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 539 -> 107 MB.

@@ -1,9 +1,10 @@
 """Turning wide tables, such as time series with one text column per day, into long rows."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import reduce
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,17 +102,33 @@ def pack_days(feeds: Feeds, ids: Sequence[str], template: str = "{}") -> DataFra
     return stack([packed(feed, wide) for feed, wide in feeds.items()])
 
 
-def feed_days(feeds: Feeds) -> Column:
-    """The ``days`` that ``pack_days`` gives a row's ``feed``, so that they need not be shuffled."""
-    days = [F.when(F.col("feed") == feed, _day_array(wide)) for feed, wide in feeds.items()]
-    return F.coalesce(*days)
-
-
 def _day_array(wide: DataFrame) -> Column:
     days = ",".join(map(str, day_columns(wide).values()))
     return F.expr(f"try_cast(split('{days}', ',') AS ARRAY<DATE>)")
 
 
+def _day_positions(wide: DataFrame, calendar: Sequence[date]) -> Column:
+    """Lists that give each day of ``calendar`` its position among a row's cells, or null.
+
+    One list covers all cells, unless several headers spell the same day.
+    """
+    positions = {day: [] for day in calendar}
+    for position, day in enumerate(day_columns(wide).values()):
+        positions[day].append(str(position))
+    lists = zip_longest(*positions.values(), fillvalue="NULL")
+    arrays = ", ".join(f"array({', '.join(each)})" for each in lists)
+    return F.expr(f"CAST(array({arrays}) AS ARRAY<ARRAY<INT>>)")
+
+
+def feed_days(feeds: Feeds, days_of: Callable[[DataFrame], Column] = _day_array) -> Column:
+    """The ``days`` that ``pack_days`` gives a row's ``feed``, so that they need not be shuffled.
+
+    ``days_of`` can list a feed's days in another form than as dates.
+    """
+    days = [F.when(F.col("feed") == feed, days_of(wide)) for feed, wide in feeds.items()]
+    return F.coalesce(*days)
+
+
 def _unpack(packed: DataFrame, ids: Sequence[str]) -> DataFrame:
     cells = packed.selectExpr(*ids, "feed", "days", "posexplode(cells) AS (i, cell)")
     return cells.selectExpr(*ids, "feed", "days[i] AS report_date", "cell")
@@ -155,13 +172,18 @@ def aggregate_days(
     return within.selectExpr(*keys, "days[start + i] AS report_date", "of_day.*")
 
 
-def sum_days(feeds: Feeds, ids: Sequence[str]) -> DataFrame:
+def sum_days(feeds: Feeds, ids: Sequence[str], aligned: bool = False) -> DataFrame:
     """The ``total`` of every ``ids``, ``feed`` and day column with a non-null cell, and its day.
 
     A total is null if none of its cells is a number. Rows are summed while still wide and melted
-    last. Where few rows share their ids, that shuffles one row in place of one for every day. Large
-    feeds are shuffled by ``ids`` alone, so that a caller can align them where they then lie.
+    last. Where few rows share their ids, that shuffles one row in place of one for every day.
+
+    If ``aligned``, the feeds share one row for each ``ids`` and day on which any has a non-null
+    cell, and each has its total in a column of its own name.
     """
+    packed = pack_days(feeds, ids).drop("days")
+    if aligned:
+        return _sum_aligned(packed, feeds, ids)
     n_days = max(len(day_columns(wide)) for wide in feeds.values()) or 1
     keys = [*ids, "feed"]
 
@@ -177,13 +199,31 @@ def sum_days(feeds: Feeds, ids: Sequence[str]) -> DataFrame:
             by_day("max(get(filled, {}))").alias("filled"),
         )
 
-    packed = pack_days(feeds, ids).drop("days")
     sums = aggregate_in_parts(packed, ids, len(feeds) * (len(keys) + 2 * n_days), summed)
     dated = sums.withColumn("days", feed_days(feeds))
     long = dated.selectExpr(*keys, "days", "filled", "posexplode(totals) AS (i, total)")
     return long.where("filled[i]").selectExpr(*keys, "get(days, i) AS report_date", "total")
 
 
+def _sum_aligned(packed: DataFrame, feeds: Feeds, ids: Sequence[str]) -> DataFrame:
+    """Sum all feeds in one aggregation over their joint calendar, so no melted row is grouped."""
+    calendar = sorted({day for wide in feeds.values() for day in day_columns(wide).values()})
+    days = F.split(F.lit(",".join(map(str, calendar))), ",").try_cast("array<date>")
+    positions = feed_days(feeds, lambda wide: _day_positions(wide, calendar))
+    position = "get(positions, {day})"
+    sums = {feed: f"sum(if(feed = '{feed}', get(amounts, {position}), NULL))" for feed in feeds}
+    sums["filled"] = f"max(get(cells, {position}) IS NOT NULL)"
+
+    def summed(rows: DataFrame) -> DataFrame:
+        parsed = rows.withColumn("amounts", F.transform("cells", whole_number))
+        placed = parsed.withColumn("positions", F.explode(positions))
+        return aggregate_days(placed, ids, days, sums)
+
+    n_spans = len(calendar) // _SPAN + 1
+    width = n_spans * (len(ids) + 1 + _SPAN * len(sums))
+    return aggregate_in_parts(packed, ids, width, summed).where("filled").drop("filled")
+
+
 def melt_matching(
     wide: DataFrame, marker: str, variable: str = "variable", value: str = "value"
 ) -> DataFrame:

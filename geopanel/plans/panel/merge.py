@@ -5,6 +5,7 @@ without attributes; ``quality.unmatched_names`` lists them.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,9 +136,8 @@ def latest_counts(series: Feeds) -> DataFrame:
 
 def province_counts(series: Feeds) -> DataFrame:
     """Like ``panel_counts``, but by province. A null province is a province of its own."""
-    totals = series_cells(series, "province_state", melt=sum_days).where("country IS NOT NULL")
-    counts = [F.sum(F.when(F.col("feed") == feed, F.col("total"))).alias(feed) for feed in series]
-    return totals.groupBy("country", "province_state", "report_date").agg(*counts)
+    counts = series_cells(series, "province_state", melt=partial(sum_days, aligned=True))
+    return counts.where("country IS NOT NULL")
 
 
 def world_counts(series: Feeds) -> DataFrame:

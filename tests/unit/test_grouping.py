@@ -137,6 +137,55 @@ def test_large_feeds_are_aligned_by_province_without_shuffling_cells(provinces,
     assert rows_shuffled(counts) == [200]
 
 
+def test_feeds_are_aligned_before_they_are_melted(provinces, any_task_size):
+    counts = province_counts(dict.fromkeys(["confirmed", "deaths", "recovered"], provinces))
+    assert rows_of(counts) == in_order(
+        ("A", str(place), day(n), n, n, n) for place in range(100) for n in range(1, 31)
+    )
+    # Three feeds of a hundred places, whose thirty days make three spans.
+    assert max(metrics_of(counts, "HashAggregate", "numOutputRows")) <= 3 * 100 * 3
+
+
+def test_a_hot_province_does_not_send_melted_rows_through_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "VALUES_PER_TASK", 5_000)
+    place = ["'A' AS country_region", "if(id < 100, string(id), NULL) AS province_state"]
+    cells = [f"'1' AS d_3_{n}_20" for n in range(1, 31)]
+    wide = spark.range(0, 500, numPartitions=2).selectExpr(*place, *cells)
+    counts = province_counts({"confirmed": wide, "deaths": wide})
+    totals = [(None, 400), *((str(province), 1) for province in range(100))]
+    assert rows_of(counts) == in_order(
+        ("A", province, day(n), total, total) for province, total in totals for n in range(1, 31)
+    )
+    # Each feed sends its other rows, and three spans of the hot province from each of two tasks.
+    assert sum(rows_shuffled(counts)) <= 2 * (100 + 3 * 2)
+
+
+def test_aligned_feeds_keep_null_provinces_repeated_rows_and_odd_cells(spark, any_task_size):
+    # The dirty cells are made up.
+    cells = [None, None, None, None, "", "n/a", " 12 ", "-2.9", "0", "9007199254740993"]
+    places = [(c, p) for c in ("A", "a", "", None) for p in (None, "", "p", "p ", "P")]
+    days = {
+        "a": [*(f"d_3_{n}_20" for n in range(31, 0, -1)), "d_03_14_20", "d_3_14_2020"],
+        "b": [*(f"d_{m}_{n}_2020" for m in (2, 3, 4) for n in range(1, 29, 2)), "d_3_15_20"],
+        "empty": ["d_3_1_20", "d_1_1_21"],
+    }
+    listed = {"a": places[:12] + places[:7], "b": places[3:], "empty": []}
+    ids, chance = ["country_region", "province_state"], random.Random(2)
+    feeds = {
+        feed: table(
+            spark,
+            ", ".join(f"{name} string" for name in [*ids, *names]),
+            [(*place, *chance.choices(cells, k=len(names))) for place in listed[feed]],
+        )
+        for feed, names in days.items()
+    }
+    counts = province_counts(feeds)
+    melted = melt_days(feeds, ids).where("country_region IS NOT NULL")
+    assert counts.columns == ["country", "province_state", "report_date", *feeds]
+    assert rows_of(counts) == rows_of(sum_cells(melted, list(feeds), ids))
+    assert rows_of(province_counts({"empty": feeds["empty"]})) == []
+
+
 def test_a_repair_shuffles_only_sums_and_many_days_in_one_row(spark, provinces, tmp_path):
     provinces.repartition(2).write.parquet(str(tmp_path / "feed"))
     wide = spark.read.parquet(str(tmp_path / "feed"))
