Spread equal series over tasks in case_series_repair

Symptom: On small single-file feeds, one of 211 tasks of case_series_repair mended 668 of 11,747 rows, against a median of 53.
Evidence: Rows were dealt out by their cells alone, so equal series of every feed and country, such as those that are zero throughout, met in one task.
Fix: Deal the rows out by feed and country as well.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 737 -> 400 s, shuffle 4.16 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 268 -> 36 MB; at 6 GB of input CPU 1847 -> 1098 s, shuffle 2.82 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 4.26 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 470 -> 185 MB; with hot keys, at 1 GB of input CPU 821 -> 540 s, shuffle 4.18 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 10 -> 20 s, peak JVM execution memory of a task 268 -> 36 MB.

@@ -19,7 +19,8 @@ def repaired_totals(series: Feeds) -> DataFrame:
     """
     rows = pack_days(series, ["country_region"]).where("country_region IS NOT NULL")
     if all(is_small_scan(wide) and len(wide.inputFiles()) <= 1 for wide in series.values()):
-        rows = spread(rows, "cells")
+        # By their cells alone, all series that are zero throughout would meet in one task.
+        rows = spread(rows, "feed", "country_region", "cells")
     numbers = F.transform("cells", whole_number)
     mended = (
         rows.withColumn("counts", F.transform(numbers, lambda number: F.when(number >= 0, number)))

@@ -200,6 +200,26 @@ def test_a_repair_shuffles_only_sums_and_many_days_in_one_row(spark, provinces,
     assert n_rows <= 2 * 2 * 3
 
 
+def test_equal_series_of_many_countries_are_not_mended_in_one_task(spark, monkeypatch):
+    dealt = []
+
+    def recorded_spread(rows, *keys):
+        dealt.append(skew.spread(rows, *keys))
+        return dealt[-1]
+
+    monkeypatch.setattr("geopanel.plans.panel.repair.spread", recorded_spread)
+    countries = ["", *map(str, range(299))]
+    rows = [(country, "0", None) for country in [None, *countries]] * 2
+    wide = table(spark, "country_region string, d_3_1_20 string, d_3_2_20 string", rows)
+    assert rows_of(repaired_totals({"deaths": wide})) == in_order(
+        ("deaths", country, day(n), 0, 0, n_filled, 0)
+        for country in countries
+        for n, n_filled in [(1, 0), (2, 2)]
+    )
+    tasks = Counter(dealt[0].selectExpr("spark_partition_id()").collect())
+    assert max(tasks.values()) < tasks.total() / 2
+
+
 def test_summing_wide_rows_equals_summing_melted_cells(spark, any_task_size):
     # The dirty cells are made up.
     cells = [None, None, None, "", "n/a", " 12 ", "-2.9", "1.2E1", "0", "9007199254740993"]
